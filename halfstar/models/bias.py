@@ -18,10 +18,10 @@ from halfstar.sources.scratch import Sized
 class BiasModel:
     """The mean and the effect tables of a fitted recipe. An effect it lacks has no table.
 
-    ``movies`` has ``movie_id``, ``movie_n`` and ``b_i``; a genre model adds ``genres`` or their
-    summed ``shared_part``. ``users`` has ``user_id``, ``user_n`` and ``b_u``; personal genre
-    effects are nested in it as ``tastes``, from genre to (n, b_g_u), so that scoring neither fans
-    out nor regroups.
+    ``movies`` has ``movie_id``, ``movie_n`` and ``b_i``; a genre model adds the ``genre_set`` or
+    the sum of its effects, ``shared_part``. ``users`` has ``user_id``, ``user_n`` and ``b_u``.
+    Personal genre effects are nested in it as ``tastes``, from genre to (n, b_g_u), so that scoring
+    neither fans out nor regroups.
     """
 
     recipe: Recipe
@@ -50,13 +50,13 @@ class BiasModel:
             genre_part = "shared_part"
         elif "user_genre" in effects:
             taste = "coalesce(tastes[name].b_g_u, 0D)"
-            genre_part = f"aggregate(genres, 0D, (so_far, name) -> so_far + {taste})"
+            genre_part = f"aggregate(genre_set, 0D, (so_far, name) -> so_far + {taste})"
         return rows.selectExpr(
             "*",
             f"coalesce({genre_part}, 0D) AS genre_part",
             f"{' + '.join([number(self.mean), *terms])} + genre_part AS score",
             f"{clamp('score') if self.recipe.clamped else 'score'} AS pred",
-        ).drop("tastes", "shared_part")
+        ).drop("genre_set", "tastes", "shared_part")
 
     def estimates(self) -> DataFrame:
         """The mean and every effect of a model with personal genre effects, one per row."""
@@ -117,7 +117,7 @@ def _effect_tables(sums: Sums, recipe: Recipe) -> list[Sized]:
         columns = [f"{effect}_id", f"{alias}.n AS {effect}_n"]
         columns.append(f"{term} AS {'b_i' if effect == 'movie' else 'b_u'}")
         if "user_genre" in recipe.effects:
-            columns.append("genres" if effect == "movie" else f"{_tastes(sums, recipe)} AS tastes")
+            columns.append("genre_set" if effect == "movie" else _tastes(sums, recipe))
         frame = table.frame.selectExpr("*", f"{arrays}[0] AS {alias}").selectExpr(*columns)
         tables.append(Sized(frame, table.n_bytes))
     return tables
@@ -127,4 +127,4 @@ def _tastes(sums: Sums, recipe: Recipe) -> str:
     b_u = sums.effect_terms(recipe)[1]
     left = f"cell[0].{sums.excess_field(recipe)} - {b_u} * cell[0].weight"
     taste = struct(n="cell[0].n", b_g_u=f"({left}) / (cell[0].n + {number(recipe.penalties[2])})")
-    return f"transform_values(genre_sums, (name, cell) -> {taste})"
+    return f"transform_values(genre_sums, (name, cell) -> {taste}) AS tastes"

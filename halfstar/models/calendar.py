@@ -62,8 +62,8 @@ def compare_calendar_models(
 
     def effect(unit: str, sum_of: dict[str, str]) -> str:
         cases = " ".join(
-            f"WHEN {period} THEN "
-            f"{sum_of[f'left_{unit}_{period}']} / ({sum_of[f'n_{unit}_{period}']} + {number(penalty)})"
+            f"WHEN {period} THEN {sum_of[f'left_{unit}_{period}']} "
+            f"/ ({sum_of[f'n_{unit}_{period}']} + {number(penalty)})"
             for period in EFFECT_PERIODS[unit]
         )
         return f"coalesce(CASE {unit} {cases} END, 0D)"

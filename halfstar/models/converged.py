@@ -70,7 +70,8 @@ def fit_converged(
         lambda: find_hot_keys(rows, ["user_id"]),
     )
     if not hot_users:
-        rows = rows.repartition(shuffle_partitions(spark), "user_id").sortWithinPartitions("user_id")
+        rows = rows.repartition(shuffle_partitions(spark), "user_id")
+        rows = rows.sortWithinPartitions("user_id")
     sweep = _Sweep(rows.persist(), hot_users, penalty["user"])
     residual = f"rating - {number(start.mean)} - b_i"
     try:
@@ -103,7 +104,7 @@ def fit_converged(
 def _descend(
     sweep: _Sweep, state: Sized, tolerance: float, max_sweeps: int
 ) -> tuple[Sized, int, float]:
-    """Conjugate gradients on the movie table, where ``defect / weight`` is what a refit would add."""
+    """Conjugate gradients on the movie table; a refit would add ``defect / weight`` to b_i."""
     fixed = ["movie_id", "movie_n", "weight"]
     sweeps, last_energy = 1, None
     while True:

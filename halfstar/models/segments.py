@@ -39,10 +39,12 @@ def taste_clusters(
     names = sorted(name for (name,) in genres.limit(MAX_GENRES + 1).collect())
     if len(names) > MAX_GENRES:
         raise ValueError(f"Cannot cluster on more than {MAX_GENRES} genres")
-    points = active.frame.withColumn("names", F.lit(names)).selectExpr(
-        "user_id", "n_ratings", "transform(names, name -> coalesce(tastes[name].b_g_u, 0D)) AS point"
+    point = "transform(names, name -> coalesce(tastes[name].b_g_u, 0D))"
+    points = (
+        active.frame.withColumn("names", F.lit(names))
+        .selectExpr("user_id", "n_ratings", f"{point} AS point")
+        .withColumn("features", array_to_vector("point"))
     )
-    points = points.withColumn("features", array_to_vector("point"))
     kmeans = KMeans(
         k=n_segments,
         maxIter=MAX_ITERATIONS,

@@ -34,7 +34,7 @@ FITTED = "led.n IS NOT NULL AND trailed.n IS NOT NULL"
 class Sums:
     """Counts and excesses per movie and per user, as arrays with one element per training set.
 
-    ``leading`` has ``leading_sums`` of (n, excess, mu), and ``genres`` if they were given.
+    ``leading`` has ``leading_sums`` of (n, excess, mu), and any ``genre_set``.
     ``trailing`` has ``trailing_sums`` of (n, excess_0, ...), with one excess per leading penalty.
     For personal genre effects it also has ``genre_sums``, which maps each genre that the user rated
     to (n, weight, excess_0, ...). A group without rows in a training set has a null n.
@@ -58,7 +58,7 @@ class Sums:
             f"trailing_sums[{training_set}] AS trailed",
         ]
         if "genre_sums" in self.trailing.frame.columns:
-            picked.append(f"transform(genres, name -> genre_sums[name][{training_set}]) AS cells")
+            picked.append(f"transform(genre_set, g -> genre_sums[g][{training_set}]) AS cells")
         joined = lookup_movie_and_user(rows, *tables, hot_users)
         kept = [column for column in joined.columns if not column.endswith("_sums")]
         return joined.selectExpr(*kept, *picked)
@@ -94,7 +94,7 @@ def gather_sums(
 ) -> Sums:
     """The sums for recipes that fit the same effect first, for each training set's condition.
 
-    ``genres`` has one row per ``movie_id`` with its array of ``genres``; any further columns are
+    ``genres`` has one row per ``movie_id`` with the array ``genre_set``; any further columns are
     carried along. The first scan runs now, and the second is left as a plan.
     """
     if len({recipe.user_first for recipe in recipes}) != 1:
@@ -140,7 +140,7 @@ def shared_genre_parts(sums: Sums, ratings: DataFrame, recipes: Sequence[Recipe]
     left = {f"left_{scores.index(score)}": f"sum(rating - ({score}))" for score in scores}
     by_movie = sums.attach(ratings).groupBy("movie_id").agg(*named(n="count(*)", **left))
     bridge = sums.leading.frame.selectExpr(
-        "movie_id", "size(genres) AS k", "explode(genres) AS genre"
+        "movie_id", "size(genre_set) AS k", "explode(genre_set) AS genre"
     )
     effects = array(
         f"sum(left_{scores.index(score)} / k) / (sum(n) + {number(recipe.penalties[2])})"
@@ -158,14 +158,17 @@ def shared_genre_parts(sums: Sums, ratings: DataFrame, recipes: Sequence[Recipe]
 def _leading_totals(
     ratings: DataFrame, key: str, training_sets: Sequence[str], genres: DataFrame | None
 ) -> Written:
-    sums = {}
+    sums = {"n_missing": "count(*) - count(if(abs(rating) < double('infinity'), 1, NULL))"}
     for s, condition in enumerate(training_sets):
         sums[f"n_{s}"] = f"count(*) FILTER (WHERE {condition})"
         sums[f"total_{s}"] = f"sum(rating) FILTER (WHERE {condition})"
     totals = ratings.groupBy(key).agg(*named(**sums))
     if genres is not None:
         totals = totals.join(genres, "movie_id", "full")
-    return materialize(totals, **{name: f"sum({name})" for name in sums})
+    written = materialize(totals, **{name: f"sum({name})" for name in sums})
+    if n_missing := written.figures["n_missing"]:
+        raise ValueError(f"{n_missing} ratings are null or not finite; filter them out first")
+    return written
 
 
 def _centred(totals: Written, means: Sequence[float | None]) -> Written:
@@ -225,7 +228,9 @@ def _user_genre_sums(
     user's map has at most one entry per genre name, however many ratings the user has.
     """
     spread = rows.selectExpr(
-        "*", "1D / greatest(size(genres), 1) AS share", "posexplode_outer(genres) AS (nth, genre)"
+        "*",
+        "1D / greatest(size(genre_set), 1) AS share",
+        "posexplode_outer(genre_set) AS (nth, genre)",
     )
     by_genre, user_sums, cells = {}, [], []
     for s, (condition, left) in enumerate(zip(training_sets, residuals, strict=True)):

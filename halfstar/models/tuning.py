@@ -17,11 +17,11 @@ from halfstar.models.recipes import Recipe, penalty_columns
 from halfstar.models.sums import FITTED, Sums, gather_sums, shared_genre_parts
 from halfstar.operators.skew import lookup
 from halfstar.session import together
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import scratch_table
 
 # More training sets than this would make the aggregates too wide for generated code.
 SETS_PER_PASS = 12
-# A search keeps sums for leading penalties this far from where it stands, and scores this far ahead.
+# A search gathers sums for leading penalties this far away, and scores this many steps ahead.
 SEARCH_REACH = 4
 SEARCH_LOOKAHEAD = 3
 
@@ -66,7 +66,7 @@ def score_trials(
 
 
 def mark_best(scores: DataFrame) -> DataFrame:
-    """Add ``is_best`` to a grid's scores. Ties go to the lowest penalties, the last column first."""
+    """Add ``is_best`` to a grid's scores. Ties go to the lowest penalties, last column first."""
     penalties = penalty_columns(scores.columns)
     rank = f"struct({', '.join(['rmse', *reversed(penalties)])})"
     best = f"min({rank}) FILTER (WHERE rmse IS NOT NULL)"
@@ -97,10 +97,10 @@ def local_search(
         here = path[-1]
         choices = _within(here, 1)
         if not errors.keys() >= set(choices):
-            unscored = [recipe for recipe in _within(here, SEARCH_LOOKAHEAD) if recipe not in errors]
+            unscored = [r for r in _within(here, SEARCH_LOOKAHEAD) if r not in errors]
             if sums is None or any(r.penalties[0] not in sums.leading_penalties for r in choices):
                 sums = gather_sums(train, _within(here, SEARCH_REACH), genres)
-                attached = materialize(sums.attach(test).where(FITTED)).frame
+                attached = scratch_table(sums.attach(test).where(FITTED))
             if len(here.effects) > 1:
                 unscored = [r for r in unscored if r.penalties[0] in sums.leading_penalties]
             for row in _errors(sums, attached, dict(enumerate(unscored))).collect():

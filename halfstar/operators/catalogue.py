@@ -12,28 +12,28 @@ from halfstar.functions.titles import (
     release_decade,
 )
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import materialize, measure
+from halfstar.sources.scratch import materialize, measure, scratch_table
 
 GENRE_COLUMNS = 8
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
-    """Per ``movie_id``, its array of distinct ``genres``: the form that the models take."""
-    return movies.selectExpr("movie_id", f"{genre_set()} AS genres")
+    """Per ``movie_id``, the array ``genre_set`` of its distinct genres, as the models take it."""
+    return movies.selectExpr("movie_id", f"{genre_set()} AS genre_set")
 
 
 def movie_decade_genres(movies: DataFrame) -> DataFrame:
     """Like :func:`movie_genres`, with every genre prefixed by the movie's release decade."""
     label = f"concat(decade, '{GENRE_SEPARATOR}', name)"
     return movies.selectExpr("*", f"{release_decade()} AS decade").selectExpr(
-        "movie_id", f"transform({genre_set()}, name -> {label}) AS genres"
+        "movie_id", f"transform({genre_set()}, name -> {label}) AS genre_set"
     )
 
 
 def genre_bridge(movies: DataFrame) -> DataFrame:
     """One row per movie and ``genre``, with the movie's ``n_genres``."""
     return movie_genres(movies).selectExpr(
-        "movie_id", "explode(genres) AS genre", "size(genres) AS n_genres"
+        "movie_id", "explode(genre_set) AS genre", "size(genre_set) AS n_genres"
     )
 
 
@@ -88,6 +88,6 @@ def with_movie_details(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def movie_versions(wide: DataFrame) -> DataFrame:
     """Each distinct id, title and genres of an export, with ``n_ratings`` and ``n_versions``."""
     counted = wide.groupBy("movie_id", "title", "genres").agg(*named(n_ratings="count(*)"))
-    versions = materialize(counted).frame
+    versions = scratch_table(counted)
     per_movie = versions.groupBy("movie_id").agg(*named(n_versions="count(*)"))
     return lookup(versions, per_movie, ["movie_id"])

@@ -15,7 +15,7 @@ from halfstar.functions.stars import on_scale
 from halfstar.functions.titles import NO_GENRES_MARKER, genre_pieces, release_year
 from halfstar.operators.skew import lookup
 from halfstar.session import ship_with_tasks
-from halfstar.sources.scratch import Sized, materialize, measure
+from halfstar.sources.scratch import Sized, materialize, measure, scratch_table
 
 ship_with_tasks(__name__)
 
@@ -90,7 +90,7 @@ def _namesakes(movies: DataFrame, ratings: DataFrame) -> Sized:
     spaced = r"trim(regexp_replace(folded, r'(?U)\s+', ' '))"
     without_article = rf"regexp_replace({spaced}, r'^(the|an?) |, (the|an?)(?= \(|$)', '')"
     names = f"transform({genre_pieces()}, name -> lower(trim(name)))"
-    named_movies = materialize(
+    named_movies = scratch_table(
         movies.where("title IS NOT NULL")
         .withColumn("folded", F.pandas_udf(_fold_text, "string")("title"))
         .selectExpr(
@@ -99,7 +99,7 @@ def _namesakes(movies: DataFrame, ratings: DataFrame) -> Sized:
             f"{without_article} AS name",
             f"sort_array(array_except({names}, array('', '({NO_GENRES_MARKER})'))) AS genres",
         )
-    ).frame.where("name != ''")
+    ).where("name != ''")
     shared = materialize(named_movies.groupBy("name").count().where("count > 1"))
     counts = ratings.groupBy("movie_id").agg(*named(n_ratings="count(*)"))
     return materialize(
@@ -118,9 +118,11 @@ def _proposals(namesakes: Sized) -> Sized:
         leaders = namesakes.frame.groupBy(*keys).agg(*named(**{column: leader}))
         rows = lookup(rows, Sized(leaders, namesakes.n_bytes), keys)
     other = "if(of_genres.movie_id != movie_id, of_genres, of_title)"
-    overlap = "size(array_intersect(genres, other.genres)) / size(array_union(genres, other.genres))"
+    rows = rows.selectExpr("*", f"if(of_title.movie_id != movie_id, {other}, NULL) AS other")
+    both = "genres, other.genres"
+    overlap = f"size(array_intersect({both})) / size(array_union({both}))"
     return materialize(
-        rows.selectExpr("*", f"if(of_title.movie_id != movie_id, {other}, NULL) AS other").selectExpr(
+        rows.selectExpr(
             "movie_id",
             "title",
             "n_ratings",
@@ -134,15 +136,15 @@ def _proposals(namesakes: Sized) -> Sized:
 def _rater_evidence(proposals: Sized, ratings: DataFrame) -> DataFrame:
     """Per id, how many users also rated its leader, and their mean ``rating_gap``."""
     ids = Sized(proposals.frame.select("movie_id", "compared_with"), proposals.n_bytes)
-    opinions = materialize(
+    opinions = scratch_table(
         lookup(ratings.where(on_scale()), ids, ["movie_id"], "inner")
         .groupBy("user_id", "movie_id", "compared_with")
         .agg(*named(rating="avg(rating)"))
-    ).frame
-    of_leader = opinions.selectExpr("user_id", "movie_id AS compared_with", "rating AS other_rating")
+    )
+    of_leader = opinions.selectExpr("user_id", "movie_id AS compared_with", "rating AS other")
     return (
         opinions.where("compared_with IS NOT NULL")
         .join(of_leader, ["user_id", "compared_with"])
         .groupBy("movie_id")
-        .agg(*named(n_shared_raters="count(*)", rating_gap="avg(abs(rating - other_rating))"))
+        .agg(*named(n_shared_raters="count(*)", rating_gap="avg(abs(rating - other))"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import array, named, number, struct
 from halfstar.functions.stars import HIGHEST, LOWEST, is_high, round_to_step
 from halfstar.operators.sampling import RANDOM_KEY_BOUNDS, number_copies, random_key
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_table
 
 SQUARED_ERROR = "pow(rating - pred, 2)"
 # Null as soon as one row lacks a prediction, where a plain average would skip that row.
@@ -83,7 +83,7 @@ def ranking_quality(predictions: DataFrame, lengths: Sequence[int] = LIST_LENGTH
 
     The limit on the rank lets every task keep only its own top rows per user before the shuffle.
     """
-    rows = materialize(predictions.select("user_id", "movie_id", "rating", "pred")).frame
+    rows = scratch_table(predictions.select("user_id", "movie_id", "rating", "pred"))
     order = "round(pred, 6) DESC, movie_id, rating"
     ranked = (
         rows.selectExpr("*", f"row_number() OVER (PARTITION BY user_id ORDER BY {order}) AS place")
@@ -126,7 +126,7 @@ def bootstrap_interval(
     no coordination between rows, so each task reduces its rows to one pair of sums per resample.
     """
     scored = predictions.selectExpr("user_id", "movie_id", "rating", f"{SQUARED_ERROR} AS square")
-    stored = materialize(number_copies(scored), rmse="sqrt(avg(square))")
+    stored = materialize(scored, rmse="sqrt(avg(square))")
     row_key = random_key(["user_id", "movie_id", "rating", "copy"], "bootstrap", seed)
     chances = itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(MAX_DRAWS))
     cases = " ".join(
@@ -135,7 +135,8 @@ def bootstrap_interval(
     )
     tail = (1 - level) / 2
     return (
-        stored.frame.selectExpr("square", f"{row_key} AS row_key")
+        number_copies(stored.frame)
+        .selectExpr("square", f"{row_key} AS row_key")
         .selectExpr("*", f"explode(sequence(1, {n_resamples})) AS resample")
         .selectExpr("*", "shiftrightunsigned(xxhash64(row_key, resample), 1) AS luck")
         .selectExpr("resample", "square", f"CASE {cases} ELSE {MAX_DRAWS} END AS draws")

@@ -95,11 +95,11 @@ def genre_rating_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         usable.groupBy("movie_id")
         .agg(*named(n="count(*)", total="sum(rating)"))
         .join(genres, "movie_id", "left")
-        .selectExpr("explode_outer(genres) AS genre", "n", "total")
+        .selectExpr("explode_outer(genre_set) AS genre", "n", "total")
     )
     audience = (
         with_movie_details(usable, genres)
-        .selectExpr("explode_outer(genres) AS genre", "user_id")
+        .selectExpr("explode_outer(genre_set) AS genre", "user_id")
         .distinct()
     )
     figures = named(

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import array, named, struct
 from halfstar.functions.stars import on_scale
 from halfstar.operators.catalogue import duplicate_titles
-from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import materialize
+from halfstar.operators.skew import can_broadcast, lookup
+from halfstar.sources.scratch import materialize, measure, scratch_table
 from halfstar.sources.tables import RATING_COLUMNS
 
 ROW_CHECKS = {
@@ -51,6 +51,11 @@ def quality_audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def missing_rows(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that no row of ``other`` equals in all shared columns; null equals null."""
     shared = [column for column in rows.columns if column in other.columns]
+    digest = f"xxhash64({', '.join(shared)}) AS _digest"
+    # When the rows are few, their digests discard most of the other table before it is shuffled.
+    digests = measure(rows.selectExpr(digest))
+    if can_broadcast(digests) and rows.select(shared).dtypes == other.select(shared).dtypes:
+        other = lookup(other.selectExpr("*", digest), digests, ["_digest"], "left_semi")
     # Structs compare their null fields as equal, which a join on the bare columns would not.
     whole = f"struct({', '.join(shared)}) AS _shared"
     known = other.selectExpr(whole).distinct()
@@ -63,7 +68,7 @@ def co_rated(ratings: DataFrame, lists: DataFrame, list_key: str) -> DataFrame:
     ``lists`` gives each ``movie_id`` the ``list_key`` of its list. The result has the columns of
     both inputs, and the user's ``n_ratings`` and distinct ``n_ids`` within the list.
     """
-    listed = materialize(lookup(ratings, materialize(lists), ["movie_id"], "inner")).frame
+    listed = scratch_table(lookup(ratings, materialize(lists), ["movie_id"], "inner"))
     repeated = (
         listed.groupBy("user_id", list_key)
         .agg(*named(n_ratings="count(*)", n_ids="count(DISTINCT movie_id)"))

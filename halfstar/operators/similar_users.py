@@ -7,19 +7,21 @@ instead, of which any two similar sets must share one.
 """
 
 import math
+import random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, bucket, named, number
 from halfstar.operators.skew import find_hot_keys, lookup
-from halfstar.sources.scratch import Sized, materialize
+from halfstar.sources.scratch import Sized, materialize, scratch_table
 
 MIN_MOVIES = 20
 MIN_JACCARD = 0.5
 HASHES_PER_BAND = 3
 # There are enough bands that a pair right at the threshold is missed with this probability.
 MISS_CHANCE = 0.02
+TOKEN_MASK = 2**31 - 1
 BITMAP_WORDS = 4
 # A bucket with more users than this is a crowd.
 CROWD = 500
@@ -39,7 +41,7 @@ def similar_users(
         raise ValueError(f"The least Jaccard ratio must lie between 0 and 1, not {min_jaccard}")
     rated = ratings.select("user_id", "movie_id")
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min_jaccard**HASHES_PER_BAND)))
-    users = materialize(_signatures(rated, n_bands, seed).where(f"size >= {min_movies}")).frame
+    users = scratch_table(_signatures(rated, n_bands, seed).where(f"size >= {min_movies}"))
     members = users.selectExpr(*SUMMARY, "explode(buckets) AS bucket")
     crowds = materialize(members.groupBy("bucket").count().where(f"count > {CROWD}").drop("count"))
     uncrowded = lookup(members, crowds, ["bucket"], "left_anti") if crowds.rows else members
@@ -53,20 +55,22 @@ def similar_users(
 
 def _signatures(rated: DataFrame, n_bands: int, seed: int) -> DataFrame:
     """Per user, the ``size`` of their set, a bitmap of it and one bucket per band."""
-    bit = bucket(64 * BITMAP_WORDS, "movie_id")
+    # Each movie is hashed once. Multiplying that token by an odd number gives a new order of them.
+    odd = random.Random(seed).sample(range(1, TOKEN_MASK, 2), n_bands * HASHES_PER_BAND)
+    minima = [f"min(token * {factor}L & {TOKEN_MASK})" for factor in odd]
+    buckets = array(f"xxhash64({', '.join(minima[band::n_bands])})" for band in range(n_bands))
     bitmap = {
-        name: f"bit_or(if({bit} DIV 64 = {word}, shiftleft(1L, {bit}), 0L))"
+        name: f"bit_or(if(pmod(token >> 6, {BITMAP_WORDS}) = {word}, 1L << (token & 63), 0L))"
         for word, name in enumerate(BITMAP)
     }
-    minima = [f"min(xxhash64({seed:d}L, {i}, movie_id))" for i in range(n_bands * HASHES_PER_BAND)]
-    buckets = array(f"xxhash64({', '.join(minima[band::n_bands])})" for band in range(n_bands))
     # Signatures are wider than ratings, so a user's rows are brought together before they are made.
-    hot = find_hot_keys(rated, ["user_id"])
-    pieces = [F.expr(bucket(hot.n_pieces, "movie_id"))] if hot else []
-    rows = rated.select("*", *(piece.alias("piece") for piece in pieces))
+    if hot := find_hot_keys(rated, ["user_id"]):
+        rows = rated.distinct().selectExpr("*", f"{bucket(hot.n_pieces, 'movie_id')} AS piece")
+        rows = rows.repartition("user_id", "piece")
+    else:
+        rows = rated.repartition("user_id").distinct()
     return (
-        rows.repartition(*rows.drop("movie_id").columns)
-        .distinct()
+        rows.selectExpr("user_id", f"{bucket(TOKEN_MASK, number(seed), 'movie_id')} AS token")
         .groupBy("user_id")
         .agg(*named(size="count(*)", **bitmap, buckets=buckets))
     )
@@ -92,14 +96,14 @@ def _rare_movie_pairs(users: DataFrame, rated: DataFrame, min_jaccard: float) ->
 
     A rare movie that very many of them share marks real near-copies; its pairs are made in tiles.
     """
-    sets = materialize(lookup(rated, materialize(users), ["user_id"], "inner").distinct()).frame
+    sets = scratch_table(lookup(rated, materialize(users), ["user_id"], "inner").distinct())
     popularity = sets.groupBy("movie_id").agg(*named(n_users="count(*)"))
     rarity = "row_number() OVER (PARTITION BY user_id ORDER BY n_users, movie_id)"
-    prefixes = materialize(
+    prefixes = scratch_table(
         lookup(sets, popularity, ["movie_id"])
         .selectExpr("*", f"{rarity} AS nth", f"CAST(ceil(n_users / {CROWD}) AS INT) AS n_tiles")
         .where(f"nth <= size - floor({number(min_jaccard)} * size) + 1")
-    ).frame
+    )
     in_one_tile = prefixes.selectExpr("*", f"{bucket('n_tiles', 'user_id')} AS tile")
     in_every_tile = prefixes.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
     left, right = (

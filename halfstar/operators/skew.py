@@ -78,13 +78,14 @@ def lookup(
         return rows.join(F.broadcast(frame), list(keys), how)
     if hot is None:
         hot = find_hot_keys(rows, keys)
+    # Ratings compress so well that Spark's own estimate would broadcast millions of them.
     if not hot:
-        return rows.join(frame, list(keys), how)
+        return rows.join(frame.hint("merge"), list(keys), how)
     # The partition number separates identical rows and, unlike a random salt, survives a retry.
     ids = [column for column in rows.columns if column.endswith("_id")]
     salted = rows.selectExpr("*", f"{bucket(hot.n_pieces, 'spark_partition_id()', *ids)} AS _salt")
     copied = frame.selectExpr("*", f"explode(sequence(0, {hot.n_pieces} - 1)) AS _salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_movie_and_user(

@@ -21,7 +21,7 @@ from halfstar.operators.ordering import (
 from halfstar.operators.sampling import RANDOM_KEY_BOUNDS, number_copies, random_key
 from halfstar.operators.skew import find_hot_keys, lookup_movie_and_user
 from halfstar.session import together
-from halfstar.sources.scratch import Sized, materialize
+from halfstar.sources.scratch import Sized, materialize, scratch_table
 
 HOLDOUT_SHARE = 0.1
 N_FOLDS = 5
@@ -51,7 +51,7 @@ def three_way_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int
     """Add ``drawn_first``, ``drawn_second`` and ``split``: validation, then test from the rest."""
     identity = [*ratings.columns, "copy"]
     first = mark_testable(_first_draw(ratings, share, seed), "drawn", "drawn")
-    first = materialize(first.selectExpr(*identity, "drawn AS drawn_first", "testable")).frame
+    first = scratch_table(first.selectExpr(*identity, "drawn AS drawn_first", "testable"))
     rest = first.where("NOT testable").drop("testable")
     second = _draw(rest, _strata(rest), random_key(identity, "test", seed), share)
     kept = [*ratings.columns, "drawn_first"]
@@ -114,7 +114,7 @@ def mark_testable(rows: DataFrame, part: str, candidate: str = "true") -> DataFr
 
 def random_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = 1) -> DataFrame:
     """Add ``fold``. These are the folds of :func:`shuffled_folds`, found without a sort."""
-    numbered = materialize(number_copies(ratings)).frame
+    numbered = scratch_table(number_copies(ratings))
     key = random_key(numbered.columns, "fold", seed)
     keys = values_at_ranks(numbered, key, RANDOM_KEY_BOUNDS, lambda n: _fold_ends(n, n_folds))
     fold = _interval_number("_key", sorted(keys.get(0, {}).values()))
@@ -156,7 +156,7 @@ def _first_draw(ratings: DataFrame, share: float, seed: int) -> DataFrame:
         raise ValueError(f"The share to hold out must lie between 0 and 1, not {share}")
     numbered, cuts = together(
         ratings.sparkSession,
-        lambda: materialize(number_copies(ratings)).frame,
+        lambda: scratch_table(number_copies(ratings)),
         lambda: _strata(ratings),
     )
     return _draw(numbered, cuts, random_key(numbered.columns, "holdout", seed), share)

@@ -8,6 +8,7 @@ from halfstar.models.bias import fit
 from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES, TARGET_RMSE
 from halfstar.models.tuning import score_recipes
 from halfstar.operators import metrics, profiles, splits
+from halfstar.operators.metrics import SQUARED_ERROR
 from halfstar.operators.skew import find_hot_keys, lookup
 from halfstar.plans.inputs import fit_history, genres, held_out, history, tested
 from halfstar.session import together
@@ -51,7 +52,7 @@ def model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
         predictions.where("movie_n > 0 AND user_n > 0").select(
             "split", "user_id", "movie_id", "rating", "pred"
         ),
-        **{name: f"sqrt(avg(if(split = '{name}', {metrics.SQUARED_ERROR}, NULL)))" for name in sides},
+        **{name: f"sqrt(avg(if(split = '{name}', {SQUARED_ERROR}, NULL)))" for name in sides},
     )
     train_rmse, test_rmse = (number(stored.figures[name]) for name in sides)
     split_rmse = f"if(split = 'train', {train_rmse}, {test_rmse})"

@@ -162,9 +162,9 @@ def _headline_figures(report: Version, movies: DataFrame) -> DataFrame:
             "coalesce(sum(total) FILTER (WHERE lively_rated), 0) AS n_live_ratings"
         ),
     ]
-    structs = [row.selectExpr("struct(*)").scalar().alias(f"part_{i}") for i, row in enumerate(figures)]
-    side_by_side = report.spark.range(1, numPartitions=1).select(*structs)
-    return side_by_side.select(*(f"{part}.*" for part in side_by_side.columns)).select(
+    parts = {f"part_{i}": row.selectExpr("struct(*)").scalar() for i, row in enumerate(figures)}
+    side_by_side = report.spark.range(1, numPartitions=1).withColumns(parts)
+    return side_by_side.select(*(f"{part}.*" for part in parts)).select(
         "n_rows",
         "n_users",
         "n_movies",

@@ -87,9 +87,9 @@ def similar_movie_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latent_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from the biases and learned vectors of hidden tastes."""
+    """Predict from the biases and learned vectors of hidden tastes, for known users and movies."""
     model = factors.fit_factors(history(spark, data_dir))
-    return model.predict(held_out(spark, data_dir).select(*RATED))
+    return model.predict(held_out(spark, data_dir).select(*RATED)).where("pred IS NOT NULL")
 
 
 def context_rating_regressor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from halfstar.models import cross_validation, tuning
 from halfstar.models.recipes import FINAL, FINAL_GRID, Recipe, penalty_grid
 from halfstar.operators import splits
 from halfstar.plans.inputs import genres, held_out, history
-from halfstar.sources.scratch import materialize, scratch_folder
+from halfstar.sources.scratch import scratch_folder, scratch_table
 
 
 def tune_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def cv_best_parameters(
 def cross_validate_time_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the 27 settings on five blocks of time, which keep a sitting's ratings together."""
     folded = splits.mark_testable(splits.time_folds(history(spark, data_dir)), "fold")
-    folded = materialize(folded.drop("ts", "position")).frame
+    folded = scratch_table(folded.drop("ts", "position"))
     folds = range(1, splits.N_FOLDS + 1)
     scores = cross_validation.score_folds(folded, folds, FINAL_GRID, genres(spark, data_dir))
     return scores.drop("setting")

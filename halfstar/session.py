@@ -50,5 +50,5 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with their tasks, so executors need no copy of the package."""
+    """Send a module's functions along with their tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

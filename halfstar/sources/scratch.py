@@ -61,6 +61,11 @@ def write_measured(frame: DataFrame, path: str, **figures: str) -> Written:
     return Written(stored, observed.pop("_bytes"), observed.pop("_rows"), observed)
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a scratch table."""
+    return write_table(frame, scratch_folder(frame.sparkSession))
+
+
 def materialize(frame: DataFrame, **figures: str) -> Written:
     """Compute ``frame`` once into a scratch table, and measure it."""
     return write_measured(frame, scratch_folder(frame.sparkSession), **figures)

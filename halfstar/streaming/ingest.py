@@ -43,15 +43,3 @@ def ingest_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
             max_ts="max(ts)",
         )
     )
-
-
-def ingest_rating_files(spark: SparkSession, inbox_dir: str, output_dir: str) -> DataFrame:
-    """Ingest the files that have arrived since the last run, and account for every line."""
-    queries = start_ingest(spark, inbox_dir, output_dir)
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    return ingest_ledger(spark, output_dir)

@@ -4,11 +4,21 @@ Run one again with the same ``output_dir`` to resume where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.plans.inputs import stored_model
 from halfstar.sources.scratch import scratch_folder
 from halfstar.sources.tables import stream_table
-from halfstar.streaming import views
+from halfstar.streaming import ingest, views
+
+
+def stream_ingest_rating_lines(
+    spark: SparkSession, inbox_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingest the rating files that are new in a folder, and account for every line so far."""
+    output_dir = output_dir or scratch_folder(spark)
+    _finish(*ingest.start_ingest(spark, inbox_dir, output_dir))
+    return ingest.ingest_ledger(spark, output_dir)
 
 
 def stream_current_ratings(
@@ -65,5 +75,15 @@ def _catch_up(
     table: str = "rating_feed",
 ) -> DataFrame:
     path = path or scratch_folder(spark)
-    view.start(stream_table(spark, data_dir, table), path).awaitTermination()
+    _finish(view.start(stream_table(spark, data_dir, table), path))
     return view.read(spark, path)
+
+
+def _finish(*queries: StreamingQuery) -> None:
+    """Wait for the queries, and leave none running if one fails or the wait is interrupted."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()

@@ -15,7 +15,7 @@ from halfstar.operators import feed
 from halfstar.operators.metrics import SQUARED_ERROR
 from halfstar.operators.profiles import bulk_days
 from halfstar.operators.upserts import UpsertTable
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import scratch_table
 from halfstar.streaming.events import first_deliveries, start_upserts
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -102,7 +102,7 @@ def daily_rmse(model: BiasModel, target: float = TARGET_RMSE) -> LiveView:
     """A fixed model's error on each UTC day's incoming ratings."""
 
     def to_changes(events: DataFrame) -> DataFrame:
-        rated = materialize(events.where(on_scale())).frame
+        rated = scratch_table(events.where(on_scale()))
         return model.predict(rated).selectExpr(
             f"{utc_date()} AS rating_date",
             "1L AS n_ratings",

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import io
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -9,7 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from halfstar.sources.scratch import scratch_table
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TOLERANCE = 1e-9
 
 
@@ -22,6 +28,14 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str | Path, sql: str, **tables: DataFrame | pa.Table) -> pa.Table:
+    """Run DuckDB SQL over a folder's tables and some more."""
+    with connect(data_dir) as connection:
+        for name, table in tables.items():
+            connection.register(name, table.toArrow() if isinstance(table, DataFrame) else table)
+        return connection.sql(sql).to_arrow_table()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any order; doubles may differ in the last places."""
     actual, expected = _sorted(actual), _sorted(expected)
@@ -39,8 +53,25 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """The rows equal what a DuckDB statement gives on the same tables."""
-    with connect(data_dir) as connection:
-        assert_same_rows(actual, connection.sql(sql).to_arrow_table())
+    assert_same_rows(actual, query(data_dir, sql))
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table from tuples, read like any other input rather than folded into the plan."""
+    return scratch_table(spark.createDataFrame(arrow_table(rows, schema), schema).coalesce(2))
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    """Tuples as an Arrow table with a Spark schema."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -70,10 +101,10 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = {
-        name: column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for name, column in zip(table.column_names, table.columns, strict=True)
-    }
+    columns = dict(zip(table.column_names, table.columns, strict=True))
+    for name in columns:
+        if pa.types.is_timestamp(columns[name].type):
+            columns[name] = columns[name].cast(pa.timestamp("us", "UTC"))
     doubles = [name for name in columns if pa.types.is_floating(columns[name].type)]
     keys = {name: column for name, column in columns.items() if name not in doubles}
     keys.update({name: pc.round(columns[name], 7) for name in doubles})
