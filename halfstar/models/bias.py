@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from halfstar.functions.arrays import map_elements, sum_elements
 from halfstar.functions.sql import number, struct
 from halfstar.functions.stars import clamp
 from halfstar.models.recipes import FINAL, Recipe
 from halfstar.models.sums import Sums, gather_sums, shared_genre_parts
-from halfstar.operators.skew import HotKeys, find_hot_keys, lookup, lookup_movie_and_user
-from halfstar.session import together
+from halfstar.operators.skew import HotKeys, lookup, lookup_movie_and_user, with_hot_users
 from halfstar.sources.scratch import Sized
 
 
@@ -21,7 +21,7 @@ class BiasModel:
     ``movies`` has ``movie_id``, ``movie_n`` and ``b_i``; a genre model adds the ``genre_set`` or
     the sum of its effects, ``shared_part``. ``users`` has ``user_id``, ``user_n`` and ``b_u``.
     Personal genre effects are nested in it as ``tastes``, from genre to (n, b_g_u), so that scoring
-    neither fans out nor regroups.
+    neither fans out nor regroups. ``most_genres`` is the size of the largest ``genre_set``.
     """
 
     recipe: Recipe
@@ -29,6 +29,7 @@ class BiasModel:
     n_ratings: int
     movies: Sized | None
     users: Sized | None
+    most_genres: int = 0
 
     def predict(
         self, rows: DataFrame, unknown_as_zero: bool = False, hot_users: HotKeys | None = None
@@ -45,18 +46,17 @@ class BiasModel:
         terms = [{"movie": "b_i", "user": "b_u"}[effect] for effect in effects[:2]]
         if unknown_as_zero:
             terms = [f"coalesce({term}, 0D)" for term in terms]
-        genre_part = "0D"
-        if "genre" in effects:
-            genre_part = "shared_part"
-        elif "user_genre" in effects:
-            taste = "coalesce(tastes[name].b_g_u, 0D)"
-            genre_part = f"aggregate(genre_set, 0D, (so_far, name) -> so_far + {taste})"
+        genre_part = "coalesce(shared_part, 0D)" if "genre" in effects else "0D"
+        if "user_genre" in effects:
+            likings = map_elements("genre_set", lambda g: f"tastes[{g}].b_g_u", self.most_genres)
+            rows = rows.selectExpr("*", f"{likings} AS likings")
+            genre_part = sum_elements("likings")
         return rows.selectExpr(
             "*",
-            f"coalesce({genre_part}, 0D) AS genre_part",
+            f"{genre_part} AS genre_part",
             f"{' + '.join([number(self.mean), *terms])} + genre_part AS score",
             f"{clamp('score') if self.recipe.clamped else 'score'} AS pred",
-        ).drop("genre_set", "tastes", "shared_part")
+        ).drop("genre_set", "tastes", "likings", "shared_part")
 
     def estimates(self) -> DataFrame:
         """The mean and every effect of a model with personal genre effects, one per row."""
@@ -80,7 +80,7 @@ class BiasModel:
 def fit(ratings: DataFrame, recipe: Recipe = FINAL, genres: DataFrame | None = None) -> BiasModel:
     """Fit a recipe on ratings that lie on the star scale.
 
-    Genre effects need ``genres``, one row per ``movie_id`` with an array of distinct labels.
+    Genre effects need ``genres``, one row per ``movie_id`` with the array ``genre_set``.
     """
     sums = gather_sums(ratings, [recipe], genres)
     if "genre" in recipe.effects:
@@ -88,21 +88,16 @@ def fit(ratings: DataFrame, recipe: Recipe = FINAL, genres: DataFrame | None = N
     tables = dict(zip(recipe.effects, _effect_tables(sums, recipe), strict=False))
     if "genre" in recipe.effects:
         parts = shared_genre_parts(sums, ratings, [recipe]).frame
-        movies = tables["movie"].frame.join(parts, "movie_id", "left")
-        movies = movies.selectExpr("movie_id", "movie_n", "b_i", "genre_parts[0] AS shared_part")
-        tables["movie"] = Sized(movies, sums.leading.n_bytes)
-    return BiasModel(
-        recipe, sums.means[0], sums.n_ratings[0], tables.get("movie"), tables.get("user")
-    )
+        parts = parts.selectExpr("movie_id", "genre_parts[0] AS shared_part")
+        with_parts = tables["movie"].frame.join(parts, "movie_id", "left")
+        tables["movie"] = Sized(with_parts, sums.leading.n_bytes)
+    movies, users = tables.get("movie"), tables.get("user")
+    return BiasModel(recipe, sums.means[0], sums.n_ratings[0], movies, users, sums.most_genres)
 
 
 def fit_with_residuals(ratings: DataFrame, recipe: Recipe) -> tuple[BiasModel, DataFrame]:
     """A movie and user model, and its training rows with their unclamped ``residual``."""
-    model, hot_users = together(
-        ratings.sparkSession,
-        lambda: fit(ratings, recipe),
-        lambda: find_hot_keys(ratings, ["user_id"]),
-    )
+    model, hot_users = with_hot_users(lambda: fit(ratings, recipe), ratings)
     fitted = model.predict(ratings, hot_users=hot_users)
     return model, fitted.selectExpr("*", "rating - score AS residual")
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import named, number
 from halfstar.models.bias import BiasModel, fit
 from halfstar.models.recipes import BASELINE, Recipe
-from halfstar.operators.skew import HotKeys, find_hot_keys, lookup
-from halfstar.session import shuffle_partitions, together
+from halfstar.operators.skew import HotKeys, lookup, with_hot_users
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import Sized, materialize
 
 LOG = logging.getLogger(__name__)
@@ -64,11 +64,7 @@ def fit_converged(
         raise ValueError(f"Exactly a movie and a user effect are needed, not {recipe.effects}")
     spark, penalty = ratings.sparkSession, recipe.by_effect
     rows = ratings.select("user_id", "movie_id", "rating")
-    start, hot_users = together(
-        spark,
-        lambda: fit(rows, Recipe.of(movie=penalty["movie"])),
-        lambda: find_hot_keys(rows, ["user_id"]),
-    )
+    start, hot_users = with_hot_users(lambda: fit(rows, Recipe.of(movie=penalty["movie"])), rows)
     if not hot_users:
         rows = rows.repartition(shuffle_partitions(spark), "user_id")
         rows = rows.sortWithinPartitions("user_id")

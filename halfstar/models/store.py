@@ -38,6 +38,7 @@ def _write(model: BiasModel, version: Version) -> None:
         recipe=model.recipe.as_keywords(),
         mean=model.mean,
         n_ratings=model.n_ratings,
+        most_genres=model.most_genres,
         n_bytes={name: table.n_bytes for name, table in tables.items()},
     )
 
@@ -51,4 +52,5 @@ def _read(version: Version) -> BiasModel:
         n_ratings=note["n_ratings"],
         movies=tables.get("movies"),
         users=tables.get("users"),
+        most_genres=note["most_genres"],
     )

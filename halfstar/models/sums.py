@@ -14,16 +14,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from halfstar.functions.arrays import map_elements
 from halfstar.functions.sql import array, named, number, struct
 from halfstar.models.recipes import Recipe
 from halfstar.operators.skew import (
     HotKeys,
     can_broadcast,
-    find_hot_keys,
     lookup,
     lookup_movie_and_user,
+    with_hot_users,
 )
-from halfstar.session import together
 from halfstar.sources.scratch import WORD_BYTES, Sized, Written, materialize
 
 # True for a row with attached sums if its user and its movie both occur in the training set.
@@ -48,6 +48,11 @@ class Sums:
     trailing: Sized
     hot_users: HotKeys | None
 
+    @property
+    def most_genres(self) -> int:
+        """The size of the largest ``genre_set``."""
+        return self.leading.figures.get("most_genres") or 0
+
     def attach(
         self, rows: DataFrame, training_set: str = "0", hot_users: HotKeys | None = None
     ) -> DataFrame:
@@ -58,7 +63,10 @@ class Sums:
             f"trailing_sums[{training_set}] AS trailed",
         ]
         if "genre_sums" in self.trailing.frame.columns:
-            picked.append(f"transform(genre_set, g -> genre_sums[g][{training_set}]) AS cells")
+            cells = map_elements(
+                "genre_set", lambda genre: f"genre_sums[{genre}][{training_set}]", self.most_genres
+            )
+            picked.append(f"{cells} AS cells")
         joined = lookup_movie_and_user(rows, *tables, hot_users)
         kept = [column for column in joined.columns if not column.endswith("_sums")]
         return joined.selectExpr(*kept, *picked)
@@ -112,9 +120,7 @@ def gather_sums(
         return _leading_totals(ratings, leading_key, training_sets, genres)
 
     if any("user_genre" in recipe.effects for recipe in recipes):
-        totals, hot_users = together(
-            ratings.sparkSession, first_scan, lambda: find_hot_keys(ratings, ["user_id"])
-        )
+        totals, hot_users = with_hot_users(first_scan, ratings)
     else:
         totals, hot_users = first_scan(), None
 
@@ -163,9 +169,11 @@ def _leading_totals(
         sums[f"n_{s}"] = f"count(*) FILTER (WHERE {condition})"
         sums[f"total_{s}"] = f"sum(rating) FILTER (WHERE {condition})"
     totals = ratings.groupBy(key).agg(*named(**sums))
+    figures = {name: f"sum({name})" for name in sums}
     if genres is not None:
         totals = totals.join(genres, "movie_id", "full")
-    written = materialize(totals, **{name: f"sum({name})" for name in sums})
+        figures["most_genres"] = "max(array_size(genre_set))"
+    written = materialize(totals, **figures)
     if n_missing := written.figures["n_missing"]:
         raise ValueError(f"{n_missing} ratings are null or not finite; filter them out first")
     return written

@@ -11,11 +11,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from halfstar.functions.arrays import sum_elements
 from halfstar.functions.sql import array, named, number, struct
 from halfstar.functions.stars import HIGHEST, LOWEST
 from halfstar.models.recipes import Recipe, penalty_columns
 from halfstar.models.sums import FITTED, Sums, gather_sums, shared_genre_parts
-from halfstar.operators.skew import lookup
+from halfstar.operators.skew import lookup, with_hot_users
 from halfstar.session import together
 from halfstar.sources.scratch import scratch_table
 
@@ -129,11 +130,11 @@ def _score_family(
     train: DataFrame, test: DataFrame, family: Mapping[int, Recipe], genres: DataFrame | None
 ) -> DataFrame:
     recipes = list(family.values())
-    sums = gather_sums(train, recipes, genres)
+    sums, hot_users = with_hot_users(lambda: gather_sums(train, recipes, genres), test)
     if "genre" in recipes[0].effects:
         sums = sums.materialized()
         test = lookup(test, shared_genre_parts(sums, train, recipes), ["movie_id"])
-    return _errors(sums, sums.attach(test).where(FITTED), family)
+    return _errors(sums, sums.attach(test, hot_users=hot_users).where(FITTED), family)
 
 
 def _errors(
@@ -147,8 +148,7 @@ def _errors(
     shared, squares = {}, {}
 
     def over_genres(field: str, penalty: float) -> str:
-        term = f"coalesce(cell.{field} / (cell.n + {number(penalty)}), 0D)"
-        total = f"coalesce(aggregate(cells, 0D, (so_far, cell) -> so_far + {term}), 0D)"
+        total = sum_elements("cells", lambda c: f"{c}.{field} / ({c}.n + {number(penalty)})")
         return shared.setdefault(total, f"over_genres_{len(shared)}")
 
     for index, (setting, recipe) in enumerate(family.items()):

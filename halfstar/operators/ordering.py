@@ -1,5 +1,6 @@
 """Exact positions and order statistics, without sorting a table in one task."""
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
@@ -8,9 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import named, number
-from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import WORD_BYTES, Sized, Written, scratch_folder, write_measured
+from halfstar.functions.sql import array, named, number
+from halfstar.sources.scratch import Written, scratch_folder, write_measured
 
 HISTOGRAM_BINS = 1024
 # monotonically_increasing_id() keeps a row's index in its partition in this many low bits.
@@ -41,19 +41,16 @@ def with_positions(frame: DataFrame, path: str | None = None) -> Written:
     """Write ``frame`` in its present order and return it with a ``position`` from 1, without gaps.
 
     Each task numbers its own rows in a ``slot`` column that rises with the order. Reading adds the
-    sizes of all earlier partitions, which are summed over a table of one row per partition.
+    sizes of all earlier partitions, which take one number per partition to know.
     """
     slotted = frame.selectExpr("*", "monotonically_increasing_id() AS slot")
-    part = f"shiftright(slot, {INDEX_BITS})"
-    stored = write_measured(
-        slotted, path or scratch_folder(frame.sparkSession), n_parts=f"coalesce(max({part}) + 1, 0)"
-    )
-    rows = stored.frame.selectExpr("*", f"{part} AS _part")
-    offsets = rows.groupBy("_part").count()
-    offsets = offsets.selectExpr("_part", "sum(count) OVER (ORDER BY _part) - count AS _offset")
-    placed = lookup(rows, Sized(offsets, 3 * WORD_BYTES * stored.figures["n_parts"]), ["_part"])
-    position = f"_offset + slot - shiftleft(_part, {INDEX_BITS}) + 1"
-    return replace(stored, frame=placed.selectExpr(*frame.columns, f"{position} AS position"))
+    stored = write_measured(slotted, path or scratch_folder(frame.sparkSession))
+    part = f"CAST(shiftright(slot, {INDEX_BITS}) AS INT)"
+    sizes = dict(stored.frame.groupBy(F.expr(part)).count().collect())
+    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    offsets = array(map(number, itertools.accumulate(earlier, initial=0)))
+    position = f"{offsets}[{part}] + (slot & {2**INDEX_BITS - 1}) + 1 AS position"
+    return replace(stored, frame=stored.frame.selectExpr(*frame.columns, position))
 
 
 def values_at_ranks(

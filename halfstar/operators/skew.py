@@ -1,14 +1,14 @@
 """Joins that stay balanced when one user or one movie holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import bucket
-from halfstar.session import shuffle_partitions
+from halfstar.session import shuffle_partitions, together
 from halfstar.sources.scratch import Sized
 
 # The largest table, measured uncompressed, that is copied to every executor.
@@ -51,6 +51,12 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(key_bucket, {b: math.ceil(loads[b] / piece_rows) for b in hot})
 
 
+def with_hot_users[T](action: Callable[[], T], rows: DataFrame) -> tuple[T, HotKeys]:
+    """Run an action and, at the same time, find the hot users of ``rows``."""
+    result, hot = together(rows.sparkSession, action, lambda: find_hot_keys(rows, ["user_id"]))
+    return result, hot
+
+
 def can_broadcast(table: DataFrame | Sized) -> bool:
     """Whether a table is known to be small, and the session allows broadcasts at all."""
     if not isinstance(table, Sized) or table.n_bytes is None or table.n_bytes > BROADCAST_BYTES:

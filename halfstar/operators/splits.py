@@ -19,7 +19,7 @@ from halfstar.operators.ordering import (
     with_positions,
 )
 from halfstar.operators.sampling import RANDOM_KEY_BOUNDS, number_copies, random_key
-from halfstar.operators.skew import find_hot_keys, lookup_movie_and_user
+from halfstar.operators.skew import lookup_movie_and_user, with_hot_users
 from halfstar.session import together
 from halfstar.sources.scratch import Sized, materialize, scratch_table
 
@@ -79,9 +79,7 @@ def mark_known(rows: DataFrame, train: DataFrame) -> DataFrame:
         train.select(f"{entity}_id").distinct().selectExpr("*", f"true AS known_{entity}")
         for entity in ("movie", "user")
     )
-    movies, hot_users = together(
-        rows.sparkSession, lambda: materialize(movies), lambda: find_hot_keys(rows, ["user_id"])
-    )
+    movies, hot_users = with_hot_users(lambda: materialize(movies), rows)
     return lookup_movie_and_user(rows, movies, Sized(users, None), hot_users).selectExpr(
         *rows.columns, "(known_movie AND known_user) IS TRUE AS known"
     )

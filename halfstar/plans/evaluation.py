@@ -9,9 +9,8 @@ from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES, TARGET_RMSE
 from halfstar.models.tuning import score_recipes
 from halfstar.operators import metrics, profiles, splits
 from halfstar.operators.metrics import SQUARED_ERROR
-from halfstar.operators.skew import find_hot_keys, lookup
+from halfstar.operators.skew import lookup, with_hot_users
 from halfstar.plans.inputs import fit_history, genres, held_out, history, tested
-from halfstar.session import together
 from halfstar.sources.scratch import materialize
 
 
@@ -24,9 +23,10 @@ def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = materialize(
         splits.mark_known(held_out(spark, data_dir), ratings), n_known="count(if(known, 1, NULL))"
     )
-    returned = candidates.frame.where("NOT known").drop("known")
-    model = fit(ratings.unionByName(returned), FINAL, genres(spark, data_dir))
-    return metrics.rmse(model.predict(candidates.frame.where("known"))).selectExpr(
+    train = ratings.unionByName(candidates.frame.where("NOT known").drop("known"))
+    validation, labels = candidates.frame.where("known"), genres(spark, data_dir)
+    model, hot_users = with_hot_users(lambda: fit(train, FINAL, labels), validation)
+    return metrics.rmse(model.predict(validation, hot_users=hot_users)).selectExpr(
         f"{number(model.n_ratings)} AS n_fitted",
         f"{number(candidates.rows - candidates.figures['n_known'])} AS n_returned",
         "n_tested AS n_validation",
@@ -47,7 +47,9 @@ def model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict both training and test rows with the final model, with each side's error."""
     sides = {"train": history(spark, data_dir), "test": held_out(spark, data_dir)}
     train, test = (rows.selectExpr("*", f"'{name}' AS split") for name, rows in sides.items())
-    predictions = fit_history(spark, data_dir).predict(train.unionByName(test))
+    rows = train.unionByName(test)
+    model, hot_users = with_hot_users(lambda: fit_history(spark, data_dir), rows)
+    predictions = model.predict(rows, hot_users=hot_users)
     stored = materialize(
         predictions.where("movie_n > 0 AND user_n > 0").select(
             "split", "user_id", "movie_id", "rating", "pred"
@@ -87,11 +89,7 @@ def rmse_bootstrap_interval(spark: SparkSession, data_dir: str, seed: int = 1) -
 def half_star_rounding_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare plain predictions with ones rounded to the star steps that the user gives."""
     rows = held_out(spark, data_dir)
-    model, hot_users = together(
-        spark,
-        lambda: fit_history(spark, data_dir, BASELINE),
-        lambda: find_hot_keys(rows, ["user_id"]),
-    )
+    model, hot_users = with_hot_users(lambda: fit_history(spark, data_dir, BASELINE), rows)
     habits = profiles.half_star_habit(history(spark, data_dir))
     habits = habits.selectExpr("user_id", "n_half > 0 AS uses_halves")
     predictions = model.predict(rows, hot_users=hot_users).where("pred IS NOT NULL")

@@ -6,8 +6,7 @@ from halfstar.models.bias import BiasModel, fit
 from halfstar.models.recipes import FINAL, Recipe
 from halfstar.models.store import load_or_fit
 from halfstar.operators.catalogue import movie_genres
-from halfstar.operators.skew import find_hot_keys
-from halfstar.session import together
+from halfstar.operators.skew import with_hot_users
 from halfstar.sources.tables import read_table, usable_ratings
 
 
@@ -42,11 +41,7 @@ def predict_held_out(spark: SparkSession, data_dir: str, recipe: Recipe = FINAL)
     rows = held_out(spark, data_dir)
     if "user" not in recipe.effects[1:]:
         return fit_history(spark, data_dir, recipe).predict(rows)
-    model, hot_users = together(
-        spark,
-        lambda: fit_history(spark, data_dir, recipe),
-        lambda: find_hot_keys(rows, ["user_id"]),
-    )
+    model, hot_users = with_hot_users(lambda: fit_history(spark, data_dir, recipe), rows)
     return model.predict(rows, hot_users=hot_users)
 
 

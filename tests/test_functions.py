@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from halfstar.functions import dates, stars, titles
+from halfstar.functions import arrays, dates, stars, titles
 from halfstar.functions.sql import number
 
 NAN, NULL = "double('NaN')", number(None)
@@ -37,6 +37,15 @@ def test_expression(spark, function, cases):
     assert dict(zip(cases, row, strict=True)) == cases
 
 
+@pytest.mark.parametrize("longest", [5, arrays.LONGEST_SPELT_OUT + 1])
+def test_spelt_out_arrays_equal_lambdas(spark, longest):
+    lists = "array(NULL, array(), array(1D, NULL), array(1D, 2D, 3D, NULL, 5D))"
+    doubled = arrays.map_elements("xs", lambda x: f"2 * {x}", longest)
+    rows = spark.sql(f"SELECT {doubled}, {arrays.sum_elements('xs')} FROM explode({lists}) t(xs)")
+    expected = [(None, 0), ([], 0), ([2, None], 1), ([2, 4, 6, None, 10], 11)]
+    assert list(map(tuple, rows.collect())) == expected
+
+
 def test_literals_keep_their_exact_value(spark):
     values = [0.1 + 0.2, -1e-300, 2**63 - 1, -3, None]
     assert list(spark.sql(f"SELECT {', '.join(map(number, values))}").first()) == values

@@ -43,7 +43,6 @@ JOINING_JOBS = [
     "compare_models",
     "merge_rating_feed",
     "ratings_missing_from_history",
-    "rejoin_sorted_ratings",
     "validation_rmse",
 ]
 
