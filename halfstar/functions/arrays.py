@@ -1,7 +1,7 @@
 """Per-row work on short arrays, such as a movie's genres.
 
 Spark interprets lambdas instead of compiling them, and copies each whole row out of generated code
-to do so. Spelling the elements out gives the same values several times faster.
+to do so. When no array is longer than a dozen elements, spelling them out is several times faster.
 """
 
 from collections.abc import Callable
@@ -9,7 +9,6 @@ from collections.abc import Callable
 from halfstar.functions.sql import array
 
 LONGEST_SPELT_OUT = 12
-TERMS_SPELT_OUT = 3
 
 
 def map_elements(values: str, function: Callable[[str], str], longest: int) -> str:
@@ -20,11 +19,12 @@ def map_elements(values: str, function: Callable[[str], str], longest: int) -> s
     return f"slice({elements}, 1, array_size({values}))"
 
 
-def sum_elements(values: str, term: Callable[[str], str] = str) -> str:
-    """The sum of a term over an array of any length; null terms and a null array count as 0."""
-    first = [f"coalesce({term(f'get({values}, {i})')}, 0D)" for i in range(TERMS_SPELT_OUT)]
-    rest = (
-        f"aggregate(slice({values}, {TERMS_SPELT_OUT + 1}, size({values})), 0D, "
-        f"(so_far, element) -> so_far + coalesce({term('element')}, 0D))"
-    )
-    return f"({' + '.join(first)} + if(size({values}) > {TERMS_SPELT_OUT}, {rest}, 0D))"
+def sum_over_indexes(values: str, term: Callable[[str], str], longest: int) -> str:
+    """The sum of a term over an array's indexes; null terms and a null array count as 0."""
+    if longest > LONGEST_SPELT_OUT:
+        terms = f"transform({values}, (element, index) -> coalesce({term('index')}, 0D))"
+        return f"coalesce(aggregate({terms}, 0D, (so_far, next) -> so_far + next), 0D)"
+    total = "0D"
+    for index in reversed(range(longest)):
+        total = f"if(size({values}) > {index}, coalesce({term(str(index))}, 0D) + {total}, 0D)"
+    return total

@@ -23,7 +23,7 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
-def struct(**fields: str) -> str:
+def struct(**fields: str | int) -> str:
     """A struct with one field per keyword."""
     return f"struct({', '.join(f'{expression} AS {name}' for name, expression in fields.items())})"
 

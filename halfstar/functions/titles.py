@@ -16,6 +16,14 @@ def release_decade(title: str = "title") -> str:
     return f"coalesce(concat({release_year(title)} DIV 10, '0s'), 'unknown')"
 
 
+def comparable_title(title: str = "title") -> str:
+    """The title without its article and without differences of case, spacing or Unicode form."""
+    # Spark has no function for Unicode normalisation, but ships the ICU library that does it.
+    folded = f"lower(java_method('com.ibm.icu.text.Normalizer', 'compose', nvl({title}, ''), true))"
+    spaced = rf"trim(regexp_replace({folded}, r'(?U)\s+', ' '))"
+    return rf"regexp_replace({spaced}, r'^(the|an?) |, (the|an?)(?= \(|$)', '')"
+
+
 def genre_pieces(genres: str = "genres") -> str:
     """Every piece of the genre list in order, empty and repeated ones included."""
     return f"split({genres}, r'\\{GENRE_SEPARATOR}')"

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from halfstar.functions.arrays import map_elements, sum_elements
+from halfstar.functions.arrays import sum_over_indexes
 from halfstar.functions.sql import number, struct
 from halfstar.functions.stars import clamp
 from halfstar.models.recipes import FINAL, Recipe
@@ -48,15 +48,15 @@ class BiasModel:
             terms = [f"coalesce({term}, 0D)" for term in terms]
         genre_part = "coalesce(shared_part, 0D)" if "genre" in effects else "0D"
         if "user_genre" in effects:
-            likings = map_elements("genre_set", lambda g: f"tastes[{g}].b_g_u", self.most_genres)
-            rows = rows.selectExpr("*", f"{likings} AS likings")
-            genre_part = sum_elements("likings")
+            genre_part = sum_over_indexes(
+                "genre_set", lambda i: f"tastes[genre_set[{i}]].b_g_u", self.most_genres
+            )
         return rows.selectExpr(
             "*",
             f"{genre_part} AS genre_part",
             f"{' + '.join([number(self.mean), *terms])} + genre_part AS score",
             f"{clamp('score') if self.recipe.clamped else 'score'} AS pred",
-        ).drop("genre_set", "tastes", "likings", "shared_part")
+        ).drop("genre_set", "tastes", "shared_part")
 
     def estimates(self) -> DataFrame:
         """The mean and every effect of a model with personal genre effects, one per row."""

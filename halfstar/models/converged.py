@@ -14,7 +14,7 @@ from halfstar.functions.sql import named, number
 from halfstar.models.bias import BiasModel, fit
 from halfstar.models.recipes import BASELINE, Recipe
 from halfstar.operators.skew import HotKeys, lookup, with_hot_users
-from halfstar.session import shuffle_partitions
+from halfstar.session import busy_partitions
 from halfstar.sources.scratch import Sized, materialize
 
 LOG = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def fit_converged(
     rows = ratings.select("user_id", "movie_id", "rating")
     start, hot_users = with_hot_users(lambda: fit(rows, Recipe.of(movie=penalty["movie"])), rows)
     if not hot_users:
-        rows = rows.repartition(shuffle_partitions(spark), "user_id")
+        rows = rows.repartition(busy_partitions(spark, start.n_ratings), "user_id")
         rows = rows.sortWithinPartitions("user_id")
     sweep = _Sweep(rows.persist(), hot_users, penalty["user"])
     residual = f"rating - {number(start.mean)} - b_i"

@@ -24,6 +24,7 @@ from halfstar.operators.skew import (
     lookup_movie_and_user,
     with_hot_users,
 )
+from halfstar.session import busy_partitions
 from halfstar.sources.scratch import WORD_BYTES, Sized, Written, materialize
 
 # True for a row with attached sums if its user and its movie both occur in the training set.
@@ -54,19 +55,15 @@ class Sums:
         return self.leading.figures.get("most_genres") or 0
 
     def attach(
-        self, rows: DataFrame, training_set: str = "0", hot_users: HotKeys | None = None
+        self, rows: DataFrame, trial: str = "0", hot_users: HotKeys | None = None
     ) -> DataFrame:
-        """Add one training set's structs ``led`` and ``trailed``, and ``cells`` for the genres."""
+        """Add the sums of training set number ``trial``: ``led``, ``trailed`` and any ``cells``."""
         tables = (self.trailing, self.leading) if self.user_first else (self.leading, self.trailing)
-        picked = [
-            f"leading_sums[{training_set}] AS led",
-            f"trailing_sums[{training_set}] AS trailed",
-        ]
+        picked = ["leading_sums[trial] AS led", "trailing_sums[trial] AS trailed"]
         if "genre_sums" in self.trailing.frame.columns:
-            cells = map_elements(
-                "genre_set", lambda genre: f"genre_sums[{genre}][{training_set}]", self.most_genres
-            )
+            cells = map_elements("genre_set", lambda g: f"genre_sums[{g}][trial]", self.most_genres)
             picked.append(f"{cells} AS cells")
+        rows = rows.selectExpr("*", f"{trial} AS trial")
         joined = lookup_movie_and_user(rows, *tables, hot_users)
         kept = [column for column in joined.columns if not column.endswith("_sums")]
         return joined.selectExpr(*kept, *picked)
@@ -129,7 +126,7 @@ def gather_sums(
     leading = _centred(totals, means)
     residuals = [_residuals(s, penalties) for s in sets]
     if hot_users is not None:
-        rows = _with_movies_by_user(ratings, leading, hot_users)
+        rows = _with_movies_by_user(ratings, leading, hot_users, max(counts))
         trailing = _user_genre_sums(rows, training_sets, residuals)
     else:
         rows = lookup(ratings, leading, [leading_key]) if penalties else ratings
@@ -201,7 +198,9 @@ def _residuals(training_set: int, penalties: Sequence[float]) -> dict[str, str]:
     }
 
 
-def _with_movies_by_user(ratings: DataFrame, movies: Sized, hot_users: HotKeys) -> DataFrame:
+def _with_movies_by_user(
+    ratings: DataFrame, movies: Sized, hot_users: HotKeys, n_ratings: int
+) -> DataFrame:
     """Attach the movies and, unless a user is hot, bring each user's rows into one partition.
 
     That one shuffle then serves both aggregates and the scoring join. With a hot user the rows stay
@@ -209,9 +208,10 @@ def _with_movies_by_user(ratings: DataFrame, movies: Sized, hot_users: HotKeys)
     """
     if hot_users:
         return lookup(ratings, movies, ["movie_id"])
+    n_partitions = busy_partitions(ratings.sparkSession, n_ratings)
     if can_broadcast(movies):
-        return lookup(ratings.repartition("user_id"), movies, ["movie_id"])
-    return lookup(ratings, movies, ["movie_id"]).repartition("user_id")
+        return lookup(ratings.repartition(n_partitions, "user_id"), movies, ["movie_id"])
+    return lookup(ratings, movies, ["movie_id"]).repartition(n_partitions, "user_id")
 
 
 def _trailing_sums(

@@ -11,9 +11,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from halfstar.functions.arrays import sum_elements
+from halfstar.functions.arrays import sum_over_indexes
 from halfstar.functions.sql import array, named, number, struct
-from halfstar.functions.stars import HIGHEST, LOWEST
+from halfstar.functions.stars import clamp
 from halfstar.models.recipes import Recipe, penalty_columns
 from halfstar.models.sums import FITTED, Sums, gather_sums, shared_genre_parts
 from halfstar.operators.skew import lookup, with_hot_users
@@ -60,10 +60,11 @@ def score_trials(
     for labels in itertools.batched(trials, SETS_PER_PASS):
         sums = gather_sums(ratings, recipes, genres, [trials[each] for each in labels])
         cases = " ".join(f"WHEN {each} THEN {index}" for index, each in enumerate(labels))
-        test = ratings.selectExpr("*", f"CASE {label} {cases} END AS trial").where("trial >= 0")
-        attached = sums.attach(test, "trial", sums.hot_users).where(FITTED)
-        passes.append(_errors(sums, attached, dict(enumerate(recipes)), label, labels))
-    return functools.reduce(DataFrame.unionByName, passes)
+        test = ratings.where(f"{label} IN ({', '.join(map(str, labels))})")
+        attached = sums.attach(test, f"CASE {label} {cases} END", sums.hot_users).where(FITTED)
+        errors = _errors(sums, attached, dict(enumerate(recipes)), len(labels))
+        passes.append(errors.selectExpr(f"{array(map(str, labels))}[trial] AS {label}", "*"))
+    return functools.reduce(DataFrame.unionByName, passes).drop("trial")
 
 
 def mark_best(scores: DataFrame) -> DataFrame:
@@ -134,52 +135,71 @@ def _score_family(
     if "genre" in recipes[0].effects:
         sums = sums.materialized()
         test = lookup(test, shared_genre_parts(sums, train, recipes), ["movie_id"])
-    return _errors(sums, sums.attach(test, hot_users=hot_users).where(FITTED), family)
+    attached = sums.attach(test, hot_users=hot_users).where(FITTED)
+    return _errors(sums, attached, family).drop("trial")
 
 
 def _errors(
-    sums: Sums,
-    attached: DataFrame,
-    family: Mapping[int, Recipe],
-    label: str | None = None,
-    labels: Sequence[int] = (),
+    sums: Sums, attached: DataFrame, family: Mapping[int, Recipe], n_trials: int = 1
 ) -> DataFrame:
-    """Each recipe's error over rows that carry their sums, in total or for each of ``labels``."""
-    shared, squares = {}, {}
-
-    def over_genres(field: str, penalty: float) -> str:
-        total = sum_elements("cells", lambda c: f"{c}.{field} / ({c}.n + {number(penalty)})")
-        return shared.setdefault(total, f"over_genres_{len(shared)}")
-
-    for index, (setting, recipe) in enumerate(family.items()):
-        score = sums.bias_score(recipe)
-        if "genre" in recipe.effects:
-            score += f" + coalesce(genre_parts[{index}], 0D)"
-        elif "user_genre" in recipe.effects:
-            b_u, penalty = sums.effect_terms(recipe)[1], recipe.penalties[2]
-            score += f" + {over_genres(sums.excess_field(recipe), penalty)}"
-            score += f" - {b_u} * {over_genres('weight', penalty)}"
-        if recipe.clamped:
-            score = f"least({number(HIGHEST)}, greatest({number(LOWEST)}, {score}))"
-        squares[f"squares_{setting}"] = f"sum(pow(rating - ({score}), 2))"
-
-    by = [label] if label else []
-    totals = (
-        attached.selectExpr("*", *(f"{total} AS {name}" for total, name in shared.items()))
-        .groupBy(*by)
-        .agg(*named(n_tested="count(*)", **squares))
+    """Each recipe's error per ``trial``, over rows that carry their sums.
+
+    The recipes are data and not code: one small compiled loop scores a row under all of them and
+    feeds the aggregate directly, so the repeated rows are never stored or shuffled.
+    """
+    settings = f"explode({_settings(sums, family)}) AS recipe"
+    every = attached.sparkSession.sql(f"SELECT explode(sequence(0, {n_trials - 1})) AS trial")
+    return (
+        _squared_errors(sums, attached, settings)
+        .unionByName(every.selectExpr("trial", settings, f"{number(None)} AS square"))
+        .groupBy("trial", "recipe.index")
+        .agg(*named(n_tested="count(square)", rmse="sqrt(avg(square))"))
+        .selectExpr("trial", f"inline(slice({_names(family)}, index + 1, 1))", "n_tested", "rmse")
     )
-    if label:
-        every = attached.sparkSession.sql(f"SELECT explode({array(map(str, labels))}) AS {label}")
-        totals = every.join(totals, label, "left")
-    penalties = penalty_columns(name for recipe in family.values() for name in recipe.columns)
-    rows = array(
-        struct(
-            setting=str(setting),
-            **{name: number(recipe.columns.get(name)) for name in penalties},
-            n_tested="coalesce(n_tested, 0)",
-            rmse=f"sqrt(try_divide(squares_{setting}, n_tested))",
+
+
+def _squared_errors(sums: Sums, attached: DataFrame, settings: str) -> DataFrame:
+    excesses = [f"excess_{index}" for index in range(len(sums.leading_penalties))]
+    by_leading_penalty = {"trailed_excess": array(f"trailed.{name}" for name in excesses)}
+    genre_part = "genre_parts[recipe.index]" if "genre_parts" in attached.columns else "0D"
+    if "cells" in attached.columns:
+        by_leading_penalty["cell_excess"] = array(f"cells.{name}" for name in excesses)
+        genre_part = sum_over_indexes(
+            "cells",
+            lambda i: f"(cell_excess[recipe.leading][{i}] - second * cells[{i}].weight) "
+            f"/ (cells[{i}].n + recipe.penalty_2)",
+            sums.most_genres,
+        )
+    second = "trailed_excess[recipe.leading] / (trailed.n + recipe.penalty_1)"
+    return (
+        attached.select("*", *named(**by_leading_penalty))
+        .selectExpr("*", settings)
+        .selectExpr(
+            "*",
+            "coalesce(led.excess / (led.n + recipe.penalty_0), 0D) AS first",
+            f"coalesce({second}, 0D) AS second",
+            f"led.mu + first + second + coalesce({genre_part}, 0D) AS score",
+            f"rating - if(recipe.clamped, {clamp('score')}, score) AS error",
         )
+        .selectExpr("trial", "recipe", "error * error AS square")
+    )
+
+
+def _settings(sums: Sums, family: Mapping[int, Recipe]) -> str:
+    """The recipes as an array. An effect that a recipe lacks has a null penalty and adds 0."""
+    settings = []
+    for index, recipe in enumerate(family.values()):
+        penalties = dict(enumerate(recipe.penalties))
+        leading = sums.leading_penalties.index(penalties[0]) if len(penalties) > 1 else "int(NULL)"
+        fields = {f"penalty_{stage}": number(penalties.get(stage)) for stage in range(3)}
+        settings.append(struct(index=index, leading=leading, clamped=recipe.clamped, **fields))
+    return array(settings)
+
+
+def _names(family: Mapping[int, Recipe]) -> str:
+    """The columns that name each recipe in a score table."""
+    columns = penalty_columns(name for recipe in family.values() for name in recipe.columns)
+    return array(
+        struct(setting=setting, **{name: number(recipe.columns.get(name)) for name in columns})
         for setting, recipe in family.items()
     )
-    return totals.selectExpr(*by, f"inline({rows})")

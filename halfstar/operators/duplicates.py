@@ -6,19 +6,15 @@ rated both ids get a vote. Each id is compared with a single leader and never wi
 the most-rated id of the same title and genres, or, for that id, the most-rated one of the title.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named, number
 from halfstar.functions.stars import on_scale
-from halfstar.functions.titles import NO_GENRES_MARKER, genre_pieces, release_year
+from halfstar.functions.titles import NO_GENRES_MARKER, comparable_title, genre_pieces, release_year
 from halfstar.operators.skew import lookup
-from halfstar.session import ship_with_tasks
 from halfstar.sources.scratch import Sized, materialize, measure, scratch_table
 
-ship_with_tasks(__name__)
-
 # Shared raters have a say from this many on. They confirm a match if their two ratings differ by at
 # most the first gap on average, and refute it if by more than the second.
 MIN_SHARED_RATERS = 3
@@ -81,22 +77,14 @@ def _merged(decisions: DataFrame) -> DataFrame:
     return decisions.where("canonical_id != movie_id").select("movie_id", "canonical_id")
 
 
-def _fold_text(text: pd.Series) -> pd.Series:
-    return text.str.normalize("NFKC").str.casefold()
-
-
 def _namesakes(movies: DataFrame, ratings: DataFrame) -> Sized:
     """The movies whose normalised title another movie has too, with their rating counts."""
-    spaced = r"trim(regexp_replace(folded, r'(?U)\s+', ' '))"
-    without_article = rf"regexp_replace({spaced}, r'^(the|an?) |, (the|an?)(?= \(|$)', '')"
     names = f"transform({genre_pieces()}, name -> lower(trim(name)))"
     named_movies = scratch_table(
-        movies.where("title IS NOT NULL")
-        .withColumn("folded", F.pandas_udf(_fold_text, "string")("title"))
-        .selectExpr(
+        movies.selectExpr(
             "movie_id",
             "title",
-            f"{without_article} AS name",
+            f"{comparable_title()} AS name",
             f"sort_array(array_except({names}, array('', '({NO_GENRES_MARKER})'))) AS genres",
         )
     ).where("name != ''")

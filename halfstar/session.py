@@ -17,6 +17,7 @@ DEFAULT_SETTINGS = {
     # The jobs share many stages, whose generated code is worth keeping compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+ROWS_PER_BUSY_TASK = 200_000
 
 
 def build_session(
@@ -39,6 +40,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def busy_partitions(spark: SparkSession, n_rows: int) -> int:
+    """A partition count for narrow rows with much work ahead, which Spark would size by bytes."""
+    return min(shuffle_partitions(spark), max(task_slots(spark), n_rows // ROWS_PER_BUSY_TASK))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

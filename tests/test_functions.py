@@ -41,7 +41,8 @@ def test_expression(spark, function, cases):
 def test_spelt_out_arrays_equal_lambdas(spark, longest):
     lists = "array(NULL, array(), array(1D, NULL), array(1D, 2D, 3D, NULL, 5D))"
     doubled = arrays.map_elements("xs", lambda x: f"2 * {x}", longest)
-    rows = spark.sql(f"SELECT {doubled}, {arrays.sum_elements('xs')} FROM explode({lists}) t(xs)")
+    total = arrays.sum_over_indexes("xs", lambda i: f"xs[{i}]", longest)
+    rows = spark.sql(f"SELECT {doubled}, {total} FROM explode({lists}) t(xs)")
     expected = [(None, 0), ([], 0), ([2, None], 1), ([2, 4, 6, None, 10], 11)]
     assert list(map(tuple, rows.collect())) == expected
 
