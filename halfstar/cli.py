@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in _jobs():
+    for job in all_jobs():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -64,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _jobs() -> list[Callable[..., DataFrame]]:
+def all_jobs() -> list[Callable[..., DataFrame]]:
+    """The public functions of the job modules."""
     return [
         job
         for module in JOB_MODULES

@@ -17,6 +17,7 @@ from halfstar.functions.stars import clamp
 from halfstar.models.recipes import Recipe, penalty_columns
 from halfstar.models.sums import FITTED, Sums, gather_sums, shared_genre_parts
 from halfstar.operators.skew import lookup, with_hot_users
+from halfstar.operators.splits import mark_known
 from halfstar.session import together
 from halfstar.sources.scratch import scratch_table
 
@@ -67,6 +68,25 @@ def score_trials(
     return functools.reduce(DataFrame.unionByName, passes).drop("trial")
 
 
+def learning_curve(
+    folded: DataFrame, n_folds: int, test: DataFrame, recipe: Recipe, genres: DataFrame | None
+) -> DataFrame:
+    """The test error after training on fold 1, on folds 1 and 2, and so on up to all folds.
+
+    Every step is scored on the test rows that the last one can predict. An effect that a smaller
+    training set lacks counts as 0.
+    """
+    sums = gather_sums(folded, [recipe], genres, [f"fold <= {n + 1}" for n in range(n_folds)])
+    rows = mark_known(test, folded).where("known")
+    attached = sums.attach(scratch_table(rows), f"explode(sequence(0, {n_folds - 1}))")
+    return _errors(sums, attached, {0: recipe}, n_folds).selectExpr(
+        f"(trial + 1) / {n_folds} AS share",
+        f"{array(map(number, sums.n_ratings))}[trial] AS n_fitted",
+        "n_tested",
+        "rmse",
+    )
+
+
 def mark_best(scores: DataFrame) -> DataFrame:
     """Add ``is_best`` to a grid's scores. Ties go to the lowest penalties, last column first."""
     penalties = penalty_columns(scores.columns)

@@ -17,6 +17,7 @@ RMSE = f"if(count(pred) = count(*), sqrt(avg({SQUARED_ERROR})), NULL)"
 
 STAR_CUTOFFS = tuple(half_stars / 2 for half_stars in range(1, 11))
 LIST_LENGTHS = (1, 5, 10)
+Z_95 = 1.96
 N_RESAMPLES = 200
 # A row is drawn this often or more with a probability below 1e-13.
 MAX_DRAWS = 16
@@ -117,6 +118,28 @@ def rounding_gain(predictions: DataFrame) -> DataFrame:
     )
 
 
+def paired_gain(predictions: DataFrame) -> DataFrame:
+    """By how much ``pred`` lowers the error of ``base_pred`` on the same rows, and how surely.
+
+    One user's errors hang together, so the standard error treats users as the independent draws.
+    """
+    squares = named(new=f"sum({SQUARED_ERROR})", old="sum(pow(rating - base_pred, 2))")
+    by_user = predictions.groupBy("user_id").agg(*named(n="double(count(*))"), *squares)
+    mean_saving = "sum(old - new) / sum(n)"
+    scatter = (
+        f"sum(pow(old - new, 2)) - 2 * {mean_saving} * sum(n * (old - new)) "
+        f"+ pow({mean_saving}, 2) * sum(n * n)"
+    )
+    return by_user.selectExpr(
+        "CAST(coalesce(sum(n), 0) AS BIGINT) AS n_tested",
+        "sqrt(sum(old) / sum(n)) AS base_rmse",
+        "sqrt(sum(new) / sum(n)) AS rmse",
+        "base_rmse - rmse AS gain",
+        f"try_divide(sqrt(abs({scatter})) / sum(n), base_rmse + rmse) AS standard_error",
+        f"abs(gain) > {Z_95}D * standard_error AS is_significant",
+    )
+
+
 def bootstrap_interval(
     predictions: DataFrame, n_resamples: int = N_RESAMPLES, level: float = 0.95, seed: int = 1
 ) -> DataFrame:

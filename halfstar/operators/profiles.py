@@ -4,7 +4,7 @@ Every table is built from aggregates that combine before they shuffle, so a movi
 large share of the rows costs no more than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
@@ -37,16 +37,19 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
     return finite.groupBy("rating").agg(*named(n_ratings="count(*)"))
 
 
-def ratings_per_movie(ratings: DataFrame) -> DataFrame:
-    """Each movie's ``n_ratings`` and exact ``n_users``."""
-    counts = named(n_ratings="count(*)", n_users="count(DISTINCT user_id)")
-    return ratings.groupBy("movie_id").agg(*counts)
+def movie_totals(ratings: DataFrame) -> DataFrame:
+    """Per movie: ``n_ratings``, exact ``n_users``, ``n_usable`` ratings and their ``total``."""
+    return _totals(ratings, "movie_id", n_users="count(DISTINCT user_id)")
 
 
-def ratings_per_user(ratings: DataFrame) -> DataFrame:
-    """Each user's ``n_ratings`` and exact ``n_movies``."""
-    counts = named(n_ratings="count(*)", n_movies="count(DISTINCT movie_id)")
-    return ratings.groupBy("user_id").agg(*counts)
+def user_totals(ratings: DataFrame) -> DataFrame:
+    """Per user: ``n_ratings``, exact ``n_movies``, ``n_usable`` ratings and their ``total``."""
+    return _totals(ratings, "user_id", n_movies="count(DISTINCT movie_id)")
+
+
+def activity(totals: DataFrame) -> DataFrame:
+    """Of movie or user totals, just the counts of rows and of distinct partners."""
+    return totals.drop("n_usable", "total")
 
 
 def activity_preview(ratings: DataFrame, n_ids: int = PREVIEW_IDS) -> DataFrame:
@@ -62,29 +65,31 @@ def activity_preview(ratings: DataFrame, n_ids: int = PREVIEW_IDS) -> DataFrame:
     return movies.unionByName(users)
 
 
-def mean_deviation(ratings: DataFrame, key: str, support: int) -> DataFrame:
-    """For groups with more than ``support`` usable ratings, their mean minus the overall mean."""
-    usable = ratings.where(on_scale())
-    overall = usable.selectExpr("avg(rating)").scalar()
+def mean_deviation(totals: DataFrame, support: int) -> DataFrame:
+    """For movie or user totals of over ``support`` usable ratings: own minus overall mean."""
+    overall = totals.selectExpr("try_divide(sum(total), sum(n_usable))").scalar()
     return (
-        usable.groupBy(key)
-        .agg(*named(n_ratings="count(*)", avg_rating="avg(rating)"))
-        .where(f"n_ratings > {support}")
+        totals.where(f"n_usable > {support}")
+        .selectExpr(totals.columns[0], "n_usable AS n_ratings", "total / n_usable AS avg_rating")
         .withColumn("deviation", F.col("avg_rating") - overall)
     )
 
 
-def ratings_by_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The number of all ratings and the mean of the usable ones per ``movie_year``."""
-    usable = f"if({on_scale()}, rating, NULL)"
-    totals = named(n="count(*)", n_usable=f"count({usable})", total=f"sum({usable})")
-    years = movies.selectExpr("movie_id", f"{release_year()} AS movie_year")
-    return (
-        ratings.groupBy("movie_id")
-        .agg(*totals)
-        .join(years, "movie_id", "left")
-        .groupBy("movie_year")
-        .agg(*named(n_ratings="sum(n)", avg_rating="try_divide(sum(total), sum(n_usable))"))
+def ratings_by_release_year(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """From movie totals, the number of all ratings and the mean of the usable ones per year."""
+    return _by_release_year(totals, movies).agg(
+        *named(n_ratings="sum(n_ratings)", avg_rating="try_divide(sum(total), sum(n_usable))")
+    )
+
+
+def movie_means_by_release_year(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """From movie totals, each year's mean over movies, which no hit can sway, and its precision."""
+    return _by_release_year(totals.where("n_usable > 0"), movies).agg(
+        *named(
+            n_movies="count(*)",
+            avg_movie_rating="avg(total / n_usable)",
+            standard_error="stddev(total / n_usable) / sqrt(count(*))",
+        )
     )
 
 
@@ -153,3 +158,15 @@ def user_timing(days: DataFrame) -> DataFrame:
             single_date="count(*) = 1",
         )
     )
+
+
+def _totals(ratings: DataFrame, key: str, **partners: str) -> DataFrame:
+    """Spark leaves out the costly distinct count wherever it is not selected."""
+    usable = f"if({on_scale()}, rating, NULL)"
+    of_usable = named(n_usable=f"count({usable})", total=f"sum({usable})")
+    return ratings.groupBy(key).agg(*named(n_ratings="count(*)", **partners), *of_usable)
+
+
+def _by_release_year(totals: DataFrame, movies: DataFrame) -> GroupedData:
+    years = movies.selectExpr("movie_id", f"{release_year()} AS movie_year")
+    return totals.join(years, "movie_id", "left").groupBy("movie_year")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import array, named, struct
 from halfstar.functions.stars import on_scale
-from halfstar.operators.catalogue import duplicate_titles
 from halfstar.operators.skew import can_broadcast, lookup
 from halfstar.sources.scratch import materialize, measure, scratch_table
 from halfstar.sources.tables import RATING_COLUMNS
@@ -77,9 +76,9 @@ def co_rated(ratings: DataFrame, lists: DataFrame, list_key: str) -> DataFrame:
     return lookup(listed, repeated, ["user_id", list_key], "inner")
 
 
-def co_rated_duplicate_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """For titles listed under several ids, the ratings of users who rated one more than once."""
-    lists = duplicate_titles(movies).select("movie_id", "title", "first_id")
+def co_rated_duplicate_titles(ratings: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """For a table of duplicate titles, the ratings of users who rated one more than once."""
+    lists = duplicates.select("movie_id", "title", "first_id")
     return co_rated(ratings, lists, "first_id").select(
         *ratings.columns, "title", "n_ratings", "n_ids"
     )

@@ -23,16 +23,16 @@ def number_copies(frame: DataFrame) -> DataFrame:
     Copies are counted before the shuffle and made again after it. A row that occurs very often is
     made again in runs that are spread over the cluster.
     """
-    counted = frame.groupBy(*frame.columns).agg(*named(last_copy="count(*)"))
+    run = f"greatest({COPIES_PER_TASK}L, ceil(sqrt(count(*))))"
+    counted = frame.groupBy(*frame.columns).agg(*named(last_copy="count(*)", run=run))
     first_runs = counted.selectExpr("*", "1L AS first_copy")
-    later_starts = f"sequence({COPIES_PER_TASK + 1}L, last_copy, {COPIES_PER_TASK}L)"
     later_runs = (
-        counted.where(f"last_copy > {COPIES_PER_TASK}")
-        .selectExpr("*", f"explode({later_starts}) AS first_copy")
+        counted.where("last_copy > run")
+        .selectExpr("*", "explode(sequence(run + 1, last_copy, run)) AS first_copy")
         .repartition(shuffle_partitions(frame.sparkSession), *frame.columns, "first_copy")
     )
-    run = f"sequence(first_copy, least(last_copy, first_copy + {COPIES_PER_TASK - 1}))"
-    return first_runs.unionByName(later_runs).selectExpr(*frame.columns, f"explode({run}) AS copy")
+    copies = "explode(sequence(first_copy, least(last_copy, first_copy + run - 1))) AS copy"
+    return first_runs.unionByName(later_runs).selectExpr(*frame.columns, copies)
 
 
 def random_key(columns: Sequence[str], purpose: str, seed: int) -> str:

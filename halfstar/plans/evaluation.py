@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import array, number
-from halfstar.models import calendar, cross_validation
+from halfstar.functions.stars import clamp
+from halfstar.models import calendar, cross_validation, tuning
 from halfstar.models.bias import fit
 from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES, TARGET_RMSE
-from halfstar.models.tuning import score_recipes
 from halfstar.operators import metrics, profiles, splits
 from halfstar.operators.metrics import SQUARED_ERROR
 from halfstar.operators.skew import lookup, with_hot_users
@@ -38,7 +38,7 @@ def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the error of all eight bias models on the same test rows."""
     train, test = history(spark, data_dir), held_out(spark, data_dir)
-    scores = score_recipes(train, test, list(MODEL_SERIES.values()), genres(spark, data_dir))
+    scores = tuning.score_recipes(train, test, list(MODEL_SERIES.values()), genres(spark, data_dir))
     names = array(f"'{name}'" for name in MODEL_SERIES)
     return scores.selectExpr(f"{names}[setting] AS model", "n_tested", "rmse")
 
@@ -86,6 +86,22 @@ def rmse_bootstrap_interval(spark: SparkSession, data_dir: str, seed: int = 1) -
     return metrics.bootstrap_interval(tested(spark, data_dir), seed=seed)
 
 
+def genre_taste_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the personal genre effects lower the final model's error by more than luck."""
+    without_genres = f"{clamp('score - genre_part')} AS base_pred"
+    return metrics.paired_gain(tested(spark, data_dir).selectExpr("*", without_genres))
+
+
+def learning_curve(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Show how the final model's error falls as it learns from one to five fifths of the history.
+
+    The last step tells how much a cross-validated error overstates that of the full model.
+    """
+    folded = splits.random_folds(history(spark, data_dir), seed=seed)
+    test, labels = held_out(spark, data_dir), genres(spark, data_dir)
+    return tuning.learning_curve(folded, splits.N_FOLDS, test, FINAL, labels)
+
+
 def half_star_rounding_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare plain predictions with ones rounded to the star steps that the user gives."""
     rows = held_out(spark, data_dir)

@@ -106,6 +106,23 @@ SELECT top_n, count(user_id) AS n_users, avg(found / top_n) AS mean_precision,
 FROM lengths LEFT JOIN per_user USING (top_n) GROUP BY top_n
 """
 
+GENRE_TASTE_GAIN = f"""
+WITH {FINAL_MODEL},
+squares AS (
+    SELECT user_id, (rating - pred) ^ 2 AS with_genres,
+           (rating - {clamped("mu + b_i + b_u")}) ^ 2 AS without_genres,
+           without_genres - with_genres AS saving
+    FROM tested
+),
+by_user AS (
+    SELECT sum(saving - (SELECT avg(saving) FROM squares)) AS excess FROM squares GROUP BY user_id
+)
+SELECT count(*) AS n_tested, sqrt(avg(without_genres)) AS base_rmse, sqrt(avg(with_genres)) AS rmse,
+       base_rmse - rmse AS gain, max(spread) / n_tested / (base_rmse + rmse) AS standard_error,
+       abs(gain) > 1.96 * standard_error AS is_significant
+FROM squares, (SELECT sqrt(sum(excess ^ 2)) AS spread FROM by_user)
+"""
+
 HALF_STAR_ROUNDING_GAIN = f"""
 WITH {BASELINE_MODEL},
 halvers AS (SELECT user_id FROM history WHERE rating IN (0.5, 1.5, 2.5, 3.5, 4.5)),

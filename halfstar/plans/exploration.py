@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.stars import on_scale
-from halfstar.operators import catalogue, profiles, quality, similar_users, sketches
+from halfstar.operators import catalogue, feed, profiles, quality, report, similar_users, sketches
 from halfstar.plans.inputs import history
 from halfstar.sources.tables import read_table
-from halfstar.sources.versions import Version, publish
+from halfstar.sources.versions import publish
 
 
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +20,12 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every movie's ratings and distinct raters."""
-    return profiles.ratings_per_movie(read_table(spark, data_dir, "ratings"))
+    return profiles.activity(profiles.movie_totals(read_table(spark, data_dir, "ratings")))
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every user's ratings and distinct movies."""
-    return profiles.ratings_per_user(read_table(spark, data_dir, "ratings"))
+    return profiles.activity(profiles.user_totals(read_table(spark, data_dir, "ratings")))
 
 
 def activity_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +35,26 @@ def activity_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_mean_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean of each often-rated movie with the overall mean."""
-    ratings = read_table(spark, data_dir, "ratings")
-    return profiles.mean_deviation(ratings, "movie_id", profiles.MOVIE_SUPPORT)
+    totals = profiles.movie_totals(read_table(spark, data_dir, "ratings"))
+    return profiles.mean_deviation(totals, profiles.MOVIE_SUPPORT)
 
 
 def user_mean_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean of each active user with the overall mean."""
-    ratings = read_table(spark, data_dir, "ratings")
-    return profiles.mean_deviation(ratings, "user_id", profiles.USER_SUPPORT)
+    totals = profiles.user_totals(read_table(spark, data_dir, "ratings"))
+    return profiles.mean_deviation(totals, profiles.USER_SUPPORT)
 
 
 def ratings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and average the ratings by the year in the movie's title."""
-    return profiles.ratings_by_release_year(*_ratings_and_movies(spark, data_dir))
+    ratings, movies = _ratings_and_movies(spark, data_dir)
+    return profiles.ratings_by_release_year(profiles.movie_totals(ratings), movies)
+
+
+def movie_means_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each release year over its movies, with a standard error that exposes thin years."""
+    ratings, movies = _ratings_and_movies(spark, data_dir)
+    return profiles.movie_means_by_release_year(profiles.movie_totals(ratings), movies)
 
 
 def genre_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +82,12 @@ def user_rating_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.user_timing(profiles.user_days(read_table(spark, data_dir, "ratings")))
 
 
+def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the history into sittings, and tell live ratings from bulk entry by their size."""
+    spans = feed.rating_spans(read_table(spark, data_dir, "ratings"))
+    return feed.with_sitting_kind(feed.merge_sittings(spans))
+
+
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the unusable ratings, missing times, unlisted movies and repeats."""
     return quality.quality_audit(*_ratings_and_movies(spark, data_dir))
@@ -89,7 +101,8 @@ def ratings_missing_from_history(spark: SparkSession, data_dir: str) -> DataFram
 
 def co_rated_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ratings of users who rated a title with several ids more than once."""
-    return quality.co_rated_duplicate_titles(*_ratings_and_movies(spark, data_dir))
+    ratings, movies = _ratings_and_movies(spark, data_dir)
+    return quality.co_rated_duplicate_titles(ratings, catalogue.duplicate_titles(movies))
 
 
 def approx_distinct_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,67 +130,8 @@ def explore_ratings_report(
 ) -> DataFrame:
     """Write all profile tables in one commit, and return one row of headline figures."""
     ratings, movies = _ratings_and_movies(spark, data_dir)
-    days = profiles.user_days(ratings)
-    report = publish(
-        spark,
-        output_dir,
-        rating_histogram=profiles.rating_histogram(ratings),
-        ratings_per_movie=profiles.ratings_per_movie(ratings),
-        ratings_per_user=profiles.ratings_per_user(ratings),
-        movie_mean_deviation=movie_mean_deviation(spark, data_dir),
-        user_mean_deviation=user_mean_deviation(spark, data_dir),
-        ratings_by_release_year=profiles.ratings_by_release_year(ratings, movies),
-        bulk_rating_days=profiles.bulk_days(days),
-        live_rating_totals=profiles.live_totals(days),
-        duplicate_titles=catalogue.duplicate_titles(movies).drop("first_id"),
-        co_rated_duplicate_titles=quality.co_rated_duplicate_titles(ratings, movies),
-    )
-    return _headline_figures(report, movies)
-
-
-def _headline_figures(report: Version, movies: DataFrame) -> DataFrame:
-    """The figures follow from the written tables, so the ratings are not read again."""
-    per_movie = report.read("ratings_per_movie")
-    rated = movies.join(per_movie, "movie_id", "left_semi")
-    shared_titles = rated.where("title IS NOT NULL").groupBy("title").count().where("count > 1")
-    figures = [
-        per_movie.selectExpr(
-            "coalesce(sum(n_ratings), 0) AS n_rows",
-            "count(*) AS n_movies",
-            "count_if(n_users = 1) AS n_single_rater_movies",
-        ),
-        report.read("ratings_per_user").selectExpr("count(*) AS n_users"),
-        report.read("rating_histogram")
-        .where(on_scale())
-        .selectExpr(
-            "coalesce(sum(n_ratings), 0) AS n_valid",
-            "sum(rating * n_ratings) / sum(n_ratings) AS mean_rating",
-            "min(rating) AS min_rating",
-            "max(rating) AS max_rating",
-        ),
-        shared_titles.selectExpr("count(*) AS n_shared_titles"),
-        catalogue.genre_vocabulary(rated).selectExpr("count(*) AS n_genres"),
-        report.read("bulk_rating_days").selectExpr("count(*) AS n_bulk_days"),
-        report.read("live_rating_totals").selectExpr(
-            "coalesce(sum(total) FILTER (WHERE lively_rated), 0) AS n_live_ratings"
-        ),
-    ]
-    parts = {f"part_{i}": row.selectExpr("struct(*)").scalar() for i, row in enumerate(figures)}
-    side_by_side = report.spark.range(1, numPartitions=1).withColumns(parts)
-    return side_by_side.select(*(f"{part}.*" for part in parts)).select(
-        "n_rows",
-        "n_users",
-        "n_movies",
-        "n_valid",
-        "mean_rating",
-        "min_rating",
-        "max_rating",
-        "n_single_rater_movies",
-        "n_shared_titles",
-        "n_genres",
-        "n_bulk_days",
-        "n_live_ratings",
-    )
+    written = publish(spark, output_dir, **report.profile_tables(ratings, movies))
+    return report.headline_figures(written, movies)
 
 
 def _ratings_and_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

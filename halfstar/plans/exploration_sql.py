@@ -1,6 +1,6 @@
 """What the exploration jobs return, in DuckDB SQL."""
 
-from halfstar.plans.inputs_sql import BRIDGE, HISTORY, RATING_DATE, RELEASE_YEAR, USABLE
+from halfstar.plans.inputs_sql import BRIDGE, HISTORY, RATING_DATE, RELEASE_YEAR, USABLE, sittings
 
 _USER_DAYS = f"""user_days AS (
     SELECT user_id, {RATING_DATE} AS rating_date, count(*) AS n_ratings,
@@ -52,6 +52,13 @@ SELECT {RELEASE_YEAR} AS movie_year, count(*) AS n_ratings,
 FROM ratings LEFT JOIN movies USING (movie_id) GROUP BY movie_year
 """
 
+MOVIE_MEANS_BY_RELEASE_YEAR = f"""
+WITH {HISTORY}, means AS (SELECT movie_id, avg(rating) AS mean FROM history GROUP BY movie_id)
+SELECT {RELEASE_YEAR} AS movie_year, count(*) AS n_movies, avg(mean) AS avg_movie_rating,
+       stddev(mean) / sqrt(count(*)) AS standard_error
+FROM means LEFT JOIN movies USING (movie_id) GROUP BY movie_year
+"""
+
 GENRE_RATING_PROFILE = f"""
 WITH {HISTORY}, {BRIDGE}
 SELECT genre, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
@@ -87,6 +94,8 @@ SELECT user_id, to_timestamp(min(first_ts)) AS first_rated_at,
 FROM user_days GROUP BY user_id
 """
 
+RATING_SESSIONS = sittings("(SELECT * FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL)")
+
 RATING_QUALITY_AUDIT = f"""
 WITH failed AS (
     SELECT count(*) FILTER (rating IS NULL OR isnan(rating)) AS missing_rating,

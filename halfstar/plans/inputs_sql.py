@@ -90,6 +90,21 @@ def bias_model(
     return ",\n".join(steps)
 
 
+def sittings(rows: str) -> str:
+    """A statement for the sittings of some rows that all have a ``ts``."""
+    return f"""
+WITH
+paused AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pause FROM {rows}),
+numbered AS (
+    SELECT *, count(*) FILTER (pause >= 1800) OVER (PARTITION BY user_id ORDER BY ts) AS sitting
+    FROM paused
+)
+SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_ratings,
+       CASE WHEN count(*) < 4 THEN 'live' WHEN count(*) > 10 THEN 'bulk' ELSE 'between' END AS kind
+FROM numbered GROUP BY user_id, sitting
+"""
+
+
 def known_in(train: str) -> str:
     """Whether a row's user and movie both occur in a table."""
     users, movies = f"SELECT user_id FROM {train}", f"SELECT movie_id FROM {train}"

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.stars import unusable
 from halfstar.operators import ordering, sampling, splits
 from halfstar.operators.catalogue import with_movie_details
+from halfstar.operators.skew import lookup
 from halfstar.plans.inputs import held_out, history
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 from halfstar.sources.versions import new_version, publish
 
@@ -17,8 +19,9 @@ PREVIEW_ROWS = 10
 def sample_rows(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Show ten random ratings with their movies' details."""
     sample = sampling.sample_rows(read_table(spark, data_dir, "ratings"), PREVIEW_ROWS, seed)
-    detailed = sample.join(read_table(spark, data_dir, "movies"), "movie_id", "left")
-    return detailed.select(*RATING_COLUMNS, "title", "genres")
+    drawn = materialize(sample)
+    movies = lookup(read_table(spark, data_dir, "movies"), drawn, ["movie_id"], "left_semi")
+    return drawn.frame.join(movies, "movie_id", "left").select(*RATING_COLUMNS, "title", "genres")
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:

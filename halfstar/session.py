@@ -45,6 +45,11 @@ def busy_partitions(spark: SparkSession, n_rows: int) -> int:
     return min(shuffle_partitions(spark), max(task_slots(spark), n_rows // ROWS_PER_BUSY_TASK))
 
 
+def partitions_for_groups(spark: SparkSession, n_groups: int) -> int:
+    """A partition for each group of work, until there are several for every core."""
+    return min(n_groups, max(shuffle_partitions(spark), 8 * task_slots(spark)))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,18 +14,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, greatest first. Each is fetched only when asked for."""
+    file_system, location = _locate(spark, pattern)
+    for entry in reversed(file_system.globStatus(location) or []):
+        yield entry.getPath().getName()
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return any(names_descending(spark, pattern))
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:

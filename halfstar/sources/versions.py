@@ -8,7 +8,6 @@ Old versions are never removed here. One job at a time may write to a path.
 import functools
 import hashlib
 import json
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,7 +21,7 @@ from halfstar.sources.scratch import Written, scratch_folder, write_measured, wr
 
 COMMIT_NOTE = "_committed.json"
 SETTINGS_NOTE = "_settings.json"
-VERSION_NAME = re.compile(r"v[0-9]{9}")
+VERSION_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ class Version:
 
 def current_version(spark: SparkSession, path: str) -> Version | None:
     """The newest committed version under ``path``, if there is one."""
-    for name in reversed(_version_names(spark, path)):
+    for name in _newest_first(spark, path):
         note = folders.read_note(spark, f"{path}/{name}/{COMMIT_NOTE}")
         if note is not None:
             return Version(spark, f"{path}/{name}", note)
@@ -80,8 +79,8 @@ def new_version(spark: SparkSession, path: str | None) -> Iterator[Version]:
     Without a ``path`` it lies in a new scratch folder.
     """
     path = path or scratch_folder(spark)
-    last = max((int(name[1:]) for name in _version_names(spark, path)), default=0)
-    version = Version(spark, f"{path}/v{last + 1:09d}", {"schemas": {}})
+    last = int(next(_newest_first(spark, path), "v0")[1:])
+    version = Version(spark, f"{path}/v{last + 1:0{VERSION_DIGITS}d}", {"schemas": {}})
     yield version
     folders.write_note(spark, f"{version.path}/{COMMIT_NOTE}", version.note)
 
@@ -117,5 +116,5 @@ def fingerprint(*frames: DataFrame) -> str:
     return hashlib.sha256("\n".join(files).encode()).hexdigest()
 
 
-def _version_names(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in folders.list_names(spark, path) if VERSION_NAME.fullmatch(name)]
+def _newest_first(spark: SparkSession, path: str) -> Iterator[str]:
+    return folders.names_descending(spark, f"{path}/v{'[0-9]' * VERSION_DIGITS}")

@@ -1,9 +1,17 @@
 """What the streaming jobs return once all events have arrived, in DuckDB SQL."""
 
-from halfstar.plans.inputs_sql import FINAL_PENALTIES, INPUTS, RATING_DATE, RMSE, USABLE, bias_model
+from halfstar.plans.inputs_sql import (
+    FINAL_PENALTIES,
+    INPUTS,
+    RATING_DATE,
+    RMSE,
+    USABLE,
+    bias_model,
+    sittings,
+)
 from halfstar.plans.serving_sql import PREDICT_RATINGS
 
-_RATED = "rated AS (SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL)"
+_RATED = "(SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL)"
 _USED = f"used AS (SELECT DISTINCT * FROM rating_feed WHERE {USABLE})"
 
 STREAM_CURRENT_RATINGS = f"""
@@ -20,22 +28,11 @@ FROM used, (SELECT avg(rating) AS mu FROM used) GROUP BY movie_id, mu
 """
 
 STREAM_BULK_RATING_DAYS = f"""
-WITH {_RATED}
 SELECT user_id, {RATING_DATE} AS rating_date, count(*) AS n_ratings
-FROM rated GROUP BY ALL HAVING count(*) > 10
+FROM {_RATED} GROUP BY ALL HAVING count(*) > 10
 """
 
-STREAM_RATING_SESSIONS = f"""
-WITH {_RATED},
-paused AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pause FROM rated),
-numbered AS (
-    SELECT *, count(*) FILTER (pause >= 1800) OVER (PARTITION BY user_id ORDER BY ts) AS sitting
-    FROM paused
-)
-SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_ratings,
-       CASE WHEN count(*) < 4 THEN 'live' WHEN count(*) > 10 THEN 'bulk' ELSE 'between' END AS kind
-FROM numbered GROUP BY user_id, sitting
-"""
+STREAM_RATING_SESSIONS = sittings(_RATED)
 
 STREAM_DAILY_RMSE = f"""
 WITH {INPUTS}, {_USED}, {bias_model(rows="used", **FINAL_PENALTIES)}

@@ -4,9 +4,10 @@ import pytest
 
 from halfstar import Recipe, choose_penalties, cross_validate, mark_best, penalty_grid
 from halfstar.models import cross_validation, tuning
+from halfstar.operators.splits import random_folds
 from halfstar.plans import evaluation, evaluation_sql, selection
 from halfstar.plans.inputs import history
-from halfstar.plans.inputs_sql import BRIDGE
+from halfstar.plans.inputs_sql import BRIDGE, FINAL_PENALTIES, INPUTS, bias_model, clamped, known_in
 from halfstar.plans.selection_sql import fold_scores, grid_scores
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA
 from halfstar.sources.versions import require_version
@@ -88,6 +89,23 @@ def test_folds_without_testable_rows_have_no_error(spark, tmp_path):
     assert rows_of(choice.scores) == [(1, None, False), (2, None, False)]
 
 
+def test_the_learning_curve_equals_separate_fits(spark, odd_dir):
+    folds = random_folds(history(spark, odd_dir)).toArrow()
+    fallback = clamped("mu + coalesce(b_i, 0) + coalesce(b_u, 0) + coalesce(genre_sum, 0)")
+    steps = " UNION ALL ".join(
+        f"""FROM (
+            WITH part AS (FROM folds WHERE fold <= {step}),
+            {bias_model(train="part", **FINAL_PENALTIES)}
+            SELECT {step} / 5 AS share, max(n_fitted) AS n_fitted, count(*) AS n_tested,
+                   sqrt(avg((rating - {fallback}) ^ 2)) AS rmse
+            FROM predicted WHERE {known_in("history")}
+        )"""
+        for step in range(1, 6)
+    )
+    expected = query(odd_dir, f"WITH {INPUTS} {steps}", folds=folds)
+    assert_same_rows(evaluation.learning_curve(spark, odd_dir), expected)
+
+
 def test_a_backtest_may_take_several_passes(spark, small_dir, monkeypatch):
     monkeypatch.setattr(tuning, "SETS_PER_PASS", 7)
     result = evaluation.yearly_backtest(spark, small_dir)
