@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.dates import utc_date
 from halfstar.functions.sql import array, named, number
+from halfstar.models.errors import recipe_errors
 from halfstar.models.recipes import BASELINE, FINAL_GRID, Recipe, penalty_columns
+from halfstar.models.sums import gather_sums
 from halfstar.models.tuning import mark_best, score_trials
-from halfstar.operators.splits import N_FOLDS, mark_testable, random_folds
+from halfstar.operators.splits import N_FOLDS, mark_known, mark_testable, random_folds
 from halfstar.sources import folders
+from halfstar.sources.scratch import scratch_table
 from halfstar.sources.versions import Version, fingerprint, pin_settings, require_version, run_once
 
 
@@ -124,6 +127,25 @@ def load_choice(spark: SparkSession, output_dir: str) -> Choice:
     return Choice(Recipe.of(**version.note["recipe"]), version.note["rmse"], version.read("scores"))
 
 
+def learning_curve(
+    folded: DataFrame, n_folds: int, test: DataFrame, recipe: Recipe, genres: DataFrame | None
+) -> DataFrame:
+    """The test error after training on fold 1, on folds 1 and 2, and so on up to all folds.
+
+    Every step is scored on the test rows that the last one can predict. An effect that a smaller
+    training set lacks counts as 0.
+    """
+    sums = gather_sums(folded, [recipe], genres, [f"fold <= {n + 1}" for n in range(n_folds)])
+    rows = mark_known(test, folded).where("known")
+    attached = sums.attach(scratch_table(rows), f"explode(sequence(0, {n_folds - 1}))")
+    return recipe_errors(sums, attached, {0: recipe}, n_folds).selectExpr(
+        f"(trial + 1) / {n_folds} AS share",
+        f"{array(map(number, sums.n_ratings))}[trial] AS n_fitted",
+        "n_tested",
+        "rmse",
+    )
+
+
 def yearly_backtest(ratings: DataFrame, recipe: Recipe = BASELINE) -> DataFrame:
     """Score each UTC year's ratings with the recipe fitted on all earlier years."""
     dated = ratings.where("ts IS NOT NULL").selectExpr(

@@ -7,25 +7,18 @@ little more than a single fit. Only test rows whose user and movie were both fit
 import functools
 import itertools
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from halfstar.functions.arrays import sum_over_indexes
-from halfstar.functions.sql import array, named, number, struct
-from halfstar.functions.stars import clamp
+from halfstar.functions.sql import array, named
+from halfstar.models.errors import recipe_errors
 from halfstar.models.recipes import Recipe, penalty_columns
-from halfstar.models.sums import FITTED, Sums, gather_sums, shared_genre_parts
+from halfstar.models.sums import FITTED, gather_sums, shared_genre_parts
 from halfstar.operators.skew import lookup, with_hot_users
-from halfstar.operators.splits import mark_known
 from halfstar.session import together
-from halfstar.sources.scratch import scratch_table
 
 # More training sets than this would make the aggregates too wide for generated code.
 SETS_PER_PASS = 12
-# A search gathers sums for leading penalties this far away, and scores this many steps ahead.
-SEARCH_REACH = 4
-SEARCH_LOOKAHEAD = 3
 
 
 def score_recipes(
@@ -63,30 +56,11 @@ def score_trials(
         cases = " ".join(f"WHEN {each} THEN {index}" for index, each in enumerate(labels))
         test = ratings.where(f"{label} IN ({', '.join(map(str, labels))})")
         attached = sums.attach(test, f"CASE {label} {cases} END", sums.hot_users).where(FITTED)
-        errors = _errors(sums, attached, dict(enumerate(recipes)), len(labels))
+        errors = recipe_errors(sums, attached, dict(enumerate(recipes)), len(labels))
         passes.append(errors.selectExpr(f"{array(map(str, labels))}[trial] AS {label}", "*"))
     return functools.reduce(DataFrame.unionByName, passes).drop("trial")
 
 
-def learning_curve(
-    folded: DataFrame, n_folds: int, test: DataFrame, recipe: Recipe, genres: DataFrame | None
-) -> DataFrame:
-    """The test error after training on fold 1, on folds 1 and 2, and so on up to all folds.
-
-    Every step is scored on the test rows that the last one can predict. An effect that a smaller
-    training set lacks counts as 0.
-    """
-    sums = gather_sums(folded, [recipe], genres, [f"fold <= {n + 1}" for n in range(n_folds)])
-    rows = mark_known(test, folded).where("known")
-    attached = sums.attach(scratch_table(rows), f"explode(sequence(0, {n_folds - 1}))")
-    return _errors(sums, attached, {0: recipe}, n_folds).selectExpr(
-        f"(trial + 1) / {n_folds} AS share",
-        f"{array(map(number, sums.n_ratings))}[trial] AS n_fitted",
-        "n_tested",
-        "rmse",
-    )
-
-
 def mark_best(scores: DataFrame) -> DataFrame:
     """Add ``is_best`` to a grid's scores. Ties go to the lowest penalties, last column first."""
     penalties = penalty_columns(scores.columns)
@@ -99,54 +73,6 @@ def mark_best(scores: DataFrame) -> DataFrame:
     )
 
 
-def local_search(
-    train: DataFrame,
-    test: DataFrame,
-    start: Recipe,
-    genres: DataFrame | None = None,
-    min_gain: float = 1e-4,
-) -> list[tuple[Recipe, float | None]]:
-    """Walk downhill in steps of 1 in one penalty, while the best step gains over ``min_gain``.
-
-    Returns every recipe visited with its test error. The test rows are stored with their sums, so
-    a step reads no training rows, and each pass over them scores several steps ahead.
-    """
-    if "genre" in start.effects:
-        raise ValueError("Shared genre effects cannot be searched without refitting")
-    errors, path = {}, [start]
-    sums = attached = None
-    while True:
-        here = path[-1]
-        choices = _within(here, 1)
-        if not errors.keys() >= set(choices):
-            unscored = [r for r in _within(here, SEARCH_LOOKAHEAD) if r not in errors]
-            if sums is None or any(r.penalties[0] not in sums.leading_penalties for r in choices):
-                sums = gather_sums(train, _within(here, SEARCH_REACH), genres)
-                attached = scratch_table(sums.attach(test).where(FITTED))
-            if len(here.effects) > 1:
-                unscored = [r for r in unscored if r.penalties[0] in sums.leading_penalties]
-            for row in _errors(sums, attached, dict(enumerate(unscored))).collect():
-                errors[unscored[row.setting]] = row.rmse
-        if errors[here] is None:
-            break
-        best = min(choices, key=lambda r: (errors[r], *reversed(r.columns.values())))
-        if errors[here] - errors[best] <= min_gain:
-            break
-        path.append(best)
-    return [(recipe, errors[recipe]) for recipe in path]
-
-
-def _within(centre: Recipe, steps: int) -> list[Recipe]:
-    """The recipes that lie at most so many unit steps from ``centre``, itself included."""
-    moves = itertools.product(range(-steps, steps + 1), repeat=len(centre.penalties))
-    points = (
-        tuple(penalty + step for penalty, step in zip(centre.penalties, move, strict=True))
-        for move in moves
-        if sum(map(abs, move)) <= steps
-    )
-    return [replace(centre, penalties=point) for point in points if min(point, default=0) >= 0]
-
-
 def _score_family(
     train: DataFrame, test: DataFrame, family: Mapping[int, Recipe], genres: DataFrame | None
 ) -> DataFrame:
@@ -156,70 +82,4 @@ def _score_family(
         sums = sums.materialized()
         test = lookup(test, shared_genre_parts(sums, train, recipes), ["movie_id"])
     attached = sums.attach(test, hot_users=hot_users).where(FITTED)
-    return _errors(sums, attached, family).drop("trial")
-
-
-def _errors(
-    sums: Sums, attached: DataFrame, family: Mapping[int, Recipe], n_trials: int = 1
-) -> DataFrame:
-    """Each recipe's error per ``trial``, over rows that carry their sums.
-
-    The recipes are data and not code: one small compiled loop scores a row under all of them and
-    feeds the aggregate directly, so the repeated rows are never stored or shuffled.
-    """
-    settings = f"explode({_settings(sums, family)}) AS recipe"
-    every = attached.sparkSession.sql(f"SELECT explode(sequence(0, {n_trials - 1})) AS trial")
-    return (
-        _squared_errors(sums, attached, settings)
-        .unionByName(every.selectExpr("trial", settings, f"{number(None)} AS square"))
-        .groupBy("trial", "recipe.index")
-        .agg(*named(n_tested="count(square)", rmse="sqrt(avg(square))"))
-        .selectExpr("trial", f"inline(slice({_names(family)}, index + 1, 1))", "n_tested", "rmse")
-    )
-
-
-def _squared_errors(sums: Sums, attached: DataFrame, settings: str) -> DataFrame:
-    excesses = [f"excess_{index}" for index in range(len(sums.leading_penalties))]
-    by_leading_penalty = {"trailed_excess": array(f"trailed.{name}" for name in excesses)}
-    genre_part = "genre_parts[recipe.index]" if "genre_parts" in attached.columns else "0D"
-    if "cells" in attached.columns:
-        by_leading_penalty["cell_excess"] = array(f"cells.{name}" for name in excesses)
-        genre_part = sum_over_indexes(
-            "cells",
-            lambda i: f"(cell_excess[recipe.leading][{i}] - second * cells[{i}].weight) "
-            f"/ (cells[{i}].n + recipe.penalty_2)",
-            sums.most_genres,
-        )
-    second = "trailed_excess[recipe.leading] / (trailed.n + recipe.penalty_1)"
-    return (
-        attached.select("*", *named(**by_leading_penalty))
-        .selectExpr("*", settings)
-        .selectExpr(
-            "*",
-            "coalesce(led.excess / (led.n + recipe.penalty_0), 0D) AS first",
-            f"coalesce({second}, 0D) AS second",
-            f"led.mu + first + second + coalesce({genre_part}, 0D) AS score",
-            f"rating - if(recipe.clamped, {clamp('score')}, score) AS error",
-        )
-        .selectExpr("trial", "recipe", "error * error AS square")
-    )
-
-
-def _settings(sums: Sums, family: Mapping[int, Recipe]) -> str:
-    """The recipes as an array. An effect that a recipe lacks has a null penalty and adds 0."""
-    settings = []
-    for index, recipe in enumerate(family.values()):
-        penalties = dict(enumerate(recipe.penalties))
-        leading = sums.leading_penalties.index(penalties[0]) if len(penalties) > 1 else "int(NULL)"
-        fields = {f"penalty_{stage}": number(penalties.get(stage)) for stage in range(3)}
-        settings.append(struct(index=index, leading=leading, clamped=recipe.clamped, **fields))
-    return array(settings)
-
-
-def _names(family: Mapping[int, Recipe]) -> str:
-    """The columns that name each recipe in a score table."""
-    columns = penalty_columns(name for recipe in family.values() for name in recipe.columns)
-    return array(
-        struct(setting=setting, **{name: number(recipe.columns.get(name)) for name in columns})
-        for setting, recipe in family.items()
-    )
+    return recipe_errors(sums, attached, family).drop("trial")

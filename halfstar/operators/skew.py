@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import bucket
+from halfstar.functions.sql import bucket, named
 from halfstar.session import shuffle_partitions, together
 from halfstar.sources.scratch import Sized
 
@@ -15,16 +15,21 @@ from halfstar.sources.scratch import Sized
 BROADCAST_BYTES = 64 << 20
 # Keys are counted in hash buckets, so the counts grow with the shuffle's width, not with the data.
 BUCKETS_PER_PARTITION = 16
-# A hot key is cut into pieces of a quarter of a partition, but never smaller than this.
+# A hot key is cut into pieces of which this many fill a partition, but none is cut smaller.
+PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Into how many pieces to cut each overloaded bucket of keys. False if there is none."""
+    """Into how many pieces to cut each overloaded bucket of keys. False if there is none.
+
+    ``clumped`` says that a hot key's rows now lie in a few partitions that are each overfull.
+    """
 
     bucket: str
     pieces: dict[int, int]
+    clumped: bool
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -45,10 +50,21 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     key_bucket = bucket(
         partitions * BUCKETS_PER_PARTITION, *(f"try_cast({key} AS {types[key]})" for key in keys)
     )
-    loads = dict(frame.groupBy(F.expr(key_bucket)).count().collect())
-    piece_rows = max(sum(loads.values()) / (4 * partitions), MIN_PIECE_ROWS)
-    hot = sorted((b for b in loads if loads[b] > 2 * piece_rows), key=loads.get, reverse=True)
-    return HotKeys(key_bucket, {b: math.ceil(loads[b] / piece_rows) for b in hot})
+    loads = (
+        frame.selectExpr(f"{key_bucket} AS bucket", "spark_partition_id() AS origin")
+        .groupBy("bucket")
+        .agg(*named(n="count(*)", n_origins="max(origin) - min(origin) + 1"))
+        .collect()
+    )
+    partition_rows = sum(load.n for load in loads) / partitions
+    piece_rows = max(partition_rows / PIECES_PER_PARTITION, MIN_PIECE_ROWS)
+    hot = sorted((load for load in loads if load.n > 2 * piece_rows), key=lambda load: -load.n)
+    overfull = (PIECES_PER_PARTITION + 1) * piece_rows
+    return HotKeys(
+        bucket=key_bucket,
+        pieces={load.bucket: math.ceil(load.n / piece_rows) for load in hot},
+        clumped=any(load.n / load.n_origins > overfull for load in hot),
+    )
 
 
 def with_hot_users[T](action: Callable[[], T], rows: DataFrame) -> tuple[T, HotKeys]:
@@ -87,6 +103,8 @@ def lookup(
     # Ratings compress so well that Spark's own estimate would broadcast millions of them.
     if not hot:
         return rows.join(frame.hint("merge"), list(keys), how)
+    if hot.clumped:
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession))
     # The partition number separates identical rows and, unlike a random salt, survives a retry.
     ids = [column for column in rows.columns if column.endswith("_id")]
     salted = rows.selectExpr("*", f"{bucket(hot.n_pieces, 'spark_partition_id()', *ids)} AS _salt")

@@ -99,7 +99,7 @@ def learning_curve(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFra
     """
     folded = splits.random_folds(history(spark, data_dir), seed=seed)
     test, labels = held_out(spark, data_dir), genres(spark, data_dir)
-    return tuning.learning_curve(folded, splits.N_FOLDS, test, FINAL, labels)
+    return cross_validation.learning_curve(folded, splits.N_FOLDS, test, FINAL, labels)
 
 
 def half_star_rounding_gain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import array, number, struct
-from halfstar.models import cross_validation, tuning
+from halfstar.models import cross_validation, search, tuning
 from halfstar.models.recipes import FINAL, FINAL_GRID, Recipe, penalty_grid
 from halfstar.operators import splits
 from halfstar.plans.inputs import genres, held_out, history
@@ -45,7 +45,7 @@ def tune_user_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_local_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step the final model's penalties downhill until the test error stops falling."""
     train, test = history(spark, data_dir), held_out(spark, data_dir)
-    path = tuning.local_search(train, test, FINAL, genres(spark, data_dir))
+    path = search.local_search(train, test, FINAL, genres(spark, data_dir))
     steps = array(
         struct(
             step=str(step),

@@ -31,8 +31,11 @@ def test_salting_does_not_change_the_join(as_if_huge, rows, table, how):
     assert_same_rows(salted, rows.join(table, "key", how))
 
 
-def test_no_task_gets_a_whole_hot_key(spark, as_if_huge, rows, table):
-    wide = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+@pytest.mark.parametrize("identical", [False, True])
+def test_no_task_gets_a_whole_hot_key(spark, as_if_huge, rows, table, identical):
+    if identical:
+        rows = rows.drop("row_id").coalesce(1)
+    wide = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, wide):
         joined = lookup(rows, table, ["key"]).selectExpr("spark_partition_id() AS task")
         assert max(n for _, n in joined.groupBy("task").count().collect()) < 6000 / 6

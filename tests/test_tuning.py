@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar import Recipe, choose_penalties, cross_validate, mark_best, penalty_grid
-from halfstar.models import cross_validation, tuning
+from halfstar.models import cross_validation, search, tuning
 from halfstar.operators.splits import random_folds
 from halfstar.plans import evaluation, evaluation_sql, selection
 from halfstar.plans.inputs import history
@@ -21,7 +21,7 @@ def test_ties_go_to_the_lowest_last_penalty(spark):
 
 
 def test_the_search_takes_the_steepest_steps(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(tuning, "SEARCH_REACH", 2)
+    monkeypatch.setattr(search, "REACH", 2)
     here, expected = (5, 10, 3), []
     while True:
         around = [sorted({max(penalty - 1, 0), penalty, penalty + 1}) for penalty in here]
