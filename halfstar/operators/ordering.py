@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import array, named, number
+from halfstar.functions.sql import array, named, number, struct
 from halfstar.sources.scratch import Written, scratch_folder, write_measured
 
 HISTOGRAM_BINS = 1024
@@ -110,18 +110,18 @@ def exact_quantiles(
 
 def _histograms(values: DataFrame, spans: Sequence[_Span]) -> dict[_Span, list[Row]]:
     """For each of some disjoint spans, the count, least and greatest value of its filled bins."""
-    cases = " ".join(
-        f"WHEN grp = {span.group} AND value >= {number(span.low)} AND value <= {number(span.high)} "
-        f"THEN {index * (HISTOGRAM_BINS + 1)} + "
-        f"floor((value - {number(span.low)}) / {number(span.high - span.low)} * {HISTOGRAM_BINS})"
+    ranges = array(
+        struct(span=index, of_group=span.group, start=number(span.low), end=number(span.high))
         for index, span in enumerate(spans)
     )
     cells = (
-        values.groupBy(*named(bin=f"CASE {cases} END"))
+        values.selectExpr("*", f"inline({ranges})")
+        .where("grp = of_group AND value >= start AND value <= end")
+        .groupBy("span", *named(bin=f"floor((value - start) / (end - start) * {HISTOGRAM_BINS})"))
         .agg(*named(n="count(*)", low="min(value)", high="max(value)"))
         .collect()
     )
     histograms = {}
-    for cell in sorted(cell for cell in cells if cell.bin is not None):
-        histograms.setdefault(spans[cell.bin // (HISTOGRAM_BINS + 1)], []).append(cell)
+    for cell in sorted(cells):
+        histograms.setdefault(spans[cell.span], []).append(cell)
     return histograms
