@@ -77,12 +77,18 @@ class BiasModel:
         return stacked.where("n > 0").select("effect", "user_id", "movie_id", "genre", "n", "value")
 
 
-def fit(ratings: DataFrame, recipe: Recipe = FINAL, genres: DataFrame | None = None) -> BiasModel:
+def fit(
+    ratings: DataFrame,
+    recipe: Recipe = FINAL,
+    genres: DataFrame | None = None,
+    only_for: DataFrame | None = None,
+) -> BiasModel:
     """Fit a recipe on ratings that lie on the star scale.
 
-    Genre effects need ``genres``, one row per ``movie_id`` with the array ``genre_set``.
+    Genre effects need ``genres``, one row per ``movie_id`` with the array ``genre_set``. A model
+    that is needed ``only_for`` some rows learns from all ratings, but may leave out other users.
     """
-    sums = gather_sums(ratings, [recipe], genres)
+    sums = gather_sums(ratings, [recipe], genres, only_for=only_for)
     if "genre" in recipe.effects:
         sums = sums.materialized()
     tables = dict(zip(recipe.effects, _effect_tables(sums, recipe), strict=False))
@@ -95,6 +101,20 @@ def fit(ratings: DataFrame, recipe: Recipe = FINAL, genres: DataFrame | None = N
     return BiasModel(recipe, sums.means[0], sums.n_ratings[0], movies, users, sums.most_genres)
 
 
+def fit_and_predict(
+    ratings: DataFrame,
+    rows: DataFrame,
+    recipe: Recipe = FINAL,
+    genres: DataFrame | None = None,
+    unknown_as_zero: bool = False,
+) -> DataFrame:
+    """The predictions of a model that is not kept, which saves the work for all other users."""
+    if "user" not in recipe.effects[1:]:
+        return fit(ratings, recipe).predict(rows, unknown_as_zero)
+    model, hot_users = with_hot_users(lambda: fit(ratings, recipe, genres, only_for=rows), rows)
+    return model.predict(rows, unknown_as_zero, hot_users)
+
+
 def fit_with_residuals(ratings: DataFrame, recipe: Recipe) -> tuple[BiasModel, DataFrame]:
     """A movie and user model, and its training rows with their unclamped ``residual``."""
     model, hot_users = with_hot_users(lambda: fit(ratings, recipe), ratings)

@@ -135,9 +135,10 @@ def learning_curve(
     Every step is scored on the test rows that the last one can predict. An effect that a smaller
     training set lacks counts as 0.
     """
-    sums = gather_sums(folded, [recipe], genres, [f"fold <= {n + 1}" for n in range(n_folds)])
-    rows = mark_known(test, folded).where("known")
-    attached = sums.attach(scratch_table(rows), f"explode(sequence(0, {n_folds - 1}))")
+    rows = scratch_table(mark_known(test, folded).where("known"))
+    steps = [f"fold <= {fold}" for fold in range(1, n_folds + 1)]
+    sums = gather_sums(folded, [recipe], genres, steps, only_for=rows)
+    attached = sums.attach(rows, f"explode(sequence(0, {n_folds - 1}))")
     return recipe_errors(sums, attached, {0: recipe}, n_folds).selectExpr(
         f"(trial + 1) / {n_folds} AS share",
         f"{array(map(number, sums.n_ratings))}[trial] AS n_fitted",

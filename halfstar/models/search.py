@@ -38,7 +38,7 @@ class _Landscape:
         return {recipe: self.errors[recipe] for recipe in wanted}
 
     def _gather(self, recipes: list[Recipe]) -> None:
-        self.sums = gather_sums(self.train, recipes, self.genres)
+        self.sums = gather_sums(self.train, recipes, self.genres, only_for=self.test)
         self.attached = scratch_table(self.sums.attach(self.test).where(FITTED))
         self.reachable = {recipe.penalties[0] for recipe in recipes}
 

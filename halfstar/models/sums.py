@@ -96,11 +96,13 @@ def gather_sums(
     recipes: Sequence[Recipe],
     genres: DataFrame | None = None,
     training_sets: Sequence[str] = ("true",),
+    only_for: DataFrame | None = None,
 ) -> Sums:
     """The sums for recipes that fit the same effect first, for each training set's condition.
 
     ``genres`` has one row per ``movie_id`` with the array ``genre_set``; any further columns are
-    carried along. The first scan runs now, and the second is left as a plan.
+    carried along. If the sums are needed ``only_for`` some rows, other users may be left out. The
+    first scan runs now, and the second is left as a plan.
     """
     if len({recipe.user_first for recipe in recipes}) != 1:
         raise ValueError("The recipes must agree on the effect that is fitted first")
@@ -126,7 +128,7 @@ def gather_sums(
     leading = _centred(totals, means)
     residuals = [_residuals(s, penalties) for s in sets]
     if hot_users is not None:
-        rows = _with_movies_by_user(ratings, leading, hot_users, max(counts))
+        rows = _with_movies_by_user(ratings, leading, hot_users, max(counts), only_for)
         trailing = _user_genre_sums(rows, training_sets, residuals)
     else:
         rows = lookup(ratings, leading, [leading_key]) if penalties else ratings
@@ -199,19 +201,30 @@ def _residuals(training_set: int, penalties: Sequence[float]) -> dict[str, str]:
 
 
 def _with_movies_by_user(
-    ratings: DataFrame, movies: Sized, hot_users: HotKeys, n_ratings: int
+    ratings: DataFrame,
+    movies: Sized,
+    hot_users: HotKeys,
+    n_ratings: int,
+    only_for: DataFrame | None,
 ) -> DataFrame:
     """Attach the movies and, unless a user is hot, bring each user's rows into one partition.
 
     That one shuffle then serves both aggregates and the scoring join. With a hot user the rows stay
     where they are, and the aggregates reduce them before anything moves.
     """
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(busy_partitions(rows.sparkSession, n_ratings), "user_id")
+        if only_for is None:
+            return rows
+        wanted = only_for.select("user_id").distinct()
+        return lookup(rows, wanted, ["user_id"], "left_semi", hot_users)
+
     if hot_users:
         return lookup(ratings, movies, ["movie_id"])
-    n_partitions = busy_partitions(ratings.sparkSession, n_ratings)
     if can_broadcast(movies):
-        return lookup(ratings.repartition(n_partitions, "user_id"), movies, ["movie_id"])
-    return lookup(ratings, movies, ["movie_id"]).repartition(n_partitions, "user_id")
+        return lookup(by_user(ratings), movies, ["movie_id"])
+    return by_user(lookup(ratings, movies, ["movie_id"]))
 
 
 def _trailing_sums(

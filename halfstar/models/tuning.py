@@ -77,7 +77,9 @@ def _score_family(
     train: DataFrame, test: DataFrame, family: Mapping[int, Recipe], genres: DataFrame | None
 ) -> DataFrame:
     recipes = list(family.values())
-    sums, hot_users = with_hot_users(lambda: gather_sums(train, recipes, genres), test)
+    sums, hot_users = with_hot_users(
+        lambda: gather_sums(train, recipes, genres, only_for=test), test
+    )
     if "genre" in recipes[0].effects:
         sums = sums.materialized()
         test = lookup(test, shared_genre_parts(sums, train, recipes), ["movie_id"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, named, number, struct
-from halfstar.sources.scratch import Written, scratch_folder, write_measured
+from halfstar.sources.scratch import Written, materialize
 
 HISTOGRAM_BINS = 1024
 # monotonically_increasing_id() keeps a row's index in its partition in this many low bits.
@@ -37,14 +37,15 @@ def sort_across_partitions(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_positions(frame: DataFrame, path: str | None = None) -> Written:
+def with_positions(
+    frame: DataFrame, write: Callable[[DataFrame], Written] = materialize
+) -> Written:
     """Write ``frame`` in its present order and return it with a ``position`` from 1, without gaps.
 
     Each task numbers its own rows in a ``slot`` column that rises with the order. Reading adds the
     sizes of all earlier partitions, which take one number per partition to know.
     """
-    slotted = frame.selectExpr("*", "monotonically_increasing_id() AS slot")
-    stored = write_measured(slotted, path or scratch_folder(frame.sparkSession))
+    stored = write(frame.selectExpr("*", "monotonically_increasing_id() AS slot"))
     part = f"CAST(shiftright(slot, {INDEX_BITS}) AS INT)"
     sizes = dict(stored.frame.groupBy(F.expr(part)).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

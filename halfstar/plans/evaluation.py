@@ -25,7 +25,7 @@ def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     train = ratings.unionByName(candidates.frame.where("NOT known").drop("known"))
     validation, labels = candidates.frame.where("known"), genres(spark, data_dir)
-    model, hot_users = with_hot_users(lambda: fit(train, FINAL, labels), validation)
+    model, hot_users = with_hot_users(lambda: fit(train, FINAL, labels, validation), validation)
     return metrics.rmse(model.predict(validation, hot_users=hot_users)).selectExpr(
         f"{number(model.n_ratings)} AS n_fitted",
         f"{number(candidates.rows - candidates.figures['n_known'])} AS n_returned",

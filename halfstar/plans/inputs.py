@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.bias import BiasModel, fit
+from halfstar.models.bias import BiasModel, fit, fit_and_predict
 from halfstar.models.recipes import FINAL, Recipe
 from halfstar.models.store import load_or_fit
 from halfstar.operators.catalogue import movie_genres
-from halfstar.operators.skew import with_hot_users
 from halfstar.sources.tables import read_table, usable_ratings
 
 
@@ -38,11 +37,8 @@ def stored_model(spark: SparkSession, data_dir: str, output_dir: str) -> BiasMod
 
 def predict_held_out(spark: SparkSession, data_dir: str, recipe: Recipe = FINAL) -> DataFrame:
     """Every held-out rating with its prediction, which is null for an unseen user or movie."""
-    rows = held_out(spark, data_dir)
-    if "user" not in recipe.effects[1:]:
-        return fit_history(spark, data_dir, recipe).predict(rows)
-    model, hot_users = with_hot_users(lambda: fit_history(spark, data_dir, recipe), rows)
-    return model.predict(rows, hot_users=hot_users)
+    labels = genres(spark, data_dir) if recipe.uses_genres else None
+    return fit_and_predict(history(spark, data_dir), held_out(spark, data_dir), recipe, labels)
 
 
 def tested(spark: SparkSession, data_dir: str, recipe: Recipe = FINAL) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.stars import is_high
 from halfstar.models import converged, factors, learners, neighbours, segments
-from halfstar.models.bias import fit
+from halfstar.models.bias import fit_and_predict
 from halfstar.models.recipes import FINAL, MODEL_SERIES
 from halfstar.operators.catalogue import movie_decade_genres
 from halfstar.plans.inputs import fit_history, held_out, history, predict_held_out
@@ -59,8 +59,8 @@ def model_user_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_user_decade_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict with personal effects for each genre in each release decade."""
     labels = movie_decade_genres(read_table(spark, data_dir, "movies"))
-    model = fit(history(spark, data_dir), FINAL, labels)
-    return model.predict(held_out(spark, data_dir)).select(*RATED, "pred")
+    rows = fit_and_predict(history(spark, data_dir), held_out(spark, data_dir), FINAL, labels)
+    return rows.select(*RATED, "pred")
 
 
 def converged_bias_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,5 +73,6 @@ def rejoin_sorted_ratings(
     rows = rows.unionByName(read_table(spark, data_dir, "eval_ratings"))
     ordered = ordering.sort_across_partitions(rows, ["user_id", "movie_id", "ts", "rating"])
     with new_version(spark, output_dir) as version:
-        placed = ordering.with_positions(ordered, f"{version.path}/ratings")
+        write = functools.partial(version.write_measured, "ratings")
+        placed = ordering.with_positions(ordered, write)
     return placed.frame.select("position", *RATING_COLUMNS)
