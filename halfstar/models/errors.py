@@ -19,53 +19,56 @@ def recipe_errors(
     The recipes are data and not code: one small compiled loop scores a row under all of them and
     feeds the aggregate directly, so the repeated rows are never stored or shuffled.
     """
-    settings = f"explode({_settings(sums, family)}) AS recipe"
-    every = attached.sparkSession.sql(f"SELECT explode(sequence(0, {n_trials - 1})) AS trial")
-    return (
-        _squared_errors(sums, attached, settings)
-        .unionByName(every.selectExpr("trial", settings, f"{number(None)} AS square"))
+    totals = (
+        _scored(sums, attached, _settings(sums, family))
         .groupBy("trial", "recipe.index")
-        .agg(*named(n_tested="count(square)", rmse="sqrt(avg(square))"))
-        .selectExpr("trial", f"inline(slice({_names(family)}, index + 1, 1))", "n_tested", "rmse")
+        .agg(*named(n="count(*)", squares="sum(error * error)"))
+    )
+    every = attached.sparkSession.sql(
+        f"SELECT explode(sequence(0, {n_trials - 1})) AS trial"
+    ).selectExpr("trial", f"posexplode({_names(family)}) AS (index, names)")
+    return every.join(totals, ["trial", "index"], "left").selectExpr(
+        "trial", "names.*", "coalesce(n, 0) AS n_tested", "sqrt(squares / n) AS rmse"
     )
 
 
-def _squared_errors(sums: Sums, attached: DataFrame, settings: str) -> DataFrame:
+def _scored(sums: Sums, attached: DataFrame, settings: str) -> DataFrame:
+    """Each row with the ``error`` of each ``recipe``, looping over the leading penalties first."""
     excesses = [f"excess_{index}" for index in range(len(sums.leading_penalties))]
-    by_leading_penalty = {"trailed_excess": array(f"trailed.{name}" for name in excesses)}
+    fields = [{"trailing_excess": f"trailed.{name}"} for name in excesses]
     genre_part = "genre_parts[recipe.index]" if "genre_parts" in attached.columns else "0D"
     if "cells" in attached.columns:
-        by_leading_penalty["cell_excess"] = array(f"cells.{name}" for name in excesses)
+        for each, name in zip(fields, excesses, strict=True):
+            each["cell_excesses"] = f"cells.{name}"
         genre_part = sum_over_indexes(
             "cells",
-            lambda i: f"(cell_excess[recipe.leading][{i}] - second * cells[{i}].weight) "
-            f"/ (cells[{i}].n + recipe.penalty_2)",
+            lambda i: f"(get(cell_excesses, {i}) - second * get(cells, {i}).weight) "
+            f"/ (get(cells, {i}).n + recipe.penalty_2)",
             sums.most_genres,
         )
-    second = "trailed_excess[recipe.leading] / (trailed.n + recipe.penalty_1)"
+    by_penalty = array(struct(**each) for each in fields or [{"trailing_excess": number(None)}])
     return (
-        attached.select("*", *named(**by_leading_penalty))
-        .selectExpr("*", settings)
+        attached.selectExpr("*", f"posexplode({by_penalty}) AS (leading, excesses)")
+        .selectExpr("*", "excesses.*", f"explode({settings}[leading]) AS recipe")
         .selectExpr(
             "*",
             "coalesce(led.excess / (led.n + recipe.penalty_0), 0D) AS first",
-            f"coalesce({second}, 0D) AS second",
+            "coalesce(trailing_excess / (trailed.n + recipe.penalty_1), 0D) AS second",
             f"led.mu + first + second + coalesce({genre_part}, 0D) AS score",
             f"rating - if(recipe.clamped, {clamp('score')}, score) AS error",
         )
-        .selectExpr("trial", "recipe", "error * error AS square")
     )
 
 
 def _settings(sums: Sums, family: Mapping[int, Recipe]) -> str:
-    """The recipes as an array. An effect that a recipe lacks has a null penalty and adds 0."""
-    settings = []
+    """An array of recipes per leading penalty. A missing effect has a null penalty and adds 0."""
+    groups = [[] for _ in sums.leading_penalties or [None]]
     for index, recipe in enumerate(family.values()):
         penalties = dict(enumerate(recipe.penalties))
-        leading = sums.leading_penalties.index(penalties[0]) if len(penalties) > 1 else "int(NULL)"
+        leading = sums.leading_penalties.index(penalties[0]) if len(penalties) > 1 else 0
         fields = {f"penalty_{stage}": number(penalties.get(stage)) for stage in range(3)}
-        settings.append(struct(index=index, leading=leading, clamped=recipe.clamped, **fields))
-    return array(settings)
+        groups[leading].append(struct(index=index, clamped=recipe.clamped, **fields))
+    return array(map(array, groups))
 
 
 def _names(family: Mapping[int, Recipe]) -> str:
