@@ -34,32 +34,45 @@ def recipe_errors(
 
 def _scored(sums: Sums, attached: DataFrame, settings: str) -> DataFrame:
     """Each row with the ``error`` of each ``recipe``, looping over the leading penalties first."""
-    excesses = [f"excess_{index}" for index in range(len(sums.leading_penalties))]
-    fields = [{"trailing_excess": f"trailed.{name}"} for name in excesses]
     genre_part = "genre_parts[recipe.index]" if "genre_parts" in attached.columns else "0D"
     if "cells" in attached.columns:
-        for each, name in zip(fields, excesses, strict=True):
-            each["cell_excesses"] = f"cells.{name}"
         genre_part = sum_over_indexes(
-            "cells",
-            lambda i: f"(get(cell_excesses, {i}) - second * get(cells, {i}).weight) "
-            f"/ (get(cells, {i}).n + recipe.penalty_2)",
+            "cell_ns",
+            lambda i: f"(get(cell_excesses, {i}) - second * get(cell_weights, {i})) "
+            f"/ (get(cell_ns, {i}) + recipe.penalty_2)",
             sums.most_genres,
         )
-    by_penalty = array(struct(**each) for each in fields or [{"trailing_excess": number(None)}])
     return (
-        attached.selectExpr("*", f"posexplode({by_penalty}) AS (leading, excesses)")
-        .selectExpr("*", "excesses.*", f"explode({settings}[leading]) AS recipe")
+        attached.selectExpr("*", f"inline({_unpacked(sums, 'cells' in attached.columns)})")
+        .selectExpr("*", f"explode({settings}[leading]) AS recipe")
         .selectExpr(
             "*",
-            "coalesce(led.excess / (led.n + recipe.penalty_0), 0D) AS first",
-            "coalesce(trailing_excess / (trailed.n + recipe.penalty_1), 0D) AS second",
-            f"led.mu + first + second + coalesce({genre_part}, 0D) AS score",
+            "coalesce(leading_excess / (leading_n + recipe.penalty_0), 0D) AS first",
+            "coalesce(trailing_excess / (trailing_n + recipe.penalty_1), 0D) AS second",
+            f"mu + first + second + coalesce({genre_part}, 0D) AS score",
             f"rating - if(recipe.clamped, {clamp('score')}, score) AS error",
         )
     )
 
 
+def _unpacked(sums: Sums, with_cells: bool) -> str:
+    """A row's sums per leading penalty, taken out of their structs before the inner loop."""
+    variants = []
+    for index in range(max(len(sums.leading_penalties), 1)):
+        fields = {
+            "mu": "led.mu",
+            "leading_n": "led.n",
+            "leading_excess": "led.excess",
+            "trailing_n": "trailed.n",
+            "trailing_excess": f"trailed.excess_{index}" if sums.leading_penalties else "0D",
+        }
+        if with_cells:
+            fields["cell_ns"], fields["cell_weights"] = "cells.n", "cells.weight"
+            fields["cell_excesses"] = f"cells.excess_{index}"
+        variants.append(struct(leading=index, **fields))
+    return array(variants)
+
+
 def _settings(sums: Sums, family: Mapping[int, Recipe]) -> str:
     """An array of recipes per leading penalty. A missing effect has a null penalty and adds 0."""
     groups = [[] for _ in sums.leading_penalties or [None]]
