@@ -1,7 +1,7 @@
 """Per-row work on short arrays, such as a movie's genres.
 
 Spark interprets lambdas instead of compiling them, and copies each whole row out of generated code
-to do so. When no array is longer than a dozen elements, spelling them out is several times faster.
+to do so. When no array is longer than a dozen elements, spelling them out avoids both.
 """
 
 from collections.abc import Callable

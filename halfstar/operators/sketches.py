@@ -71,7 +71,7 @@ def activity_quantiles(ratings: DataFrame, shares: Sequence[float] = ACTIVITY_SH
 def most_rated_movies(ratings: DataFrame, share: float = HIT_SHARE) -> DataFrame:
     """The movies that hold more than ``share`` of all ratings, with their counts and ``n_total``.
 
-    A partial count per movie is cheaper in Spark than a frequent-items sketch, and has no error.
+    Partial counts per movie merge just as a frequent-items sketch would, and have no error.
     """
     return (
         ratings.groupBy("movie_id")
