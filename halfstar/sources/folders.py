@@ -14,6 +14,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelt out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob pattern, greatest first. Each is fetched only when asked for."""
     file_system, location = _locate(spark, pattern)

@@ -13,7 +13,15 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from halfstar.functions.sql import named
 
@@ -85,6 +93,8 @@ def _bytes(value: str, kind: DataType) -> str:
     """SQL for the uncompressed size of a value."""
     if isinstance(kind, StringType | BinaryType):
         content = f"octet_length({value})"
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = f"{WORD_BYTES}L * (2 + array_size({value}))"
     elif isinstance(kind, ArrayType):
         element = _bytes("element", kind.elementType)
         content = f"aggregate({value}, {2 * WORD_BYTES}L, (so_far, element) -> so_far + {element})"
