@@ -1,0 +1,67 @@
+"""Connected components of a graph whose edges do not fit on one machine."""
+
+import math
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from halfstar.functions.sql import bucket, named
+from halfstar.operators.skew import lookup
+from halfstar.sources.scratch import Written, materialize
+
+EDGES_PER_TASK = 1_000_000
+STARS = "node BIGINT, component BIGINT"
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Written:
+    """``node`` and ``component``, the smallest node reachable from it, where the two differ.
+
+    ``edges`` has two long columns. Each round shrinks bounded shards of the edges to stars and
+    then points every node at its grandparent, until only disjoint stars are left.
+    """
+    # Shrinking each input batch first leaves a hub at most one edge per batch to shuffle.
+    stars = materialize(edges.mapInArrow(lambda batches: map(_stars, batches), STARS))
+    while stars.rows:
+        n_shards = math.ceil(stars.rows / edges_per_task)
+        shards = stars.frame.selectExpr("*", f"{bucket(n_shards, 'node')} AS shard")
+        stars = materialize(shards.groupBy("shard").applyInArrow(_shard_stars, STARS))
+        if n_shards == 1:
+            break
+        parents = materialize(stars.frame.groupBy("node").agg(*named(component="min(component)")))
+        above = replace(parents, frame=parents.frame.toDF("component", "above"))
+        jumped = materialize(
+            lookup(stars.frame, above, ["component"])
+            .groupBy("node", *named(component="coalesce(above, component)"))
+            .agg(*named(moved="count(above)")),
+            moved="sum(moved)",
+        )
+        if jumped.rows == parents.rows and not jumped.figures["moved"]:
+            return parents
+        stars = replace(jumped, frame=jumped.frame.drop("moved"))
+    return stars
+
+
+def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes ``0 .. n_nodes - 1`` within one task, the smallest node of each one's component."""
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _stars(edges: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    ends = np.concatenate([edges.column(0).to_numpy(), edges.column(1).to_numpy()])
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    components = nodes[smallest_reachable(len(nodes), *np.split(numbered, 2))]
+    outer = nodes != components
+    return pa.record_batch({"node": nodes[outer], "component": components[outer]})
+
+
+def _shard_stars(edges: pa.Table) -> pa.Table:
+    return pa.table(_stars(edges))
