@@ -20,6 +20,8 @@ from halfstar.plans import (
 from halfstar.session import build_session
 from halfstar.streaming import jobs as streams
 
+Job = Callable[..., DataFrame]
+
 JOB_MODULES = (
     study,
     exploration,
@@ -33,9 +35,31 @@ JOB_MODULES = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line and run the chosen job."""
-    options = vars(_parser().parse_args(arguments))
+def grid(text: str) -> dict[str, list[float]]:
+    """Read penalties by effect, written like ``movie=3/5/7,user=10``."""
+    ranges = (part.split("=") for part in text.split(","))
+    return {effect.strip(): list(map(float, values.split("/"))) for effect, values in ranges}
+
+
+def penalties(text: str) -> dict[str, float]:
+    """Read one penalty per effect, written like ``movie=5,user=10``."""
+    return {effect: penalty for effect, (penalty,) in grid(text).items()}
+
+
+# How each further parameter of a job is given on the command line.
+OPTIONS = {
+    "output_dir": {"required": True, "help": "where the job stores tables"},
+    "seed": {"type": int, "default": 1, "help": "seed of the random draws"},
+    "penalties": {"type": penalties, "help": "other penalties, such as movie=5,user=10"},
+    "grid": {"type": grid, "help": "other penalties to try, such as movie=3/5/7,user=10"},
+    "split_dir": {"help": "use the split that three_way_split stored here"},
+    "choice_dir": {"help": "use the penalties that cv_best_parameters stored here"},
+}
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] | None = None) -> None:
+    """Parse the command line and run the chosen one of ``jobs``, by default the rating jobs."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, folder, save_to = options.pop("job"), options.pop("folder"), options.pop("save")
     logging.basicConfig()
     logging.getLogger("halfstar").setLevel(logging.INFO)
@@ -46,10 +70,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in all_jobs():
+    for job in jobs:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -57,14 +81,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("folder", metavar=folder.upper(), help="where the inputs are")
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet table")
-        if "output_dir" in others:
-            command.add_argument("--output-dir", required=True, help="where the job stores tables")
-        if "seed" in others:
-            command.add_argument("--seed", type=int, default=1, help="seed of the random draws")
+        for name in others:
+            command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
     return parser
 
 
-def all_jobs() -> list[Callable[..., DataFrame]]:
+def all_jobs() -> list[Job]:
     """The public functions of the job modules."""
     return [
         job

@@ -1,17 +1,24 @@
 """Fitting one bias model and predicting from it."""
 
 import functools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import sum_over_indexes
-from halfstar.functions.sql import number, struct
+from halfstar.functions.sql import bucket, number, struct
 from halfstar.functions.stars import clamp
 from halfstar.models.recipes import FINAL, Recipe
 from halfstar.models.sums import Sums, gather_sums, shared_genre_parts
-from halfstar.operators.skew import HotKeys, lookup, lookup_movie_and_user, with_hot_users
-from halfstar.sources.scratch import Sized
+from halfstar.operators.skew import (
+    HotKeys,
+    can_broadcast,
+    lookup,
+    lookup_movie_and_user,
+    with_hot_users,
+)
+from halfstar.sources.scratch import Sized, materialize
 
 
 @dataclass(frozen=True)
@@ -22,6 +29,7 @@ class BiasModel:
     the sum of its effects, ``shared_part``. ``users`` has ``user_id``, ``user_n`` and ``b_u``.
     Personal genre effects are nested in it as ``tastes``, from genre to (n, b_g_u), so that scoring
     neither fans out nor regroups. ``most_genres`` is the size of the largest ``genre_set``.
+    The users of a stored model lie in ``n_user_buckets`` folders, named by a ``user_bucket``.
     """
 
     recipe: Recipe
@@ -30,6 +38,25 @@ class BiasModel:
     movies: Sized | None
     users: Sized | None
     most_genres: int = 0
+    n_user_buckets: int = 0
+
+    def narrowed_to(self, rows: DataFrame) -> "BiasModel":
+        """The part of a stored model that a batch of rows needs, found without a shuffle of it.
+
+        Only the folders of the batch's users are read. A batch whose ids are too many to broadcast
+        is worth a join with the whole model, and gets that.
+        """
+        if not self.n_user_buckets:
+            return self
+        buckets = f"collect_set({bucket(self.n_user_buckets, 'bigint(user_id)')})"
+        ids = materialize(rows.select("user_id", "movie_id").distinct(), buckets=buckets)
+        if not can_broadcast(ids):
+            return self
+        in_buckets = self.users.frame.where(F.col("user_bucket").isin(ids.figures["buckets"]))
+        users, movies = materialize(lookup(in_buckets, ids, ["user_id"], "left_semi")), self.movies
+        if movies and not can_broadcast(movies):
+            movies = materialize(lookup(movies.frame, ids, ["movie_id"], "left_semi"))
+        return replace(self, movies=movies, users=users)
 
     def predict(
         self, rows: DataFrame, unknown_as_zero: bool = False, hot_users: HotKeys | None = None
@@ -56,7 +83,7 @@ class BiasModel:
             f"{genre_part} AS genre_part",
             f"{' + '.join([number(self.mean), *terms])} + genre_part AS score",
             f"{clamp('score') if self.recipe.clamped else 'score'} AS pred",
-        ).drop("genre_set", "tastes", "shared_part")
+        ).drop("genre_set", "tastes", "shared_part", "user_bucket")
 
     def estimates(self) -> DataFrame:
         """The mean and every effect of a model with personal genre effects, one per row."""

@@ -1,5 +1,6 @@
 """Cross-validation and backtests: the same recipes scored on several splits of one history."""
 
+import functools
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.dates import utc_date
 from halfstar.functions.sql import array, named, number
-from halfstar.models.errors import recipe_errors
+from halfstar.models.errors import Layout, recipe_errors
 from halfstar.models.recipes import BASELINE, FINAL_GRID, Recipe, penalty_columns
 from halfstar.models.sums import gather_sums
-from halfstar.models.tuning import mark_best, score_trials
+from halfstar.models.tuning import SETS_PER_PASS, attach_trials, mark_best, score_trials
 from halfstar.operators.splits import N_FOLDS, mark_known, mark_testable, random_folds
-from halfstar.sources import folders
 from halfstar.sources.scratch import scratch_table
 from halfstar.sources.versions import Version, fingerprint, pin_settings, require_version, run_once
 
@@ -37,8 +37,7 @@ def score_folds(
 
     A fold's testable rows are held out; all others, its own untestable ones included, are fitted.
     """
-    rows = folded.selectExpr("user_id", "movie_id", "rating", "if(testable, fold, 0) AS fold")
-    return score_trials(rows, "fold", {fold: f"fold != {fold}" for fold in folds}, recipes, genres)
+    return score_trials(*_fold_trials(folded, folds), recipes, genres)
 
 
 def cross_validate(
@@ -48,13 +47,12 @@ def cross_validate(
     recipes: Sequence[Recipe] = FINAL_GRID,
     n_folds: int = N_FOLDS,
     seed: int = 1,
-    folds_per_pass: int = N_FOLDS,
 ) -> DataFrame:
     """Score every recipe on the same random, repaired folds, resuming any earlier run.
 
-    Writes each row with its fold under ``output_dir/folds`` and each fold's scores under
-    ``output_dir/scores``; a fold that has its scores is not scored again. The folds of one pass
-    share their scans, so a lower ``folds_per_pass`` costs time but loses less to a stop.
+    Three kinds of stage are committed under ``output_dir``: ``folds``, each row with its fold;
+    ``sums``, the test rows with the sums that all folds gather in shared scans; and ``scores``, one
+    fold at a time. A restart skips what is committed, and is refused if an input file has changed.
 
     Returns ``fold``, the penalties, ``fold_rows``, ``n_tested`` and ``rmse``.
     """
@@ -69,22 +67,28 @@ def cross_validate(
         version.note.update(version.write_measured("ratings", folded, sizes=sizes).figures)
 
     stage = run_once(spark, f"{output_dir}/folds", write_folds)
-    fold_rows = f"element_at({array(map(number, stage.note['sizes']))}, fold) AS fold_rows"
-    penalties = list(recipes[0].columns)
-    scores_dir = f"{output_dir}/scores"
-    pending = [
-        fold for fold in folds if not folders.has_match(spark, f"{scores_dir}/fold={fold}/part-*")
-    ]
-    for batch in itertools.batched(pending, folds_per_pass):
-        scores = score_folds(stage.read("ratings"), batch, recipes, genres)
-        scores = scores.selectExpr("fold", *penalties, fold_rows, "n_tested", "rmse")
-        # One file per fold, so that a fold's scores appear all at once.
-        scores.repartition("fold").write.mode("append").partitionBy("fold").parquet(scores_dir)
-
-    types = {"fold": "INT", **dict.fromkeys(penalties, "DOUBLE")}
-    types.update(fold_rows="BIGINT", n_tested="BIGINT", rmse="DOUBLE")
-    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return spark.read.schema(schema).parquet(scores_dir).select(*types)
+
+    def write_sums(batch: Sequence[int], version: Version) -> None:
+        sums, attached = attach_trials(*_fold_trials(stage.read("ratings"), batch), recipes, genres)
+        needed = sorted({"rating", "led", "trailed", "cells"}.intersection(attached.columns))
+        version.write_parts("tests", attached.select(*needed, "fold"), "fold", [])
+        version.note["layout"] = Layout(sums.leading_penalties, sums.most_genres)
+
+    def write_scores(shared: Version, fold: int, version: Version) -> None:
+        tests = shared.read("tests").where(f"fold = {fold}").selectExpr("*", "0 AS trial")
+        errors = recipe_errors(Layout(*shared.note["layout"]), tests, dict(enumerate(recipes)))
+        size = f"{number(stage.note['sizes'][fold - 1])} AS fold_rows"
+        columns = (f"{fold} AS fold", *recipes[0].columns, size, "n_tested", "rmse")
+        version.write(scores=errors.selectExpr(*columns))
+
+    scores = []
+    for batch in itertools.batched(folds, SETS_PER_PASS):
+        gather = functools.partial(write_sums, batch)
+        shared = run_once(spark, f"{output_dir}/sums/from_fold_{batch[0]}", gather)
+        for fold in batch:
+            score = functools.partial(write_scores, shared, fold)
+            scores.append(run_once(spark, f"{output_dir}/scores/fold_{fold}", score).read("scores"))
+    return functools.reduce(DataFrame.union, scores)
 
 
 def mean_fold_scores(fold_scores: DataFrame) -> DataFrame:
@@ -169,3 +173,9 @@ def yearly_backtest(ratings: DataFrame, recipe: Recipe = BASELINE) -> DataFrame:
         "n_tested",
         "rmse",
     )
+
+
+def _fold_trials(folded: DataFrame, folds: Sequence[int]) -> tuple[DataFrame, str, dict[int, str]]:
+    """The rows, their label column and each fold's training condition."""
+    rows = folded.selectExpr("user_id", "movie_id", "rating", "if(testable, fold, 0) AS fold")
+    return rows, "fold", {fold: f"fold != {fold}" for fold in folds}

@@ -1,6 +1,7 @@
 """The test errors of a whole family of recipes, in one pass over rows that carry their sums."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,15 @@ from halfstar.models.recipes import Recipe, penalty_columns
 from halfstar.models.sums import Sums
 
 
+class Layout(NamedTuple):
+    """All that scoring must know of the sums behind rows that were stored with them attached."""
+
+    leading_penalties: list[float]
+    most_genres: int
+
+
 def recipe_errors(
-    sums: Sums, attached: DataFrame, family: Mapping[int, Recipe], n_trials: int = 1
+    sums: Sums | Layout, attached: DataFrame, family: Mapping[int, Recipe], n_trials: int = 1
 ) -> DataFrame:
     """Per ``trial`` and recipe: its key as ``setting``, its penalties, ``n_tested`` and ``rmse``.
 
@@ -32,7 +40,7 @@ def recipe_errors(
     )
 
 
-def _scored(sums: Sums, attached: DataFrame, settings: str) -> DataFrame:
+def _scored(sums: Sums | Layout, attached: DataFrame, settings: str) -> DataFrame:
     """Each row with the ``error`` of each ``recipe``, looping over the leading penalties first."""
     genre_part = "genre_parts[recipe.index]" if "genre_parts" in attached.columns else "0D"
     if "cells" in attached.columns:
@@ -55,7 +63,7 @@ def _scored(sums: Sums, attached: DataFrame, settings: str) -> DataFrame:
     )
 
 
-def _unpacked(sums: Sums, with_cells: bool) -> str:
+def _unpacked(sums: Sums | Layout, with_cells: bool) -> str:
     """A row's sums per leading penalty, taken out of their structs before the inner loop."""
     variants = []
     for index in range(max(len(sums.leading_penalties), 1)):
@@ -73,7 +81,7 @@ def _unpacked(sums: Sums, with_cells: bool) -> str:
     return array(variants)
 
 
-def _settings(sums: Sums, family: Mapping[int, Recipe]) -> str:
+def _settings(sums: Sums | Layout, family: Mapping[int, Recipe]) -> str:
     """An array of recipes per leading penalty. A missing effect has a null penalty and adds 0."""
     groups = [[] for _ in sums.leading_penalties or [None]]
     for index, recipe in enumerate(family.values()):

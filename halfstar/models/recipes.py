@@ -14,11 +14,15 @@ those genres, undivided.
 
 import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 PENALTY_COLUMNS = {"movie": "l_i", "user": "l_u", "genre": "l_g", "user_genre": "l_g_u"}
 
+# By effect, a penalty or the penalties to try. An effect that is left out keeps its default.
+Penalties = Mapping[str, float] | None
+Grid = Mapping[str, Sequence[float]] | None
+
 EFFECT_ORDERS = (
     (),
     ("movie",),
@@ -55,6 +59,12 @@ class Recipe:
         """The arguments from which :meth:`of` makes this recipe."""
         return {**self.by_effect, "clamped": self.clamped}
 
+    def with_penalties(self, penalties: Penalties) -> "Recipe":
+        """This recipe with the penalties of some of its effects changed."""
+        if unknown := set(penalties or {}) - set(self.effects):
+            raise ValueError(f"The effects are {self.effects}, without {sorted(unknown)}")
+        return Recipe.of(**{**self.as_keywords(), **(penalties or {})})
+
     @property
     def user_first(self) -> bool:
         """Whether the user effect is fitted before any other."""
@@ -91,6 +101,17 @@ def penalty_grid(*, clamped: bool = True, **ranges: Iterable[float]) -> list[Rec
     ]
 
 
+def with_ranges(recipes: Sequence[Recipe], grid: Grid) -> list[Recipe]:
+    """A penalty grid with the ranges of some of its effects changed."""
+    first = recipes[0]
+    ranges = {name: dict.fromkeys(r.by_effect[name] for r in recipes) for name in first.effects}
+    ranges.update(grid or {})
+    return [
+        first.with_penalties(dict(zip(ranges, penalties, strict=True)))
+        for penalties in dict.fromkeys(itertools.product(*ranges.values()))
+    ]
+
+
 # The series of models, simplest first, with the penalties at which each is usually run.
 MODEL_SERIES = {
     "global_mean": Recipe.of(clamped=False),

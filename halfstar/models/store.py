@@ -1,17 +1,25 @@
 """Storing a fitted model, so that scoring never has to read the ratings again.
 
 A stored model is one committed version: the effect tables, and a note with the mean and penalties.
+Users are stored in folders by a hash of their id, so a few of them can be read without the rest.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.functions.sql import bucket
 from halfstar.models.bias import BiasModel
 from halfstar.models.recipes import Recipe
+from halfstar.session import together
 from halfstar.sources.scratch import Sized
 from halfstar.sources.versions import Version, new_version, require_version, run_once
 
+RATINGS_PER_USER_FILE = 2_000_000
+MAX_USER_BUCKETS = 8192
+
 
 def save_model(spark: SparkSession, model: BiasModel, path: str | None) -> BiasModel:
     """Replace the model at ``path`` as a whole, and return it as reloaded."""
@@ -31,15 +39,32 @@ def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], BiasModel]) ->
 
 
 def _write(model: BiasModel, version: Version) -> None:
-    sides = {"movies": model.movies, "users": model.users}
-    tables = {name: table for name, table in sides.items() if table}
-    version.write(**{name: table.frame for name, table in tables.items()})
+    n_files = max(1, math.ceil(model.n_ratings / RATINGS_PER_USER_FILE))
+    n_buckets = min(n_files, MAX_USER_BUCKETS) if model.users else 0
+    sizes = {}
+
+    def write_movies() -> None:
+        if model.movies:
+            version.write(movies=model.movies.frame)
+            sizes["movies"] = model.movies.n_bytes
+
+    def write_users() -> None:
+        if model.users:
+            user_bucket = F.expr(bucket(n_buckets, "bigint(user_id)"))
+            users = model.users.frame.withColumn("user_bucket", user_bucket)
+            if n_files > 1:
+                file = F.pmod(F.hash("user_id"), math.ceil(n_files / n_buckets))
+                users = users.repartition(n_files, "user_bucket", file)
+            sizes["users"] = version.write_measured("users", users, "user_bucket").n_bytes
+
+    together(version.spark, write_movies, write_users)
     version.note.update(
         recipe=model.recipe.as_keywords(),
         mean=model.mean,
         n_ratings=model.n_ratings,
         most_genres=model.most_genres,
-        n_bytes={name: table.n_bytes for name, table in tables.items()},
+        n_user_buckets=n_buckets,
+        n_bytes=sizes,
     )
 
 
@@ -53,4 +78,5 @@ def _read(version: Version) -> BiasModel:
         movies=tables.get("movies"),
         users=tables.get("users"),
         most_genres=note["most_genres"],
+        n_user_buckets=note.get("n_user_buckets", 0),
     )

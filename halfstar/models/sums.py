@@ -20,6 +20,7 @@ from halfstar.models.recipes import Recipe
 from halfstar.operators.skew import (
     HotKeys,
     can_broadcast,
+    find_hot_keys,
     lookup,
     lookup_movie_and_user,
     with_hot_users,
@@ -39,6 +40,7 @@ class Sums:
     ``trailing`` has ``trailing_sums`` of (n, excess_0, ...), with one excess per leading penalty.
     For personal genre effects it also has ``genre_sums``, which maps each genre that the user rated
     to (n, weight, excess_0, ...). A group without rows in a training set has a null n.
+    ``hot_users`` and ``hot_movies`` are those of the training rows, if they had to be found.
     """
 
     user_first: bool
@@ -48,6 +50,7 @@ class Sums:
     leading: Written
     trailing: Sized
     hot_users: HotKeys | None
+    hot_movies: HotKeys | None
 
     @property
     def most_genres(self) -> int:
@@ -55,7 +58,11 @@ class Sums:
         return self.leading.figures.get("most_genres") or 0
 
     def attach(
-        self, rows: DataFrame, trial: str = "0", hot_users: HotKeys | None = None
+        self,
+        rows: DataFrame,
+        trial: str = "0",
+        hot_users: HotKeys | None = None,
+        hot_movies: HotKeys | None = None,
     ) -> DataFrame:
         """Add the sums of training set number ``trial``: ``led``, ``trailed`` and any ``cells``."""
         tables = (self.trailing, self.leading) if self.user_first else (self.leading, self.trailing)
@@ -64,7 +71,7 @@ class Sums:
             cells = map_elements("genre_set", lambda g: f"genre_sums[{g}][trial]", self.most_genres)
             picked.append(f"{cells} AS cells")
         rows = rows.selectExpr("*", f"{trial} AS trial")
-        joined = lookup_movie_and_user(rows, *tables, hot_users)
+        joined = lookup_movie_and_user(rows, *tables, hot_users, hot_movies)
         kept = [column for column in joined.columns if not column.endswith("_sums")]
         return joined.selectExpr(*kept, *picked)
 
@@ -127,13 +134,16 @@ def gather_sums(
     means = [totals.figures[f"total_{s}"] / counts[s] if counts[s] else None for s in sets]
     leading = _centred(totals, means)
     residuals = [_residuals(s, penalties) for s in sets]
+    largest = f"greatest(0, {', '.join(f'n_{s}' for s in sets)})"
+    hot = None if can_broadcast(leading) else find_hot_keys(totals.frame, [leading_key], largest)
     if hot_users is not None:
-        rows = _with_movies_by_user(ratings, leading, hot_users, max(counts), only_for)
+        rows = _with_movies_by_user(ratings, leading, hot_users, hot, max(counts), only_for)
         trailing = _user_genre_sums(rows, training_sets, residuals)
     else:
-        rows = lookup(ratings, leading, [leading_key]) if penalties else ratings
+        rows = lookup(ratings, leading, [leading_key], hot=hot) if penalties else ratings
         trailing = _trailing_sums(rows, trailing_key, training_sets, residuals)
-    return Sums(user_first, penalties, counts, means, leading, Sized(trailing, None), hot_users)
+    hot_keys = (hot, None) if user_first else (hot_users, hot)
+    return Sums(user_first, penalties, counts, means, leading, Sized(trailing, None), *hot_keys)
 
 
 def shared_genre_parts(sums: Sums, ratings: DataFrame, recipes: Sequence[Recipe]) -> Sized:
@@ -143,7 +153,8 @@ def shared_genre_parts(sums: Sums, ratings: DataFrame, recipes: Sequence[Recipe]
     """
     scores = [sums.bias_score(recipe) for recipe in recipes]
     left = {f"left_{scores.index(score)}": f"sum(rating - ({score}))" for score in scores}
-    by_movie = sums.attach(ratings).groupBy("movie_id").agg(*named(n="count(*)", **left))
+    attached = sums.attach(ratings, hot_movies=sums.hot_movies)
+    by_movie = attached.groupBy("movie_id").agg(*named(n="count(*)", **left))
     bridge = sums.leading.frame.selectExpr(
         "movie_id", "size(genre_set) AS k", "explode(genre_set) AS genre"
     )
@@ -204,6 +215,7 @@ def _with_movies_by_user(
     ratings: DataFrame,
     movies: Sized,
     hot_users: HotKeys,
+    hot_movies: HotKeys | None,
     n_ratings: int,
     only_for: DataFrame | None,
 ) -> DataFrame:
@@ -221,10 +233,10 @@ def _with_movies_by_user(
         return lookup(rows, wanted, ["user_id"], "left_semi", hot_users)
 
     if hot_users:
-        return lookup(ratings, movies, ["movie_id"])
+        return lookup(ratings, movies, ["movie_id"], hot=hot_movies)
     if can_broadcast(movies):
         return lookup(by_user(ratings), movies, ["movie_id"])
-    return by_user(lookup(ratings, movies, ["movie_id"]))
+    return by_user(lookup(ratings, movies, ["movie_id"], hot=hot_movies))
 
 
 def _trailing_sums(

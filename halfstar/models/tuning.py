@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import array, named
 from halfstar.models.errors import recipe_errors
 from halfstar.models.recipes import Recipe, penalty_columns
-from halfstar.models.sums import FITTED, gather_sums, shared_genre_parts
+from halfstar.models.sums import FITTED, Sums, gather_sums, shared_genre_parts
 from halfstar.operators.skew import lookup, with_hot_users
 from halfstar.session import together
 
@@ -48,19 +48,32 @@ def score_trials(
     Each trial maps a value of the column ``label``, which marks its test rows, to the condition for
     its training rows. The result is that of :func:`score_recipes` for every value of ``label``.
     """
-    if any("genre" in recipe.effects for recipe in recipes):
-        raise ValueError("Shared genre effects must be scored one split at a time")
     passes = []
     for labels in itertools.batched(trials, SETS_PER_PASS):
-        sums = gather_sums(ratings, recipes, genres, [trials[each] for each in labels])
-        cases = " ".join(f"WHEN {each} THEN {index}" for index, each in enumerate(labels))
-        test = ratings.where(f"{label} IN ({', '.join(map(str, labels))})")
-        attached = sums.attach(test, f"CASE {label} {cases} END", sums.hot_users).where(FITTED)
+        some = {each: trials[each] for each in labels}
+        sums, attached = attach_trials(ratings, label, some, recipes, genres)
         errors = recipe_errors(sums, attached, dict(enumerate(recipes)), len(labels))
         passes.append(errors.selectExpr(f"{array(map(str, labels))}[trial] AS {label}", "*"))
     return functools.reduce(DataFrame.unionByName, passes).drop("trial")
 
 
+def attach_trials(
+    ratings: DataFrame,
+    label: str,
+    trials: Mapping[int, str],
+    recipes: Sequence[Recipe],
+    genres: DataFrame | None,
+) -> tuple[Sums, DataFrame]:
+    """The sums of a few trials, and the test rows of each with those of its own attached."""
+    if any("genre" in recipe.effects for recipe in recipes):
+        raise ValueError("Shared genre effects must be scored one split at a time")
+    sums = gather_sums(ratings, recipes, genres, list(trials.values()))
+    cases = " ".join(f"WHEN {each} THEN {index}" for index, each in enumerate(trials))
+    test = ratings.where(f"{label} IN ({', '.join(map(str, trials))})")
+    attached = sums.attach(test, f"CASE {label} {cases} END", sums.hot_users, sums.hot_movies)
+    return sums, attached.where(FITTED)
+
+
 def mark_best(scores: DataFrame) -> DataFrame:
     """Add ``is_best`` to a grid's scores. Ties go to the lowest penalties, last column first."""
     penalties = penalty_columns(scores.columns)

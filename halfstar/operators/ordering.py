@@ -2,7 +2,8 @@
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, named, number, struct
-from halfstar.sources.scratch import Written, materialize
+from halfstar.sources.scratch import Written, materialize, scratch_table
 
 HISTOGRAM_BINS = 1024
 # monotonically_increasing_id() keeps a row's index in its partition in this many low bits.
 INDEX_BITS = 33
+SLOT = "monotonically_increasing_id() AS slot"
 
 
 class _Span(NamedTuple):
@@ -37,21 +39,20 @@ def sort_across_partitions(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_positions(
-    frame: DataFrame, write: Callable[[DataFrame], Written] = materialize
-) -> Written:
-    """Write ``frame`` in its present order and return it with a ``position`` from 1, without gaps.
+def with_positions(frame: DataFrame) -> Written:
+    """Write ``frame`` in its present order and return it with a gapless ``position`` from 1."""
+    stored = materialize(frame.selectExpr("*", SLOT))
+    return replace(stored, frame=_slots_to_positions(stored.frame))
 
-    Each task numbers its own rows in a ``slot`` column that rises with the order. Reading adds the
-    sizes of all earlier partitions, which take one number per partition to know.
-    """
-    stored = write(frame.selectExpr("*", "monotonically_increasing_id() AS slot"))
-    part = f"CAST(shiftright(slot, {INDEX_BITS}) AS INT)"
-    sizes = dict(stored.frame.groupBy(F.expr(part)).count().collect())
-    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    offsets = array(map(number, itertools.accumulate(earlier, initial=0)))
-    position = f"{offsets}[{part}] + (slot & {2**INDEX_BITS - 1}) + 1 AS position"
-    return replace(stored, frame=stored.frame.selectExpr(*frame.columns, position))
+
+@contextmanager
+def positioned(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`with_positions`, but cached for one block, in which it also keeps its order."""
+    slotted = frame.selectExpr("*", SLOT).persist()
+    try:
+        yield _slots_to_positions(slotted)
+    finally:
+        slotted.unpersist()
 
 
 def values_at_ranks(
@@ -67,6 +68,7 @@ def values_at_ranks(
     ``ranks`` gets a group's row count and names the wanted places, from 1. All values must lie
     within ``bounds``; empty groups are left out. Nothing is sorted or shuffled: each scan takes a
     fixed-size histogram of the ranges that still hold a wanted place and narrows them to one bin.
+    Only the first two scans read the whole table; later ones read a copy of the values left.
     """
     values = frame.selectExpr(f"{group} AS grp", f"{value} AS value")
     histograms = _histograms(values, [_Span(each, *bounds, below=0) for each in groups])
@@ -75,7 +77,7 @@ def values_at_ranks(
     }
     found = {each: {} for each in wanted}
     while histograms:
-        narrower = set()
+        narrower = {}
         for span, cells in histograms.items():
             below = span.below
             for cell in cells:
@@ -85,8 +87,10 @@ def values_at_ranks(
                     elif rank == below + cell.n:
                         found[span.group][rank] = cell.high
                     else:
-                        narrower.add(_Span(span.group, cell.low, cell.high, below))
+                        narrower[_Span(span.group, cell.low, cell.high, below)] = cell.n
                 below += cell.n
+        if max(narrower.values(), default=0) > HISTOGRAM_BINS // 4:
+            values = scratch_table(_within(values, sorted(narrower)).select("grp", "value"))
         histograms = _histograms(values, sorted(narrower)) if narrower else {}
     return found
 
@@ -109,15 +113,30 @@ def exact_quantiles(
     return [low + (high - low) * fraction for low, high, fraction in ends]
 
 
-def _histograms(values: DataFrame, spans: Sequence[_Span]) -> dict[_Span, list[Row]]:
-    """For each of some disjoint spans, the count, least and greatest value of its filled bins."""
+def _slots_to_positions(slotted: DataFrame) -> DataFrame:
+    """Add the sizes of all earlier partitions to each task's own numbering of its rows."""
+    part = f"CAST(shiftright(slot, {INDEX_BITS}) AS INT)"
+    sizes = dict(slotted.groupBy(F.expr(part)).count().collect())
+    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    offsets = array(map(number, itertools.accumulate(earlier, initial=0)))
+    position = f"{offsets}[{part}] + (slot & {2**INDEX_BITS - 1}) + 1 AS position"
+    return slotted.selectExpr("* EXCEPT (slot)", position)
+
+
+def _within(values: DataFrame, spans: Sequence[_Span]) -> DataFrame:
+    """The values in some disjoint spans, with their ``span`` and its ``start`` and ``end``."""
     ranges = array(
         struct(span=index, of_group=span.group, start=number(span.low), end=number(span.high))
         for index, span in enumerate(spans)
     )
+    tried = values.selectExpr("*", f"inline({ranges})")
+    return tried.where("grp = of_group AND value >= start AND value <= end")
+
+
+def _histograms(values: DataFrame, spans: Sequence[_Span]) -> dict[_Span, list[Row]]:
+    """For each of some disjoint spans, the count, least and greatest value of its filled bins."""
     cells = (
-        values.selectExpr("*", f"inline({ranges})")
-        .where("grp = of_group AND value >= start AND value <= end")
+        _within(values, spans)
         .groupBy("span", *named(bin=f"floor((value - start) / (end - start) * {HISTOGRAM_BINS})"))
         .agg(*named(n="count(*)", low="min(value)", high="max(value)"))
         .collect()

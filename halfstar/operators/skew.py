@@ -37,13 +37,18 @@ class HotKeys:
     @property
     def n_pieces(self) -> str:
         """SQL for the number of pieces of a row's key."""
+        if not self:
+            return "1"
         buckets = ", ".join(str(hot) for hot in self.pieces)
         pieces = ", ".join(f"{hot}, {n}" for hot, n in self.pieces.items())
         return f"if({self.bucket} IN ({buckets}), map({pieces})[{self.bucket}], 1)"
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys that would fill more than half a shuffle partition on their own."""
+def find_hot_keys(frame: DataFrame, keys: Sequence[str], counts: str | None = None) -> HotKeys:
+    """Find the keys that would fill more than half a shuffle partition on their own.
+
+    ``frame`` is either the rows, or a table in which ``counts`` says how many rows each key has.
+    """
     partitions = shuffle_partitions(frame.sparkSession)
     types = dict(frame.dtypes)
     # The casts give a key the same bucket in a table that stores it in another width.
@@ -51,9 +56,9 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
         partitions * BUCKETS_PER_PARTITION, *(f"try_cast({key} AS {types[key]})" for key in keys)
     )
     loads = (
-        frame.selectExpr(f"{key_bucket} AS bucket", "spark_partition_id() AS origin")
+        frame.select(*named(bucket=key_bucket, origin="spark_partition_id()", n=counts or "1"))
         .groupBy("bucket")
-        .agg(*named(n="count(*)", n_origins="max(origin) - min(origin) + 1"))
+        .agg(*named(n="coalesce(sum(n), 0)", n_origins="max(origin) - min(origin) + 1"))
         .collect()
     )
     partition_rows = sum(load.n for load in loads) / partitions
@@ -63,7 +68,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(
         bucket=key_bucket,
         pieces={load.bucket: math.ceil(load.n / piece_rows) for load in hot},
-        clumped=any(load.n / load.n_origins > overfull for load in hot),
+        clumped=not counts and any(load.n / load.n_origins > overfull for load in hot),
     )
 
 
@@ -87,19 +92,20 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     hot: HotKeys | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a table that has few rows per key.
 
     A table that was measured and found small is broadcast. Any other is joined by a shuffle in
     which the rows of a hot key are salted over several tasks, each with its own copy of the key's
     table rows. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` if the
-    hot keys of ``rows`` are already known.
+    hot keys of ``rows`` are already known, or ``like``, a cheaper table with the same keys.
     """
     frame = table.frame if isinstance(table, Sized) else table
     if can_broadcast(table):
         return rows.join(F.broadcast(frame), list(keys), how)
     if hot is None:
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows if like is None else like, keys)
     # Ratings compress so well that Spark's own estimate would broadcast millions of them.
     if not hot:
         return rows.join(frame.hint("merge"), list(keys), how)
@@ -113,11 +119,16 @@ def lookup(
 
 
 def lookup_movie_and_user(
-    rows: DataFrame, movies: Sized, users: Sized, hot_users: HotKeys | None = None
+    rows: DataFrame,
+    movies: Sized,
+    users: Sized,
+    hot_users: HotKeys | None = None,
+    hot_movies: HotKeys | None = None,
 ) -> DataFrame:
     """Left-join a table of movies and a table of users, in the order that shuffles fewest bytes."""
     if hot_users is None and not can_broadcast(users):
         hot_users = find_hot_keys(rows, ["user_id"])
     if can_broadcast(movies):
         return lookup(lookup(rows, users, ["user_id"], hot=hot_users), movies, ["movie_id"])
-    return lookup(lookup(rows, movies, ["movie_id"]), users, ["user_id"], hot=hot_users)
+    with_movies = lookup(rows, movies, ["movie_id"], hot=hot_movies)
+    return lookup(with_movies, users, ["user_id"], hot=hot_users)

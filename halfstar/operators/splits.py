@@ -10,7 +10,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from halfstar.functions.sql import named, number
+from halfstar.functions.sql import array, named, number, struct
 from halfstar.functions.stars import HIGHEST, LOWEST
 from halfstar.operators.ordering import (
     exact_quantiles,
@@ -19,9 +19,9 @@ from halfstar.operators.ordering import (
     with_positions,
 )
 from halfstar.operators.sampling import RANDOM_KEY_BOUNDS, number_copies, random_key
-from halfstar.operators.skew import lookup_movie_and_user, with_hot_users
+from halfstar.operators.skew import can_broadcast, lookup_movie_and_user, with_hot_users
 from halfstar.session import together
-from halfstar.sources.scratch import Sized, materialize, scratch_table
+from halfstar.sources.scratch import WORD_BYTES, Sized, materialize, scratch_table
 
 HOLDOUT_SHARE = 0.1
 N_FOLDS = 5
@@ -51,18 +51,11 @@ def three_way_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int
     """Add ``drawn_first``, ``drawn_second`` and ``split``: validation, then test from the rest."""
     identity = [*ratings.columns, "copy"]
     first = mark_testable(_first_draw(ratings, share, seed), "drawn", "drawn")
-    first = scratch_table(first.selectExpr(*identity, "drawn AS drawn_first", "testable"))
-    rest = first.where("NOT testable").drop("testable")
-    second = _draw(rest, _strata(rest), random_key(identity, "test", seed), share)
-    kept = [*ratings.columns, "drawn_first"]
-    validation = first.where("testable").selectExpr(
-        *kept, "false AS drawn_second", "'validation' AS split"
-    )
-    return (
-        mark_testable(second, "drawn", "drawn")
-        .selectExpr(*kept, "drawn AS drawn_second", "if(testable, 'test', 'train') AS split")
-        .unionByName(validation)
-    )
+    first = scratch_table(first.selectExpr(*identity, "drawn AS drawn_first", "testable AS out"))
+    cuts, key = _strata(first.where("NOT out")), random_key(identity, "test", seed)
+    second = mark_testable(_draw(first, cuts, key, share, "NOT out"), "drawn", "drawn", "NOT out")
+    split = "CASE WHEN out THEN 'validation' WHEN testable THEN 'test' ELSE 'train' END AS split"
+    return second.selectExpr(*ratings.columns, "drawn_first", "drawn AS drawn_second", split)
 
 
 def repair_holdout(train: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -85,29 +78,40 @@ def mark_known(rows: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def by_split(rows: DataFrame, *names: str) -> dict[str, DataFrame]:
-    """The rows of each named ``split`` as a table of their own."""
-    return {name: rows.where(f"split = '{name}'") for name in names}
-
-
-def mark_testable(rows: DataFrame, part: str, candidate: str = "true") -> DataFrame:
+def mark_testable(
+    rows: DataFrame, part: str, candidate: str = "true", among: str = "true"
+) -> DataFrame:
     """Add ``testable``: whether a candidate's user and movie both occur outside its own ``part``.
 
-    Only the users and movies that are confined to one part are looked up. They are the rarely
-    seen ones, and rows that are not candidates bypass the joins.
+    Only rows that meet ``among`` count as occurrences. One scan finds the users and movies that are
+    confined to one part; they are the rarely seen ones, and only they are looked up.
     """
-    is_confined = named(confined=f"min({part}) = max({part}) AND bool_and({candidate})")
-    users, movies = (
-        rows.groupBy(key).agg(*is_confined).where("confined").selectExpr(key, f"true AS {flag}")
-        for key, flag in [("user_id", "lone_user"), ("movie_id", "lone_movie")]
-    )
-    lone_users, lone_movies = together(
-        rows.sparkSession, lambda: materialize(users), lambda: materialize(movies)
+    both = array([struct(is_user=True, id="user_id"), struct(is_user=False, id="movie_id")])
+    confined = materialize(
+        rows.where(among)
+        .selectExpr(f"{part} AS part", f"{candidate} AS candidate", f"inline({both})")
+        .groupBy("is_user", "id")
+        .agg(*named(confined="min(part) = max(part) AND bool_and(candidate)"))
+        .where("confined"),
+        user="count_if(is_user)",
+        movie="count_if(NOT is_user)",
     )
-    judged = lookup_movie_and_user(rows.where(candidate), lone_movies, lone_users).selectExpr(
-        *rows.columns, "lone_user IS NULL AND lone_movie IS NULL AS testable"
-    )
-    return judged.unionByName(rows.where(f"NOT ({candidate})").selectExpr("*", "false AS testable"))
+
+    def lone(entity: str) -> Sized:
+        ids = confined.frame.where(f"is_user = {entity == 'user'}")
+        flagged = ids.selectExpr(f"id AS {entity}_id", f"confined AS lone_{entity}")
+        return Sized(flagged, 3 * WORD_BYTES * confined.figures[entity])
+
+    def judged(some: DataFrame) -> DataFrame:
+        testable = f"({candidate}) AND lone_user IS NULL AND lone_movie IS NULL AS testable"
+        joined = lookup_movie_and_user(some, lone("movie"), lone("user"))
+        return joined.selectExpr(*rows.columns, testable)
+
+    if can_broadcast(lone("movie")) and can_broadcast(lone("user")):
+        return judged(rows)
+    # Rows that are not candidates are read again rather than shuffled.
+    others = rows.where(f"NOT ({candidate})").selectExpr("*", "false AS testable")
+    return judged(rows.where(candidate)).unionByName(others)
 
 
 def random_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = 1) -> DataFrame:
@@ -165,13 +169,15 @@ def _strata(ratings: DataFrame) -> list[float]:
     return sorted(set(exact_quantiles(ratings, "rating", (LOWEST, HIGHEST), STRATUM_CUTS)))[1:-1]
 
 
-def _draw(rows: DataFrame, cuts: Sequence[float], key: str, share: float) -> DataFrame:
-    """Add ``stratum`` and ``drawn``, which marks the rows with the lowest keys in each stratum."""
+def _draw(
+    rows: DataFrame, cuts: Sequence[float], key: str, share: float, among: str = "true"
+) -> DataFrame:
+    """Add ``stratum`` and ``drawn``, which marks each stratum's lowest keys ``among`` some rows."""
     exact_share = Fraction(str(share))
     stratified = rows.selectExpr("*", f"{_interval_number('rating', cuts)} AS stratum")
     strata = range(1, len(cuts) + 2)
     keys = values_at_ranks(
-        stratified,
+        stratified.where(among),
         key,
         RANDOM_KEY_BOUNDS,
         lambda n_rows: [math.ceil(n_rows * exact_share)],
@@ -179,7 +185,8 @@ def _draw(rows: DataFrame, cuts: Sequence[float], key: str, share: float) -> Dat
         groups=strata,
     )
     limits = ", ".join(number(max(keys.get(each, {}).values(), default=-1)) for each in strata)
-    return stratified.selectExpr("*", f"{key} <= element_at(array({limits}), stratum) AS drawn")
+    drawn = f"({among}) AND {key} <= element_at(array({limits}), stratum) AS drawn"
+    return stratified.selectExpr("*", drawn)
 
 
 def _interval_number(value: str, ends: Sequence[float]) -> str:

@@ -6,26 +6,43 @@ from halfstar.functions.sql import array, number
 from halfstar.functions.stars import clamp
 from halfstar.models import calendar, cross_validation, tuning
 from halfstar.models.bias import fit
-from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES, TARGET_RMSE
+from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES, TARGET_RMSE, Penalties
 from halfstar.operators import metrics, profiles, splits
 from halfstar.operators.metrics import SQUARED_ERROR
 from halfstar.operators.skew import lookup, with_hot_users
-from halfstar.plans.inputs import fit_history, genres, held_out, history, tested
+from halfstar.plans.inputs import (
+    chosen_recipe,
+    development,
+    fit_history,
+    genres,
+    held_out,
+    history,
+    split_rows,
+    tested,
+)
 from halfstar.sources.scratch import materialize
 
 
-def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_rmse(
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Penalties = None,
+    choice_dir: str | None = None,
+    split_dir: str | None = None,
+) -> DataFrame:
     """Score the final model on the repaired held-out set, and compare it with the target.
 
     Held-out ratings of unseen users and movies join the training rows instead of being skipped.
+    ``choice_dir`` is where ``cv_best_parameters`` stored the penalties to use. With a ``split_dir``
+    the held-out set is that split's validation rows.
     """
-    ratings = history(spark, data_dir)
-    candidates = materialize(
-        splits.mark_known(held_out(spark, data_dir), ratings), n_known="count(if(known, 1, NULL))"
-    )
+    ratings = development(spark, data_dir, split_dir)
+    rows = split_rows(spark, split_dir, "validation") if split_dir else held_out(spark, data_dir)
+    recipe = chosen_recipe(spark, penalties, choice_dir)
+    candidates = materialize(splits.mark_known(rows, ratings), n_known="count_if(known)")
     train = ratings.unionByName(candidates.frame.where("NOT known").drop("known"))
     validation, labels = candidates.frame.where("known"), genres(spark, data_dir)
-    model, hot_users = with_hot_users(lambda: fit(train, FINAL, labels, validation), validation)
+    model, hot_users = with_hot_users(lambda: fit(train, recipe, labels, validation), validation)
     return metrics.rmse(model.predict(validation, hot_users=hot_users)).selectExpr(
         f"{number(model.n_ratings)} AS n_fitted",
         f"{number(candidates.rows - candidates.figures['n_known'])} AS n_returned",

@@ -1,24 +1,49 @@
 """The inputs that most jobs share."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import BiasModel, fit, fit_and_predict
-from halfstar.models.recipes import FINAL, Recipe
+from halfstar.models.cross_validation import load_choice
+from halfstar.models.recipes import FINAL, Penalties, Recipe
 from halfstar.models.store import load_or_fit
 from halfstar.operators.catalogue import movie_genres
-from halfstar.sources.tables import read_table, usable_ratings
+from halfstar.sources.tables import RATING_COLUMNS, read_table, usable_ratings
+from halfstar.sources.versions import require_version
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable ratings that models are fitted on."""
+def history(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
+    """The usable ratings that models are fitted on, or the ``train`` rows of a stored split."""
+    if split_dir:
+        return split_rows(spark, split_dir, "train")
     return usable_ratings(spark, data_dir, "ratings")
 
 
-def held_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable ratings that models are tested on."""
+def held_out(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
+    """The usable ratings that models are tested on, or the ``test`` rows of a stored split."""
+    if split_dir:
+        return split_rows(spark, split_dir, "test")
     return usable_ratings(spark, data_dir, "eval_ratings")
 
 
+def development(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
+    """What a final model may learn from: the history, or a split without its validation rows."""
+    return split_rows(spark, split_dir, "train", "test") if split_dir else history(spark, data_dir)
+
+
+def chosen_recipe(spark: SparkSession, penalties: Penalties, choice_dir: str | None) -> Recipe:
+    """The final recipe, or the winner stored in ``choice_dir``, with any ``penalties`` changed."""
+    recipe = load_choice(spark, choice_dir).recipe if choice_dir else FINAL
+    return recipe.with_penalties(penalties)
+
+
+def split_rows(spark: SparkSession, split_dir: str, *names: str) -> DataFrame:
+    """The ratings in some parts of what the job ``three_way_split`` wrote to ``split_dir``."""
+    version = require_version(spark, split_dir)
+    return functools.reduce(DataFrame.union, map(version.read, names)).select(*RATING_COLUMNS)
+
+
 def genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed movie's genres."""
     return movie_genres(read_table(spark, data_dir, "movies"))
@@ -35,10 +60,13 @@ def stored_model(spark: SparkSession, data_dir: str, output_dir: str) -> BiasMod
     return load_or_fit(spark, f"{output_dir}/model", lambda: fit_history(spark, data_dir))
 
 
-def predict_held_out(spark: SparkSession, data_dir: str, recipe: Recipe = FINAL) -> DataFrame:
+def predict_held_out(
+    spark: SparkSession, data_dir: str, recipe: Recipe = FINAL, split_dir: str | None = None
+) -> DataFrame:
     """Every held-out rating with its prediction, which is null for an unseen user or movie."""
     labels = genres(spark, data_dir) if recipe.uses_genres else None
-    return fit_and_predict(history(spark, data_dir), held_out(spark, data_dir), recipe, labels)
+    train, test = history(spark, data_dir, split_dir), held_out(spark, data_dir, split_dir)
+    return fit_and_predict(train, test, recipe, labels)
 
 
 def tested(spark: SparkSession, data_dir: str, recipe: Recipe = FINAL) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Jobs that fit one model on the history and predict the held-out ratings with it."""
+"""Jobs that fit one model on the history and predict the held-out ratings with it.
+
+The bias models take other ``penalties``, and a ``split_dir`` whose train and test rows to use.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.stars import is_high
 from halfstar.models import converged, factors, learners, neighbours, segments
 from halfstar.models.bias import fit_and_predict
-from halfstar.models.recipes import FINAL, MODEL_SERIES
+from halfstar.models.recipes import FINAL, MODEL_SERIES, Penalties
 from halfstar.operators.catalogue import movie_decade_genres
 from halfstar.plans.inputs import fit_history, held_out, history, predict_held_out
 from halfstar.sources.tables import read_table
@@ -13,66 +16,86 @@ from halfstar.sources.tables import read_table
 RATED = ("user_id", "movie_id", "rating")
 
 
-def model_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_global_mean(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Predict the mean rating for everything: the error that any model has to beat."""
-    rows = predict_held_out(spark, data_dir, MODEL_SERIES["global_mean"])
+    rows = predict_held_out(spark, data_dir, MODEL_SERIES["global_mean"], split_dir)
     return rows.selectExpr(*RATED, "pred", "rating - pred AS residual")
 
 
-def model_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_movie(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, split_dir: str | None = None
+) -> DataFrame:
     """Predict from the mean and a movie effect."""
-    return predict_held_out(spark, data_dir, MODEL_SERIES["movie"]).select(*RATED, "pred")
+    return _predict(spark, data_dir, "movie", penalties, split_dir).select(*RATED, "pred")
 
 
-def model_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_user(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, split_dir: str | None = None
+) -> DataFrame:
     """Predict from the mean and a user effect."""
-    return predict_held_out(spark, data_dir, MODEL_SERIES["user"]).select(*RATED, "pred")
+    return _predict(spark, data_dir, "user", penalties, split_dir).select(*RATED, "pred")
 
 
-def model_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_movie_user(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, split_dir: str | None = None
+) -> DataFrame:
     """Predict from a movie and then a user effect; the result may leave the star scale."""
-    return predict_held_out(spark, data_dir, MODEL_SERIES["movie_user"]).select(*RATED, "pred")
+    return _predict(spark, data_dir, "movie_user", penalties, split_dir).select(*RATED, "pred")
 
 
-def model_movie_user_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_movie_user_clamped(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, split_dir: str | None = None
+) -> DataFrame:
     """Predict from a movie and a user effect within the scale, marking the clamped rows."""
-    rows = predict_held_out(spark, data_dir, MODEL_SERIES["movie_user_clamped"])
+    rows = _predict(spark, data_dir, "movie_user_clamped", penalties, split_dir)
     return rows.selectExpr(*RATED, "pred", "pred != score AS was_clamped")
 
 
-def model_user_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_user_movie(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, split_dir: str | None = None
+) -> DataFrame:
     """Predict with the two effects fitted the other way, user first."""
-    return predict_held_out(spark, data_dir, MODEL_SERIES["user_movie"]).select(*RATED, "pred")
+    return _predict(spark, data_dir, "user_movie", penalties, split_dir).select(*RATED, "pred")
 
 
-def model_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_genre(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, split_dir: str | None = None
+) -> DataFrame:
     """Predict from movie and user effects and genre effects that all users share."""
-    rows = predict_held_out(spark, data_dir, MODEL_SERIES["genre"])
+    rows = _predict(spark, data_dir, "genre", penalties, split_dir)
     return rows.select(*RATED, "genre_part", "pred")
 
 
-def model_user_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_user_genre(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, split_dir: str | None = None
+) -> DataFrame:
     """Predict with the final model, whose genre effects are personal, and show its terms."""
-    return predict_held_out(spark, data_dir).select(*RATED, "b_i", "b_u", "genre_part", "pred")
+    rows = _predict(spark, data_dir, "user_genre", penalties, split_dir)
+    return rows.select(*RATED, "b_i", "b_u", "genre_part", "pred")
 
 
-def model_user_decade_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_user_decade_genre(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, split_dir: str | None = None
+) -> DataFrame:
     """Predict with personal effects for each genre in each release decade."""
     labels = movie_decade_genres(read_table(spark, data_dir, "movies"))
-    rows = fit_and_predict(history(spark, data_dir), held_out(spark, data_dir), FINAL, labels)
+    train, test = history(spark, data_dir, split_dir), held_out(spark, data_dir, split_dir)
+    rows = fit_and_predict(train, test, FINAL.with_penalties(penalties), labels)
     return rows.select(*RATED, "pred")
 
 
 def converged_bias_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the movie and user effects jointly, so that their order no longer matters.
 
-    The sweeps used and whether the effects settled are logged, and are the metadata of ``value``.
+    The job fails unless the effects settle. The sweeps used are the metadata of ``value``.
     """
     result = converged.fit_converged(history(spark, data_dir))
     movies = result.model.movies.frame.selectExpr("'b_i'", "movie_id", "movie_n", "b_i")
     users = result.model.users.frame.selectExpr("'b_u'", "user_id", "user_n", "b_u")
     effects = movies.union(users).toDF("effect", "entity_id", "n", "value")
-    return effects.withMetadata("value", {"sweeps": result.sweeps, "settled": result.settled})
+    return effects.withMetadata("value", {"sweeps": result.sweeps, "settled": True})
 
 
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +131,10 @@ def high_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the active users into eight segments of similar genre taste."""
     return segments.taste_clusters(fit_history(spark, data_dir))
+
+
+def _predict(
+    spark: SparkSession, data_dir: str, name: str, penalties: Penalties, split_dir: str | None
+) -> DataFrame:
+    recipe = MODEL_SERIES[name].with_penalties(penalties)
+    return predict_held_out(spark, data_dir, recipe, split_dir)

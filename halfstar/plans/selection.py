@@ -1,4 +1,8 @@
-"""Jobs that choose penalties, on the held-out ratings or by cross-validation."""
+"""Jobs that choose penalties, on the held-out ratings or by cross-validation.
+
+A ``grid`` replaces the penalties that are tried, and a ``split_dir`` names a stored three-way split
+to work on. Its validation rows are never touched here.
+"""
 
 from collections.abc import Sequence
 
@@ -6,40 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import array, number, struct
 from halfstar.models import cross_validation, search, tuning
-from halfstar.models.recipes import FINAL, FINAL_GRID, Recipe, penalty_grid
+from halfstar.models.recipes import FINAL, FINAL_GRID, Grid, Recipe, penalty_grid, with_ranges
 from halfstar.operators import splits
-from halfstar.plans.inputs import genres, held_out, history
+from halfstar.plans.inputs import development, genres, held_out, history
 from halfstar.sources.scratch import scratch_folder, scratch_table
 
 
-def tune_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_movie(
+    spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
+) -> DataFrame:
     """Score the movie model with every whole penalty from 0 to 10."""
-    return _tune(spark, data_dir, penalty_grid(movie=range(11), clamped=False))
+    recipes = penalty_grid(movie=range(11), clamped=False)
+    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
 
 
-def tune_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_user(
+    spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
+) -> DataFrame:
     """Score the user model with every whole penalty from 0 to 20."""
-    return _tune(spark, data_dir, penalty_grid(user=range(21), clamped=False))
+    recipes = penalty_grid(user=range(21), clamped=False)
+    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
 
 
-def tune_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_movie_user(
+    spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
+) -> DataFrame:
     """Score the movie-then-user model with 25 pairs of penalties."""
-    return _tune(spark, data_dir, penalty_grid(movie=range(3, 8), user=range(3, 8)))
+    recipes = penalty_grid(movie=range(3, 8), user=range(3, 8))
+    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
 
 
-def tune_user_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_user_movie(
+    spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
+) -> DataFrame:
     """Score the user-then-movie model with 40 pairs of penalties."""
-    return _tune(spark, data_dir, penalty_grid(user=range(1, 29, 3), movie=range(1, 5)))
+    recipes = penalty_grid(user=range(1, 29, 3), movie=range(1, 5))
+    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
 
 
-def tune_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_genre(
+    spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
+) -> DataFrame:
     """Score the model with shared genre effects with 27 settings."""
-    return _tune(spark, data_dir, penalty_grid(movie=[3, 5, 7], user=[3, 5, 7], genre=[3, 5, 7]))
+    recipes = penalty_grid(movie=[3, 5, 7], user=[3, 5, 7], genre=[3, 5, 7])
+    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
 
 
-def tune_user_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_user_genre(
+    spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
+) -> DataFrame:
     """Score the final model with 27 settings."""
-    return _tune(spark, data_dir, FINAL_GRID)
+    return _tune(spark, data_dir, with_ranges(FINAL_GRID, grid), split_dir)
 
 
 def penalty_local_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,21 +79,31 @@ def penalty_local_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_folds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    grid: Grid = None,
+    split_dir: str | None = None,
 ) -> DataFrame:
     """Score the final model's 27 settings on each of five random folds; a rerun resumes."""
-    ratings, labels = history(spark, data_dir), genres(spark, data_dir)
-    output_dir = output_dir or scratch_folder(spark)
-    return cross_validation.cross_validate(ratings, labels, output_dir, seed=seed)
+    ratings, labels = development(spark, data_dir, split_dir), genres(spark, data_dir)
+    output_dir, recipes = output_dir or scratch_folder(spark), with_ranges(FINAL_GRID, grid)
+    return cross_validation.cross_validate(ratings, labels, output_dir, recipes, seed=seed)
 
 
 def cv_best_parameters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    grid: Grid = None,
+    split_dir: str | None = None,
 ) -> DataFrame:
     """Average the five folds' errors per setting, and store the best for the final fit."""
-    ratings, labels = history(spark, data_dir), genres(spark, data_dir)
-    output_dir = output_dir or scratch_folder(spark)
-    return cross_validation.choose_penalties(ratings, labels, output_dir, seed=seed).scores
+    ratings, labels = development(spark, data_dir, split_dir), genres(spark, data_dir)
+    output_dir, recipes = output_dir or scratch_folder(spark), with_ranges(FINAL_GRID, grid)
+    return cross_validation.choose_penalties(ratings, labels, output_dir, recipes, seed=seed).scores
 
 
 def cross_validate_time_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +115,9 @@ def cross_validate_time_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("setting")
 
 
-def _tune(spark: SparkSession, data_dir: str, recipes: Sequence[Recipe]) -> DataFrame:
-    train, test = history(spark, data_dir), held_out(spark, data_dir)
+def _tune(
+    spark: SparkSession, data_dir: str, recipes: Sequence[Recipe], split_dir: str | None
+) -> DataFrame:
+    train, test = history(spark, data_dir, split_dir), held_out(spark, data_dir, split_dir)
     labels = genres(spark, data_dir) if recipes[0].uses_genres else None
     return tuning.mark_best(tuning.score_recipes(train, test, recipes, labels).drop("setting"))

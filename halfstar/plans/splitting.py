@@ -1,7 +1,5 @@
 """Jobs that sample the ratings, split them for testing and put them back together."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.stars import unusable
@@ -9,7 +7,8 @@ from halfstar.operators import ordering, sampling, splits
 from halfstar.operators.catalogue import with_movie_details
 from halfstar.operators.skew import lookup
 from halfstar.plans.inputs import held_out, history
-from halfstar.sources.scratch import materialize
+from halfstar.session import together
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 from halfstar.sources.versions import new_version, publish
 
@@ -43,26 +42,27 @@ def prepare_development_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1
 ) -> DataFrame:
     """Write ``development`` and ``validation`` with movie details, and the ``unusable`` ratings."""
-    rows = splits.development_validation(history(spark, data_dir), seed=seed)
-    rows = with_movie_details(rows, read_table(spark, data_dir, "movies"))
-    rows = rows.select(*RATING_COLUMNS, "title", "genres", "drawn", "split")
-    version = publish(
-        spark,
-        output_dir,
-        **splits.by_split(rows, "development", "validation"),
-        unusable=read_table(spark, data_dir, "ratings").where(unusable()),
-    )
-    return version.read("development").unionByName(version.read("validation"))
+    with scratch_scope(spark), new_version(spark, output_dir) as version:
+
+        def write_splits() -> None:
+            rows = splits.development_validation(history(spark, data_dir), seed=seed)
+            rows = with_movie_details(rows, read_table(spark, data_dir, "movies"))
+            rows = rows.select(*RATING_COLUMNS, "title", "genres", "drawn", "split")
+            version.write_parts("ratings", rows, "split", ["development", "validation"])
+
+        set_aside = read_table(spark, data_dir, "ratings").where(unusable())
+        together(spark, write_splits, lambda: version.write(unusable=set_aside))
+    return version.read("ratings")
 
 
 def three_way_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1
 ) -> DataFrame:
     """Write ``train``, ``test`` and ``validation``; train holds every user and every movie."""
-    rows = splits.three_way_split(history(spark, data_dir), seed=seed)
-    tables = splits.by_split(rows, "train", "test", "validation")
-    version = publish(spark, output_dir, **tables)
-    return functools.reduce(DataFrame.unionByName, map(version.read, tables))
+    with scratch_scope(spark), new_version(spark, output_dir) as version:
+        rows = splits.three_way_split(history(spark, data_dir), seed=seed)
+        version.write_parts("ratings", rows, "split", ["train", "test", "validation"])
+    return version.read("ratings")
 
 
 def rejoin_sorted_ratings(
@@ -72,7 +72,6 @@ def rejoin_sorted_ratings(
     rows = read_table(spark, data_dir, "ratings")
     rows = rows.unionByName(read_table(spark, data_dir, "eval_ratings"))
     ordered = ordering.sort_across_partitions(rows, ["user_id", "movie_id", "ts", "rating"])
-    with new_version(spark, output_dir) as version:
-        write = functools.partial(version.write_measured, "ratings")
-        placed = ordering.with_positions(ordered, write)
-    return placed.frame.select("position", *RATING_COLUMNS)
+    with ordering.positioned(ordered) as placed:
+        version = publish(spark, output_dir, ratings=placed.select("position", *RATING_COLUMNS))
+    return version.read("ratings")

@@ -66,7 +66,7 @@ def archive_to_validation_score(
 
     def split(version: Version) -> None:
         rows = splits.development_validation(loaded.read("ratings"), seed=seed)
-        version.write(**splits.by_split(rows, "development", "validation"))
+        version.write_parts("ratings", rows, "split", ["development", "validation"])
 
     divided = run_once(spark, f"{output_dir}/split", split)
     development = divided.read("development")

@@ -1,5 +1,6 @@
 """Starting a session, reading its settings and running independent jobs side by side."""
 
+import contextvars
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -53,10 +54,11 @@ def partitions_for_groups(spark: SparkSession, n_groups: int) -> int:
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 
-    The actions keep the caller's job group and tags, so cancelling the caller cancels them.
+    The actions keep the caller's context, job group and tags, so cancelling it cancels them.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.sql import named
-from halfstar.sources import folders
 from halfstar.sources.tables import BYTES_PER_BATCH, RATING_COLUMNS
 
 RATING_FILES = "ratings*"
 MOVIE_FILES = "movies*"
+# How Spark names the folder of a file that is delivered in parts, and how it spells an empty name.
+PARTS_FOLDER = "file_name="
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 # The line format. Fields may have outer spaces; an empty or NA rating or time means null.
 SEPARATOR = "::"
@@ -38,14 +40,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A large file may also be delivered in parts, inside a folder called ``file_name=<its name>``.
     """
-    return _lines(spark, spark.read, path)
+    return _lines(spark.read, path)
 
 
 def stream_lines(
     spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that arrive in a folder."""
-    return _lines(spark, spark.readStream.option("maxBytesPerTrigger", bytes_per_batch), path)
+    return _lines(spark.readStream.option("maxBytesPerTrigger", bytes_per_batch), path)
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
@@ -108,9 +110,15 @@ def read_archive(spark: SparkSession, archive_dir: str) -> Archive:
     )
 
 
-def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    if folders.has_match(spark, f"{path}/file_name=*"):
-        schema, file_name = "value STRING, file_name STRING", "coalesce(file_name, '')"
-    else:
-        schema, file_name = "value STRING", "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return reader.schema(schema).text(path).selectExpr(f"{file_name} AS file_name", "value AS line")
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The name comes from each file's own path, so whole files and parts may arrive mixed."""
+
+    def decoded(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    escaped = f"replace(substr({folder}, {len(PARTS_FOLDER) + 1}), '{EMPTY_NAME}', '')"
+    of_parts, of_file = decoded(decoded(escaped)), decoded("_metadata.file_name")
+    file_name = f"if(startswith({folder}, '{PARTS_FOLDER}'), {of_parts}, {of_file}) AS file_name"
+    lines = reader.schema("value STRING").text(path, recursiveFileLookup=True)
+    return lines.selectExpr(file_name, "value AS line")

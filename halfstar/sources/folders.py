@@ -10,31 +10,26 @@ from pyspark.sql import SparkSession
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system spelt out, so that it means the same on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob pattern, greatest first. Each is fetched only when asked for."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     for entry in reversed(file_system.globStatus(location) or []):
         yield entry.getPath().getName()
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    return any(names_descending(spark, pattern))
-
-
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The note stored at ``path``, or None if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -46,7 +41,7 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store a new note. It is renamed into place, so readers see all of it or nothing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
@@ -57,6 +52,7 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
         raise FileExistsError(f"Another writer has already stored {path}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's objects for the file system of a path and for the path itself."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,6 +9,9 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,9 +27,14 @@ from pyspark.sql.types import (
 )
 
 from halfstar.functions.sql import named
+from halfstar.sources.folders import locate
 
 WORD_BYTES = 8
 
+# The scratch tables that this process has written. Nothing else is ever removed.
+_own_tables: set[str] = set()
+_stage_tables: ContextVar[list[str]] = ContextVar("stage_tables")
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -42,6 +50,7 @@ class Written(Sized):
 
     rows: int
     figures: dict[str, Any]
+    path: str
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -54,29 +63,57 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/halfstar-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back."""
-    frame.write.parquet(path)
+def write_table(frame: DataFrame, path: str, *by: str) -> DataFrame:
+    """Write a new Parquet table, partitioned ``by`` any last columns, and read it back."""
+    frame.write.parquet(path, partitionBy=list(by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_measured(frame: DataFrame, path: str, **figures: str) -> Written:
+def write_measured(frame: DataFrame, path: str, *by: str, **figures: str) -> Written:
     """Write a new Parquet table, taking its size and the given aggregates in the same pass."""
     observation = Observation()
     measures = named(_rows="count(*)", _bytes=_total_bytes(frame), **figures)
-    stored = write_table(frame.observe(observation, *measures), path)
+    stored = write_table(frame.observe(observation, *measures), path, *by)
     observed = observation.get
-    return Written(stored, observed.pop("_bytes"), observed.pop("_rows"), observed)
+    return Written(stored, observed.pop("_bytes"), observed.pop("_rows"), observed, path)
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table."""
-    return write_table(frame, scratch_folder(frame.sparkSession))
+    return write_table(frame, _new_table(frame.sparkSession))
 
 
 def materialize(frame: DataFrame, **figures: str) -> Written:
     """Compute ``frame`` once into a scratch table, and measure it."""
-    return write_measured(frame, scratch_folder(frame.sparkSession), **figures)
+    return write_measured(frame, _new_table(frame.sparkSession), **figures)
+
+
+def release(*tables: Written) -> None:
+    """Remove tables made by :func:`materialize` that no plan will read again."""
+    for table in tables:
+        _remove_own(table.frame.sparkSession, table.path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[Written], Written]]:
+    """Remove the scratch tables made in a block when it ends.
+
+    The block gets a function with which to keep those of them that hold its result.
+    """
+    outer, made = _stage_tables.get([]), []
+
+    def keep(table: Written) -> Written:
+        made.remove(table.path)
+        outer.append(table.path)
+        return table
+
+    token = _stage_tables.set(made)
+    try:
+        yield keep
+    finally:
+        _stage_tables.reset(token)
+        for path in made:
+            _remove_own(spark, path)
 
 
 def measure(frame: DataFrame) -> Sized:
@@ -84,6 +121,20 @@ def measure(frame: DataFrame) -> Sized:
     return Sized(frame, frame.selectExpr(_total_bytes(frame)).collect()[0][0])
 
 
+def _new_table(spark: SparkSession) -> str:
+    path = scratch_folder(spark)
+    _own_tables.add(path)
+    _stage_tables.get([]).append(path)
+    return path
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    if path in _own_tables:
+        _own_tables.remove(path)
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
 def _total_bytes(frame: DataFrame) -> str:
     fields = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
     return f"coalesce(sum({WORD_BYTES} + {fields}), 0)"

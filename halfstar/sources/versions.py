@@ -6,18 +6,26 @@ Old versions are never removed here. One job at a time may write to a path.
 """
 
 import functools
-import hashlib
 import json
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.session import together
 from halfstar.sources import folders
-from halfstar.sources.scratch import Written, scratch_folder, write_measured, write_table
+from halfstar.sources.scratch import (
+    Written,
+    scratch_folder,
+    scratch_scope,
+    write_measured,
+    write_table,
+)
 
 COMMIT_NOTE = "_committed.json"
 SETTINGS_NOTE = "_settings.json"
@@ -39,6 +47,9 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """One of the tables."""
+        if table in self.note.get("parts_of", {}):
+            whole, column = self.note["parts_of"][table]
+            return self.read(whole).where(F.col(column) == table)
         return self.spark.read.schema(self.note["schemas"][table]).parquet(f"{self.path}/{table}")
 
     def write(self, **tables: DataFrame) -> None:
@@ -46,9 +57,14 @@ class Version:
         writes = [functools.partial(write_table, *self._claim(*table)) for table in tables.items()]
         together(self.spark, *writes)
 
-    def write_measured(self, table: str, frame: DataFrame, **figures: str) -> Written:
+    def write_parts(self, table: str, frame: DataFrame, column: str, names: Sequence[str]) -> None:
+        """Write one table in a folder per value of its last ``column``, each readable by name."""
+        write_table(*self._claim(table, frame), column)
+        self.note.setdefault("parts_of", {}).update(dict.fromkeys(names, (table, column)))
+
+    def write_measured(self, table: str, frame: DataFrame, *by: str, **figures: str) -> Written:
         """Write one table, taking its size and the given aggregates in the same pass."""
-        return write_measured(*self._claim(table, frame), **figures)
+        return write_measured(*self._claim(table, frame), *by, **figures)
 
     def _claim(self, table: str, frame: DataFrame) -> tuple[DataFrame, str]:
         self.note["schemas"][table] = frame.schema.toNullable().toDDL()
@@ -93,10 +109,13 @@ def publish(spark: SparkSession, path: str | None, **tables: DataFrame) -> Versi
 
 
 def run_once(spark: SparkSession, path: str, write: Callable[[Version], object]) -> Version:
-    """A stage of a resumable job: call ``write`` unless an earlier run has committed ``path``."""
+    """A stage of a resumable job: call ``write`` unless an earlier run has committed ``path``.
+
+    The scratch tables that ``write`` makes are removed afterwards.
+    """
     version = current_version(spark, path)
     if version is None:
-        with new_version(spark, path) as version:
+        with scratch_scope(spark), new_version(spark, path) as version:
             write(version)
     return version
 
@@ -107,13 +126,17 @@ def pin_settings(spark: SparkSession, path: str, **settings: Any) -> None:
     if pinned is None:
         folders.write_note(spark, f"{path}/{SETTINGS_NOTE}", settings)
     elif pinned != json.loads(json.dumps(settings)):
-        raise ValueError(f"{path} holds a run with other settings; choose a new output folder")
+        raise ValueError(f"{path} holds a run with other settings or inputs; choose a new folder")
 
 
-def fingerprint(*frames: DataFrame) -> str:
-    """A digest of the names of the files behind some tables, to tell one input from another."""
-    files = sorted(name for frame in frames for name in frame.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+def fingerprint(*frames: DataFrame) -> int | None:
+    """A hash of the name, length and modification time of every file behind some tables."""
+    files = {unquote(name) for frame in frames for name in frame.inputFiles()}
+    if not files:
+        return None
+    literal_names = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name) for name in files]
+    listing = frames[0].sparkSession.read.format("binaryFile").load(literal_names)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def _newest_first(spark: SparkSession, path: str) -> Iterator[str]:

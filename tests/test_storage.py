@@ -1,13 +1,22 @@
 """Scratch tables, versions and upserts."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from halfstar.functions.sql import named
 from halfstar.operators import upserts
-from halfstar.sources.scratch import materialize, measure, scratch_folder
+from halfstar.session import together
+from halfstar.sources.scratch import (
+    materialize,
+    measure,
+    release,
+    scratch_folder,
+    scratch_scope,
+    write_measured,
+)
 from halfstar.sources.versions import current_version, new_version, publish, require_version
 from tests.support import frame_of, rows_of
 
@@ -19,6 +28,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(shared in name for name in written.frame.inputFiles())
 
 
+def test_a_stage_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path):
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark) as keep:
+        (own,) = together(spark, lambda: materialize(spark.range(2)))
+        output = write_measured(own.frame, f"{tmp_path}/output")
+        kept = keep(materialize(own.frame))
+    release(output)
+    assert kept.frame.count() == 2
+    assert [Path(table.path).exists() for table in (earlier, own, output)] == [True, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,11 +1,14 @@
 """Choosing penalties: grids, the local search and cross-validation."""
 
+import shutil
+
 import pytest
 
-from halfstar import Recipe, choose_penalties, cross_validate, mark_best, penalty_grid
+from halfstar import Recipe, choose_penalties, load_model, mark_best, penalty_grid, rmse
+from halfstar.cli import main
 from halfstar.models import cross_validation, search, tuning
 from halfstar.operators.splits import random_folds
-from halfstar.plans import evaluation, evaluation_sql, selection
+from halfstar.plans import evaluation, evaluation_sql, modelling, selection, splitting
 from halfstar.plans.inputs import history
 from halfstar.plans.inputs_sql import BRIDGE, FINAL_PENALTIES, INPUTS, bias_model, clamped, known_in
 from halfstar.plans.selection_sql import fold_scores, grid_scores
@@ -59,27 +62,52 @@ def test_scores_and_choice_follow_from_the_written_folds(spark, odd_dir, tmp_pat
 
 
 def test_a_restart_scores_only_the_unfinished_folds(spark, small_dir, tmp_path, monkeypatch):
-    score_folds, calls = cross_validation.score_folds, []
+    recipe_errors, calls = cross_validation.recipe_errors, []
+    data_dir, output_dir = tmp_path / "a [site]", f"{tmp_path}/out"
+    shutil.copytree(small_dir, data_dir, copy_function=shutil.copyfile)
 
-    def stop_once(folded, folds, *rest):
-        calls.append(folds)
-        if len(calls) == 2:
+    def stop_in_the_third_fold(layout, tests, family):
+        calls.append(tests.first().fold)
+        if calls == [1, 2, 3]:
             raise InterruptedError
-        return score_folds(folded, folds, *rest)
+        return recipe_errors(layout, tests, family)
 
     def run(**options):
-        return cross_validate(history(spark, small_dir), None, str(tmp_path), grid, 3, **options)
+        return selection.cross_validate_folds(spark, f"{tmp_path}/a*", output_dir, **options)
 
-    grid = penalty_grid(movie=[1, 5], user=[5])
-    monkeypatch.setattr(cross_validation, "score_folds", stop_once)
+    monkeypatch.setattr(cross_validation, "recipe_errors", stop_in_the_third_fold)
     with pytest.raises(InterruptedError):
-        run(folds_per_pass=1)
+        run()
+    monkeypatch.delattr(cross_validation, "attach_trials")
     resumed = run()
-    assert calls == [(1,), (2,), (2, 3)]
-    folds = require_version(spark, f"{tmp_path}/folds").read("ratings")
-    assert_same_rows(resumed.drop("fold_rows"), score_folds(folds, [1, 2, 3], grid).drop("setting"))
+    assert calls == [1, 2, 3, 3, 4, 5]
+    folds = require_version(spark, f"{output_dir}/folds").read("ratings")
+    expected = query(small_dir, f"WITH {BRIDGE} {fold_scores('folds')}", folds=folds)
+    assert_same_rows(resumed.drop("fold_rows"), expected)
     with pytest.raises(ValueError, match="other settings"):
         run(seed=2)
+    shutil.copyfile(data_dir / "eval_ratings.parquet", data_dir / "ratings.parquet")
+    with pytest.raises(ValueError, match="other settings or inputs"):
+        run()
+
+
+def test_the_winner_on_a_stored_split_becomes_the_final_model(spark, small_dir, tmp_path):
+    split, choice, out = (f"{tmp_path}/{name}" for name in ("split", "choice", "out"))
+    sizes = dict(splitting.three_way_split(spark, small_dir, split).groupBy("split").count().collect())
+    shared = [small_dir, "--split-dir", split, "--output-dir"]
+    main(["cv_best_parameters", *shared, choice, "--grid", "movie=2/900,user=8,user_genre=4"])
+    main(["fit_final_model", *shared, out, "--choice-dir", choice, "--penalties", "user=9"])
+    model = load_model(spark, f"{out}/model")
+    assert model.recipe == Recipe.of(movie=2, user=9, user_genre=4)
+    assert model.n_ratings == sizes["train"] + sizes["test"]
+
+    scored = evaluation.validation_rmse(spark, small_dir, choice_dir=choice, split_dir=split).first()
+    assert (scored.n_fitted, scored.n_validation) == (model.n_ratings, sizes["validation"])
+    (tuned,) = selection.tune_movie(spark, small_dir, {"movie": [1.5]}, split).collect()
+    rows = modelling.model_movie(spark, small_dir, {"movie": 1.5}, split)
+    assert (tuned.n_tested, tuned.rmse) == (sizes["test"], pytest.approx(rmse(rows).first().rmse))
+    with pytest.raises(ValueError, match="without"):
+        selection.tune_movie(spark, small_dir, {"user": [1]})
 
 
 def test_folds_without_testable_rows_have_no_error(spark, tmp_path):

@@ -25,5 +25,6 @@ def test_rejoined_ratings_are_sorted_within_and_across_files(spark, odd_dir, tmp
     files = sorted(Path(version.path).glob("ratings/part-*"))
     rows = pa.concat_tables(map(pq.read_table, files))
     pairs = list(zip(rows["user_id"].to_pylist(), rows["movie_id"].to_pylist(), strict=True))
-    assert pairs == sorted(pairs)
+    assert pairs == sorted(pairs) and rows.column_names == result.columns
+    assert rows["position"].to_pylist() == list(range(1, len(rows) + 1))
     assert len(pairs) == version.read("ratings").count() == result.count()
