@@ -6,6 +6,7 @@ movie effects are found by preconditioned conjugate gradients, at one sweep of t
 """
 
 import logging
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import named, number
 from halfstar.models.bias import BiasModel, fit
 from halfstar.models.recipes import BASELINE, Recipe
-from halfstar.operators.skew import HotKeys, lookup, with_hot_users
+from halfstar.operators.skew import HotKeys, find_hot_keys, lookup, with_hot_users
 from halfstar.session import busy_partitions
-from halfstar.sources.scratch import Sized, materialize
+from halfstar.sources.scratch import Sized, Written, materialize, release
 
 LOG = logging.getLogger(__name__)
 
 TOLERANCE = 5e-5
-MAX_SWEEPS = 200
+# A fit has stalled if this many sweeps in a row come no closer to the solution.
+PATIENCE = 50
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,6 @@ class ConvergedFit:
     model: BiasModel
     sweeps: int
     largest_move: float
-    settled: bool
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,13 @@ class _Sweep:
 
     rows: DataFrame
     hot_users: HotKeys
+    hot_movies: HotKeys
     user_penalty: float
 
     def to_users(self, movies: Sized, value: str) -> DataFrame:
         """Each user's shrunken mean of ``value``, as ``b_u``."""
         b_u = f"sum({value}) / (count(*) + {number(self.user_penalty)})"
-        rows = lookup(self.rows, movies, ["movie_id"])
+        rows = lookup(self.rows, movies, ["movie_id"], hot=self.hot_movies)
         return rows.groupBy("user_id").agg(*named(user_n="count(*)", b_u=b_u))
 
     def there_and_back(self, movies: Sized, value: str) -> DataFrame:
@@ -54,12 +56,12 @@ class _Sweep:
 
 
 def fit_converged(
-    ratings: DataFrame,
-    recipe: Recipe = BASELINE,
-    tolerance: float = TOLERANCE,
-    max_sweeps: int = MAX_SWEEPS,
+    ratings: DataFrame, recipe: Recipe = BASELINE, tolerance: float = TOLERANCE
 ) -> ConvergedFit:
-    """Fit both effects jointly, until refitting would move none by more than ``tolerance``."""
+    """Fit both effects jointly, until refitting would move none by more than ``tolerance``.
+
+    Effects are never returned unsettled: a fit that stalls before that raises an error.
+    """
     if set(recipe.effects) != {"movie", "user"}:
         raise ValueError(f"Exactly a movie and a user effect are needed, not {recipe.effects}")
     spark, penalty = ratings.sparkSession, recipe.by_effect
@@ -68,7 +70,8 @@ def fit_converged(
     if not hot_users:
         rows = rows.repartition(busy_partitions(spark, start.n_ratings), "user_id")
         rows = rows.sortWithinPartitions("user_id")
-    sweep = _Sweep(rows.persist(), hot_users, penalty["user"])
+    hot_movies = find_hot_keys(start.movies.frame, ["movie_id"], "movie_n")
+    sweep = _Sweep(rows.persist(), hot_users, hot_movies, penalty["user"])
     residual = f"rating - {number(start.mean)} - b_i"
     try:
         state = materialize(
@@ -81,35 +84,31 @@ def fit_converged(
                 "0D AS direction",
             )
         )
-        movies, sweeps, largest_move = _descend(sweep, state, tolerance, max_sweeps)
+        movies, sweeps, largest_move = _descend(sweep, state, tolerance)
         users = materialize(sweep.to_users(movies, residual))
     finally:
         sweep.rows.unpersist()
-    settled = largest_move <= tolerance
-    LOG.log(
-        logging.INFO if settled else logging.WARNING,
-        "Effects %s after %d sweeps; a refit would move one by at most %.2g",
-        "settled" if settled else "did not settle",
-        sweeps,
-        largest_move,
-    )
+    LOG.info("Effects settled after %d sweeps, to within %.2g", sweeps, largest_move)
     model = replace(start, recipe=recipe, movies=movies, users=users)
-    return ConvergedFit(model, sweeps, largest_move, settled)
+    return ConvergedFit(model, sweeps, largest_move)
 
 
-def _descend(
-    sweep: _Sweep, state: Sized, tolerance: float, max_sweeps: int
-) -> tuple[Sized, int, float]:
+def _descend(sweep: _Sweep, state: Written, tolerance: float) -> tuple[Sized, int, float]:
     """Conjugate gradients on the movie table; a refit would add ``defect / weight`` to b_i."""
     fixed = ["movie_id", "movie_n", "weight"]
     sweeps, last_energy = 1, None
+    closest, closest_at = math.inf, 0
     while True:
         energy, largest_move = state.frame.selectExpr(
             "sum(defect * defect / weight)", "coalesce(max(abs(defect / weight)), 0D)"
         ).collect()[0]
-        if largest_move <= tolerance or sweeps >= max_sweeps:
+        if largest_move <= tolerance:
             effects = state.frame.select("movie_id", "movie_n", "b_i")
             return Sized(effects, state.n_bytes), sweeps, largest_move
+        if largest_move < closest:
+            closest, closest_at = largest_move, sweeps
+        elif sweeps - closest_at >= PATIENCE:
+            raise ArithmeticError(f"The effects stalled {closest:.2g} away after {sweeps} sweeps")
         carried = number(energy / last_energy if last_energy else 0.0)
         aimed = state.frame.selectExpr(
             *fixed, "b_i", "defect", f"defect / weight + {carried} * direction AS direction"
@@ -126,4 +125,5 @@ def _descend(
             f"defect - {step} * response AS defect",
             "direction",
         )
-        state, sweeps, last_energy = Sized(moved, probed.n_bytes), sweeps + 1, energy
+        release(state)
+        state, sweeps, last_energy = replace(probed, frame=moved), sweeps + 1, energy

@@ -1,22 +1,24 @@
 """Segments of users who like the same genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from halfstar.functions.sql import array, number
+from halfstar.functions.sql import array, named, number, struct
 from halfstar.models.bias import BiasModel
+from halfstar.operators.ordering import sort_across_partitions, with_positions
 from halfstar.operators.profiles import USER_SUPPORT
-from halfstar.sources.scratch import materialize
+from halfstar.operators.skew import lookup
+from halfstar.sources.scratch import Written, materialize
 
 N_SEGMENTS = 8
-MAX_ITERATIONS = 100
-# The search ends when no centre moves by more than this share of a typical vector's length.
-RELATIVE_TOLERANCE = 0.01
-# Vectors are dense. More labels than this are not genres, and need another method.
-MAX_GENRES = 10_000
+# The search goes on until this share of the users is nearest to the mean of their own segment.
+SETTLED_SHARE = 0.97
+# Its first try ends after so many steps, or when no centre moves by more than this share of a
+# typical vector's length. Each further try is ten times as patient.
+FIRST_STEPS = 100
+FIRST_TOLERANCE = 0.01
 
 
 def taste_clusters(
@@ -24,7 +26,8 @@ def taste_clusters(
 ) -> DataFrame:
     """k-means over the genre effects of users with more than ``support`` ratings.
 
-    Returns ``user_id``, ``n_ratings``, ``cluster`` and the ``distance`` to the cluster's mean.
+    Vectors are sparse, so there may be any number of genres. Returns ``user_id``, ``n_ratings``,
+    ``cluster`` and the ``distance`` to the cluster's mean.
     """
     squared_length = "aggregate(map_values(tastes).b_g_u, 0D, (so_far, x) -> so_far + x * x)"
     active = materialize(
@@ -35,26 +38,59 @@ def taste_clusters(
     )
     if not active.figures["typical_length"]:
         return active.frame.selectExpr("user_id", "n_ratings", "0 AS cluster", "0D AS distance")
-    genres = active.frame.selectExpr("explode(map_keys(tastes))").distinct()
-    names = sorted(name for (name,) in genres.limit(MAX_GENRES + 1).collect())
-    if len(names) > MAX_GENRES:
-        raise ValueError(f"Cannot cluster on more than {MAX_GENRES} genres")
-    point = "transform(names, name -> coalesce(tastes[name].b_g_u, 0D))"
-    points = (
-        active.frame.withColumn("names", F.lit(names))
-        .selectExpr("user_id", "n_ratings", f"{point} AS point")
-        .withColumn("features", array_to_vector("point"))
+    points, patience = _sparse_points(active.frame), 1
+    while True:
+        kmeans = KMeans(
+            k=n_segments,
+            maxIter=FIRST_STEPS * patience,
+            tol=FIRST_TOLERANCE * active.figures["typical_length"] / patience,
+            seed=seed,
+            solver="row",
+            predictionCol="cluster",
+        )
+        users = _distances(kmeans.fit(points).transform(points), n_segments)
+        if users.figures["settled_share"] >= SETTLED_SHARE:
+            return users.frame.drop("nearest")
+        patience *= 10
+
+
+def _sparse_points(users: DataFrame) -> DataFrame:
+    """Each user's ``entries`` of (index, value), and the same as a vector of ``features``."""
+    tastes = users.selectExpr("user_id", "n_ratings", "explode_outer(tastes) AS (genre, taste)")
+    names = tastes.where("genre IS NOT NULL").select("genre").distinct()
+    genres = with_positions(sort_across_partitions(names, ["genre"]))
+    entry = struct(index="CAST(position - 1 AS INT)", value="taste.b_g_u")
+    vector = struct(type="0Y", size=genres.rows, indices="entries.index", values="entries.value")
+    stored = materialize(
+        lookup(tastes, genres, ["genre"])
+        .groupBy("user_id", "n_ratings")
+        .agg(*named(entries=f"sort_array(collect_list({entry}) FILTER (WHERE position > 0))"))
+        .selectExpr("*", f"{vector} AS features")
     )
-    kmeans = KMeans(
-        k=n_segments,
-        maxIter=MAX_ITERATIONS,
-        tol=RELATIVE_TOLERANCE * active.figures["typical_length"],
-        seed=seed,
-        predictionCol="cluster",
+    # That struct is how Parquet holds a sparse vector, so it can be read back as one.
+    schema = StructType(stored.frame.schema.fields[:-1]).add("features", VectorUDT())
+    return users.sparkSession.read.schema(schema).parquet(stored.path)
+
+
+def _distances(assigned: DataFrame, n_segments: int) -> Written:
+    """Each user's ``distance`` to the own segment's mean, and that to the ``nearest`` mean."""
+    sizes = dict(assigned.groupBy("cluster").count().collect())
+    entries = assigned.selectExpr("user_id", "n_ratings", "cluster", "inline_outer(entries)")
+    columns = {f"mean_{c}": f"sum(if(cluster = {c}, value, 0)) / {n}" for c, n in sizes.items()}
+    means = materialize(
+        entries.where("index IS NOT NULL").groupBy("index").agg(*named(**columns)),
+        **{name: f"sum({name} * {name})" for name in columns},
+    )
+
+    def distance(segment: int) -> str:
+        mean = f"mean_{segment}"
+        own = f"coalesce(sum(value * (value - 2 * {mean})), 0D)"
+        return f"sqrt(greatest({number(means.figures[mean])} + {own}, 0D))"
+
+    distances = array(distance(c) if c in sizes else number(None) for c in range(n_segments))
+    return materialize(
+        lookup(entries, means, ["index"])
+        .groupBy("user_id", "n_ratings", "cluster")
+        .agg(*named(distance=f"{distances}[cluster]", nearest=f"array_min({distances})")),
+        settled_share="avg(int(distance <= nearest + 1E-9))",
     )
-    assigned = kmeans.fit(points).transform(points)
-    means = assigned.groupBy("cluster").agg(Summarizer.mean(F.col("features"))).collect()
-    centres = ", ".join(f"{cluster}, {array(map(number, mean))}" for cluster, mean in means)
-    gaps = f"zip_with(point, map({centres})[cluster], (x, centre) -> pow(x - centre, 2))"
-    distance = f"sqrt(aggregate({gaps}, 0D, (so_far, gap) -> so_far + gap))"
-    return assigned.selectExpr("user_id", "n_ratings", "cluster", f"{distance} AS distance")

@@ -2,8 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from halfstar.models import factors, learners
+from halfstar import fit
+from halfstar.models import converged, factors, learners, segments
+from halfstar.operators.skew import find_hot_keys
 from halfstar.plans import modelling
 from halfstar.plans.inputs_sql import BASELINE_MODEL, FINAL_MODEL
 from halfstar.sources.tables import RATING_SCHEMA, SCHEMAS
@@ -18,16 +21,41 @@ def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
     return (scores.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
-def test_hidden_tastes_beat_the_biases_even_with_split_vectors(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(factors, "PAIRS_PER_VECTOR", 700)
-    result = modelling.latent_factor_model(spark, medium_dir).toArrow()
+@pytest.mark.parametrize(("tables", "most"), [("small_dir", 1.0), ("medium_dir", 0.98)])
+def test_hidden_tastes_beat_the_biases(spark, request, tables, most):
+    data_dir = request.getfixturevalue(tables)
+    result = modelling.latent_factor_model(spark, data_dir).toArrow()
     tested = f"WITH {BASELINE_MODEL} SELECT user_id, movie_id, rating, pred FROM tested"
-    baseline = query(medium_dir, tested)
+    baseline = query(data_dir, tested)
     assert_same_rows(result.drop("pred"), baseline.drop("pred"))
     rows = result.to_pandas()
     assert rows.pred.between(0.5, 5).all()
     assert rows.groupby(["user_id", "movie_id"]).pred.nunique().max() == 1
-    assert error(rows) < 0.98 * error(baseline.to_pandas())
+    assert error(rows) < most * error(baseline.to_pandas())
+
+
+def test_a_hit_movie_has_one_vector_that_fits_all_of_its_raters(spark):
+    ratings = spark.range(90_000).selectExpr(
+        "shiftleft(id DIV 3, 33) AS user_id",
+        "if(id % 3 = 0, 0, id % 499 + 1) AS movie_id",
+        "3 + 2 * sin(id DIV 3) * cos(movie_id) AS rating",
+    )
+    before, after = (factors.fit_factors(ratings, rank=2, iterations=n).bias for n in (1, 2))
+    raters = before.predict(ratings.where("movie_id = 0")).toPandas()
+    users, residuals = np.stack(raters.user_vector), raters.rating - raters.score
+    ridge = factors.REGULARISATION * 30_000 * np.eye(2)
+    expected = np.linalg.solve(users.T @ users + ridge, users.T @ residuals)
+    (hit,) = after.movies.frame.where("movie_id = 0").collect()
+    assert find_hot_keys(ratings, ["movie_id"])
+    np.testing.assert_allclose(hit.movie_vector, expected, rtol=1e-3)
+
+
+def test_joint_effects_are_never_returned_unsettled(spark, monkeypatch):
+    monkeypatch.setattr(converged, "PATIENCE", 1)
+    ratings = frame_of(spark, [(1, 1, 1.0, 0), (1, 2, 4.0, 0), (2, 2, 4.5, 0)], RATING_SCHEMA)
+    with pytest.raises(ArithmeticError):
+        converged.fit_converged(ratings.where("movie_id = 1"), tolerance=-1.0)
+    assert converged.fit_converged(ratings, tolerance=1e-12).largest_move <= 1e-12
 
 
 def test_the_regressor_answers_everyone_and_beats_the_biases(spark, odd_dir):
@@ -73,3 +101,14 @@ def test_segments_are_tight_and_distances_exact(spark, medium_dir):
     np.testing.assert_allclose(rows.distance, distances[np.arange(len(rows)), rows.cluster])
     assert (distances.argmin(axis=1) == rows.cluster).mean() > 0.97
     assert (rows.distance**2).sum() < 0.85 * ((points - points.mean()) ** 2).to_numpy().sum()
+
+
+def test_segments_of_users_with_very_many_genre_labels(spark):
+    ratings = spark.range(12_000).selectExpr(
+        "id % 60 AS user_id", "id AS movie_id", "if(id % 2 = id DIV 60 % 2, 5D, 1D) AS rating"
+    )
+    labels = "array(string(movie_id DIV 60 % 2 = 0), string(movie_id)) AS genre_set"
+    model = fit(ratings, genres=ratings.selectExpr("movie_id", labels))
+    rows = segments.taste_clusters(model, n_segments=2).collect()
+    assert len(rows) == 60 and {row.cluster for row in rows} == {0, 1}
+    assert len({(row.user_id % 2, row.cluster) for row in rows}) == 2
