@@ -2,10 +2,16 @@
 
 Ids are candidates when their titles agree apart from case, spacing, Unicode form and the place of
 the article. A shared title alone proves little, so the genres must agree too, and the users who
-rated both ids get a vote. Each id is compared with a single leader and never with all its peers:
-the most-rated id of the same title and genres, or, for that id, the most-rated one of the title.
+rated both ids get a vote.
+
+Two ids can only merge if they share a genre or a rater, so each title is cut into blocks by those.
+A block's members are compared with its most-rated ids, its leaders. Ids that merged then leave, and
+new leaders are elected among the rest, until no block has two members.
 """
 
+import functools
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +19,7 @@ from halfstar.functions.sql import named, number
 from halfstar.functions.stars import on_scale
 from halfstar.functions.titles import NO_GENRES_MARKER, comparable_title, genre_pieces, release_year
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import Sized, materialize, measure, scratch_table
+from halfstar.sources.scratch import Written, materialize, measure, scratch_table
 
 # Shared raters have a say from this many on. They confirm a match if their two ratings differ by at
 # most the first gap on average, and refute it if by more than the second.
@@ -22,10 +28,13 @@ CONFIRMING_GAP = 0.75
 REFUTING_GAP = 1.0
 # Without their confirmation, the Jaccard ratio of the genres must reach this.
 MIN_GENRE_OVERLAP = 0.5
+# A block has so many leaders at first, and twice as many in each later round.
+FIRST_LEADERS = 4
 
+EVIDENCE = ("compared_with", "genre_overlap", "n_shared_raters", "rating_gap", "verdict")
+MERGE = ("movie_id", "canonical_id")
 MERGING_VERDICTS = ("raters_agree", "genres_agree")
 VERDICT = f"""CASE
-    WHEN compared_with IS NULL THEN 'leader'
     WHEN n_shared_raters >= {MIN_SHARED_RATERS} AND rating_gap > {number(REFUTING_GAP)}
         THEN 'raters_differ'
     WHEN n_shared_raters >= {MIN_SHARED_RATERS} AND rating_gap <= {number(CONFIRMING_GAP)}
@@ -37,27 +46,21 @@ END"""
 
 
 def judge_duplicates(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per id that shares its title: the evidence, the ``verdict`` and ``canonical_id``."""
-    proposals = _proposals(_namesakes(movies, ratings))
-    judged = materialize(
-        proposals.frame.join(_rater_evidence(proposals, ratings), "movie_id", "left")
-        .fillna({"n_shared_raters": 0})
-        .selectExpr("*", f"{VERDICT} AS verdict")
-        .selectExpr("*", f"if(verdict IN {MERGING_VERDICTS}, compared_with, movie_id) AS parent_id")
-    )
-    # A leader may itself have merged into the title's leader, and no chain is longer than that.
-    grandparents = judged.frame.selectExpr("movie_id AS parent_id", "parent_id AS canonical_id")
-    return lookup(judged.frame, Sized(grandparents, judged.n_bytes), ["parent_id"]).select(
-        "movie_id",
-        "title",
-        "n_ratings",
-        "compared_with",
-        "genre_overlap",
-        "n_shared_raters",
-        "rating_gap",
-        "verdict",
-        "canonical_id",
-    )
+    """One row per id that shares its title: the evidence, the ``verdict`` and ``canonical_id``.
+
+    The evidence is that of the most-rated id that accepts it, or else of the title's leader. An id
+    never ends up under one that their shared raters tell apart from it.
+    """
+    namesakes = _namesakes(movies, ratings)
+    judged = _all_comparisons(namesakes, ratings)
+    refuted = judged.where("verdict = 'raters_differ'").select("movie_id", "compared_with")
+    while True:
+        decisions = _with_canonical_ids(_best_comparisons(namesakes, judged))
+        clashing = decisions.join(refuted.toDF(*MERGE), list(MERGE), "left_semi")
+        clashes = materialize(clashing.select("movie_id", "compared_with"))
+        if not clashes.rows:
+            return decisions.select("movie_id", "title", "n_ratings", *EVIDENCE, "canonical_id")
+        judged = judged.join(clashes.frame, ["movie_id", "compared_with"], "left_anti")
 
 
 def move_ratings(ratings: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -74,10 +77,10 @@ def drop_merged(movies: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def _merged(decisions: DataFrame) -> DataFrame:
-    return decisions.where("canonical_id != movie_id").select("movie_id", "canonical_id")
+    return decisions.where("canonical_id != movie_id").select(*MERGE)
 
 
-def _namesakes(movies: DataFrame, ratings: DataFrame) -> Sized:
+def _namesakes(movies: DataFrame, ratings: DataFrame) -> Written:
     """The movies whose normalised title another movie has too, with their rating counts."""
     names = f"transform({genre_pieces()}, name -> lower(trim(name)))"
     named_movies = scratch_table(
@@ -94,45 +97,94 @@ def _namesakes(movies: DataFrame, ratings: DataFrame) -> Sized:
         lookup(named_movies, shared, ["name"], "left_semi")
         .join(counts, "movie_id", "left")
         .fillna({"n_ratings": 0})
-        .selectExpr("*", "concat_ws('|', genres) AS genre_key")
+        .selectExpr("*", f"{release_year('name')} IS NOT NULL AS has_year")
+    )
+
+
+def _all_comparisons(namesakes: Written, ratings: DataFrame) -> DataFrame:
+    """The verdict on every pair of an id and a leader that was ``compared_with`` it."""
+    opinions = materialize(
+        lookup(ratings.where(on_scale()), namesakes, ["movie_id"], "left_semi")
+        .groupBy("user_id", "movie_id")
+        .agg(*named(rating="avg(rating)"))
     )
+    ids = namesakes.frame.selectExpr("*", "struct(-n_ratings AS fame, movie_id) AS rank")
+    well_rated = replace(namesakes, frame=ids.where(f"n_ratings >= {MIN_SHARED_RATERS}"))
+    by_rater = lookup(opinions.frame, well_rated, ["movie_id"], "inner")
+    dated = ids.where("has_year AND size(genres) > 0")
+    by_genre = dated.selectExpr("*", "explode(genres) AS genre")
+    members = (
+        by_rater.selectExpr("movie_id", "rank", "xxhash64(name, user_id) AS block")
+        .union(by_genre.selectExpr("movie_id", "rank", "xxhash64(name, genre)"))
+        .union(dated.selectExpr("movie_id", "rank", "xxhash64(genres, name)"))
+    )
+    of_title = _led_pairs(ids.selectExpr("movie_id", "rank", "xxhash64(name) AS block"), 1)
+    rounds, n_leaders = [], FIRST_LEADERS
+    while True:
+        pairs = _led_pairs(members, n_leaders)
+        rounds.append(_compare(pairs if rounds else pairs.union(of_title), namesakes, opinions))
+        merged = rounds[-1].frame.where(f"verdict IN {MERGING_VERDICTS}").select("movie_id")
+        waiting = pairs.where(f"place = {n_leaders}").select("movie_id", "rank", "block")
+        left = materialize(lookup(waiting, measure(merged), ["movie_id"], "left_anti"))
+        if not left.rows:
+            return functools.reduce(DataFrame.union, (each.frame for each in rounds))
+        members, n_leaders = left.frame, 2 * n_leaders
+
+
+def _led_pairs(members: DataFrame, n_leaders: int) -> DataFrame:
+    """Each member with every ``leader`` of its block that outranks it, and that one's ``place``."""
+    leaders = materialize(
+        members.selectExpr("*", "row_number() OVER (PARTITION BY block ORDER BY rank) AS place")
+        .where(f"place <= {n_leaders}")
+        .selectExpr("block", "place", "rank AS leader")
+    )
+    return lookup(members, leaders, ["block"], "inner").where("leader < rank")
 
 
-def _proposals(namesakes: Sized) -> Sized:
-    """For each id, the leader that it is ``compared_with`` and their ``genre_overlap``."""
-    leader = "min(struct(-n_ratings AS rank, movie_id, genres))"
-    rows = namesakes.frame
-    for column, keys in [("of_title", ["name"]), ("of_genres", ["name", "genre_key"])]:
-        leaders = namesakes.frame.groupBy(*keys).agg(*named(**{column: leader}))
-        rows = lookup(rows, Sized(leaders, namesakes.n_bytes), keys)
-    other = "if(of_genres.movie_id != movie_id, of_genres, of_title)"
-    rows = rows.selectExpr("*", f"if(of_title.movie_id != movie_id, {other}, NULL) AS other")
-    both = "genres, other.genres"
+def _compare(pairs: DataFrame, namesakes: Written, opinions: Written) -> Written:
+    """The evidence and the verdict for each distinct pair of an id and a leader."""
+    others = namesakes.frame.selectExpr("movie_id AS compared_with", "genres AS other_genres")
+    distinct = materialize(
+        pairs.selectExpr("movie_id", "leader", "leader.movie_id AS compared_with").distinct()
+    )
+    of_leaders = replace(opinions, frame=opinions.frame.toDF("user_id", "compared_with", "other"))
+    asked = lookup(opinions.frame, distinct, ["movie_id"], "inner")
+    raters = (
+        lookup(asked, of_leaders, ["user_id", "compared_with"], "inner")
+        .groupBy("movie_id", "compared_with")
+        .agg(*named(n_shared_raters="count(*)", rating_gap="avg(abs(rating - other))"))
+    )
+    both = "genres, other_genres"
     overlap = f"size(array_intersect({both})) / size(array_union({both}))"
+    overlap = f"if(size(genres) > 0 AND size(other_genres) > 0, {overlap}, NULL)"
     return materialize(
-        rows.selectExpr(
-            "movie_id",
-            "title",
-            "n_ratings",
-            f"{release_year('name')} IS NOT NULL AS has_year",
-            "other.movie_id AS compared_with",
-            f"if(size(genres) > 0 AND size(other.genres) > 0, {overlap}, NULL) AS genre_overlap",
-        )
+        lookup(distinct.frame, replace(namesakes, frame=others), ["compared_with"])
+        .join(namesakes.frame, "movie_id")
+        .join(raters, ["movie_id", "compared_with"], "left")
+        .fillna({"n_shared_raters": 0})
+        .selectExpr("*", f"{overlap} AS genre_overlap", f"{VERDICT} AS verdict")
+        .select("movie_id", "leader", *EVIDENCE)
     )
 
 
-def _rater_evidence(proposals: Sized, ratings: DataFrame) -> DataFrame:
-    """Per id, how many users also rated its leader, and their mean ``rating_gap``."""
-    ids = Sized(proposals.frame.select("movie_id", "compared_with"), proposals.n_bytes)
-    opinions = scratch_table(
-        lookup(ratings.where(on_scale()), ids, ["movie_id"], "inner")
-        .groupBy("user_id", "movie_id", "compared_with")
-        .agg(*named(rating="avg(rating)"))
-    )
-    of_leader = opinions.selectExpr("user_id", "movie_id AS compared_with", "rating AS other")
+def _best_comparisons(namesakes: Written, judged: DataFrame) -> DataFrame:
+    """Each id with its deciding comparison, and as ``canonical_id`` the id that it merges into."""
+    merges = f"verdict IN {MERGING_VERDICTS}"
+    best = f"min_by(struct({', '.join(EVIDENCE)}), struct(NOT {merges}, leader))"
+    chosen = judged.groupBy("movie_id").agg(*named(best=best)).select("movie_id", "best.*")
     return (
-        opinions.where("compared_with IS NOT NULL")
-        .join(of_leader, ["user_id", "compared_with"])
-        .groupBy("movie_id")
-        .agg(*named(n_shared_raters="count(*)", rating_gap="avg(abs(rating - other))"))
+        namesakes.frame.join(chosen, "movie_id", "left")
+        .fillna({"verdict": "leader"})
+        .selectExpr("*", f"if({merges}, compared_with, movie_id) AS canonical_id")
     )
+
+
+def _with_canonical_ids(decisions: DataFrame) -> DataFrame:
+    """Follow chains of merges to their ends."""
+    stored = materialize(decisions.selectExpr("*", "true AS moved"), n_moved="count_if(moved)")
+    while stored.figures["n_moved"]:
+        above = stored.frame.selectExpr("movie_id AS canonical_id", "canonical_id AS above")
+        joined = lookup(stored.frame, replace(stored, frame=above), ["canonical_id"])
+        steps = {"moved": F.expr("above != canonical_id"), "canonical_id": F.col("above")}
+        stored = materialize(joined.withColumns(steps).drop("above"), n_moved="count_if(moved)")
+    return stored.frame

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from halfstar.operators import duplicates
 from halfstar.operators.quality import co_rated
 from halfstar.plans.movies import resolve_duplicate_movies
 from halfstar.sources.tables import RATING_SCHEMA, SCHEMAS
@@ -19,6 +20,12 @@ CASES = [
     (7, "Café Nord (2001)", "(no genres listed)", [4], "too_little_evidence", 7),
     (8, "Undated", "Farce", [], "leader", 8),
     (9, "Undated", "Farce", [], "too_little_evidence", 9),
+    (21, "Night (2005)", "Comedy", [1] * 30, "leader", 21),
+    (22, "Night (2005)", "Horror|Thriller", [4] * 10, "raters_differ", 22),
+    (23, "Night (2005)", "Horror|Thriller|Mystery", [4] * 10, "raters_agree", 22),
+    (31, "Dawn (1990)", "Fable", [5] * 6, "leader", 31),
+    (32, "Dawn (1990)", "Fable", [4.5] * 5, "raters_agree", 31),
+    (33, "Dawn (1990)", "Fable", [3.5] * 4, "raters_differ", 33),
 ]
 UNRELATED = [(10, "Café Nord (1953)", "Farce"), (11, None, "a"), (12, None, "a"), (13, "", "a")]
 
@@ -35,9 +42,27 @@ def test_ids_merge_on_evidence_and_keep_their_ratings(spark, tmp_path):
     assert rows_of(verdicts) == [(case[0], *case[4:]) for case in CASES]
     stored = require_version(spark, f"{tmp_path}/out")
     canonical = {case[0]: case[5] for case in CASES}
+    merged = {movie for movie, target in canonical.items() if movie != target}
     moved = [(user, canonical.get(movie, movie), r, ts) for user, movie, r, ts in ratings]
     assert rows_of(stored.read("ratings")) == rows_of(frame_of(spark, moved, RATING_SCHEMA))
-    assert rows_of(stored.read("movies")) == [row for row in movies if row[0] not in (2, 3, 4)]
+    assert rows_of(stored.read("movies")) == sorted(m for m in movies if m[0] not in merged)
+
+
+def test_a_title_with_thousands_of_ids_is_resolved_without_comparing_all(spark, monkeypatch):
+    compare, n_compared = duplicates._compare, []
+
+    def counted(*arguments):
+        judged = compare(*arguments)
+        n_compared.append(judged.rows)
+        return judged
+
+    monkeypatch.setattr(duplicates, "_compare", counted)
+    genres = "concat('Drama|a', id DIV 300, '|b', id DIV 300, '|own', id) AS genres"
+    movies = spark.range(3_000).selectExpr("id AS movie_id", "'Home (2000)' AS title", genres)
+    decisions = duplicates.judge_duplicates(movies, frame_of(spark, [], RATING_SCHEMA))
+    expected = [(movie, movie - movie % 300) for movie in range(3_000)]
+    assert rows_of(decisions.select("movie_id", "canonical_id")) == expected
+    assert sum(n_compared) < 10 * 3_000
 
 
 def test_co_rated_takes_any_list_of_movies(spark):
