@@ -1,20 +1,20 @@
 """Users who rated largely the same movies, found by MinHash and confirmed exactly.
 
 Two users become candidates when all min-hashes of some band agree, and their sizes and bitmaps do
-not already rule them out. Hit movies can put a crowd of unrelated users into one band's bucket.
-Such a bucket is neither paired up nor cut off: its users are matched through their rarest movies
-instead, of which any two similar sets must share one.
+not already rule them out. A bucket is paired up in tiles, so a crowded one is spread over tasks.
+Candidates are confirmed by intersecting their packed sets, a bounded chunk at a time.
 """
 
 import math
 import random
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, bucket, named, number
 from halfstar.operators.skew import find_hot_keys, lookup
-from halfstar.sources.scratch import Sized, materialize, scratch_table
+from halfstar.sources.scratch import Written, materialize, scratch_table
 
 MIN_MOVIES = 20
 MIN_JACCARD = 0.5
@@ -23,8 +23,8 @@ HASHES_PER_BAND = 3
 MISS_CHANCE = 0.02
 TOKEN_MASK = 2**31 - 1
 BITMAP_WORDS = 4
-# A bucket with more users than this is a crowd.
-CROWD = 500
+USERS_PER_TILE = 500
+MOVIES_PER_CHUNK = 2048
 
 BITMAP = tuple(f"bits_{word}" for word in range(BITMAP_WORDS))
 SUMMARY = ("user_id", "size", *BITMAP)
@@ -43,12 +43,7 @@ def similar_users(
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min_jaccard**HASHES_PER_BAND)))
     users = scratch_table(_signatures(rated, n_bands, seed).where(f"size >= {min_movies}"))
     members = users.selectExpr(*SUMMARY, "explode(buckets) AS bucket")
-    crowds = materialize(members.groupBy("bucket").count().where(f"count > {CROWD}").drop("count"))
-    uncrowded = lookup(members, crowds, ["bucket"], "left_anti") if crowds.rows else members
-    candidates = _plausible_pairs(uncrowded, uncrowded, min_jaccard)
-    if crowds.rows:
-        crowded = lookup(members, crowds, ["bucket"], "left_semi").select(*SUMMARY).distinct()
-        candidates = candidates.unionByName(_rare_movie_pairs(crowded, rated, min_jaccard))
+    candidates = _plausible_pairs(members, min_jaccard)
     overlaps = _overlaps(materialize(candidates.distinct()), rated)
     return overlaps.where(f"jaccard >= {number(min_jaccard)}")
 
@@ -76,50 +71,64 @@ def _signatures(rated: DataFrame, n_bands: int, seed: int) -> DataFrame:
     )
 
 
-def _plausible_pairs(left: DataFrame, right: DataFrame, min_jaccard: float) -> DataFrame:
-    """Join on ``bucket``, keeping the pairs that cheap bounds on the set difference allow."""
+def _plausible_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs in each ``bucket`` that cheap bounds on their set difference allow."""
+    sides = members.groupBy("bucket").agg(*named(side=f"int(ceil(count(*) / {USERS_PER_TILE}))"))
+    crowds = materialize(sides.where("side > 1"))
+    tiled = lookup(members, crowds, ["bucket"]).selectExpr(
+        *SUMMARY,
+        "bucket",
+        f"{bucket('coalesce(side, 1)', 'user_id')} AS own",
+        "explode(sequence(0, coalesce(side, 1) - 1)) AS other",
+    )
     differing_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in BITMAP)
     allowed = f"{number((1 - min_jaccard) / (1 + min_jaccard))} * (a.size + b.size) + 1E-6"
     condition = (
-        "a.bucket = b.bucket AND a.user_id < b.user_id "
+        "a.bucket = b.bucket AND a.own = b.other AND a.other = b.own AND a.user_id < b.user_id "
         f"AND greatest(abs(a.size - b.size), {differing_bits}) <= {allowed}"
     )
     return (
-        left.alias("a")
-        .join(right.alias("b").hint("merge"), F.expr(condition))
-        .selectExpr("a.user_id AS user_a", "b.user_id AS user_b", "a.size + b.size AS sizes")
-    )
-
-
-def _rare_movie_pairs(users: DataFrame, rated: DataFrame, min_jaccard: float) -> DataFrame:
-    """The prefix filter: candidates among users who share one of their rarest movies.
-
-    A rare movie that very many of them share marks real near-copies; its pairs are made in tiles.
-    """
-    sets = scratch_table(lookup(rated, materialize(users), ["user_id"], "inner").distinct())
-    popularity = sets.groupBy("movie_id").agg(*named(n_users="count(*)"))
-    rarity = "row_number() OVER (PARTITION BY user_id ORDER BY n_users, movie_id)"
-    prefixes = scratch_table(
-        lookup(sets, popularity, ["movie_id"])
-        .selectExpr("*", f"{rarity} AS nth", f"CAST(ceil(n_users / {CROWD}) AS INT) AS n_tiles")
-        .where(f"nth <= size - floor({number(min_jaccard)} * size) + 1")
+        tiled.alias("a")
+        .join(tiled.alias("b").hint("merge"), F.expr(condition))
+        .select(*named(user_a="a.user_id", user_b="b.user_id", size_a="a.size", size_b="b.size"))
     )
-    in_one_tile = prefixes.selectExpr("*", f"{bucket('n_tiles', 'user_id')} AS tile")
-    in_every_tile = prefixes.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
-    left, right = (
-        side.selectExpr(*SUMMARY, "xxhash64(movie_id, tile) AS bucket")
-        for side in (in_one_tile, in_every_tile)
-    )
-    return _plausible_pairs(left, right, min_jaccard)
 
 
-def _overlaps(candidates: Sized, rated: DataFrame) -> DataFrame:
+def _overlaps(candidates: Written, rated: DataFrame) -> DataFrame:
     """The exact intersection of each candidate pair, from the ratings of those users alone."""
-    involved = candidates.frame.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct()
-    sets = lookup(rated, Sized(involved, candidates.n_bytes), ["user_id"], "left_semi").distinct()
+    n_common = "sum(size(array_intersect(movies_a, movies_b)))"
     return (
-        candidates.frame.join(sets.withColumnRenamed("user_id", "user_a"), "user_a")
-        .join(sets.withColumnRenamed("user_id", "user_b"), ["user_b", "movie_id"])
+        _with_movies(candidates, rated)
         .groupBy("user_a", "user_b")
-        .agg(*named(n_common="count(*)", jaccard="count(*) / (max(sizes) - count(*))"))
+        .agg(*named(n_common=n_common, jaccard=f"{n_common} / (max(size_a + size_b) - {n_common})"))
+    )
+
+
+def _with_movies(candidates: Written, rated: DataFrame) -> DataFrame:
+    """A row per pair and chunk of the larger set, with both users' movies in it.
+
+    Sets are hashed into a power of two of chunks, so a chunk of the larger one meets exactly one
+    chunk of the smaller. A user with many look-alikes is salted over tasks.
+    """
+    users = "inline(array(struct(user_a AS id, size_a AS n), struct(user_b AS id, size_b AS n)))"
+    involved = candidates.frame.selectExpr(f"{users} AS (user_id, size)").distinct()
+    chunks = materialize(
+        lookup(rated, materialize(involved), ["user_id"], "inner")
+        .groupBy("user_id", *named(chunk=bucket(_n_chunks("size"), "movie_id")))
+        .agg(*named(movies="collect_set(movie_id)"))
     )
+    pairs = candidates.frame.selectExpr(
+        "*",
+        "xxhash64(user_a, user_b) AS pair_id",
+        f"explode(sequence(0, {_n_chunks('greatest(size_a, size_b)')} - 1)) AS chunk",
+    ).selectExpr("*", *(f"chunk % {_n_chunks(f'size_{side}')} AS chunk_{side}" for side in "ab"))
+    joined = pairs
+    for side in "ab":
+        keys = [f"user_{side}", f"chunk_{side}"]
+        sets = replace(chunks, frame=chunks.frame.toDF(*keys, f"movies_{side}"))
+        joined = lookup(joined, sets, keys, "inner", like=pairs)
+    return joined
+
+
+def _n_chunks(size: str) -> str:
+    return f"shiftleft(1, int(ceil(log2(ceil({size} / {MOVIES_PER_CHUNK})))))"

@@ -1,5 +1,8 @@
 """Similar movies, similar users and recommendations against brute force, on every code path."""
 
+import math
+import re
+
 import pytest
 
 from halfstar import Recipe, fit, movie_genres
@@ -7,7 +10,16 @@ from halfstar.models import recommend
 from halfstar.operators import cooccurrence, similar_users
 from halfstar.plans import exploration, modelling, modelling_sql, serving, serving_sql
 from halfstar.plans.inputs_sql import HISTORY
-from tests.support import assert_matches_sql, assert_same_rows, frame_of, query, rows_of
+from halfstar.sources.scratch import materialize
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame_of,
+    physical_plan,
+    query,
+    rows_of,
+    settings,
+)
 
 SIMILAR_USERS = f"""
     WITH {HISTORY},
@@ -26,8 +38,8 @@ SIMILAR_USERS = f"""
 def test_sums_stay_exact_with_a_hit_movie_and_omnivorous_users(
     spark, tmp_path, monkeypatch, n_omnivores
 ):
-    limits = {"DOMINANT_MOVIES": 10, "RATINGS_PER_PACK": 4, "PRODUCTS_PER_BATCH": 50}
-    for name, value in {**limits, "PRODUCTS_PER_TASK": 1000}.items():
+    limits = {"DOMINANT_MOVIES": 10, "RATINGS_PER_PACK": 4, "PRODUCTS_PER_TASK": 1000}
+    for name, value in limits.items():
         monkeypatch.setattr(cooccurrence, name, value)
     rated = f"user_id < {n_omnivores} OR movie_id = 7 OR pmod(hash(user_id, movie_id), 9) = 0"
     values = (
@@ -44,25 +56,50 @@ def test_sums_stay_exact_with_a_hit_movie_and_omnivorous_users(
     assert_same_rows(cooccurrence.common_rater_sums(values, 5), query(tmp_path, expected, v=values))
 
 
+def test_no_task_forms_all_pairs_of_a_heavy_user(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "RATINGS_PER_PACK", 20)
+    columns = ["id % 10 AS user_id", "id DIV 10 AS movie_id", "1D AS value", "200 AS n_movies"]
+    pairs = cooccurrence.co_ratings(spark.range(2_000).selectExpr(*columns), n_tasks=16)
+    loads = pairs.selectExpr("user_id", "spark_partition_id() AS task").groupBy("user_id", "task")
+    counts = [row["count"] for row in loads.count().collect()]
+    assert sum(counts) == 10 * math.comb(200, 2) and max(counts) < math.comb(200, 2) / 3
+
+
+def test_a_user_with_many_look_alikes_is_checked_in_many_tasks(spark, as_if_huge):
+    rated = spark.range(3_000).selectExpr("id DIV 3 AS user_id", "id % 3 AS movie_id")
+    star = spark.range(1, 1_000).selectExpr("0L user_a", "id user_b", "3L size_a", "3L size_b")
+    wide = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, wide):
+        joined = similar_users._with_movies(materialize(star), rated)
+        loads = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert re.search(r"hashpartitioning\(user_a#\w+, chunk_a#\w+, _salt", physical_plan(joined))
+    assert sum(n for _, n in loads) == 999 and max(n for _, n in loads) < 200
+
+
 def test_neighbour_predictions_without_broadcasts(spark, odd_dir, as_if_huge):
     result = modelling.similar_movie_predictions(spark, odd_dir)
     assert_matches_sql(result, modelling_sql.SIMILAR_MOVIE_PREDICTIONS, odd_dir)
 
 
-@pytest.mark.parametrize("crowd", [similar_users.CROWD, 3])
-def test_similar_users_are_exact_and_nearly_complete(spark, odd_dir, monkeypatch, crowd):
-    monkeypatch.setattr(similar_users, "CROWD", crowd)
+@pytest.mark.parametrize("limit", [500, 16])
+def test_similar_users_are_exact_and_nearly_complete(spark, odd_dir, monkeypatch, limit):
+    monkeypatch.setattr(similar_users, "USERS_PER_TILE", limit // 5)
+    monkeypatch.setattr(similar_users, "MOVIES_PER_CHUNK", limit)
     found = rows_of(exploration.approx_similar_users(spark, odd_dir))
     expected = {tuple(row.values()) for row in query(odd_dir, SIMILAR_USERS).to_pylist()}
     assert len(found) == len(set(found)) and set(found) <= expected
     assert len(found) >= 0.95 * len(expected) > 100
 
 
-def test_recommendations_over_several_pages_and_steps(spark, odd_dir, monkeypatch):
+def test_recommendations_over_several_pages_and_steps(spark, odd_dir, monkeypatch, caplog):
+    caplog.set_level("INFO", "halfstar")
     for name, value in {"MOVIES_PER_PAGE": 50, "MOVIES_PER_STEP": 7, "CELLS_PER_STEP": 900}.items():
         monkeypatch.setattr(recommend, name, value)
     result = serving.top_recommendations(spark, odd_dir)
     assert_matches_sql(result, serving_sql.TOP_RECOMMENDATIONS, odd_dir)
+    visitors = [int(n) for n in re.findall(r"(\d+) users go on", caplog.text)]
+    assert len(visitors) > 1 and visitors == sorted(visitors, reverse=True)
+    assert 0 < visitors[0] < result.select("user_id").distinct().count() / 2
 
 
 def test_users_who_exhaust_the_shortlist_still_get_their_best(spark):
