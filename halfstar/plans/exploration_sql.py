@@ -94,7 +94,7 @@ SELECT user_id, to_timestamp(min(first_ts)) AS first_rated_at,
 FROM user_days GROUP BY user_id
 """
 
-RATING_SESSIONS = sittings("(SELECT * FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL)")
+RATING_SESSIONS = sittings("(SELECT * FROM ratings WHERE ts IS NOT NULL)")
 
 RATING_QUALITY_AUDIT = f"""
 WITH failed AS (

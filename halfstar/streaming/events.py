@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.sql import named
 from halfstar.operators.upserts import UpsertTable
+from halfstar.sources.scratch import scratch_scope
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,10 +19,11 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     There is no watermark, because a copy may come years late. Unlike ``dropDuplicates``, an
     aggregate merges copies before the shuffle, so a storm of redeliveries cannot flood one task.
     """
+    values = {name: f"first({name})" for name in events.columns if name != "event_id"}
     return (
         events.selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy(*events.columns)
-        .agg(*named(first_seen="min(batch_time)", last_seen="max(batch_time)"))
+        .groupBy("event_id")
+        .agg(*named(**values, first_seen="min(batch_time)", last_seen="max(batch_time)"))
         .where("first_seen = last_seen")
         .select(*events.columns)
     )
@@ -40,7 +42,8 @@ def start_upserts(
             # The stream's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(to_changes(batch), batch_id)
+            with scratch_scope(table.spark):
+                table.upsert(to_changes(batch), batch_id)
 
     settings = events.sparkSession.conf
     # The state grows with the events, so it is kept on disk unless the session has its own choice.

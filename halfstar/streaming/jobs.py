@@ -64,18 +64,14 @@ def stream_score_requests(
     """Answer prediction requests from the stored final model as they arrive."""
     output_dir = output_dir or scratch_folder(spark)
     view = views.scored_requests(stored_model(spark, data_dir, output_dir))
-    return _catch_up(spark, data_dir, f"{output_dir}/predictions", view, "score_requests")
+    return _catch_up(spark, data_dir, f"{output_dir}/predictions", view)
 
 
 def _catch_up(
-    spark: SparkSession,
-    data_dir: str,
-    path: str | None,
-    view: views.LiveView,
-    table: str = "rating_feed",
+    spark: SparkSession, data_dir: str, path: str | None, view: views.LiveView
 ) -> DataFrame:
     path = path or scratch_folder(spark)
-    _finish(view.start(stream_table(spark, data_dir, table), path))
+    _finish(view.start(stream_table(spark, data_dir, view.source), path))
     return view.read(spark, path)
 
 

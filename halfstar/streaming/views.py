@@ -16,6 +16,7 @@ from halfstar.operators.metrics import SQUARED_ERROR
 from halfstar.operators.profiles import bulk_days
 from halfstar.operators.upserts import UpsertTable
 from halfstar.sources.scratch import scratch_table
+from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming.events import first_deliveries, start_upserts
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -31,6 +32,7 @@ class LiveView:
 
     ``to_changes`` turns a batch into rows that ``merge`` reduces by ``keys``, and ``present`` turns
     the merged rows into the result. A view that ``counts_events`` has redeliveries removed first.
+    ``source`` names the table whose rows the view takes.
     """
 
     keys: Sequence[str]
@@ -38,6 +40,7 @@ class LiveView:
     merge: Transform = _unchanged
     present: Transform = _unchanged
     counts_events: bool = True
+    source: str = "rating_feed"
 
     def start(self, events: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
         """Start or resume updating the result under ``path``."""
@@ -46,8 +49,12 @@ class LiveView:
         return start_upserts(events, self._table(events.sparkSession, path), self.to_changes, every)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The result as of the last finished batch; safe to call while the stream runs."""
-        return self.present(self._table(spark, path).read())
+        """The result as of the last finished batch; empty before the first one."""
+        table = self._table(spark, path)
+        if table.exists():
+            return self.present(table.read())
+        no_events = spark.createDataFrame([], SCHEMAS[self.source]).limit(0)
+        return self.present(self.merge(self.to_changes(no_events)))
 
     def _table(self, spark: SparkSession, path: str) -> UpsertTable:
         return UpsertTable(spark, path, self.keys, self.merge)
@@ -95,15 +102,18 @@ def bulk_rating_days() -> LiveView:
 
 def rating_sessions() -> LiveView:
     """Each user's sittings. A late event may lengthen a sitting or join two."""
-    return LiveView(["user_id"], feed.rating_spans, feed.merge_sittings, feed.with_sitting_kind)
+
+    def to_changes(events: DataFrame) -> DataFrame:
+        return feed.rating_spans(events.where("rating IS NOT NULL"))
+
+    return LiveView(["user_id"], to_changes, feed.merge_sittings, feed.with_sitting_kind)
 
 
 def daily_rmse(model: BiasModel, target: float = TARGET_RMSE) -> LiveView:
     """A fixed model's error on each UTC day's incoming ratings."""
 
     def to_changes(events: DataFrame) -> DataFrame:
-        rated = scratch_table(events.where(on_scale()))
-        return model.predict(rated).selectExpr(
+        return _predict_batch(model, events.where(on_scale())).selectExpr(
             f"{utc_date()} AS rating_date",
             "1L AS n_ratings",
             "if(pred IS NULL, 0L, 1L) AS n_scored",
@@ -126,9 +136,14 @@ def scored_requests(model: BiasModel) -> LiveView:
     """A fixed model's answer to every request. Requests are unique, so batches only append."""
 
     def to_changes(requests: DataFrame) -> DataFrame:
-        return model.predict(requests).select("request_id", "user_id", "movie_id", "pred")
+        return _predict_batch(model, requests).select("request_id", "user_id", "movie_id", "pred")
+
+    return LiveView(keys=[], to_changes=to_changes, counts_events=False, source="score_requests")
+
 
-    return LiveView(keys=[], to_changes=to_changes, counts_events=False)
+def _predict_batch(model: BiasModel, batch: DataFrame) -> DataFrame:
+    rows = scratch_table(batch)
+    return model.narrowed_to(rows).predict(rows)
 
 
 def _summing_view(keys: Sequence[str], to_changes: Transform, present: Transform) -> LiveView:

@@ -9,14 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar import load_model
+from halfstar.models import bias, store
 from halfstar.operators.current import CurrentRatings
 from halfstar.operators.feed import merge_sittings
 from halfstar.operators.upserts import UpsertTable
-from halfstar.plans import serving, serving_sql
+from halfstar.plans import exploration, serving, serving_sql
+from halfstar.plans.inputs import history, stored_model
 from halfstar.plans.inputs_sql import USABLE
-from halfstar.sources.tables import read_table
-from halfstar.streaming import jobs, jobs_sql
-from tests.support import assert_matches_sql, frame_of, rows_of
+from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import RATING_SCHEMA, read_table
+from halfstar.streaming import jobs, jobs_sql, views
+from tests.support import assert_matches_sql, assert_same_rows, frame_of, physical_plan, rows_of
 
 
 class Site:
@@ -68,13 +71,50 @@ def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(
     assert_matches_sql(result, getattr(jobs_sql, name.upper()), odd_dir)
 
 
+@pytest.mark.parametrize("name", [name.lower() for name in vars(jobs_sql) if "STREAM_" in name])
+def test_a_stream_with_an_empty_inbox_gives_an_empty_table(spark, small_dir, tmp_path, name):
+    table = "score_requests" if "requests" in name else "rating_feed"
+    result = getattr(jobs, name)(spark, Site(small_dir, tmp_path / "site", table, 1).data_dir)
+    assert_matches_sql(result, f"FROM ({getattr(jobs_sql, name.upper())}) LIMIT 0", small_dir)
+
+
+def test_a_small_batch_reads_only_its_users_and_shuffles_none(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "RATINGS_PER_USER_FILE", 500)
+    model = stored_model(spark, small_dir, str(tmp_path))
+    batch = frame_of(spark, history(spark, small_dir).take(3), RATING_SCHEMA)
+    expected, plans = model.predict(batch).toArrow(), []
+    needed = model.users.frame.join(batch, "user_id").select("user_bucket").collect()
+    for file in tmp_path.glob("model/*/users/*/part-*"):
+        if file.parent.name not in [f"user_bucket={number}" for (number,) in needed]:
+            file.write_text("corrupted on purpose, so that reading it would fail")
+
+    def recorded(frame, **figures):
+        plans.append(physical_plan(frame))
+        return materialize(frame, **figures)
+
+    monkeypatch.setattr(bias, "materialize", recorded)
+    predictions = views._predict_batch(model, batch)
+    assert_same_rows(predictions, expected)
+    with_users = [plan for plan in [*plans, physical_plan(predictions)] if "tastes" in plan]
+    assert len(with_users) == 2 and not any("hashpartitioning" in plan for plan in with_users)
+
+
+def test_the_sittings_of_the_history_hold_every_row_with_a_time(spark, odd_dir):
+    total = exploration.rating_sessions(spark, odd_dir).selectExpr("sum(n_ratings) AS n")
+    assert_matches_sql(total, "SELECT count(ts) AS n FROM ratings", odd_dir)
+
+
 def test_ingestion_takes_each_file_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    assert jobs.stream_ingest_rating_lines(spark, str(inbox), f"{tmp_path}/out").isEmpty()
     # Lines made up for the test, some broken on purpose.
     (inbox / "a.dat").write_text("1::2::4.5::10\n1::2::4.5::10\nbroken\n1::3::NA::-1\n")
     jobs.stream_ingest_rating_lines(spark, str(inbox), f"{tmp_path}/out")
-    (inbox / "b.dat").write_text("\n1;2;3;4\n")
+    (inbox / "file_name=b.dat").mkdir()
+    (inbox / "file_name=b.dat" / "part-1").write_text("\n1;2;3;4\n")
     ledger = jobs.stream_ingest_rating_lines(spark, str(inbox), f"{tmp_path}/out")
     assert rows_of(ledger) == [("a.dat", 3, 1, 9.0, -1, 10), ("b.dat", 0, 2, 0.0, None, None)]
 
