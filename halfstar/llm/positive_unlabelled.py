@@ -14,7 +14,9 @@ LEARNING_RATE = 0.1
 # Adam's decay rates for the mean and the square of the gradient.
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.99
 # A unit of weight costs as much as missing this share of one positive example.
-WEIGHT_COST = 0.01
+WEIGHT_COST = 0.03
+# Each step hides this share of the features, so that a telling one learns to suffice on its own.
+DROPOUT = 0.25
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,11 @@ class Examples:
         margins = weights[-1] + np.bincount(self.rows, weights[self.features], self.n_rows)
         return (1 + np.tanh(margins / 2)) / 2
 
+    def dropped_out(self, draw: np.random.Generator) -> "Examples":
+        """The same examples without a random ``DROPOUT`` of their features."""
+        kept = draw.random(len(self.rows)) >= DROPOUT
+        return Examples(self.n_rows, self.rows[kept], self.features[kept])
+
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is the sigmoid loss of calling all negative, and its gradient."""
         scores = self.scores(weights)
@@ -47,9 +54,10 @@ def fit_weights(
     """
     weights = np.append(np.ones(n_features), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    draw = np.random.default_rng(0)
     for step in range(1, STEPS + 1):
-        on_positives, positive_slope = positives.mean_score(weights)
-        on_unlabelled, unlabelled_slope = unlabelled.mean_score(weights)
+        on_positives, positive_slope = positives.dropped_out(draw).mean_score(weights)
+        on_unlabelled, unlabelled_slope = unlabelled.dropped_out(draw).mean_score(weights)
         negative_slope = unlabelled_slope - prior * positive_slope
         if on_unlabelled - prior * on_positives >= 0:
             gradient = negative_slope - prior * positive_slope
