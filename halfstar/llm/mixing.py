@@ -14,31 +14,46 @@ from halfstar.llm.balancing import with_rates
 from halfstar.llm.columns import wrapped
 from halfstar.operators.ordering import sort_across_partitions, with_positions
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import materialize, measure, scratch_table
+from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import Written, materialize, measure, scratch_scope, scratch_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_STRATA = 32
 ROWS_PER_LOT = 2_000
+COPIES_PER_RUN = 10_000
 PLAN_COLUMNS = ("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
 
 
 @dataclass(frozen=True)
 class Mix:
-    """How often to take each distinct row, and the expressions that identify a row."""
+    """For each set of identical rows, their ``n_rows`` and the ``n_taken`` of them in all.
 
-    decisions: DataFrame
+    ``keys`` are the expressions that identify such a set.
+    """
+
+    decisions: Written
     keys: dict[str, Column]
 
     def plan(self) -> DataFrame:
         """A row per input row, with ``PLAN_COLUMNS``. ``taken`` is ``size`` times ``copies``."""
-        rows = self.decisions.selectExpr("*", "source_key.source", "size * copies AS taken")
-        return _repeated(rows, "n_rows").select(*PLAN_COLUMNS)
+        rows = self.decisions.frame.where("n_rows = 1").selectExpr("*", "0L AS copy")
+        if self.decisions.figures["has_repeats"]:
+            rows = rows.union(_spread(self.decisions.frame.where("n_rows > 1"), "n_rows"))
+        copies = "int(n_taken DIV n_rows) + int(copy < n_taken % n_rows) AS copies"
+        planned = rows.selectExpr("*", "source_key.source", copies, "size * copies AS taken")
+        return planned.select(*PLAN_COLUMNS)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every row of the planned table, as often as the mix takes it."""
-        changed = measure(self.decisions.where("copies <> 1").select(*self.keys, "copies"))
-        rows = lookup(wrapped(docs, **self.keys), changed, list(self.keys))
-        return _repeated(rows, "coalesce(copies, 1)").select("row.*")
+        changed = self.decisions.frame.where("n_taken <> n_rows")[*self.keys, "n_rows", "n_taken"]
+        rows = lookup(wrapped(docs, **self.keys), measure(changed), list(self.keys))
+        copies = "explode(array_repeat(0L, int(coalesce(n_taken, 1)))) AS copy"
+        mixed = rows.where("coalesce(n_rows, 1) = 1").selectExpr("row", copies)
+        if self.decisions.figures["has_repeats"]:
+            repeats = rows.where("n_rows > 1").groupBy(*self.keys, "n_taken")
+            once = repeats.agg(*named(row="first(row)"))
+            mixed = mixed.union(_spread(once, "n_taken").select("row", "copy"))
+        return mixed.select("row.*")
 
 
 def rotating_weights(
@@ -71,7 +86,8 @@ def mix_sources(
     each lot to the words it is due. The result depends on the seed but not on the partitioning.
 
     Null is a source and a stratum like any other. A source without a positive weight gets nothing,
-    and neither does a null or blank text. Identical rows each count, and share one decision.
+    and neither does a null or blank text. Rows that agree in id, text, source and stratum each
+    count, and are taken as copies of one of them.
     """
     text, source = F.col(text_column).cast("string"), F.col(source_column)
     doc_id = F.col(id_column).cast("long")
@@ -80,28 +96,19 @@ def mix_sources(
         "key_id": F.coalesce(doc_id, F.lit(0)),
         "draw": F.xxhash64(F.lit(seed), doc_id, source.isNull(), source, stratum, text),
     }
-    sized = scratch_table(
-        docs.select(
-            doc_id.alias("doc_id"),
-            F.struct(source.alias("source")).alias("source_key"),
-            stratum.alias("stratum"),
-            F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            *(key.alias(name) for name, key in keys.items()),
-        )
+    sized = docs.select(
+        doc_id.alias("doc_id"),
+        F.struct(source.alias("source")).alias("source_key"),
+        stratum.alias("stratum"),
+        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *(key.alias(name) for name, key in keys.items()),
     )
-    rows, stratum_words = _numbered_strata(sized)
-    sources = _with_targets(rows, weights, total_share * stratum_words.sum(), max_copies)
-    n_planned = sources.selectExpr("coalesce(sum(target), 0)").first()[0]
-    stratum_targets = stratum_words * (n_planned / max(stratum_words.sum(), 1))
-    rated = with_rates(sources, stratum_targets, max_copies)
-    tilted = materialize(rated.select("source_key", "source_size", "target", "n_lots", "rates"))
-    lots = (
-        lookup(rows.groupBy(*rows.columns).agg(*named(n_rows="count(*)")), tilted, ["source_key"])
-        .selectExpr("*", "rates[stratum] AS rate", f"{bucket('n_lots', 'draw')} AS lot")
-        .drop("rates", "n_lots", "stratum")
-    )
-    schema = StructType([*lots.schema, StructField("copies", IntegerType())])
-    return Mix(scratch_table(lots.groupBy("source_key", "lot").applyInArrow(_round, schema)), keys)
+    with scratch_scope(docs.sparkSession) as keep:
+        rows, stratum_words = _numbered_strata(scratch_table(sized))
+        sources = _with_targets(rows, weights, total_share * stratum_words.sum(), max_copies)
+        n_planned = sources.selectExpr("coalesce(sum(target), 0)").first()[0]
+        stratum_targets = stratum_words * (n_planned / max(stratum_words.sum(), 1))
+        return Mix(keep(_rounded(rows, with_rates(sources, stratum_targets, max_copies))), keys)
 
 
 def _numbered_strata(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -147,33 +154,49 @@ def _with_targets(rows: DataFrame, weights: DataFrame, total: float, cap: int) -
         level, n_open = max(level, (total - full_words) / open_weight), now_open
 
 
-def _round(lot: pa.Table) -> pa.Table:
+def _rounded(rows: DataFrame, sources: DataFrame) -> Written:
+    tilted = materialize(sources.select("source_key", "source_size", "target", "n_lots", "rates"))
+    lots = (
+        lookup(rows.groupBy(*rows.columns).agg(*named(n_rows="count(*)")), tilted, ["source_key"])
+        .selectExpr("*", "rates[stratum] AS rate", f"{bucket('n_lots', 'draw')} AS lot")
+        .drop("rates", "n_lots", "stratum")
+    )
+    schema = StructType([*lots.schema, StructField("n_taken", LongType())])
+    decisions = lots.groupBy("source_key", "lot").applyInArrow(_round_lot, schema)
+    return materialize(decisions, has_repeats="max(n_rows > 1)")
+
+
+def _round_lot(lot: pa.Table) -> pa.Table:
     """Round every rate down, and then some up until the lot has the words it is due.
 
     Rows get their turn in the order of Pareto sampling, so each is rounded up about as often as
     its fraction says. One that would overshoot is passed over, unless it ends nearer in the end.
     """
     lot = lot.sort_by([("draw", "ascending"), ("key_id", "ascending")])
-    words = lot["size"].to_numpy() * lot["n_rows"].to_numpy()
-    fractions, copies = np.modf(np.where(words > 0, lot["rate"].to_numpy().round(9), 0))
+    words, expected = lot["size"].to_numpy(), lot["rate"].to_numpy().round(9) * lot["n_rows"]
+    fractions, taken = np.modf(np.where(words > 0, expected, 0))
     due = fractions @ words
     waiting = np.flatnonzero(fractions)
     uniform = ((lot["draw"].to_numpy()[waiting] & (2**52 - 1)) + 0.5) / 2**52
     passed = []
     for row in waiting[np.argsort(uniform / (1 - uniform) * (1 / fractions[waiting] - 1))]:
         if words[row] <= due:
-            copies[row] += 1
+            taken[row] += 1
             due -= words[row]
         else:
             passed.append(row)
     if passed and words[smallest := min(passed, key=words.__getitem__)] < 2 * due:
-        copies[smallest] += 1
-    return lot.append_column("copies", pa.array(copies.astype(np.int32)))
-
-
-def _repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row ``times`` times, made in two steps so that no array grows with a huge count."""
-    step = 1 << 16
-    chunks = f"explode(sequence(0L, {times} - 1, {step})) AS first_copy"
-    copies = f"explode(sequence(1L, least({times} - first_copy, {step}))) AS copy"
-    return rows.where(f"{times} > 0").selectExpr("*", chunks).selectExpr("*", copies)
+        taken[smallest] += 1
+    return lot.append_column("n_taken", pa.array(taken.astype(np.int64)))
+
+
+def _spread(rows: DataFrame, times: str) -> DataFrame:
+    """Each row ``times`` times, with a ``copy`` from 0, made in runs all over the cluster."""
+    runs = f"explode(sequence(0L, {times} - 1, {COPIES_PER_RUN})) AS run"
+    copies = f"explode(sequence(run, least(run + {COPIES_PER_RUN}, {times}) - 1)) AS copy"
+    return (
+        rows.where(f"{times} > 0")
+        .selectExpr("*", runs)
+        .repartition(shuffle_partitions(rows.sparkSession), "draw", "run")
+        .selectExpr("* EXCEPT (run)", copies)
+    )

@@ -70,11 +70,12 @@ def test_the_mix_does_not_depend_on_partitions_or_join_plans(spark, corpus, requ
     assert {row.source for row in first.where("taken > 0").collect()} == {"b", None}
 
 
-def test_source_targets_hold_where_language_shares_cannot(spark):
-    rows = [(i, "one two", "ab"[i % 2], "xy"[i % 2]) for i in range(300)]
+def test_targets_hold_for_a_source_of_identical_rows_in_its_own_language(spark):
+    rows = [(0, "one two", "a", "x")] * 24_000 + [(i, "one two", "b", "y") for i in range(12_000)]
     docs = frame_of(spark, rows, SOURCED)
-    plan = mix_sources(docs, rotating_weights(docs, (1, 2)), stratum_column="lang").plan()
-    assert dict(plan.groupBy("source").sum("taken").collect()) == {"a": 200, "b": 400}
+    mix = mix_sources(docs, rotating_weights(docs, (1, 2)), stratum_column="lang")
+    assert dict(mix.plan().groupBy("source").sum("taken").collect()) == {"a": 24_000, "b": 48_000}
+    assert dict(mix.apply(docs).groupBy("source").count().collect()) == {"a": 12_000, "b": 24_000}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
