@@ -24,7 +24,7 @@ from halfstar.llm.proximity_graph import (
     unit_rows,
 )
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import materialize, scratch_table
+from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
 # The walk is in single precision, so it passes on pairs this far below the threshold.
 WALK_SLACK = 1e-4
@@ -68,39 +68,38 @@ def embedding_duplicates(
     count as links of each other, and rows that share an id share a component.
     """
     rows = _keyed_rows(vectors, id_column, vector_column, label_column)
-    points = materialize(
-        rows.where("point IS NOT NULL")
-        .groupBy("point", "cell", "vector")
-        .agg(*named(vec_id="min(vec_id)", copies="count(*)")),
-        width="coalesce(max(size(vector)), 1)",
-    )
-    width = points.figures["width"]
-    for _ in range(ATTEMPTS):
-        graph = _build(points.frame, width, threshold, settings)
-        found = _search(graph, width, threshold, settings)
-        sums = named(first_id="min(vec_id)", n_links="sum(n_links)", n_points="sum(n_points)")
-        totals = found.groupBy("point").agg(*sums).join(points.frame["point", "copies"], "point")
-        counted = materialize(totals)
-        recall = _audit(points.frame, counted.frame, width, threshold, audit_rows)
-        logging.getLogger(__name__).info("Recall %.4f with %s", recall, settings)
-        if recall >= min_recall:
-            break
-        settings = replace(settings, overlap=settings.overlap + 1, beam=4 * settings.beam)
-    else:
-        raise RuntimeError(f"The audited recall is {recall:.3f}; use larger shards or more overlap")
-
+    distinct = rows.where("point IS NOT NULL").groupBy("point", "cell", "vector")
+    with scratch_scope(vectors.sparkSession) as keep:
+        stored = materialize(
+            distinct.agg(*named(vec_id="min(vec_id)", copies="count(*)")),
+            width="coalesce(max(size(vector)), 1)",
+        )
+        points, width = stored.frame, stored.figures["width"]
+        for _ in range(ATTEMPTS):
+            found = _search(_build(points, width, threshold, settings), width, threshold, settings)
+            sums = named(first_id="min(vec_id)", n_links="sum(n_links)", n_points="sum(n_points)")
+            totals = found.groupBy("point").agg(*sums)
+            counted = materialize(totals.join(points.select("point", "copies"), "point"))
+            recall = _audit(points, counted.frame, width, threshold, audit_rows)
+            logging.getLogger(__name__).info("Recall %.4f with %s", recall, settings)
+            if recall >= min_recall:
+                groups = keep(materialize(_groups(rows, counted, found))).frame
+                return groups.withColumn("audited_recall", F.lit(recall))
+            settings = replace(settings, overlap=settings.overlap + 1, beam=4 * settings.beam)
+    raise RuntimeError(f"The audited recall is {recall:.3f}; use larger shards or more overlap")
+
+
+def _groups(rows: DataFrame, counted: Written, found: DataFrame) -> DataFrame:
+    """Carry the links of the distinct points back to all rows."""
     members = scratch_table(lookup(rows["vec_id", "point"], counted, ["point"]).drop("point"))
     copies = members.where("first_id IS NOT NULL").select("vec_id", "first_id")
     components = connected_components(found.select("vec_id", "root").union(copies))
     labels = replace(components, frame=components.frame.toDF("vec_id", "component"))
-    return lookup(members, labels, ["vec_id"]).select(
+    return lookup(members, labels, ["vec_id"]).selectExpr(
         "vec_id",
-        *named(
-            n_links="coalesce(n_links + copies - 1, 0)",
-            component_id="coalesce(component, vec_id)",
-            kept="component IS NULL",
-        ),
-        F.lit(recall).alias("audited_recall"),
+        "coalesce(n_links + copies - 1, 0) AS n_links",
+        "coalesce(component, vec_id) AS component_id",
+        "component IS NULL AS kept",
     )
 
 

@@ -7,7 +7,6 @@ pairs of a group: tasks return a spanning forest of the links they find.
 
 import functools
 import math
-from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -22,7 +21,7 @@ from halfstar.llm.components import connected_components
 from halfstar.llm.count_tree import link_sets
 from halfstar.llm.shingle_blocks import MAX_COMMON_SHINGLES, Similarity, place_in_blocks
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import Written, materialize, scratch_table
+from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
 # A shard holds about this many shingles, where each document counts for some more than it has.
 SHARD_WEIGHT = 1_000_000
@@ -46,22 +45,11 @@ def jaccard_groups(
     ``shard_weight`` and ``max_common`` bound memory and never change the result.
     """
     texts = id_and_text(docs, id_column, text_column)
-    placed = scratch_table(place_in_blocks(texts, similarity, max_common))
-    members = placed.selectExpr("*", "explode(skips) AS (block, skip)").selectExpr(
-        "block",
-        "doc_id",
-        "size",
-        "slice(shingles, skip + 1, CAST(size AS INT)) AS tail",
-        f"size - skip + {DOCUMENT_WEIGHT} AS weight",
-    )
-    links, crowded = _link_within_shards(members, similarity, shard_weight)
-    components = connected_components(links)
-    if crowded is not None:
-        more = _link_across_shards(_labelled(crowded, components), similarity, shard_weight)
-        if more.rows:
-            components = connected_components(components.frame.union(more.frame))
-    sizes = placed.selectExpr("doc_id", "size AS n_shingles")
-    return _labelled(sizes, components).withColumnRenamed("label", "component_id")
+    with scratch_scope(docs.sparkSession) as keep:
+        placed = place_in_blocks(texts, similarity, max_common)
+        placed = scratch_table(placed.withColumn("row_id", F.monotonically_increasing_id()))
+        groups = _labelled(placed["doc_id", "size"], _components(placed, similarity, shard_weight))
+        return keep(materialize(groups.toDF("doc_id", "n_shingles", "component_id"))).frame
 
 
 def drop_near_duplicates(
@@ -91,6 +79,23 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def _components(placed: DataFrame, similarity: Similarity, shard_weight: int) -> Written:
+    members = placed.selectExpr("*", "explode(skips) AS (block, skip)").selectExpr(
+        "block",
+        "row_id",
+        "doc_id",
+        "size",
+        "slice(shingles, skip + 1, CAST(size AS INT)) AS tail",
+        f"size - skip + {DOCUMENT_WEIGHT} AS weight",
+    )
+    links, crowded = _link_within_shards(members, similarity, shard_weight)
+    components = connected_components(links)
+    if crowded is None:
+        return components
+    more = _link_across_shards(_labelled(crowded, components), similarity, shard_weight)
+    return connected_components(components.frame.union(more.frame)) if more.rows else components
+
+
 def _link_within_shards(
     members: DataFrame, similarity: Similarity, shard_weight: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -109,7 +114,7 @@ def _link_within_shards(
             n_shards="coalesce(sum(n_shards - 1), 0)",
         )
         dealt = lookup(members, blocks, ["block"], "inner")
-        shards = dealt.selectExpr("*", "doc_id AS label", f"{bucket('n_shards', 'doc_id')} AS tile")
+        shards = dealt.selectExpr("*", "doc_id AS label", f"{bucket('n_shards', 'row_id')} AS tile")
         links = materialize(_join_tiles(shards, similarity))
         found.append(links.frame.select("label", "root"))
         n_extra = blocks.figures["n_shards"]
@@ -142,7 +147,7 @@ def _link_across_shards(members: DataFrame, similarity: Similarity, shard_weight
         )
         .where("n_rest > 0")
     )
-    shard = f"if(label = core, n_rest + {bucket('n_core', 'doc_id')}, {bucket('n_rest', 'doc_id')})"
+    shard = f"if(label = core, n_rest + {bucket('n_core', 'row_id')}, {bucket('n_rest', 'row_id')})"
     partners = "sequence(0, n_rest - 1 + if(label = core, 0, n_core))"
     tiles = (
         lookup(members, cores, ["block"], "inner")
@@ -155,21 +160,13 @@ def _link_across_shards(members: DataFrame, similarity: Similarity, shard_weight
 def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Per block and tile, each ``label`` that links to a smaller one, and the smallest ``root``."""
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Repeated rows all come to one tile, so they are merged as they stream in.
-        distinct = {}
-        for batch in batches:
-            offsets, shingles = flat_lists(batch["tail"])
-            tails = (tail.tobytes() for tail in np.split(shingles, offsets[1:-1]))
-            rows = zip(batch["label"].to_pylist(), batch["size"].to_pylist(), tails)
-            distinct.update(dict.fromkeys(rows))
-        labels, sizes, tails = zip(*distinct)
-        sets, labels = [np.frombuffer(tail, np.int64) for tail in tails], np.array(labels)
-        roots = link_sets(sets, np.array(sizes), labels, similarity.can_link)
-        labels, firsts = np.unique(labels, return_index=True)
-        block = pa.repeat(batch["block"][0], len(labels))
-        links = pa.record_batch({"block": block, "label": labels, "root": roots[firsts]})
-        yield links.filter(roots[firsts] != labels)
+    def join(tile: pa.Table) -> pa.Table:
+        offsets, shingles = flat_lists(tile["tail"])
+        sets, labels = np.split(shingles, offsets[1:-1]), tile["label"].to_numpy()
+        roots = link_sets(sets, tile["size"].to_numpy(), labels, similarity.can_link)
+        firsts = np.unique(labels, return_index=True)[1]
+        moved = firsts[roots[firsts] != labels[firsts]]
+        return tile.select(["block", "label"]).append_column("root", pa.array(roots)).take(moved)
 
     grouped = tiles.select("block", "tile", "label", "size", "tail").groupBy("block", "tile")
     return grouped.applyInArrow(join, "block BIGINT, label BIGINT, root BIGINT")

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from halfstar.functions.sql import named
 from halfstar.operators.ordering import sort_across_partitions, with_positions
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import Written, materialize, scratch_table
+from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
 QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
 ATTRIBUTION_ENDINGS = ("wrote:", "writes:", "schrieb:", "a écrit :", "escribió:")
@@ -50,10 +50,12 @@ def link_quotations(
     parse = F.arrow_udf(_parse_all, from_arrow_type(PARSED))(F.col(text_column).cast("string"))
     rows = messages.select(node, F.col(role_column).alias("role"), parse.alias("parsed"))
     parsed = scratch_table(rows.select("node", "role", "parsed.*"))
-    forest = _with_roots(parsed.select("node").distinct().join(_parents(parsed), "node", "left"))
-    ordered = with_positions(sort_across_partitions(forest, ["root", "depth", "node"]))
-    firsts = ordered.frame.where("depth = 0").selectExpr("root", "position AS first")
-    turns = materialize(lookup(ordered.frame, replace(ordered, frame=firsts), ["root"]))
+    with scratch_scope(messages.sparkSession) as keep:
+        links = parsed.select("node").distinct().join(_parents(parsed), "node", "left")
+        order = ["root", "depth", "node"]
+        ordered = with_positions(sort_across_partitions(_with_roots(links), order))
+        firsts = ordered.frame.where("depth = 0").selectExpr("root", "position AS first")
+        turns = keep(materialize(lookup(ordered.frame, replace(ordered, frame=firsts), ["root"])))
     return lookup(parsed.select("node", "role", "text"), turns, ["node"]).selectExpr(
         "root.id AS conversation_id",
         "position - first AS turn",

@@ -25,7 +25,7 @@ from halfstar.llm.frequencies import document_frequencies
 from halfstar.llm.identifiers import HINT, Span, canonical, find_identifiers
 from halfstar.llm.words import terms
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import Written, materialize, scratch_table
+from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
 STEM_LETTERS = 3
 REMOVED = "[REMOVED]"
@@ -69,8 +69,9 @@ def sanitise(
     rows = wrapped(docs.drop("spans"), text_key=F.xxhash64(text))
     texts = docs.select(text.alias("text"), F.xxhash64(text).alias("text_key"))
     find_contexts = functools.partial(_contexts, window)
-    contexts = scratch_table(texts.mapInArrow(find_contexts, from_arrow_schema(CONTEXTS)))
-    revealing = _revealing_terms(texts, contexts, max_disclosure, min_support)
+    with scratch_scope(docs.sparkSession) as keep:
+        contexts = scratch_table(texts.mapInArrow(find_contexts, from_arrow_schema(CONTEXTS)))
+        revealing = keep(_revealing_terms(texts, contexts, max_disclosure, min_support))
     original = F.col("row")[text_column]
     edit = F.arrow_udf(_edit, from_arrow_type(EDIT))(original, "revealing")
     return (

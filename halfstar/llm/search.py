@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import bucket, named
 from halfstar.llm.batches import matrix
 from halfstar.llm.kd_tree import LOWEST, KdTree
-from halfstar.sources.scratch import materialize, scratch_table
+from halfstar.sources.scratch import materialize, release, scratch_table
 
 # Each wave searches this many times the shards of all waves before it.
 WAVE_GROWTH = 16
@@ -92,4 +92,5 @@ def top_k(
         hits = tiles.applyInArrow(search, HITS).union(best.drop("rank"))
         best = scratch_table(hits.withColumn("rank", rank).where(f"rank <= {k}"))
         done = last + 1
+    release(points, asked)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -15,7 +15,7 @@ from halfstar.llm.frequencies import document_frequencies
 from halfstar.llm.positive_unlabelled import Examples, fit_weights
 from halfstar.llm.words import term_sets
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import Written, materialize
+from halfstar.sources.scratch import Written, materialize, scratch_scope
 
 STEM_LETTERS = 4
 # A feature needs this G statistic for being commoner in toxic documents than in the corpus,
@@ -65,20 +65,19 @@ def train_toxicity(
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
     texts = id_and_text(docs, id_column, text_column)
-    ids = materialize(confirmed.select(F.col(id_column).cast("long").alias("doc_id")).distinct())
-    toxic = lookup(texts, ids, ["doc_id"], "left_semi")
-    positives = materialize(_thinned(toxic, max_positives, ids.rows).select("text").distinct())
-    if not positives.rows:
-        return ToxicityModel(np.empty(0, np.int64), np.log([prior / (1 - prior)]))
-    n_documents = texts.count()
-    vocabulary = _telling_terms(positives, texts, n_documents, prior, max_features)
-    unlabelled = _thinned(texts, max_unlabelled, n_documents)
-    weights = fit_weights(
-        _collect_examples(positives.frame, vocabulary, max_positives),
-        _collect_examples(unlabelled, vocabulary, max_unlabelled),
-        len(vocabulary),
-        prior,
-    )
+    listed = confirmed.select(F.col(id_column).cast("long").alias("doc_id")).distinct()
+    with scratch_scope(docs.sparkSession):
+        ids = materialize(listed)
+        toxic = lookup(texts, ids, ["doc_id"], "left_semi")
+        positives = materialize(_thinned(toxic, max_positives, ids.rows).select("text").distinct())
+        if not positives.rows:
+            return ToxicityModel(np.empty(0, np.int64), np.log([prior / (1 - prior)]))
+        n_documents = texts.count()
+        vocabulary = _telling_terms(positives, texts, n_documents, prior, max_features)
+        confirmed_examples = _collect_examples(positives.frame, vocabulary, max_positives)
+    sample = _thinned(texts, max_unlabelled, n_documents)
+    unlabelled_examples = _collect_examples(sample, vocabulary, max_unlabelled)
+    weights = fit_weights(confirmed_examples, unlabelled_examples, len(vocabulary), prior)
     return ToxicityModel(vocabulary, weights)
 
 
