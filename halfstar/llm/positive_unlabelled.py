@@ -37,12 +37,12 @@ class Examples:
         kept = draw.random(len(self.rows)) >= DROPOUT
         return Examples(self.n_rows, self.rows[kept], self.features[kept])
 
-    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss of calling all negative, and its gradient."""
+    def slope(self, weights: np.ndarray) -> np.ndarray:
+        """The gradient of the mean score, which is the sigmoid loss of calling all negative."""
         scores = self.scores(weights)
         slopes = scores * (1 - scores) / self.n_rows
         by_feature = np.bincount(self.features, slopes[self.rows], len(weights) - 1)
-        return scores.mean(), np.append(by_feature, slopes.sum())
+        return np.append(by_feature, slopes.sum())
 
 
 def fit_weights(
@@ -56,11 +56,10 @@ def fit_weights(
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     draw = np.random.default_rng(0)
     for step in range(1, STEPS + 1):
-        on_positives, positive_slope = positives.dropped_out(draw).mean_score(weights)
-        on_unlabelled, unlabelled_slope = unlabelled.dropped_out(draw).mean_score(weights)
-        negative_slope = unlabelled_slope - prior * positive_slope
-        if on_unlabelled - prior * on_positives >= 0:
-            gradient = negative_slope - prior * positive_slope
+        positive_slope = prior * positives.dropped_out(draw).slope(weights)
+        negative_slope = unlabelled.dropped_out(draw).slope(weights) - positive_slope
+        if unlabelled.scores(weights).mean() >= prior * positives.scores(weights).mean():
+            gradient = negative_slope - positive_slope
         else:
             gradient = -negative_slope
         gradient[:-1] += WEIGHT_COST * prior / positives.n_rows
