@@ -4,6 +4,9 @@ import random
 import re
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 DOCS = "doc_id BIGINT, text STRING"
 
 
@@ -40,3 +43,8 @@ def components_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Tuples sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def with_clashing(table: DataFrame, *names: str) -> DataFrame:
+    """Add columns that are named like an operator's own; each holds its name."""
+    return table.withColumns({name: F.lit(name) for name in names})

@@ -2,11 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from halfstar.llm.embedding_duplicates import GraphSettings, embedding_duplicates
 from halfstar.llm.proximity_graph import medoid, pruned_neighbours, range_search, unit_rows
-from tests.llm.support import components_of, in_order
+from tests.llm.support import components_of, in_order, with_clashing
 from tests.support import frame_of, rows_of
 
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
@@ -15,8 +14,8 @@ EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 def clumped(n_centres, n_copies, n_hot):
     draw = np.random.default_rng(3)
     centres = unit_rows(draw.normal(size=(n_centres, 32)))
-    picks = np.concatenate([np.arange(n_centres), draw.integers(n_centres, size=n_copies), [0] * n_hot])
-    vectors = centres[picks.astype(int)] + draw.normal(scale=0.022, size=(len(picks), 32))
+    picks = [*range(n_centres), *draw.integers(n_centres, size=n_copies), *[0] * n_hot]
+    vectors = centres[picks] + draw.normal(scale=0.022, size=(len(picks), 32))
     return vectors * draw.uniform(0.5, 2, (len(picks), 1)), draw.integers(5, size=len(picks)) // 4
 
 
@@ -27,7 +26,8 @@ def true_links(vectors, labels):
 
 def run(spark, vectors, labels, **options):
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
-    return embedding_duplicates(frame_of(spark, rows, EMBEDDINGS), **options).orderBy("vec_id").toPandas()
+    found = embedding_duplicates(frame_of(spark, rows, EMBEDDINGS), **options)
+    return found.orderBy("vec_id").toPandas()
 
 
 def test_links_are_true_and_nearly_all_found_when_a_clump_outgrows_a_shard(spark):
@@ -45,8 +45,8 @@ def test_links_are_true_and_nearly_all_found_when_a_clump_outgrows_a_shard(spark
 
 def test_a_failed_audit_widens_the_search(spark, caplog):
     vectors, labels = clumped(300, 300, 0)
-    with caplog.at_level("INFO", "halfstar"):
-        found = run(spark, vectors, labels, settings=GraphSettings(200, overlap=1), min_recall=0.999)
+    caplog.set_level("INFO", "halfstar")
+    found = run(spark, vectors, labels, settings=GraphSettings(200, overlap=1), min_recall=0.999)
     assert caplog.text.count("Recall") > 1
     assert found.n_links.sum() >= 0.999 * true_links(vectors, labels).sum()
 
@@ -54,9 +54,10 @@ def test_a_failed_audit_widens_the_search(spark, caplog):
 def test_odd_rows(spark, as_if_huge):
     unlinked = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 0.0]]
     rows = [(1, [1.0, 0.0], 1)] * 2 + [(2, [1.0, 0.0], 1), (3, [5.0], 1), (4, [1.0, 0.0], 2)]
-    rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (None, [1.0, 0.0], 1), (7, [1.0, 0.21], 1)]
+    rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None)]
+    rows += [(None, [1.0, 0.0], 1), (7, [1.0, 0.21], 1)]
     rows += [(10 + i, vector, 1) for i, vector in enumerate(unlinked)]
-    table = frame_of(spark, rows, EMBEDDINGS).withColumns({c: F.lit(0) for c in ("point", "cell")})
+    table = with_clashing(frame_of(spark, rows, EMBEDDINGS), "point", "cell")
     expected = [(i, 3, 1, i == 1) if i in (1, 2, 3) else (i, 0, i, True) for i, _, _ in rows]
     assert rows_of(embedding_duplicates(table).drop("audited_recall")) == in_order(expected)
 
@@ -67,7 +68,8 @@ def test_an_empty_table(spark):
 
 def test_pruning_drops_edges_that_a_nearer_neighbour_covers():
     angles = np.linspace(0, 0.5, 30)
-    sources, targets = pruned_neighbours(np.column_stack([np.cos(angles), np.sin(angles)]), 29, 0, 1.0)
+    arc = np.column_stack([np.cos(angles), np.sin(angles)])
+    sources, targets = pruned_neighbours(arc, 29, 0, 1.0)
     assert set(np.abs(sources - targets)) == {1}
 
 

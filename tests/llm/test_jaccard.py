@@ -5,13 +5,12 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from halfstar.llm.components import connected_components
 from halfstar.llm.count_tree import link_sets
 from halfstar.llm.jaccard import drop_near_duplicates, jaccard_groups
 from halfstar.llm.shingle_blocks import Similarity
-from tests.llm.support import DOCS, components_of, edited, in_order, prose, words_of
+from tests.llm.support import DOCS, components_of, edited, in_order, prose, with_clashing, words_of
 from tests.support import frame_of, rows_of
 
 
@@ -49,7 +48,7 @@ def corpus():
 
 
 def test_groups_equal_brute_force(spark, corpus):
-    docs = frame_of(spark, corpus, DOCS).withColumns({c: F.lit(0) for c in ("block", "size", "label")})
+    docs = with_clashing(frame_of(spark, corpus, DOCS), "block", "size", "label")
     assert rows_of(jaccard_groups(docs)) == brute_force(corpus)
 
 
@@ -61,7 +60,7 @@ def test_divided_blocks_lose_no_link(spark, corpus, as_if_huge, percent, max_com
 
 
 def test_one_row_of_each_group_stays(spark, corpus):
-    docs = frame_of(spark, corpus, DOCS).withColumns({c: F.lit(c) for c in ("row", "is_copy")})
+    docs = with_clashing(frame_of(spark, corpus, DOCS), "row", "is_copy")
     kept = drop_near_duplicates(docs)
     components = {component for _, _, component in brute_force(corpus)}
     assert kept.columns == docs.columns
@@ -93,4 +92,5 @@ def test_components_span_many_tasks(spark):
     edges = [*itertools.pairwise(nodes[:150]), *((max(nodes[150:300]), n) for n in nodes[150:300])]
     edges += [*zip(nodes[300::2], nodes[301::2])] * 2
     found = connected_components(frame_of(spark, edges, "a LONG, b LONG").repartition(7), 100)
-    assert dict(found.frame.collect()) == {n: c for n, c in components_of(nodes, edges).items() if n != c}
+    expected = {node: root for node, root in components_of(nodes, edges).items() if node != root}
+    assert dict(found.frame.collect()) == expected

@@ -5,13 +5,12 @@ import zlib
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm import jobs, jobs_sql
 from halfstar.llm.identifiers import KINDS
 from halfstar.sources.scratch import scratch_table
-from tests.llm.support import prose
+from tests.llm.support import prose, with_clashing
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_packing import assert_gapless, plain_pieces
 from tests.llm.test_sanitising import plain_identifiers
@@ -36,7 +35,7 @@ def test_personal_data_is_counted_and_digested(spark, medium_dir):
         spans = plain_identifiers(texts.pop(row.doc_id))
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == k for s in spans) for k in KINDS]
+        assert Counter({kind: row[f"n_{kind}"] for kind in KINDS}) == Counter(s[0] for s in spans)
         assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)
     assert not texts
 
@@ -52,9 +51,10 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir):
     given = jobs.read_corpus_table(spark, small_dir, "documents")
     # Rows made up for the test.
-    odd = [(None,) * 5, (-1, "", "en", "x", 0), *[(-2, f"{prose(1, 20_000)} a@example.com", None, None, 1)] * 2]
+    long = (-2, f"{prose(1, 20_000)} a@example.com", None, None, 1)
+    odd = [(None,) * 5, (-1, "", "en", "x", 0), long, long]
     docs = given.union(frame_of(spark, odd, given.schema.toDDL()))
-    docs = docs.withColumns({name: F.lit(name) for name in ("spans", "rest", "row", "score", "size")})
+    docs = with_clashing(docs, "spans", "rest", "row", "score", "size")
     tables = [docs.collect()]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, scratch_table(stage(spark, docs, small_dir))
@@ -62,20 +62,24 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir):
         tables.append(docs.collect())
     raw, clean, distinct, sanitised, mixed = ([row[:2] for row in table] for table in tables)
 
-    toxic = {row.doc_id for row in jobs.toxicity_scores(spark, small_dir).where("predicted = 1").collect()}
+    scores = jobs.toxicity_scores(spark, small_dir).collect()
+    toxic = {row.doc_id for row in scores if row.predicted}
     assert toxic and Counter(clean) == Counter(row for row in raw if row[0] not in toxic)
     assert Counter(row[0] for row in distinct) == Counter({row[2] for row in brute_force(clean)})
     untouched = {row for row in distinct if not plain_identifiers(row[1] or "")}
-    assert set(sanitised) & set(distinct) == untouched and len(untouched) < len(sanitised) == len(distinct)
+    assert set(sanitised) & set(distinct) == untouched
+    assert len(untouched) < len(sanitised) == len(distinct)
     assert not any(plain_identifiers(text or "") for _, text in sanitised)
     assert all(row.n_chars == len(row.text) for row in tables[3] if row.text)
     assert set(mixed) < set(sanitised) and set(Counter(mixed).values()) == {1, 2, 3}
     packed = corpus_pipeline.pack(spark, docs, small_dir).toPandas()
-    assert sorted(packed.ids_crc32) == sorted(zlib.crc32(p[4]) for p in plain_pieces(mixed, 2048, 0))
+    checksums = (zlib.crc32(piece[-1]) for piece in plain_pieces(mixed, 2048, 0))
+    assert sorted(packed.ids_crc32) == sorted(checksums)
     assert_gapless(packed, 2048)
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
-        jobs.read_corpus_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        empty = jobs.read_corpus_table(spark, small_dir, name).limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -4,10 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from halfstar.llm.mixing import mix_sources, rotating_weights
-from tests.llm.support import words_of
+from tests.llm.support import with_clashing, words_of
 from tests.support import assert_same_rows, frame_of
 
 SOURCED = "doc_id BIGINT, text STRING, source STRING, lang STRING"
@@ -21,7 +20,8 @@ def corpus():
         shares = [0.65, 0.2, 0.15] if source == "b" else [0.5, 0.3, 0.2]
         for lang in draw.choice(np.array(["en", "de", None]), count, p=shares):
             rows.append((len(rows), "w " * int(draw.lognormal(3, 0.8) + 1), source, lang))
-    return [*rows, *[rows[0]] * 3, (None, "a\xa0b c", "b", "en"), (-1, None, "b", None), (-2, " ", "a", "en")]
+    odd = [(None, "a\xa0b c", "b", "en"), (-1, None, "b", None), (-2, " ", "a", "en")]
+    return rows + [rows[0]] * 3 + odd
 
 
 def plain_targets(rows):
@@ -41,11 +41,11 @@ def plain_targets(rows):
 
 
 def test_sources_reach_their_targets_and_languages_keep_their_shares(spark, corpus):
-    docs = frame_of(spark, corpus, SOURCED).withColumns({c: F.lit(c) for c in ("copies", "draw", "row")})
+    docs = with_clashing(frame_of(spark, corpus, SOURCED), "copies", "draw", "row")
     mix = mix_sources(docs, rotating_weights(docs, (1, 2, 3)), stratum_column="lang")
     plan, mixed = mix.plan().collect(), mix.apply(docs)
     sizes, targets = plain_targets(corpus)
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r[0], len(words_of(r[1]))) for r in corpus)
+    assert Counter(r[:2] for r in plan) == Counter((r[0], len(words_of(r[1]))) for r in corpus)
     assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in plan)
     assert all(abs(row.copies - row.rate) < 1 for row in plan if row.size)
     for source, target in targets.items():
@@ -55,15 +55,18 @@ def test_sources_reach_their_targets_and_languages_keep_their_shares(spark, corp
 
     taken = mixed.collect()
     assert mixed.columns == docs.columns
-    assert Counter(r.doc_id for r in taken) == Counter(r.doc_id for r in plan for _ in range(r.copies))
+    assert Counter(r[0] for r in taken) == Counter(r[0] for r in plan for _ in range(r.copies))
     for lang in ("en", "de", None):
-        before, after = (sum(len(words_of(r[1])) for r in rows if r[3] == lang) for rows in (corpus, taken))
+        before, after = (
+            sum(len(words_of(row[1])) for row in rows if row[3] == lang) for rows in (corpus, taken)
+        )
         assert after == pytest.approx(before, rel=0.03)
 
 
 def test_the_mix_does_not_depend_on_partitions_or_join_plans(spark, corpus, request):
     docs = frame_of(spark, corpus, SOURCED)
-    weights = frame_of(spark, [("b", 1.0), (None, 1.0), ("Z", -1.0), ("x", 9.0)], "source STRING, weight DOUBLE")
+    listed = [("b", 1.0), (None, 1.0), ("Z", -1.0), ("x", 9.0)]
+    weights = frame_of(spark, listed, "source STRING, weight DOUBLE")
     first = mix_sources(docs, weights, total_share=0.5).plan()
     request.getfixturevalue("as_if_huge")
     assert_same_rows(mix_sources(docs.repartition(5), weights, total_share=0.5).plan(), first)

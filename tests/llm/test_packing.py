@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from halfstar.llm import jobs, tokens
@@ -18,13 +17,14 @@ from halfstar.llm.bins import best_fit_decreasing, lower_bound
 from halfstar.llm.packing import pack
 from halfstar.llm.token_shards import read_token_shards, write_token_shards
 from halfstar.sources.versions import require_version
-from tests.llm.support import DOCS, in_order, prose
+from tests.llm.support import DOCS, in_order, prose, with_clashing
 from tests.support import frame_of, rows_of
 
 ODD_TEXTS = [None, "", " ", "it's  \n\n 42é\xa0 x", "漢字 😀  <|endoftext|>", prose(0, 9_000)]
 ROWS = [*enumerate(ODD_TEXTS), *((10 + i, prose(i, i % 40)) for i in range(150))]
 ROWS += [ROWS[3], (3, "another text"), (None, "no id"), (7, " a" * 63), (8, " a" * 64)]
 FRAGMENTS = [*"as'e1. \n\t\r\x85\xa0é×́ 漢😀\x00\x1c", "'s", "'ll", "  ", "<|endoftext|>"]
+TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
 @functools.cache
@@ -56,7 +56,7 @@ def fewest_bins(sizes, capacity, loads=()):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1))
+@given(st.lists(TRICKY_TEXT | st.text(), min_size=1))
 def test_tokenising_by_word_gives_the_ids_of_the_whole_text(texts):
     slices = [pa.array([""]), pa.array(texts), pa.array([None], pa.string())]
     _, (offsets, ids), _ = tokens._encode_by_word(tokenizer(), slices)
@@ -64,6 +64,13 @@ def test_tokenising_by_word_gives_the_ids_of_the_whole_text(texts):
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_every_two_byte_character_is_tokenised_as_in_the_whole_text():
+    texts = pa.array([f"a{c}b {c}{c}, {c}\n{c} x\n\n{c}'s" for c in map(chr, range(0x800))])
+    ((_, by_word),) = tokens._encode_by_word(tokenizer(), [texts])
+    ((_, whole),) = tokens._encode_whole(tokenizer(), [texts])
+    assert tokens._splits_into_words(tokenizer()) and by_word.tolist() == whole.tolist()
+
+
 @given(st.lists(st.integers(1, 37), max_size=60))
 def test_the_segment_tree_picks_the_tightest_bin(sizes):
     loads = []
@@ -77,10 +84,11 @@ def test_the_segment_tree_picks_the_tightest_bin(sizes):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 30).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), max_size=8))))
-def test_the_lower_bound_lies_between_the_volume_and_the_optimum(case):
-    capacity, sizes = case
-    assert sum(sizes) / capacity <= lower_bound(np.array(sizes, int), capacity) <= fewest_bins(sizes, capacity)
+@given(st.integers(1, 30), st.data())
+def test_the_lower_bound_lies_between_the_volume_and_the_optimum(capacity, data):
+    sizes = data.draw(st.lists(st.integers(1, capacity), max_size=8))
+    bound = lower_bound(np.array(sizes, int), capacity)
+    assert sum(sizes) / capacity <= bound <= fewest_bins(sizes, capacity)
 
 
 def test_the_lower_bound_sees_room_that_nothing_can_use():
@@ -89,10 +97,10 @@ def test_the_lower_bound_sees_room_that_nothing_can_use():
 
 
 def test_documents_are_cut_and_packed_without_loss(spark):
-    docs = frame_of(spark, ROWS, DOCS).withColumns({c: F.lit(1) for c in ("length", "piece", "ids")})
+    docs = with_clashing(frame_of(spark, ROWS, DOCS), "length", "piece", "ids")
     placed = jobs.packing_plan(docs)
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(ROWS, 2048, 0)]
-    assert rows_of(placed.select("doc_id", "piece", "start", "length", "ids_crc32")) == in_order(expected)
+    assert rows_of(placed.select(placed.columns[:5])) == in_order(expected)
     assert_gapless(placed.toPandas(), 2048)
 
 
@@ -104,7 +112,7 @@ def test_a_tokenizer_that_normalises_gets_whole_texts(spark):
 
 def test_exchanges_save_sequences_and_keep_certificates_true(spark):
     lengths = np.random.default_rng(4).integers(100, 600, 1_600).tolist()
-    pieces = frame_of(spark, ((n, i, 0) for i, n in enumerate(lengths)), "length INT, row INT, offset INT")
+    pieces = with_clashing(frame_of(spark, enumerate(lengths), "row INT, length INT"), "offset")
     before, after = (pack(pieces, 1000, "length", 200, rounds).toPandas() for rounds in (0, 3))
     assert after.sequence_id.nunique() < before.sequence_id.nunique()
     assert after.sort_values("row").length.tolist() == lengths
@@ -117,21 +125,23 @@ def test_exchanges_save_sequences_and_keep_certificates_true(spark):
 def test_partitions_cost_about_a_sequence_each(spark):
     lengths = np.random.default_rng(4).integers(1, 1000, 1_600)
     placed = pack(frame_of(spark, zip(lengths.tolist()), "length INT"), 1000, partition_rows=200)
-    assert placed.toPandas().sequence_id.nunique() <= len(set(best_fit_decreasing(lengths, 1000))) + 8
+    in_one_piece = len(set(best_fit_decreasing(lengths, 1000)))
+    assert placed.toPandas().sequence_id.nunique() <= in_one_piece + 8
 
 
 def test_rows_that_cannot_be_packed_get_no_place(spark):
     placed = pack(frame_of(spark, [(None,), (0,), (11,), (10,)], "length INT"), 10)
-    assert rows_of(placed.select("length", "offset")) == [(None, None), (0, None), (10, 0), (11, None)]
+    assert rows_of(placed["length", "offset"]) == [(None, None), (0, None), (10, 0), (11, None)]
 
 
 def test_shards_give_back_every_document(spark, tmp_path):
-    docs = frame_of(spark, ROWS, DOCS).withColumn("shard", F.lit(1))
+    docs = with_clashing(frame_of(spark, ROWS, DOCS), "shard")
     written = write_token_shards(docs, str(tmp_path), 50256, sequence_length=64, shard_tokens=1_000)
     sequences, found = read_token_shards(require_version(spark, str(tmp_path))).collect(), []
     for sequence in sequences:
         stored = np.load(Path(written.path, "shards", f"{sequence.shard}.ids.npy"), mmap_mode="r")
-        assert stored[sequence.row].tobytes() == sequence.input_ids and sequence.cu_seqlens[-1] == 64
+        assert stored[sequence.row].tobytes() == sequence.input_ids
+        assert sequence.cu_seqlens[-1] == 64
         segments = np.split(np.frombuffer(sequence.input_ids, "<u2"), sequence.cu_seqlens[1:-1])
         positions = [position for segment in segments for position in range(len(segment))]
         assert np.frombuffer(sequence.position_ids, "<u2").tolist() == positions

@@ -6,7 +6,7 @@ import textwrap
 from pyspark.sql import functions as F
 
 from halfstar.llm.quotations import link_quotations, quote_blocks
-from tests.llm.support import in_order, prose
+from tests.llm.support import in_order, prose, with_clashing
 from tests.support import frame_of, rows_of
 
 MESSAGES = "message_id BIGINT, sent INT, role STRING, text STRING"
@@ -33,14 +33,14 @@ def test_a_forest_comes_back_from_rewrapped_partial_and_nested_quotations(spark,
             root, above, depth = expected[parent][0], expected[parent][2], expected[parent][3] + 1
             passage = said[parent].upper() if i % 2 else said[parent].split("Thanks. ")[1]
             nested = [] if above is None else [f">> {said[above]}"]
-            quoted = ["Someone wrote:", *nested, *(f"> {line}" for line in textwrap.wrap(passage, 30))]
+            quoted = ["Someone wrote:", *nested, textwrap.indent(textwrap.fill(passage, 30), "> ")]
             lines = [*quoted, own] if i % 3 else [own, "", *quoted]
         rows.append((i, i, "user", "\n".join(lines)))
         expected[i] = (root, i, parent, depth, "user", own)
     turns = link_quotations(frame_of(spark, draw.sample(rows, len(rows)), MESSAGES))
     assert rows_of(turns.drop("turn")) == in_order(expected.values())
     for root in (0, 40, 80):
-        order = sorted((depth, i) for first, i, _, depth, _, _ in expected.values() if first == root)
+        order = sorted((row[3], i) for i, row in expected.items() if row[0] == root)
         own = turns.where(F.col("conversation_id") == root).select("turn", "message_id")
         assert rows_of(own) == [(turn, i) for turn, (_, i) in enumerate(order)]
 
@@ -56,7 +56,7 @@ def test_odd_messages(spark):
         (6, 6, "a", None),
         (7, 7, "a", ">\n> unknown"),
     ]
-    messages = frame_of(spark, rows, MESSAGES).withColumns({c: F.lit(1) for c in ("node", "turn")})
+    messages = with_clashing(frame_of(spark, rows, MESSAGES), "node", "turn")
     assert rows_of(link_quotations(messages)) == [
         (None, 0, None, None, 0, None, long),
         *[(None, 1, 2, None, 1, "a", "Yes")] * 2,

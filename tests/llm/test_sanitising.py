@@ -5,14 +5,14 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from halfstar.llm.identifiers import HINT, find_identifiers
 from halfstar.llm.sanitising import sanitise
-from tests.llm.support import DOCS, prose
+from tests.llm.support import DOCS, prose, with_clashing
 from tests.support import frame_of
 
-FRAGMENTS = [*"a_.@+- (é019", "a@b.c", "@x.y", "1.2.3", ".255", ".256", "+1 555", "4111 1111 ", "1111 "]
+FRAGMENTS = [*"a_.@+- (é019", "a@b.c", "@x.y", "1.2.3", ".255", ".256"]
+FRAGMENTS += ["+1 555", "4111 1111 ", "1111 "]
 
 
 def plain_identifiers(text):
@@ -29,7 +29,12 @@ def plain_identifiers(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(v)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
     }
-    spans = [(k, *m.span()) for k, (p, ok) in kinds.items() for m in re.finditer(p, text) if ok(m[0])]
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -62,7 +67,7 @@ def test_terms_go_as_far_as_they_reveal_an_entity(spark, request, plan):
     }
     texts = [*cases, *["Ask at the harbour"] * 200]
     docs = frame_of(spark, zip([None, *range(1, len(texts))], texts), DOCS)
-    clashing = docs.withColumns({c: F.lit(c) for c in ("row", "edit", "text_key", "spans")})
+    clashing = with_clashing(docs, "row", "edit", "text_key", "spans")
     result = sanitise(clashing).orderBy("doc_id").collect()
     assert [row.text for row in result] == [cases.get(text, text) for text in texts]
     assert result[1].spans == [("term", 6, 13), ("term", 14, 23), ("email", 25, 39)]

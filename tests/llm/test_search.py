@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import kd_tree
 from halfstar.llm.kd_tree import HIGHEST, LOWEST, KdTree
 from halfstar.llm.search import quantised, top_k
+from tests.llm.support import with_clashing
 from tests.support import frame_of, rows_of
 
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
@@ -27,8 +28,9 @@ def test_results_equal_brute_force(spark, shard_rows):
     rows = list(enumerate(np.random.default_rng(1).integers(-3, 4, (200, 4)).tolist()))
     rows += [(200 + i, [3, 3, 3, 3]) for i in range(100)]
     rows += [rows[5], (6, [9, 9]), (None, [5] * 4), (301, None), (302, [1, None]), (303, [])]
-    rows += [(304, [2**40, 1, 0, 0, 7]), (305, [2**40 + 1, 3]), (306, [-(2**62), 1]), (307, [2**20 + 1])]
-    vectors = frame_of(spark, rows, VECTORS).withColumns({c: F.lit(1) for c in ("id", "shard", "rank")})
+    rows += [(304, [2**40, 1, 0, 0, 7]), (305, [2**40 + 1, 3])]
+    rows += [(306, [-(2**62), 1]), (307, [2**20 + 1])]
+    vectors = with_clashing(frame_of(spark, rows, VECTORS), "id", "shard", "rank")
     found = top_k(vectors, vectors, 7, shard_rows=shard_rows, block_rows=200, leaf_size=3)
     assert rows_of(found) == brute_force(rows, 7)
 

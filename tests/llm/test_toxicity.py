@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.positive_unlabelled import Examples, fit_weights
 from halfstar.llm.toxicity import train_toxicity
-from tests.llm.support import DOCS, prose
+from tests.llm.support import DOCS, prose, with_clashing
 from tests.support import frame_of
 
 # Insults made up for the tests.
@@ -22,14 +22,15 @@ def document(number):
 
 @pytest.mark.parametrize("bounds", [{}, {"max_positives": 40, "max_unlabelled": 600}])
 def test_unconfirmed_toxic_documents_are_found(spark, bounds):
-    rows = [(i, document(i)) for i in range(1_200)]
-    docs = frame_of(spark, [*rows, rows[0], (None, "x"), (1, None)], DOCS).withColumn("draw", F.lit(1))
+    rows = [(i, document(i)) for i in [0, *range(1_200)]] + [(None, "x"), (1, None)]
+    docs = with_clashing(frame_of(spark, rows, DOCS), "draw")
     confirmed = frame_of(spark, [(i,) for i in [*range(0, 480, 8), 0, None, -1]], "doc_id LONG")
     model = train_toxicity(docs, confirmed, prior=1 / 8, **bounds)
     long = prose("long", 100_000, 500)
     unseen = [(i % 8 == 0, document(i)) for i in range(2_000, 2_400)]
     unseen += [(False, None), (False, ""), (False, long), (True, f"{long} “GROBNIKS” Blörp zindle")]
-    scored = frame_of(spark, unseen, "toxic BOOLEAN, text STRING").select("toxic", model.score("text"))
+    table = frame_of(spark, unseen, "toxic BOOLEAN, text STRING")
+    scored = table.select("toxic", model.score("text"))
     assert all(0 <= score <= 1 and toxic == (score >= 0.7) for toxic, score in scored.collect())
 
 

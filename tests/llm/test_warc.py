@@ -11,17 +11,17 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from halfstar.llm.warc import read_archives, write_archives
 from halfstar.llm.warc_format import compress, read_records, record
-from tests.llm.support import in_order, prose
+from tests.llm.support import in_order, prose, with_clashing
 from tests.support import frame_of, rows_of
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 # The pages and their addresses are made up for the test.
+MENU = f"<nav>{prose(0, 300)}</nav>"
 ROWS = [
-    *((i, f"http://example.com/{i}", f"<nav>{prose(0, 300)}</nav>{prose(i % 70, 20)}") for i in range(90)),
+    *((i, f"http://example.com/{i}", MENU + prose(i % 70, 20)) for i in range(90)),
     *[(100, "http://example.com/é \r\nPage-ID: 7", "\r\n\r\nWARC/1.1\r\n漢😀\x00")] * 2,
     (101, None, None),
     (102, "", ""),
@@ -43,9 +43,10 @@ def expected_records(min_bytes):
 
 @pytest.mark.parametrize("min_bytes", [0, 1])
 def test_pages_come_back_exactly(spark, as_if_huge, min_bytes):
-    pages = frame_of(spark, ROWS, PAGES).withColumns({c: F.lit(1) for c in ("text", "original")})
+    pages = with_clashing(frame_of(spark, ROWS, PAGES), "text", "original")
     records = read_archives(write_archives(pages, None, min_bytes, archive_bytes=50_000))
-    assert rows_of(records.drop("url", "archive", "record_offset")) == in_order(expected_records(min_bytes))
+    found = rows_of(records.drop("url", "archive", "record_offset"))
+    assert found == in_order(expected_records(min_bytes))
 
 
 def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tmp_path):
@@ -57,7 +58,8 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tm
     dictionary = zstandard.ZstdCompressionDict(content[8 : 8 + length])
     frame = content[entry.record_offsets[9] : entry.record_offsets[10]]
     plain = zstandard.ZstdDecompressor(dictionary).decompress(frame, allow_extra_data=False)
-    assert magic == 0x184D2A5D and zstandard.get_frame_parameters(frame).dict_id == dictionary.dict_id()
+    assert magic == 0x184D2A5D
+    assert zstandard.get_frame_parameters(frame).dict_id == dictionary.dict_id()
     assert plain.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and plain.endswith(b"\r\n\r\n")
     assert len(frame) < len(zstandard.compress(plain)) / 2
 

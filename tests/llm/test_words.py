@@ -41,5 +41,6 @@ def test_terms_are_located_in_code_points(texts):
 def test_document_frequencies_count_each_document_once(spark):
     texts = [None, "", *(prose(i, 30, vocabulary=40) for i in range(50))]
     expected = Counter(term_sets(pa.array(texts), 2)[1].tolist())
-    assert dict(document_frequencies(frame_of(spark, enumerate(texts), DOCS), 2).collect()) == expected
+    counted = document_frequencies(frame_of(spark, enumerate(texts), DOCS), stem_letters=2)
+    assert dict(counted.collect()) == expected
     assert expected[terms(pa.array(["WB"])).hashes()[0]] == sum("wb" in words_of(t) for t in texts)
