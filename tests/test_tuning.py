@@ -93,7 +93,8 @@ def test_a_restart_scores_only_the_unfinished_folds(spark, small_dir, tmp_path,
 
 def test_the_winner_on_a_stored_split_becomes_the_final_model(spark, small_dir, tmp_path):
     split, choice, out = (f"{tmp_path}/{name}" for name in ("split", "choice", "out"))
-    sizes = dict(splitting.three_way_split(spark, small_dir, split).groupBy("split").count().collect())
+    divided = splitting.three_way_split(spark, small_dir, split)
+    sizes = dict(divided.groupBy("split").count().collect())
     shared = [small_dir, "--split-dir", split, "--output-dir"]
     main(["cv_best_parameters", *shared, choice, "--grid", "movie=2/900,user=8,user_genre=4"])
     main(["fit_final_model", *shared, out, "--choice-dir", choice, "--penalties", "user=9"])
@@ -101,7 +102,7 @@ def test_the_winner_on_a_stored_split_becomes_the_final_model(spark, small_dir,
     assert model.recipe == Recipe.of(movie=2, user=9, user_genre=4)
     assert model.n_ratings == sizes["train"] + sizes["test"]
 
-    scored = evaluation.validation_rmse(spark, small_dir, choice_dir=choice, split_dir=split).first()
+    scored = evaluation.validation_rmse(spark, small_dir, None, choice, split).first()
     assert (scored.n_fitted, scored.n_validation) == (model.n_ratings, sizes["validation"])
     (tuned,) = selection.tune_movie(spark, small_dir, {"movie": [1.5]}, split).collect()
     rows = modelling.model_movie(spark, small_dir, {"movie": 1.5}, split)
