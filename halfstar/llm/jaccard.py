@@ -39,8 +39,8 @@ def jaccard_groups(
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, its smallest linked id.
 
     Words are the runs between ASCII white space of the whole text, with A to Z in lower case, and
-    shingles are compared by 64-bit hashes. A similarity exactly at the threshold links. A null or
-    blank text has no shingles and links with nothing. Rows that share an id are one node, linked
+    shingles are compared by length and a 57-bit hash. A similarity at the threshold links. A null
+    or blank text has no shingles and links with nothing. Rows that share an id are one node, linked
     through any of their texts. A row without an id links with nothing and has no component.
     ``shard_weight`` and ``max_common`` bound memory and never change the result.
     """

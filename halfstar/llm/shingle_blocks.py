@@ -75,7 +75,7 @@ class _Common(NamedTuple):
 
 
 class _OrderedSets:
-    """The shingle sets of some texts in the global order: rare ones by hash, then common ones."""
+    """The shingle sets of some texts in the global order: ascending, but common ones last."""
 
     def __init__(self, texts: pa.Array, similarity: Similarity, common: _Common) -> None:
         self.offsets, shingles = shingle_sets(texts, similarity.n_words)

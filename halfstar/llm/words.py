@@ -14,6 +14,7 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
 
 BLOCK = 8
+LENGTH_BITS = 6
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(BLOCK + 1)], np.uint64)
 IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 UTF8_WIDTH = np.array([1 + (byte >= 0xC0) + (byte >= 0xE0) + (byte >= 0xF0) for byte in range(256)])
@@ -96,6 +97,8 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     """The offsets and ascending hashes of each text's distinct runs of ``n_words`` words.
 
     A text with fewer words has its whole sequence as one shingle, and one without words has none.
+    The top bits of a hash fall with the shingle's length. Short words are the frequent ones, so
+    this order puts last the shingles that unrelated texts share by chance.
     """
     words = spaced_words(texts)
     counts = np.diff(words.offsets)
@@ -108,8 +111,12 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
         rolled *= GOLDEN_GAMMA
         rolled += padded[step : step + len(rolled)]
     n_shingles = np.maximum(counts - n_words + 1, counts > 0)
-    shingles = _mix(rolled[ranges(firsts[:-1], n_shingles)]).view(np.int64)
-    return _sorted_sets(offsets_of(n_shingles), shingles)
+    hashes = (_mix(rolled[ranges(firsts[:-1], n_shingles)]) >> LENGTH_BITS + 1).view(np.int64)
+    first_words = ranges(words.offsets[:-1], n_shingles)
+    end_words = np.minimum(first_words + n_words, np.repeat(words.offsets[1:], n_shingles))
+    bytes_before = offsets_of(words.ends - words.starts)
+    brevity = (1 << LENGTH_BITS) - 1 - (bytes_before[end_words] - bytes_before[first_words])
+    return _sorted_sets(offsets_of(n_shingles), brevity.clip(min=0) << 63 - LENGTH_BITS | hashes)
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
