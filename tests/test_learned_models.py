@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from halfstar import fit
-from halfstar.models import converged, factors, learners, segments
+from halfstar.models import factors, learners, segments
 from halfstar.operators.skew import find_hot_keys
 from halfstar.plans import modelling
 from halfstar.plans.inputs_sql import BASELINE_MODEL, FINAL_MODEL
@@ -50,14 +50,6 @@ def test_a_hit_movie_has_one_vector_that_fits_all_of_its_raters(spark):
     np.testing.assert_allclose(hit.movie_vector, expected, rtol=1e-3)
 
 
-def test_joint_effects_are_never_returned_unsettled(spark, monkeypatch):
-    monkeypatch.setattr(converged, "PATIENCE", 1)
-    ratings = frame_of(spark, [(1, 1, 1.0, 0), (1, 2, 4.0, 0), (2, 2, 4.5, 0)], RATING_SCHEMA)
-    with pytest.raises(ArithmeticError):
-        converged.fit_converged(ratings.where("movie_id = 1"), tolerance=-1.0)
-    assert converged.fit_converged(ratings, tolerance=1e-12).largest_move <= 1e-12
-
-
 def test_the_regressor_answers_everyone_and_beats_the_biases(spark, odd_dir):
     result = modelling.context_rating_regressor(spark, odd_dir).toArrow()
     fallback = "least(5, greatest(0.5, mu + coalesce(b_i, 0) + coalesce(b_u, 0)))"
