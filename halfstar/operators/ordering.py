@@ -14,6 +14,8 @@ from halfstar.functions.sql import array, named, number, struct
 from halfstar.sources.scratch import Written, materialize, scratch_table
 
 HISTOGRAM_BINS = 1024
+EVEN_BINS = f"floor((value - start) / (end - start) * {HISTOGRAM_BINS})"
+BINS_PER_LIKELY_RANGE = 16_384
 # monotonically_increasing_id() keeps a row's index in its partition in this many low bits.
 INDEX_BITS = 33
 SLOT = "monotonically_increasing_id() AS slot"
@@ -62,16 +64,23 @@ def values_at_ranks(
     ranks: Callable[[int], Iterable[int]],
     group: str = "0",
     groups: Iterable[int] = (0,),
+    likely: Sequence[tuple[float, float]] = (),
 ) -> dict[int, dict[int, float]]:
     """The exact values at given places of each group's ascending order, as ``[group][rank]``.
 
     ``ranks`` gets a group's row count and names the wanted places, from 1. All values must lie
     within ``bounds``; empty groups are left out. Nothing is sorted or shuffled: each scan takes a
     fixed-size histogram of the ranges that still hold a wanted place and narrows them to one bin.
-    Only the first two scans read the whole table; later ones read a copy of the values left.
+    Only the first two scans read the whole table; later ones read a copy of the values left. Given
+    the ranges in which the answers ``likely`` lie, the first has its bins there and may suffice.
     """
     values = frame.selectExpr(f"{group} AS grp", f"{value} AS value")
-    histograms = _histograms(values, [_Span(each, *bounds, below=0) for each in groups])
+    focused = " + ".join(
+        f"width_bucket(value, {number(low)}, {number(high)}, {BINS_PER_LIKELY_RANGE})"
+        for low, high in likely
+    )
+    whole = [_Span(each, *bounds, below=0) for each in groups]
+    histograms = _histograms(values, whole, focused or EVEN_BINS)
     wanted = {
         span.group: set(ranks(sum(cell.n for cell in cells))) for span, cells in histograms.items()
     }
@@ -133,11 +142,13 @@ def _within(values: DataFrame, spans: Sequence[_Span]) -> DataFrame:
     return tried.where("grp = of_group AND value >= start AND value <= end")
 
 
-def _histograms(values: DataFrame, spans: Sequence[_Span]) -> dict[_Span, list[Row]]:
+def _histograms(
+    values: DataFrame, spans: Sequence[_Span], bins: str = EVEN_BINS
+) -> dict[_Span, list[Row]]:
     """For each of some disjoint spans, the count, least and greatest value of its filled bins."""
     cells = (
         _within(values, spans)
-        .groupBy("span", *named(bin=f"floor((value - start) / (end - start) * {HISTOGRAM_BINS})"))
+        .groupBy("span", *named(bin=bins))
         .agg(*named(n="count(*)", low="min(value)", high="max(value)"))
         .collect()
     )

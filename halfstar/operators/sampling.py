@@ -2,9 +2,10 @@
 
 import bisect
 import itertools
+import math
 import random
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ def random_key(columns: Sequence[str], purpose: str, seed: int) -> str:
     return f"shiftrightunsigned(xxhash64(xxhash64('{purpose}', {seed:d}L), {values}), 1)"
 
 
+def likely_keys(shares: Iterable[float], n_rows: int) -> list[tuple[float, float]]:
+    """For each share of the rows, a range that likely holds the random key at which it ends."""
+    margin, scale = 2.5 / math.sqrt(n_rows + 1), RANDOM_KEY_BOUNDS[1]
+    return [((share - margin) * scale, (share + margin) * scale) for share in shares]
+
+
 def sample_rows(frame: DataFrame, n_rows: int, seed: int = 1) -> DataFrame:
     """``n_rows`` rows drawn uniformly without replacement, or all rows if there are fewer.
 

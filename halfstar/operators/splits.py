@@ -18,10 +18,10 @@ from halfstar.operators.ordering import (
     values_at_ranks,
     with_positions,
 )
-from halfstar.operators.sampling import RANDOM_KEY_BOUNDS, number_copies, random_key
+from halfstar.operators.sampling import RANDOM_KEY_BOUNDS, likely_keys, number_copies, random_key
 from halfstar.operators.skew import can_broadcast, lookup_movie_and_user, with_hot_users
 from halfstar.session import together
-from halfstar.sources.scratch import WORD_BYTES, Sized, materialize, scratch_table
+from halfstar.sources.scratch import WORD_BYTES, Sized, Written, materialize
 
 HOLDOUT_SHARE = 0.1
 N_FOLDS = 5
@@ -51,8 +51,8 @@ def three_way_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int
     """Add ``drawn_first``, ``drawn_second`` and ``split``: validation, then test from the rest."""
     identity = [*ratings.columns, "copy"]
     first = mark_testable(_first_draw(ratings, share, seed), "drawn", "drawn")
-    first = scratch_table(first.selectExpr(*identity, "drawn AS drawn_first", "testable AS out"))
-    cuts, key = _strata(first.where("NOT out")), random_key(identity, "test", seed)
+    first = materialize(first.selectExpr(*identity, "drawn AS drawn_first", "testable AS out"))
+    cuts, key = _strata(first.frame.where("NOT out")), random_key(identity, "test", seed)
     second = mark_testable(_draw(first, cuts, key, share, "NOT out"), "drawn", "drawn", "NOT out")
     split = "CASE WHEN out THEN 'validation' WHEN testable THEN 'test' ELSE 'train' END AS split"
     return second.selectExpr(*ratings.columns, "drawn_first", "drawn AS drawn_second", split)
@@ -116,11 +116,14 @@ def mark_testable(
 
 def random_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = 1) -> DataFrame:
     """Add ``fold``. These are the folds of :func:`shuffled_folds`, found without a sort."""
-    numbered = scratch_table(number_copies(ratings))
-    key = random_key(numbered.columns, "fold", seed)
-    keys = values_at_ranks(numbered, key, RANDOM_KEY_BOUNDS, lambda n: _fold_ends(n, n_folds))
+    numbered = materialize(number_copies(ratings))
+    key = random_key(numbered.frame.columns, "fold", seed)
+    likely = likely_keys((fold / n_folds for fold in range(1, n_folds)), numbered.rows)
+    keys = values_at_ranks(
+        numbered.frame, key, RANDOM_KEY_BOUNDS, lambda n: _fold_ends(n, n_folds), likely=likely
+    )
     fold = _interval_number("_key", sorted(keys.get(0, {}).values()))
-    return numbered.selectExpr("*", f"{key} AS _key").selectExpr(
+    return numbered.frame.selectExpr("*", f"{key} AS _key").selectExpr(
         *ratings.columns, f"{fold} AS fold"
     )
 
@@ -158,10 +161,10 @@ def _first_draw(ratings: DataFrame, share: float, seed: int) -> DataFrame:
         raise ValueError(f"The share to hold out must lie between 0 and 1, not {share}")
     numbered, cuts = together(
         ratings.sparkSession,
-        lambda: scratch_table(number_copies(ratings)),
+        lambda: materialize(number_copies(ratings)),
         lambda: _strata(ratings),
     )
-    return _draw(numbered, cuts, random_key(numbered.columns, "holdout", seed), share)
+    return _draw(numbered, cuts, random_key(numbered.frame.columns, "holdout", seed), share)
 
 
 def _strata(ratings: DataFrame) -> list[float]:
@@ -170,11 +173,11 @@ def _strata(ratings: DataFrame) -> list[float]:
 
 
 def _draw(
-    rows: DataFrame, cuts: Sequence[float], key: str, share: float, among: str = "true"
+    rows: Written, cuts: Sequence[float], key: str, share: float, among: str = "true"
 ) -> DataFrame:
     """Add ``stratum`` and ``drawn``, which marks each stratum's lowest keys ``among`` some rows."""
     exact_share = Fraction(str(share))
-    stratified = rows.selectExpr("*", f"{_interval_number('rating', cuts)} AS stratum")
+    stratified = rows.frame.selectExpr("*", f"{_interval_number('rating', cuts)} AS stratum")
     strata = range(1, len(cuts) + 2)
     keys = values_at_ranks(
         stratified.where(among),
@@ -183,6 +186,7 @@ def _draw(
         lambda n_rows: [math.ceil(n_rows * exact_share)],
         group="stratum",
         groups=strata,
+        likely=likely_keys([share], rows.rows),
     )
     limits = ", ".join(number(max(keys.get(each, {}).values(), default=-1)) for each in strata)
     drawn = f"({among}) AND {key} <= element_at(array({limits}), stratum) AS drawn"

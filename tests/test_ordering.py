@@ -37,6 +37,13 @@ def test_ranks_are_counted_per_group_and_keep_all_64_bits(spark):
     assert found == {1: {25: top - 25}, 2: {5: 16}}
 
 
+@pytest.mark.parametrize("likely", [[(400.0, 600.0)], [(0.0, 9.0), (5.0, 20.0)]])
+def test_a_hint_never_changes_the_answer(spark, likely):
+    ids = spark.range(999)
+    found = ordering.values_at_ranks(ids, "id", (0, 999), lambda n: [500], likely=likely)
+    assert found == {0: {500: 499}}
+
+
 def test_equal_rows_span_partitions_and_get_consecutive_positions(spark):
     x = "CASE WHEN id % 10 = 0 THEN NULL WHEN id % 10 < 3 THEN id ELSE 500 END"
     frame = spark.range(0, 2000, numPartitions=8).selectExpr(f"{x} AS x")
