@@ -46,12 +46,19 @@ def penalties(text: str) -> dict[str, float]:
     return {effect: penalty for effect, (penalty,) in grid(text).items()}
 
 
+def models(text: str) -> dict[str, dict[str, list[float]] | None]:
+    """Read model names with optional grids, written like ``genre movie_user:movie=3/5``."""
+    parts = (part.partition(":") for part in text.split())
+    return {name: grid(ranges) if ranges else None for name, _, ranges in parts}
+
+
 # How each further parameter of a job is given on the command line.
 OPTIONS = {
     "output_dir": {"required": True, "help": "where the job stores tables"},
     "seed": {"type": int, "default": 1, "help": "seed of the random draws"},
     "penalties": {"type": penalties, "help": "other penalties, such as movie=5,user=10"},
     "grid": {"type": grid, "help": "other penalties to try, such as movie=3/5/7,user=10"},
+    "models": {"type": models, "help": "the models to try, such as 'genre movie_user:movie=3/5'"},
     "split_dir": {"help": "use the split that three_way_split stored here"},
     "choice_dir": {"help": "use the penalties that cv_best_parameters stored here"},
 }

@@ -129,3 +129,13 @@ FINAL = MODEL_SERIES["user_genre"]
 # The settings among which the final model's penalties are chosen, and the error it must stay under.
 FINAL_GRID = penalty_grid(movie=[3, 5, 7], user=[6, 10, 14], user_genre=[1, 3, 5])
 TARGET_RMSE = 0.8649
+
+# The settings that each model with penalties is tuned over.
+TUNING_GRIDS = {
+    "movie": penalty_grid(movie=range(11), clamped=False),
+    "user": penalty_grid(user=range(21), clamped=False),
+    "movie_user": penalty_grid(movie=range(3, 8), user=range(3, 8)),
+    "user_movie": penalty_grid(user=range(1, 29, 3), movie=range(1, 5)),
+    "genre": penalty_grid(movie=[3, 5, 7], user=[3, 5, 7], genre=[3, 5, 7]),
+    "user_genre": FINAL_GRID,
+}

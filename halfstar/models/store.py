@@ -21,9 +21,10 @@ RATINGS_PER_USER_FILE = 2_000_000
 MAX_USER_BUCKETS = 8192
 
 
-def save_model(spark: SparkSession, model: BiasModel, path: str | None) -> BiasModel:
+def save_model(spark: SparkSession, model: BiasModel, path: str | None, **labels: str) -> BiasModel:
     """Replace the model at ``path`` as a whole, and return it as reloaded."""
     with new_version(spark, path) as version:
+        version.note["labels"] = labels
         _write(model, version)
     return _read(version)
 

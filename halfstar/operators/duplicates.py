@@ -71,6 +71,13 @@ def move_ratings(ratings: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def mark_duplicates(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add ``is_duplicate``: whether the row's movie is one of several ids of a film."""
+    ids = _merged(decisions).selectExpr("explode(array(movie_id, canonical_id)) AS movie_id")
+    marked = materialize(ids.distinct().selectExpr("*", "true AS is_duplicate"))
+    return lookup(rows, marked, ["movie_id"]).fillna({"is_duplicate": False})
+
+
 def drop_merged(movies: DataFrame, decisions: DataFrame) -> DataFrame:
     """The catalogue without the ids that were merged into another."""
     return movies.join(_merged(decisions), "movie_id", "left_anti")

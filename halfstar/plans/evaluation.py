@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.sql import array, number
+from halfstar.functions.sql import array, named, number
 from halfstar.functions.stars import clamp
 from halfstar.models import calendar, cross_validation, tuning
-from halfstar.models.bias import fit
+from halfstar.models.bias import fit, fit_and_predict
 from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES, TARGET_RMSE, Penalties
-from halfstar.operators import metrics, profiles, splits
+from halfstar.operators import duplicates, metrics, profiles, splits
 from halfstar.operators.metrics import SQUARED_ERROR
 from halfstar.operators.skew import lookup, with_hot_users
 from halfstar.plans.inputs import (
@@ -20,7 +20,8 @@ from halfstar.plans.inputs import (
     split_rows,
     tested,
 )
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_table
+from halfstar.sources.tables import read_table
 
 
 def validation_rmse(
@@ -109,6 +110,18 @@ def genre_taste_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.paired_gain(tested(spark, data_dir).selectExpr("*", without_genres))
 
 
+def duplicate_merge_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the final model's error on the same test rows before and after merging duplicate ids."""
+    tables = (read_table(spark, data_dir, name) for name in ("movies", "ratings"))
+    decisions = scratch_table(duplicates.judge_duplicates(*tables))
+    before = tested(spark, data_dir).selectExpr("user_id", "movie_id", "rating", "pred AS before")
+    rows = scratch_table(duplicates.mark_duplicates(before, decisions))
+    train, test = (duplicates.move_ratings(r, decisions) for r in (history(spark, data_dir), rows))
+    after = fit_and_predict(train, test, FINAL, genres(spark, data_dir))
+    errors = named(rmse_before="sqrt(avg(pow(rating - before, 2)))", rmse_after=metrics.RMSE)
+    return after.groupBy("is_duplicate").agg(*named(n_tested="count(*)"), *errors)
+
+
 def learning_curve(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Show how the final model's error falls as it learns from one to five fifths of the history.
 

@@ -4,63 +4,59 @@ A ``grid`` replaces the penalties that are tried, and a ``split_dir`` names a st
 to work on. Its validation rows are never touched here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import array, number, struct
-from halfstar.models import cross_validation, search, tuning
-from halfstar.models.recipes import FINAL, FINAL_GRID, Grid, Recipe, penalty_grid, with_ranges
+from halfstar.models import contest, cross_validation, search, tuning
+from halfstar.models.recipes import FINAL, FINAL_GRID, TUNING_GRIDS, Grid, Recipe, with_ranges
 from halfstar.operators import splits
-from halfstar.plans.inputs import development, genres, held_out, history
-from halfstar.sources.scratch import scratch_folder, scratch_table
+from halfstar.plans import splitting
+from halfstar.plans.inputs import development, genres, held_out, history, split_rows
+from halfstar.sources.scratch import scratch_folder, scratch_scope, scratch_table
 
 
 def tune_movie(
     spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
 ) -> DataFrame:
     """Score the movie model with every whole penalty from 0 to 10."""
-    recipes = penalty_grid(movie=range(11), clamped=False)
-    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
+    return _tune(spark, data_dir, with_ranges(TUNING_GRIDS["movie"], grid), split_dir)
 
 
 def tune_user(
     spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
 ) -> DataFrame:
     """Score the user model with every whole penalty from 0 to 20."""
-    recipes = penalty_grid(user=range(21), clamped=False)
-    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
+    return _tune(spark, data_dir, with_ranges(TUNING_GRIDS["user"], grid), split_dir)
 
 
 def tune_movie_user(
     spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
 ) -> DataFrame:
     """Score the movie-then-user model with 25 pairs of penalties."""
-    recipes = penalty_grid(movie=range(3, 8), user=range(3, 8))
-    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
+    return _tune(spark, data_dir, with_ranges(TUNING_GRIDS["movie_user"], grid), split_dir)
 
 
 def tune_user_movie(
     spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
 ) -> DataFrame:
     """Score the user-then-movie model with 40 pairs of penalties."""
-    recipes = penalty_grid(user=range(1, 29, 3), movie=range(1, 5))
-    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
+    return _tune(spark, data_dir, with_ranges(TUNING_GRIDS["user_movie"], grid), split_dir)
 
 
 def tune_genre(
     spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
 ) -> DataFrame:
     """Score the model with shared genre effects with 27 settings."""
-    recipes = penalty_grid(movie=[3, 5, 7], user=[3, 5, 7], genre=[3, 5, 7])
-    return _tune(spark, data_dir, with_ranges(recipes, grid), split_dir)
+    return _tune(spark, data_dir, with_ranges(TUNING_GRIDS["genre"], grid), split_dir)
 
 
 def tune_user_genre(
     spark: SparkSession, data_dir: str, grid: Grid = None, split_dir: str | None = None
 ) -> DataFrame:
     """Score the final model with 27 settings."""
-    return _tune(spark, data_dir, with_ranges(FINAL_GRID, grid), split_dir)
+    return _tune(spark, data_dir, with_ranges(TUNING_GRIDS["user_genre"], grid), split_dir)
 
 
 def penalty_local_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +111,28 @@ def cross_validate_time_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("setting")
 
 
+def select_model_on_own_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    models: Mapping[str, Grid] | None = None,
+    split_dir: str | None = None,
+) -> DataFrame:
+    """Split the history in three, tune six bias models on it, and refit and validate the winner.
+
+    ``models`` names those to try, each with any changes to its grid.
+    """
+    output_dir, models = output_dir or scratch_folder(spark), models or dict.fromkeys(TUNING_GRIDS)
+    grids = {name: with_ranges(TUNING_GRIDS[name], grid) for name, grid in models.items()}
+    if not split_dir:
+        split_dir = f"{output_dir}/split"
+        splitting.three_way_split(spark, data_dir, split_dir, seed)
+    tables = (split_rows(spark, split_dir, name) for name in ("train", "test", "validation"))
+    with scratch_scope(spark):
+        return contest.select_model(*tables, genres(spark, data_dir), grids, output_dir)
+
+
 def _tune(
     spark: SparkSession, data_dir: str, recipes: Sequence[Recipe], split_dir: str | None
 ) -> DataFrame:

@@ -1,6 +1,13 @@
 """What the serving jobs return, in DuckDB SQL."""
 
-from halfstar.plans.inputs_sql import FINAL_MODEL, FINAL_PENALTIES, INPUTS, USABLE, bias_model
+from halfstar.plans.inputs_sql import (
+    FINAL_MODEL,
+    FINAL_PENALTIES,
+    INPUTS,
+    USABLE,
+    bias_model,
+    clamped,
+)
 
 _ESTIMATES = """
 SELECT 'mu' AS effect, CAST(NULL AS BIGINT) AS user_id, CAST(NULL AS BIGINT) AS movie_id,
@@ -62,6 +69,49 @@ WINDOW best_first AS (PARTITION BY user_id ORDER BY round(score, 6) DESC, movie_
 QUALIFY row_number() OVER best_first <= 10
 """
 
+RECOMMENDATION_REACH = f"""
+WITH {INPUTS},
+reach AS (SELECT movie_id, count(*) AS n FROM ({TOP_RECOMMENDATIONS}) GROUP BY ALL)
+SELECT movie_id, title, n_ratings, coalesce(n, 0) AS n_users,
+       n_users / (SELECT count(DISTINCT user_id) FROM history) AS user_share
+FROM (SELECT movie_id, count(*) AS n_ratings FROM history GROUP BY ALL)
+JOIN movies USING (movie_id) LEFT JOIN reach USING (movie_id)
+"""
+
+PERSONALIZE_REQUESTS = f"""
+WITH {FINAL_MODEL},
+rated AS (
+    SELECT user_id, movie_id, rating - mu - b_i AS residual, received_at
+    FROM (
+        SELECT user_id, movie_id, rating, NULL AS received_at FROM history
+        UNION ALL SELECT user_id, movie_id, rating, received_at
+        FROM (SELECT DISTINCT * FROM rating_feed WHERE {USABLE})
+    ) JOIN b_i USING (movie_id), mean
+),
+evidence AS (
+    SELECT request_id, e.movie_id, residual, received_at
+    FROM score_requests JOIN rated e USING (user_id)
+    WHERE received_at IS NULL OR received_at < requested_at
+),
+own AS (
+    SELECT request_id, count(received_at) AS n_recent, sum(residual) / (count(*) + 10) AS own_b_u
+    FROM evidence GROUP BY ALL
+),
+tastes AS (
+    SELECT request_id, genre, sum((residual - own_b_u) / k) / (count(*) + 3) AS taste
+    FROM evidence JOIN own USING (request_id) JOIN bridge USING (movie_id) GROUP BY ALL
+),
+liking AS (
+    SELECT request_id, sum(taste) AS genre_sum
+    FROM score_requests JOIN bridge USING (movie_id) JOIN tastes USING (request_id, genre)
+    GROUP BY ALL
+)
+SELECT request_id, coalesce(n_recent, 0) AS n_recent,
+       {clamped("mu + b_i + own_b_u + coalesce(genre_sum, 0)")} AS pred
+FROM (FROM score_requests, mean) LEFT JOIN b_i USING (movie_id)
+LEFT JOIN own USING (request_id) LEFT JOIN liking USING (request_id)
+"""
+
 MERGE_RATING_FEED = f"WITH {_CURRENT_RATINGS} SELECT * FROM current_ratings"
 
 REFRESH_STORED_MODEL = f"""

@@ -10,6 +10,7 @@ from halfstar.plans.inputs import stored_model
 from halfstar.sources.scratch import scratch_folder
 from halfstar.sources.tables import stream_table
 from halfstar.streaming import ingest, views
+from halfstar.streaming.outcomes import RequestOutcomes
 
 
 def stream_ingest_rating_lines(
@@ -67,6 +68,17 @@ def stream_score_requests(
     return _catch_up(spark, data_dir, f"{output_dir}/predictions", view)
 
 
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Match each served prediction with the rating that its user gave the movie afterwards."""
+    output_dir = output_dir or scratch_folder(spark)
+    outcomes = RequestOutcomes(spark, f"{output_dir}/request_outcomes")
+    streams = (stream_table(spark, data_dir, name) for name in ("score_requests", "rating_feed"))
+    _finish(outcomes.start(stored_model(spark, data_dir, output_dir), *streams))
+    return outcomes.read()
+
+
 def _catch_up(
     spark: SparkSession, data_dir: str, path: str | None, view: views.LiveView
 ) -> DataFrame:

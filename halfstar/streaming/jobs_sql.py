@@ -42,3 +42,14 @@ FROM predicted GROUP BY rating_date
 """
 
 STREAM_SCORE_REQUESTS = PREDICT_RATINGS
+
+STREAM_REQUEST_OUTCOMES = f"""
+WITH outcomes AS (
+    SELECT request_id, event_id, rating
+    FROM score_requests JOIN rating_feed USING (user_id, movie_id)
+    WHERE {USABLE} AND ts::HUGEINT * 1000000 >= epoch_us(requested_at)
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts, event_id) = 1
+)
+SELECT request_id, pred, event_id, rating, rating - pred AS error
+FROM ({STREAM_SCORE_REQUESTS}) LEFT JOIN outcomes USING (request_id)
+"""

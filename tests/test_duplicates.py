@@ -4,10 +4,12 @@ import pyarrow.parquet as pq
 
 from halfstar.operators import duplicates
 from halfstar.operators.quality import co_rated
+from halfstar.plans import evaluation
+from halfstar.plans.inputs_sql import FINAL_PENALTIES, INPUTS, RMSE, bias_model, known_in
 from halfstar.plans.movies import resolve_duplicate_movies
 from halfstar.sources.tables import RATING_SCHEMA, SCHEMAS
 from halfstar.sources.versions import require_version
-from tests.support import arrow_table, frame_of, rows_of
+from tests.support import arrow_table, assert_same_rows, frame_of, query, rows_of
 
 # Titles made up for the test: id, title, genres, each rater's rating, verdict and canonical id.
 CASES = [
@@ -71,3 +73,22 @@ def test_co_rated_takes_any_list_of_movies(spark):
     suspects = frame_of(spark, [(10, "remake"), (20, "remake")], "movie_id BIGINT, list STRING")
     found = co_rated(ratings, suspects, "list").select("user_id", "movie_id", "n_ratings", "n_ids")
     assert rows_of(found) == [(1, 10, 2, 2), (1, 20, 2, 2), (3, 20, 2, 1), (3, 20, 2, 1)]
+
+
+def test_the_gain_of_merging_equals_two_plain_fits(spark, medium_dir):
+    decisions = resolve_duplicate_movies(spark, medium_dir).toArrow()
+    films = """films AS (
+        SELECT movie_id, canonical_id, count(*) OVER (PARTITION BY canonical_id) > 1 AS several
+        FROM decisions)"""
+    result = evaluation.duplicate_merge_gain(spark, medium_dir).toArrow()
+    assert result.num_rows == 2
+    for column, key in [("rmse_before", "movie_id"), ("rmse_after", "canonical_id")]:
+        moved = f"SELECT * REPLACE (coalesce({key}, movie_id) AS movie_id) FROM"
+        expected = f"""WITH {INPUTS}, {films},
+            train AS ({moved} history LEFT JOIN films USING (movie_id)),
+            test AS ({moved} held_out LEFT JOIN films USING (movie_id) WHERE {known_in("history")}),
+            {bias_model(train="train", rows="test", **FINAL_PENALTIES)}
+            SELECT several IS TRUE AS is_duplicate, count(*) AS n_tested, {RMSE} AS {column}
+            FROM tested GROUP BY ALL"""
+        own = result.select(["is_duplicate", "n_tested", column])
+        assert_same_rows(own, query(medium_dir, expected, decisions=decisions))

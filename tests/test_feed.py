@@ -18,7 +18,7 @@ from halfstar.plans.inputs import history, stored_model
 from halfstar.plans.inputs_sql import USABLE
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_SCHEMA, read_table
-from halfstar.streaming import jobs, jobs_sql, views
+from halfstar.streaming import jobs, jobs_sql, outcomes, views
 from tests.support import assert_matches_sql, assert_same_rows, frame_of, physical_plan, rows_of
 
 
@@ -73,11 +73,33 @@ def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(
 
 @pytest.mark.parametrize("name", [name.lower() for name in vars(jobs_sql) if "STREAM_" in name])
 def test_a_stream_with_an_empty_inbox_gives_an_empty_table(spark, small_dir, tmp_path, name):
-    table = "score_requests" if "requests" in name else "rating_feed"
+    table = "score_requests" if "request" in name else "rating_feed"
     result = getattr(jobs, name)(spark, Site(small_dir, tmp_path / "site", table, 1).data_dir)
     assert_matches_sql(result, f"FROM ({getattr(jobs_sql, name.upper())}) LIMIT 0", small_dir)
 
 
+def test_outcomes_are_matched_whichever_side_arrives_first(spark, odd_dir, tmp_path, monkeypatch):
+    feed = Site(odd_dir, tmp_path / "site", "rating_feed", 2)
+    requests = Site(odd_dir, tmp_path / "requests", "score_requests", 2)
+    (tmp_path / "site" / requests.inbox.name).unlink()
+    (tmp_path / "site" / requests.inbox.name).symlink_to(requests.inbox)
+
+    def run():
+        return jobs.stream_request_outcomes(spark, feed.data_dir, f"{tmp_path}/out")
+
+    for site in (feed, requests):
+        site.deliver()
+    run()
+    feed.deliver()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(outcomes, "first_events_after")
+        run()
+    requests.deliver()
+    result = run()
+    assert_matches_sql(result, jobs_sql.STREAM_REQUEST_OUTCOMES, odd_dir)
+    assert not result.where("error IS NOT NULL").isEmpty()
+
+
 def test_a_small_batch_reads_only_its_users_and_shuffles_none(
     spark, small_dir, tmp_path, monkeypatch
 ):

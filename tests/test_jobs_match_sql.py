@@ -42,6 +42,7 @@ JOINING_JOBS = [
     "cold_start_predictions",
     "compare_models",
     "merge_rating_feed",
+    "personalize_requests",
     "ratings_missing_from_history",
     "validation_rmse",
 ]

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from halfstar.operators import ordering
-from tests.support import frame_of, settings
+from halfstar.operators.running import running
+from tests.support import assert_same_rows, frame_of, physical_plan, settings
 
 SHARES = [0, 0.1, 0.25, 0.5, 0.99, 1]
 
@@ -55,3 +56,13 @@ def test_equal_rows_span_partitions_and_get_consecutive_positions(spark):
     values = [row.x for row in frame.collect()]
     assert [row.x for row in placed] == sorted(values, key=lambda x: (x is None, x))
     assert len({row.task for row in placed if row.x == 500}) > 1
+
+
+def test_running_aggregates_of_a_hot_key_continue_across_ranges(spark, as_if_huge):
+    rows = spark.range(900).selectExpr("id DIV 800 key", "id", "id n", "hash(id) least")
+    window = "OVER (PARTITION BY key ORDER BY id)"
+    expected = rows.selectExpr("key", "id", f"sum(n) {window} n", f"min(least) {window} least")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        totals = running(rows, ["key"], ["id"], n="sum", least="min")
+    assert "_range" in physical_plan(totals)
+    assert_same_rows(totals, expected)

@@ -8,7 +8,15 @@ from halfstar import Recipe, choose_penalties, load_model, mark_best, penalty_gr
 from halfstar.cli import main
 from halfstar.models import cross_validation, search, tuning
 from halfstar.operators.splits import random_folds
-from halfstar.plans import evaluation, evaluation_sql, modelling, selection, splitting
+from halfstar.plans import (
+    evaluation,
+    evaluation_sql,
+    modelling,
+    selection,
+    serving,
+    serving_sql,
+    splitting,
+)
 from halfstar.plans.inputs import history
 from halfstar.plans.inputs_sql import BRIDGE, FINAL_PENALTIES, INPUTS, bias_model, clamped, known_in
 from halfstar.plans.selection_sql import fold_scores, grid_scores
@@ -139,3 +147,35 @@ def test_a_backtest_may_take_several_passes(spark, small_dir, monkeypatch):
     monkeypatch.setattr(tuning, "SETS_PER_PASS", 7)
     result = evaluation.yearly_backtest(spark, small_dir)
     assert_matches_sql(result, evaluation_sql.YEARLY_BACKTEST, small_dir)
+
+
+def test_retraining_stores_the_model_of_the_stored_choice(spark, small_dir, tmp_path):
+    grid = {"movie": [5, 900], "user": [10], "user_genre": [3]}
+    rows = serving.retrain_with_chosen_penalties(spark, small_dir, str(tmp_path), grid=grid)
+    assert_matches_sql(rows.drop("l_i", "l_u", "l_g_u"), serving_sql.FIT_FINAL_MODEL, small_dir)
+    assert rows_of(rows.select("l_i", "l_u", "l_g_u").distinct()) == [(5, 10, 3)]
+    serving.retrain_with_chosen_penalties(spark, small_dir, str(tmp_path), penalties={"user": 1})
+    assert load_model(spark, f"{tmp_path}/model").recipe.penalties == (5, 1, 3)
+    assert len(list(tmp_path.glob("searches/*"))) == 1
+
+
+def test_the_best_of_all_models_is_refitted_and_validated(spark, odd_dir, tmp_path):
+    result = selection.select_model_on_own_split(spark, odd_dir, str(tmp_path))
+    assert_same_rows(result.select(*RATING_COLUMNS), history(spark, odd_dir))
+    scores = require_version(spark, f"{tmp_path}/scores").read("scores").toPandas()
+    assert len(scores) == 151 and scores.is_best.sum() == 6
+    recipe = load_model(spark, f"{tmp_path}/model").recipe
+    penalties = {effect: [penalty] for effect, penalty in recipe.by_effect.items()}
+    rated = "user_id, movie_id, rating"
+    for split, fitted in [("test", "'train'"), ("validation", "'train', 'test'")]:
+        expected = f"""WITH {BRIDGE},
+            history AS (SELECT {rated} FROM result WHERE split IN ({fitted})),
+            held_out AS (SELECT {rated} FROM result WHERE split = '{split}'),
+            {bias_model(clamp=recipe.clamped, **penalties)}
+            SELECT {rated}, pred, sqrt(avg((rating - pred) ^ 2) OVER ()) AS split_rmse
+            FROM tested"""
+        own = result.where(f"split = '{split}'").select(*rated.split(", "), "pred", "split_rmse")
+        assert_same_rows(own, query(odd_dir, expected, result=result))
+    winner = result.where("split = 'test'").first()
+    assert winner.split_rmse == pytest.approx(scores.rmse.min())
+    assert winner.model == scores.model[scores.rmse.idxmin()]
