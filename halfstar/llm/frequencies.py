@@ -1,15 +1,15 @@
 """In how many documents each term occurs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import named
-from halfstar.llm.batches import portions, text_slices
+from halfstar.llm.batches import find_sorted, portions, text_slices
 from halfstar.llm.words import term_sets
-from halfstar.operators.skew import can_broadcast, lookup
+from halfstar.operators.skew import can_broadcast
 from halfstar.sources.scratch import Sized
 
 TERMS_PER_PORTION = 4_000_000
@@ -24,17 +24,29 @@ def document_frequencies(
     ``wanted`` is an optional table of the only terms to report.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = (term_sets(batch["text"], stem_letters)[1] for batch in text_slices(batches))
         for portion in portions(sets, len, TERMS_PER_PORTION):
             yield pa.record_batch([*np.unique_counts(np.concatenate(portion))], names=["term", "n"])
 
-    def total(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("term").agg(*named(n_documents="sum(n)"))
+    if wanted is None:
+        return _summed(texts, count_all)
+    if not can_broadcast(wanted):
+        return _summed(texts, count_all).join(wanted.frame.hint("merge"), "term", "left_semi")
+    terms = np.unique(wanted.frame.select("term").toArrow()["term"].to_numpy())
+    shared = texts.sparkSession.sparkContext.broadcast(terms)
+    return _summed(texts, lambda batches: _task_totals(count_all(batches), shared.value))
+
 
+def _summed(texts: DataFrame, count: Callable) -> DataFrame:
     partial = texts.select("text").mapInArrow(count, "term BIGINT, n BIGINT")
-    if wanted is None:
-        return total(partial)
-    if can_broadcast(wanted):
-        return total(lookup(partial, wanted, ["term"], "left_semi"))
-    return total(partial).join(wanted.frame.hint("merge"), "term", "left_semi")
+    return partial.groupBy("term").agg(*named(n_documents="sum(n)"))
+
+
+def _task_totals(counts: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All counts of a task added up, for the given ascending terms only."""
+    totals = np.zeros(len(terms), np.int64)
+    for batch in counts:
+        found = find_sorted(terms, batch["term"].to_numpy())
+        totals[found[found >= 0]] += batch["n"].to_numpy()[found >= 0]
+    yield pa.record_batch({"term": terms[totals > 0], "n": totals[totals > 0]})
