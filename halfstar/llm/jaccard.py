@@ -80,14 +80,8 @@ def drop_near_duplicates(
 
 
 def _components(placed: DataFrame, similarity: Similarity, shard_weight: int) -> Written:
-    members = placed.selectExpr("*", "explode(skips) AS (block, skip)").selectExpr(
-        "block",
-        "row_id",
-        "doc_id",
-        "size",
-        "slice(shingles, skip + 1, CAST(size AS INT)) AS tail",
-        f"size - skip + {DOCUMENT_WEIGHT} AS weight",
-    )
+    weight = f"size(tail) + {DOCUMENT_WEIGHT} AS weight"
+    members = placed.selectExpr("* EXCEPT (blocks)", weight, "explode(blocks) AS block")
     links, crowded = _link_within_shards(members, similarity, shard_weight)
     components = connected_components(links)
     if crowded is None:

@@ -1,13 +1,14 @@
 """Deals documents to blocks, so that any two similar documents meet in at least one.
 
-Shingles are put in one global order, with the common ones last. The first shingle that two similar
-sets share lies near the front of both, so it is enough that documents meet at the shingles of their
-fronts. A shingle's block is named after the smallest document that has it, which makes most of a
-document's shingles lead to the same few blocks.
+Shingles are put in one global order, with the common ones last. Two similar sets share many of the
+shingles at their fronts, so it is enough that documents meet at those. A shingle's block is named
+after the smallest document that has it, which makes most of a front lead to the same block. Each
+document may also skip its minor blocks, as long as they hold under half of what a pair must share.
 """
 
 import functools
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -43,7 +44,7 @@ SHINGLES_PER_PART = 500_000
 
 FRONTS = "part BIGINT, shingle ARRAY<BIGINT>, doc_id ARRAY<BIGINT>, needed ARRAY<INT>"
 MATCHES = "doc_id BIGINT, block BIGINT, n BIGINT, first BIGINT, needed INT"
-PLACED = "doc_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>, skips MAP<BIGINT, INT>"
+PLACED = "doc_id BIGINT, size BIGINT, tail ARRAY<BIGINT>, blocks ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -88,25 +89,27 @@ class _OrderedSets:
         self.shingles, self.listed = shingles[order], listed[order]
 
         overlaps = similarity.least_overlap(self.sizes)
-        self.may_miss = self.sizes - overlaps
-        fronts = self.may_miss + np.minimum(_percent_of(self.sizes, EXTRA_FRONT_PERCENT), overlaps)
-        self.n_rare = np.minimum(fronts, np.diff(offsets_of(~is_common)[self.offsets]))
+        extra = np.minimum(_percent_of(self.sizes, EXTRA_FRONT_PERCENT), overlaps)
+        self.fronts = self.sizes - overlaps + extra
+        self.n_rare = np.minimum(self.fronts, np.diff(offsets_of(~is_common)[self.offsets]))
+        self.least_shared = _percent_of(overlaps, EXTRA_FRONT_PERCENT)
         # So many rare front shingles must occur in other fronts; common ones count as matched.
-        self.needed = _percent_of(overlaps, EXTRA_FRONT_PERCENT) - (fronts - self.n_rare)
+        self.needed = self.least_shared - (self.fronts - self.n_rare)
 
 
 def place_in_blocks(
     texts: DataFrame, similarity: Similarity, max_common: int = MAX_COMMON_SHINGLES
 ) -> DataFrame:
-    """For each row of ``texts``: its set ``size``, and ``skips``, a map whose keys are its blocks.
+    """For each row of ``texts``: its set ``size`` and its ``blocks``, which are none for most.
 
-    A document with blocks also has its ordered ``shingles``. The map says how many of them come
-    before the first one that leads to the block; a pair that first meets there shares none.
+    A document with blocks also has its ``tail``: its ordered shingles from the first that another
+    front has too. It shares none of the earlier ones with any document that it links with.
     """
     common, n_shingles = _common_shingles(texts, similarity, max_common)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(common))
     front_share = (100 - similarity.percent + EXTRA_FRONT_PERCENT) / 100
     n_parts = max(1, math.ceil(n_shingles * front_share / SHINGLES_PER_PART))
+    enough = "sum(n) >= min(needed)"
     matches = materialize(
         texts.where("doc_id IS NOT NULL")
         .mapInArrow(functools.partial(_rare_fronts, similarity, shared, n_parts), FRONTS)
@@ -115,7 +118,7 @@ def place_in_blocks(
         .groupBy("doc_id", "block")
         .agg(*named(n="sum(n)", first="min(first)", needed="min(needed)"))
         .groupBy("doc_id")
-        .agg(*named(matches="collect_list(struct(block, first))", enough="sum(n) >= min(needed)"))
+        .agg(*named(matches="collect_list(struct(block, n, first))", enough=enough))
         .where("enough")
         .drop("enough")
     )
@@ -212,37 +215,35 @@ def _place(
     common = _Common(*shared.value)
     for batch in text_slices(batches):
         sets = _OrderedSets(batch["text"], similarity, common)
-        matches = batch["matches"].to_pylist()
-        has_id = batch["doc_id"].is_valid().to_pylist()
-        skips = [
-            _skips(sets, row, matches[row] or [], common)
-            if has_id[row] and (matches[row] or sets.needed[row] <= 0)
-            else {}
-            for row in range(len(batch))
-        ]
-        shipped = np.where([bool(each) for each in skips], sets.sizes, 0)
-        shingles = sets.shingles[ranges(sets.offsets[:-1], shipped)]
+        has_matches = batch["matches"].is_valid().to_numpy(zero_copy_only=False)
+        has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+        skips, blocks = sets.sizes.copy(), [[]] * len(batch)
+        for row in np.flatnonzero(has_id & (sets.sizes > 0) & (has_matches | (sets.needed <= 0))):
+            matches = batch["matches"][row].as_py() or []
+            skips[row], blocks[row] = _skip_and_blocks(sets, row, matches, common)
+        tails = sets.shingles[ranges(sets.offsets[:-1] + skips, sets.sizes - skips)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "size": sets.sizes,
-                "shingles": list_array(offsets_of(shipped), shingles),
-                "skips": pa.array(skips, pa.map_(pa.int64(), pa.int32())),
+                "tail": list_array(offsets_of(sets.sizes - skips), tails),
+                "blocks": pa.array(blocks, pa.list_(pa.int64())),
             }
         )
 
 
-def _skips(sets: _OrderedSets, row: int, matches: list[dict], common: _Common) -> dict[int, int]:
-    start, n_rare = sets.offsets[row], sets.n_rare[row]
-    reach = min(sets.may_miss[row] + 1, sets.sizes[row])
-    listed = sets.listed[start + n_rare : start + reach]
-    blocks, firsts = np.unique(common.blocks[listed], return_index=True)
-    skips = dict(zip(blocks.tolist(), (n_rare + firsts).tolist()))
-    rare = sets.shingles[start : start + n_rare]
-    for match in matches:
-        if (skip := int(np.searchsorted(rare, match["first"]))) < reach:
-            skips[match["block"]] = skip
-    return skips
+def _skip_and_blocks(
+    sets: _OrderedSets, row: int, matches: list[dict], common: _Common
+) -> tuple[int, list[int]]:
+    """How many shingles precede a document's first matched one, and the blocks it has to visit."""
+    front = slice(sets.offsets[row], sets.offsets[row] + sets.fronts[row])
+    rare, listed = sets.shingles[front][: sets.n_rare[row]], sets.listed[front][sets.n_rare[row] :]
+    weights = Counter(common.blocks[listed].tolist())
+    weights.update({match["block"]: match["n"] for match in matches})
+    minor_first = sorted(weights, key=lambda block: (weights[block], -block))
+    n_minor = np.searchsorted(2 * np.cumsum(sorted(weights.values())), sets.least_shared[row])
+    skip = np.searchsorted(rare, min(match["first"] for match in matches)) if matches else len(rare)
+    return skip, minor_first[n_minor:]
 
 
 def _percent_of(values: np.ndarray, percent: int) -> np.ndarray:
