@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import named
 from halfstar.llm.batches import (
     find_sorted,
-    flat_lists,
     list_array,
     offsets_of,
     portions,
@@ -30,7 +30,7 @@ from halfstar.llm.batches import (
     run_starts,
     text_slices,
 )
-from halfstar.llm.words import shingle_sets
+from halfstar.llm.words import scramble, shingle_sets
 from halfstar.operators.skew import lookup
 from halfstar.sources.scratch import materialize
 
@@ -43,7 +43,8 @@ SHINGLES_PER_PORTION = 2_000_000
 SHINGLES_PER_PART = 500_000
 
 FRONTS = "part BIGINT, shingle ARRAY<BIGINT>, doc_id ARRAY<BIGINT>, needed ARRAY<INT>"
-MATCHES = "doc_id BIGINT, block BIGINT, n BIGINT, first BIGINT, needed INT"
+MATCHES = f"{FRONTS}, block ARRAY<BIGINT>, n ARRAY<BIGINT>"
+CANDIDATES = "doc_id BIGINT, first BIGINT, matched ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 PLACED = "doc_id BIGINT, size BIGINT, tail ARRAY<BIGINT>, blocks ARRAY<BIGINT>"
 
 
@@ -109,18 +110,13 @@ def place_in_blocks(
     shared = texts.sparkSession.sparkContext.broadcast(tuple(common))
     front_share = (100 - similarity.percent + EXTRA_FRONT_PERCENT) / 100
     n_parts = max(1, math.ceil(n_shingles * front_share / SHINGLES_PER_PART))
-    enough = "sum(n) >= min(needed)"
     matches = materialize(
         texts.where("doc_id IS NOT NULL")
         .mapInArrow(functools.partial(_rare_fronts, similarity, shared, n_parts), FRONTS)
         .groupBy("part")
-        .applyInArrow(_match_fronts, MATCHES)
-        .groupBy("doc_id", "block")
-        .agg(*named(n="sum(n)", first="min(first)", needed="min(needed)"))
-        .groupBy("doc_id")
-        .agg(*named(matches="collect_list(struct(block, n, first))", enough=enough))
-        .where("enough")
-        .drop("enough")
+        .applyInArrow(lambda part: _match_fronts(part, n_parts), MATCHES)
+        .groupBy("part")
+        .applyInArrow(_candidates, CANDIDATES)
     )
     place = functools.partial(_place, similarity, shared)
     return lookup(texts, matches, ["doc_id"]).mapInArrow(place, PLACED)
@@ -168,44 +164,54 @@ def _repeats(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
 def _rare_fronts(
     similarity: Similarity, shared: Broadcast, n_parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The rare front shingles of many documents, packed into one row per part of the hash range."""
+    """The rare front shingles of all documents, packed by shingle."""
     common = _Common(*shared.value)
 
-    def entries(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def entries(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = _OrderedSets(batch["text"], similarity, common)
-        return (
-            sets.shingles[ranges(sets.offsets[:-1], sets.n_rare)],
-            np.repeat(batch["doc_id"].to_numpy(), sets.n_rare),
-            np.repeat(sets.needed.astype(np.int32), sets.n_rare),
+        return pa.record_batch(
+            {
+                "shingle": sets.shingles[ranges(sets.offsets[:-1], sets.n_rare)],
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sets.n_rare),
+                "needed": np.repeat(sets.needed.astype(np.int32), sets.n_rare),
+            }
         )
 
-    slices = map(entries, text_slices(batches))
-    for portion in portions(slices, lambda each: len(each[0]), SHINGLES_PER_PART):
-        columns = [np.concatenate(column) for column in zip(*portion)]
-        parts = columns[0] % n_parts
-        order = np.argsort(parts.astype(np.min_scalar_type(n_parts)), kind="stable")
-        starts = run_starts(parts[order])
-        lists = [list_array(np.append(starts, len(order)), column[order]) for column in columns]
-        yield pa.record_batch(
-            [parts[order[starts]], *lists], names=["part", "shingle", "doc_id", "needed"]
-        )
+    for portion in portions(map(entries, text_slices(batches)), len, SHINGLES_PER_PART):
+        yield from _packed(pa.Table.from_batches(portion), "shingle", n_parts).to_batches()
 
 
-def _match_fronts(part: pa.Table) -> pa.Table:
-    """Per document and block, how many shingles other documents have too, and the first of them."""
-    shingles, ids, needed = (flat_lists(part[name])[1] for name in ("shingle", "doc_id", "needed"))
-    order = np.argsort(shingles)
-    starts = run_starts(shingles[order])
+def _match_fronts(part: pa.Table, n_parts: int) -> pa.Table:
+    """Per document and block, the first and the number of shingles that others have too."""
+    entries = _unpacked(part)
+    order = np.argsort(entries["shingle"].to_numpy())
+    ids = entries["doc_id"].to_numpy()[order]
+    starts = run_starts(entries["shingle"].to_numpy()[order])
     lengths = np.diff(starts, append=len(order))
-    blocks = np.repeat(np.minimum.reduceat(ids[order], starts), lengths)
-    is_shared = blocks < np.repeat(np.maximum.reduceat(ids[order], starts), lengths)
-    kept = order[is_shared]
-    entries = {"doc_id": ids[kept], "block": blocks[is_shared], "shingle": shingles[kept]}
-    return (
-        pa.table({**entries, "needed": needed[kept]})
+    blocks = np.repeat(np.minimum.reduceat(ids, starts), lengths)
+    is_shared = blocks < np.repeat(np.maximum.reduceat(ids, starts), lengths)
+    matches = (
+        entries.take(order[is_shared])
+        .append_column("block", pa.array(blocks[is_shared]))
         .group_by(["doc_id", "block"], use_threads=False)
         .aggregate([("shingle", "count"), ("shingle", "min"), ("needed", "min")])
-        .rename_columns({"shingle_count": "n", "shingle_min": "first", "needed_min": "needed"})
+        .rename_columns({"shingle_count": "n", "shingle_min": "shingle", "needed_min": "needed"})
+    )
+    return _packed(matches, "doc_id", n_parts)
+
+
+def _candidates(part: pa.Table) -> pa.Table:
+    """The documents with enough matches: their first one, and their blocks with counts."""
+    totals = [("n_sum", "sum"), ("needed_min", "min"), ("shingle_min", "min")]
+    return (
+        _unpacked(part)
+        .group_by(["doc_id", "block"], use_threads=False)
+        .aggregate([("n", "sum"), ("needed", "min"), ("shingle", "min")])
+        .group_by("doc_id", use_threads=False)
+        .aggregate([*totals, ("block", "list"), ("n_sum", "list")])
+        .filter(pc.field("n_sum_sum") >= pc.field("needed_min_min"))
+        .select(["doc_id", "shingle_min_min", "block_list", "n_sum_list"])
+        .rename_columns(["doc_id", "first", "matched", "counts"])
     )
 
 
@@ -215,12 +221,14 @@ def _place(
     common = _Common(*shared.value)
     for batch in text_slices(batches):
         sets = _OrderedSets(batch["text"], similarity, common)
-        has_matches = batch["matches"].is_valid().to_numpy(zero_copy_only=False)
+        has_matches = batch["first"].is_valid().to_numpy(zero_copy_only=False)
         has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
         skips, blocks = sets.sizes.copy(), [[]] * len(batch)
         for row in np.flatnonzero(has_id & (sets.sizes > 0) & (has_matches | (sets.needed <= 0))):
-            matches = batch["matches"][row].as_py() or []
-            skips[row], blocks[row] = _skip_and_blocks(sets, row, matches, common)
+            first, matched, counts = (batch[c][row].as_py() for c in ("first", "matched", "counts"))
+            rare = sets.shingles[sets.offsets[row] :][: sets.n_rare[row]]
+            skips[row] = len(rare) if first is None else np.searchsorted(rare, first)
+            blocks[row] = _major_blocks(sets, row, dict(zip(matched or [], counts or [])), common)
         tails = sets.shingles[ranges(sets.offsets[:-1] + skips, sets.sizes - skips)]
         yield pa.record_batch(
             {
@@ -232,18 +240,29 @@ def _place(
         )
 
 
-def _skip_and_blocks(
-    sets: _OrderedSets, row: int, matches: list[dict], common: _Common
-) -> tuple[int, list[int]]:
-    """How many shingles precede a document's first matched one, and the blocks it has to visit."""
-    front = slice(sets.offsets[row], sets.offsets[row] + sets.fronts[row])
-    rare, listed = sets.shingles[front][: sets.n_rare[row]], sets.listed[front][sets.n_rare[row] :]
-    weights = Counter(common.blocks[listed].tolist())
-    weights.update({match["block"]: match["n"] for match in matches})
-    minor_first = sorted(weights, key=lambda block: (weights[block], -block))
+def _major_blocks(
+    sets: _OrderedSets, row: int, matches: dict[int, int], common: _Common
+) -> list[int]:
+    """The blocks of a document's front, less the smallest ones that it can afford to miss."""
+    listed = sets.listed[sets.offsets[row] :][sets.n_rare[row] : sets.fronts[row]]
+    weights = Counter(common.blocks[listed].tolist()) + Counter(matches)
     n_minor = np.searchsorted(2 * np.cumsum(sorted(weights.values())), sets.least_shared[row])
-    skip = np.searchsorted(rare, min(match["first"] for match in matches)) if matches else len(rare)
-    return skip, minor_first[n_minor:]
+    return sorted(weights, key=lambda block: (weights[block], -block))[n_minor:]
+
+
+def _packed(entries: pa.Table, key: str, n_parts: int) -> pa.Table:
+    """A row of lists per hash ``part`` of ``key``, which shuffles faster than a row per entry."""
+    hashes = scramble(entries[key].to_numpy().astype(np.uint64))
+    parts = (hashes % n_parts).astype(np.min_scalar_type(n_parts))
+    order = np.argsort(parts, kind="stable")
+    starts = run_starts(parts[order])
+    offsets = np.append(starts, len(order))
+    lists = {c: list_array(offsets, entries[c].to_numpy()[order]) for c in entries.column_names}
+    return pa.table({"part": parts[order[starts]].astype(np.int64), **lists})
+
+
+def _unpacked(part: pa.Table) -> pa.Table:
+    return pa.table({name: pc.list_flatten(part[name]) for name in part.column_names[1:]})
 
 
 def _percent_of(values: np.ndarray, percent: int) -> np.ndarray:

@@ -37,13 +37,14 @@ class Words:
         """A signed 64-bit hash of all the bytes of each word."""
         lengths = self.ends - self.starts
         blocks = np.ndarray(len(self.data) - BLOCK + 1, "<u8", self.data, strides=(1,))
-        hashes = _mix(blocks[self.starts] & LOW_BYTES[np.minimum(lengths, BLOCK)])
+        hashes = scramble(blocks[self.starts] & LOW_BYTES[np.minimum(lengths, BLOCK)])
         long = np.flatnonzero(lengths > BLOCK)
         n_more = (lengths[long] - 1) // BLOCK
         word, skip = np.repeat(long, n_more), ranges(1, n_more) * BLOCK
         more = blocks[self.starts[word] + skip] & LOW_BYTES[np.minimum(lengths[word] - skip, BLOCK)]
-        np.add.at(hashes, word, _mix(_mix(more) + skip.view(np.uint64) * GOLDEN_GAMMA))
-        return _mix(hashes + (lengths + (seed << 32)).view(np.uint64) * GOLDEN_GAMMA).view(np.int64)
+        np.add.at(hashes, word, scramble(scramble(more) + skip.view(np.uint64) * GOLDEN_GAMMA))
+        hashes += (lengths + (seed << 32)).view(np.uint64) * GOLDEN_GAMMA
+        return scramble(hashes).view(np.int64)
 
     def stem_hashes(self, n_letters: int) -> np.ndarray:
         """A hash of the first letters of each word, which differs from that of any whole word."""
@@ -111,7 +112,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
         rolled *= GOLDEN_GAMMA
         rolled += padded[step : step + len(rolled)]
     n_shingles = np.maximum(counts - n_words + 1, counts > 0)
-    hashes = (_mix(rolled[ranges(firsts[:-1], n_shingles)]) >> LENGTH_BITS + 1).view(np.int64)
+    hashes = (scramble(rolled[ranges(firsts[:-1], n_shingles)]) >> LENGTH_BITS + 1).view(np.int64)
     first_words = ranges(words.offsets[:-1], n_shingles)
     end_words = np.minimum(first_words + n_words, np.repeat(words.offsets[1:], n_shingles))
     bytes_before = offsets_of(words.ends - words.starts)
@@ -138,7 +139,7 @@ def _sorted_sets(offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
     return np.searchsorted(kept, offsets), values[kept]
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values in place."""
     for shift, factor in MIX_STEPS:
         values ^= values >> shift
