@@ -1,5 +1,6 @@
 """Conversations rebuilt from messages that quote each other, as in mail and on forums."""
 
+import functools
 import re
 from collections.abc import Iterator
 from dataclasses import replace
@@ -124,16 +125,23 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _with_roots(links: DataFrame) -> DataFrame:
-    """Add each message's ``root`` and ``depth``. Every round doubles the distance climbed."""
+    """Add each message's ``root`` and ``depth``.
+
+    Every round doubles the distance climbed, for just the messages that have not yet arrived.
+    """
 
     def store(rows: DataFrame, root: str, depth: str, climbing: str) -> Written:
         columns = named(root=root, depth=depth, climbing=climbing)
         return materialize(rows.select("node", "parent", *columns), n_climbing="count_if(climbing)")
 
     has_parent = "parent IS NOT NULL"
-    forest = store(links, "coalesce(parent, node)", f"CAST({has_parent} AS BIGINT)", has_parent)
-    while forest.figures["n_climbing"]:
-        above = forest.frame.selectExpr("node AS root", "struct(root, depth, climbing) AS above")
-        joined = lookup(forest.frame, replace(forest, frame=above), ["root"])
-        forest = store(joined, "above.root", "depth + above.depth", "above.climbing")
-    return forest.frame.drop("climbing")
+    first = store(links, "coalesce(parent, node)", f"CAST({has_parent} AS BIGINT)", has_parent)
+    latest, arrived = first, []
+    while True:
+        forest = functools.reduce(DataFrame.union, arrived, latest.frame)
+        if not latest.figures["n_climbing"]:
+            return forest.drop("climbing")
+        above = forest.selectExpr("node AS root", "struct(root, depth, climbing) AS above")
+        joined = lookup(latest.frame.where("climbing"), replace(first, frame=above), ["root"])
+        arrived.append(latest.frame.where("NOT climbing"))
+        latest = store(joined, "above.root", "depth + above.depth", "above.climbing")
