@@ -20,6 +20,7 @@ from halfstar.sources.scratch import Written, materialize, measure, scratch_scop
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_STRATA = 32
 ROWS_PER_LOT = 2_000
+CLOSE_CALLS = 14
 COPIES_PER_RUN = 10_000
 PLAN_COLUMNS = ("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
 
@@ -170,7 +171,7 @@ def _round_lot(lot: pa.Table) -> pa.Table:
     """Round every rate down, and then some up until the lot has the words it is due.
 
     Rows get their turn in the order of Pareto sampling, so each is rounded up about as often as
-    its fraction says. One that would overshoot is passed over, unless it ends nearer in the end.
+    its fraction says. Of the few rows around the cut, those are taken that come nearest in all.
     """
     lot = lot.sort_by([("draw", "ascending"), ("key_id", "ascending")])
     words, expected = lot["size"].to_numpy(), lot["rate"].to_numpy().round(9) * lot["n_rows"]
@@ -178,15 +179,13 @@ def _round_lot(lot: pa.Table) -> pa.Table:
     due = fractions @ words
     waiting = np.flatnonzero(fractions)
     uniform = ((lot["draw"].to_numpy()[waiting] & (2**52 - 1)) + 0.5) / 2**52
-    passed = []
-    for row in waiting[np.argsort(uniform / (1 - uniform) * (1 / fractions[waiting] - 1))]:
-        if words[row] <= due:
-            taken[row] += 1
-            due -= words[row]
-        else:
-            passed.append(row)
-    if passed and words[smallest := min(passed, key=words.__getitem__)] < 2 * due:
-        taken[smallest] += 1
+    queue = waiting[np.argsort(uniform / (1 - uniform) * (1 / fractions[waiting] - 1))]
+    n_fitting = np.searchsorted(np.cumsum(words[queue]), due)
+    n_sure = max(min(n_fitting - CLOSE_CALLS // 2, len(queue) - CLOSE_CALLS), 0)
+    sure, close = queue[:n_sure], queue[n_sure : n_sure + CLOSE_CALLS]
+    choices = np.arange(1 << len(close))[:, None] >> np.arange(len(close)) & 1
+    taken[sure] += 1
+    taken[close] += choices[np.abs(words[sure].sum() + choices @ words[close] - due).argmin()]
     return lot.append_column("n_taken", pa.array(taken.astype(np.int64)))
 
 
