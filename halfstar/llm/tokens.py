@@ -1,16 +1,17 @@
 """Token ids of whole texts, cut without loss into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from halfstar.llm.batches import binary_array, offsets_of, portions, ranges, text_slices
@@ -24,6 +25,13 @@ WORDS_PER_CALL = 128
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT"
 
 IS_ASCII_LETTER = np.array([byte < 0x80 and chr(byte).isalpha() for byte in range(256)])
+# Latin or Cyrillic letters after at most one space, which the byte-level pattern never splits.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# How a byte-level vocabulary spells the byte 0.
+ZERO_BYTE = "Ā"
+
+# Where each text's ids start, and the ids of all texts in a row.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -105,21 +113,21 @@ def cut_documents(
 
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer covers every byte, and splits a text wherever ``_words`` does."""
-    splitter = tokenizer.pre_tokenizer
+    """Whether the tokenizer splits wherever ``_words`` does, and never merges a zero byte."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.ignore_merges or model.end_of_word_suffix or model.continuing_subword_prefix)
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and [token for token in tokenizer.get_vocab() if ZERO_BYTE in token] == [ZERO_BYTE]
     )
 
 
-def _encode_whole(
-    tokenizer: Tokenizer, slices: list[pa.Array]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _encode_whole(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[Encoded]:
     for texts in slices:
         strings = texts.fill_null("").to_pylist()
         found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
@@ -127,40 +135,55 @@ def _encode_whole(
         yield offsets_of([len(each) for each in found]), ids
 
 
-def _encode_by_word(
-    tokenizer: Tokenizer, slices: list[pa.Array]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _encode_plain(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[Encoded]:
+    """Plain words need no splitting, so the model takes many at once, kept apart by zero bytes."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    for words in slices:
+        (found,) = bare.encode_batch_fast(["\0".join([*words.to_numpy(zero_copy_only=False), ""])])
+        ids = np.array(found.ids, "<u4")
+        is_end = ids == bare.token_to_id(ZERO_BYTE)
+        yield np.append(0, np.flatnonzero(is_end) - np.arange(len(words))), ids[~is_end]
+
+
+def _encode_by_word(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[Encoded]:
     """The same ids as ``_encode_whole``, with each distinct word given to the tokenizer once."""
     words, word_offsets = zip(*map(_words, slices))
     coded = pa.chunked_array(words).dictionary_encode().chunks
     del words
     distinct = coded[-1].dictionary
-    calls = (distinct[i : i + WORDS_PER_CALL] for i in range(0, len(distinct), WORDS_PER_CALL))
-    encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encode([c.to_pylist()])[0].ids for c in calls), "<u4")
-    # A byte-level token has one letter per byte, which tells where each word's tokens end.
-    used, numbered = np.unique(ids, return_inverse=True)
-    token_bytes = np.array([len(tokenizer.id_to_token(each)) for each in used], np.int64)
-    firsts = np.searchsorted(offsets_of(token_bytes[numbered]), utf8(distinct)[1])
-    n_tokens = np.diff(firsts)
+    is_plain = pc.match_substring_regex(distinct, PLAIN_WORD).to_numpy(zero_copy_only=False)
+    encoded = []
+    for encode, taken in ((_encode_whole, ~is_plain), (_encode_plain, is_plain)):
+        some = distinct.filter(taken)
+        calls = (some[i : i + WORDS_PER_CALL] for i in range(0, len(some), WORDS_PER_CALL))
+        encoded += encode(tokenizer, calls)
+    ids = np.concatenate([found for _, found in encoded])
+    lengths = np.concatenate([np.diff(offsets) for offsets, _ in encoded])
+    places = np.argsort(np.argsort(is_plain, kind="stable"))
+    firsts, n_tokens = offsets_of(lengths)[places], lengths[places]
     for chunk, offsets in zip(coded, word_offsets, strict=True):
         codes = chunk.indices.to_numpy()
-        yield offsets_of(n_tokens[codes])[offsets], ids[ranges(firsts[codes], n_tokens[codes])]
+        counts = n_tokens[codes]
+        yield offsets_of(counts)[offsets], ids[ranges(firsts[codes], counts)]
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts only where the byte-level pattern always cuts; also each text's first word.
 
-    That is before ASCII white space that follows a visible character of one or two bytes, and
-    between an ASCII letter and any other kind of ASCII character.
+    That is before a space or line break that follows a visible character, between such a line break
+    and a visible ASCII character, and between a letter and any other kind of ASCII character.
     """
     data, bounds = utf8(texts)
-    is_letter = IS_ASCII_LETTER.take(data)
-    is_visible = (data > 0x20) & (data < 0x7F)
-    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    before, after = data[:-1], data[1:]
+    is_letter, is_visible = IS_ASCII_LETTER.take(data), (data > 0x20) & (data < 0x7F)
+    # U+00C0 to U+07FF are visible, and up to U+00FF they are letters, but for two signs.
+    is_visible[1:] |= (before >= 0xC3) & (before <= 0xDF)
+    is_letter[1:] |= (before == 0xC3) & (after != 0x97) & (after != 0xB7)
     cuts = np.zeros(len(data), bool)
-    cuts[1:] = is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    cuts[1:] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    cuts[1:] = is_visible[:-1] & ((after == 0x20) | (after == 0x0A))
+    cuts[1:] |= cuts[:-1] & (before == 0x0A) & is_visible[1:]
+    cuts[1:] |= is_letter[:-1] & ~is_letter[1:] & (after < 0x80)
     cuts[bounds] = True
     starts = np.flatnonzero(cuts)
     # The last word is empty, so that even a slice of empty texts has one.
