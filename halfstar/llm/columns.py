@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.batches import prefer_small_batches
+
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Just ``doc_id`` as a long and ``text`` as a string."""
+    """Just ``doc_id`` as a long and ``text`` as a string, ready to be sent to Python."""
+    prefer_small_batches(docs.sparkSession)
     return docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(text_column).cast("string").alias("text"),

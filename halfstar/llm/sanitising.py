@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from halfstar.functions.sql import named, number
-from halfstar.llm.batches import text_slices
+from halfstar.llm.batches import prefer_small_batches, text_slices
 from halfstar.llm.columns import wrapped
 from halfstar.llm.frequencies import document_frequencies
 from halfstar.llm.identifiers import HINT, Span, canonical, find_identifiers
@@ -65,6 +65,7 @@ def sanitise(
     spans. Repeated rows count as separate documents and are treated alike. Other columns pass
     through, except one named ``spans``.
     """
+    prefer_small_batches(docs.sparkSession)
     text = F.col(text_column).cast("string")
     rows = wrapped(docs.drop("spans"), text_key=F.xxhash64(text))
     texts = docs.select(text.alias("text"), F.xxhash64(text).alias("text_key"))

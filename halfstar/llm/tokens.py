@@ -20,7 +20,7 @@ from halfstar.llm.words import utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Each distinct word is tokenised once per this much text.
-PORTION_BYTES = 32 << 20
+PORTION_BYTES = 16 << 20
 WORDS_PER_CALL = 128
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT"
 
@@ -69,9 +69,9 @@ class Cutter:
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
         """The pieces of every row, in order."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = self.load()
+        encode = _encode_by_word if _splits_into_words(tokenizer) else _encode_whole
         for portion in portions(text_slices(batches), lambda batch: batch.nbytes, PORTION_BYTES):
-            tokenizer = self.load()
-            encode = _encode_by_word if _splits_into_words(tokenizer) else _encode_whole
             for batch, encoded in zip(portion, encode(tokenizer, [b["text"] for b in portion])):
                 yield self._cut(batch["doc_id"], *encoded)
 
