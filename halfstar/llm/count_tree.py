@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-FANOUT = 16
+FANOUT = 48
 # With about two tokens per group, the bound for unrelated sets is 60% of their size.
 TOKENS_PER_GROUP = 2
 GROUP_RANGE = (32, 4096)

@@ -21,6 +21,7 @@ from halfstar.llm.components import connected_components
 from halfstar.llm.count_tree import link_sets
 from halfstar.llm.shingle_blocks import MAX_COMMON_SHINGLES, Similarity, place_in_blocks
 from halfstar.operators.skew import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
 # A shard holds about this many shingles, where each document counts for some more than it has.
@@ -147,6 +148,8 @@ def _link_across_shards(members: DataFrame, similarity: Similarity, shard_weight
         lookup(members, cores, ["block"], "inner")
         .selectExpr("*", f"{shard} AS shard", f"explode({partners}) AS partner")
         .selectExpr("*", "greatest(shard, partner) * n_rest + least(shard, partner) AS tile")
+        # These tiles are small but slow, so Spark must not merge them into few tasks by their size.
+        .repartition(shuffle_partitions(members.sparkSession), "block", "tile")
     )
     return materialize(_join_tiles(tiles, similarity).select("label", "root"))
 
