@@ -12,7 +12,8 @@ class KdTree:
     """Median splits along the widest axis, with a tight bounding box at every node.
 
     The tree is complete: node ``i`` has the children ``2i + 1`` and ``2i + 2``. Points are numbered
-    in the order of their ids, so the smaller number wins a tie.
+    in the order of their ids, so the smaller number wins a tie. Equal points are split by number
+    and every node knows its ``first``, so a search reads only the head of a group of copies.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int) -> None:
@@ -27,20 +28,28 @@ class KdTree:
             self.low[node], self.high[node] = inside.min(axis=0), inside.max(axis=0)
             if node < self.first_leaf:
                 axis, half = (self.high[node] - self.low[node]).argmax(), len(inside) // 2
-                halves = self.members[node][np.argpartition(inside[:, axis], half)]
+                halves = self.members[node][np.lexsort((self.members[node], inside[:, axis]))]
                 self.members += [halves[:half], halves[half:]]
+        self.first = np.array([members.min() for members in self.members])
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        floors: np.ndarray,
+        floor_ids: np.ndarray | int = HIGHEST,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, ids and scores of each query's ``k`` best points that reach its floor.
 
         Every query has its own queue of boxes, a row of ``queue``, and always opens the box with
         the highest bound. It stops once that bound is below its kth score so far, which starts at
-        its floor. Points with the query's own id are left out.
+        its floor. Points with the query's own id are left out, as are those that only tie with the
+        floor and have a larger id than its ``floor_ids``.
         """
-        nothing = len(self.ids)
-        scores, best = np.repeat(floors[:, None], k, axis=1), np.full((len(queries), k), nothing)
+        floor_numbers = np.searchsorted(self.ids, floor_ids, "right").reshape(-1, 1)
+        scores = np.full((len(queries), k), floors[:, None])
+        best = np.full((len(queries), k), floor_numbers)
         floats = queries.astype(np.float64)
         reach = np.abs(floats) @ np.maximum(np.abs(self.low[0]), np.abs(self.high[0]))
         queue = np.full((len(queries), len(self.low)), -np.inf)
@@ -48,25 +57,33 @@ class KdTree:
         active = np.arange(len(queries))
         while len(active):
             nodes = queue[active].argmax(axis=1)
-            promising = queue[active, nodes] >= scores[active, -1]
-            active, nodes = active[promising], nodes[promising]
+            highest, kth = queue[active, nodes], scores[active, -1]
             queue[active, nodes] = -np.inf
+            promising = _beats(highest, self.first[nodes], kth, best[active, -1])
+            opening, nodes = active[promising], nodes[promising]
+            active = active[highest >= kth]
             inner = nodes < self.first_leaf
-            rows = active[inner]
+            rows = opening[inner]
             for children in (2 * nodes[inner] + 1, 2 * nodes[inner] + 2):
                 corners = np.where(floats[rows] > 0, self.high[children], self.low[children])
                 bounds = np.einsum("ij,ij->i", floats[rows], corners) + BOUND_SLACK * reach[rows]
-                queue[rows, children] = np.maximum(bounds, LOWEST)
+                queue[rows, children] = np.maximum(np.floor(bounds), LOWEST)
             for leaf in np.unique(nodes[~inner]):
-                rows, members = active[nodes == leaf], self.members[leaf]
+                rows, members = opening[nodes == leaf], self.members[leaf]
                 products = _products(queries[rows], self.points[members], reach[rows].max())
                 eligible = query_ids[rows, None] != self.ids[members]
                 merged = _merge(scores[rows], best[rows], products, members, eligible)
                 scores[rows], best[rows] = merged
-        rows, places = np.nonzero(best != nothing)
+        rows, places = np.nonzero(_beats(scores, best, floors[:, None], floor_numbers))
         return query_ids[rows], self.ids[best[rows, places]], scores[rows, places]
 
 
+def _beats(
+    scores: np.ndarray, numbers: np.ndarray, other_scores: np.ndarray, other_numbers: np.ndarray
+) -> np.ndarray:
+    return (scores > other_scores) | (scores == other_scores) & (numbers < other_numbers)
+
+
 def _products(queries: np.ndarray, points: np.ndarray, reach: float) -> np.ndarray:
     """Exact inner products, held to the range of a long."""
     if reach < EXACT_IN_DOUBLE:
@@ -83,7 +100,7 @@ def _merge(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's best scores and points, from those so far and those of one leaf."""
     n_rows, k = scores.shape
-    rows, columns = np.nonzero(eligible & (products >= scores[:, -1:]))
+    rows, columns = np.nonzero(eligible & _beats(products, members, scores[:, -1:], best[:, -1:]))
     scores = np.append(scores, products[rows, columns])
     best = np.append(best, members[columns])
     rows = np.append(np.repeat(np.arange(n_rows), k), rows)

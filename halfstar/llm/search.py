@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import bucket, named
 from halfstar.llm.batches import matrix
-from halfstar.llm.kd_tree import LOWEST, KdTree
-from halfstar.sources.scratch import materialize, release, scratch_table
+from halfstar.llm.kd_tree import HIGHEST, LOWEST, KdTree
+from halfstar.sources.scratch import Written, materialize, scratch_scope
 
 # Each wave searches this many times the shards of all waves before it.
 WAVE_GROWTH = 16
@@ -39,7 +39,7 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables hold integer vectors. One task searches one shard's tree for one block of queries.
-    Shards are taken in growing waves, and a query carries its kth score so far into the next wave,
+    Shards are taken in growing waves, and a query carries its kth row so far into the next wave,
     where it prunes boxes from the start and only better rows come back.
 
     A query never finds its own id, and ties go to the smaller id. Rows with a null id, vector or
@@ -56,41 +56,55 @@ def top_k(
 
     longest = "coalesce(max(size(vector)), 0)"
     serial = "monotonically_increasing_id() AS serial"
-    points = materialize(usable(vectors).selectExpr("*", serial), width=longest)
     by_id = usable(queries).groupBy(*named(query_id="id"))
-    asked = materialize(by_id.agg(*named(vector="min(vector)")), width=longest)
+    with scratch_scope(vectors.sparkSession) as keep:
+        points = materialize(usable(vectors).selectExpr("*", serial), width=longest)
+        asked = materialize(by_id.agg(*named(vector="min(vector)")), width=longest)
+        n_shards = max(1, math.ceil(points.rows / shard_rows))
+        n_blocks = max(1, math.ceil(asked.rows / block_rows))
+        best = keep(_search_in_waves(points, n_shards, asked, n_blocks, k, leaf_size))
+    return best.frame.select("query_id", "rank", "vec_id", "score")
+
+
+def _search_in_waves(
+    points: Written, n_shards: int, asked: Written, n_blocks: int, k: int, leaf_size: int
+) -> Written:
     width = max(points.figures["width"], asked.figures["width"], 1)
-    n_shards, n_blocks = math.ceil(points.rows / shard_rows), math.ceil(asked.rows / block_rows)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [pa.array([], pa.int64())] * 3
         if len(shard) and len(block):
             tree = KdTree(shard["id"].to_numpy(), matrix(shard["vector"], width), leaf_size)
-            ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(LOWEST).to_numpy()
-            found = tree.search(ids, matrix(block["vector"], width), k, floors)
+            found = tree.search(
+                block["query_id"].to_numpy(),
+                matrix(block["vector"], width),
+                k,
+                block["floor"].fill_null(LOWEST).to_numpy(),
+                block["floor_id"].fill_null(HIGHEST).to_numpy(),
+            )
         return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = vectors.sparkSession.range(0).select(
+    so_far = points.frame.sparkSession.range(0).select(
         *named(query_id="id", vec_id="id", score="id", rank="CAST(id AS INT)")
     )
     done = 0
-    while n_blocks and done < n_shards:
+    while done < n_shards:
         last = min(done * (WAVE_GROWTH + 1), n_shards - 1)
         shards = (
             points.frame.selectExpr("id", "vector", f"{bucket(n_shards, 'serial')} AS shard")
             .where(f"shard BETWEEN {done} AND {last}")
             .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
         )
-        floors = best.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
+        kth = so_far.where(f"rank = {k}")
+        floors = kth.select("query_id", *named(floor="score", floor_id="vec_id"))
         blocks = asked.frame.join(floors, "query_id", "left").selectExpr(
             "*",
             f"explode(sequence({done}, {last})) AS shard",
             f"{bucket(n_blocks, 'query_id')} AS block",
         )
         tiles = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        hits = tiles.applyInArrow(search, HITS).union(best.drop("rank"))
-        best = scratch_table(hits.withColumn("rank", rank).where(f"rank <= {k}"))
-        done = last + 1
-    release(points, asked)
-    return best.select("query_id", "rank", "vec_id", "score")
+        hits = tiles.applyInArrow(search, HITS).union(so_far.drop("rank"))
+        best = materialize(hits.withColumn("rank", rank).where(f"rank <= {k}"))
+        so_far, done = best.frame, last + 1
+    return best

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.llm import kd_tree
@@ -46,17 +48,49 @@ def test_quantising_floors_and_marks_what_is_not_finite(spark):
     assert vectors.select(quantised(F.col("v"), 1024)).first()[0] == [-1, 512, None, None, None]
 
 
-def test_boxes_and_a_propagated_score_prune_leaves(monkeypatch):
-    points, scored = np.random.default_rng(2).integers(-1000, 1000, (4096, 3)), []
+@pytest.fixture
+def scored(monkeypatch):
+    """The size of every leaf that a search reads."""
+    sizes = []
 
     def counted(queries, members, reach):
-        scored.append(len(members))
+        sizes.append(len(members))
         return queries @ members.T
 
     monkeypatch.setattr(kd_tree, "_products", counted)
+    return sizes
+
+
+def test_boxes_and_a_propagated_score_prune_leaves(scored):
+    points = np.random.default_rng(2).integers(-1000, 1000, (4096, 3))
     tree, query = KdTree(np.arange(4096), points, 16), np.array([[5, -2, 1]])
     _, _, scores = tree.search(np.array([-1]), query, 3, np.array([LOWEST]))
     assert scores.tolist() == sorted(points @ query[0])[:-4:-1]
     assert sum(scored) < 200
     scored.clear()
     assert not len(tree.search(np.array([-1]), query, 3, np.array([8_001]))[0]) and not scored
+
+
+def test_only_the_head_of_a_group_of_copies_is_read(scored):
+    tree = KdTree(np.random.default_rng(3).permutation(4096) + 100, np.full((4096, 3), 2), 16)
+    asked = (np.array([101]), np.array([[2, 2, 2]]), 3)
+    assert tree.search(*asked, np.array([LOWEST]))[1].tolist() == [100, 102, 103]
+    assert scored == [16]
+    assert not len(tree.search(*asked, np.array([12]), np.array([99]))[1])
+    assert scored == [16]
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 30), *[st.integers(-2, 2)] * 2), min_size=1),
+    floor=st.tuples(st.integers(-9, 5), st.integers(0, 30)),
+    k=st.integers(1, 4),
+)
+def test_ties_are_pruned_without_losing_a_smaller_id(rows, floor, k):
+    ids, points = np.array(rows)[:, 0], np.array(rows)[:, 1:]
+    floors, floor_ids = (np.full(len(ids), each) for each in floor)
+    expected = []
+    for query_id, query in zip(ids, points):
+        ranked = sorted((-score, i) for score, i in zip(points @ query, ids) if i != query_id)
+        expected += [(query_id, i, -s) for s, i in ranked[:k] if (s, i) <= (-floor[0], floor[1])]
+    assert list(zip(*KdTree(ids, points, 2).search(ids, points, k, floors, floor_ids))) == expected
