@@ -2,7 +2,8 @@
 
 import functools
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from itertools import groupby
 
@@ -19,11 +20,14 @@ from halfstar.sources.scratch import Written, materialize, scratch_scope, scratc
 
 QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
 ATTRIBUTION_ENDINGS = ("wrote:", "writes:", "schrieb:", "a écrit :", "escribió:")
+# Some mail programs put such a line and a few headers above the earlier message, and mark nothing.
+ORIGINAL_FOLLOWS = re.compile(r"\s*+-{2,}+ ?(original|forwarded) message ?-{2,}+\s*+", re.I)
+MAIL_HEADER = re.compile(r"\s*+(From|Sent|Date|To|Cc|Subject):")
 SENTENCE_END = re.compile(r"[.!?。] ")
 # A shorter sentence, such as a greeting, says too little about who wrote it first.
 MIN_SENTENCE_LETTERS = 20
 
-QUOTED = pa.struct({"level": pa.int32(), "passage": pa.int64(), "length": pa.int32()})
+QUOTED = pa.struct({"level": pa.int32(), "passage": pa.int64(), "weight": pa.int32()})
 PARSED = pa.struct({"text": pa.string(), "own": pa.list_(pa.int64()), "quoted": pa.list_(QUOTED)})
 
 
@@ -43,6 +47,8 @@ def link_quotations(
     A quoted passage is matched, whatever its case and line breaks, to the message that first wrote
     it. A message replies to the earlier message that wrote most of its outermost traceable level of
     quotation, where a passage counts less the more messages wrote it; ties go to the later message.
+    The quotation nested inside tells apart messages with the same words: a quoted "Yes" goes to the
+    one that said it to the same question.
 
     A message that quotes nothing known starts a conversation, and a null text is empty. Null times
     and ids sort first. Rows with the same id and time are all returned, at the same turn.
@@ -70,19 +76,32 @@ def link_quotations(
 
 def quote_blocks(text: str) -> Iterator[tuple[int, str]]:
     """The runs of lines at each level of quotation, without their marks and lead-in lines."""
-    lines = []
-    for line in text.split("\n"):
-        marks = QUOTE_MARKS.match(line)[0]
-        lines.append((marks.count(">"), line[len(marks) :]))
     blocks = [
         (level, "\n".join(line for _, line in run))
-        for level, run in groupby(lines, key=lambda each: each[0])
+        for level, run in groupby(_levelled_lines(text), key=lambda each: each[0])
     ]
     for (level, block), (next_level, _) in zip(blocks, [*blocks[1:], (0, "")]):
         leads_in = next_level > level and block.rstrip().endswith(ATTRIBUTION_ENDINGS)
         yield level, block.rstrip().rpartition("\n")[0] if leads_in else block
 
 
+def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
+    """A line's level counts its marks, and the "Original Message" lines that it stands under."""
+    marks_of_originals, in_headers = [], False
+    for line in text.split("\n"):
+        marks = QUOTE_MARKS.match(line)[0]
+        n_marks, content = marks.count(">"), line[len(marks) :]
+        while marks_of_originals and marks_of_originals[-1] > n_marks:
+            marks_of_originals.pop()
+            in_headers = False
+        if ORIGINAL_FOLLOWS.fullmatch(content):
+            marks_of_originals.append(n_marks)
+            in_headers = True
+        elif not (in_headers and MAIL_HEADER.match(content)):
+            in_headers = False
+            yield n_marks + len(marks_of_originals), content
+
+
 def _parse_all(texts: pa.Array) -> pa.Array:
     return pa.array((_parse(text.as_py() or "") for text in texts), PARSED)
 
@@ -96,7 +115,27 @@ def _parse(text: str) -> dict:
         if level
         for passage, length in _passages(block).items()
     ]
-    return {"text": own, "own": list(_passages(own)), "quoted": quoted}
+    written = list(_passages(own))
+    for level, exchange, weight in _exchanges(blocks):
+        if level:
+            quoted.append((level, exchange, weight))
+        else:
+            written.append(exchange)
+    return {"text": own, "own": written, "quoted": quoted}
+
+
+def _exchanges(blocks: Sequence[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
+    """Each level that itself quotes: the level, a hash of its words and those quoted, and a weight.
+
+    The weight exceeds that of all the level's passages, which count its letters at most twice.
+    """
+    words = defaultdict(list)
+    for level, block in blocks:
+        words[level] += block.casefold().split()
+    said = {level: " ".join(run) for level, run in words.items() if run}
+    for level, answer in said.items():
+        if question := said.get(level + 1):
+            yield level, _hash(f"{question}\n{answer}"), 2 * len(answer) + len(question)
 
 
 def _passages(block: str) -> dict[int, int]:
@@ -104,7 +143,11 @@ def _passages(block: str) -> dict[int, int]:
     sentences = SENTENCE_END.split(" ".join(block.casefold().split()) + " ")
     passages = [" ".join(sentences), *(s for s in sentences if len(s) >= MIN_SENTENCE_LETTERS)]
     stripped = filter(None, map(str.strip, passages))
-    return {xxhash.xxh3_64_intdigest(each.encode()) - 2**63: len(each) for each in stripped}
+    return {_hash(each): len(each) for each in stripped}
+
+
+def _hash(passage: str) -> int:
+    return xxhash.xxh3_64_intdigest(passage.encode()) - 2**63
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
@@ -118,7 +161,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
         lookup(parsed.selectExpr("node", "inline(quoted)"), originals, ["passage"], "inner")
         .where("original < node")
         .groupBy("node", "level", "original")
-        .agg(*named(votes="sum(1024L * length DIV n_writers)"))
+        .agg(*named(votes="sum(1024L * weight DIV n_writers)"))
         .groupBy("node")
         .agg(*named(parent="max_by(original, struct(-level, votes, original))"))
     )

@@ -23,6 +23,29 @@ def test_levels_and_lead_ins():
     ]
 
 
+def test_an_original_below_a_separator_is_a_quotation():
+    separator = "-----Original Message-----"
+    lines = ["Fine", separator, "From: Kim", "Subject: Re: Lunch", "", "To: the park?"]
+    lines += [f"> {separator}", "> Sent: Monday", "> Lunch?", "Or not"]
+    assert list(quote_blocks("\n".join(lines))) == [
+        (0, "Fine"),
+        (1, "\nTo: the park?"),
+        (3, " Lunch?"),
+        (1, "Or not"),
+    ]
+
+
+def test_a_nested_quotation_tells_equal_answers_apart(spark):
+    answer, rows = "Yes, that is just what I thought. Thank you very much for asking!", []
+    for thread in range(0, 60, 3):
+        question = prose(thread, 3)
+        texts = [question, f"> {question}\n{answer}", f">> {question}\n> {answer}\nGood"]
+        rows += [(thread + turn, turn, "user", text) for turn, text in enumerate(texts)]
+    turns = link_quotations(frame_of(spark, rows, MESSAGES))
+    expected = [(i - i % 3, i % 3, i) for i in range(60)]
+    assert rows_of(turns.select("conversation_id", "turn", "message_id")) == expected
+
+
 def test_a_forest_comes_back_from_rewrapped_partial_and_nested_quotations(spark, as_if_huge):
     draw, rows, expected = random.Random(6), [], {}
     said = [f"{prose(i, 12)}. Thanks. {prose(-i - 1, 9)}!" for i in range(120)]
