@@ -7,6 +7,7 @@ main(
     jobs=[
         jobs.toxicity_scores,
         jobs.similar_documents,
+        jobs.document_links,
         jobs.personal_data,
         jobs.source_mix,
         jobs.packed_sequences,

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from halfstar.llm.batches import offsets_of, ranges
+
 FANOUT = 48
 # With about two tokens per group, the bound for unrelated sets is 60% of their size.
 TOKENS_PER_GROUP = 2
@@ -31,6 +33,11 @@ class _Node:
     child_corners: np.ndarray | None = None
     child_sizes: np.ndarray | None = None
 
+    def passing(self, point: np.ndarray, size: int, can_link: CanLink) -> np.ndarray:
+        """The numbers of the children that the bound cannot rule out for a set."""
+        bounds = np.minimum(self.child_corners, point).sum(axis=1)
+        return np.flatnonzero(can_link(bounds, size, self.child_sizes))
+
 
 def link_sets(
     sets: Sequence[np.ndarray], sizes: np.ndarray, labels: np.ndarray, can_link: CanLink
@@ -41,9 +48,7 @@ def link_sets(
     Subtrees that are connected to the probing set are skipped, so a group of near copies costs
     one verification per member rather than one per pair.
     """
-    n_groups = int(np.clip(np.mean([len(each) for each in sets]) / TOKENS_PER_GROUP, *GROUP_RANGE))
-    points = np.array([np.bincount(each % n_groups, minlength=n_groups) for each in sets], np.int32)
-    order = np.arange(len(sets))
+    points, order = _count_vectors(sets), np.arange(len(sets))
     root = _bulk_load(points, sizes, order, 0, len(order))
     linked = labels[order]
     for place, probe in enumerate(order):
@@ -55,6 +60,31 @@ def link_sets(
     return linked[np.argsort(order)]
 
 
+def linking_pairs(
+    sets: Sequence[np.ndarray], sizes: np.ndarray, wanted: np.ndarray, can_link: CanLink
+) -> np.ndarray:
+    """Which of the ``wanted`` pairs link, as a square matrix like it. No link is skipped."""
+    points, order = _count_vectors(sets), np.arange(len(sets))
+    root = _bulk_load(points, sizes, order, 0, len(order))
+    lengths = np.array([len(each) for each in sets])
+    offsets = offsets_of(lengths)
+    tokens, codes = np.unique_inverse(np.concatenate(sets))
+    links, last_probe = np.zeros_like(wanted), np.full(len(tokens), -1, np.int32)
+    for probe in np.flatnonzero(wanted.any(axis=1)):
+        others = order[_within_bound(root, points[probe], sizes[probe], can_link)]
+        others = others[wanted[probe, others]]
+        last_probe[codes[offsets[probe] : offsets[probe + 1]]] = probe
+        is_shared = last_probe[codes[ranges(offsets[others], lengths[others])]] == probe
+        overlaps = np.diff(offsets_of(is_shared)[offsets_of(lengths[others])])
+        links[probe, others] = can_link(overlaps, sizes[probe], sizes[others])
+    return links
+
+
+def _count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
+    n_groups = int(np.clip(np.mean([len(each) for each in sets]) / TOKENS_PER_GROUP, *GROUP_RANGE))
+    return np.array([np.bincount(each % n_groups, minlength=n_groups) for each in sets], np.int32)
+
+
 def _bulk_load(
     points: np.ndarray, sizes: np.ndarray, order: np.ndarray, start: int, end: int
 ) -> _Node:
@@ -89,6 +119,15 @@ def _survivors(
         if not node.children:
             yield node.start
             continue
-        bounds = np.minimum(node.child_corners, point).sum(axis=1)
-        passing = np.flatnonzero(can_link(bounds, size, node.child_sizes))
+        passing = node.passing(point, size, can_link)
         stack.extend(node.children[i] for i in passing if node.children[i].start < place)
+
+
+def _within_bound(node: _Node, point: np.ndarray, size: int, can_link: CanLink) -> np.ndarray:
+    """All the places under a node that the bound cannot rule out."""
+    if not node.children:
+        return np.array([node.start])
+    passing = node.passing(point, size, can_link)
+    if len(node.children) == node.end - node.start or not len(passing):
+        return node.start + passing
+    return np.concatenate([_within_bound(node.children[i], point, size, can_link) for i in passing])

@@ -2,7 +2,8 @@
 
 Documents are dealt to blocks (``shingle_blocks``), and each block is joined through an R-tree of
 count vectors (``count_tree``). A block too large for one task is cut into shards. No step emits all
-pairs of a group: tasks return a spanning forest of the links they find.
+pairs of a group: tasks return a spanning forest of the links they find. For the number of all of a
+document's links, see ``link_counts``.
 """
 
 import functools

@@ -7,6 +7,7 @@ from halfstar.functions.sql import named
 from halfstar.llm.embedding_duplicates import embedding_duplicates
 from halfstar.llm.identifiers import KINDS
 from halfstar.llm.jaccard import jaccard_groups
+from halfstar.llm.link_counts import count_links
 from halfstar.llm.mixing import Mix, mix_sources, rotating_weights
 from halfstar.llm.packing import pack
 from halfstar.llm.sanitising import sanitise
@@ -43,6 +44,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other documents are exact or near copies of each document itself."""
+    return count_links(read_corpus_table(spark, data_dir, "documents"))
+
+
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's group of near copies: the same label and a cosine of at least 0.98."""
     return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)

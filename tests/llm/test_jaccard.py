@@ -9,22 +9,26 @@ import pytest
 from halfstar.llm.components import connected_components
 from halfstar.llm.count_tree import link_sets
 from halfstar.llm.jaccard import drop_near_duplicates, jaccard_groups
+from halfstar.llm.link_counts import count_links
 from halfstar.llm.shingle_blocks import Similarity
 from tests.llm.support import DOCS, components_of, edited, in_order, prose, with_clashing, words_of
 from tests.support import frame_of, rows_of
 
 
+def shingles_of(text):
+    w = [word.encode().lower() for word in words_of(text)]
+    return {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1)) if w}
+
+
+def similar(x, y, percent):
+    return (n := len(x & y)) > 0 and 100 * n >= percent * (len(x) + len(y) - n)
+
+
 def brute_force(rows, percent=75):
-    sets = []
-    for doc_id, text in rows:
-        w = [word.encode().lower() for word in words_of(text)]
-        sets.append((doc_id, {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1)) if w}))
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in rows]
     known = [(doc_id, shingles) for doc_id, shingles in sets if doc_id is not None]
-    links = [
-        (a, b)
-        for (a, x), (b, y) in itertools.combinations(known, 2)
-        if (n := len(x & y)) and 100 * n >= percent * (len(x) + len(y) - n)
-    ]
+    pairs = itertools.combinations(known, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if similar(x, y, percent)]
     components = components_of((doc_id for doc_id, _ in known), links)
     return in_order((doc_id, len(shingles), components.get(doc_id)) for doc_id, shingles in sets)
 
@@ -59,6 +63,18 @@ def test_divided_blocks_lose_no_link(spark, corpus, as_if_huge, percent, max_com
     assert rows_of(groups) == brute_force(corpus, percent)
 
 
+@pytest.mark.parametrize(
+    ("plan", "percent", "shard_weight"), [("spark", 75, 1_000_000), ("as_if_huge", 60, 12_000)]
+)
+def test_every_link_is_counted_once(spark, corpus, request, plan, percent, shard_weight):
+    request.getfixturevalue(plan)
+    docs = with_clashing(frame_of(spark, corpus, DOCS), "text_key", "n_links", "copies")
+    counted = count_links(docs, Similarity(percent=percent), shard_weight=shard_weight)
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in corpus]
+    expected = [(i, sum(x is not y and similar(x, y, percent) for _, y in sets)) for i, x in sets]
+    assert rows_of(counted) == in_order(expected)
+
+
 def test_one_row_of_each_group_stays(spark, corpus):
     docs = with_clashing(frame_of(spark, corpus, DOCS), "row", "is_copy")
     kept = drop_near_duplicates(docs)
@@ -70,6 +86,7 @@ def test_one_row_of_each_group_stays(spark, corpus):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     assert rows_of(jaccard_groups(frame_of(spark, rows, DOCS))) == brute_force(rows)
+    assert rows_of(count_links(frame_of(spark, rows, DOCS))) == [(i, 0) for i, _ in rows]
 
 
 def test_the_tree_verifies_neither_strangers_nor_every_pair_of_copies():
