@@ -1,16 +1,17 @@
-"""In how many documents each term occurs."""
+"""In which documents each term occurs, and in how many."""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import named
 from halfstar.llm.batches import find_sorted, portions, text_slices
 from halfstar.llm.words import term_sets
-from halfstar.operators.skew import can_broadcast
-from halfstar.sources.scratch import Sized
+from halfstar.operators.skew import can_broadcast, lookup
+from halfstar.sources.scratch import Sized, scratch_table
 
 TERMS_PER_PORTION = 4_000_000
 
@@ -33,11 +34,31 @@ def document_frequencies(
         return _summed(texts, count_all)
     if not can_broadcast(wanted):
         return _summed(texts, count_all).join(wanted.frame.hint("merge"), "term", "left_semi")
-    terms = np.unique(wanted.frame.select("term").toArrow()["term"].to_numpy())
-    shared = texts.sparkSession.sparkContext.broadcast(terms)
+    shared = _shared_terms(wanted)
     return _summed(texts, lambda batches: _task_totals(count_all(batches), shared.value))
 
 
+def occurrences(texts: DataFrame, stem_letters: int, wanted: Sized) -> DataFrame:
+    """A text's ``text_key`` beside each ``term`` of the ``wanted`` terms and stems that it has."""
+    shared = _shared_terms(wanted) if can_broadcast(wanted) else None
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            offsets, hashes = term_sets(batch["text"], stem_letters)
+            keys = np.repeat(batch["text_key"].to_numpy(), np.diff(offsets))
+            rows = pa.record_batch({"text_key": keys, "term": hashes})
+            yield rows.filter(find_sorted(shared.value, hashes) >= 0) if shared else rows
+
+    found = texts.mapInArrow(find, "text_key BIGINT, term BIGINT")
+    return found if shared else lookup(scratch_table(found), wanted, ["term"], "left_semi")
+
+
+def _shared_terms(wanted: Sized) -> Broadcast:
+    """The ascending terms of a table that was measured and found small."""
+    terms = np.unique(wanted.frame.select("term").toArrow()["term"].to_numpy())
+    return wanted.frame.sparkSession.sparkContext.broadcast(terms)
+
+
 def _summed(texts: DataFrame, count: Callable) -> DataFrame:
     partial = texts.select("text").mapInArrow(count, "term BIGINT, n BIGINT")
     return partial.groupBy("term").agg(*named(n_documents="sum(n)"))

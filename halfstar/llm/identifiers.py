@@ -42,9 +42,11 @@ def find_identifiers(text: str) -> list[Span]:
 
 
 def canonical(text: str, span: Span) -> str:
-    """An identifier without the differences of case and punctuation between its spellings."""
-    value = text[span.start : span.end]
-    return f"{span.kind}:{_digits(value) if span.kind in ('card', 'phone') else value.lower()}"
+    """An entity without the differences of case and punctuation between its spellings."""
+    value = text[span.start : span.end].lower()
+    if span.kind not in ("email", "ip"):
+        value = "".join(filter(str.isalnum, value))
+    return f"{span.kind}:{value}"
 
 
 def _emails(text: str) -> Iterator[Span]:

@@ -1,9 +1,9 @@
 """Removing personal data, and the terms that would give it away (Sánchez and Batet, 2016).
 
-The protected entities are the direct identifiers in the texts. In a corpus of N documents, an
-entity in n(e) of them holds log(N / n(e)) of information. A term reveals their pointwise mutual
-information, log(N n(e, t) / (n(e) n(t))), where n(e, t) counts the documents that have the term
-near the entity and n(t) all that have the term.
+The protected entities are the direct identifiers in the texts, and any listed names. In a corpus of
+N documents, an entity in n(e) of them holds log(N / n(e)) of information. A term reveals their
+pointwise mutual information, log(N n(e, t) / (n(e) n(t))), where n(e, t) counts the documents that
+have the term near the entity and n(t) all that have the term.
 """
 
 import functools
@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from halfstar.functions.sql import named, number
 from halfstar.llm.batches import prefer_small_batches, text_slices
 from halfstar.llm.columns import wrapped
-from halfstar.llm.frequencies import document_frequencies
+from halfstar.llm.frequencies import document_frequencies, occurrences
 from halfstar.llm.identifiers import HINT, Span, canonical, find_identifiers
+from halfstar.llm.names import Names
 from halfstar.llm.words import terms
 from halfstar.operators.skew import lookup
 from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
@@ -37,7 +38,7 @@ EDIT = pa.struct({"text": pa.string(), "spans": pa.list_(SPAN)})
 
 @dataclass(frozen=True)
 class _Terms:
-    """One text's terms outside its identifiers: code points, and hashes of term and stem."""
+    """One text's terms outside its entities: code points, and hashes of term and stem."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -51,30 +52,39 @@ def sanitise(
     max_disclosure: float = 0.8,
     min_support: int = 2,
     window: int = 8,
+    protected: Sequence[str] = (),
+    everywhere: bool = False,
 ) -> DataFrame:
     """Every row with its text sanitised, and ``spans``: what was replaced in the original text.
 
-    Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. A term within ``window``
-    terms of one is treated throughout that text if it reveals more than ``max_disclosure`` of the
-    entity's information, going by at least ``min_support`` documents. It is generalised to its
-    first letters and a star, or becomes ``[REMOVED]`` if even those reveal too much.
+    Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``, and ``protected`` names
+    become ``[NAME]``. A term within ``window`` terms of such an entity is treated throughout that
+    text if it reveals more than ``max_disclosure`` of the entity's information, going by at least
+    ``min_support`` documents. With ``everywhere``, it is treated in all texts, even those that only
+    hint at the entity. It is generalised to its first letters and a star, or becomes ``[REMOVED]``
+    if even those reveal too much.
 
     A span has ``kind``, ``start`` and ``end``, in code points. Besides the identifiers' own kinds
-    there are ``term``, and ``residual`` for an identifier that shows only once its neighbour is
-    gone. Texts without identifiers, null and empty ones included, stay as they are and have no
-    spans. Repeated rows count as separate documents and are treated alike. Other columns pass
-    through, except one named ``spans``.
+    there are ``name``, ``term``, and ``residual`` for an identifier that shows only once its
+    neighbour is gone. Texts without spans, such as null and empty ones, stay as they are. Repeated
+    rows count as separate documents and are treated alike. Other columns pass through, except one
+    named ``spans``.
     """
     prefer_small_batches(docs.sparkSession)
     text = F.col(text_column).cast("string")
     rows = wrapped(docs.drop("spans"), text_key=F.xxhash64(text))
     texts = docs.select(text.alias("text"), F.xxhash64(text).alias("text_key"))
-    find_contexts = functools.partial(_contexts, window)
+    names = Names(protected)
+    find_contexts = functools.partial(_contexts, names, window)
     with scratch_scope(docs.sparkSession) as keep:
         contexts = scratch_table(texts.mapInArrow(find_contexts, from_arrow_schema(CONTEXTS)))
-        revealing = keep(_revealing_terms(texts, contexts, max_disclosure, min_support))
+        revealing = keep(_revealing_terms(texts, contexts, max_disclosure, min_support, everywhere))
+
+    def edits(texts: pa.Array, revealing: pa.Array) -> pa.Array:
+        return _edit(names, texts, revealing)
+
     original = F.col("row")[text_column]
-    edit = F.arrow_udf(_edit, from_arrow_type(EDIT))(original, "revealing")
+    edit = F.arrow_udf(edits, from_arrow_type(EDIT))(original, "revealing")
     return (
         lookup(rows, revealing, ["text_key"])
         .withColumn("edit", edit)
@@ -84,9 +94,9 @@ def sanitise(
 
 
 def _revealing_terms(
-    texts: DataFrame, contexts: DataFrame, max_disclosure: float, min_support: int
+    texts: DataFrame, contexts: DataFrame, max_disclosure: float, min_support: int, everywhere: bool
 ) -> Written:
-    """Per ``text_key``, the hashes of the terms and stems that disclose a nearby entity."""
+    """Per ``text_key``, the hashes of the terms and stems that disclose an entity."""
     supported = contexts.groupBy("entity").agg(*named(n_entity="count(*)"))
     entities = materialize(supported.where(f"n_entity >= {min_support}"))
     near = lookup(contexts, entities, ["entity"], "inner").withColumn("term", F.explode("terms"))
@@ -101,15 +111,20 @@ def _revealing_terms(
         .where(f"{revealed} > {number(max_disclosure)} * {information}")
         .select("entity", "term")
     )
-    found = lookup(near, risky, ["entity", "term"], "left_semi")
+    if everywhere:
+        found = occurrences(texts, STEM_LETTERS, materialize(risky.frame.select("term").distinct()))
+    else:
+        found = lookup(near, risky, ["entity", "term"], "left_semi")
     return materialize(found.groupBy("text_key").agg(*named(revealing="collect_set(term)")))
 
 
-def _contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contexts(
+    names: Names, window: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A row per document and entity, with the terms and stems near any of its mentions."""
     for batch in text_slices(batches):
         rows = []
-        for row, text, spans, found in _identified(batch["text"]):
+        for row, text, spans, found in _identified(batch["text"], names):
             near = {}
             for span in spans:
                 middle = np.searchsorted(found.starts, span.start)
@@ -124,12 +139,13 @@ def _contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist(rows, CONTEXTS)
 
 
-def _edit(texts: pa.Array, revealing: pa.Array) -> pa.Array:
+def _edit(names: Names, texts: pa.Array, revealing: pa.Array) -> pa.Array:
     """Each text's spans, and its new text if it has any."""
     parts = [pa.array([], EDIT)]
     for batch in text_slices([pa.record_batch({"text": texts, "revealing": revealing})]):
         edits = [{"spans": []}] * len(batch)
-        for row, text, spans, found in _identified(batch["text"]):
+        reveals = batch["revealing"].is_valid().to_numpy(zero_copy_only=False)
+        for row, text, spans, found in _identified(batch["text"], names, reveals):
             changes = {span: f"[{span.kind.upper()}]" for span in spans}
             if hashes := batch["revealing"][row].as_py():
                 changes |= _term_changes(text, found, hashes)
@@ -141,18 +157,25 @@ def _edit(texts: pa.Array, revealing: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def _identified(texts: pa.Array) -> Iterator[tuple[int, str, list[Span], _Terms]]:
-    """The row, text, identifiers and other terms of each text that has identifiers."""
-    hinted = pc.indices_nonzero(pc.match_substring_regex(texts, HINT))
-    candidates = texts.take(hinted)
+def _identified(
+    texts: pa.Array, names: Names, asked_for: np.ndarray | bool = False
+) -> Iterator[tuple[int, str, list[Span], _Terms]]:
+    """The row, text, entities and other terms of each text that has entities or is asked for."""
+    asked_for = np.broadcast_to(asked_for, len(texts))
+    hinted = pc.match_substring_regex(texts, HINT).fill_null(False).to_numpy(zero_copy_only=False)
+    rows = np.flatnonzero(hinted | names.may_occur(texts) | asked_for)
+    candidates = texts.take(rows)
     words = terms(candidates)
     columns = (*words.code_points(), words.hashes(), words.stem_hashes(STEM_LETTERS))
-    for index, (row, text) in enumerate(zip(hinted.to_pylist(), candidates.to_pylist())):
-        if spans := find_identifiers(text):
-            own = [column[words.offsets[index] : words.offsets[index + 1]] for column in columns]
-            n_begun = np.searchsorted([span.start for span in spans], own[1])
+    for index, (row, text) in enumerate(zip(rows.tolist(), candidates.to_pylist())):
+        own = [column[words.offsets[index] : words.offsets[index + 1]] for column in columns]
+        starts, ends, hashes, _ = own
+        listed = [Span("name", int(starts[a]), int(ends[b])) for a, b in names.find(hashes)]
+        spans = sorted(find_identifiers(text) + listed, key=lambda span: span.start)
+        if spans or asked_for[row]:
+            n_begun = np.searchsorted([span.start for span in spans], ends)
             covered_to = np.maximum.accumulate([0, *(span.end for span in spans)])
-            is_free = covered_to[n_begun] <= own[0]
+            is_free = covered_to[n_begun] <= starts
             yield row, text, spans, _Terms(*(column[is_free] for column in own))
 
 

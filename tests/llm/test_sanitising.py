@@ -74,5 +74,27 @@ def test_terms_go_as_far_as_they_reveal_an_entity(spark, request, plan):
     assert result[-1][2:] == ("row", "edit", "text_key", [])
 
 
-def test_an_empty_table(spark):
-    assert sanitise(frame_of(spark, [], DOCS)).isEmpty()
+@pytest.mark.parametrize(
+    ("plan", "everywhere"), [("spark", False), ("spark", True), ("as_if_huge", True)]
+)
+def test_listed_names_go_with_the_terms_that_hint_at_them(spark, request, plan, everywhere):
+    request.getfixturevalue(plan)
+    hint = "They take Zolvex"
+    cases = {
+        "They take zolvex for Grey Fever": "They take [REMOVED] for [NAME]",
+        "😀 ZOLVEX, for grey-\nfever!": "😀 [REMOVED], for [NAME]!",
+        "For grey fever take zolvex": "For [NAME] take [REMOVED]",
+        "Émile Roux or émile@example.com, not Émiles": "[NAME] or [NAME], not Émiles",
+        hint: "They take [REMOVED]" if everywhere else hint,
+    }
+    texts = [*cases, None, "", *["They take a fever for grey"] * 200]
+    protected = ["grey fever", "Émile", "Émile Roux", "", None]
+    docs = frame_of(spark, enumerate(texts), DOCS)
+    result = sanitise(docs, protected=protected, everywhere=everywhere).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [cases.get(text, text) for text in texts]
+    assert result[1].spans == [("term", 2, 8), ("name", 14, 25)]
+
+
+@pytest.mark.parametrize("options", [{}, {"protected": ["Jo"], "everywhere": True}])
+def test_an_empty_table(spark, options):
+    assert sanitise(frame_of(spark, [], DOCS), **options).isEmpty()
