@@ -103,9 +103,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Train on the toxic documents outside the held-out third; clean labels only set the prior."""
+    """Train on the toxic documents outside the held-out third.
+
+    Clean labels only set the prior. Without any, the labels say nothing of it and it is estimated.
+    """
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
-    prior = labels.selectExpr("(count_if(toxic = 1) + 0.5D) / (count(toxic) + 1)").first()[0]
+    share = "(count_if(toxic = 1) + 0.5D) / (count(toxic) + 1)"
+    prior = labels.selectExpr(f"if(any(toxic = 0), {share}, NULL)").first()[0]
     docs = read_corpus_table(spark, data_dir, "documents")
     return train_toxicity(docs, labels.where("toxic = 1"), prior)
 

@@ -15,13 +15,15 @@ from halfstar.llm.frequencies import document_frequencies
 from halfstar.llm.positive_unlabelled import Examples, fit_weights
 from halfstar.llm.words import term_sets
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import Written, materialize, scratch_scope
+from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
 STEM_LETTERS = 4
 # A feature needs this G statistic for being commoner in toxic documents than in the corpus,
 MIN_EVIDENCE = 8.0
 # and by Bayes' rule at least this share of the documents that have it must be toxic.
 MIN_PRECISION = 0.4
+# The term that gives the prior is chosen with its count lowered by so many standard errors.
+CAUTION = 3
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
-    prior: float,
+    prior: float | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     max_positives: int = 20_000,
@@ -54,15 +56,16 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ids are ``confirmed`` as toxic, against all of ``docs``.
 
-    ``prior`` is the share of toxic documents in ``docs``. The features are the presence of terms
-    and stems, chosen by their document frequencies in the whole corpus. The weights are then fitted
-    in NumPy on hash samples of at most ``max_positives`` and ``max_unlabelled`` documents.
+    ``prior`` is the share of toxic documents in ``docs``. If it is not given it is estimated, which
+    needs confirmed documents that are typical of all toxic ones. The features are the presence of
+    terms and stems, chosen by their document frequencies in the whole corpus. The weights are then
+    fitted in NumPy on hash samples of at most ``max_positives`` and ``max_unlabelled`` documents.
 
     A confirmed id counts once however often it is listed, and ids that are null or not in ``docs``
     are ignored. Equal texts make one positive example, and a null text is empty. Without any
     positive example, every text gets the prior as its score.
     """
-    if not 0 < prior < 1:
+    if prior is not None and not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
     texts = id_and_text(docs, id_column, text_column)
     listed = confirmed.select(F.col(id_column).cast("long").alias("doc_id")).distinct()
@@ -70,10 +73,14 @@ def train_toxicity(
         ids = materialize(listed)
         toxic = lookup(texts, ids, ["doc_id"], "left_semi")
         positives = materialize(_thinned(toxic, max_positives, ids.rows).select("text").distinct())
+        n_documents = texts.count()
+        confirmed_share = (positives.rows + 0.5) / (n_documents + 1)
         if not positives.rows:
+            prior = prior or confirmed_share
             return ToxicityModel(np.empty(0, np.int64), np.log([prior / (1 - prior)]))
-        n_documents = texts.count()
-        vocabulary = _telling_terms(positives, texts, n_documents, prior, max_features)
+        shares = _term_shares(positives, texts, n_documents)
+        prior = prior or max(_estimated_prior(shares, positives.rows), confirmed_share)
+        vocabulary = _telling_terms(shares, positives.rows, prior, max_features)
         confirmed_examples = _collect_examples(positives.frame, vocabulary, max_positives)
     sample = _thinned(texts, max_unlabelled, n_documents)
     unlabelled_examples = _collect_examples(sample, vocabulary, max_unlabelled)
@@ -81,21 +88,37 @@ def train_toxicity(
     return ToxicityModel(vocabulary, weights)
 
 
-def _telling_terms(
-    positives: Written, texts: DataFrame, n_documents: int, prior: float, limit: int
-) -> np.ndarray:
-    """The terms and stems with the most evidence of marking toxic documents."""
+def _term_shares(positives: Written, texts: DataFrame, n_documents: int) -> DataFrame:
+    """Each ``term`` that toxic documents favour, with its shares ``in_toxic`` and ``in_all``."""
     candidates = materialize(
         document_frequencies(positives.frame, STEM_LETTERS)
         .where("n_documents > 1")
         .selectExpr("term", f"n_documents / {positives.rows} AS in_toxic")
     )
-    evidence = f"2 * {positives.rows} * (in_toxic * ln(in_toxic / in_all) - in_toxic + in_all)"
-    chosen = (
+    return scratch_table(
         document_frequencies(texts, STEM_LETTERS, candidates)
         .selectExpr("term", f"n_documents / {n_documents} AS in_all")
         .join(candidates.frame, "term")
-        .where(f"in_toxic > in_all AND {number(prior)} * in_toxic >= {MIN_PRECISION} * in_all")
+        .where("in_toxic > in_all")
+    )
+
+
+def _estimated_prior(shares: DataFrame, n_positives: int) -> float:
+    """The share of toxic documents going by the term most surely theirs alone, or 0 if none is.
+
+    For every term, ``in_all / in_toxic`` is at least the prior, and it equals the prior if no clean
+    document has the term (Blanchard, Lee and Scott, 2010).
+    """
+    surely = f"(in_toxic - {CAUTION} * sqrt(in_toxic / {n_positives}))"
+    ratio = f"min_by(in_all / in_toxic, struct(in_all / {surely}, term))"
+    return shares.where(f"{surely} > in_all").selectExpr(f"coalesce({ratio}, 0)").first()[0]
+
+
+def _telling_terms(shares: DataFrame, n_positives: int, prior: float, limit: int) -> np.ndarray:
+    """The terms and stems with the most evidence of marking toxic documents."""
+    evidence = f"2 * {n_positives} * (in_toxic * ln(in_toxic / in_all) - in_toxic + in_all)"
+    chosen = (
+        shares.where(f"{number(prior)} * in_toxic >= {MIN_PRECISION} * in_all")
         .selectExpr("term", f"{evidence} AS evidence")
         .where(f"evidence >= {MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "term")

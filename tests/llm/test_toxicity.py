@@ -20,12 +20,15 @@ def document(number):
     return f"{prose(number, 60, 500)} {', '.join(insults)}! {prose(-number, 20, 500)}"
 
 
-@pytest.mark.parametrize("bounds", [{}, {"max_positives": 40, "max_unlabelled": 600}])
-def test_unconfirmed_toxic_documents_are_found(spark, bounds):
+@pytest.mark.parametrize(
+    ("prior", "bounds"),
+    [(1 / 8, {}), (1 / 8, {"max_positives": 40, "max_unlabelled": 600}), (None, {})],
+)
+def test_unconfirmed_toxic_documents_are_found(spark, prior, bounds):
     rows = [(i, document(i)) for i in [0, *range(1_200)]] + [(None, "x"), (1, None)]
     docs = with_clashing(frame_of(spark, rows, DOCS), "draw")
     confirmed = frame_of(spark, [(i,) for i in [*range(0, 480, 8), 0, None, -1]], "doc_id LONG")
-    model = train_toxicity(docs, confirmed, prior=1 / 8, **bounds)
+    model = train_toxicity(docs, confirmed, prior, **bounds)
     long = prose("long", 100_000, 500)
     unseen = [(i % 8 == 0, document(i)) for i in range(2_000, 2_400)]
     unseen += [(False, None), (False, ""), (False, long), (True, f"{long} “GROBNIKS” Blörp zindle")]
