@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import jobs
 from halfstar.llm.jaccard import drop_near_duplicates
 from halfstar.llm.sanitising import sanitise
-from halfstar.sources.scratch import scratch_table
+from halfstar.sources.scratch import materialize, release, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, each on the stored result of the one before."""
-    docs = jobs.read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the documents, each on the stored result of the one before.
+
+    A stage's tables go once the next result is stored, so at most two copies of the corpus exist.
+    """
+    docs, earlier = jobs.read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as keep:
+            stored = keep(materialize(stage(spark, docs, sf_dir)))
+        release(*earlier)
+        docs, earlier = stored.frame, [stored]
     return docs
