@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -48,6 +49,16 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     assert flagged[0] < 0.03 and flagged[1] > 0.6
 
 
+def test_a_corpus_with_only_toxic_labels_keeps_its_clean_documents(spark, medium_dir, tmp_path):
+    labels = jobs.read_corpus_table(spark, medium_dir, "labels")
+    docs = jobs.read_corpus_table(spark, medium_dir, "documents")
+    labels.where("toxic = 1").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    scored = jobs.toxicity_scores(spark, str(tmp_path)).join(labels, "doc_id").toPandas()
+    flagged = scored[scored.held_out].groupby("toxic").predicted.mean()
+    assert flagged[0] < 0.03 and flagged[1] > 0.6
+
+
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir):
     given = jobs.read_corpus_table(spark, small_dir, "documents")
     # Rows made up for the test.
@@ -78,8 +89,11 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir):
     assert_gapless(packed, 2048)
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
+def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_result(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         empty = jobs.read_corpus_table(spark, small_dir, name).limit(0)
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("halfstar-*/*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(set(scratch.glob("halfstar-*/*")) - before) == 1
