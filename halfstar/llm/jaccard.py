@@ -65,6 +65,13 @@ def drop_near_duplicates(
     Of several rows with that id, one with the smallest text stays. Rows without an id all stay.
     """
     groups = jaccard_groups(docs, similarity, id_column, text_column)
+    return first_of_groups(docs, groups, id_column, text_column)
+
+
+def first_of_groups(
+    docs: DataFrame, groups: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Like :func:`drop_near_duplicates`, for documents whose :func:`jaccard_groups` are known."""
     affected = materialize(
         groups.where("doc_id IS NOT NULL")
         .groupBy("doc_id")

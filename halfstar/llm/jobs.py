@@ -108,10 +108,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     Clean labels only set the prior. Without any, the labels say nothing of it and it is estimated.
     """
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
-    share = "(count_if(toxic = 1) + 0.5D) / (count(toxic) + 1)"
-    prior = labels.selectExpr(f"if(any(toxic = 0), {share}, NULL)").first()[0]
     docs = read_corpus_table(spark, data_dir, "documents")
-    return train_toxicity(docs, labels.where("toxic = 1"), prior)
+    return train_toxicity(docs, labels.where("toxic = 1"), cleared=labels.where("toxic = 0"))
 
 
 def balanced_mix(docs: DataFrame) -> Mix:

@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import number
+from halfstar.functions.sql import named, number
 from halfstar.llm.batches import find_sorted, flat_lists, list_array, text_slices
 from halfstar.llm.columns import id_and_text
 from halfstar.llm.frequencies import document_frequencies
+from halfstar.llm.jaccard import first_of_groups, jaccard_groups
 from halfstar.llm.positive_unlabelled import Examples, fit_weights
 from halfstar.llm.words import term_sets
 from halfstar.operators.skew import lookup
@@ -53,41 +54,61 @@ def train_toxicity(
     max_positives: int = 20_000,
     max_unlabelled: int = 200_000,
     max_features: int = 4_096,
+    cleared: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the documents whose ids are ``confirmed`` as toxic, against all of ``docs``.
 
-    ``prior`` is the share of toxic documents in ``docs``. If it is not given it is estimated, which
-    needs confirmed documents that are typical of all toxic ones. The features are the presence of
-    terms and stems, chosen by their document frequencies in the whole corpus. The weights are then
-    fitted in NumPy on hash samples of at most ``max_positives`` and ``max_unlabelled`` documents.
+    A group of exact and near copies is one document in every count and sample, and in the prior.
+    Otherwise a much copied toxic text would make its own insults look like ordinary words.
 
-    A confirmed id counts once however often it is listed, and ids that are null or not in ``docs``
-    are ignored. Equal texts make one positive example, and a null text is empty. Without any
-    positive example, every text gets the prior as its score.
+    ``prior`` is the share of toxic documents in ``docs``. If it is not given, it is their share
+    among the confirmed ones and those ``cleared`` as clean. Without cleared ones it is estimated,
+    which needs confirmed documents that are typical of all toxic ones. The features are the
+    presence of terms and stems, chosen by their document frequencies in the whole corpus. The
+    weights are then fitted in NumPy on hash samples of at most ``max_positives`` and
+    ``max_unlabelled`` documents.
+
+    A listed id counts once however often it is listed, and ids that are null or not in ``docs``
+    are ignored. A null text is empty. Without any positive example, every text gets the prior as
+    its score.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
-    texts = id_and_text(docs, id_column, text_column)
-    listed = confirmed.select(F.col(id_column).cast("long").alias("doc_id")).distinct()
+    # Rows need an id to be grouped with their copies.
+    any_id = F.coalesce("doc_id", F.xxhash64("text"))
+    texts = id_and_text(docs, id_column, text_column).withColumn("doc_id", any_id)
     with scratch_scope(docs.sparkSession):
-        ids = materialize(listed)
+        groups = jaccard_groups(texts)
+        originals = first_of_groups(texts, groups)
+        n_documents = groups.select("component_id").distinct().count()
+        ids = _one_id_per_group(groups, confirmed.select(id_column))
+        if prior is None and cleared is not None:
+            labelled = confirmed.select(id_column).union(cleared.select(id_column))
+            n_labelled = _one_id_per_group(groups, labelled).rows
+            prior = (ids.rows + 0.5) / (n_labelled + 1) if n_labelled > ids.rows else None
         toxic = lookup(texts, ids, ["doc_id"], "left_semi")
         positives = materialize(_thinned(toxic, max_positives, ids.rows).select("text").distinct())
-        n_documents = texts.count()
-        confirmed_share = (positives.rows + 0.5) / (n_documents + 1)
+        confirmed_share = (positives.rows + 0.5) / (max(n_documents, positives.rows) + 1)
         if not positives.rows:
             prior = prior or confirmed_share
             return ToxicityModel(np.empty(0, np.int64), np.log([prior / (1 - prior)]))
-        shares = _term_shares(positives, texts, n_documents)
+        shares = _term_shares(positives, originals, n_documents)
         prior = prior or max(_estimated_prior(shares, positives.rows), confirmed_share)
         vocabulary = _telling_terms(shares, positives.rows, prior, max_features)
         confirmed_examples = _collect_examples(positives.frame, vocabulary, max_positives)
-    sample = _thinned(texts, max_unlabelled, n_documents)
-    unlabelled_examples = _collect_examples(sample, vocabulary, max_unlabelled)
+        sample = _thinned(originals, max_unlabelled, n_documents)
+        unlabelled_examples = _collect_examples(sample, vocabulary, max_unlabelled)
     weights = fit_weights(confirmed_examples, unlabelled_examples, len(vocabulary), prior)
     return ToxicityModel(vocabulary, weights)
 
 
+def _one_id_per_group(groups: DataFrame, ids: DataFrame) -> Written:
+    """For each group of copies that has any of the ``ids``, the smallest of them as ``doc_id``."""
+    listed = materialize(ids.toDF("doc_id").select(F.col("doc_id").cast("long")).distinct())
+    members = lookup(groups, listed, ["doc_id"], "left_semi").groupBy("component_id")
+    return materialize(members.agg(*named(doc_id="min(doc_id)")).select("doc_id"))
+
+
 def _term_shares(positives: Written, texts: DataFrame, n_documents: int) -> DataFrame:
     """Each ``term`` that toxic documents favour, with its shares ``in_toxic`` and ``in_all``."""
     candidates = materialize(

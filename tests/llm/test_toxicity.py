@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import jobs
 from halfstar.llm.positive_unlabelled import Examples, fit_weights
 from halfstar.llm.toxicity import train_toxicity
 from tests.llm.support import DOCS, prose, with_clashing
@@ -37,6 +38,20 @@ def test_unconfirmed_toxic_documents_are_found(spark, prior, bounds):
     assert all(0 <= score <= 1 and toxic == (score >= 0.7) for toxic, score in scored.collect())
 
 
+@pytest.mark.parametrize("copies_labelled", [False, True])
+def test_a_toxic_text_whose_copies_fill_a_third_of_the_rows(spark, tmp_path, copies_labelled):
+    copies = [document(0)] * 300 + [f"{document(0)} {prose(i, 2)}" for i in range(300)]
+    texts = [*map(document, range(1_200)), *copies]
+    toxic = [int(i % 8 == 0 or i >= 1_200) for i in range(len(texts))]
+    labelled = [*range(720), *(range(1_200, 1_800) if copies_labelled else [])]
+    labels = frame_of(spark, [(i, toxic[i]) for i in labelled], "doc_id LONG, toxic INT")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    frame_of(spark, enumerate(texts), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    scored = jobs.toxicity_scores(spark, str(tmp_path)).collect()
+    flagged = [toxic[row.doc_id] for row in scored if row.predicted]
+    assert (flagged.count(1), flagged.count(0)) == (750, 0)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a b"), (2, "a c")]])
 def test_too_few_examples_condemn_nothing(spark, rows):
     docs = frame_of(spark, rows, DOCS)
