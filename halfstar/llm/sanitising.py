@@ -3,7 +3,10 @@
 The protected entities are the direct identifiers in the texts, and any listed names. In a corpus of
 N documents, an entity in n(e) of them holds log(N / n(e)) of information. A term reveals their
 pointwise mutual information, log(N n(e, t) / (n(e) n(t))), where n(e, t) counts the documents that
-have the term near the entity and n(t) all that have the term.
+have both, however far apart, and n(t) all that have the term.
+
+Equal texts are one document. So are near copies that hold the same entities, with the terms of all
+of them. Otherwise every word of a much copied text would seem to go with its entities.
 """
 
 import functools
@@ -23,6 +26,7 @@ from halfstar.llm.batches import prefer_small_batches, text_slices
 from halfstar.llm.columns import wrapped
 from halfstar.llm.frequencies import document_frequencies, occurrences
 from halfstar.llm.identifiers import HINT, Span, canonical, find_identifiers
+from halfstar.llm.jaccard import jaccard_groups
 from halfstar.llm.names import Names
 from halfstar.llm.words import terms
 from halfstar.operators.skew import lookup
@@ -31,7 +35,10 @@ from halfstar.sources.scratch import Written, materialize, scratch_scope, scratc
 STEM_LETTERS = 3
 REMOVED = "[REMOVED]"
 
-CONTEXTS = pa.schema({"text_key": pa.int64(), "entity": pa.int64(), "terms": pa.list_(pa.int64())})
+HASHES = pa.list_(pa.int64())
+HOLDERS = pa.schema(
+    {"text_key": pa.int64(), "text": pa.string(), "entities": HASHES, "terms": HASHES}
+)
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 EDIT = pa.struct({"text": pa.string(), "spans": pa.list_(SPAN)})
 
@@ -51,14 +58,13 @@ def sanitise(
     text_column: str = "text",
     max_disclosure: float = 0.8,
     min_support: int = 2,
-    window: int = 8,
     protected: Sequence[str] = (),
     everywhere: bool = False,
 ) -> DataFrame:
     """Every row with its text sanitised, and ``spans``: what was replaced in the original text.
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``, and ``protected`` names
-    become ``[NAME]``. A term within ``window`` terms of such an entity is treated throughout that
+    become ``[NAME]``. A term anywhere in a text with such an entity is treated throughout that
     text if it reveals more than ``max_disclosure`` of the entity's information, going by at least
     ``min_support`` documents. With ``everywhere``, it is treated in all texts, even those that only
     hint at the entity. It is generalised to its first letters and a star, or becomes ``[REMOVED]``
@@ -67,18 +73,20 @@ def sanitise(
     A span has ``kind``, ``start`` and ``end``, in code points. Besides the identifiers' own kinds
     there are ``name``, ``term``, and ``residual`` for an identifier that shows only once its
     neighbour is gone. Texts without spans, such as null and empty ones, stay as they are. Repeated
-    rows count as separate documents and are treated alike. Other columns pass through, except one
-    named ``spans``.
+    rows count once and are treated alike. Other columns pass through, except one named ``spans``.
     """
     prefer_small_batches(docs.sparkSession)
     text = F.col(text_column).cast("string")
     rows = wrapped(docs.drop("spans"), text_key=F.xxhash64(text))
     texts = docs.select(text.alias("text"), F.xxhash64(text).alias("text_key"))
     names = Names(protected)
-    find_contexts = functools.partial(_contexts, names, window)
+    find_holders = functools.partial(_holders, names)
     with scratch_scope(docs.sparkSession) as keep:
-        contexts = scratch_table(texts.mapInArrow(find_contexts, from_arrow_schema(CONTEXTS)))
-        revealing = keep(_revealing_terms(texts, contexts, max_disclosure, min_support, everywhere))
+        distinct = _distinct(texts)
+        holders = _with_documents(distinct.mapInArrow(find_holders, from_arrow_schema(HOLDERS)))
+        revealing = keep(
+            _revealing_terms(distinct, holders, max_disclosure, min_support, everywhere)
+        )
 
     def edits(texts: pa.Array, revealing: pa.Array) -> pa.Array:
         return _edit(names, texts, revealing)
@@ -93,18 +101,37 @@ def sanitise(
     )
 
 
+def _distinct(texts: DataFrame) -> DataFrame:
+    """Each text once. Only those that have copies are shuffled."""
+    repeated = materialize(texts.groupBy("text_key").count().where("count > 1").select("text_key"))
+    copied = scratch_table(lookup(texts, repeated, ["text_key"], "left_semi").distinct())
+    return lookup(texts, repeated, ["text_key"], "left_anti").unionByName(copied)
+
+
+def _with_documents(holders: DataFrame) -> DataFrame:
+    """Add ``document``, which near copies share if they hold the same entities."""
+    holders = scratch_table(holders)
+    groups = jaccard_groups(holders, id_column="text_key").where("doc_id <> component_id")
+    copies = materialize(groups.selectExpr("doc_id AS text_key", "component_id"))
+    document = "xxhash64(coalesce(component_id, text_key), entities) AS document"
+    return lookup(holders, copies, ["text_key"]).selectExpr("* EXCEPT (component_id)", document)
+
+
 def _revealing_terms(
-    texts: DataFrame, contexts: DataFrame, max_disclosure: float, min_support: int, everywhere: bool
+    texts: DataFrame, holders: DataFrame, max_disclosure: float, min_support: int, everywhere: bool
 ) -> Written:
     """Per ``text_key``, the hashes of the terms and stems that disclose an entity."""
-    supported = contexts.groupBy("entity").agg(*named(n_entity="count(*)"))
-    entities = materialize(supported.where(f"n_entity >= {min_support}"))
-    near = lookup(contexts, entities, ["entity"], "inner").withColumn("term", F.explode("terms"))
-    counted = near.groupBy("entity", "n_entity", "term").agg(*named(n_both="count(*)"))
+    mentions = holders.selectExpr("text_key", "document", "terms", "explode(entities) AS entity")
+    together = lookup(mentions, _entities(mentions), ["entity"], "inner").selectExpr(
+        "* EXCEPT (terms)", "explode(terms) AS term"
+    )
+    counted = together.groupBy("entity", "n_entity", "term").agg(
+        *named(n_both="count(DISTINCT document)")
+    )
     pairs = scratch_table(counted.where(f"n_both >= {min_support}"))
     wanted = materialize(pairs.select("term").distinct())
-    frequencies = materialize(document_frequencies(texts, STEM_LETTERS, wanted))
-    information = f"ln({texts.count()} / n_entity)"
+    frequencies, n_documents = _frequencies(texts, holders, wanted)
+    information = f"ln({n_documents} / n_entity)"
     revealed = f"{information} + ln(n_both / n_documents)"
     risky = materialize(
         lookup(pairs, frequencies, ["term"], "inner")
@@ -114,29 +141,54 @@ def _revealing_terms(
     if everywhere:
         found = occurrences(texts, STEM_LETTERS, materialize(risky.frame.select("term").distinct()))
     else:
-        found = lookup(near, risky, ["entity", "term"], "left_semi")
+        found = lookup(together, risky, ["entity", "term"], "left_semi")
     return materialize(found.groupBy("text_key").agg(*named(revealing="collect_set(term)")))
 
 
-def _contexts(
-    names: Names, window: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row per document and entity, with the terms and stems near any of its mentions."""
+def _entities(mentions: DataFrame) -> Written:
+    """Each ``entity`` and its number of documents, ``n_entity``.
+
+    The same terms reveal all entities that occur in the same texts, so one stands for them all. A
+    long list of addresses then costs its terms once, not once per address.
+    """
+    in_texts = "struct(bit_xor(xxhash64(1, text_key)), bit_xor(xxhash64(2, text_key)))"
+    return materialize(
+        mentions.groupBy("entity")
+        .agg(*named(n_entity="count(DISTINCT document)", in_texts=in_texts))
+        .groupBy("in_texts", "n_entity")
+        .agg(*named(entity="min(entity)"))
+        .drop("in_texts")
+    )
+
+
+def _frequencies(texts: DataFrame, holders: DataFrame, wanted: Written) -> tuple[Written, int]:
+    """Each wanted ``term`` with its ``n_documents``, and the number of all documents."""
+    others = lookup(texts, materialize(holders.select("text_key")), ["text_key"], "left_anti")
+    held = occurrences(holders.selectExpr("document AS text_key", "text"), STEM_LETTERS, wanted)
+    counts = document_frequencies(others, STEM_LETTERS, wanted).unionByName(
+        held.distinct().selectExpr("term", "1L AS n_documents")
+    )
+    frequencies = materialize(counts.groupBy("term").agg(*named(n_documents="sum(n_documents)")))
+    return frequencies, others.count() + holders.select("document").distinct().count()
+
+
+def _holders(names: Names, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text that holds entities, with their hashes and those of all other terms and stems."""
     for batch in text_slices(batches):
-        rows = []
-        for row, text, spans, found in _identified(batch["text"], names):
-            near = {}
-            for span in spans:
-                middle = np.searchsorted(found.starts, span.start)
-                around = slice(max(middle - window, 0), middle + window)
-                entity = xxhash.xxh3_64_intdigest(canonical(text, span).encode()) - 2**63
-                near.setdefault(entity, []).extend([found.whole[around], found.stems[around]])
-            key = batch["text_key"][row].as_py()
-            rows += [
-                {"text_key": key, "entity": entity, "terms": np.unique(np.concatenate(parts))}
-                for entity, parts in near.items()
-            ]
-        yield pa.RecordBatch.from_pylist(rows, CONTEXTS)
+        rows = [
+            {
+                "text_key": batch["text_key"][row].as_py(),
+                "text": text,
+                "entities": sorted({_entity_hash(text, span) for span in spans}),
+                "terms": np.union1d(found.whole, found.stems),
+            }
+            for row, text, spans, found in _identified(batch["text"], names)
+        ]
+        yield pa.RecordBatch.from_pylist(rows, HOLDERS)
+
+
+def _entity_hash(text: str, span: Span) -> int:
+    return xxhash.xxh3_64_intdigest(canonical(text, span).encode()) - 2**63
 
 
 def _edit(names: Names, texts: pa.Array, revealing: pa.Array) -> pa.Array:

@@ -38,6 +38,16 @@ def plain_identifiers(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def ordinary(words):
+    """Distinct texts in which the given words and those of ``prose`` are common."""
+    return [f"{words} {prose(i, 500)}" for i in range(200)]
+
+
+def sanitised(spark, texts):
+    result = sanitise(frame_of(spark, enumerate(texts), DOCS))
+    return [row.text for row in sorted(result.collect())]
+
+
 @settings(max_examples=1_000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_identifiers_equal_the_plain_patterns(text):
@@ -65,7 +75,7 @@ def test_terms_go_as_far_as_they_reveal_an_entity(spark, request, plan):
         f"{long} 4111-1111-1111-1111": f"{long} [CARD]",
         **{text: text for text in (None, "", "999.1.1.1 @ 1234 5678 9012 3")},
     }
-    texts = [*cases, *["Ask at the harbour"] * 200]
+    texts = [*cases, *ordinary("Ask at the harbour")]
     docs = frame_of(spark, zip([None, *range(1, len(texts))], texts), DOCS)
     clashing = with_clashing(docs, "row", "edit", "text_key", "spans")
     result = sanitise(clashing).orderBy("doc_id").collect()
@@ -74,6 +84,19 @@ def test_terms_go_as_far_as_they_reveal_an_entity(spark, request, plan):
     assert result[-1][2:] == ("row", "edit", "text_key", [])
 
 
+def test_distant_terms_count_and_copies_count_once(spark):
+    cases = {
+        f"Dear Mörkhaven, {body} jo@example.com": f"Dear [REMOVED], {body} [EMAIL]"
+        for body in (prose("first", 40), prose("second", 300))
+    }
+    copied = prose("copied", 100)
+    for ending in ["", *(prose(i, 2) for i in range(60))]:
+        cases[f"al@example.com {copied} {ending}"] = f"[EMAIL] {copied} {ending}"
+    exact = [f"al@example.com {copied} ", "Dear Mörkhaven"] * 60
+    texts = [*cases, *exact, *ordinary("Dear")]
+    assert sanitised(spark, texts) == [cases.get(text, text) for text in texts]
+
+
 @pytest.mark.parametrize(
     ("plan", "everywhere"), [("spark", False), ("spark", True), ("as_if_huge", True)]
 )
@@ -87,7 +110,7 @@ def test_listed_names_go_with_the_terms_that_hint_at_them(spark, request, plan,
         "Émile Roux or émile@example.com, not Émiles": "[NAME] or [NAME], not Émiles",
         hint: "They take [REMOVED]" if everywhere else hint,
     }
-    texts = [*cases, None, "", *["They take a fever for grey"] * 200]
+    texts = [*cases, None, "", *ordinary("They take a fever for grey")]
     protected = ["grey fever", "Émile", "Émile Roux", "", None]
     docs = frame_of(spark, enumerate(texts), DOCS)
     result = sanitise(docs, protected=protected, everywhere=everywhere).orderBy("doc_id").collect()
