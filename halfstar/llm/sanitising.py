@@ -57,7 +57,6 @@ def sanitise(
     docs: DataFrame,
     text_column: str = "text",
     max_disclosure: float = 0.8,
-    min_support: int = 2,
     protected: Sequence[str] = (),
     everywhere: bool = False,
 ) -> DataFrame:
@@ -65,10 +64,11 @@ def sanitise(
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``, and ``protected`` names
     become ``[NAME]``. A term anywhere in a text with such an entity is treated throughout that
-    text if it reveals more than ``max_disclosure`` of the entity's information, going by at least
-    ``min_support`` documents. With ``everywhere``, it is treated in all texts, even those that only
-    hint at the entity. It is generalised to its first letters and a star, or becomes ``[REMOVED]``
-    if even those reveal too much.
+    text if it reveals more than ``max_disclosure`` of the entity's information. A term that meets
+    the entity in just one document may do so by chance, so its limit lies halfway from there to
+    full disclosure. With ``everywhere``, a term is treated in all texts, even those that only hint
+    at the entity. It is generalised to its first letters and a star, or becomes ``[REMOVED]`` if
+    even those reveal too much.
 
     A span has ``kind``, ``start`` and ``end``, in code points. Besides the identifiers' own kinds
     there are ``name``, ``term``, and ``residual`` for an identifier that shows only once its
@@ -84,9 +84,7 @@ def sanitise(
     with scratch_scope(docs.sparkSession) as keep:
         distinct = _distinct(texts)
         holders = _with_documents(distinct.mapInArrow(find_holders, from_arrow_schema(HOLDERS)))
-        revealing = keep(
-            _revealing_terms(distinct, holders, max_disclosure, min_support, everywhere)
-        )
+        revealing = keep(_revealing_terms(distinct, holders, max_disclosure, everywhere))
 
     def edits(texts: pa.Array, revealing: pa.Array) -> pa.Array:
         return _edit(names, texts, revealing)
@@ -118,24 +116,23 @@ def _with_documents(holders: DataFrame) -> DataFrame:
 
 
 def _revealing_terms(
-    texts: DataFrame, holders: DataFrame, max_disclosure: float, min_support: int, everywhere: bool
+    texts: DataFrame, holders: DataFrame, max_disclosure: float, everywhere: bool
 ) -> Written:
     """Per ``text_key``, the hashes of the terms and stems that disclose an entity."""
     mentions = holders.selectExpr("text_key", "document", "terms", "explode(entities) AS entity")
     together = lookup(mentions, _entities(mentions), ["entity"], "inner").selectExpr(
         "* EXCEPT (terms)", "explode(terms) AS term"
     )
-    counted = together.groupBy("entity", "n_entity", "term").agg(
-        *named(n_both="count(DISTINCT document)")
-    )
-    pairs = scratch_table(counted.where(f"n_both >= {min_support}"))
+    by_pair = together.groupBy("entity", "n_entity", "term")
+    pairs = scratch_table(by_pair.agg(*named(n_both="count(DISTINCT document)")))
     wanted = materialize(pairs.select("term").distinct())
     frequencies, n_documents = _frequencies(texts, holders, wanted)
     information = f"ln({n_documents} / n_entity)"
     revealed = f"{information} + ln(n_both / n_documents)"
+    limit = f"if(n_both > 1, {number(max_disclosure)}, {number((1 + max_disclosure) / 2)})"
     risky = materialize(
         lookup(pairs, frequencies, ["term"], "inner")
-        .where(f"{revealed} > {number(max_disclosure)} * {information}")
+        .where(f"{revealed} > {limit} * {information}")
         .select("entity", "term")
     )
     if everywhere:

@@ -69,13 +69,13 @@ def test_terms_go_as_far_as_they_reveal_an_entity(spark, request, plan):
             f"Ask [REMOVED], the har*, at [EMAIL] {far} [REMOVED]"
         ),
         "😀 The harpist Mörkhaven: JO@example.com": "😀 The har* [REMOVED]: [EMAIL]",
-        "Ask Quillfeather at +1 (555) 555-0100": "Ask Quillfeather at [PHONE]",
+        "Ask Quillfeather at +1 (555) 555-0100": "Ask [REMOVED] at [PHONE]",
         "the 10.0.0.1 4111 1111 1111 1111": "the [IP] [REMOVED]",
         "at 10.0.0.2@example.com": "at [EMAIL]",
         f"{long} 4111-1111-1111-1111": f"{long} [CARD]",
         **{text: text for text in (None, "", "999.1.1.1 @ 1234 5678 9012 3")},
     }
-    texts = [*cases, *ordinary("Ask at the harbour")]
+    texts = [*cases, *ordinary("😀 Ask at the harbour")]
     docs = frame_of(spark, zip([None, *range(1, len(texts))], texts), DOCS)
     clashing = with_clashing(docs, "row", "edit", "text_key", "spans")
     result = sanitise(clashing).orderBy("doc_id").collect()
@@ -97,6 +97,16 @@ def test_distant_terms_count_and_copies_count_once(spark):
     assert sanitised(spark, texts) == [cases.get(text, text) for text in texts]
 
 
+def test_entities_of_a_single_document_are_protected(spark):
+    body, addresses = prose("body", 300), [f"u{i}@example.com" for i in range(500)]
+    cases = {
+        f"Dear Quillfeather, kayak {body} +1 555 555 0100": f"Dear [REMOVED], kayak {body} [PHONE]",
+        " ".join(["Zolvex", *addresses]): " ".join(["[REMOVED]", *["[EMAIL]"] * 500]),
+    }
+    texts = [*cases, "a kayak", *ordinary("Dear")]
+    assert sanitised(spark, texts) == [cases.get(text, text) for text in texts]
+
+
 @pytest.mark.parametrize(
     ("plan", "everywhere"), [("spark", False), ("spark", True), ("as_if_huge", True)]
 )
@@ -110,7 +120,7 @@ def test_listed_names_go_with_the_terms_that_hint_at_them(spark, request, plan,
         "Émile Roux or émile@example.com, not Émiles": "[NAME] or [NAME], not Émiles",
         hint: "They take [REMOVED]" if everywhere else hint,
     }
-    texts = [*cases, None, "", *ordinary("They take a fever for grey")]
+    texts = [*cases, None, "", *ordinary("😀 They take a fever for grey, Émiles or not")]
     protected = ["grey fever", "Émile", "Émile Roux", "", None]
     docs = frame_of(spark, enumerate(texts), DOCS)
     result = sanitise(docs, protected=protected, everywhere=everywhere).orderBy("doc_id").collect()
