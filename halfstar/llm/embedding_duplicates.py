@@ -30,6 +30,9 @@ from halfstar.sources.scratch import Written, materialize, scratch_scope, scratc
 WALK_SLACK = 1e-4
 ATTEMPTS = 3
 AUDIT_BATCH_ROWS = 2_048
+AUDIT_TILE_PROBES = 1_024
+# A growing audit sample is sent to the executors in steps of at most this many components.
+AUDIT_STEP_VALUES = 1 << 21
 FOUND = "point STRING, vec_id BIGINT, n_links BIGINT, n_points BIGINT, root BIGINT"
 
 
@@ -54,14 +57,19 @@ def embedding_duplicates(
     settings: GraphSettings = GraphSettings(),
     min_recall: float = 0.9,
     audit_rows: int = 1_000,
+    audit_links: int = 400,
 ) -> DataFrame:
     """For every row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
 
     Rows link if their labels are equal and their cosine, verified in double precision, reaches
     ``threshold``. Equal vectors are indexed once. Links are counted inside the tasks, so a group of
-    near copies never becomes a table of pairs. Recall is audited for ``audit_rows`` vectors by
-    brute force against all; below ``min_recall``, the search is repeated with more overlap and a
-    wider beam, and the third failure is an error.
+    near copies never becomes a table of pairs.
+
+    Recall is audited by brute force against all vectors, on a sample that starts at ``audit_rows``
+    and grows until it has ``audit_links`` true links or holds every vector. The rarer links are,
+    the more that costs. ``audited_recall`` is null if the table has no link between distinct
+    vectors. Below ``min_recall``, the search is repeated with more overlap and a wider beam, and
+    the third failure is an error.
 
     A row whose id or label is null, or whose vector is null, zero or has a null or non-finite
     component, links with nothing and is kept. Shorter vectors are padded with zeros. Repeated rows
@@ -80,11 +88,11 @@ def embedding_duplicates(
             sums = named(first_id="min(vec_id)", n_links="sum(n_links)", n_points="sum(n_points)")
             totals = found.groupBy("point").agg(*sums)
             counted = materialize(totals.join(points.select("point", "copies"), "point"))
-            recall = _audit(points, counted.frame, width, threshold, audit_rows)
-            logging.getLogger(__name__).info("Recall %.4f with %s", recall, settings)
-            if recall >= min_recall:
+            recall = _audit(points, counted.frame, width, threshold, audit_rows, audit_links)
+            logging.getLogger(__name__).info("Recall %s with %s", recall, settings)
+            if recall is None or recall >= min_recall:
                 groups = keep(materialize(_groups(rows, counted, found))).frame
-                return groups.withColumn("audited_recall", F.lit(recall))
+                return groups.withColumn("audited_recall", F.lit(recall).cast("double"))
             settings = replace(settings, overlap=settings.overlap + 1, beam=4 * settings.beam)
     raise RuntimeError(f"The audited recall is {recall:.3f}; use larger shards or more overlap")
 
@@ -213,11 +221,26 @@ def _walked_pairs(
 
 
 def _audit(
-    points: DataFrame, counted: DataFrame, width: int, threshold: float, n_rows: int
-) -> float:
+    points: DataFrame, counted: DataFrame, width: int, threshold: float, n_rows: int, n_links: int
+) -> float | None:
     """The share of a hash sample's true links to other distinct vectors that the search found."""
-    sample = points.orderBy("point").limit(n_rows).select("cell", "vector").toArrow()
-    n_found = counted.orderBy("point").limit(n_rows).agg(F.sum("n_points")).first()[0]
+    point, end, n_true = F.col("point"), "", 0
+    while n_true < n_links:
+        rest = points.where(point > end)
+        last = rest.select("point").orderBy("point").limit(n_rows).agg(F.max("point")).first()[0]
+        if last is None:
+            break
+        sample = rest.where(point <= last).select("cell", "vector").toArrow()
+        n_true += _true_links(points, sample, width, threshold)
+        end, n_rows = last, max(n_rows, min(2 * n_rows, AUDIT_STEP_VALUES // width))
+    if n_true <= 0:
+        return None
+    n_found = counted.where(point <= end).agg(F.sum("n_points")).first()[0]
+    return min(n_found / n_true, 1.0)
+
+
+def _true_links(points: DataFrame, sample: pa.Table, width: int, threshold: float) -> int:
+    """The number of links from a sample of the points to all other points."""
     probes = (sample["cell"].to_numpy(), matrix(sample["vector"], width))
     shared = points.sparkSession.sparkContext.broadcast(probes)
 
@@ -228,14 +251,19 @@ def _audit(
             yield pa.record_batch({"n": [sum(counts)]})
 
     counts = points.select("cell", "vector").mapInArrow(count, "n BIGINT")
-    n_true = (counts.agg(F.sum("n")).first()[0] or 0) - len(sample)
-    return min(n_found / n_true, 1.0) if n_true > 0 else 1.0
+    n_true = counts.agg(F.sum("n")).first()[0] - len(sample)
+    shared.destroy()
+    return n_true
 
 
 def _count_links(
     cells: np.ndarray, probes: np.ndarray, threshold: float, batch: pa.RecordBatch
 ) -> int:
     vectors = matrix(batch["vector"], probes.shape[1])
-    norms = np.outer(np.linalg.norm(probes, axis=1), np.linalg.norm(vectors, axis=1))
-    same_label = cells[:, None] == batch["cell"].to_numpy()
-    return int((same_label & (probes @ vectors.T / norms >= threshold)).sum())
+    lengths, n_links = np.linalg.norm(vectors, axis=1), 0
+    for start in range(0, len(probes), AUDIT_TILE_PROBES):
+        tile = slice(start, start + AUDIT_TILE_PROBES)
+        norms = np.outer(np.linalg.norm(probes[tile], axis=1), lengths)
+        same_label = cells[tile, None] == batch["cell"].to_numpy()
+        n_links += int((same_label & (probes[tile] @ vectors.T / norms >= threshold)).sum())
+    return n_links

@@ -51,6 +51,18 @@ def test_a_failed_audit_widens_the_search(spark, caplog):
     assert found.n_links.sum() >= 0.999 * true_links(vectors, labels).sum()
 
 
+def test_the_audit_grows_until_it_sees_lost_links(spark):
+    vectors, labels = clumped(300, 300, 0)
+    options = {"settings": GraphSettings(200, overlap=1), "min_recall": 0.999, "audit_rows": 2}
+    found = run(spark, vectors, labels, **options)
+    assert found.n_links.sum() == true_links(vectors, labels).sum()
+
+
+def test_no_recall_is_claimed_without_links(spark):
+    found = run(spark, np.eye(8), np.zeros(8, int), audit_rows=3)
+    assert found.kept.all() and found.audited_recall.isna().all()
+
+
 def test_odd_rows(spark, as_if_huge):
     unlinked = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 0.0]]
     rows = [(1, [1.0, 0.0], 1)] * 2 + [(2, [1.0, 0.0], 1), (3, [5.0], 1), (4, [1.0, 0.0], 2)]
