@@ -1,19 +1,20 @@
 """Packing pieces into as few sequences as possible, with a certificate for each partition."""
 
 import functools
+import itertools
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.functions.sql import bucket
+from halfstar.functions.sql import bucket, named
 from halfstar.llm.bins import best_fit_decreasing, lower_bound, offsets_in_bins
 from halfstar.llm.columns import wrapped
 from halfstar.operators.ordering import INDEX_BITS
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import Written, materialize, release, scratch_table
 
 PLACES = "partition BIGINT, bin BIGINT, offset BIGINT, n_sequences BIGINT, lower_bound BIGINT"
 ADDED = ("sequence_id", "offset", "partition", "n_sequences", "lower_bound")
@@ -25,16 +26,18 @@ def pack(
     capacity: int,
     length_column: str = "length",
     partition_rows: int = 50_000,
-    exchange_rounds: int = 4,
+    exchange_rounds: int | None = None,
 ) -> DataFrame:
     """Give every row a ``sequence_id`` and a gapless ``offset`` in a sequence of ``capacity``.
 
     Every task deals its rows to the partitions in turn, by length, so that all get the same mix of
     lengths. Each partition is packed by best-fit decreasing. One whose number of ``n_sequences``
     equals its ``lower_bound`` from dual-feasible functions is proven optimal and rests. The others
-    meet in pairs, with a new partner each round, to repack the rows of their unfilled sequences
+    meet in pairs, in the order of their spare room, to repack the rows of their unfilled sequences
     together. One of the two then takes the fullest sequences and the other the rest, which gathers
-    the spare room in ever fewer partitions. No round adds a sequence.
+    the spare room in ever fewer partitions. No exchange adds a sequence. Exchanges go on until at
+    most one partition has a gap, or none is saved in as many of them as it takes to gather all
+    spare room in one place. ``exchange_rounds``, if given, ends them sooner.
 
     Every row is placed once, repeated ones too. Other columns pass through, except those named
     like the added ones: ``sequence_id``, ``offset``, ``partition``, ``n_sequences`` and
@@ -55,19 +58,23 @@ def pack(
     def exchange(table: pa.Table) -> pa.Table:
         return _exchange(table.sort_by("serial"), capacity)
 
-    with_gap = f"if({HAS_GAP}, partition, NULL)"
-    figures = {"can_exchange": f"min({with_gap}) < max({with_gap})"}
     first_served = bucket(n_partitions, f"shiftright(serial, {INDEX_BITS})")
     partition = f"(serial + {first_served}) % {n_partitions} AS partition"
     dealt = rows.frame.where(fits).selectExpr("*", partition)
-    packed = materialize(dealt.groupBy("partition").applyInArrow(first_packing, schema), **figures)
-    parts = []
-    for level in range(1, min(exchange_rounds, (n_partitions - 1).bit_length()) + 1):
-        if not packed.figures["can_exchange"]:
+    packed = materialize(dealt.groupBy("partition").applyInArrow(first_packing, schema))
+    parts, partitions, n_idle = [], _partitions(packed, capacity), 0
+    for _ in itertools.islice(itertools.count(), exchange_rounds):
+        with_gap = [each for each in partitions if each.has_gap]
+        if len(with_gap) < 2 or n_idle >= (len(with_gap) - 1).bit_length():
             break
-        parts.append(packed.frame.where(f"NOT {HAS_GAP}"))
-        pairs = packed.frame.where(HAS_GAP).selectExpr("*", f"partition | {1 << level - 1} AS pair")
-        packed = materialize(pairs.groupBy("pair").applyInArrow(exchange, schema), **figures)
+        if len(with_gap) < len(partitions):
+            parts.append(scratch_table(packed.frame.where(f"NOT {HAS_GAP}")))
+        pairs, earlier = _paired(packed.frame, with_gap), packed
+        packed = materialize(pairs.groupBy("pair").applyInArrow(exchange, schema))
+        release(earlier)
+        partitions = _partitions(packed, capacity)
+        n_saved = sum(each.n for each in with_gap) - sum(each.n for each in partitions)
+        n_idle = 0 if n_saved else n_idle + 1
     placed = functools.reduce(DataFrame.union, [*parts, packed.frame])
     return (
         placed.unionByName(rows.frame.where(f"NOT {fits}"), allowMissingColumns=True)
@@ -76,6 +83,21 @@ def pack(
     )
 
 
+def _partitions(packed: Written, capacity: int) -> list[Row]:
+    """Each ``partition``, its ``n`` sequences and whether it ``has_gap``, the roomiest first."""
+    totals = named(n="max(n_sequences)", has_gap=f"any({HAS_GAP})", load="sum(size)")
+    partitions = packed.frame.groupBy("partition").agg(*totals).collect()
+    return sorted(partitions, key=lambda each: (each.load - each.n * capacity, each.partition))
+
+
+def _paired(packed: DataFrame, partitions: list[Row]) -> DataFrame:
+    """The rows of the listed partitions, where two neighbours in the list share a ``pair``."""
+    numbers = [each.partition for each in partitions]
+    pairs = pa.table({"partition": numbers, "pair": np.arange(len(numbers)) // 2})
+    joined = packed.join(F.broadcast(packed.sparkSession.createDataFrame(pairs)), "partition")
+    return joined.select(*packed.columns, "pair")
+
+
 def _exchange(table: pa.Table, capacity: int) -> pa.Table:
     """Repack the unfilled bins of two partitions as one pool, and deal all bins out again."""
     partitions, side = np.unique(table["partition"].to_numpy(), return_inverse=True)
@@ -87,7 +109,7 @@ def _exchange(table: pa.Table, capacity: int) -> pa.Table:
     repacked = best_fit_decreasing(sizes[pooled], capacity)
     if len(np.unique(repacked)) <= len(np.unique(bins[pooled])):
         bins[pooled] = bins.max() + 1 + repacked
-    # The lower partition takes the emptier half, so that emptier halves meet in the next round.
+    # One partition takes the emptier half, so that emptier halves meet in the next exchange.
     by_load = np.argsort(np.bincount(bins, sizes), kind="stable")
     is_emptier = np.isin(bins, by_load[np.cumsum(np.bincount(bins)[by_load]) <= len(bins) // 2])
     return pa.concat_tables(

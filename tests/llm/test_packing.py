@@ -122,6 +122,15 @@ def test_exchanges_save_sequences_and_keep_certificates_true(spark):
         assert set(part.lower_bound) == {lower_bound(part.length.to_numpy(), 1000)}
 
 
+def test_exchanges_reach_across_many_partitions(spark):
+    lengths = np.random.default_rng(4).integers(50, 500, 6_400)
+    pieces = frame_of(spark, zip(lengths.tolist()), "length INT")
+    placed = pack(pieces, 1000, partition_rows=100).toPandas()
+    assert sorted(placed.length) == sorted(lengths)
+    assert_gapless(placed, 1000)
+    assert placed[placed.n_sequences > placed.lower_bound].partition.nunique() <= 1
+
+
 def test_partitions_cost_about_a_sequence_each(spark):
     lengths = np.random.default_rng(4).integers(1, 1000, 1_600)
     placed = pack(frame_of(spark, zip(lengths.tolist()), "length INT"), 1000, partition_rows=200)
