@@ -11,7 +11,7 @@ from halfstar.sources.scratch import scratch_table
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: str) -> DataFrame:
-    """Replace some columns by their ``sum``, ``min`` or ``max`` over the key's rows up to each one.
+    """Replace columns by their ``sum``, ``min``, ``max`` or ``bit_xor`` over the key's rows so far.
 
     The ``order`` columns must not be null, and ``rows`` is read more than once. If a key is hot,
     the rows are cut into ranges, and each range starts from the totals of those before it.

@@ -27,9 +27,11 @@ class Site:
 
     def __init__(self, source: str, folder: Path, table: str, n_deliveries: int):
         self.data_dir = str(folder)
-        shutil.copytree(source, folder, ignore=shutil.ignore_patterns(f"{table}.parquet"))
         self.inbox = folder / f"{table}.parquet"
-        self.inbox.mkdir()
+        self.inbox.mkdir(parents=True)
+        for file in Path(source).glob("*.parquet"):
+            if file.stem != table:
+                shutil.copyfile(file, folder / file.name)
         rows = pq.read_table(f"{source}/{table}.parquet")
         order = np.random.default_rng(0).permutation(len(rows))
         self.waiting = [rows.take(part) for part in np.array_split(order, n_deliveries)]
