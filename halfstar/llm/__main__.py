@@ -13,6 +13,9 @@ main(
         jobs.packed_sequences,
         jobs.training_shards,
         jobs.archived_pages,
+        jobs.url_verdicts,
+        jobs.repaired_conversations,
+        jobs.conversation_prefixes,
         jobs.nearest_embeddings,
         jobs.duplicate_embeddings,
     ]

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
+from halfstar.llm.conversations import gather_conversations
 from halfstar.llm.embedding_duplicates import embedding_duplicates
 from halfstar.llm.identifiers import KINDS
 from halfstar.llm.jaccard import jaccard_groups
 from halfstar.llm.link_counts import count_links
 from halfstar.llm.mixing import Mix, mix_sources, rotating_weights
 from halfstar.llm.packing import pack
+from halfstar.llm.prefix_trie import build_trie
+from halfstar.llm.repair import repair_conversations, repair_report
 from halfstar.llm.sanitising import sanitise
 from halfstar.llm.search import quantised, top_k
 from halfstar.llm.token_shards import read_token_shards, write_token_shards
 from halfstar.llm.tokens import cut_documents
 from halfstar.llm.toxicity import ToxicityModel, train_toxicity
+from halfstar.llm.url_filter import build_url_filter
 from halfstar.llm.warc import read_archives, write_archives
+from halfstar.sources.versions import publish
 
 QUANTISATION = 1024
 QUERY_SPACING = 100
@@ -102,6 +107,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_corpus_table(spark, data_dir, "documents"))
 
 
+def repaired_conversations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the conversations with alternating roles, and report each one's faults and edits."""
+    conversations = gather_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    stored = publish(spark, output_dir, conversations=repair_conversations(conversations))
+    return repair_report(stored.read("conversations"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening of the conversations, with its last turn and the words that caching saves."""
+    conversations = gather_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    return build_trie(conversations).with_texts(conversations)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by the tables ``url_rules`` and ``blocked_urls``."""
+    lists = (read_corpus_table(spark, data_dir, name) for name in ("blocked_urls", "url_rules"))
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return build_url_filter(*lists).judge(pages)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Train on the toxic documents outside the held-out third.
 

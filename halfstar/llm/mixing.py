@@ -12,12 +12,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from halfstar.functions.sql import array, bucket, named, number
 from halfstar.llm.balancing import with_rates
 from halfstar.llm.columns import wrapped
+from halfstar.llm.words import WORD
 from halfstar.operators.ordering import sort_across_partitions, with_positions
 from halfstar.operators.skew import lookup
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import Written, materialize, measure, scratch_scope, scratch_table
 
-WORD = r"[^\x20\x09-\x0D]+"
 MAX_STRATA = 32
 ROWS_PER_LOT = 2_000
 CLOSE_CALLS = 14

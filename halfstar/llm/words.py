@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 
 from halfstar.llm.batches import offsets_of, ranges
 
+# A word is a run between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))

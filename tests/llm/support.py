@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DOCS = "doc_id BIGINT, text STRING"
+TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 
 def prose(seed: object, n_words: int, vocabulary: int = 5_000) -> str:
@@ -45,6 +46,15 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def by_conversation(rows: Iterable[tuple]) -> dict[int, list[tuple]]:
+    """The (turn, role, text) of each conversation in order, where null is an empty string."""
+    conversations = {}
+    for conv_id, *turn in in_order((i, n, role or "", text or "") for i, n, role, text in rows):
+        if conv_id is not None:
+            conversations.setdefault(conv_id, []).append(tuple(turn))
+    return conversations
+
+
 def with_clashing(table: DataFrame, *names: str) -> DataFrame:
     """Add columns that are named like an operator's own; each holds its name."""
     return table.withColumns({name: F.lit(name) for name in names})
