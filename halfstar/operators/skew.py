@@ -44,6 +44,9 @@ class HotKeys:
         return f"if({self.bucket} IN ({buckets}), map({pieces})[{self.bucket}], 1)"
 
 
+NO_HOT_KEYS = HotKeys(bucket="0", pieces={}, clumped=False)
+
+
 def find_hot_keys(frame: DataFrame, keys: Sequence[str], counts: str | None = None) -> HotKeys:
     """Find the keys that would fill more than half a shuffle partition on their own.
 
