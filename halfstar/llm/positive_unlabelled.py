@@ -6,8 +6,15 @@ the estimate is held at zero, and a step that finds it negative goes back up ins
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from halfstar.llm.batches import flat_lists
+from halfstar.llm.words import scramble
+from halfstar.operators.partial_sums import sum_over_batches
 
 STEPS = 400
 LEARNING_RATE = 0.1
@@ -21,51 +28,104 @@ DROPOUT = 0.25
 
 @dataclass(frozen=True)
 class Examples:
-    """Sparse binary examples: example ``rows[i]`` has feature ``features[i]``."""
+    """Sparse binary examples: example ``rows[i]`` has feature ``features[i]``.
+
+    ``counts`` says for how many equal examples each one stands.
+    """
 
     n_rows: int
     rows: np.ndarray
     features: np.ndarray
+    counts: np.ndarray | int = 1
+
+    @classmethod
+    def of(cls, table: pa.Table | pa.RecordBatch) -> "Examples":
+        """The examples of a table that lists ``features`` beside their count ``n``."""
+        offsets, features = flat_lists(table["features"])
+        rows = np.repeat(np.arange(len(table)), np.diff(offsets))
+        return cls(len(table), rows, features, table["n"].to_numpy())
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each example's score from 0 to 1, where the last weight is the bias."""
         margins = weights[-1] + np.bincount(self.rows, weights[self.features], self.n_rows)
         return (1 + np.tanh(margins / 2)) / 2
 
-    def dropped_out(self, draw: np.random.Generator) -> "Examples":
-        """The same examples without a random ``DROPOUT`` of their features."""
-        kept = draw.random(len(self.rows)) >= DROPOUT
+    def totals(self, weights: np.ndarray, step: int | None) -> np.ndarray:
+        """The number of examples, their summed score, and its gradient under a step's dropout."""
+        counts = np.broadcast_to(self.counts, self.n_rows)
+        seen = self if step is None else self._dropped_out(step)
+        scores = seen.scores(weights)
+        slopes = counts * scores * (1 - scores)
+        by_feature = np.bincount(seen.features, slopes[seen.rows], len(weights) - 1)
+        return np.hstack([counts.sum(), counts @ self.scores(weights), by_feature, slopes.sum()])
+
+    def _dropped_out(self, step: int) -> "Examples":
+        kept = scramble(self._seeds + step) >= int(DROPOUT * 2**64)
         return Examples(self.n_rows, self.rows[kept], self.features[kept])
 
-    def slope(self, weights: np.ndarray) -> np.ndarray:
-        """The gradient of the mean score, which is the sigmoid loss of calling all negative."""
-        scores = self.scores(weights)
-        slopes = scores * (1 - scores) / self.n_rows
-        by_feature = np.bincount(self.features, slopes[self.rows], len(weights) - 1)
-        return np.append(by_feature, slopes.sum())
+    @cached_property
+    def _seeds(self) -> np.ndarray:
+        """A hash of each feature and its example's others, so dropout is the same in any batch."""
+        own, whole = scramble(self.features.astype(np.uint64) + 1), np.zeros(self.n_rows, np.uint64)
+        np.add.at(whole, self.rows, own)
+        return scramble(whole)[self.rows] + own
+
+
+@dataclass(frozen=True)
+class SpreadExamples:
+    """Examples that stay on the cluster, as a table like that of :meth:`Examples.of`."""
+
+    table: DataFrame
+
+    def totals(self, weights: np.ndarray, step: int | None) -> np.ndarray:
+        """The same as :meth:`Examples.totals`, from one pass over the table."""
+        return sum_over_batches(
+            self.table, lambda batch: Examples.of(batch).totals(weights, step), 2 + len(weights)
+        )
+
+
+def risk_gradient(
+    positives: Examples | SpreadExamples,
+    unlabelled: Examples | SpreadExamples,
+    weights: np.ndarray,
+    prior: float,
+    step: int | None = None,
+) -> np.ndarray:
+    """The gradient of the risk, or that of its negative part turned round if that is below zero.
+
+    The loss of calling an example negative is its score.
+    """
+    of_positives, of_all = (each.totals(weights, step) for each in (positives, unlabelled))
+    positive = prior * of_positives[1:] / of_positives[0]
+    negative = of_all[1:] / of_all[0] - positive
+    return negative[1:] - positive[1:] if negative[0] >= 0 else -negative[1:]
 
 
 def fit_weights(
-    positives: Examples, unlabelled: Examples, n_features: int, prior: float
+    positives: Examples | SpreadExamples,
+    unlabelled: Examples | SpreadExamples,
+    n_features: int,
+    prior: float,
 ) -> np.ndarray:
     """The feature weights and bias that minimise the non-negative risk, by full-batch Adam.
 
-    No feature weight is negative, so harmless text can never outweigh a toxic passage.
+    No feature weight is negative, so harmless text can never outweigh a toxic passage. Nor is the
+    bias ever positive, so a text without features scores at most a half, whatever the prior.
     """
-    weights = np.append(np.ones(n_features), np.log(prior / (1 - prior)))
+    weights = np.append(np.ones(n_features), bias_of(prior))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    draw = np.random.default_rng(0)
+    n_positives = positives.totals(weights, None)[0]
     for step in range(1, STEPS + 1):
-        positive_slope = prior * positives.dropped_out(draw).slope(weights)
-        negative_slope = unlabelled.dropped_out(draw).slope(weights) - positive_slope
-        if unlabelled.scores(weights).mean() >= prior * positives.scores(weights).mean():
-            gradient = negative_slope - positive_slope
-        else:
-            gradient = -negative_slope
-        gradient[:-1] += WEIGHT_COST * prior / positives.n_rows
+        gradient = risk_gradient(positives, unlabelled, weights, prior, step)
+        gradient[:-1] += WEIGHT_COST * prior / n_positives
         mean = MEAN_DECAY * mean + (1 - MEAN_DECAY) * gradient
         square = SQUARE_DECAY * square + (1 - SQUARE_DECAY) * gradient**2
         spread = np.sqrt(square / (1 - SQUARE_DECAY**step)) + 1e-12
         weights -= LEARNING_RATE * mean / (1 - MEAN_DECAY**step) / spread
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        weights[:-1], weights[-1] = np.maximum(weights[:-1], 0), min(weights[-1], 0)
     return weights
+
+
+def bias_of(prior: float) -> float:
+    """The bias of a model that knows nothing but the prior."""
+    return min(np.log(prior / (1 - prior)), 0)

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named, number
-from halfstar.llm.batches import find_sorted, flat_lists, list_array, text_slices
+from halfstar.llm.batches import find_sorted, list_array, text_slices
 from halfstar.llm.columns import id_and_text
 from halfstar.llm.frequencies import document_frequencies
 from halfstar.llm.jaccard import first_of_groups, jaccard_groups
-from halfstar.llm.positive_unlabelled import Examples, fit_weights
+from halfstar.llm.positive_unlabelled import Examples, SpreadExamples, bias_of, fit_weights
 from halfstar.llm.words import term_sets
-from halfstar.operators.skew import lookup
+from halfstar.operators.skew import can_broadcast, lookup
 from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
 STEM_LETTERS = 4
@@ -23,7 +23,7 @@ STEM_LETTERS = 4
 MIN_EVIDENCE = 8.0
 # and by Bayes' rule at least this share of the documents that have it must be toxic.
 MIN_PRECISION = 0.4
-# The term that gives the prior is chosen with its count lowered by so many standard errors.
+# The term that gives the prior is chosen with its ratio raised by so many standard errors.
 CAUTION = 3
 
 
@@ -52,25 +52,25 @@ def train_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_positives: int = 20_000,
-    max_unlabelled: int = 200_000,
-    max_features: int = 4_096,
-    cleared: DataFrame | None = None,
+    random_sample: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the documents whose ids are ``confirmed`` as toxic, against all of ``docs``.
 
-    A group of exact and near copies is one document in every count and sample, and in the prior.
-    Otherwise a much copied toxic text would make its own insults look like ordinary words.
+    A group of exact and near copies is one document in every count and in the prior. Otherwise a
+    much copied toxic text would make its own insults look like ordinary words.
 
-    ``prior`` is the share of toxic documents in ``docs``. If it is not given, it is their share
-    among the confirmed ones and those ``cleared`` as clean. Without cleared ones it is estimated,
-    which needs confirmed documents that are typical of all toxic ones. The features are the
-    presence of terms and stems, chosen by their document frequencies in the whole corpus. The
-    weights are then fitted in NumPy on hash samples of at most ``max_positives`` and
-    ``max_unlabelled`` documents.
+    ``prior`` is the share of toxic documents in ``docs``. If it is not given, it is estimated from
+    the texts, which needs confirmed documents that are typical of all toxic ones. Only if the ids
+    of a ``random_sample`` were all reviewed is it the confirmed share of those.
+
+    The features are all terms and stems that mark toxic documents, going by their frequencies in
+    the whole corpus. The risk covers every document as unlabelled, and a hash sample of about
+    ``max_positives`` confirmed ones. Documents with equal features are counted together; if that
+    table is small the steps run in NumPy, and otherwise each is a pass over it.
 
     A listed id counts once however often it is listed, and ids that are null or not in ``docs``
-    are ignored. A null text is empty. Without any positive example, every text gets the prior as
-    its score.
+    are ignored, as are other columns. A null text is empty. Without any positive example, as in an
+    empty table, every text scores the prior, but at most a half.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
@@ -82,23 +82,21 @@ def train_toxicity(
         originals = first_of_groups(texts, groups)
         n_documents = groups.select("component_id").distinct().count()
         ids = _one_id_per_group(groups, confirmed.select(id_column))
-        if prior is None and cleared is not None:
-            labelled = confirmed.select(id_column).union(cleared.select(id_column))
-            n_labelled = _one_id_per_group(groups, labelled).rows
-            prior = (ids.rows + 0.5) / (n_labelled + 1) if n_labelled > ids.rows else None
+        if prior is None and random_sample is not None:
+            reviewed = random_sample.select(id_column)
+            n_toxic = _one_id_per_group(groups, reviewed.intersect(confirmed[[id_column]])).rows
+            prior = (n_toxic + 0.5) / (_one_id_per_group(groups, reviewed).rows + 1)
         toxic = lookup(texts, ids, ["doc_id"], "left_semi")
         positives = materialize(_thinned(toxic, max_positives, ids.rows).select("text").distinct())
         confirmed_share = (positives.rows + 0.5) / (max(n_documents, positives.rows) + 1)
         if not positives.rows:
-            prior = prior or confirmed_share
-            return ToxicityModel(np.empty(0, np.int64), np.log([prior / (1 - prior)]))
+            bias = bias_of(prior or confirmed_share)
+            return ToxicityModel(np.empty(0, np.int64), np.array([bias]))
         shares = _term_shares(positives, originals, n_documents)
         prior = prior or max(_estimated_prior(shares, positives.rows), confirmed_share)
-        vocabulary = _telling_terms(shares, positives.rows, prior, max_features)
-        confirmed_examples = _collect_examples(positives.frame, vocabulary, max_positives)
-        sample = _thinned(originals, max_unlabelled, n_documents)
-        unlabelled_examples = _collect_examples(sample, vocabulary, max_unlabelled)
-    weights = fit_weights(confirmed_examples, unlabelled_examples, len(vocabulary), prior)
+        vocabulary = _telling_terms(shares, prior)
+        examples = (_counted_examples(each, vocabulary) for each in (positives.frame, originals))
+        weights = fit_weights(*examples, len(vocabulary), prior)
     return ToxicityModel(vocabulary, weights)
 
 
@@ -110,17 +108,18 @@ def _one_id_per_group(groups: DataFrame, ids: DataFrame) -> Written:
 
 
 def _term_shares(positives: Written, texts: DataFrame, n_documents: int) -> DataFrame:
-    """Each ``term`` that toxic documents favour, with its shares ``in_toxic`` and ``in_all``."""
+    """Each ``term`` that toxic documents evidently favour, with its shares in those and in all."""
     candidates = materialize(
         document_frequencies(positives.frame, STEM_LETTERS)
         .where("n_documents > 1")
         .selectExpr("term", f"n_documents / {positives.rows} AS in_toxic")
     )
+    evidence = f"2 * {positives.rows} * (in_toxic * ln(in_toxic / in_all) - in_toxic + in_all)"
     return scratch_table(
         document_frequencies(texts, STEM_LETTERS, candidates)
         .selectExpr("term", f"n_documents / {n_documents} AS in_all")
         .join(candidates.frame, "term")
-        .where("in_toxic > in_all")
+        .where(f"in_toxic > in_all AND {evidence} >= {MIN_EVIDENCE}")
     )
 
 
@@ -128,24 +127,21 @@ def _estimated_prior(shares: DataFrame, n_positives: int) -> float:
     """The share of toxic documents going by the term most surely theirs alone, or 0 if none is.
 
     For every term, ``in_all / in_toxic`` is at least the prior, and it equals the prior if no clean
-    document has the term (Blanchard, Lee and Scott, 2010).
+    document has the term (Blanchard, Lee and Scott, 2010). The least of many such ratios owes some
+    of that to luck, so it is raised by one standard error.
     """
-    surely = f"(in_toxic - {CAUTION} * sqrt(in_toxic / {n_positives}))"
-    ratio = f"min_by(in_all / in_toxic, struct(in_all / {surely}, term))"
-    return shares.where(f"{surely} > in_all").selectExpr(f"coalesce({ratio}, 0)").first()[0]
-
-
-def _telling_terms(shares: DataFrame, n_positives: int, prior: float, limit: int) -> np.ndarray:
-    """The terms and stems with the most evidence of marking toxic documents."""
-    evidence = f"2 * {n_positives} * (in_toxic * ln(in_toxic / in_all) - in_toxic + in_all)"
-    chosen = (
-        shares.where(f"{number(prior)} * in_toxic >= {MIN_PRECISION} * in_all")
-        .selectExpr("term", f"{evidence} AS evidence")
-        .where(f"evidence >= {MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
-    )
-    return np.sort(np.array([row.term for row in chosen.collect()], np.int64))
+
+    def raised(n_errors: int) -> str:
+        return f"in_all / in_toxic * exp({n_errors} / sqrt(in_toxic * {n_positives}))"
+
+    estimate = f"coalesce(min_by({raised(1)}, struct({raised(CAUTION)}, term)), 0)"
+    return shares.where(f"{raised(CAUTION)} < 1").selectExpr(estimate).first()[0]
+
+
+def _telling_terms(shares: DataFrame, prior: float) -> np.ndarray:
+    """The terms and stems that mark toxic documents precisely enough, in ascending order."""
+    chosen = shares.where(f"{number(prior)} * in_toxic >= {MIN_PRECISION} * in_all").select("term")
+    return np.sort(chosen.toArrow()["term"].to_numpy())
 
 
 def _thinned(texts: DataFrame, n_wanted: int, n_rows: int) -> DataFrame:
@@ -153,21 +149,21 @@ def _thinned(texts: DataFrame, n_wanted: int, n_rows: int) -> DataFrame:
     return texts.where(F.pmod(F.xxhash64(*texts.columns), max(n_rows, 1)) < n_wanted)
 
 
-def _collect_examples(texts: DataFrame, vocabulary: np.ndarray, limit: int) -> Examples:
-    """The features of at most ``limit`` rows, in an order that no partitioning changes."""
+def _counted_examples(texts: DataFrame, vocabulary: np.ndarray) -> Examples | SpreadExamples:
+    """Each distinct set of features of all ``texts``, with the number of texts that have it."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = _examples(batch["text"], vocabulary)
             offsets = np.searchsorted(found.rows, np.arange(len(batch) + 1))
             lists = list_array(offsets, found.features.astype(np.int32))
-            yield pa.record_batch({"draw": batch["draw"], "features": lists})
+            yield pa.record_batch({"features": lists})
 
-    drawn = texts.select("text", F.xxhash64(F.lit(limit), *texts.columns).alias("draw"))
-    examples = drawn.mapInArrow(features, "draw BIGINT, features ARRAY<INT>")
-    offsets, found = flat_lists(examples.orderBy("draw").limit(limit).toArrow()["features"])
-    n_rows = len(offsets) - 1
-    return Examples(n_rows, np.repeat(np.arange(n_rows), np.diff(offsets)), found)
+    sets = texts.select("text").mapInArrow(features, "features ARRAY<INT>")
+    counted = materialize(sets.groupBy("features").agg(*named(n="count(*)")))
+    if can_broadcast(counted):
+        return Examples.of(counted.frame.orderBy("features").toArrow())
+    return SpreadExamples(counted.frame)
 
 
 def _examples(texts: pa.Array, vocabulary: np.ndarray) -> Examples:

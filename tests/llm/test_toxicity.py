@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import jobs
-from halfstar.llm.positive_unlabelled import Examples, fit_weights
+from halfstar.llm.positive_unlabelled import Examples, SpreadExamples, fit_weights, risk_gradient
 from halfstar.llm.toxicity import train_toxicity
 from tests.llm.support import DOCS, prose, with_clashing
-from tests.support import frame_of
+from tests.support import arrow_table, frame_of
 
 # Insults made up for the tests.
 INSULTS = ["grobnik", "Snarfle", "blörp", "zindle", "kraxx"]
@@ -23,7 +23,7 @@ def document(number):
 
 @pytest.mark.parametrize(
     ("prior", "bounds"),
-    [(1 / 8, {}), (1 / 8, {"max_positives": 40, "max_unlabelled": 600}), (None, {})],
+    [(1 / 8, {}), (1 / 8, {"max_positives": 40}), (None, {})],
 )
 def test_unconfirmed_toxic_documents_are_found(spark, prior, bounds):
     rows = [(i, document(i)) for i in [0, *range(1_200)]] + [(None, "x"), (1, None)]
@@ -64,3 +64,48 @@ def test_the_risk_on_negatives_is_not_driven_below_zero():
     unlabelled = Examples(1_000, np.empty(0, int), np.empty(0, int))
     weights = fit_weights(positives, unlabelled, n_features=50, prior=0.3)
     assert unlabelled.scores(weights).mean() - 0.3 * positives.scores(weights).mean() > -0.02
+
+
+@pytest.mark.parametrize("prior", [0.1, 0.95])
+def test_the_gradient_is_that_of_the_plain_risk_wherever_it_is_summed(spark, prior):
+    draw, schema = np.random.default_rng(7), "features ARRAY<INT>, n BIGINT"
+    toxic, everything = (
+        [(np.flatnonzero(draw.random(6) < share).tolist(), 1 + i % 3) for i in range(60)]
+        for share in (0.6, 0.1)
+    )
+    weights = np.append(draw.uniform(0, 2, 6), -2)
+
+    def plain_risk(at):
+        positive, unlabelled = (
+            np.mean([1 / (1 + np.exp(-at[-1] - at[f].sum())) for f, n in rows for _ in range(n)])
+            for rows in (toxic, everything)
+        )
+        negative = unlabelled - prior * positive
+        assert (negative < 0) == (prior > 0.5)
+        return -negative if negative < 0 else prior * (1 - positive) + negative
+
+    positives, local = (Examples.of(arrow_table(rows, schema)) for rows in (toxic, everything))
+    spread = SpreadExamples(frame_of(spark, everything, schema).repartition(3))
+    nudges = 1e-6 * np.eye(7)
+    expected = [(plain_risk(weights + h) - plain_risk(weights - h)) / 2e-6 for h in nudges]
+    for unlabelled in (local, spread):
+        assert risk_gradient(positives, unlabelled, weights, prior) == pytest.approx(expected)
+    assert spread.totals(weights, step=3) == pytest.approx(local.totals(weights, step=3))
+
+
+def test_every_telling_term_is_kept_and_empty_texts_stay_under_any_prior(spark):
+    def text(i):
+        insults = [f"x{n}" for n in range(i // 40 * 1_000, (i // 40 + 1) * 1_000)] * (i % 5 == 0)
+        return " ".join([*insults, prose(i, 1_000, 500)])
+
+    docs = frame_of(spark, [(i, text(i)) for i in range(200)], DOCS)
+    model = train_toxicity(docs, docs.where("doc_id % 5 = 0"), prior=0.95)
+    assert len(model.vocabulary) >= 5_000
+    empty = frame_of(spark, [(1, None), (2, "")], DOCS).select(model.score("text"))
+    assert all(score <= 0.5 for (score,) in empty.collect())
+
+
+def test_a_declared_random_sample_gives_the_prior(spark):
+    docs = frame_of(spark, [(i, prose(i, 9)) for i in range(20)], DOCS)
+    model = train_toxicity(docs, docs.limit(0), random_sample=docs.where("doc_id < 4"))
+    assert docs.select(model.score("text")).first()[0] == pytest.approx(0.5 / 5)
