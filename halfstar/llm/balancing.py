@@ -3,11 +3,12 @@
 Minimising the relative entropy of the mix to the corpus, word for word, gives every document the
 exponentially tilted rate ``min(cap, exp(source multiplier + stratum multiplier))``. The multipliers
 minimise a convex dual. Those of the sources, which may be countless, are solved where their rows
-lie; the gradient and Hessian that remain for the few strata are summed over the cluster.
+lie. Those of the strata take Newton steps, found by conjugate gradients from products with the
+Hessian that are summed over the cluster, so no matrix of strata by strata is ever formed.
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,89 +16,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import flat_lists, list_array
+from halfstar.operators.partial_sums import sum_over_batches
 
 # A ridge on the strata's multipliers. Their totals yield where they contradict the sources' totals.
 SOFTNESS = 0.02
 # Newton's method stops when no stratum's gradient exceeds this share of its words.
 TOLERANCE = 1e-3
 MAX_STEP = 2.0
+# A Newton step is exact enough once it explains all but this share of the gradient.
+STEP_TOLERANCE = 0.03
+
+
+class _Cells:
+    """The words of some sources per stratum, and the rates at which each meets its target."""
+
+    def __init__(
+        self, strata: np.ndarray, tilts: np.ndarray, cap: float, sources: pa.RecordBatch
+    ) -> None:
+        self.offsets, keys = flat_lists(sources["strata"])
+        self.source = np.repeat(np.arange(len(sources)), np.diff(self.offsets))
+        self.stratum, self.tilts = np.searchsorted(strata, keys), tilts
+        words, tilted = flat_lists(sources["words"])[1], np.exp(tilts)[self.stratum]
+        # Newton's method for each source's own factor. Every step caps another cell or is exact.
+        is_capped = np.zeros(len(words), bool)
+        while True:
+            missing = sources["target"].to_numpy() - self._by_source(cap * words * is_capped)
+            factors = _ratio(missing.clip(min=0), self._by_source(words * tilted * ~is_capped))
+            self.rates = np.where(is_capped, cap, factors[self.source] * tilted)
+            if (self.rates <= cap).all():
+                break
+            is_capped |= self.rates > cap
+        self.taken = words * self.rates
+        self.free = self.taken * ~is_capped
+
+    def dual_terms(self) -> np.ndarray:
+        """These sources' part of the dual's value, then per stratum their taken and free words."""
+        logs = np.log(np.where(self.rates > 0, self.rates, 1))
+        value = self.taken @ (self.tilts[self.stratum] - logs)
+        return np.concatenate([[value], self._by_stratum(self.taken), self._by_stratum(self.free)])
+
+    def hessian_times(self, direction: np.ndarray) -> np.ndarray:
+        """How the strata's taken words change as their multipliers move in a direction."""
+        moves = direction[self.stratum]
+        means = _ratio(self._by_source(self.free * moves), self._by_source(self.free))
+        return self._by_stratum(self.free * (moves - means[self.source]))
+
+    def _by_source(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.source, values, len(self.offsets) - 1)
+
+    def _by_stratum(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.stratum, values, len(self.tilts))
+
+
+def with_rates(
+    sources: DataFrame, strata: np.ndarray, stratum_targets: np.ndarray, cap: float
+) -> DataFrame:
+    """Add ``rates``, the source's rate for each of its strata.
+
+    A row of ``sources`` has a ``target`` in words, and lists some of the ascending ``strata`` and
+    their ``words``. Every target up to ``cap`` times the source's words is met exactly.
+    """
+    columns = ["target", "strata", "words"]
+    tilts = _stratum_multipliers(sources.select(columns), strata, stratum_targets, cap)
 
+    def rates(targets: pa.Array, listed: pa.Array, words: pa.Array) -> pa.Array:
+        cells = _Cells(strata, tilts, cap, pa.record_batch([targets, listed, words], columns))
+        return list_array(cells.offsets, cells.rates)
 
-def with_rates(sources: DataFrame, stratum_targets: np.ndarray, cap: float) -> DataFrame:
-    """Add ``rates``, the source's rate for each stratum.
+    return sources.withColumn("rates", F.arrow_udf(rates, "array<double>")(*columns))
 
-    A row of ``sources`` has a ``target`` in words, and lists ``strata`` and their ``words``. Every
-    target up to ``cap`` times the source's words is met exactly.
-    """
-    tilts = _stratum_multipliers(sources.select("target", "strata", "words"), stratum_targets, cap)
-
-    def rates(targets: pa.Array, strata: pa.Array, words: pa.Array) -> pa.Array:
-        found = _source_rates(targets.to_numpy(), _masses(strata, words, len(tilts)), tilts, cap)
-        return list_array(np.arange(len(found) + 1) * len(tilts), found.ravel())
-
-    solve = F.arrow_udf(rates, "array<double>")
-    return sources.withColumn("rates", solve("target", "strata", "words"))
-
-
-def _stratum_multipliers(sources: DataFrame, targets: np.ndarray, cap: float) -> np.ndarray:
-    """Damped Newton steps, each from one pass over the sources."""
-    scale = np.maximum(targets, 1.0)
-
-    def dual(tilts: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        terms = sources.mapInArrow(functools.partial(_dual_terms, tilts, cap), "i LONG, x DOUBLE")
-        sums = np.zeros(1 + len(tilts) * (1 + len(tilts)))
-        for index, total in terms.groupBy("i").sum("x").collect():
-            sums[index] = total
-        (value,), taken, hessian = np.split(sums, [1, 1 + len(tilts)])
-        return (
-            value - targets @ tilts + SOFTNESS * scale @ tilts**2 / 2,
-            taken - targets + SOFTNESS * scale * tilts,
-            hessian.reshape(len(tilts), -1) + np.diag(SOFTNESS * scale),
-        )
-
-    tilts = np.zeros(len(targets))
-    value, gradient, hessian = dual(tilts)
+
+def _stratum_multipliers(
+    sources: DataFrame, strata: np.ndarray, targets: np.ndarray, cap: float
+) -> np.ndarray:
+    """Damped Newton steps. Each value, gradient or product is one pass over the sources."""
+    scale, n_strata = np.maximum(targets, 1.0), len(strata)
+    ridge = SOFTNESS * scale
+
+    def summed(at: np.ndarray, terms: Callable[[_Cells], np.ndarray], size: int) -> np.ndarray:
+        return sum_over_batches(sources, lambda batch: terms(_Cells(strata, at, cap, batch)), size)
+
+    def dual(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = summed(at, _Cells.dual_terms, 1 + 2 * n_strata)
+        (value,), taken, free = np.split(sums, [1, 1 + n_strata])
+        return value - targets @ at + ridge @ at**2 / 2, taken - targets + ridge * at, free + ridge
+
+    def hessian_times(at: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return ridge * direction + summed(at, lambda each: each.hessian_times(direction), n_strata)
+
+    tilts = np.zeros(n_strata)
+    value, gradient, diagonal = dual(tilts)
     while (np.abs(gradient) > TOLERANCE * scale).any():
-        step = np.linalg.solve(hessian, gradient)
+        step = _newton_step(functools.partial(hessian_times, tilts), diagonal, gradient)
         step *= min(1, MAX_STEP / np.abs(step).max())
         while (trial := dual(tilts - step))[0] > value + 1e-12 * scale.sum():
             step /= 2
-        tilts, (value, gradient, hessian) = tilts - step, trial
+        tilts, (value, gradient, diagonal) = tilts - step, trial
     return tilts
 
 
-def _dual_terms(
-    tilts: np.ndarray, cap: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each batch's part of the dual's value, gradient and Hessian, as one numbered vector."""
-    for batch in batches:
-        masses = _masses(batch["strata"], batch["words"], len(tilts))
-        rates = _source_rates(batch["target"].to_numpy(), masses, tilts, cap)
-        taken = masses * rates
-        value = (taken * (tilts - np.log(np.where(rates > 0, rates, 1)))).sum()
-        free = np.where(rates < cap, taken, 0)
-        shares = free / np.maximum(free.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-        hessian = np.diag(free.sum(axis=0)) - free.T @ shares
-        terms = np.concatenate([[value], taken.sum(axis=0), hessian.ravel()])
-        yield pa.record_batch({"i": np.arange(len(terms)), "x": terms})
-
-
-def _source_rates(
-    targets: np.ndarray, masses: np.ndarray, tilts: np.ndarray, cap: float
+def _newton_step(
+    hessian_times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, gradient: np.ndarray
 ) -> np.ndarray:
-    """Newton's method for each source's own factor. Every step caps another stratum or is exact."""
-    factors, tilted = np.zeros(len(targets)), np.exp(tilts)
-    rates = np.zeros_like(masses)
-    for _ in range(len(tilts) + 1):
-        slopes = (masses * (rates < cap)) @ tilted
-        missing = targets - (masses * rates).sum(axis=1)
-        factors += np.divide(missing, slopes, out=np.zeros_like(slopes), where=slopes * missing > 0)
-        rates = np.minimum(factors[:, None] * tilted, cap)
-    return rates
-
-
-def _masses(strata: pa.Array, words: pa.Array, n_strata: int) -> np.ndarray:
-    offsets, columns = flat_lists(strata)
-    masses = np.zeros((len(strata), n_strata))
-    masses[np.repeat(np.arange(len(strata)), np.diff(offsets)), columns] = flat_lists(words)[1]
-    return masses
+    """Conjugate gradients, preconditioned by a bound on the Hessian's diagonal."""
+    step, left, direction = np.zeros_like(gradient), gradient, gradient / diagonal
+    energy = first_energy = left @ direction
+    while energy > STEP_TOLERANCE**2 * first_energy:
+        response = hessian_times(direction)
+        length = energy / (direction @ response)
+        step, left = step + length * direction, left - length * response
+        energy, before = left @ (left / diagonal), energy
+        direction = left / diagonal + energy / before * direction
+    return step
+
+
+def _ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    return np.divide(above, below, out=np.zeros(len(above)), where=below > 0)

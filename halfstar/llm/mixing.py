@@ -18,7 +18,6 @@ from halfstar.operators.skew import lookup
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import Written, materialize, measure, scratch_scope, scratch_table
 
-MAX_STRATA = 32
 ROWS_PER_LOT = 2_000
 CLOSE_CALLS = 14
 COPIES_PER_RUN = 10_000
@@ -82,13 +81,14 @@ def mix_sources(
 
     The sources share ``total_share`` of all words by weight. A target stops at ``max_copies`` times
     its source's size, and the excess is shared again. As far as those targets allow, the mix keeps
-    the corpus's shares of ``stratum_column``, such as the language; values beyond the 32 largest
-    count as one. Rates come from entropy balancing and are rounded in bounded lots of each source,
-    each lot to the words it is due. The result depends on the seed but not on the partitioning.
+    the corpus's shares of ``stratum_column``, such as the language, of which the driver holds one
+    number per value. Rates come from entropy balancing and are rounded in bounded lots of each
+    source, each lot to the words it is due. The result depends on the seed, not on partitioning.
 
     Null is a source and a stratum like any other. A source without a positive weight gets nothing,
     and neither does a null or blank text. Rows that agree in id, text, source and stratum each
-    count, and are taken as copies of one of them.
+    count, and are taken as copies of one of them. Other columns are ignored by the plan and pass
+    through the mix, and an empty table gives an empty one.
     """
     text, source = F.col(text_column).cast("string"), F.col(source_column)
     doc_id = F.col(id_column).cast("long")
@@ -105,22 +105,13 @@ def mix_sources(
         *(key.alias(name) for name, key in keys.items()),
     )
     with scratch_scope(docs.sparkSession) as keep:
-        rows, stratum_words = _numbered_strata(scratch_table(sized))
-        sources = _with_targets(rows, weights, total_share * stratum_words.sum(), max_copies)
+        rows = scratch_table(sized)
+        counted = rows.groupBy("stratum").sum("size").toArrow().sort_by("stratum")
+        strata, words = (column.to_numpy() for column in counted.columns)
+        sources = _with_targets(rows, weights, total_share * words.sum(), max_copies)
         n_planned = sources.selectExpr("coalesce(sum(target), 0)").first()[0]
-        stratum_targets = stratum_words * (n_planned / max(stratum_words.sum(), 1))
-        return Mix(keep(_rounded(rows, with_rates(sources, stratum_targets, max_copies))), keys)
-
-
-def _numbered_strata(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Number the largest strata from 1 and all others 0, and count the words of each number."""
-    counted = rows.groupBy("stratum").agg(*named(n="sum(size)"))
-    strata = materialize(counted, n="coalesce(sum(n), 0)")
-    largest = strata.frame.orderBy(F.desc("n"), "stratum").limit(MAX_STRATA).collect()
-    words = [row.n for row in largest]
-    listed = F.lit([row.stratum for row in largest]).cast("array<long>")
-    numbered = rows.withColumn("stratum", F.array_position(listed, F.col("stratum")).cast("int"))
-    return numbered, np.array([strata.figures["n"] - sum(words), *words], float)
+        tilted = with_rates(sources, strata, words * (n_planned / max(words.sum(), 1)), max_copies)
+        return Mix(keep(_rounded(rows, tilted)), keys)
 
 
 def _with_targets(rows: DataFrame, weights: DataFrame, total: float, cap: int) -> DataFrame:
@@ -156,11 +147,13 @@ def _with_targets(rows: DataFrame, weights: DataFrame, total: float, cap: int) -
 
 
 def _rounded(rows: DataFrame, sources: DataFrame) -> Written:
-    tilted = materialize(sources.select("source_key", "source_size", "target", "n_lots", "rates"))
+    cells = "inline(arrays_zip(strata, rates)) AS (stratum, rate)"
+    tilted = materialize(sources.selectExpr("source_key", "source_size", "target", "n_lots", cells))
+    distinct = rows.groupBy(*rows.columns).agg(*named(n_rows="count(*)"))
     lots = (
-        lookup(rows.groupBy(*rows.columns).agg(*named(n_rows="count(*)")), tilted, ["source_key"])
-        .selectExpr("*", "rates[stratum] AS rate", f"{bucket('n_lots', 'draw')} AS lot")
-        .drop("rates", "n_lots", "stratum")
+        lookup(distinct, tilted, ["source_key", "stratum"], like=rows)
+        .selectExpr("*", f"{bucket('n_lots', 'draw')} AS lot")
+        .drop("n_lots", "stratum")
     )
     schema = StructType([*lots.schema, StructField("n_taken", LongType())])
     decisions = lots.groupBy("source_key", "lot").applyInArrow(_round_lot, schema)

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from halfstar.llm.balancing import SOFTNESS
 from halfstar.llm.mixing import mix_sources, rotating_weights
 from tests.llm.support import with_clashing, words_of
 from tests.support import assert_same_rows, frame_of
@@ -87,3 +88,29 @@ def test_tables_without_words(spark, rows):
     mix = mix_sources(docs, rotating_weights(docs, (1, 2, 3)))
     assert [row.taken for row in mix.plan().collect()] == [0] * len(rows)
     assert mix.apply(docs).isEmpty()
+
+
+def test_the_rates_of_a_hundred_strata_equal_a_plain_solve_of_the_dual(spark):
+    words = np.random.default_rng(8).integers(1, 600, (4, 100)) * [[1], [2], [9], [1]]
+    words[0, :50] *= 6
+    words[2, 7] = 100_000
+    rows = [(100 * s + k, "w " * n, str(s), str(k)) for (s, k), n in np.ndenumerate(words)]
+    docs = frame_of(spark, rows, SOURCED)
+    plan = mix_sources(docs, rotating_weights(docs, (1, 2, 3)), stratum_column="lang").plan()
+
+    def root(excess, shape):
+        low, high = np.full(shape, -20.0), np.full(shape, 20.0)
+        for _ in range(40):
+            is_over = excess(middle := (low + high) / 2) > 0
+            low, high = np.where(is_over, low, middle), np.where(is_over, middle, high)
+        return low
+
+    def taken(of_sources, of_strata):
+        return words * np.minimum(np.exp(of_sources[:, None] + of_strata), 3)
+
+    targets, tilts = [plain_targets(rows)[1][str(source)] for source in range(4)], np.zeros(100)
+    for _ in range(600):
+        levels = root(lambda a, b=tilts: taken(a, b).sum(axis=1) - targets, 4)
+        tilts = root(lambda b, a=levels: (taken(a, b) - words * (1 - SOFTNESS * b)).sum(0), 100)
+    rates = [row.rate for row in plan.orderBy("doc_id").collect()]
+    np.testing.assert_allclose(rates, (taken(levels, tilts) / words).ravel(), rtol=0.01, atol=1e-3)
