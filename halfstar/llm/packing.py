@@ -3,20 +3,24 @@
 import functools
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from halfstar.functions.sql import bucket, named
 from halfstar.llm.bins import best_fit_decreasing, lower_bound, offsets_in_bins
 from halfstar.llm.columns import wrapped
-from halfstar.operators.ordering import INDEX_BITS
-from halfstar.sources.scratch import Written, materialize, release, scratch_table
-
-PLACES = "partition BIGINT, bin BIGINT, offset BIGINT, n_sequences BIGINT, lower_bound BIGINT"
+from halfstar.operators.ordering import INDEX_BITS, with_positions
+from halfstar.operators.skew import NO_HOT_KEYS, lookup
+from halfstar.sources.scratch import Written, materialize, scratch_scope
+
+PLACES = (
+    "size BIGINT, serial BIGINT, partition BIGINT, bin BIGINT, offset BIGINT, "
+    "n_sequences BIGINT, lower_bound BIGINT"
+)
 ADDED = ("sequence_id", "offset", "partition", "n_sequences", "lower_bound")
 HAS_GAP = "n_sequences > lower_bound"
 
@@ -33,98 +37,134 @@ def pack(
     Every task deals its rows to the partitions in turn, by length, so that all get the same mix of
     lengths. Each partition is packed by best-fit decreasing. One whose number of ``n_sequences``
     equals its ``lower_bound`` from dual-feasible functions is proven optimal and rests. The others
-    meet in pairs, in the order of their spare room, to repack the rows of their unfilled sequences
-    together. One of the two then takes the fullest sequences and the other the rest, which gathers
-    the spare room in ever fewer partitions. No exchange adds a sequence. Exchanges go on until at
-    most one partition has a gap, or none is saved in as many of them as it takes to gather all
-    spare room in one place. ``exchange_rounds``, if given, ends them sooner.
-
-    Every row is placed once, repeated ones too. Other columns pass through, except those named
-    like the added ones: ``sequence_id``, ``offset``, ``partition``, ``n_sequences`` and
-    ``lower_bound``. A row whose length is null or not from 1 to ``capacity`` gets nulls in them.
+    set their full sequences aside, as a partition that is optimal too. They then meet in pairs, in
+    the order of their spare room, to repack the remaining rows together. One of the two takes the
+    fullest sequences and the other the rest, which gathers the spare room in ever fewer partitions.
+    No exchange adds a sequence. Exchanges go on until at most one partition has a gap, or none is
+    saved in as many of them as it takes to gather all spare room in one place.
+    ``exchange_rounds``, if given, ends them sooner.
+
+    Every row is placed once, repeated ones too, and an empty table gives an empty one. Other
+    columns pass through, except those named like the added ones: ``sequence_id``, ``offset``,
+    ``partition``, ``n_sequences`` and ``lower_bound``. A row whose length is null or not from 1 to
+    ``capacity`` gets nulls in them. Only lengths are exchanged, so rows may carry their tokens.
     """
     sized = wrapped(pieces.drop(*ADDED), size=F.col(length_column).cast("long"))
-    ordered = sized.sortWithinPartitions("size")
-    rows = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
-    schema = StructType([*rows.frame.schema, *StructType.fromDDL(PLACES)])
+    rows = materialize(sized.withColumn("serial", F.monotonically_increasing_id()))
     n_partitions = max(1, math.ceil(rows.rows / partition_rows))
-    fits = f"coalesce(size BETWEEN 1 AND {capacity}, false)"
 
     def first_packing(table: pa.Table) -> pa.Table:
         table = table.sort_by("serial")
         bins = best_fit_decreasing(table["size"].to_numpy(), capacity)
-        return _certified(table, table["partition"][0].as_py(), bins, capacity)
-
-    def exchange(table: pa.Table) -> pa.Table:
-        return _exchange(table.sort_by("serial"), capacity)
-
-    first_served = bucket(n_partitions, f"shiftright(serial, {INDEX_BITS})")
-    partition = f"(serial + {first_served}) % {n_partitions} AS partition"
-    dealt = rows.frame.where(fits).selectExpr("*", partition)
-    packed = materialize(dealt.groupBy("partition").applyInArrow(first_packing, schema))
-    parts, partitions, n_idle = [], _partitions(packed, capacity), 0
-    for _ in itertools.islice(itertools.count(), exchange_rounds):
-        with_gap = [each for each in partitions if each.has_gap]
-        if len(with_gap) < 2 or n_idle >= (len(with_gap) - 1).bit_length():
-            break
-        if len(with_gap) < len(partitions):
-            parts.append(scratch_table(packed.frame.where(f"NOT {HAS_GAP}")))
-        pairs, earlier = _paired(packed.frame, with_gap), packed
-        packed = materialize(pairs.groupBy("pair").applyInArrow(exchange, schema))
-        release(earlier)
-        partitions = _partitions(packed, capacity)
-        n_saved = sum(each.n for each in with_gap) - sum(each.n for each in partitions)
-        n_idle = 0 if n_saved else n_idle + 1
-    placed = functools.reduce(DataFrame.union, [*parts, packed.frame])
+        return _settled(table, table["partition"][0].as_py(), bins, capacity, n_partitions)
+
+    first_served = bucket(n_partitions, f"shiftright(turn, {INDEX_BITS})")
+    partition = f"(turn + {first_served}) % {n_partitions} AS partition"
+    dealt = (
+        rows.frame.where(f"size BETWEEN 1 AND {capacity}")
+        .select("size", "serial")
+        .sortWithinPartitions("size", "serial")
+        .withColumn("turn", F.monotonically_increasing_id())
+        .selectExpr("size", "serial", partition)
+        .groupBy("partition")
+    )
+    with scratch_scope(pieces.sparkSession) as keep:
+        packed, parts, n_idle = _stored(dealt.applyInArrow(first_packing, PLACES)), [], 0
+        for exchange in itertools.islice(itertools.count(2), exchange_rounds):
+            n_open, n_before = packed.figures["n_open"], packed.figures["n_open_sequences"]
+            if n_open < 2 or n_idle >= (n_open - 1).bit_length():
+                break
+            parts.append(packed.frame.where(f"NOT {HAS_GAP}"))
+            packed = _exchanged(packed.frame.where(HAS_GAP), capacity, exchange * n_partitions)
+            n_idle = 0 if packed.figures["n_sequences"] < n_before else n_idle + 1
+        places = keep(materialize(functools.reduce(DataFrame.union, parts, packed.frame)))
+    # Serial numbers are unique, so none is hot.
+    placed = lookup(rows.frame, places, ["serial", "size"], hot=NO_HOT_KEYS)
+    sequence_id = F.expr("shiftleft(partition, 32) + bin")
+    return placed.withColumn("sequence_id", sequence_id).select("row.*", *ADDED)
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """Packed pieces as a row per ``sequence_id``: its ``ids`` in a row, and its ``pieces``."""
+    parts = "sort_array(collect_list(struct(offset, doc_id, piece, length, ids)))"
     return (
-        placed.unionByName(rows.frame.where(f"NOT {fits}"), allowMissingColumns=True)
-        .withColumn("sequence_id", F.expr("shiftleft(partition, 32) + bin"))
-        .select("row.*", *ADDED)
+        pieces.groupBy("sequence_id")
+        .agg(*named(parts=parts))
+        .select(
+            "sequence_id",
+            *named(
+                ids="aggregate(parts.ids, X'', (so_far, next) -> concat(so_far, next))",
+                pieces="transform(parts, p -> struct(p.doc_id, p.piece, p.offset, p.length))",
+            ),
+        )
     )
 
 
-def _partitions(packed: Written, capacity: int) -> list[Row]:
-    """Each ``partition``, its ``n`` sequences and whether it ``has_gap``, the roomiest first."""
-    totals = named(n="max(n_sequences)", has_gap=f"any({HAS_GAP})", load="sum(size)")
-    partitions = packed.frame.groupBy("partition").agg(*totals).collect()
-    return sorted(partitions, key=lambda each: (each.load - each.n * capacity, each.partition))
+def _stored(packed: DataFrame) -> Written:
+    """Store places, counting the sequences and those of the partitions that have a gap."""
+    return materialize(
+        packed,
+        n_sequences="count_if(offset = 0)",
+        n_open_sequences=f"count_if(offset = 0 AND {HAS_GAP})",
+        n_open=f"count_if(offset = 0 AND bin = 0 AND {HAS_GAP})",
+    )
+
 
+def _exchanged(packed: DataFrame, capacity: int, aside: int) -> Written:
+    """One exchange between all neighbours in the order of spare room, the roomiest first."""
+    fullness = f"sum(size) - max(n_sequences) * {capacity}"
+    partitions = packed.groupBy("partition").agg(*named(fullness=fullness))
+    ranked = with_positions(partitions.orderBy("fullness", "partition"))
+    pairs = replace(ranked, frame=ranked.frame.selectExpr("partition", "(position - 1) DIV 2 pair"))
 
-def _paired(packed: DataFrame, partitions: list[Row]) -> DataFrame:
-    """The rows of the listed partitions, where two neighbours in the list share a ``pair``."""
-    numbers = [each.partition for each in partitions]
-    pairs = pa.table({"partition": numbers, "pair": np.arange(len(numbers)) // 2})
-    joined = packed.join(F.broadcast(packed.sparkSession.createDataFrame(pairs)), "partition")
-    return joined.select(*packed.columns, "pair")
+    def exchange(table: pa.Table) -> pa.Table:
+        return _exchange(table.sort_by("serial"), capacity, aside)
 
+    paired = lookup(packed, pairs, ["partition"], hot=NO_HOT_KEYS)
+    return _stored(paired.groupBy("pair").applyInArrow(exchange, PLACES))
 
-def _exchange(table: pa.Table, capacity: int) -> pa.Table:
-    """Repack the unfilled bins of two partitions as one pool, and deal all bins out again."""
+
+def _exchange(table: pa.Table, capacity: int, aside: int) -> pa.Table:
+    """Repack the bins of two partitions as one pool, and deal them out again."""
     partitions, side = np.unique(table["partition"].to_numpy(), return_inverse=True)
     if len(partitions) == 1:
         return table.drop_columns("pair")
     sizes = table["size"].to_numpy()
     bins = 2 * table["bin"].to_numpy() + side
-    pooled = np.bincount(bins, sizes)[bins] < capacity
-    repacked = best_fit_decreasing(sizes[pooled], capacity)
-    if len(np.unique(repacked)) <= len(np.unique(bins[pooled])):
-        bins[pooled] = bins.max() + 1 + repacked
+    repacked = best_fit_decreasing(sizes, capacity)
+    if len(np.unique(repacked)) <= len(np.unique(bins)):
+        bins = repacked
     # One partition takes the emptier half, so that emptier halves meet in the next exchange.
     by_load = np.argsort(np.bincount(bins, sizes), kind="stable")
     is_emptier = np.isin(bins, by_load[np.cumsum(np.bincount(bins)[by_load]) <= len(bins) // 2])
     return pa.concat_tables(
-        _certified(table.filter(taken), partition, bins[taken], capacity)
+        _settled(table.filter(taken), partition, bins[taken], capacity, aside)
         for partition, taken in zip(partitions, (is_emptier, ~is_emptier))
     )
 
 
+def _settled(
+    table: pa.Table, partition: int, bins: np.ndarray, capacity: int, aside: int
+) -> pa.Table:
+    """A partition with its certificate. If it has a gap, its full bins go so many places aside."""
+    sizes = table["size"].to_numpy()
+    if len(np.unique(bins)) <= lower_bound(sizes, capacity):
+        return _certified(table, partition, bins, capacity)
+    is_full = np.bincount(bins, sizes)[bins] == capacity
+    return pa.concat_tables(
+        _certified(table.filter(taken), number, bins[taken], capacity)
+        for number, taken in ((partition, ~is_full), (partition + aside, is_full))
+    )
+
+
 def _certified(table: pa.Table, partition: int, bins: np.ndarray, capacity: int) -> pa.Table:
     """One partition's rows with their places, its number of bins and the bound on that number."""
     sizes = table["size"].to_numpy()
     used, bins = np.unique(bins, return_inverse=True)
     return pa.table(
         {
-            **{name: table[name] for name in ("row", "size", "serial")},
+            "size": sizes,
+            "serial": table["serial"],
             "partition": np.full(len(table), partition),
             "bin": bins,
             "offset": offsets_in_bins(sizes, bins),

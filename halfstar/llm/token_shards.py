@@ -57,9 +57,10 @@ def write_token_shards(
 
     Every input row is a document, whether its id is null or repeated. A null or empty text is just
     ``end_id``. Pieces of equal length are placed in input order. An empty table gives no shards.
+    Other columns are ignored, and the names of special tokens in a text are ordinary text.
     """
     spark = docs.sparkSession
-    cutter = Cutter(spark, tokenizer_path, sequence_length, end_id)
+    cutter = Cutter(spark, tokenizer_path, sequence_length, end_id, spell_specials=True)
     id_type = "<u2" if max(*cutter.load().get_vocab().values(), end_id) < 1 << 16 else "<u4"
     with new_version(spark, output_dir) as version:
         folder = qualified(spark, f"{version.path}/shards")

@@ -1,6 +1,7 @@
 """Token ids of whole texts, cut without loss into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -45,25 +46,31 @@ class Pieces:
 class Cutter:
     """Turns batches of ``doc_id`` and ``text`` into pieces, inside a task.
 
-    A document is the ids of its whole text, then ``end_id``. A null text is empty, and the names
-    of special tokens are ordinary text. Only documents longer than ``max_tokens`` are cut, and only
-    their first piece may be shorter. The tokenizer's file is read where the job is submitted; by
-    default it is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    A document is the ids of its whole text, then ``end_id``. A null text is empty. The name of a
+    special token in a text becomes that token, or with ``spell_specials`` is ordinary text. Only
+    documents longer than ``max_tokens`` are cut, and only their first piece may be shorter. The
+    tokenizer's file is read where the job is submitted; by default it is ``byte_bpe_50k.json`` in
+    the folder that ``TOKENIZER_DIR`` names.
     """
 
     def __init__(
-        self, spark: SparkSession, tokenizer_path: str | None, max_tokens: int, end_id: int
+        self,
+        spark: SparkSession,
+        tokenizer_path: str | None,
+        max_tokens: int,
+        end_id: int,
+        spell_specials: bool,
     ) -> None:
         path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self.definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-        self.max_tokens, self.end_id = max_tokens, end_id
+        self.max_tokens, self.end_id, self.spell_specials = max_tokens, end_id, spell_specials
 
     def load(self) -> Tokenizer:
         """The tokenizer, set to neither truncate nor pad."""
         tokenizer = Tokenizer.from_str(self.definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self.spell_specials
         return tokenizer
 
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
@@ -71,8 +78,13 @@ class Cutter:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = self.load()
         encode = _encode_by_word if _splits_into_words(tokenizer) else _encode_whole
+        added = {} if self.spell_specials else tokenizer.get_added_tokens_decoder()
+        specials = "|".join(re.escape(token.content) for token in added.values())
         for portion in portions(text_slices(batches), lambda batch: batch.nbytes, PORTION_BYTES):
             for batch, encoded in zip(portion, encode(tokenizer, [b["text"] for b in portion])):
+                # Cutting a text into words would also cut the name of a special token.
+                if specials and encode is _encode_by_word and _has_match(batch["text"], specials):
+                    (encoded,) = _encode_whole(tokenizer, [batch["text"]])
                 yield self._cut(batch["doc_id"], *encoded)
 
     def _cut(self, doc_ids: pa.Array, offsets: np.ndarray, ids: np.ndarray) -> Pieces:
@@ -96,13 +108,15 @@ def cut_documents(
     tokenizer_path: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    spell_specials: bool = False,
 ) -> DataFrame:
     """A row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     ``ids`` holds little-endian unsigned 32-bit integers. Every input row is a document of its own,
-    whether its id is null or repeated; see ``Cutter`` for the rest.
+    whether its id is null or repeated. Other columns are ignored, and an empty table has no
+    pieces. See ``Cutter`` for the rest.
     """
-    cutter = Cutter(docs.sparkSession, tokenizer_path, max_tokens, end_id)
+    cutter = Cutter(docs.sparkSession, tokenizer_path, max_tokens, end_id, spell_specials)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in cutter.pieces(batches):
@@ -112,6 +126,10 @@ def cut_documents(
     return id_and_text(docs, id_column, text_column).mapInArrow(cut, f"{PIECES}, ids BINARY")
 
 
+def _has_match(texts: pa.Array, pattern: str) -> bool:
+    return bool(pc.any(pc.match_substring_regex(texts, pattern)).as_py())
+
+
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer splits wherever ``_words`` does, and never merges a zero byte."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model

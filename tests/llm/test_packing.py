@@ -28,15 +28,17 @@ TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
 @functools.cache
-def tokenizer(name="byte_bpe_50k.json"):
+def tokenizer(name="byte_bpe_50k.json", spell_specials=False):
     loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    loaded.encode_special_tokens = True
+    if spell_specials:
+        loaded.encode_special_tokens = True
     return loaded
 
 
-def plain_pieces(rows, max_tokens, end_id, name="byte_bpe_50k.json"):
+def plain_pieces(rows, max_tokens, end_id, name="byte_bpe_50k.json", spell_specials=False):
+    encode = tokenizer(name, spell_specials).encode
     for doc_id, text in rows:
-        ids = [*tokenizer(name).encode(text or "", add_special_tokens=False).ids, end_id]
+        ids = [*encode(text or "", add_special_tokens=False).ids, end_id]
         cuts = [0, *sorted(range(len(ids), 0, -max_tokens))]
         for piece, (start, end) in enumerate(itertools.pairwise(cuts)):
             yield doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()
@@ -59,8 +61,9 @@ def fewest_bins(sizes, capacity, loads=()):
 @given(st.lists(TRICKY_TEXT | st.text(), min_size=1))
 def test_tokenising_by_word_gives_the_ids_of_the_whole_text(texts):
     slices = [pa.array([""]), pa.array(texts), pa.array([None], pa.string())]
-    _, (offsets, ids), _ = tokens._encode_by_word(tokenizer(), slices)
-    expected = [tokenizer().encode(text, add_special_tokens=False).ids for text in texts]
+    spelling = tokenizer(spell_specials=True)
+    _, (offsets, ids), _ = tokens._encode_by_word(spelling, slices)
+    expected = [spelling.encode(text, add_special_tokens=False).ids for text in texts]
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == expected
 
 
@@ -156,7 +159,7 @@ def test_shards_give_back_every_document(spark, tmp_path):
         assert np.frombuffer(sequence.position_ids, "<u2").tolist() == positions
         assert all(set(padding) == {50256} for padding in segments[len(sequence.pieces) :])
         found += [(*p, ids.astype("<u4").tobytes()) for p, ids in zip(sequence.pieces, segments)]
-    assert in_order(found) == in_order(plain_pieces(ROWS, 64, 50256))
+    assert in_order(found) == in_order(plain_pieces(ROWS, 64, 50256, spell_specials=True))
     assert sum(piece[3] for piece in found) > 0.98 * 64 * len(sequences)
 
 
