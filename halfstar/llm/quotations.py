@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from halfstar.functions.sql import named
 from halfstar.operators.ordering import sort_across_partitions, with_positions
+from halfstar.operators.running import running
 from halfstar.operators.skew import lookup
 from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
@@ -27,8 +28,14 @@ SENTENCE_END = re.compile(r"[.!?。] ")
 # A shorter sentence, such as a greeting, says too little about who wrote it first.
 MIN_SENTENCE_LETTERS = 20
 
-QUOTED = pa.struct({"level": pa.int32(), "passage": pa.int64(), "weight": pa.int32()})
-PARSED = pa.struct({"text": pa.string(), "own": pa.list_(pa.int64()), "quoted": pa.list_(QUOTED)})
+# A text is a list of parts. Those that look like quotations have a number, as do their passages.
+PART = pa.struct({"quotation": pa.int32(), "text": pa.string()})
+QUOTED = pa.struct(
+    {"quotation": pa.int32(), "level": pa.int32(), "passage": pa.int64(), "weight": pa.int32()}
+)
+PARSED = pa.struct(
+    {"parts": pa.list_(PART), "own": pa.list_(pa.int64()), "quoted": pa.list_(QUOTED)}
+)
 
 
 def link_quotations(
@@ -41,52 +48,63 @@ def link_quotations(
     """Every message as a turn of a conversation, with its quotations and their lead-ins removed.
 
     The columns are ``conversation_id`` (the id of its first message), ``turn`` (from 0),
-    ``message_id``, ``reply_to``, ``depth``, ``role`` and ``text``. Turns are ordered by depth, time
-    and id, so a reply always follows what it answers.
+    ``message_id``, ``reply_to``, ``depth``, ``role``, ``text`` and ``ambiguous``. Turns are ordered
+    by depth, time and id, so a reply always follows what it answers.
 
-    A quoted passage is matched, whatever its case and line breaks, to the message that first wrote
-    it. A message replies to the earlier message that wrote most of its outermost traceable level of
+    A quoted passage is matched, whatever its case and line breaks, to the latest earlier message
+    that wrote it. A message replies to the one that wrote most of its outermost traceable level of
     quotation, where a passage counts less the more messages wrote it; ties go to the later message.
     The quotation nested inside tells apart messages with the same words: a quoted "Yes" goes to the
-    one that said it to the same question.
+    one that said it to the same question. A link is ``ambiguous`` if all its passages had several
+    earlier writers, so that only time, or at equal times the id, decided it.
 
-    A message that quotes nothing known starts a conversation, and a null text is empty. Null times
-    and ids sort first. Rows with the same id and time are all returned, at the same turn.
+    Marked lines that match no earlier message, such as a ``>>>`` prompt, stay in the text. A
+    message that quotes nothing known starts a conversation, and a null text is empty. Null times
+    and ids sort first. Rows with the same id and time are all returned, at the same turn. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     node = F.struct(F.col(time_column).alias("sent"), F.col(id_column).alias("id")).alias("node")
     parse = F.arrow_udf(_parse_all, from_arrow_type(PARSED))(F.col(text_column).cast("string"))
     rows = messages.select(node, F.col(role_column).alias("role"), parse.alias("parsed"))
     parsed = scratch_table(rows.select("node", "role", "parsed.*"))
     with scratch_scope(messages.sparkSession) as keep:
-        links = parsed.select("node").distinct().join(_parents(parsed), "node", "left")
+        replies = materialize(_replies(parsed))
+        links = parsed.select("node").distinct().join(replies.frame, "node", "left")
         order = ["root", "depth", "node"]
         ordered = with_positions(sort_across_partitions(_with_roots(links), order))
         firsts = ordered.frame.where("depth = 0").selectExpr("root", "position AS first")
-        turns = keep(materialize(lookup(ordered.frame, replace(ordered, frame=firsts), ["root"])))
-    return lookup(parsed.select("node", "role", "text"), turns, ["node"]).selectExpr(
+        placed = lookup(ordered.frame, replace(ordered, frame=firsts), ["root"])
+        turns = keep(materialize(placed.join(replies.frame.drop("parent"), "node", "left")))
+    kept = "filter(parts, part -> array_contains(traced, part.quotation) IS NOT TRUE).text"
+    return lookup(parsed.select("node", "role", "parts"), turns, ["node"]).selectExpr(
         "root.id AS conversation_id",
         "position - first AS turn",
         "node.id AS message_id",
         "parent.id AS reply_to",
         "depth",
         "role",
-        "text",
+        rf"btrim(array_join({kept}, '\n'), '\r\n') AS text",
+        "ambiguous IS TRUE AS ambiguous",
     )
 
 
 def quote_blocks(text: str) -> Iterator[tuple[int, str]]:
     """The runs of lines at each level of quotation, without their marks and lead-in lines."""
+    lines = ((level, line) for level, line in _levelled_lines(text) if line is not None)
     blocks = [
         (level, "\n".join(line for _, line in run))
-        for level, run in groupby(_levelled_lines(text), key=lambda each: each[0])
+        for level, run in groupby(lines, key=lambda each: each[0])
     ]
     for (level, block), (next_level, _) in zip(blocks, [*blocks[1:], (0, "")]):
         leads_in = next_level > level and block.rstrip().endswith(ATTRIBUTION_ENDINGS)
         yield level, block.rstrip().rpartition("\n")[0] if leads_in else block
 
 
-def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
-    """A line's level counts its marks, and the "Original Message" lines that it stands under."""
+def _levelled_lines(text: str) -> Iterator[tuple[int, str | None]]:
+    """Each line's level and content, which "Original Message" lines and their headers lack.
+
+    The level counts the line's marks and the "Original Message" lines that it stands under.
+    """
     marks_of_originals, in_headers = [], False
     for line in text.split("\n"):
         marks = QUOTE_MARKS.match(line)[0]
@@ -99,7 +117,26 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
             in_headers = True
         elif not (in_headers and MAIL_HEADER.match(content)):
             in_headers = False
-            yield n_marks + len(marks_of_originals), content
+        yield n_marks + len(marks_of_originals), None if in_headers else content
+
+
+def _parts(text: str) -> Iterator[tuple[int | None, str]]:
+    """The text in runs of lines as written. A quotation has a number and starts at its lead-in."""
+    marked = zip((level > 0 for level, _ in _levelled_lines(text)), text.split("\n"))
+    waiting = []
+    for number, (is_quoted, run) in enumerate(groupby(marked, key=lambda each: each[0])):
+        lines = [line for _, line in run]
+        if not is_quoted:
+            waiting = lines
+            continue
+        above = "\n".join(waiting).rstrip()
+        n_own = above.count("\n") if above.endswith(ATTRIBUTION_ENDINGS) else len(waiting)
+        if n_own:
+            yield None, "\n".join(waiting[:n_own])
+        yield number, "\n".join([*waiting[n_own:], *lines])
+        waiting = []
+    if waiting:
+        yield None, "\n".join(waiting)
 
 
 def _parse_all(texts: pa.Array) -> pa.Array:
@@ -109,19 +146,22 @@ def _parse_all(texts: pa.Array) -> pa.Array:
 def _parse(text: str) -> dict:
     blocks = list(quote_blocks(text))
     own = "\n".join(block.strip("\r\n") for level, block in blocks if not level and block.strip())
+    parts = list(_parts(text))
     quoted = [
-        (level, passage, length)
-        for level, block in blocks
+        (number, level, passage, length)
+        for number, part in parts
+        if number is not None
+        for level, block in quote_blocks(part)
         if level
         for passage, length in _passages(block).items()
     ]
     written = list(_passages(own))
     for level, exchange, weight in _exchanges(blocks):
         if level:
-            quoted.append((level, exchange, weight))
+            quoted.append((None, level, exchange, weight))
         else:
             written.append(exchange)
-    return {"text": own, "own": written, "quoted": quoted}
+    return {"parts": parts, "own": written, "quoted": quoted}
 
 
 def _exchanges(blocks: Sequence[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
@@ -150,20 +190,35 @@ def _hash(passage: str) -> int:
     return xxhash.xxh3_64_intdigest(passage.encode()) - 2**63
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """``node`` and ``parent`` for each message that quotes an earlier one."""
-    originals = materialize(
-        parsed.selectExpr("node", "explode(own) AS passage")
-        .groupBy("passage")
-        .agg(*named(original="min(node)", n_writers="count(*)"))
-    )
+def _replies(parsed: DataFrame) -> DataFrame:
+    """Each ``node`` that quotes an earlier one: its ``parent`` and its ``traced`` quotations.
+
+    Writers and quoters of a passage are put in one order of time, which is an as-of join.
+    """
+    written = parsed.selectExpr("node", "explode(own) AS passage").distinct()
+    writers = written.select("*", *named(original="node", n_writers="1L", writes="true"))
+    quoters = parsed.selectExpr("node", "inline(quoted)", "false AS writes")
+    both = writers.unionByName(quoters, allowMissingColumns=True)
+    best = "struct(-level, votes, original)"
     return (
-        lookup(parsed.selectExpr("node", "inline(quoted)"), originals, ["passage"], "inner")
-        .where("original < node")
+        running(both, ["passage"], ["node", "writes"], original="max", n_writers="sum")
+        .where("NOT writes AND original IS NOT NULL")
         .groupBy("node", "level", "original")
-        .agg(*named(votes="sum(1024L * weight DIV n_writers)"))
+        .agg(
+            *named(
+                votes="sum(1024L * weight DIV n_writers)",
+                ambiguous="min(n_writers) > 1",
+                traced="collect_set(quotation)",
+            )
+        )
         .groupBy("node")
-        .agg(*named(parent="max_by(original, struct(-level, votes, original))"))
+        .agg(
+            *named(
+                parent=f"max_by(original, {best})",
+                ambiguous=f"max_by(ambiguous, {best})",
+                traced="flatten(collect_list(traced))",
+            )
+        )
     )
 
 

@@ -3,8 +3,10 @@
 import random
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import jobs
 from halfstar.llm.quotations import link_quotations, quote_blocks
 from tests.llm.support import in_order, prose, with_clashing
 from tests.support import frame_of, rows_of
@@ -61,7 +63,7 @@ def test_a_forest_comes_back_from_rewrapped_partial_and_nested_quotations(spark,
         rows.append((i, i, "user", "\n".join(lines)))
         expected[i] = (root, i, parent, depth, "user", own)
     turns = link_quotations(frame_of(spark, draw.sample(rows, len(rows)), MESSAGES))
-    assert rows_of(turns.drop("turn")) == in_order(expected.values())
+    assert rows_of(turns.drop("turn", "ambiguous")) == in_order(expected.values())
     for root in (0, 40, 80):
         order = sorted((row[3], i) for i, row in expected.items() if row[0] == root)
         own = turns.where(F.col("conversation_id") == root).select("turn", "message_id")
@@ -80,16 +82,47 @@ def test_odd_messages(spark):
         (7, 7, "a", ">\n> unknown"),
     ]
     messages = with_clashing(frame_of(spark, rows, MESSAGES), "node", "turn")
-    assert rows_of(link_quotations(messages)) == [
+    assert rows_of(link_quotations(messages).drop("ambiguous")) == [
         (None, 0, None, None, 0, None, long),
         *[(None, 1, 2, None, 1, "a", "Yes")] * 2,
         (None, 2, 3, 2, 2, "b", "No"),
-        (4, 0, 4, None, 0, "a", "earlier words"),
+        (4, 0, 4, None, 0, "a", "> later words\nearlier words"),
         (4, 1, 5, 4, 1, "b", "later words"),
         (6, 0, 6, None, 0, "a", ""),
-        (7, 0, 7, None, 0, "a", ""),
+        (7, 0, 7, None, 0, "a", ">\n> unknown"),
     ]
 
 
 def test_an_empty_table(spark):
     assert link_quotations(frame_of(spark, [], MESSAGES)).isEmpty()
+
+
+@pytest.mark.parametrize("plan", ["spark", "as_if_huge"])
+def test_the_job_links_like_a_search_through_all_earlier_messages(spark, request, tmp_path, plan):
+    request.getfixturevalue(plan)
+    draw, rows, expected = random.Random(9), [], {}
+    phrases = [*["Hello, can you help me?"] * 40, *(prose(i, 2) for i in range(80))]
+    for sent, i in sorted((draw.randrange(100), i) for i in range(150)):
+        quoted, own = draw.choice(phrases), draw.choice(phrases)
+        writers = [row[0] for row in rows if row[3].endswith(f"\n{quoted}")]
+        rows.append((i, sent, "user", f"Kim wrote:\n> {quoted}\n{own}"))
+        if writers:
+            expected[i] = (i, expected[writers[-1]][1], writers[-1], own, len(writers) > 1)
+        else:
+            expected[i] = (i, i, None, rows[-1][3], False)
+    frame_of(spark, rows, MESSAGES).write.parquet(f"{tmp_path}/messages.parquet")
+    turns = jobs.linked_conversations(spark, str(tmp_path))
+    found = turns.select("message_id", "conversation_id", "reply_to", "text", "ambiguous")
+    assert rows_of(found) == in_order(expected.values())
+
+
+def test_equal_openings_stay_apart_and_prompts_stay_in_the_text(spark):
+    opening, answer = "Hello, can you help me?", "Try this:\n\n>>> 1 + 1\n2"
+    texts = {1: opening, 2: f"> {opening}\nNo.", 5: opening, 6: f"> {opening}\n{answer}"}
+    turns = link_quotations(frame_of(spark, [(i, i, "a", t) for i, t in texts.items()], MESSAGES))
+    assert rows_of(turns.select("conversation_id", "message_id", "text", "ambiguous")) == [
+        (1, 1, opening, False),
+        (1, 2, "No.", False),
+        (5, 5, opening, False),
+        (5, 6, answer, True),
+    ]
