@@ -28,6 +28,7 @@ from halfstar.sources.scratch import Written, materialize, scratch_scope, scratc
 # A shard holds about this many shingles, where each document counts for some more than it has.
 SHARD_WEIGHT = 1_000_000
 DOCUMENT_WEIGHT = 1_000
+KINDS = ("rest", "passive", "core")
 
 
 def jaccard_groups(
@@ -44,6 +45,7 @@ def jaccard_groups(
     shingles are compared by length and a 57-bit hash. A similarity at the threshold links. A null
     or blank text has no shingles and links with nothing. Rows that share an id are one node, linked
     through any of their texts. A row without an id links with nothing and has no component.
+    Other columns are ignored, and an empty table gives an empty one.
     ``shard_weight`` and ``max_common`` bound memory and never change the result.
     """
     texts = id_and_text(docs, id_column, text_column)
@@ -90,7 +92,9 @@ def first_of_groups(
 
 def _components(placed: DataFrame, similarity: Similarity, shard_weight: int) -> Written:
     weight = f"size(tail) + {DOCUMENT_WEIGHT} AS weight"
-    members = placed.selectExpr("* EXCEPT (blocks)", weight, "explode(blocks) AS block")
+    # Of two sets that link, the smaller one's tail would also do for a set of its own size.
+    leads = f"{_tail_suffices(similarity, 'size')} AS can_be_smaller"
+    members = placed.selectExpr("* EXCEPT (blocks)", weight, leads, "explode(blocks) AS block")
     links, crowded = _link_within_shards(members, similarity, shard_weight)
     components = connected_components(links)
     if crowded is None:
@@ -107,16 +111,22 @@ def _link_within_shards(
     In those blocks the smallest members of the linked groups are dealt and joined again while that
     halves the shards, which connects a huge group of copies in a few levels.
     """
+    totals = named(
+        n_shards=f"ceil(sum(weight) / {shard_weight})",
+        n_members="count(*)",
+        smallest="min(size) FILTER (WHERE can_be_smaller)",
+    )
     found, crowded, n_before = [], None, math.inf
     while True:
         blocks = materialize(
             members.groupBy("block")
-            .agg(*named(n_shards=f"ceil(sum(weight) / {shard_weight})", n_members="count(*)"))
-            .where("n_members > 1")
+            .agg(*totals)
+            .where("n_members > 1 AND smallest IS NOT NULL")
             .drop("n_members"),
             n_shards="coalesce(sum(n_shards - 1), 0)",
         )
         dealt = lookup(members, blocks, ["block"], "inner")
+        dealt = dealt.where(_tail_suffices(similarity, "smallest")).drop("smallest")
         shards = dealt.selectExpr("*", "doc_id AS label", f"{bucket('n_shards', 'row_id')} AS tile")
         links = materialize(_join_tiles(shards, similarity))
         found.append(links.frame.select("label", "root"))
@@ -134,34 +144,42 @@ def _link_within_shards(
 def _link_across_shards(members: DataFrame, similarity: Similarity, shard_weight: int) -> Written:
     """The links between components that share a block but have not met in a shard.
 
-    A block's largest component is never compared with itself. Its shards, and those of the other
-    members, each meet every shard of the other members.
+    A block's members are of three kinds, each with its own shards: the core, which is the largest
+    component; the passive ones, which cannot be the smaller of a linked pair; and the rest. Only
+    the rest is compared with itself, so copies of one text and fillings of one template both cost
+    a number of tiles that is linear in theirs.
     """
-    cores = materialize(
-        members.groupBy("block", "label")
-        .agg(*named(weight="sum(weight)"))
-        .groupBy("block")
-        .agg(
-            *named(
-                core="max_by(label, struct(weight, label))",
-                n_core=f"ceil(max(weight) / {shard_weight})",
-                n_rest=f"ceil((sum(weight) - max(weight)) / {shard_weight})",
-            )
-        )
-        .where("n_rest > 0")
+    weights = members.groupBy("block", "label").agg(*named(weight="sum(weight)"))
+    largest = named(core="max_by(label, struct(weight, label))", n_labels="count(*)")
+    cores = materialize(weights.groupBy("block").agg(*largest).where("n_labels > 1"))
+    kind = "CASE WHEN label = core THEN 'core' WHEN can_be_smaller THEN 'rest' ELSE 'passive' END"
+    members = lookup(members, cores, ["block"], "inner").selectExpr("*", f"{kind} AS kind")
+    counts = {f"n_{k}": f"ceil(sum(if(kind = '{k}', weight, 0)) / {shard_weight})" for k in KINDS}
+    shards = materialize(members.groupBy("block").agg(*named(**counts)))
+    numbering = named(
+        n_shards="n_rest + n_passive + n_core",
+        first="CASE kind WHEN 'rest' THEN 0 WHEN 'passive' THEN n_rest ELSE n_shards - n_core END",
+        n_own="CASE kind WHEN 'rest' THEN n_rest WHEN 'passive' THEN n_passive ELSE n_core END",
+        n_skipped="if(kind = 'rest', 0, n_own)",
+        shard=f"first + {bucket('n_own', 'row_id')}",
     )
-    shard = f"if(label = core, n_rest + {bucket('n_core', 'row_id')}, {bucket('n_rest', 'row_id')})"
-    partners = "sequence(0, n_rest - 1 + if(label = core, 0, n_core))"
     tiles = (
-        lookup(members, cores, ["block"], "inner")
-        .selectExpr("*", f"{shard} AS shard", f"explode({partners}) AS partner")
-        .selectExpr("*", "greatest(shard, partner) * n_rest + least(shard, partner) AS tile")
+        lookup(members, shards, ["block"], "inner")
+        .select("*", *numbering)
+        .selectExpr("*", "explode(sequence(0, n_shards - n_skipped - 1)) AS nth")
+        .selectExpr("*", "if(nth < first, nth, nth + n_skipped) AS partner")
+        .selectExpr("*", "greatest(shard, partner) * n_shards + least(shard, partner) AS tile")
         # These tiles are small but slow, so Spark must not merge them into few tasks by their size.
         .repartition(shuffle_partitions(members.sparkSession), "block", "tile")
     )
     return materialize(_join_tiles(tiles, similarity).select("label", "root"))
 
 
+def _tail_suffices(similarity: Similarity, other_size: str) -> str:
+    """SQL for whether a row would link with a set of another size that holds its whole tail."""
+    return f"100L * size(tail) >= {similarity.percent} * (size + {other_size} - size(tail))"
+
+
 def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Per block and tile, each ``label`` that links to a smaller one, and the smallest ``root``."""
 

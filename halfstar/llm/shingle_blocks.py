@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
 from halfstar.llm.batches import (
@@ -32,10 +31,11 @@ from halfstar.llm.batches import (
 )
 from halfstar.llm.words import scramble, shingle_sets
 from halfstar.operators.skew import lookup
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 
 # How many common shingles are broadcast, at 24 bytes each. It affects the cost, not the result.
 MAX_COMMON_SHINGLES = 200_000
+BANDS_PER_DOUBLING = 8
 # Fronts are longer than a first shared shingle needs by this share of the set. Similar sets then
 # share many front shingles, so a stray phrase in common does not make a document a candidate.
 EXTRA_FRONT_PERCENT = 12
@@ -127,20 +127,31 @@ def _common_shingles(texts: DataFrame, similarity: Similarity, limit: int) -> tu
 
     They get their blocks here, so the hottest keys never enter the shuffle of the fronts.
     """
-    total, *repeated = (
+    counted = materialize(
         texts.where("doc_id IS NOT NULL")
         .mapInArrow(functools.partial(_repeats, similarity), "shingle LONG, n LONG, block LONG")
         .groupBy("shingle")
-        .agg(*named(n="sum(n)", block="min(block)"))
-        .orderBy(F.desc("n"), F.asc_nulls_first("shingle"))
-        .limit(limit + 1)
-        .select("n", "shingle", "block")
-        .toArrow()
-        .columns
+        .agg(*named(n="sum(n)", block="min(block)")),
+        total="coalesce(sum(if(shingle IS NULL, n, 0)), 0)",
     )
-    shingles, blocks = (column[1:].to_numpy().astype(np.int64) for column in repeated)
+    top = _most_frequent(counted.frame.where("shingle IS NOT NULL"), limit).toArrow()
+    release(counted)
+    top = top.sort_by([("n", "descending"), ("shingle", "ascending")])
+    shingles, blocks = (top[name].to_numpy() for name in ("shingle", "block"))
     order = np.argsort(shingles)
-    return _Common(shingles[order], len(order) - order, blocks[order]), sum(total[:1].to_pylist())
+    return _Common(shingles[order], len(order) - order, blocks[order]), counted.figures["total"]
+
+
+def _most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` shingles with the highest ``n``, cut off by a histogram and then by hash."""
+    band = f"int({BANDS_PER_DOUBLING} * log2(n))"
+    bands = counted.groupBy(*named(band=band)).count().collect()
+    for last, n_shingles in sorted(bands, reverse=True):
+        if n_shingles > limit:
+            is_drawn = f"pmod(xxhash64(shingle), {n_shingles}) < {limit}"
+            return counted.where(f"{band} > {last} OR {band} = {last} AND {is_drawn}")
+        limit -= n_shingles
+    return counted
 
 
 def _repeats(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

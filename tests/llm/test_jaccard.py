@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from halfstar.llm import jaccard
 from halfstar.llm.components import connected_components
 from halfstar.llm.count_tree import link_sets
 from halfstar.llm.jaccard import drop_near_duplicates, jaccard_groups
@@ -111,3 +112,17 @@ def test_components_span_many_tasks(spark):
     found = connected_components(frame_of(spark, edges, "a LONG, b LONG").repartition(7), 100)
     expected = {node: root for node, root in components_of(nodes, edges).items() if node != root}
     assert dict(found.frame.collect()) == expected
+
+
+def test_fillings_of_a_template_are_not_all_compared(spark, monkeypatch):
+    template, n_tiled, join_tiles = prose("template", 60), [], jaccard._join_tiles
+    rows = [(i, f"{template} {prose(i, 15)}") for i in range(300)]
+    rows += [(i, " ".join(template.split()[4:] + [prose("end", 1)])) for i in (300, 301)]
+
+    def counting(tiles, similarity):
+        n_tiled.append(tiles.count())
+        return join_tiles(tiles, similarity)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", counting)
+    groups = jaccard_groups(frame_of(spark, rows, DOCS), shard_weight=10_000)
+    assert rows_of(groups) == brute_force(rows) and sum(n_tiled) < 5 * len(rows)
