@@ -6,7 +6,8 @@ pointwise mutual information, log(N n(e, t) / (n(e) n(t))), where n(e, t) counts
 have both, however far apart, and n(t) all that have the term.
 
 Equal texts are one document. So are near copies that hold the same entities, with the terms of all
-of them. Otherwise every word of a much copied text would seem to go with its entities.
+of them, and near copies that hold none, with the terms of one. Otherwise every word of a much
+copied text would seem to go with its entities, or to be too common to reveal anything.
 """
 
 import functools
@@ -30,9 +31,11 @@ from halfstar.llm.jaccard import jaccard_groups
 from halfstar.llm.names import Names
 from halfstar.llm.words import terms
 from halfstar.operators.skew import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
 STEM_LETTERS = 3
+PAIRS_PER_SLICE = 1_000_000
 REMOVED = "[REMOVED]"
 
 HASHES = pa.list_(pa.int64())
@@ -59,6 +62,7 @@ def sanitise(
     max_disclosure: float = 0.8,
     protected: Sequence[str] = (),
     everywhere: bool = False,
+    has_near_copies: bool = True,
 ) -> DataFrame:
     """Every row with its text sanitised, and ``spans``: what was replaced in the original text.
 
@@ -74,6 +78,8 @@ def sanitise(
     there are ``name``, ``term``, and ``residual`` for an identifier that shows only once its
     neighbour is gone. Texts without spans, such as null and empty ones, stay as they are. Repeated
     rows count once and are treated alike. Other columns pass through, except one named ``spans``.
+    An empty table gives an empty one. If the corpus no longer ``has_near_copies``, saying so saves
+    the search for them.
     """
     prefer_small_batches(docs.sparkSession)
     text = F.col(text_column).cast("string")
@@ -83,8 +89,9 @@ def sanitise(
     find_holders = functools.partial(_holders, names)
     with scratch_scope(docs.sparkSession) as keep:
         distinct = _distinct(texts)
-        holders = _with_documents(distinct.mapInArrow(find_holders, from_arrow_schema(HOLDERS)))
-        revealing = keep(_revealing_terms(distinct, holders, max_disclosure, everywhere))
+        holders = scratch_table(distinct.mapInArrow(find_holders, from_arrow_schema(HOLDERS)))
+        holders, others = _documents(distinct, holders, has_near_copies)
+        revealing = keep(_revealing_terms(distinct, holders, others, max_disclosure, everywhere))
 
     def edits(texts: pa.Array, revealing: pa.Array) -> pa.Array:
         return _edit(names, texts, revealing)
@@ -106,27 +113,52 @@ def _distinct(texts: DataFrame) -> DataFrame:
     return lookup(texts, repeated, ["text_key"], "left_anti").unionByName(copied)
 
 
-def _with_documents(holders: DataFrame) -> DataFrame:
-    """Add ``document``, which near copies share if they hold the same entities."""
-    holders = scratch_table(holders)
-    groups = jaccard_groups(holders, id_column="text_key").where("doc_id <> component_id")
-    copies = materialize(groups.selectExpr("doc_id AS text_key", "component_id"))
+def _documents(
+    texts: DataFrame, holders: DataFrame, has_near_copies: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The holders with their ``document``, and one text for each document without entities."""
+    groups = holders.selectExpr("text_key", "text_key AS component_id").limit(0)
+    if has_near_copies:
+        groups = jaccard_groups(texts, id_column="text_key")
+        groups = groups.selectExpr("doc_id AS text_key", "component_id")
+    others = groups.join(holders, "text_key", "left_anti")
+    firsts = others.groupBy("component_id").agg(*named(text_key="min(text_key)"))
+    spare = others.join(firsts, "text_key", "left_anti").select("text_key")
+    copies = materialize(groups.where("text_key <> component_id").join(holders, "text_key", "semi"))
     document = "xxhash64(coalesce(component_id, text_key), entities) AS document"
-    return lookup(holders, copies, ["text_key"]).selectExpr("* EXCEPT (component_id)", document)
+    return (
+        lookup(holders, copies, ["text_key"]).selectExpr("* EXCEPT (component_id)", document),
+        lookup(texts, materialize(spare.union(holders[["text_key"]])), ["text_key"], "left_anti"),
+    )
+
+
+def _mentions(holders: DataFrame) -> DataFrame:
+    """A row per text and ``entity``. A text with many entities and terms is spread over tasks."""
+    rows = holders.selectExpr(
+        "* EXCEPT (text)", f"int(ceil({PAIRS_PER_SLICE} / (size(terms) + 1))) AS per_slice"
+    )
+    slices = (
+        rows.where("size(entities) > per_slice")
+        .selectExpr("*", "explode(sequence(1, size(entities), per_slice)) AS first")
+        .withColumn("entities", F.slice("entities", "first", "per_slice"))
+        .repartition(shuffle_partitions(holders.sparkSession), "text_key", "first")
+    )
+    spread = rows.where("size(entities) <= per_slice").union(slices.drop("first"))
+    return spread.selectExpr("text_key", "document", "terms", "explode(entities) AS entity")
 
 
 def _revealing_terms(
-    texts: DataFrame, holders: DataFrame, max_disclosure: float, everywhere: bool
+    texts: DataFrame, holders: DataFrame, others: DataFrame, max_disclosure: float, everywhere: bool
 ) -> Written:
     """Per ``text_key``, the hashes of the terms and stems that disclose an entity."""
-    mentions = holders.selectExpr("text_key", "document", "terms", "explode(entities) AS entity")
-    together = lookup(mentions, _entities(mentions), ["entity"], "inner").selectExpr(
+    entities = _entities(holders.selectExpr("text_key", "document", "explode(entities) AS entity"))
+    together = lookup(_mentions(holders), entities, ["entity"], "inner").selectExpr(
         "* EXCEPT (terms)", "explode(terms) AS term"
     )
     by_pair = together.groupBy("entity", "n_entity", "term")
     pairs = scratch_table(by_pair.agg(*named(n_both="count(DISTINCT document)")))
     wanted = materialize(pairs.select("term").distinct())
-    frequencies, n_documents = _frequencies(texts, holders, wanted)
+    frequencies, n_documents = _frequencies(others, holders, wanted)
     information = f"ln({n_documents} / n_entity)"
     revealed = f"{information} + ln(n_both / n_documents)"
     limit = f"if(n_both > 1, {number(max_disclosure)}, {number((1 + max_disclosure) / 2)})"
@@ -158,9 +190,8 @@ def _entities(mentions: DataFrame) -> Written:
     )
 
 
-def _frequencies(texts: DataFrame, holders: DataFrame, wanted: Written) -> tuple[Written, int]:
+def _frequencies(others: DataFrame, holders: DataFrame, wanted: Written) -> tuple[Written, int]:
     """Each wanted ``term`` with its ``n_documents``, and the number of all documents."""
-    others = lookup(texts, materialize(holders.select("text_key")), ["text_key"], "left_anti")
     held = occurrences(holders.selectExpr("document AS text_key", "text"), STEM_LETTERS, wanted)
     counts = document_frequencies(others, STEM_LETTERS, wanted).unionByName(
         held.distinct().selectExpr("term", "1L AS n_documents")

@@ -1,11 +1,14 @@
 """Finding identifiers and revealing terms. All personal data here is made up for the tests."""
 
+import math
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.llm import sanitising
 from halfstar.llm.identifiers import HINT, find_identifiers
 from halfstar.llm.sanitising import sanitise
 from tests.llm.support import DOCS, prose, with_clashing
@@ -131,3 +134,38 @@ def test_listed_names_go_with_the_terms_that_hint_at_them(spark, request, plan,
 @pytest.mark.parametrize("options", [{}, {"protected": ["Jo"], "everywhere": True}])
 def test_an_empty_table(spark, options):
     assert sanitise(frame_of(spark, [], DOCS), **options).isEmpty()
+
+
+def test_near_copies_without_an_entity_do_not_hide_a_name(spark):
+    story = f"Mörkhaven {prose('story', 100)}"
+    letters = [f"Dear Mörkhaven, {prose(i, 40)} jo@example.com" for i in (1, 2)]
+    texts = [*letters, *(f"{story} {prose(i, 1)}" for i in range(20)), *ordinary("Dear")]
+    result = sanitised(spark, texts)
+    assert all(text.startswith("Dear [REMOVED],") for text in result[:2])
+    assert result[2:] == texts[2:]
+
+
+def test_term_spans_equal_a_plain_disclosure_computation(spark, monkeypatch):
+    monkeypatch.setattr(sanitising, "PAIRS_PER_SLICE", 200)
+    draw, addresses = random.Random(3), [f"p{n}@example.com" for n in range(40)]
+    held = [addresses, *(draw.sample(addresses, draw.choice([0, 0, 0, 1, 2])) for _ in range(150))]
+    texts = [" ".join([prose(i, 25, 900), *own]) for i, own in enumerate(held)]
+    terms = [{t for w in re.findall(r"\bw\w+", text) for t in (w, f"{w[:3]}*")} for text in texts]
+
+    def reveals(term, entity):
+        n_entity, n_term = sum(entity in each for each in held), sum(term in each for each in terms)
+        n_both = sum(entity in own and term in words for own, words in zip(held, terms))
+        information = math.log(len(texts) / n_entity)
+        return information + math.log(n_both / n_term) > (0.8 if n_both > 1 else 0.9) * information
+
+    expected = [
+        [
+            ("term", *word.span())
+            for word in re.finditer(r"\bw\w+", text)
+            if any(reveals(t, entity) for entity in own for t in (word[0], f"{word[0][:3]}*"))
+        ]
+        for text, own in zip(texts, held)
+    ]
+    result = sorted(sanitise(frame_of(spark, enumerate(texts), DOCS)).collect())
+    assert [[span for span in row.spans if span.kind == "term"] for row in result] == expected
+    assert expected[0] and sum(map(len, expected)) > 20
