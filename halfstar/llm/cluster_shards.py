@@ -5,6 +5,7 @@ import functools
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.sql import bucket, named
 from halfstar.llm.batches import list_array, matrix
@@ -18,19 +19,18 @@ ROWS_PER_ASSIGNMENT = 8_192
 LLOYD_STEPS = 6
 # A cluster with more than this share of its parent is a tight clump, which k-means cannot divide.
 MAX_SHARE_OF_PARENT = 0.75
-ASSIGNED = "point STRING, vector ARRAY<DOUBLE>, cell BIGINT, n_rows BIGINT, centre BIGINT"
 
 
 def cluster_shards(
     points: DataFrame, width: int, radius: float, shard_rows: int, overlap: int
 ) -> DataFrame:
-    """A row per ``point`` and shard that holds it: ``cell``, ``part`` and the cell's ``n_parts``.
+    """Each row once per shard that holds it, with ``cell``, ``part`` and the cell's ``n_parts``.
 
-    ``points`` has a unique ``point``, its ``vector`` and the ``cell`` that it starts in. A cell of
+    ``points`` has a hash as ``point``, its ``vector`` and the ``cell`` that it starts in. A cell of
     over ``shard_rows`` is divided by k-means on about 8,192 of its points, again and again. A point
     goes to up to ``overlap`` nearest centres, as far as their regions come within ``radius`` of it.
     """
-    members, shards = points.selectExpr("point", "vector", "cell", "double('inf') AS n_above"), []
+    members, shards = points.selectExpr("*", "double('inf') AS n_above"), []
     while True:
         divides = f"count(*) > {shard_rows} AND count(*) <= {MAX_SHARE_OF_PARENT} * max(n_above)"
         cells = materialize(
@@ -40,10 +40,11 @@ def cluster_shards(
         sized = lookup(members, cells, ["cell"], "inner")
         n_parts = f"ceil(n_rows / {shard_rows})"
         parts = named(part=bucket(n_parts, "point"), n_parts=n_parts)
-        shards.append(sized.where("NOT divides").select("point", "cell", *parts))
+        shards.append(sized.where("NOT divides").select(*points.columns, *parts))
         if not cells.figures["n_dividing"]:
             return functools.reduce(DataFrame.union, shards)
-        members = _divide(sized.where("divides"), width, radius, shard_rows, overlap)
+        dividing = sized.where("divides").select(*points.columns, "n_rows")
+        members = _divide(dividing, width, radius, shard_rows, overlap)
 
 
 def _divide(rows: DataFrame, width: int, radius: float, shard_rows: int, overlap: int) -> DataFrame:
@@ -57,8 +58,7 @@ def _divide(rows: DataFrame, width: int, radius: float, shard_rows: int, overlap
     def assign(lot: pa.Table, fitted: pa.Table) -> pa.Table:
         centres = fitted["centres"][0].values.to_numpy().reshape(-1, width)
         taken, centre = _nearest(unit_rows(matrix(lot["vector"], width)), centres, overlap, radius)
-        assigned = lot.select(["point", "vector", "cell", "n_rows"]).take(taken)
-        return assigned.append_column("centre", pa.array(centre))
+        return lot.drop_columns("lot").take(taken).append_column("centre", pa.array(centre))
 
     n_lots = f"ceil(n_rows / {ROWS_PER_ASSIGNMENT})"
     sample = rows.where(f"pmod(xxhash64(point, cell), n_rows) < {SAMPLE_ROWS}").groupBy("cell")
@@ -67,8 +67,9 @@ def _divide(rows: DataFrame, width: int, radius: float, shard_rows: int, overlap
     lots = rows.selectExpr("*", f"{bucket(n_lots, 'point')} AS lot").groupBy("cell", "lot")
     return scratch_table(
         lots.cogroup(copies.groupBy("cell", "lot"))
-        .applyInArrow(assign, ASSIGNED)
-        .selectExpr("point", "vector", "xxhash64(cell, centre) AS cell", "n_rows AS n_above")
+        .applyInArrow(assign, rows.schema.toNullable().add("centre", "long"))
+        .withColumn("cell", F.xxhash64("cell", "centre"))
+        .selectExpr("* EXCEPT (centre, n_rows)", "n_rows AS n_above")
     )
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import named
+from halfstar.functions.sql import named, number
 from halfstar.llm.batches import flat_lists, list_array, matrix, offsets_of
 from halfstar.llm.cluster_shards import cluster_shards
 from halfstar.llm.components import connected_components, smallest_reachable
@@ -31,9 +31,10 @@ WALK_SLACK = 1e-4
 ATTEMPTS = 3
 AUDIT_BATCH_ROWS = 2_048
 AUDIT_TILE_PROBES = 1_024
-# A growing audit sample is sent to the executors in steps of at most this many components.
-AUDIT_STEP_VALUES = 1 << 21
-FOUND = "point STRING, vec_id BIGINT, n_links BIGINT, n_points BIGINT, root BIGINT"
+# A planted probe lies this share of the way from its source to the threshold.
+PROBE_REACH = 0.95
+POINT = ["point", "vec_id"]
+FOUND = "point BIGINT, vec_id BIGINT, n_links BIGINT, n_points BIGINT, probed BOOLEAN, root BIGINT"
 
 
 @dataclass(frozen=True)
@@ -57,49 +58,58 @@ def embedding_duplicates(
     settings: GraphSettings = GraphSettings(),
     min_recall: float = 0.9,
     audit_rows: int = 1_000,
-    audit_links: int = 400,
+    audit_values: int = 1 << 21,
 ) -> DataFrame:
-    """For every row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
+    """For every row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and two recalls.
 
     Rows link if their labels are equal and their cosine, verified in double precision, reaches
     ``threshold``. Equal vectors are indexed once. Links are counted inside the tasks, so a group of
     near copies never becomes a table of pairs.
 
-    Recall is audited by brute force against all vectors, on a sample that starts at ``audit_rows``
-    and grows until it has ``audit_links`` true links or holds every vector. The rarer links are,
-    the more that costs. ``audited_recall`` is null if the table has no link between distinct
-    vectors. Below ``min_recall``, the search is repeated with more overlap and a wider beam, and
-    the third failure is an error.
+    Recall is audited on a hash sample of about ``audit_rows`` vectors, or fewer if they would hold
+    over ``audit_values`` components. ``audited_recall`` is the found share of their true links, by
+    brute force against all vectors, and null if they have none. ``planted_recall`` needs no true
+    links: a probe just inside the threshold of each sampled vector is indexed like any other, and
+    must be found. Probes count for nothing else. If either recall is below ``min_recall``, the
+    search is repeated with more overlap and a wider beam, and the third failure is an error.
 
     A row whose id or label is null, or whose vector is null, zero or has a null or non-finite
     component, links with nothing and is kept. Shorter vectors are padded with zeros. Repeated rows
-    count as links of each other, and rows that share an id share a component.
+    count as links of each other, and rows that share an id share a component. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     rows = _keyed_rows(vectors, id_column, vector_column, label_column)
-    distinct = rows.where("point IS NOT NULL").groupBy("point", "cell", "vector")
+    distinct = rows.where("point IS NOT NULL").groupBy("point", "check", "cell", "vector")
     with scratch_scope(vectors.sparkSession) as keep:
         stored = materialize(
             distinct.agg(*named(vec_id="min(vec_id)", copies="count(*)")),
             width="coalesce(max(size(vector)), 1)",
         )
-        points, width = stored.frame, stored.figures["width"]
+        points, width = stored.frame.drop("check"), stored.figures["width"]
+        n_sampled = min(audit_rows, audit_values // width)
+        sample = stored.frame.where(f"pmod(check, {max(stored.rows, 1)}) < {n_sampled}")
+        probes = materialize(_probes(sample.drop("check"), width, threshold))
+        n_true = _true_links(points, sample.select("cell", "vector").toArrow(), width, threshold)
         for _ in range(ATTEMPTS):
-            found = _search(_build(points, width, threshold, settings), width, threshold, settings)
-            sums = named(first_id="min(vec_id)", n_links="sum(n_links)", n_points="sum(n_points)")
-            totals = found.groupBy("point").agg(*sums)
-            counted = materialize(totals.join(points.select("point", "copies"), "point"))
-            recall = _audit(points, counted.frame, width, threshold, audit_rows, audit_links)
-            logging.getLogger(__name__).info("Recall %s with %s", recall, settings)
-            if recall is None or recall >= min_recall:
+            graph = _build(points.unionByName(probes.frame), width, threshold, settings)
+            found = _search(graph, width, threshold, settings)
+            sums = named(n_links="sum(n_links)", n_points="sum(n_points)", probed="any(probed)")
+            totals = found.groupBy(POINT).agg(*sums)
+            counted = materialize(totals.join(stored.frame.drop("cell", "vector"), POINT))
+            recalls = _recalls(counted.frame.join(sample, POINT, "left_semi"), n_true, probes.rows)
+            logging.getLogger(__name__).info("Recall %s with %s", recalls, settings)
+            if all(recall is None or recall >= min_recall for recall in recalls.values()):
                 groups = keep(materialize(_groups(rows, counted, found))).frame
-                return groups.withColumn("audited_recall", F.lit(recall).cast("double"))
+                return groups.select("*", *named(**{k: number(v) for k, v in recalls.items()}))
             settings = replace(settings, overlap=settings.overlap + 1, beam=4 * settings.beam)
-    raise RuntimeError(f"The audited recall is {recall:.3f}; use larger shards or more overlap")
+    raise RuntimeError(f"The audit found only {recalls}; use larger shards or more overlap")
 
 
 def _groups(rows: DataFrame, counted: Written, found: DataFrame) -> DataFrame:
     """Carry the links of the distinct points back to all rows."""
-    members = scratch_table(lookup(rows["vec_id", "point"], counted, ["point"]).drop("point"))
+    firsts = replace(counted, frame=counted.frame.withColumnRenamed("vec_id", "first_id"))
+    joined = lookup(rows["vec_id", "point", "check"], firsts, ["point", "check"])
+    members = scratch_table(joined.select("vec_id", "first_id", "n_links", "copies"))
     copies = members.where("first_id IS NOT NULL").select("vec_id", "first_id")
     components = connected_components(found.select("vec_id", "root").union(copies))
     labels = replace(components, frame=components.frame.toDF("vec_id", "component"))
@@ -114,18 +124,43 @@ def _groups(rows: DataFrame, counted: Written, found: DataFrame) -> DataFrame:
 def _keyed_rows(
     vectors: DataFrame, id_column: str, vector_column: str, label_column: str | None
 ) -> DataFrame:
-    """Add ``point``, a 128-bit hash of label and vector that is null for rows that cannot link."""
-    squares = "aggregate(vector, 0D, (total, x) -> total + x * x, x -> x > 0 AND x < double('inf'))"
-    point = "concat(hex(xxhash64(1, label, vector)), '-', hex(xxhash64(2, label, vector)))"
+    """Add ``point`` and ``check``, the halves of a hash of label and vector.
+
+    ``point`` is null for rows that cannot link. Single precision is kept until pairs are verified.
+    """
+    squares = "aggregate(vector, 0D, (sum, x) -> sum + double(x) * x, x -> x > 0 AND x < 'inf')"
+    can_link = f"vec_id IS NOT NULL AND label IS NOT NULL AND {squares}"
+    is_single = vectors.select(vector_column).dtypes[0][1] == "array<float>"
     return vectors.select(
         F.col(id_column).cast("long").alias("vec_id"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        F.col(vector_column).cast("array<float>" if is_single else "array<double>").alias("vector"),
         (F.col(label_column) if label_column else F.lit(0)).alias("label"),
     ).selectExpr(
         "vec_id",
         "vector",
         "xxhash64(label) AS cell",
-        f"if(vec_id IS NOT NULL AND label IS NOT NULL AND {squares}, {point}, NULL) AS point",
+        f"if({can_link}, xxhash64(1, label, vector), NULL) AS point",
+        "xxhash64(2, label, vector) AS check",
+    )
+
+
+def _probes(sample: DataFrame, width: int, threshold: float) -> DataFrame:
+    """For each point, one turned away from it in a random direction, with its id and no copies."""
+    cosine = 1 - PROBE_REACH * (1 - threshold)
+
+    def turned(points: pa.Array, vectors: pa.Array) -> pa.Array:
+        units = unit_rows(matrix(vectors, width)).astype(float)
+        if width > 1:
+            seeds = points.to_numpy().view(np.uint64)
+            aside = np.array([np.random.default_rng(seed).normal(size=width) for seed in seeds])
+            aside = unit_rows(aside - units * (aside * units).sum(axis=1, keepdims=True))
+            units = cosine * units + math.sqrt(1 - cosine**2) * aside
+        return list_array(np.arange(len(units) + 1) * width, units.ravel())
+
+    vector = F.arrow_udf(turned, "array<double>")("point", "vector")
+    stored_as = sample.schema["vector"].dataType
+    return sample.withColumns(
+        {"point": F.xxhash64("point"), "vector": vector.cast(stored_as), "copies": F.expr("0L")}
     )
 
 
@@ -138,23 +173,22 @@ def _build(points: DataFrame, width: int, threshold: float, settings: GraphSetti
         sources, targets = pruned_neighbours(units, settings.n_near, settings.n_far, settings.alpha)
         offsets = offsets_of(np.bincount(sources, minlength=len(shard)))
         neighbours = list_array(offsets, shard["vec_id"].to_numpy()[targets])
-        return shard.drop_columns(["vector", "vec_id"]).append_column("neighbours", neighbours)
+        return shard.drop_columns(["vector", "copies"]).append_column("neighbours", neighbours)
 
     radius = math.sqrt(2 - 2 * threshold)
-    lists = "point STRING, cell BIGINT, part INT, n_parts BIGINT, neighbours ARRAY<BIGINT>"
+    lists = "point LONG, vec_id LONG, cell LONG, part INT, n_parts LONG, neighbours ARRAY<LONG>"
     return scratch_table(
         cluster_shards(points, width, radius, settings.shard_rows, settings.overlap)
-        .join(points.select("point", "vec_id", "vector"), "point")
         .groupBy("cell", "part")
         .applyInArrow(build, lists)
-        .groupBy("point")
+        .groupBy(POINT)
         .agg(
             *named(
                 shards="collect_list(struct(cell, part, n_parts))",
                 neighbours="array_distinct(flatten(collect_list(neighbours)))",
             )
         )
-        .join(points.drop("cell"), "point")
+        .join(points.drop("cell"), POINT)
     )
 
 
@@ -174,11 +208,14 @@ def _search(graph: DataFrame, width: int, threshold: float, settings: GraphSetti
 
 def _search_tile(tile: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
     """Each point's verified links in this tile, and one point that stands for its local group."""
-    vectors, ids = matrix(tile["vector"], width), tile["vec_id"].to_numpy()
+    vectors, ids = matrix(tile["vector"], width).astype(float), tile["vec_id"].to_numpy()
     left, right = _walked_pairs(tile, unit_rows(vectors), threshold - WALK_SLACK, beam)
     norms = np.linalg.norm(vectors, axis=1)
     is_link = paired_dots(vectors, vectors, left, right) / (norms[left] * norms[right]) >= threshold
-    left, right = left[is_link], right[is_link]
+    left, right, is_real = left[is_link], right[is_link], tile["copies"].to_numpy() > 0
+    to_own_probe = (is_real[left] != is_real[right]) & (ids[left] == ids[right])
+    probed = np.isin(np.arange(len(tile)), [left[to_own_probe], right[to_own_probe]])
+    left, right = (end[is_real[left] & is_real[right]] for end in (left, right))
     ends, others = np.append(left, right), np.append(right, left)
     n_links = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile))
     return pa.table(
@@ -187,6 +224,7 @@ def _search_tile(tile: pa.Table, width: int, threshold: float, beam: int) -> pa.
             "vec_id": ids,
             "n_links": n_links.astype(np.int64),
             "n_points": np.bincount(ends, minlength=len(tile)),
+            "probed": probed,
             "root": ids[smallest_reachable(len(tile), left, right)],
         }
     )
@@ -195,7 +233,7 @@ def _search_tile(tile: pa.Table, width: int, threshold: float, beam: int) -> pa.
 def _walked_pairs(
     tile: pa.Table, units: np.ndarray, threshold: float, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that walks find from the medoid and from the query's own neighbours.
+    """The pairs that walks find from the medoid of the searched shard.
 
     A pair that shares several cells is reported only in the first of them.
     """
@@ -208,7 +246,7 @@ def _walked_pairs(
         places = pc.index_in(neighbours, tile["vec_id"].take(nodes)).fill_null(-1).to_numpy()
         lists = np.zeros((len(tile), len(nodes) + 1), bool)
         lists[np.repeat(np.arange(len(tile)), np.diff(offsets)), places] = True
-        adjacency, entries = lists[nodes, :-1], lists[queries, :-1]
+        adjacency, entries = lists[nodes, :-1], np.zeros((len(queries), len(nodes)), bool)
         entries[:, medoid(units[nodes])] = True
         found[np.ix_(queries, nodes)] = range_search(
             adjacency | adjacency.T, units[nodes], units[queries], entries, threshold, beam
@@ -220,23 +258,13 @@ def _walked_pairs(
     return np.nonzero(np.triu(found | found.T, 1))
 
 
-def _audit(
-    points: DataFrame, counted: DataFrame, width: int, threshold: float, n_rows: int, n_links: int
-) -> float | None:
-    """The share of a hash sample's true links to other distinct vectors that the search found."""
-    point, end, n_true = F.col("point"), "", 0
-    while n_true < n_links:
-        rest = points.where(point > end)
-        last = rest.select("point").orderBy("point").limit(n_rows).agg(F.max("point")).first()[0]
-        if last is None:
-            break
-        sample = rest.where(point <= last).select("cell", "vector").toArrow()
-        n_true += _true_links(points, sample, width, threshold)
-        end, n_rows = last, max(n_rows, min(2 * n_rows, AUDIT_STEP_VALUES // width))
-    if n_true <= 0:
-        return None
-    n_found = counted.where(point <= end).agg(F.sum("n_points")).first()[0]
-    return min(n_found / n_true, 1.0)
+def _recalls(sample: DataFrame, n_true: int, n_probes: int) -> dict[str, float | None]:
+    """The shares of the sampled points' true links and of their probes that the search found."""
+    n_found, n_probed = sample.selectExpr("sum(n_points)", "count_if(probed)").first()
+    return {
+        "audited_recall": min(n_found / n_true, 1.0) if n_true > 0 else None,
+        "planted_recall": n_probed / n_probes if n_probes else None,
+    }
 
 
 def _true_links(points: DataFrame, sample: pa.Table, width: int, threshold: float) -> int:
@@ -251,7 +279,7 @@ def _true_links(points: DataFrame, sample: pa.Table, width: int, threshold: floa
             yield pa.record_batch({"n": [sum(counts)]})
 
     counts = points.select("cell", "vector").mapInArrow(count, "n BIGINT")
-    n_true = counts.agg(F.sum("n")).first()[0] - len(sample)
+    n_true = counts.selectExpr("coalesce(sum(n), 0)").first()[0] - len(sample)
     shared.destroy()
     return n_true
 

@@ -79,4 +79,5 @@ def paired_dots(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarra
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Non-zero vectors scaled to length 1, in single precision."""
+    vectors = vectors.astype(float)
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)

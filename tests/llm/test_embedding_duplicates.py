@@ -51,16 +51,13 @@ def test_a_failed_audit_widens_the_search(spark, caplog):
     assert found.n_links.sum() >= 0.999 * true_links(vectors, labels).sum()
 
 
-def test_the_audit_grows_until_it_sees_lost_links(spark):
-    vectors, labels = clumped(300, 300, 0)
-    options = {"settings": GraphSettings(200, overlap=1), "min_recall": 0.999, "audit_rows": 2}
+def test_planted_probes_show_lost_links_on_a_table_that_has_none(spark, caplog):
+    vectors, labels = clumped(600, 0, 0)
+    caplog.set_level("INFO", "halfstar")
+    options = {"settings": GraphSettings(100, overlap=1), "min_recall": 0.99, "audit_rows": 200}
     found = run(spark, vectors, labels, **options)
-    assert found.n_links.sum() == true_links(vectors, labels).sum()
-
-
-def test_no_recall_is_claimed_without_links(spark):
-    found = run(spark, np.eye(8), np.zeros(8, int), audit_rows=3)
-    assert found.kept.all() and found.audited_recall.isna().all()
+    assert caplog.text.count("Recall") > 1 and found.planted_recall[0] >= 0.99
+    assert found.kept.all() and not found.n_links.any() and found.audited_recall.isna().all()
 
 
 def test_odd_rows(spark, as_if_huge):
@@ -71,7 +68,8 @@ def test_odd_rows(spark, as_if_huge):
     rows += [(10 + i, vector, 1) for i, vector in enumerate(unlinked)]
     table = with_clashing(frame_of(spark, rows, EMBEDDINGS), "point", "cell")
     expected = [(i, 3, 1, i == 1) if i in (1, 2, 3) else (i, 0, i, True) for i, _, _ in rows]
-    assert rows_of(embedding_duplicates(table).drop("audited_recall")) == in_order(expected)
+    found = embedding_duplicates(table).drop("audited_recall", "planted_recall")
+    assert rows_of(found) == in_order(expected)
 
 
 def test_an_empty_table(spark):
