@@ -14,6 +14,7 @@ main(
         jobs.training_shards,
         jobs.archived_pages,
         jobs.url_verdicts,
+        jobs.linked_conversations,
         jobs.repaired_conversations,
         jobs.conversation_prefixes,
         jobs.nearest_embeddings,

@@ -12,6 +12,7 @@ from halfstar.llm.link_counts import count_links
 from halfstar.llm.mixing import Mix, mix_sources, rotating_weights
 from halfstar.llm.packing import pack
 from halfstar.llm.prefix_trie import build_trie
+from halfstar.llm.quotations import link_quotations
 from halfstar.llm.repair import repair_conversations, repair_report
 from halfstar.llm.sanitising import sanitise
 from halfstar.llm.search import quantised, top_k
@@ -107,6 +108,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_corpus_table(spark, data_dir, "documents"))
 
 
+def linked_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``messages`` as turns of the conversations that their quotations show."""
+    return link_quotations(read_corpus_table(spark, data_dir, "messages"))
+
+
 def repaired_conversations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -132,11 +138,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Train on the toxic documents outside the held-out third.
 
-    Clean labels only set the prior. Without any, the labels say nothing of it and it is estimated.
+    Labels often come from reports, so their toxic share says nothing and the prior is estimated.
     """
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
     docs = read_corpus_table(spark, data_dir, "documents")
-    return train_toxicity(docs, labels.where("toxic = 1"), cleared=labels.where("toxic = 0"))
+    return train_toxicity(docs, labels.where("toxic = 1"))
 
 
 def balanced_mix(docs: DataFrame) -> Mix:
@@ -144,7 +150,8 @@ def balanced_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, rotating_weights(docs, SOURCE_WEIGHTS), stratum_column="lang")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Cut and pack ``docs``, with a checksum in place of each piece's token ids."""
+def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Cut and pack ``docs``. Each piece has a checksum of its token ids, and the ids if asked."""
     pieces = cut_documents(docs, SEQUENCE_LENGTH, SEPARATOR_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces if with_ids else pieces.drop("ids"), SEQUENCE_LENGTH)

@@ -45,7 +45,8 @@ def top_k(
     A query never finds its own id, and ties go to the smaller id. Rows with a null id, vector or
     component take no part. Shorter vectors are padded with zeros, and scores beyond the range of
     a long are held at its ends. Repeated rows of ``vectors`` are separate candidates; a repeated
-    query id is searched once, with its smallest vector.
+    query id is searched once, with its smallest vector. Other columns are ignored, and there are no
+    rows if either table is empty.
     """
 
     def usable(rows: DataFrame) -> DataFrame:

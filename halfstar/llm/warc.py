@@ -58,7 +58,8 @@ def write_archives(
 
     A null html is an empty payload, and a null or empty url is ``about:blank``; spaces, control
     characters and non-ASCII text in a url are percent-encoded. A null id is smaller than any other,
-    and rows that tie for the largest id are all responses. An empty table gives no archives.
+    and rows that tie for the largest id are all responses. An empty table gives no archives, and
+    other columns are ignored.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -1,21 +1,26 @@
 """The corpus jobs and the pipeline on the sample tables."""
 
+import base64
 import hashlib
 import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from halfstar.llm import jobs, jobs_sql
 from halfstar.llm.identifiers import KINDS
 from halfstar.sources.scratch import scratch_table
-from tests.llm.support import prose, with_clashing
+from halfstar.sources.versions import require_version
+from tests.llm.support import DOCS, prose, with_clashing
+from tests.llm.test_embedding_duplicates import true_links
 from tests.llm.test_jaccard import brute_force
-from tests.llm.test_packing import assert_gapless, plain_pieces
+from tests.llm.test_mixing import plain_targets
+from tests.llm.test_packing import assert_gapless, plain_pieces, tokenizer
 from tests.llm.test_sanitising import plain_identifiers
-from tests.support import assert_matches_sql, frame_of
+from tests.support import assert_matches_sql, frame_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -49,10 +54,12 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     assert flagged[0] < 0.03 and flagged[1] > 0.6
 
 
-def test_a_corpus_with_only_toxic_labels_keeps_its_clean_documents(spark, medium_dir, tmp_path):
+@pytest.mark.parametrize("n_clean", [0, 1, 10])
+def test_mostly_toxic_labels_leave_the_clean_documents(spark, medium_dir, tmp_path, n_clean):
     labels = jobs.read_corpus_table(spark, medium_dir, "labels")
     docs = jobs.read_corpus_table(spark, medium_dir, "documents")
-    labels.where("toxic = 1").write.parquet(f"{tmp_path}/labels.parquet")
+    clean = labels.where(f"toxic = 0 AND NOT {jobs.HELD_OUT}").limit(n_clean)
+    labels.where("toxic = 1").union(clean).write.parquet(f"{tmp_path}/labels.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     scored = jobs.toxicity_scores(spark, str(tmp_path)).join(labels, "doc_id").toPandas()
     flagged = scored[scored.held_out].groupby("toxic").predicted.mean()
@@ -97,3 +104,52 @@ def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_result(spark, sma
     before = set(scratch.glob("halfstar-*/*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
     assert len(set(scratch.glob("halfstar-*/*")) - before) == 1
+
+
+def test_the_stored_sequences_decode_to_the_final_documents(spark, small_dir, tmp_path):
+    corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    documents = require_version(spark, str(tmp_path)).read("documents").collect()
+    pieces, copies = {}, Counter()
+    for sequence in corpus_pipeline.read_sequences(spark, str(tmp_path)).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sum(piece.length for piece in sequence.pieces) <= jobs.SEQUENCE_LENGTH
+        for doc_id, piece, offset, length in sequence.pieces:
+            pieces.setdefault(doc_id, {})[piece] = ids[offset : offset + length]
+            copies[doc_id] += piece == 0
+    assert copies == Counter(row.doc_id for row in documents) and max(copies.values()) > 1
+    for row in documents:
+        ids = [each for _, piece in sorted(pieces[row.doc_id].items()) for each in piece]
+        assert tokenizer().decode(ids[:-1]) == row.text and not plain_identifiers(row.text)
+    assert any(f"[{kind.upper()}]" in row.text for row in documents for kind in KINDS)
+
+
+def test_personal_data_goes_from_a_table_without_lengths(spark, small_dir):
+    # The address is made up for the test.
+    docs = frame_of(spark, [(1, "to a@example.com"), (2, "to"), (3, None)], DOCS)
+    cleaned = corpus_pipeline.remove_personal_data(spark, docs, small_dir)
+    assert rows_of(cleaned) == [(1, "to [EMAIL]"), (2, "to"), (3, None)]
+
+
+def test_duplicate_embeddings_are_counted_and_audited(spark, medium_dir):
+    rows = sorted(jobs.read_corpus_table(spark, medium_dir, "embeddings").collect())
+    links = true_links(*(np.array([row[name] for row in rows]) for name in ("embedding", "label")))
+    found = sorted(jobs.duplicate_embeddings(spark, medium_dir).collect())
+    assert [row.n_links for row in found] == links.sum(axis=1).tolist()
+    assert found[0].planted_recall > 0.99
+
+
+def test_the_mix_and_the_shards_cover_every_document(spark, small_dir):
+    docs = jobs.read_corpus_table(spark, small_dir, "documents")
+    _, targets = plain_targets(docs.select("doc_id", "text", "source", "lang").collect())
+    taken = dict(jobs.source_mix(spark, small_dir).groupBy("source").sum("taken").collect())
+    assert taken == pytest.approx(targets, rel=0.02)
+    pieces = plain_pieces(docs.select("doc_id", "text").collect(), 2048, jobs.END_OF_TEXT_ID)
+    stored = jobs.training_shards(spark, small_dir).selectExpr("inline(pieces)")
+    assert rows_of(stored) == sorted(piece[:4] for piece in pieces)
+
+
+def test_every_page_is_read_back_from_its_archive(spark, small_dir):
+    pages = jobs.read_corpus_table(spark, small_dir, "pages").select("page_id", "html").collect()
+    digests = [(i, base64.b32encode(hashlib.sha1(html.encode()).digest())) for i, html in pages]
+    records = jobs.archived_pages(spark, small_dir).selectExpr("page_id", "binary(payload_digest)")
+    assert rows_of(records) == sorted(digests)
