@@ -1,15 +1,19 @@
 """From raw documents to packed training sequences.
 
-Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``.
+Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``, whatever
+their names, and all give an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import jobs
+from halfstar.llm.columns import wrapped
 from halfstar.llm.jaccard import drop_near_duplicates
+from halfstar.llm.packing import assemble_sequences
 from halfstar.llm.sanitising import sanitise
 from halfstar.sources.scratch import materialize, release, scratch_scope
+from halfstar.sources.versions import new_version, require_version
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +33,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that reveal them, and recount the changed texts' lengths.
+    """Replace identifiers and the terms that reveal them, and recount ``n_chars`` if there is one.
 
     Every row stays, and one without identifiers stays exactly as it is.
     """
-    texts = docs.select("text", F.struct("*").dropFields("text").alias("rest"))
-    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
-    recounted = sanitise(texts).withColumn("rest", F.col("rest").withField("n_chars", n_chars))
-    return recounted.select("text", "rest.*").to(docs.schema.toNullable())
+    sanitised = sanitise(wrapped(docs, text=F.col("text")), has_near_copies=False)
+    changed = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", n_chars)
+    row = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
+    return sanitised.select(row.alias("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, each copy on its own, in sequences. A null text is empty."""
-    return jobs.packing_plan(docs)
+    return jobs.packing_plan(docs, with_ids=True)
 
 
 STAGES = [
@@ -59,17 +66,30 @@ STAGES = [
     ("mixing", mix),
     ("packing", pack),
 ]
+# The stages whose result is kept, and the table that each one becomes.
+PUBLISHED = {"mixing": "documents", "packing": "pieces"}
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents, each on the stored result of the one before.
 
-    A stage's tables go once the next result is stored, so at most two copies of the corpus exist.
+    A new version of ``output_dir`` gets the final ``documents`` and their packed ``pieces`` with
+    the token ids, which are returned. Every other table goes as soon as the next one is stored.
     """
     docs, earlier = jobs.read_corpus_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        with scratch_scope(spark) as keep:
-            stored = keep(materialize(stage(spark, docs, sf_dir)))
-        release(*earlier)
-        docs, earlier = stored.frame, [stored]
+    with new_version(spark, output_dir) as version:
+        for name, stage in STAGES:
+            with scratch_scope(spark) as keep:
+                result = stage(spark, docs, sf_dir)
+                if name in PUBLISHED:
+                    stored = version.write_measured(PUBLISHED[name], result)
+                else:
+                    stored = keep(materialize(result))
+            release(*earlier)
+            docs, earlier = stored.frame, [] if name in PUBLISHED else [stored]
     return docs
+
+
+def read_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The training sequences of the last run into ``output_dir``, one per row."""
+    return assemble_sequences(require_version(spark, output_dir).read("pieces"))
