@@ -16,6 +16,7 @@ from halfstar.plans import (
     serving,
     splitting,
     study,
+    suggestions,
 )
 from halfstar.session import build_session
 from halfstar.streaming import jobs as streams
@@ -31,6 +32,7 @@ JOB_MODULES = (
     evaluation,
     selection,
     serving,
+    suggestions,
     streams,
 )
 
@@ -55,12 +57,14 @@ def models(text: str) -> dict[str, dict[str, list[float]] | None]:
 # How each further parameter of a job is given on the command line.
 OPTIONS = {
     "output_dir": {"required": True, "help": "where the job stores tables"},
-    "seed": {"type": int, "default": 1, "help": "seed of the random draws"},
+    "seed": {"type": int, "help": "seed of the random draws"},
     "penalties": {"type": penalties, "help": "other penalties, such as movie=5,user=10"},
     "grid": {"type": grid, "help": "other penalties to try, such as movie=3/5/7,user=10"},
     "models": {"type": models, "help": "the models to try, such as 'genre movie_user:movie=3/5'"},
     "split_dir": {"help": "use the split that three_way_split stored here"},
     "choice_dir": {"help": "use the penalties that cv_best_parameters stored here"},
+    "model_dir": {"help": "use the model that fit_final_model stored here"},
+    "share": {"type": float, "help": "the share of the users that one movie may be suggested to"},
 }
 
 
@@ -84,12 +88,14 @@ def _parser(jobs: Sequence[Job]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
-        _, folder, *others = inspect.signature(job).parameters
+        parameters = inspect.signature(job).parameters
+        _, folder, *others = parameters
         command.set_defaults(job=job)
         command.add_argument("folder", metavar=folder.upper(), help="where the inputs are")
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet table")
         for name in others:
-            command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
+            default = parameters[name].default
+            command.add_argument(f"--{name.replace('_', '-')}", default=default, **OPTIONS[name])
     return parser
 
 

@@ -4,6 +4,7 @@
 LOWEST = 0.5
 HIGHEST = 5.0
 HIGH_RATING = 4.5
+STARS = tuple(half_stars / 2 for half_stars in range(1, 11))
 
 
 def on_scale(rating: str = "rating") -> str:
@@ -26,6 +27,11 @@ def is_half_star(rating: str = "rating") -> str:
     return f"({rating} - floor({rating}) = 0.5D)"
 
 
+def star_level(rating: str = "rating") -> str:
+    """The index in ``STARS`` of the nearest star value, ties upward."""
+    return f"(int(floor(2 * {rating} + 0.5D)) - 1)"
+
+
 def is_high(rating: str = "rating") -> str:
     """Whether a rating marks a favourite."""
     return f"({rating} >= {HIGH_RATING}D)"

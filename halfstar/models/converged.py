@@ -11,11 +11,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from halfstar.functions.sql import named, number
-from halfstar.models.bias import BiasModel, fit
+from halfstar.functions.sql import number
+from halfstar.models.bias import BiasModel
 from halfstar.models.recipes import BASELINE, Recipe
-from halfstar.operators.skew import HotKeys, find_hot_keys, lookup, with_hot_users
-from halfstar.session import busy_partitions
+from halfstar.models.sweeps import Sweep, sweeping
 from halfstar.sources.scratch import Sized, Written, materialize, release
 
 LOG = logging.getLogger(__name__)
@@ -34,27 +33,6 @@ class ConvergedFit:
     largest_move: float
 
 
-@dataclass(frozen=True)
-class _Sweep:
-    """The ratings, laid out for passing a value from the movies to their users and back."""
-
-    rows: DataFrame
-    hot_users: HotKeys
-    hot_movies: HotKeys
-    user_penalty: float
-
-    def to_users(self, movies: Sized, value: str) -> DataFrame:
-        """Each user's shrunken mean of ``value``, as ``b_u``."""
-        b_u = f"sum({value}) / (count(*) + {number(self.user_penalty)})"
-        rows = lookup(self.rows, movies, ["movie_id"], hot=self.hot_movies)
-        return rows.groupBy("user_id").agg(*named(user_n="count(*)", b_u=b_u))
-
-    def there_and_back(self, movies: Sized, value: str) -> DataFrame:
-        """The movies with ``echo``: those user means, summed over each movie's ratings."""
-        rows = lookup(self.rows, self.to_users(movies, value), ["user_id"], hot=self.hot_users)
-        return rows.groupBy("movie_id").agg(*named(echo="sum(b_u)")).join(movies.frame, "movie_id")
-
-
 def fit_converged(
     ratings: DataFrame, recipe: Recipe = BASELINE, tolerance: float = TOLERANCE
 ) -> ConvergedFit:
@@ -64,36 +42,28 @@ def fit_converged(
     """
     if set(recipe.effects) != {"movie", "user"}:
         raise ValueError(f"Exactly a movie and a user effect are needed, not {recipe.effects}")
-    spark, penalty = ratings.sparkSession, recipe.by_effect
-    rows = ratings.select("user_id", "movie_id", "rating")
-    start, hot_users = with_hot_users(lambda: fit(rows, Recipe.of(movie=penalty["movie"])), rows)
-    if not hot_users:
-        rows = rows.repartition(busy_partitions(spark, start.n_ratings), "user_id")
-        rows = rows.sortWithinPartitions("user_id")
-    hot_movies = find_hot_keys(start.movies.frame, ["movie_id"], "movie_n")
-    sweep = _Sweep(rows.persist(), hot_users, hot_movies, penalty["user"])
-    residual = f"rating - {number(start.mean)} - b_i"
-    try:
+    l_i, l_u = recipe.by_effect["movie"], recipe.by_effect["user"]
+    with sweeping(ratings, l_i) as sweep:
         state = materialize(
-            sweep.there_and_back(start.movies, residual).selectExpr(
+            sweep.there_and_back(sweep.start.movies, sweep.residual, l_u).selectExpr(
                 "movie_id",
                 "movie_n",
-                f"movie_n + {number(penalty['movie'])} AS weight",
+                f"movie_n + {number(l_i)} AS weight",
                 "b_i",
                 "-echo AS defect",
                 "0D AS direction",
             )
         )
-        movies, sweeps, largest_move = _descend(sweep, state, tolerance)
-        users = materialize(sweep.to_users(movies, residual))
-    finally:
-        sweep.rows.unpersist()
+        movies, sweeps, largest_move = _descend(sweep, state, l_u, tolerance)
+        users = materialize(sweep.to_users(movies, sweep.residual, l_u))
     LOG.info("Effects settled after %d sweeps, to within %.2g", sweeps, largest_move)
-    model = replace(start, recipe=recipe, movies=movies, users=users)
+    model = replace(sweep.start, recipe=recipe, movies=movies, users=users)
     return ConvergedFit(model, sweeps, largest_move)
 
 
-def _descend(sweep: _Sweep, state: Written, tolerance: float) -> tuple[Sized, int, float]:
+def _descend(
+    sweep: Sweep, state: Written, l_u: float, tolerance: float
+) -> tuple[Sized, int, float]:
     """Conjugate gradients on the movie table; a refit would add ``defect / weight`` to b_i."""
     fixed = ["movie_id", "movie_n", "weight"]
     sweeps, last_energy = 1, None
@@ -113,7 +83,7 @@ def _descend(sweep: _Sweep, state: Written, tolerance: float) -> tuple[Sized, in
         aimed = state.frame.selectExpr(
             *fixed, "b_i", "defect", f"defect / weight + {carried} * direction AS direction"
         )
-        probed = sweep.there_and_back(Sized(aimed, state.n_bytes), "direction")
+        probed = sweep.there_and_back(Sized(aimed, state.n_bytes), "direction", l_u)
         probed = materialize(
             probed.selectExpr("*", "weight * direction - echo AS response"),
             curvature="sum(direction * response)",

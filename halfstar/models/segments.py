@@ -38,8 +38,8 @@ def taste_clusters(
     )
     if not active.figures["typical_length"]:
         return active.frame.selectExpr("user_id", "n_ratings", "0 AS cluster", "0D AS distance")
-    points, patience = _sparse_points(active.frame), 1
-    while True:
+    points = _sparse_points(active.frame)
+    for patience in (1, 10, 100, 1000):
         kmeans = KMeans(
             k=n_segments,
             maxIter=FIRST_STEPS * patience,
@@ -51,7 +51,7 @@ def taste_clusters(
         users = _distances(kmeans.fit(points).transform(points), n_segments)
         if users.figures["settled_share"] >= SETTLED_SHARE:
             return users.frame.drop("nearest")
-        patience *= 10
+    raise ArithmeticError(f"The segments did not settle in {FIRST_STEPS * patience} steps")
 
 
 def _sparse_points(users: DataFrame) -> DataFrame:

@@ -86,6 +86,14 @@ def mark_best(scores: DataFrame) -> DataFrame:
     )
 
 
+def best_recipe(
+    train: DataFrame, test: DataFrame, recipes: Sequence[Recipe], genres: DataFrame | None = None
+) -> Recipe | None:
+    """The recipe of a grid that :func:`mark_best` marks, or None if no row can be tested."""
+    best = mark_best(score_recipes(train, test, recipes, genres)).where("is_best").first()
+    return best and recipes[best.setting]
+
+
 def _score_family(
     train: DataFrame, test: DataFrame, family: Mapping[int, Recipe], genres: DataFrame | None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import array, named, number, struct
-from halfstar.functions.stars import HIGHEST, LOWEST, is_high, round_to_step
+from halfstar.functions.stars import HIGHEST, LOWEST, STARS, is_high, round_to_step
 from halfstar.operators.sampling import RANDOM_KEY_BOUNDS, number_copies, random_key
 from halfstar.sources.scratch import materialize, scratch_table
 
@@ -15,7 +15,6 @@ SQUARED_ERROR = "pow(rating - pred, 2)"
 # Null as soon as one row lacks a prediction, where a plain average would skip that row.
 RMSE = f"if(count(pred) = count(*), sqrt(avg({SQUARED_ERROR})), NULL)"
 
-STAR_CUTOFFS = tuple(half_stars / 2 for half_stars in range(1, 11))
 LIST_LENGTHS = (1, 5, 10)
 Z_95 = 1.96
 N_RESAMPLES = 200
@@ -41,20 +40,18 @@ def prediction_range(predictions: DataFrame) -> DataFrame:
     )
 
 
-def error_by_support(predictions: DataFrame) -> DataFrame:
+def error_by_support(predictions: DataFrame, *by: str) -> DataFrame:
     """The error by the orders of magnitude of ``user_n`` and ``movie_n``."""
     bands = {
         f"{entity}_band": f"CAST(rpad('1', length(string({entity}_n)), '0') AS BIGINT)"
         for entity in ("user", "movie")
     }
-    return predictions.groupBy(*named(**bands)).agg(
+    return predictions.groupBy(*by, *named(**bands)).agg(
         *named(n_tested="count(*)", mean_error="avg(rating - pred)", rmse=RMSE)
     )
 
 
-def high_rating_sensitivity(
-    predictions: DataFrame, cutoffs: Sequence[float] = STAR_CUTOFFS
-) -> DataFrame:
+def high_rating_sensitivity(predictions: DataFrame, cutoffs: Sequence[float] = STARS) -> DataFrame:
     """The confusion counts and rates for calling a rating high when ``pred`` reaches a cutoff."""
     counts = array(
         struct(
@@ -79,20 +76,23 @@ def high_rating_sensitivity(
     )
 
 
-def ranking_quality(predictions: DataFrame, lengths: Sequence[int] = LIST_LENGTHS) -> DataFrame:
+def ranking_quality(
+    predictions: DataFrame, lengths: Sequence[int] = LIST_LENGTHS, by: Sequence[str] = ()
+) -> DataFrame:
     """Mean precision and recall of each user's top predictions, over users with a high rating.
 
     The limit on the rank lets every task keep only its own top rows per user before the shuffle.
     """
-    rows = scratch_table(predictions.select("user_id", "movie_id", "rating", "pred"))
-    order = "round(pred, 6) DESC, movie_id, rating"
+    user = [*by, "user_id"]
+    rows = scratch_table(predictions.select(*user, "movie_id", "rating", "pred"))
+    window = f"PARTITION BY {', '.join(user)} ORDER BY round(pred, 6) DESC, movie_id, rating"
     ranked = (
-        rows.selectExpr("*", f"row_number() OVER (PARTITION BY user_id ORDER BY {order}) AS place")
+        rows.selectExpr("*", f"row_number() OVER ({window}) AS place")
         .where(f"place <= {max(lengths)}")
-        .groupBy("user_id")
+        .groupBy(user)
         .agg(*named(**{f"top_{n}": f"count_if({is_high()} AND place <= {n})" for n in lengths}))
     )
-    hits = rows.where(is_high()).groupBy("user_id").agg(*named(n_hits="count(*)"))
+    hits = rows.where(is_high()).groupBy(user).agg(*named(n_hits="count(*)"))
     means = array(
         struct(
             top_n=str(n),
@@ -102,7 +102,28 @@ def ranking_quality(predictions: DataFrame, lengths: Sequence[int] = LIST_LENGTH
         )
         for n in lengths
     )
-    return hits.join(ranked, "user_id").agg(*named(means=means)).selectExpr("inline(means)")
+    totals = hits.join(ranked, user).groupBy(*by).agg(*named(means=means))
+    return totals.selectExpr(*by, "inline(means)")
+
+
+def liked_pairs(ratings: DataFrame) -> DataFrame:
+    """Each ``user_id`` and ``movie_id`` that have a high rating, once."""
+    return ratings.where(is_high()).select("user_id", "movie_id").distinct()
+
+
+def mark_hits(lists: DataFrame, likes: DataFrame) -> DataFrame:
+    """Add ``is_hit``: whether a suggestion is among the distinct pairs in ``likes``."""
+    joined = lists.join(likes.selectExpr("*", "true AS is_hit"), ["user_id", "movie_id"], "left")
+    return joined.selectExpr(*lists.columns, "is_hit IS TRUE AS is_hit")
+
+
+def list_precision(marked: DataFrame, n_users: int, length: int) -> DataFrame:
+    """The number of hits, and their share of the ``length`` places that ``n_users`` have each."""
+    return marked.selectExpr(
+        f"{number(n_users)} AS n_users",
+        "count_if(is_hit) AS n_hits",
+        f"try_divide(count_if(is_hit), {number(n_users * length)}) AS precision",
+    )
 
 
 def rounding_gain(predictions: DataFrame) -> DataFrame:

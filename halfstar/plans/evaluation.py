@@ -1,4 +1,10 @@
-"""Jobs that measure how good the models are."""
+"""Jobs that measure how good the models are.
+
+Those about the final model can take another: ``model_dir`` is where ``fit_final_model`` stored one,
+and ``choice_dir`` where ``cv_best_parameters`` stored the penalties to fit one with.
+"""
+
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,11 +12,22 @@ from halfstar.functions.sql import array, named, number
 from halfstar.functions.stars import clamp
 from halfstar.models import calendar, cross_validation, tuning
 from halfstar.models.bias import fit, fit_and_predict
-from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES, TARGET_RMSE, Penalties
+from halfstar.models.diagnosis import write_diagnosis
+from halfstar.models.recipes import (
+    BASELINE,
+    FINAL,
+    FINAL_GRID,
+    MODEL_SERIES,
+    TARGET_RMSE,
+    Penalties,
+)
+from halfstar.models.recommend import recommend
+from halfstar.models.store import save_model
 from halfstar.operators import duplicates, metrics, profiles, splits
 from halfstar.operators.metrics import SQUARED_ERROR
 from halfstar.operators.skew import lookup, with_hot_users
 from halfstar.plans.inputs import (
+    chosen_model,
     chosen_recipe,
     development,
     fit_history,
@@ -19,9 +36,11 @@ from halfstar.plans.inputs import (
     history,
     split_rows,
     tested,
+    tested_by_chosen,
 )
-from halfstar.sources.scratch import materialize, scratch_table
-from halfstar.sources.tables import read_table
+from halfstar.sources.scratch import materialize, scratch_folder, scratch_scope, scratch_table
+from halfstar.sources.tables import read_table, usable_ratings
+from halfstar.sources.versions import new_version
 
 
 def validation_rmse(
@@ -61,12 +80,15 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr(f"{names}[setting] AS model", "n_tested", "rmse")
 
 
-def model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_diagnostics(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, choice_dir: str | None = None
+) -> DataFrame:
     """Predict both training and test rows with the final model, with each side's error."""
     sides = {"train": history(spark, data_dir), "test": held_out(spark, data_dir)}
     train, test = (rows.selectExpr("*", f"'{name}' AS split") for name, rows in sides.items())
     rows = train.unionByName(test)
-    model, hot_users = with_hot_users(lambda: fit_history(spark, data_dir), rows)
+    choose = functools.partial(chosen_model, spark, data_dir, model_dir, choice_dir)
+    model, hot_users = with_hot_users(choose, rows)
     predictions = model.predict(rows, hot_users=hot_users)
     stored = materialize(
         predictions.where("movie_n > 0 AND user_n > 0").select(
@@ -79,24 +101,61 @@ def model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.frame.selectExpr("*", f"{split_rmse} AS split_rmse")
 
 
+def diagnose_stored_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    choice_dir: str | None = None,
+    penalties: Penalties = None,
+) -> DataFrame:
+    """Measure a stored model on training, test and later ratings, and store its suggestions.
+
+    Without a ``model_dir`` a model is stored first, with the given or chosen penalties or else the
+    grid's best on the test ratings. Later ratings are the feed's, each event once. Beside the
+    returned summary, ``output_dir/diagnosis`` gets ``predictions``, ``errors_by_support`` and
+    ``suggestions``, all from the model as reloaded.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    train, test = history(spark, data_dir), held_out(spark, data_dir)
+    if not model_dir:
+        with scratch_scope(spark):
+            recipe, labels = chosen_recipe(spark, penalties, choice_dir), genres(spark, data_dir)
+            if not (penalties or choice_dir):
+                recipe = tuning.best_recipe(train, test, FINAL_GRID, labels) or recipe
+            save_model(spark, fit(train, recipe, labels), f"{output_dir}/model")
+    model = chosen_model(spark, data_dir, model_dir or output_dir)
+    later = usable_ratings(spark, data_dir, "rating_feed").drop("ts", "received_at").distinct()
+    with scratch_scope(spark), new_version(spark, f"{output_dir}/diagnosis") as version:
+        write_diagnosis(version, model, {"train": train, "test": test, "later": later})
+        version.write(suggestions=recommend(model, train, read_table(spark, data_dir, "movies")))
+    return version.read("summary")
+
+
 def prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far unclamped predictions leave the star scale, and how often."""
     return metrics.prediction_range(tested(spark, data_dir, MODEL_SERIES["movie_user"]))
 
 
-def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_support(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, choice_dir: str | None = None
+) -> DataFrame:
     """Give the final model's error by how much it knew about the user and the movie."""
-    return metrics.error_by_support(tested(spark, data_dir))
+    return metrics.error_by_support(tested_by_chosen(spark, data_dir, model_dir, choice_dir))
 
 
-def high_rating_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_rating_sensitivity(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, choice_dir: str | None = None
+) -> DataFrame:
     """Show, per cutoff, how well the final model picks out ratings of 4.5 stars or more."""
-    return metrics.high_rating_sensitivity(tested(spark, data_dir))
+    return metrics.high_rating_sensitivity(tested_by_chosen(spark, data_dir, model_dir, choice_dir))
 
 
-def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_quality(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, choice_dir: str | None = None
+) -> DataFrame:
     """Give the precision and recall of each user's top 1, 5 and 10 predictions."""
-    return metrics.ranking_quality(tested(spark, data_dir))
+    return metrics.ranking_quality(tested_by_chosen(spark, data_dir, model_dir, choice_dir))
 
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:

@@ -8,10 +8,12 @@ from halfstar.plans.inputs_sql import (
     INPUTS,
     RATING_DATE,
     RMSE,
+    USABLE,
     bias_model,
     clamped,
     known_in,
 )
+from halfstar.plans.selection_sql import FINAL_RANGES
 
 _MODELS = {
     "global_mean": bias_model(clamp=False),
@@ -59,6 +61,39 @@ SELECT split, user_id, movie_id, rating, pred,
 FROM tested
 """
 
+DIAGNOSE_STORED_MODEL = f"""
+WITH {INPUTS},
+sets AS (
+    SELECT 'train' AS split, user_id, movie_id, rating FROM history
+    UNION ALL SELECT 'test', user_id, movie_id, rating FROM held_out
+    UNION ALL SELECT 'later', user_id, movie_id, rating
+    FROM (SELECT DISTINCT * FROM rating_feed WHERE {USABLE})
+),
+{bias_model(rows="sets", **FINAL_RANGES)},
+errors AS (SELECT setting, {RMSE} AS rmse FROM tested WHERE split = 'test' GROUP BY setting),
+best AS (
+    SELECT * EXCLUDE (rmse) FROM settings LEFT JOIN errors USING (setting)
+    WHERE rmse IS NOT NULL OR (l_i, l_u, l_g_u) = (5, 10, 3)
+    ORDER BY rmse, l_g_u, l_u, l_i LIMIT 1
+),
+scored AS (
+    SELECT *, row_number() OVER best_first AS place FROM tested SEMI JOIN best USING (setting)
+    WINDOW best_first AS
+        (PARTITION BY split, user_id ORDER BY round(pred, 6) DESC, movie_id, rating)
+),
+per_user AS (
+    SELECT split, user_id, count(*) AS hits, count(*) FILTER (place <= 10) AS found
+    FROM scored WHERE rating >= 4.5 GROUP BY ALL
+)
+SELECT name AS split, l_i, l_u, l_g_u,
+       (SELECT count(*) FROM sets WHERE split = name) AS n_rows,
+       (SELECT count(*) FROM scored WHERE split = name) AS n_scored,
+       (SELECT {RMSE} FROM scored WHERE split = name) AS rmse,
+       (SELECT avg(found / 10) FROM per_user WHERE split = name) AS mean_precision,
+       (SELECT avg(found / hits) FROM per_user WHERE split = name) AS mean_recall
+FROM best, unnest(['train', 'test', 'later']) AS names(name)
+"""
+
 PREDICTION_RANGE = f"""
 WITH {INPUTS}, {_MODELS["movie_user"]},
 bounds (bound, value, n_outside) AS (

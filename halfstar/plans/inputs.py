@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.bias import BiasModel, fit, fit_and_predict
 from halfstar.models.cross_validation import load_choice
 from halfstar.models.recipes import FINAL, Penalties, Recipe
-from halfstar.models.store import load_or_fit
+from halfstar.models.store import load_model, load_or_fit
 from halfstar.operators.catalogue import movie_genres
 from halfstar.sources.tables import RATING_COLUMNS, read_table, usable_ratings
 from halfstar.sources.versions import require_version
@@ -55,6 +55,15 @@ def fit_history(spark: SparkSession, data_dir: str, recipe: Recipe = FINAL) -> B
     return fit(history(spark, data_dir), recipe, labels)
 
 
+def chosen_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, choice_dir: str | None = None
+) -> BiasModel:
+    """The model that a job stored in ``model_dir``, or else a fit of the final or chosen recipe."""
+    if model_dir:
+        return load_model(spark, f"{model_dir}/model")
+    return fit_history(spark, data_dir, chosen_recipe(spark, None, choice_dir))
+
+
 def stored_model(spark: SparkSession, data_dir: str, output_dir: str) -> BiasModel:
     """The final model under ``output_dir/model``, which only the first run fits and stores."""
     return load_or_fit(spark, f"{output_dir}/model", lambda: fit_history(spark, data_dir))
@@ -72,3 +81,13 @@ def predict_held_out(
 def tested(spark: SparkSession, data_dir: str, recipe: Recipe = FINAL) -> DataFrame:
     """The held-out ratings whose user and movie were both fitted, with their predictions."""
     return predict_held_out(spark, data_dir, recipe).where("movie_n > 0 AND user_n > 0")
+
+
+def tested_by_chosen(
+    spark: SparkSession, data_dir: str, model_dir: str | None, choice_dir: str | None
+) -> DataFrame:
+    """Like :func:`tested`, for the model of :func:`chosen_model`."""
+    if not model_dir:
+        return tested(spark, data_dir, chosen_recipe(spark, None, choice_dir))
+    predictions = chosen_model(spark, data_dir, model_dir).predict(held_out(spark, data_dir))
+    return predictions.where("movie_n > 0 AND user_n > 0")

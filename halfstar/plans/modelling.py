@@ -6,7 +6,7 @@ The bias models take other ``penalties``, and a ``split_dir`` whose train and te
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.stars import is_high
-from halfstar.models import converged, factors, learners, neighbours, segments
+from halfstar.models import converged, factors, learners, neighbours, ordinal, segments
 from halfstar.models.bias import fit_and_predict
 from halfstar.models.recipes import FINAL, MODEL_SERIES, Penalties
 from halfstar.operators.catalogue import movie_decade_genres
@@ -128,6 +128,12 @@ def high_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("user_id", "movie_id", f"{is_high()} AS is_high", "probability")
 
 
+def ordinal_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the probability of each star value for known users and movies."""
+    model = ordinal.fit_ordinal(history(spark, data_dir), read_table(spark, data_dir, "movies"))
+    return model.predict(held_out(spark, data_dir).select(*RATED)).where("known").drop("known")
+
+
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the active users into eight segments of similar genre taste."""
     return segments.taste_clusters(fit_history(spark, data_dir))

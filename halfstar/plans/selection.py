@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import array, number, struct
-from halfstar.models import contest, cross_validation, search, tuning
+from halfstar.models import contest, cross_validation, search, tuning, variances
 from halfstar.models.recipes import FINAL, FINAL_GRID, TUNING_GRIDS, Grid, Recipe, with_ranges
 from halfstar.operators import splits
 from halfstar.plans import splitting
@@ -74,6 +74,18 @@ def penalty_local_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT inline({steps})")
 
 
+def estimated_penalties(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
+    """Estimate the movie and user penalties from variances, and how uncertain each effect is.
+
+    The rounds used, and whether the estimates settled, are the metadata of ``penalty``.
+    """
+    result = variances.estimate_penalties(development(spark, data_dir, split_dir))
+    report = {"rounds": result.rounds, "settled": result.settled}
+    return result.effects().withMetadata("penalty", report)
+
+
 def cross_validate_folds(
     spark: SparkSession,
     data_dir: str,
