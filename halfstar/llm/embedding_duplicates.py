@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import named, number
 from halfstar.llm.batches import flat_lists, list_array, matrix, offsets_of
 from halfstar.llm.cluster_shards import cluster_shards
-from halfstar.llm.components import connected_components, smallest_reachable
 from halfstar.llm.proximity_graph import (
     medoid,
     paired_dots,
@@ -23,6 +22,7 @@ from halfstar.llm.proximity_graph import (
     range_search,
     unit_rows,
 )
+from halfstar.operators.components import connected_components, smallest_reachable
 from halfstar.operators.skew import lookup
 from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import bucket, named
 from halfstar.llm.batches import flat_lists
 from halfstar.llm.columns import id_and_text, wrapped
-from halfstar.llm.components import connected_components
 from halfstar.llm.count_tree import link_sets
 from halfstar.llm.shingle_blocks import MAX_COMMON_SHINGLES, Similarity, place_in_blocks
+from halfstar.operators.components import connected_components
 from halfstar.operators.skew import lookup
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table

@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 
 from halfstar.llm import jaccard
-from halfstar.llm.components import connected_components
 from halfstar.llm.count_tree import link_sets
 from halfstar.llm.jaccard import drop_near_duplicates, jaccard_groups
 from halfstar.llm.link_counts import count_links
 from halfstar.llm.shingle_blocks import Similarity
+from halfstar.operators.components import connected_components
 from tests.llm.support import DOCS, components_of, edited, in_order, prose, with_clashing, words_of
 from tests.support import frame_of, rows_of
 
