@@ -1,15 +1,20 @@
 """Upserts into a Parquet table, at the cost of the changes and not of the table."""
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.functions.sql import bucket
 from halfstar.operators.skew import can_broadcast, lookup
-from halfstar.sources.scratch import Sized
+from halfstar.sources.scratch import Sized, materialize
 from halfstar.sources.versions import current_version, new_version, require_version
 
 MAX_PARTS = 8
+FOLDER = "key_folder"
+FOLDER_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -20,12 +25,16 @@ class UpsertTable:
     its input is cut up and merged in stages. Each batch is stored as a part and merged on reading;
     once there are many parts, the newest are rewritten as one. A commit note lists the parts, so a
     stopped write changes nothing.
+
+    With ``lookup_keys``, a large part is stored in folders by a hash of those columns. The larger
+    it is, the more folders it has, so finding a few rows costs the same however the table grows.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
+    lookup_keys: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -40,9 +49,11 @@ class UpsertTable:
         """Merge changes into the table, creating it if need be."""
         version = current_version(self.spark, self.path)
         note = version.note if version else {"parts": {}, "batch_id": -1}
-        note = self._commit(changes, note["parts"], max(batch_id, note["batch_id"]))
+        note = self._commit(changes, {**note, "batch_id": max(batch_id, note["batch_id"])})
         if len(note["parts"]) > MAX_PARTS:
-            self._compact(note)
+            self._compact(note, n_newest=2)
+        elif self._n_folders(next(reversed(note["parts"].values()))) > 1:
+            self._compact(note, n_newest=1)
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
@@ -59,20 +70,56 @@ class UpsertTable:
         unchanged = lookup(base, touched, self.keys, "left_anti")
         return self.merge(changes.unionByName(changed)).unionByName(unchanged)
 
-    def _compact(self, note: dict) -> None:
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows whose ``lookup_keys`` occur in ``batch``, read from their folders only."""
+        note = require_version(self.spark, self.path).note
+        n_folders = {name: note.get("n_folders", {}).get(name, 1) for name in note["parts"]}
+        folders = f"collect_set({bucket(max(n_folders.values()), *self.lookup_keys)})"
+        wanted = materialize(batch.select(*self.lookup_keys).distinct(), folders=folders)
+
+        def pruned(name: str) -> DataFrame:
+            rows = self.spark.read.schema(note["schemas"]["rows"]).parquet(self._part_path(name))
+            if n_folders[name] == 1:
+                return rows
+            own = {folder % n_folders[name] for folder in wanted.figures["folders"]}
+            return rows.where(F.col(FOLDER).isin(own)).drop(FOLDER)
+
+        stored = functools.reduce(DataFrame.union, map(pruned, n_folders))
+        return self.merge(lookup(stored, wanted, self.lookup_keys, "left_semi")[stored.columns])
+
+    def _compact(self, note: dict, n_newest: int) -> None:
         """Rewrite the newest parts, taking in an older one only if it is of comparable size."""
         kept = dict(note["parts"])
-        rewritten = dict([kept.popitem(), kept.popitem()])
+        rewritten = dict(kept.popitem() for _ in range(n_newest))
         while kept and next(reversed(kept.values())) <= 2 * sum(rewritten.values()):
             rewritten.update([kept.popitem()])
-        self._commit(self._scan(note, list(rewritten)), kept, note["batch_id"])
+        n_folders = self._n_folders(sum(rewritten.values()))
+        self._commit(self._scan(note, list(rewritten)), {**note, "parts": kept}, n_folders)
 
-    def _commit(self, rows: DataFrame, kept: dict[str, int], batch_id: int) -> dict:
+    def _commit(self, rows: DataFrame, before: dict, n_folders: int = 1) -> dict:
+        merged = self.merge(rows)
         with new_version(self.spark, self.path) as version:
-            part = version.write_measured("rows", self.merge(rows))
-            version.note.update(parts={**kept, version.name: part.n_bytes}, batch_id=batch_id)
+            if n_folders == 1:
+                part = version.write_measured("rows", merged)
+            else:
+                dealt = merged.withColumn(FOLDER, F.expr(bucket(n_folders, *self.lookup_keys)))
+                part = version.write_measured("rows", dealt.repartition(FOLDER), FOLDER)
+            counts = {name: before.get("n_folders", {}).get(name, 1) for name in before["parts"]}
+            version.note.update(
+                schemas={"rows": merged.schema.toNullable().toDDL()},
+                parts={**before["parts"], version.name: part.n_bytes},
+                n_folders={**counts, version.name: n_folders},
+                batch_id=before["batch_id"],
+            )
         return version.note
 
+    def _n_folders(self, n_bytes: int) -> int:
+        """A power of two, so that a key's folder in a large part also gives that in a small one."""
+        return 1 << (n_bytes // FOLDER_BYTES).bit_length() if self.lookup_keys else 1
+
     def _scan(self, note: dict, parts: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}/rows" for name in parts]
-        return self.spark.read.schema(note["schemas"]["rows"]).parquet(*paths)
+        reader = self.spark.read.schema(note["schemas"]["rows"])
+        return reader.parquet(*map(self._part_path, parts), recursiveFileLookup=True)
+
+    def _part_path(self, name: str) -> str:
+        return f"{self.path}/{name}/rows"

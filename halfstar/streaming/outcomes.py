@@ -1,7 +1,8 @@
 """Served predictions, each matched with the rating that its user gave the movie afterwards.
 
 A request's outcome is a minimum over events, so candidates from any batches merge to the same
-result. A batch therefore matches only its own pairs of user and movie against what is stored.
+result. A batch therefore matches only its own pairs of user and movie against what is stored, and
+reads only the folders that hold those pairs.
 """
 
 from dataclasses import dataclass
@@ -14,9 +15,8 @@ from halfstar.functions.stars import on_scale
 from halfstar.models.bias import BiasModel
 from halfstar.operators.feed import PAIR
 from halfstar.operators.running import running
-from halfstar.operators.skew import lookup
 from halfstar.operators.upserts import UpsertTable
-from halfstar.sources.scratch import materialize, scratch_table
+from halfstar.sources.scratch import scratch_table
 from halfstar.streaming.events import start_upserts
 
 RESULT = "request_id BIGINT, pred DOUBLE, event_id BIGINT, rating DOUBLE, error DOUBLE"
@@ -54,19 +54,19 @@ class RequestOutcomes:
         def earliest(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*REQUEST).agg(*named(outcome="min(outcome)"))
 
-        return UpsertTable(self.spark, f"{self.path}/outcomes", ["request_id"], earliest)
+        return UpsertTable(self.spark, f"{self.path}/outcomes", ["request_id"], earliest, PAIR)
 
     def _match(self, model: BiasModel, batch: DataFrame) -> DataFrame:
         """The requests that a batch brings or may change, with their outcomes."""
         batch = scratch_table(batch)
-        log = UpsertTable(self.spark, f"{self.path}/events", ["event_id"], DataFrame.distinct)
+        log = UpsertTable(self.spark, f"{self.path}/events", ["event_id"], DataFrame.distinct, PAIR)
         new_requests = batch.where("request_id IS NOT NULL")
         new_events = batch.where("event_id IS NOT NULL")
         requests = model.narrowed_to(new_requests).predict(new_requests).select(*REQUEST)
         events = new_events.select(*EVENT)
         if self._outcomes.exists():
-            requests = requests.union(_of_pairs(self._outcomes.read().select(*REQUEST), new_events))
-            events = events.union(_of_pairs(log.read().select(*EVENT), new_requests))
+            requests = requests.union(self._outcomes.matching(new_events).select(*REQUEST))
+            events = events.union(log.matching(new_requests).select(*EVENT))
         log.upsert(new_events.select(*EVENT))
         return first_events_after(requests, events)
 
@@ -78,8 +78,3 @@ def first_events_after(requests: DataFrame, events: DataFrame) -> DataFrame:
     lines = scratch_table(both.select("*", *named(age="~ts", asks="request_id IS NOT NULL")))
     matched = running(lines, PAIR, ["age", "asks"], outcome="min")
     return matched.where("asks").select(*requests.columns, "outcome")
-
-
-def _of_pairs(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    pairs = materialize(batch.select(*PAIR).distinct())
-    return lookup(stored, pairs, PAIR, "left_semi").select(*stored.columns)

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from halfstar import load_model
 from halfstar.models import bias, store
+from halfstar.operators import upserts
 from halfstar.operators.current import CurrentRatings
-from halfstar.operators.feed import merge_sittings
+from halfstar.operators.feed import PAIR, merge_sittings
 from halfstar.operators.upserts import UpsertTable
 from halfstar.plans import exploration, serving, serving_sql
 from halfstar.plans.inputs import history, stored_model
@@ -81,6 +83,7 @@ def test_a_stream_with_an_empty_inbox_gives_an_empty_table(spark, small_dir, tmp
 
 
 def test_outcomes_are_matched_whichever_side_arrives_first(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "FOLDER_BYTES", 8_000)
     feed = Site(odd_dir, tmp_path / "site", "rating_feed", 2)
     requests = Site(odd_dir, tmp_path / "requests", "score_requests", 2)
     (tmp_path / "site" / requests.inbox.name).unlink()
@@ -125,6 +128,21 @@ def test_a_small_batch_reads_only_its_users_and_shuffles_none(
     assert len(with_users) == 2 and not any("hashpartitioning" in plan for plan in with_users)
 
 
+def test_a_small_batch_reads_only_the_folders_of_its_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "FOLDER_BYTES", 4_000)
+    table = UpsertTable(spark, str(tmp_path), ["id"], DataFrame.distinct, PAIR)
+    events = spark.range(1_210).selectExpr("id", "id % 100 AS user_id", "id % 2 AS movie_id")
+    for batch in ("id < 1000", "id BETWEEN 990 AND 1199", "id >= 1200"):
+        table.upsert(events.where(batch))
+    assert_same_rows(table.read().select(events.columns), events)
+    files = list(tmp_path.glob("*/rows/*/part-*"))
+    others = [file for file in files if 7 not in pq.read_table(file)["user_id"].to_pylist()]
+    for file in others:
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    assert len(others) == len(files) - 2 > 4
+    assert_same_rows(table.matching(events.where("id = 7")), events.where("user_id = 7"))
+
+
 def test_the_sittings_of_the_history_hold_every_row_with_a_time(spark, odd_dir):
     total = exploration.rating_sessions(spark, odd_dir).selectExpr("sum(n_ratings) AS n")
     assert_matches_sql(total, "SELECT count(ts) AS n FROM ratings", odd_dir)
