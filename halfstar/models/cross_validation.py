@@ -14,6 +14,7 @@ from halfstar.models.recipes import BASELINE, FINAL_GRID, Recipe, penalty_column
 from halfstar.models.sums import gather_sums
 from halfstar.models.tuning import SETS_PER_PASS, attach_trials, mark_best, score_trials
 from halfstar.operators.splits import N_FOLDS, mark_known, mark_testable, random_folds
+from halfstar.session import together
 from halfstar.sources.scratch import scratch_table
 from halfstar.sources.versions import Version, fingerprint, pin_settings, require_version, run_once
 
@@ -51,8 +52,8 @@ def cross_validate(
     """Score every recipe on the same random, repaired folds, resuming any earlier run.
 
     Three kinds of stage are committed under ``output_dir``: ``folds``, each row with its fold;
-    ``sums``, the test rows with the sums that all folds gather in shared scans; and ``scores``, one
-    fold at a time. A restart skips what is committed, and is refused if an input file has changed.
+    ``sums``, the test rows with the sums that all folds gather in shared scans; and ``scores``, for
+    each fold apart. A restart skips what is committed, and is refused if an input file has changed.
 
     Returns ``fold``, the penalties, ``fold_rows``, ``n_tested`` and ``rmse``.
     """
@@ -81,13 +82,15 @@ def cross_validate(
         columns = (f"{fold} AS fold", *recipes[0].columns, size, "n_tested", "rmse")
         version.write(scores=errors.selectExpr(*columns))
 
+    def scored(shared: Version, fold: int) -> DataFrame:
+        score = functools.partial(write_scores, shared, fold)
+        return run_once(spark, f"{output_dir}/scores/fold_{fold}", score).read("scores")
+
     scores = []
     for batch in itertools.batched(folds, SETS_PER_PASS):
         gather = functools.partial(write_sums, batch)
         shared = run_once(spark, f"{output_dir}/sums/from_fold_{batch[0]}", gather)
-        for fold in batch:
-            score = functools.partial(write_scores, shared, fold)
-            scores.append(run_once(spark, f"{output_dir}/scores/fold_{fold}", score).read("scores"))
+        scores += together(spark, *(functools.partial(scored, shared, fold) for fold in batch))
     return functools.reduce(DataFrame.union, scores)
 
 

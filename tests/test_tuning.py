@@ -75,8 +75,8 @@ def test_a_restart_scores_only_the_unfinished_folds(spark, small_dir, tmp_path,
     shutil.copytree(small_dir, data_dir, copy_function=shutil.copyfile)
 
     def stop_in_the_third_fold(layout, tests, family):
-        calls.append(tests.first().fold)
-        if calls == [1, 2, 3]:
+        calls.append(fold := tests.first().fold)
+        if fold == 3 and calls.count(3) == 1:
             raise InterruptedError
         return recipe_errors(layout, tests, family)
 
@@ -88,7 +88,7 @@ def test_a_restart_scores_only_the_unfinished_folds(spark, small_dir, tmp_path,
         run()
     monkeypatch.delattr(cross_validation, "attach_trials")
     resumed = run()
-    assert calls == [1, 2, 3, 3, 4, 5]
+    assert sorted(calls[:5]) + calls[5:] == [1, 2, 3, 4, 5, 3]
     folds = require_version(spark, f"{output_dir}/folds").read("ratings")
     expected = query(small_dir, f"WITH {BRIDGE} {fold_scores('folds')}", folds=folds)
     assert_same_rows(resumed.drop("fold_rows"), expected)
