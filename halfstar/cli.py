@@ -65,6 +65,11 @@ OPTIONS = {
     "choice_dir": {"help": "use the penalties that cv_best_parameters stored here"},
     "model_dir": {"help": "use the model that fit_final_model stored here"},
     "share": {"type": float, "help": "the share of the users that one movie may be suggested to"},
+    "max_edits": {"type": int, "help": "by how many edits two titles may differ"},
+    "min_users": {"type": int, "help": "how many users must rate a movie on the same day"},
+    "min_events": {"type": int, "help": "how many movies a user must rate in step with others"},
+    "min_share": {"type": float, "help": "the share of all sittings that a pattern must occur in"},
+    "max_length": {"type": int, "help": "the most movies in a pattern"},
 }
 
 

@@ -1,5 +1,7 @@
 """The movie catalogue: its genres, its titles and its place beside the ratings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from halfstar.functions.sql import named
 from halfstar.functions.titles import (
     GENRE_SEPARATOR,
     NO_GENRES_MARKER,
+    comparable_title,
     genre_pieces,
     genre_set,
     release_decade,
+    release_year,
 )
+from halfstar.operators.edit_join import similar_strings
 from halfstar.operators.skew import lookup
 from halfstar.sources.scratch import materialize, measure, scratch_table
 
@@ -91,3 +96,27 @@ def movie_versions(wide: DataFrame) -> DataFrame:
     versions = scratch_table(counted)
     per_movie = versions.groupBy("movie_id").agg(*named(n_versions="count(*)"))
     return lookup(versions, per_movie, ["movie_id"])
+
+
+def near_duplicate_titles(movies: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of titles that are from one to ``max_edits`` edits apart once made comparable.
+
+    Movies with equal comparable titles are one side of a pair, named by the smallest ``movie_id``
+    and counted in ``n_movies``. The other side's columns start with ``other_``. Null and blank
+    titles match nothing.
+    """
+    firsts = named(movie_id="min(movie_id)", title="min_by(title, movie_id)", n_movies="count(*)")
+    titles = materialize(
+        movies.select("*", *named(text=comparable_title()))
+        .where("text <> ''")
+        .groupBy("text")
+        .agg(*firsts)
+    )
+    others = titles.frame.toDF(*(f"other_{name}" for name in titles.frame.columns))
+    pairs = similar_strings(titles.frame, max_edits)
+    halves = lookup(pairs, titles, ["text"])
+    return lookup(halves, replace(titles, frame=others), ["other_text"], like=pairs).selectExpr(
+        "* EXCEPT (text, other_text, distance)",
+        "distance",
+        f"{release_year()} = {release_year('other_title')} AS same_year",
+    )

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import catalogue, feed, profiles, quality, report, similar_users, sketches
+from halfstar.operators.change_points import rating_periods
+from halfstar.operators.lockstep import MIN_EVENTS, MIN_USERS, lockstep_groups
+from halfstar.operators.sequences import MAX_LENGTH, MIN_SHARE, sitting_patterns
 from halfstar.plans.inputs import history
 from halfstar.sources.tables import read_table
 from halfstar.sources.versions import publish
@@ -88,6 +91,26 @@ def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.with_sitting_kind(feed.merge_sittings(spans))
 
 
+def sitting_sequence_patterns(
+    spark: SparkSession, data_dir: str, min_share: float = MIN_SHARE, max_length: int = MAX_LENGTH
+) -> DataFrame:
+    """List the movies that are often rated one after another within a sitting."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return sitting_patterns(ratings, min_share, max_length=max_length)
+
+
+def lockstep_rating_groups(
+    spark: SparkSession, data_dir: str, min_users: int = MIN_USERS, min_events: int = MIN_EVENTS
+) -> DataFrame:
+    """Find groups of users who keep rating the same movies on the same days."""
+    return lockstep_groups(read_table(spark, data_dir, "ratings"), min_users, min_events)
+
+
+def movie_rating_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every movie's history into the periods between which its mean rating shifted."""
+    return rating_periods(history(spark, data_dir))
+
+
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the unusable ratings, missing times, unlisted movies and repeats."""
     return quality.quality_audit(*_ratings_and_movies(spark, data_dir))

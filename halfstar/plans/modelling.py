@@ -10,6 +10,8 @@ from halfstar.models import converged, factors, learners, neighbours, ordinal, s
 from halfstar.models.bias import fit_and_predict
 from halfstar.models.recipes import FINAL, MODEL_SERIES, Penalties
 from halfstar.operators.catalogue import movie_decade_genres
+from halfstar.operators.metrics import liked_pairs
+from halfstar.operators.walks import walk_neighbours
 from halfstar.plans.inputs import fit_history, held_out, history, predict_held_out
 from halfstar.sources.tables import read_table
 
@@ -103,6 +105,11 @@ def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.fit_neighbours(history(spark, data_dir)).neighbours
 
 
+def walk_based_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each liked movie's ten nearest, by random walks through the fans of movies."""
+    return walk_neighbours(liked_pairs(history(spark, data_dir)))
+
+
 def similar_movie_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from the biases and from how the user rated the movie's neighbours."""
     model = neighbours.fit_neighbours(history(spark, data_dir))

@@ -37,6 +37,11 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.duplicate_titles(read_table(spark, data_dir, "movies")).drop("first_id")
 
 
+def near_duplicate_titles(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """List the pairs of titles that differ by a typing slip or two, and may be one film."""
+    return catalogue.near_duplicate_titles(read_table(spark, data_dir, "movies"), max_edits)
+
+
 def normalize_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
