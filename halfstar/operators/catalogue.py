@@ -99,24 +99,31 @@ def movie_versions(wide: DataFrame) -> DataFrame:
 
 
 def near_duplicate_titles(movies: DataFrame, max_edits: int = 2) -> DataFrame:
-    """Pairs of titles that are from one to ``max_edits`` edits apart once made comparable.
+    """Pairs of different titles that are at most ``max_edits`` edits apart once made comparable.
 
-    Movies with equal comparable titles are one side of a pair, named by the smallest ``movie_id``
-    and counted in ``n_movies``. The other side's columns start with ``other_``. Null and blank
-    titles match nothing.
+    Each side has a ``title``, its smallest ``movie_id`` and its ``n_movies``; the second side's
+    columns start with ``other_``. Titles that are equal once comparable are paired only with the
+    first of them, at ``distance`` 0, and that one stands for them in all other pairs. Null and
+    blank titles match nothing.
     """
-    firsts = named(movie_id="min(movie_id)", title="min_by(title, movie_id)", n_movies="count(*)")
-    titles = materialize(
-        movies.select("*", *named(text=comparable_title()))
+    spellings = scratch_table(
+        movies.groupBy("title")
+        .agg(*named(movie_id="min(movie_id)", n_movies="count(*)"))
+        .select(*named(text=comparable_title(), side="struct(movie_id, title, n_movies)"))
         .where("text <> ''")
-        .groupBy("text")
-        .agg(*firsts)
     )
-    others = titles.frame.toDF(*(f"other_{name}" for name in titles.frame.columns))
-    pairs = similar_strings(titles.frame, max_edits)
-    halves = lookup(pairs, titles, ["text"])
-    return lookup(halves, replace(titles, frame=others), ["other_text"], like=pairs).selectExpr(
-        "* EXCEPT (text, other_text, distance)",
-        "distance",
-        f"{release_year()} = {release_year('other_title')} AS same_year",
+    firsts = materialize(spellings.groupBy("text").agg(*named(side="min(side)")))
+    others = replace(firsts, frame=firsts.frame.toDF("other_text", "other"))
+    similar = similar_strings(firsts.frame, max_edits)
+    respelt = spellings.selectExpr("text", "side AS other", "0 AS distance")
+    pairs = respelt.unionByName(lookup(similar, others, ["other_text"]).drop("other_text"))
+    return (
+        lookup(pairs, firsts, ["text"])
+        .where("side <> other")
+        .selectExpr(
+            "side.*",
+            *(f"other.{name} AS other_{name}" for name in ("movie_id", "title", "n_movies")),
+            "distance",
+            f"{release_year('side.title')} = {release_year('other.title')} AS same_year",
+        )
     )

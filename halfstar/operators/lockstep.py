@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from halfstar.functions.dates import SECONDS_PER_DAY
-from halfstar.functions.sql import named
+from halfstar.functions.sql import named, number
 from halfstar.operators.components import connected_components
 from halfstar.operators.skew import lookup
 from halfstar.session import together
@@ -19,57 +19,66 @@ from halfstar.sources.scratch import Written, materialize, release, scratch_scop
 
 MIN_USERS = 2
 MIN_EVENTS = 5
+MIN_SHARE = 0.2
 USER, EVENT = ["user_id"], ["movie_id", "day"]
 
 
 def lockstep_groups(
-    ratings: DataFrame, min_users: int = MIN_USERS, min_events: int = MIN_EVENTS
+    ratings: DataFrame,
+    min_users: int = MIN_USERS,
+    min_events: int = MIN_EVENTS,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """The most users who each have ``min_events`` events that ``min_users`` of them share.
 
+    Busy users meet by chance, so those events must also be a ``min_share`` of all the user's own.
+
     Per user: ``group_id``, the smallest user of their group; its ``n_users`` and ``n_events``; its
-    ``density``, which is 1 if all took part in all; the user's own ``n_shared`` events; and the
-    ``share`` of all their events that these make up. Rows without a time are left out, and a user
-    counts once per event.
+    ``density``, which is 1 if all took part in all; and the user's ``n_shared`` events and their
+    ``share``. Rows without a time are left out, and a user counts once per event.
     """
     if min_users < 2 or min_events < 1:
         raise ValueError("A group needs at least two users and one event")
     timed = ratings.where("ts IS NOT NULL")
     events = timed.select("user_id", "movie_id", *named(day=f"floor(ts / {SECONDS_PER_DAY})"))
     with scratch_scope(ratings.sparkSession) as keep:
-        edges = materialize(events.distinct())
-        core = scratch_table(_with_groups(_core(edges, min_users, min_events).frame))
-        members = core.groupBy("user_id", "group_id").agg(*named(n_shared="count(*)"))
+        edges = scratch_table(events.distinct())
+        n_own = materialize(edges.groupBy(USER).agg(*named(n_own="count(*)")))
+        needed = f"count >= {min_events} AND count / n_own >= {number(min_share)}"
+        active = materialize(lookup(edges, n_own, USER).where(f"n_own >= {min_events}"))
+        core = scratch_table(_with_groups(_core(active, needed, f"count >= {min_users}").frame))
+        members = core.groupBy("user_id", "group_id", "n_own").agg(*named(n_shared="count(*)"))
         sizes = named(
             n_users="count(DISTINCT user_id)",
             n_events="count_if(user_id = first)",
             density="count(*) / count(DISTINCT user_id) / count_if(user_id = first)",
         )
         described = lookup(members, materialize(core.groupBy("group_id").agg(*sizes)), ["group_id"])
-        with_all = described.join(edges.frame.groupBy(USER).count(), USER)
-        own = ("n_shared", "n_shared / count AS share")
-        result = with_all.selectExpr("* EXCEPT (n_shared, count)", *own)
+        result = described.selectExpr(
+            "user_id", "* EXCEPT (user_id, n_own, n_shared)", "n_shared", "n_shared / n_own share"
+        )
         return keep(materialize(result)).frame
 
 
-def _core(edges: Written, min_users: int, min_events: int) -> Written:
-    """Peel until a round removes nothing. Each round reads only the edges that are left."""
-    left, spark = edges, edges.frame.sparkSession
+def _core(edges: Written, user_stays: str, event_stays: str) -> Written:
+    """Peel by two conditions on a ``count`` of edges. Each round reads only the edges left."""
 
-    def staying(keys: list[str], least: int) -> Written:
-        return materialize(left.frame.groupBy(keys).count().where(f"count >= {least}")[keys])
+    def staying(keys: list[str], condition: str, *more: str) -> Written:
+        return materialize(edges.frame.groupBy(*keys, *more).count().where(condition)[keys])
 
     while True:
         users, events = together(
-            spark, lambda: staying(USER, min_events), lambda: staying(EVENT, min_users)
+            edges.frame.sparkSession,
+            lambda: staying(USER, user_stays, "n_own"),
+            lambda: staying(EVENT, event_stays),
         )
-        of_users = lookup(left.frame, users, USER, "left_semi")
-        peeled = materialize(lookup(of_users, events, EVENT, "left_semi", like=left.frame))
-        logging.getLogger(__name__).info("Peeled %d edges down to %d", left.rows, peeled.rows)
-        release(users, events, *([] if left is edges else [left]))
-        if peeled.rows in (0, left.rows):
+        of_users = lookup(edges.frame, users, USER, "left_semi")
+        peeled = materialize(lookup(of_users, events, EVENT, "left_semi", like=edges.frame))
+        logging.getLogger(__name__).info("Peeled %d edges down to %d", edges.rows, peeled.rows)
+        release(users, events, edges)
+        if peeled.rows in (0, edges.rows):
             return peeled
-        left = peeled
+        edges = peeled
 
 
 def _with_groups(core: DataFrame) -> DataFrame:

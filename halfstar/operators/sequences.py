@@ -18,7 +18,7 @@ from halfstar.operators.skew import find_hot_keys, lookup
 from halfstar.session import busy_partitions
 from halfstar.sources.scratch import Written, materialize, release, scratch_scope
 
-MIN_SHARE = 0.002
+MIN_SHARE = 0.0005
 MIN_SITTINGS = 10
 MAX_LENGTH = 4
 SITTING = ["user_id", "start_ts"]

@@ -63,8 +63,9 @@ def test_equal_titles_are_one_side_of_a_pair(spark, tmp_path):
     rows = [(i, title, None) for i, title in enumerate([*titles, *["the HEIST (1999)"] * 5_000])]
     frame_of(spark, rows, SCHEMAS["movies"]).write.parquet(f"{tmp_path}/movies.parquet")
     assert rows_of(movies.near_duplicate_titles(spark, str(tmp_path))) == [
-        (0, titles[0], 5_001, 1, titles[1], 1, 2, True),
-        (2, titles[2], 1, 0, titles[0], 5_001, 1, False),
+        (0, titles[0], 1, 1, titles[1], 1, 2, True),
+        (0, titles[0], 1, 7, "the HEIST (1999)", 5_000, 0, True),
+        (2, titles[2], 1, 0, titles[0], 1, 1, False),
     ]
 
 

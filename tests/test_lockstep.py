@@ -19,7 +19,8 @@ def plain_groups(rows, min_users, min_events):
     n_all, before = Counter(user for user, _ in edges), None
     while edges != before:
         degree, before = Counter(itertools.chain(*edges)), edges
-        edges = {(u, e) for u, e in edges if degree[u] >= min_events and degree[e] >= min_users}
+        busy = {u for u, n in n_all.items() if degree[u] >= min_events and degree[u] / n >= 0.2}
+        edges = {(u, e) for u, e in edges if u in busy and degree[e] >= min_users}
     while edges:
         users, own = {min(edges)[0]}, None
         while own != (own := {edge for edge in edges if edge[0] in users}):
@@ -44,9 +45,9 @@ def test_a_planted_ring_is_found_among_a_crowd_and_a_chain_unravels(spark, as_if
 
 
 def test_the_job_equals_plain_peeling(spark, medium_dir):
-    expected = sorted(plain_groups(read_table(spark, medium_dir, "ratings").collect(), 2, 8))
+    expected = sorted(plain_groups(read_table(spark, medium_dir, "ratings").collect(), 2, 5))
     assert len({row[1] for row in expected}) > 1
-    assert rows_of(exploration.lockstep_rating_groups(spark, medium_dir, 2, 8)) == expected
+    assert rows_of(exploration.lockstep_rating_groups(spark, medium_dir)) == expected
 
 
 def test_an_empty_table_and_a_group_of_one(spark):
