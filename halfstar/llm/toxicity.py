@@ -23,7 +23,7 @@ STEM_LETTERS = 4
 MIN_EVIDENCE = 8.0
 # and by Bayes' rule at least this share of the documents that have it must be toxic.
 MIN_PRECISION = 0.4
-# The term that gives the prior is chosen with its ratio raised by so many standard errors.
+# The term that gives the prior is chosen with its count lowered by so many standard errors.
 CAUTION = 3
 
 
@@ -119,7 +119,8 @@ def _term_shares(positives: Written, texts: DataFrame, n_documents: int) -> Data
         document_frequencies(texts, STEM_LETTERS, candidates)
         .selectExpr("term", f"n_documents / {n_documents} AS in_all")
         .join(candidates.frame, "term")
-        .where(f"in_toxic > in_all AND {evidence} >= {MIN_EVIDENCE}")
+        .selectExpr("*", f"{evidence} AS evidence")
+        .where(f"in_toxic > in_all AND evidence >= {MIN_EVIDENCE}")
     )
 
 
@@ -128,14 +129,15 @@ def _estimated_prior(shares: DataFrame, n_positives: int) -> float:
 
     For every term, ``in_all / in_toxic`` is at least the prior, and it equals the prior if no clean
     document has the term (Blanchard, Lee and Scott, 2010). The least of many such ratios owes some
-    of that to luck, so it is raised by one standard error.
+    of that to luck, so the term's count is lowered by one standard error. If no term is frequent
+    enough to be sure of, that with the most evidence is taken.
     """
 
-    def raised(n_errors: int) -> str:
-        return f"in_all / in_toxic * exp({n_errors} / sqrt(in_toxic * {n_positives}))"
+    def ratio(n_errors: int) -> str:
+        return f"in_all / greatest(in_toxic - {n_errors} * sqrt(in_toxic / {n_positives}), in_all)"
 
-    estimate = f"coalesce(min_by({raised(1)}, struct({raised(CAUTION)}, term)), 0)"
-    return shares.where(f"{raised(CAUTION)} < 1").selectExpr(estimate).first()[0]
+    estimate = f"coalesce(min_by({ratio(1)}, struct({ratio(CAUTION)}, -evidence, term)), 0)"
+    return shares.where(f"{ratio(1)} < 1").selectExpr(estimate).first()[0]
 
 
 def _telling_terms(shares: DataFrame, prior: float) -> np.ndarray:
