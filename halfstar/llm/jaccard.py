@@ -90,6 +90,22 @@ def first_of_groups(
     return kept.select("row.*")
 
 
+def remaining_groups(
+    docs: DataFrame, groups: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
+    """The :func:`jaccard_groups` of the rows with an id that are left of a corpus with ``groups``.
+
+    Removing rows adds no link, so only the groups that lost a row are joined again.
+    """
+    before = groups.groupBy("doc_id", "component_id").count()
+    lost = before.join(docs.groupBy("doc_id").count(), ["doc_id", "count"], "left_anti")
+    broken = materialize(lost.select("component_id").distinct())
+    ids = lookup(groups, broken, ["component_id"], "left_semi").select("doc_id").distinct()
+    texts = scratch_table(lookup(docs["doc_id", "text"], materialize(ids), ["doc_id"], "left_semi"))
+    intact = lookup(groups.where("doc_id IS NOT NULL"), broken, ["component_id"], "left_anti")
+    return jaccard_groups(texts, similarity).unionByName(intact)
+
+
 def _components(placed: DataFrame, similarity: Similarity, shard_weight: int) -> Written:
     weight = f"size(tail) + {DOCUMENT_WEIGHT} AS weight"
     # Of two sets that link, the smaller one's tail would also do for a set of its own size.

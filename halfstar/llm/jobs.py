@@ -135,14 +135,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_url_filter(*lists).judge(pages)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def toxicity_model(
+    spark: SparkSession, data_dir: str, groups: DataFrame | None = None
+) -> ToxicityModel:
     """Train on the toxic documents outside the held-out third.
 
     Labels often come from reports, so their toxic share says nothing and the prior is estimated.
     """
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
     docs = read_corpus_table(spark, data_dir, "documents")
-    return train_toxicity(docs, labels.where("toxic = 1"))
+    return train_toxicity(docs, labels.where("toxic = 1"), groups=groups)
 
 
 def balanced_mix(docs: DataFrame) -> Mix:

@@ -53,11 +53,13 @@ def train_toxicity(
     text_column: str = "text",
     max_positives: int = 20_000,
     random_sample: DataFrame | None = None,
+    groups: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the documents whose ids are ``confirmed`` as toxic, against all of ``docs``.
 
     A group of exact and near copies is one document in every count and in the prior. Otherwise a
-    much copied toxic text would make its own insults look like ordinary words.
+    much copied toxic text would make its own insults look like ordinary words. Pass the
+    :func:`copy_groups` as ``groups`` if they are known already.
 
     ``prior`` is the share of toxic documents in ``docs``. If it is not given, it is estimated from
     the texts, which needs confirmed documents that are typical of all toxic ones. Only if the ids
@@ -74,11 +76,9 @@ def train_toxicity(
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
-    # Rows need an id to be grouped with their copies.
-    any_id = F.coalesce("doc_id", F.xxhash64("text"))
-    texts = id_and_text(docs, id_column, text_column).withColumn("doc_id", any_id)
+    texts = _with_any_id(docs, id_column, text_column)
     with scratch_scope(docs.sparkSession):
-        groups = jaccard_groups(texts)
+        groups = jaccard_groups(texts) if groups is None else groups
         originals = first_of_groups(texts, groups)
         n_documents = groups.select("component_id").distinct().count()
         ids = _one_id_per_group(groups, confirmed.select(id_column))
@@ -100,6 +100,17 @@ def train_toxicity(
     return ToxicityModel(vocabulary, weights)
 
 
+def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The groups of copies that training counts once each."""
+    return jaccard_groups(_with_any_id(docs, id_column, text_column))
+
+
+def _with_any_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Rows need an id to be grouped with their copies, so a hash stands in for a missing one."""
+    any_id = F.coalesce("doc_id", F.xxhash64("text"))
+    return id_and_text(docs, id_column, text_column).withColumn("doc_id", any_id)
+
+
 def _one_id_per_group(groups: DataFrame, ids: DataFrame) -> Written:
     """For each group of copies that has any of the ``ids``, the smallest of them as ``doc_id``."""
     listed = materialize(ids.toDF("doc_id").select(F.col("doc_id").cast("long")).distinct())

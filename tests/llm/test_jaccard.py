@@ -8,7 +8,7 @@ import pytest
 
 from halfstar.llm import jaccard
 from halfstar.llm.count_tree import link_sets
-from halfstar.llm.jaccard import drop_near_duplicates, jaccard_groups
+from halfstar.llm.jaccard import drop_near_duplicates, jaccard_groups, remaining_groups
 from halfstar.llm.link_counts import count_links
 from halfstar.llm.shingle_blocks import Similarity
 from halfstar.operators.components import connected_components
@@ -126,3 +126,10 @@ def test_fillings_of_a_template_are_not_all_compared(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_join_tiles", counting)
     groups = jaccard_groups(frame_of(spark, rows, DOCS), shard_weight=10_000)
     assert rows_of(groups) == brute_force(rows) and sum(n_tiled) < 5 * len(rows)
+
+
+def test_groups_fall_apart_where_a_removed_row_held_them_together(spark, corpus):
+    left = [row for index, row in enumerate(corpus) if index % 7 and row[0] is not None]
+    schema = "doc_id BIGINT, n_shingles BIGINT, component_id BIGINT"
+    known = frame_of(spark, brute_force(corpus), schema)
+    assert rows_of(remaining_groups(frame_of(spark, left, DOCS), known)) == brute_force(left)
