@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``, whatever
-their names, and all give an empty table for an empty one.
+their names, and all give an empty table for an empty one. The first two both need to know which
+documents are copies, and can take the whole corpus's ``groups`` instead of searching for them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,34 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import jobs
 from halfstar.llm.columns import wrapped
-from halfstar.llm.jaccard import drop_near_duplicates
+from halfstar.llm.jaccard import drop_near_duplicates, first_of_groups, remaining_groups
 from halfstar.llm.packing import assemble_sequences
 from halfstar.llm.sanitising import sanitise
+from halfstar.llm.toxicity import copy_groups
 from halfstar.sources.scratch import materialize, release, scratch_scope
 from halfstar.sources.versions import new_version, require_version
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_toxic(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, groups: DataFrame | None = None
+) -> DataFrame:
     """Drop the documents that the classifier, trained on the corpus in ``sf_dir``, calls toxic.
 
     Only the text decides, so repeated rows share their fate. Null and empty texts stay.
     """
-    return docs.where(jobs.toxicity_model(spark, sf_dir).score("text") < jobs.TOXIC_FROM)
+    return docs.where(jobs.toxicity_model(spark, sf_dir, groups).score("text") < jobs.TOXIC_FROM)
 
 
-def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, groups: DataFrame | None = None
+) -> DataFrame:
     """Keep one row, with the smallest id, of each group of exact and near copies.
 
     Rows without words or without an id belong to no group and stay.
     """
-    return drop_near_duplicates(docs)
+    if groups is None:
+        return drop_near_duplicates(docs)
+    return first_of_groups(docs, remaining_groups(docs, groups))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +85,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     the token ids, which are returned. Every other table goes as soon as the next one is stored.
     """
     docs, earlier = jobs.read_corpus_table(spark, sf_dir, "documents"), []
-    with new_version(spark, output_dir) as version:
+    with scratch_scope(spark), new_version(spark, output_dir) as version:
+        known = dict.fromkeys((drop_toxic, drop_copies), {"groups": copy_groups(docs)})
         for name, stage in STAGES:
             with scratch_scope(spark) as keep:
-                result = stage(spark, docs, sf_dir)
+                result = stage(spark, docs, sf_dir, **known.get(stage, {}))
                 if name in PUBLISHED:
                     stored = version.write_measured(PUBLISHED[name], result)
                 else:
