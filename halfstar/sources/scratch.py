@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import (
@@ -54,8 +55,11 @@ class Written(Sized):
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``."""
+    """The path of a new folder under ``spark.checkpoint.dir``, or else a remote warehouse."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not shared and urlparse(warehouse).scheme not in ("", "file"):
+        shared = warehouse
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
