@@ -63,7 +63,7 @@ OPTIONS = {
     "models": {"type": models, "help": "the models to try, such as 'genre movie_user:movie=3/5'"},
     "split_dir": {"help": "use the split that three_way_split stored here"},
     "choice_dir": {"help": "use the penalties that cv_best_parameters stored here"},
-    "model_dir": {"help": "use the model that fit_final_model stored here"},
+    "model_dir": {"help": "use the model that an earlier job stored here"},
     "share": {"type": float, "help": "the share of the users that one movie may be suggested to"},
     "max_edits": {"type": int, "help": "by how many edits two titles may differ"},
     "min_users": {"type": int, "help": "how many users must rate a movie on the same day"},

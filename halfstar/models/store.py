@@ -6,6 +6,7 @@ Users are stored in folders by a hash of their id, so a few of them can be read
 
 import math
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ RATINGS_PER_USER_FILE = 2_000_000
 MAX_USER_BUCKETS = 8192
 
 
-def save_model(spark: SparkSession, model: BiasModel, path: str | None, **labels: str) -> BiasModel:
+def save_model(spark: SparkSession, model: BiasModel, path: str | None, **labels: Any) -> BiasModel:
     """Replace the model at ``path`` as a whole, and return it as reloaded."""
     with new_version(spark, path) as version:
         version.note["labels"] = labels

@@ -96,7 +96,9 @@ def sitting_sequence_patterns(
 ) -> DataFrame:
     """List the movies that are often rated one after another within a sitting."""
     ratings = read_table(spark, data_dir, "ratings")
-    return sitting_patterns(ratings, min_share, max_length=max_length)
+    return sitting_patterns(ratings, min_share, max_length=max_length).selectExpr(
+        "array_join(movie_ids, '>') AS pattern", "size(movie_ids) AS length", "* EXCEPT (movie_ids)"
+    )
 
 
 def lockstep_rating_groups(

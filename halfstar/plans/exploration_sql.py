@@ -153,3 +153,68 @@ SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT mo
            AS n_live_ratings
 FROM ratings
 """
+
+_GROWN_PATTERNS = ",\n".join(
+    f"""matched_{length} AS MATERIALIZED (
+        SELECT concat_ws('>', m.pattern, movie_id) AS pattern, {length} AS length, r.sitting,
+               min(r.ts) AS ts, count(*) OVER (PARTITION BY m.pattern, movie_id) AS n,
+               m.n AS n_before
+        FROM matched_{length - 1} m JOIN rated r ON m.sitting = r.sitting AND r.ts > m.ts
+        GROUP BY m.pattern, m.n, movie_id, r.sitting
+        QUALIFY count(*) OVER (PARTITION BY m.pattern, movie_id)
+            >= greatest(10, 0.0005 * (SELECT count(*) FROM sat))
+    )"""
+    for length in range(1, 5)
+)
+
+SITTING_SEQUENCE_PATTERNS = f"""
+WITH sat AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS sitting
+    FROM ({sittings("(FROM ratings WHERE ts IS NOT NULL)")})
+),
+rated AS (
+    SELECT DISTINCT sitting, movie_id, ts FROM ratings JOIN sat USING (user_id)
+    WHERE ts BETWEEN start_ts AND end_ts
+),
+matched_0 AS (SELECT NULL AS pattern, sitting, start_ts - 1 AS ts, count(*) OVER () AS n FROM sat),
+{_GROWN_PATTERNS}
+SELECT DISTINCT pattern, length, n AS n_sittings, n / (SELECT count(*) FROM sat) AS share,
+       n / n_before AS confidence
+FROM (FROM matched_1 UNION ALL FROM matched_2 UNION ALL FROM matched_3 UNION ALL FROM matched_4)
+"""
+
+LOCKSTEP_RATING_GROUPS = f"""
+WITH RECURSIVE edges AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS n_own
+    FROM (SELECT DISTINCT user_id, movie_id || '/' || {RATING_DATE} AS event FROM ratings)
+    WHERE event IS NOT NULL
+),
+peeled AS (
+    SELECT *, true AS stays, false AS settled FROM edges
+    UNION ALL
+    SELECT *, bool_and(stays) OVER () FROM (
+        SELECT user_id, event, n_own,
+               count(*) OVER (PARTITION BY event) >= 2
+               AND count(*) OVER (PARTITION BY user_id) >= greatest(5, 0.2 * n_own) AS stays
+        FROM peeled WHERE stays AND NOT settled
+    )
+),
+core AS (FROM peeled WHERE settled),
+reached AS (
+    SELECT DISTINCT user_id, user_id AS other FROM core
+    UNION
+    SELECT r.user_id, b.user_id
+    FROM reached r JOIN core a ON r.other = a.user_id JOIN core b USING (event)
+),
+members AS (
+    FROM core JOIN (SELECT user_id, min(other) AS group_id FROM reached GROUP BY 1) USING (user_id)
+),
+sizes AS (
+    SELECT group_id, count(DISTINCT user_id) AS n_users, count(DISTINCT event) AS n_events,
+           count(*) / n_users / n_events AS density
+    FROM members GROUP BY group_id
+)
+SELECT user_id, group_id, n_users, n_events, density,
+       count(*) AS n_shared, count(*) / max(n_own) AS share
+FROM members JOIN sizes USING (group_id) GROUP BY ALL
+"""

@@ -5,12 +5,14 @@ to work on. Its validation rows are never touched here.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import array, number, struct
 from halfstar.models import contest, cross_validation, search, tuning, variances
 from halfstar.models.recipes import FINAL, FINAL_GRID, TUNING_GRIDS, Grid, Recipe, with_ranges
+from halfstar.models.store import save_model
 from halfstar.operators import splits
 from halfstar.plans import splitting
 from halfstar.plans.inputs import development, genres, held_out, history, split_rows
@@ -75,15 +77,19 @@ def penalty_local_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimated_penalties(
-    spark: SparkSession, data_dir: str, split_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
 ) -> DataFrame:
     """Estimate the movie and user penalties from variances, and how uncertain each effect is.
 
-    The rounds used, and whether the estimates settled, are the metadata of ``penalty``.
+    The rounds used, and whether the estimates settled, are the metadata of ``penalty`` and labels
+    of the model, which is stored for other jobs to take as their ``model_dir``.
     """
-    result = variances.estimate_penalties(development(spark, data_dir, split_dir))
-    report = {"rounds": result.rounds, "settled": result.settled}
-    return result.effects().withMetadata("penalty", report)
+    model_dir = f"{output_dir or scratch_folder(spark)}/model"
+    with scratch_scope(spark):
+        result = variances.estimate_penalties(development(spark, data_dir, split_dir))
+        report = {"rounds": result.rounds, "settled": result.settled}
+        stored = save_model(spark, result.model, model_dir, noise=result.noise_variance, **report)
+    return replace(result, model=stored).effects().withMetadata("penalty", report)
 
 
 def cross_validate_folds(
