@@ -2,7 +2,9 @@
 
 import numpy as np
 
-FLOATS_PER_CHUNK = 1 << 19
+from halfstar.llm.batches import ranges
+
+FLOATS_PER_CHUNK = 1 << 15
 
 
 def pruned_neighbours(
@@ -47,25 +49,45 @@ def range_search(
     the most similar unexpanded point while that is among the ``beam`` best. Points within range do
     not use up the beam, so it widens to hold all of them.
     """
-    seen = np.full(entries.shape, -np.inf, np.float32)
-    unexpanded = seen.copy()
+    unseen, found = np.ones(entries.shape, bool), np.zeros(entries.shape, bool)
+    cosines = np.full((len(queries), beam), -np.inf, np.float32)
+    # The points behind those cosines, best first, with -1 for one that has been expanded.
+    waiting = np.full(cosines.shape, -1)
     edges = adjacency.astype(np.float32)
     active, reached = np.arange(len(queries)), entries
     while len(active):
-        rows, nodes = np.nonzero(reached & np.isneginf(seen[active]))
-        rows = active[rows]
-        seen[rows, nodes] = unexpanded[rows, nodes] = paired_dots(queries, points, rows, nodes)
-        waiting, known = unexpanded[active], seen[active]
-        best = waiting.max(axis=1, keepdims=True)
-        n_ahead = ((known > best) & (known < threshold)).sum(axis=1)
-        goes_on = np.isfinite(best[:, 0]) & (n_ahead < beam)
-        active, waiting = active[goes_on], waiting[goes_on]
-        expanding = waiting >= np.minimum(best[goes_on], threshold)
-        unexpanded[active] = np.where(expanding, -np.inf, waiting)
-        reached = adjacency[waiting.argmax(axis=1)]
-        several = expanding.sum(axis=1) > 1
-        reached[several] = expanding[several].astype(np.float32) @ edges > 0
-    return seen >= threshold
+        rows, nodes = np.divmod(np.flatnonzero(reached & unseen[active]), len(points))
+        unseen[active] &= ~reached
+        dots = paired_dots(queries, points, active[rows], nodes)
+        is_inside = dots >= threshold
+        enters = ~is_inside & (dots > cosines[active, -1][rows])
+        arrivals = rows[enters], nodes[enters], dots[enters]
+        cosines[active], waiting[active] = _merged(cosines[active], waiting[active], *arrivals)
+
+        place = (waiting[active] >= 0).argmax(axis=1)
+        best, waiting[active, place] = waiting[active, place], -1
+        reached = adjacency[best] & (best >= 0)[:, None]
+        widening, row = np.unique_inverse(rows[is_inside])
+        inside = np.zeros((len(widening), len(points)), np.float32)
+        inside[row, nodes[is_inside]] = 1
+        found[active[widening]] |= inside > 0
+        reached[widening] |= inside @ edges > 0
+        goes_on = reached.any(axis=1)
+        active, reached = active[goes_on], reached[goes_on]
+    return found
+
+
+def _merged(
+    cosines: np.ndarray, waiting: np.ndarray, rows: np.ndarray, nodes: np.ndarray, dots: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The beams after some ``nodes`` have arrived for the ascending ``rows``."""
+    beam, counts = cosines.shape[1], np.bincount(rows, minlength=len(cosines))
+    room, places = ((0, 0), (0, counts.max())), ranges(beam, counts)
+    cosines = np.pad(cosines, room, constant_values=-np.inf)
+    waiting = np.pad(waiting, room, constant_values=-1)
+    cosines[rows, places], waiting[rows, places] = dots, nodes
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :beam]
+    return np.take_along_axis(cosines, best, 1), np.take_along_axis(waiting, best, 1)
 
 
 def paired_dots(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -73,7 +95,7 @@ def paired_dots(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarra
     dots, step = np.empty(len(i), left.dtype), max(1, FLOATS_PER_CHUNK // left.shape[1])
     for first in range(0, len(i), step):
         chunk = slice(first, first + step)
-        dots[chunk] = np.einsum("ij,ij->i", left[i[chunk]], right[j[chunk]])
+        dots[chunk] = np.einsum("ij,ij->i", left.take(i[chunk], 0), right.take(j[chunk], 0))
     return dots
 
 
