@@ -195,7 +195,7 @@ def _replies(parsed: DataFrame) -> DataFrame:
 
     Writers and quoters of a passage are put in one order of time, which is an as-of join.
     """
-    written = parsed.selectExpr("node", "explode(own) AS passage").distinct()
+    written = parsed["node", "own"].distinct().selectExpr("node", "explode(own) AS passage")
     writers = written.select("*", *named(original="node", n_writers="1L", writes="true"))
     quoters = parsed.selectExpr("node", "inline(quoted)", "false AS writes")
     both = writers.unionByName(quoters, allowMissingColumns=True)
@@ -203,19 +203,16 @@ def _replies(parsed: DataFrame) -> DataFrame:
     return (
         running(both, ["passage"], ["node", "writes"], original="max", n_writers="sum")
         .where("NOT writes AND original IS NOT NULL")
+        .groupBy("node", "level", "original", "quotation")
+        .agg(*named(votes="sum(1024L * weight DIV n_writers)", fewest="min(n_writers)"))
+        .repartition("node")
         .groupBy("node", "level", "original")
-        .agg(
-            *named(
-                votes="sum(1024L * weight DIV n_writers)",
-                ambiguous="min(n_writers) > 1",
-                traced="collect_set(quotation)",
-            )
-        )
+        .agg(*named(votes="sum(votes)", fewest="min(fewest)", traced="collect_list(quotation)"))
         .groupBy("node")
         .agg(
             *named(
                 parent=f"max_by(original, {best})",
-                ambiguous=f"max_by(ambiguous, {best})",
+                ambiguous=f"max_by(fewest, {best}) > 1",
                 traced="flatten(collect_list(traced))",
             )
         )
