@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``, whatever
-their names, and all give an empty table for an empty one. The first two both need to know which
-documents are copies, and can take the whole corpus's ``groups`` instead of searching for them.
+their names. The first two both need to know which documents are copies, and can take the whole
+corpus's ``groups`` instead of searching for them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ def drop_toxic(
     """Drop the documents that the classifier, trained on the corpus in ``sf_dir``, calls toxic.
 
     Only the text decides, so repeated rows share their fate. Null and empty texts stay.
+    All columns pass through, and an empty table stays empty.
     """
     return docs.where(jobs.toxicity_model(spark, sf_dir, groups).score("text") < jobs.TOXIC_FROM)
 
@@ -34,6 +35,7 @@ def drop_copies(
     """Keep one row, with the smallest id, of each group of exact and near copies.
 
     Rows without words or without an id belong to no group and stay.
+    All columns pass through, and an empty table stays empty.
     """
     if groups is None:
         return drop_near_duplicates(docs)
@@ -43,7 +45,9 @@ def drop_copies(
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that reveal them, and recount ``n_chars`` if there is one.
 
-    Every row stays, and one without identifiers stays exactly as it is.
+    Every row stays, and one without identifiers stays exactly as it is. Near copies count singly,
+    since the stage before has removed them.
+    All columns pass through, and an empty table stays empty.
     """
     sanitised = sanitise(wrapped(docs, text=F.col("text")), has_near_copies=False)
     changed = F.col("row").withField("text", F.col("text"))
@@ -58,12 +62,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row from zero to three times, so that the sources' words follow their weights.
 
     Rows without words go, and a null source is a source of its own.
+    All columns pass through, and an empty table stays empty.
     """
     return jobs.balanced_mix(docs).apply(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, each copy on its own, in sequences. A null text is empty."""
+    """Place the tokens of every row, each copy on its own, in sequences.
+
+    A null text is empty and a long one is cut without loss. Other columns are ignored, and an empty
+    table has no pieces.
+    """
     return jobs.packing_plan(docs, with_ids=True)
 
 
