@@ -15,7 +15,7 @@ from halfstar.functions.sql import named
 from halfstar.operators.skew import lookup
 from halfstar.sources.scratch import materialize, scratch_scope, scratch_table
 
-# A bucket is crowded beyond this many strings on either side. Each new cut may put a string in two
+# A bucket is crowded beyond this many indexed strings. Each new cut may put a string in two
 # crowded buckets, so the limit doubles with it.
 CROWD = 32
 
@@ -43,9 +43,8 @@ def similar_strings(strings: DataFrame, max_edits: int = 2, crowd: int = CROWD)
         found = []
         for level in itertools.count():
             rows = scratch_table(_by_segment(rows, max_edits))
-            smaller_side = named(n="least(count_if(probes), count_if(NOT probes))")
-            sizes = rows.groupBy("bucket").agg(*smaller_side)
-            crowded = materialize(sizes.where(f"n > {crowd << level}").select("bucket"))
+            sizes = rows.where("NOT probes").groupBy("bucket").count()
+            crowded = materialize(sizes.where(f"count > {crowd << level}").select("bucket"))
             roomy = lookup(rows, crowded, ["bucket"], "left_anti") if crowded.rows else rows
             found.append(_verified(roomy, max_edits))
             if not crowded.rows:

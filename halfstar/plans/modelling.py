@@ -135,10 +135,13 @@ def high_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("user_id", "movie_id", f"{is_high()} AS is_high", "probability")
 
 
-def ordinal_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordinal_star_model(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Give the probability of each star value for known users and movies."""
-    model = ordinal.fit_ordinal(history(spark, data_dir), read_table(spark, data_dir, "movies"))
-    return model.predict(held_out(spark, data_dir).select(*RATED)).where("known").drop("known")
+    train, test = history(spark, data_dir, split_dir), held_out(spark, data_dir, split_dir)
+    model = ordinal.fit_ordinal(train, read_table(spark, data_dir, "movies"))
+    return model.predict(test.select(*RATED)).where("known").drop("known")
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

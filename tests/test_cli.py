@@ -3,6 +3,7 @@
 import pytest
 
 from halfstar.cli import main
+from halfstar.plans.exploration_sql import SITTING_SEQUENCE_PATTERNS
 from halfstar.plans.movies_sql import NORMALIZE_DIMENSION
 from halfstar.sources.versions import require_version
 from tests.support import assert_matches_sql
@@ -25,3 +26,9 @@ def test_a_job_stores_its_tables_and_saves_its_result(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(result), NORMALIZE_DIMENSION, odd_dir)
     narrow = "SELECT user_id, movie_id, rating, ts FROM wide_ratings"
     assert_matches_sql(require_version(spark, tables).read("ratings"), narrow, odd_dir)
+
+
+def test_options_that_are_left_out_keep_the_jobs_defaults(spark, small_dir, tmp_path):
+    main(["sitting_sequence_patterns", small_dir, "--max-length", "1", "--save", f"{tmp_path}/out"])
+    singles = f"FROM ({SITTING_SEQUENCE_PATTERNS}) WHERE length = 1"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), singles, small_dir)
