@@ -126,6 +126,18 @@ def list_precision(marked: DataFrame, n_users: int, length: int) -> DataFrame:
     )
 
 
+def hit_gain(marked: DataFrame, other: DataFrame) -> DataFrame:
+    """How many more hits some lists have than ``other`` ones, and the standard error of that.
+
+    Users are taken as independent, and each is compared with themselves.
+    """
+    signed = marked.selectExpr("user_id", "int(is_hit) AS n").union(
+        other.selectExpr("user_id", "-int(is_hit)")
+    )
+    by_user = signed.where("n <> 0").groupBy("user_id").agg(*named(n="sum(n)"))
+    return by_user.select(*named(gain="coalesce(sum(n), 0)", se="sqrt(coalesce(sum(n * n), 0))"))
+
+
 def rounding_gain(predictions: DataFrame) -> DataFrame:
     """The error before and after rounding to half stars if ``uses_halves``, else to whole stars."""
     rounded = round_to_step("pred", "if(uses_halves, 0.5D, 1D)")
