@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import bucket, named
-from halfstar.llm.batches import list_array, matrix
+from halfstar.llm.batches import list_array
 from halfstar.llm.proximity_graph import unit_rows
+from halfstar.llm.vector_codes import decode
 from halfstar.operators.skew import lookup
 from halfstar.sources.scratch import materialize, scratch_table
 
@@ -26,7 +27,7 @@ def cluster_shards(
 ) -> DataFrame:
     """Each row once per shard that holds it, with ``cell``, ``part`` and the cell's ``n_parts``.
 
-    ``points`` has a hash as ``point``, its ``vector`` and the ``cell`` that it starts in. A cell of
+    ``points`` has a hash as ``point``, its ``code`` and the ``cell`` that it starts in. A cell of
     over ``shard_rows`` is divided by k-means on about 8,192 of its points, again and again. A point
     goes to up to ``overlap`` nearest centres, as far as their regions come within ``radius`` of it.
     """
@@ -50,14 +51,13 @@ def cluster_shards(
 def _divide(rows: DataFrame, width: int, radius: float, shard_rows: int, overlap: int) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
         wanted = min(MAX_CENTRES, 2 * overlap * -(-sample["n_rows"][0].as_py() // shard_rows))
-        units = unit_rows(matrix(sample.sort_by("point")["vector"], width))
-        centres = _centres(units, wanted, radius)
+        centres = _centres(decode(sample.sort_by("point")["code"], width), wanted, radius)
         flat = list_array(np.array([0, centres.size]), centres.ravel())
         return sample.select(["cell", "n_rows"]).slice(0, 1).append_column("centres", flat)
 
     def assign(lot: pa.Table, fitted: pa.Table) -> pa.Table:
         centres = fitted["centres"][0].values.to_numpy().reshape(-1, width)
-        taken, centre = _nearest(unit_rows(matrix(lot["vector"], width)), centres, overlap, radius)
+        taken, centre = _nearest(decode(lot["code"], width), centres, overlap, radius)
         return lot.drop_columns("lot").take(taken).append_column("centre", pa.array(centre))
 
     n_lots = f"ceil(n_rows / {ROWS_PER_ASSIGNMENT})"

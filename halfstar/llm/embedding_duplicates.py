@@ -1,54 +1,50 @@
-"""Near-duplicate embeddings, found by walking robust-pruned graphs on overlapping shards."""
+"""Near-duplicate embeddings, found by walking robust-pruned graphs on overlapping shards.
+
+Shards, graphs and walks work on codes of one byte per component. A vector itself is shuffled only
+if a walk has found it a partner, to verify that pair.
+"""
 
-import functools
 import logging
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named, number
-from halfstar.llm.batches import flat_lists, list_array, matrix, offsets_of
-from halfstar.llm.cluster_shards import cluster_shards
-from halfstar.llm.proximity_graph import (
-    medoid,
-    paired_dots,
-    pruned_neighbours,
-    range_search,
-    unit_rows,
+from halfstar.llm.batches import flat_lists, list_array, matrix
+from halfstar.llm.proximity_graph import paired_dots, unit_rows
+from halfstar.llm.shard_graphs import (
+    POINT,
+    TILE,
+    GraphSettings,
+    build_graphs,
+    search_graphs,
+    square_of_bits,
 )
+from halfstar.llm.vector_codes import encoded
 from halfstar.operators.components import connected_components, smallest_reachable
-from halfstar.operators.skew import lookup
+from halfstar.operators.skew import NO_HOT_KEYS, lookup
 from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
 
-# The walk is in single precision, so it passes on pairs this far below the threshold.
-WALK_SLACK = 1e-4
 ATTEMPTS = 3
-AUDIT_BATCH_ROWS = 2_048
-AUDIT_TILE_PROBES = 1_024
+AUDIT_BATCH_ROWS = 1_024
 # A planted probe lies this share of the way from its source to the threshold.
 PROBE_REACH = 0.95
-POINT = ["point", "vec_id"]
+# A search among null components gives null, and so does the logarithm of zero.
+CAN_LINK = """vec_id IS NOT NULL AND label IS NOT NULL AND NOT array_contains(vector, float('nan'))
+    AND ln(greatest(array_max(vector), -array_min(vector))) < double('inf')"""
+# Equal labels start in one cell, and a distinct vector is known by the two halves of a hash.
+KEYS = {
+    "cell": "xxhash64(label)",
+    "point": "xxhash64(1, label, vector)",
+    "check": "xxhash64(2, label, vector)",
+}
 FOUND = "point BIGINT, vec_id BIGINT, n_links BIGINT, n_points BIGINT, probed BOOLEAN, root BIGINT"
 
 
-@dataclass(frozen=True)
-class GraphSettings:
-    """The size and overlap of shards, the candidates and slack of pruning, and the search beam."""
-
-    shard_rows: int = 1_024
-    overlap: int = 2
-    n_near: int = 24
-    n_far: int = 8
-    alpha: float = 1.2
-    beam: int = 12
-
-
 def embedding_duplicates(
     vectors: DataFrame,
     threshold: float = 0.98,
@@ -78,69 +74,54 @@ def embedding_duplicates(
     count as links of each other, and rows that share an id share a component. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    rows = _keyed_rows(vectors, id_column, vector_column, label_column)
-    distinct = rows.where("point IS NOT NULL").groupBy("point", "check", "cell", "vector")
-    with scratch_scope(vectors.sparkSession) as keep:
-        stored = materialize(
-            distinct.agg(*named(vec_id="min(vec_id)", copies="count(*)")),
-            width="coalesce(max(size(vector)), 1)",
-        )
-        points, width = stored.frame.drop("check"), stored.figures["width"]
+    spark = vectors.sparkSession
+    is_single = vectors.select(vector_column).dtypes[0][1] == "array<float>"
+    rows = vectors.select(
+        F.col(id_column).cast("long").alias("vec_id"),
+        F.col(vector_column).cast("array<float>" if is_single else "array<double>").alias("vector"),
+        (F.col(label_column) if label_column else F.lit(0)).alias("label"),
+    )
+    usable = rows.where(CAN_LINK).select("*", *named(**KEYS))
+    with scratch_scope(spark) as keep:
+        points = _distinct_points(usable)
+        width = points.figures["width"]
         n_sampled = min(audit_rows, audit_values // width)
-        sample = stored.frame.where(f"pmod(check, {max(stored.rows, 1)}) < {n_sampled}")
-        probes = materialize(_probes(sample.drop("check"), width, threshold))
-        n_true = _true_links(points, sample.select("cell", "vector").toArrow(), width, threshold)
+        sampled = points.frame.where(f"pmod(check, {max(points.rows, 1)}) < {n_sampled}")
+        sample = scratch_table(_with_vectors(materialize(sampled[*POINT, "cell"]), rows))
+        probes = materialize(_probes(sample, width, threshold))
+        n_true = _true_links(usable, sample.toArrow(), width, threshold)
+        indexed = points.frame.unionByName(probes.frame, allowMissingColumns=True)
         for _ in range(ATTEMPTS):
-            graph = _build(points.unionByName(probes.frame), width, threshold, settings)
-            found = _search(graph, width, threshold, settings)
-            sums = named(n_links="sum(n_links)", n_points="sum(n_points)", probed="any(probed)")
-            totals = found.groupBy(POINT).agg(*sums)
-            counted = materialize(totals.join(stored.frame.drop("cell", "vector"), POINT))
-            recalls = _recalls(counted.frame.join(sample, POINT, "left_semi"), n_true, probes.rows)
+            with scratch_scope(spark) as hand_on:
+                graphs = build_graphs(indexed, width, threshold, settings)
+                pairs = hand_on(materialize(search_graphs(graphs, width, threshold, settings.beam)))
+            found = _verified(pairs.frame, indexed, rows, width, threshold)
+            recalls = _recalls(found.join(sample, POINT, "left_semi"), n_true, probes.rows)
             logging.getLogger(__name__).info("Recall %s with %s", recalls, settings)
             if all(recall is None or recall >= min_recall for recall in recalls.values()):
-                groups = keep(materialize(_groups(rows, counted, found))).frame
+                groups = keep(materialize(_groups(rows, points.frame, found))).frame
                 return groups.select("*", *named(**{k: number(v) for k, v in recalls.items()}))
             settings = replace(settings, overlap=settings.overlap + 1, beam=4 * settings.beam)
     raise RuntimeError(f"The audit found only {recalls}; use larger shards or more overlap")
 
 
-def _groups(rows: DataFrame, counted: Written, found: DataFrame) -> DataFrame:
-    """Carry the links of the distinct points back to all rows."""
-    firsts = replace(counted, frame=counted.frame.withColumnRenamed("vec_id", "first_id"))
-    joined = lookup(rows["vec_id", "point", "check"], firsts, ["point", "check"])
-    members = scratch_table(joined.select("vec_id", "first_id", "n_links", "copies"))
-    copies = members.where("first_id IS NOT NULL").select("vec_id", "first_id")
-    components = connected_components(found.select("vec_id", "root").union(copies))
-    labels = replace(components, frame=components.frame.toDF("vec_id", "component"))
-    return lookup(members, labels, ["vec_id"]).selectExpr(
-        "vec_id",
-        "coalesce(n_links + copies - 1, 0) AS n_links",
-        "coalesce(component, vec_id) AS component_id",
-        "component IS NULL AS kept",
+def _with_vectors(wanted: Written, rows: DataFrame) -> DataFrame:
+    """Some points with their ``vector``, or null. Only the rows that have their ids are hashed."""
+    vectors = (
+        lookup(rows, wanted, ["vec_id"], "left_semi")
+        .select(*named(point=KEYS["point"]), "vec_id", "vector")
+        .dropDuplicates(POINT)
     )
+    return wanted.frame.join(vectors.hint("merge"), POINT, "left")
 
 
-def _keyed_rows(
-    vectors: DataFrame, id_column: str, vector_column: str, label_column: str | None
-) -> DataFrame:
-    """Add ``point`` and ``check``, the halves of a hash of label and vector.
-
-    ``point`` is null for rows that cannot link. Single precision is kept until pairs are verified.
-    """
-    squares = "aggregate(vector, 0D, (sum, x) -> sum + double(x) * x, x -> x > 0 AND x < 'inf')"
-    can_link = f"vec_id IS NOT NULL AND label IS NOT NULL AND {squares}"
-    is_single = vectors.select(vector_column).dtypes[0][1] == "array<float>"
-    return vectors.select(
-        F.col(id_column).cast("long").alias("vec_id"),
-        F.col(vector_column).cast("array<float>" if is_single else "array<double>").alias("vector"),
-        (F.col(label_column) if label_column else F.lit(0)).alias("label"),
-    ).selectExpr(
-        "vec_id",
-        "vector",
-        "xxhash64(label) AS cell",
-        f"if({can_link}, xxhash64(1, label, vector), NULL) AS point",
-        "xxhash64(2, label, vector) AS check",
+def _distinct_points(usable: DataFrame) -> Written:
+    """Each distinct vector's ``code``, smallest id and number of ``copies``."""
+    return materialize(
+        usable.withColumn("code", encoded("vector"))
+        .groupBy("point", "check", "cell", "code")
+        .agg(*named(vec_id="min(vec_id)", copies="count(*)", width="max(size(vector))")),
+        width="coalesce(max(width), 1)",
     )
 
 
@@ -149,7 +130,7 @@ def _probes(sample: DataFrame, width: int, threshold: float) -> DataFrame:
     cosine = 1 - PROBE_REACH * (1 - threshold)
 
     def turned(points: pa.Array, vectors: pa.Array) -> pa.Array:
-        units = unit_rows(matrix(vectors, width)).astype(float)
+        units = unit_rows(_doubles(vectors, width)).astype(float)
         if width > 1:
             seeds = points.to_numpy().view(np.uint64)
             aside = np.array([np.random.default_rng(seed).normal(size=width) for seed in seeds])
@@ -161,55 +142,29 @@ def _probes(sample: DataFrame, width: int, threshold: float) -> DataFrame:
     stored_as = sample.schema["vector"].dataType
     return sample.withColumns(
         {"point": F.xxhash64("point"), "vector": vector.cast(stored_as), "copies": F.expr("0L")}
-    )
-
-
-def _build(points: DataFrame, width: int, threshold: float, settings: GraphSettings) -> DataFrame:
-    """The points with their ``shards`` and ``neighbours``, the union of their lists in those."""
-
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("point").combine_chunks()
-        units = unit_rows(matrix(shard["vector"], width))
-        sources, targets = pruned_neighbours(units, settings.n_near, settings.n_far, settings.alpha)
-        offsets = offsets_of(np.bincount(sources, minlength=len(shard)))
-        neighbours = list_array(offsets, shard["vec_id"].to_numpy()[targets])
-        return shard.drop_columns(["vector", "copies"]).append_column("neighbours", neighbours)
-
-    radius = math.sqrt(2 - 2 * threshold)
-    lists = "point LONG, vec_id LONG, cell LONG, part INT, n_parts LONG, neighbours ARRAY<LONG>"
-    return scratch_table(
-        cluster_shards(points, width, radius, settings.shard_rows, settings.overlap)
-        .groupBy("cell", "part")
-        .applyInArrow(build, lists)
-        .groupBy(POINT)
-        .agg(
-            *named(
-                shards="collect_list(struct(cell, part, n_parts))",
-                neighbours="array_distinct(flatten(collect_list(neighbours)))",
-            )
-        )
-        .join(points.drop("cell"), POINT)
-    )
+    ).withColumn("code", encoded("vector"))
 
 
-def _search(graph: DataFrame, width: int, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Search each shard for its own points, and for those of each later part of its cell."""
-    tiles = (
-        graph.selectExpr("* EXCEPT (shards)", "shards.cell AS cells", "inline(shards)")
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other")
-        .selectExpr("*", "least(part, other) AS searched", "greatest(part, other) AS asking")
-    )
+def _verified(
+    pairs: DataFrame, indexed: DataFrame, rows: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """Fetch the vectors of the candidate ``pairs``, and count the true links of each tile."""
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by("point"), width, threshold, settings.beam)
+    def verify(tile: pa.Table) -> pa.Table:
+        return _tile_links(tile.sort_by("place"), width, threshold)
 
-    return scratch_table(tiles.groupBy("cell", "searched", "asking").applyInArrow(search, FOUND))
+    paired = materialize(pairs.groupBy(POINT).agg(*named(cells="collect_set(cell)")))
+    points = indexed.selectExpr(*POINT, "copies", "vector AS planted")
+    fetched = _with_vectors(materialize(lookup(points, paired, POINT, "inner", NO_HOT_KEYS)), rows)
+    vectors = fetched.withColumn("vector", F.coalesce("planted", "vector")).drop("planted")
+    tiles = pairs.join(vectors.hint("merge"), POINT)
+    return scratch_table(tiles.groupBy(TILE).applyInArrow(verify, FOUND))
 
 
-def _search_tile(tile: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
+def _tile_links(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """Each point's verified links in this tile, and one point that stands for its local group."""
-    vectors, ids = matrix(tile["vector"], width).astype(float), tile["vec_id"].to_numpy()
-    left, right = _walked_pairs(tile, unit_rows(vectors), threshold - WALK_SLACK, beam)
+    vectors, ids = _doubles(tile["vector"], width), tile["vec_id"].to_numpy()
+    left, right = _own_pairs(tile)
     norms = np.linalg.norm(vectors, axis=1)
     is_link = paired_dots(vectors, vectors, left, right) / (norms[left] * norms[right]) >= threshold
     left, right, is_real = left[is_link], right[is_link], tile["copies"].to_numpy() > 0
@@ -230,68 +185,75 @@ def _search_tile(tile: pa.Table, width: int, threshold: float, beam: int) -> pa.
     )
 
 
-def _walked_pairs(
-    tile: pa.Table, units: np.ndarray, threshold: float, beam: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that walks find from the medoid of the searched shard.
-
-    A pair that shares several cells is reported only in the first of them.
-    """
-    parts = tile["part"].to_numpy()
-    nodes = np.flatnonzero(parts == tile["searched"][0].as_py())
-    queries = np.flatnonzero(parts == tile["asking"][0].as_py())
-    found = np.zeros((len(tile), len(tile)), bool)
-    if len(nodes):
-        offsets, neighbours = flat_lists(tile["neighbours"])
-        places = pc.index_in(neighbours, tile["vec_id"].take(nodes)).fill_null(-1).to_numpy()
-        lists = np.zeros((len(tile), len(nodes) + 1), bool)
-        lists[np.repeat(np.arange(len(tile)), np.diff(offsets)), places] = True
-        adjacency, entries = lists[nodes, :-1], np.zeros((len(queries), len(nodes)), bool)
-        entries[:, medoid(units[nodes])] = True
-        found[np.ix_(queries, nodes)] = range_search(
-            adjacency | adjacency.T, units[nodes], units[queries], entries, threshold, beam
-        )
+def _own_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The candidate pairs of a tile. One that shares several cells counts in the first of them."""
+    found = square_of_bits(b"".join(tile["partners"].to_pylist()), len(tile))
     offsets, cells = flat_lists(tile["cells"])
     owners = np.repeat(np.arange(len(tile)), np.diff(offsets))
     for earlier in np.unique(cells[cells < tile["cell"][0].as_py()]):
         found[np.ix_(owners[cells == earlier], owners[cells == earlier])] = False
-    return np.nonzero(np.triu(found | found.T, 1))
+    return np.nonzero(found)
+
+
+def _groups(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
+    """Carry the links of the distinct points back to all rows."""
+    totals = materialize(found.groupBy(POINT).agg(*named(n_links="sum(n_links)")))
+    linked = materialize(
+        lookup(points, totals, POINT, hot=NO_HOT_KEYS)
+        .select("point", "check", *named(first_id="vec_id", n="coalesce(n_links, 0) + copies - 1"))
+        .where("n > 0")
+    )
+    keys = named(point=f"if({CAN_LINK}, {KEYS['point']}, NULL)", check=KEYS["check"])
+    joined = lookup(rows.select("vec_id", *keys), linked, ["point", "check"])
+    members = scratch_table(joined.select("vec_id", "first_id", "n"))
+    copies = members.where("first_id IS NOT NULL").select("vec_id", "first_id")
+    components = connected_components(found.select("vec_id", "root").union(copies))
+    labels = replace(components, frame=components.frame.toDF("vec_id", "component"))
+    return lookup(members, labels, ["vec_id"]).selectExpr(
+        "vec_id",
+        "coalesce(n, 0) AS n_links",
+        "coalesce(component, vec_id) AS component_id",
+        "component IS NULL AS kept",
+    )
 
 
 def _recalls(sample: DataFrame, n_true: int, n_probes: int) -> dict[str, float | None]:
     """The shares of the sampled points' true links and of their probes that the search found."""
-    n_found, n_probed = sample.selectExpr("sum(n_points)", "count_if(probed)").first()
+    n_found, n_probed = sample.selectExpr("coalesce(sum(n_points), 0)", "count_if(probed)").first()
     return {
         "audited_recall": min(n_found / n_true, 1.0) if n_true > 0 else None,
         "planted_recall": n_probed / n_probes if n_probes else None,
     }
 
 
-def _true_links(points: DataFrame, sample: pa.Table, width: int, threshold: float) -> int:
-    """The number of links from a sample of the points to all other points."""
-    probes = (sample["cell"].to_numpy(), matrix(sample["vector"], width))
-    shared = points.sparkSession.sparkContext.broadcast(probes)
+def _true_links(usable: DataFrame, sample: pa.Table, width: int, threshold: float) -> int:
+    """The number of links from a sample of the distinct points to all other distinct points."""
+
+    def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        values = _doubles(vectors, width)
+        return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+    sampled = (sample["cell"].to_numpy(), directions(sample["vector"]))
+    shared = usable.sparkSession.sparkContext.broadcast(sampled)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        brute_force = functools.partial(_count_links, *shared.value, threshold)
-        for batch in batches:
-            counts = map(brute_force, pa.table(batch).to_batches(AUDIT_BATCH_ROWS))
-            yield pa.record_batch({"n": [sum(counts)]})
+    def count(cells: pa.Array, vectors: pa.Array) -> pa.Array:
+        (sampled_cells, sampled_units), counts = shared.value, np.zeros(len(cells), np.int64)
+        for start in range(0, len(cells), AUDIT_BATCH_ROWS):
+            batch = slice(start, start + AUDIT_BATCH_ROWS)
+            is_near = directions(vectors[batch]) @ sampled_units.T >= threshold
+            is_near &= cells[batch].to_numpy()[:, None] == sampled_cells
+            counts[batch] = np.count_nonzero(is_near, axis=1)
+        return pa.array(counts)
 
-    counts = points.select("cell", "vector").mapInArrow(count, "n BIGINT")
-    n_true = counts.selectExpr("coalesce(sum(n), 0)").first()[0] - len(sample)
+    counted = usable.withColumn("n", F.arrow_udf(count, "long")("cell", "vector"))
+    # Dropping the zeros by a filter would make Spark count twice.
+    near = counted.selectExpr("point", "check", "explode(array_remove(array(n), 0)) AS n")
+    n_true = near.distinct().selectExpr("coalesce(sum(n), 0)").first()[0] - len(sample)
     shared.destroy()
     return n_true
 
 
-def _count_links(
-    cells: np.ndarray, probes: np.ndarray, threshold: float, batch: pa.RecordBatch
-) -> int:
-    vectors = matrix(batch["vector"], probes.shape[1])
-    lengths, n_links = np.linalg.norm(vectors, axis=1), 0
-    for start in range(0, len(probes), AUDIT_TILE_PROBES):
-        tile = slice(start, start + AUDIT_TILE_PROBES)
-        norms = np.outer(np.linalg.norm(probes[tile], axis=1), lengths)
-        same_label = cells[tile, None] == batch["cell"].to_numpy()
-        n_links += int((same_label & (probes[tile] @ vectors.T / norms >= threshold)).sum())
-    return n_links
+def _doubles(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors in double precision, scaled by powers of two so that no square overflows."""
+    values = matrix(vectors, width).astype(float)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])

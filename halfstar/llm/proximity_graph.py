@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from halfstar.llm.batches import ranges
+from halfstar.llm.batches import run_starts
 
 FLOATS_PER_CHUNK = 1 << 15
 
@@ -17,17 +17,19 @@ def pruned_neighbours(
     to the point.
     """
     n_points = len(points)
-    distances = np.sqrt(np.maximum(2 - 2 * points @ points.T, 0))
-    np.fill_diagonal(distances, 0)
-    nearest = np.argpartition(distances, min(n_near, n_points - 1), axis=1)[:, : n_near + 1]
+    squares = np.maximum(2 - 2 * points @ points.T, 0)
+    np.fill_diagonal(squares, 0)
+    nearest = np.argpartition(squares, min(n_near, n_points - 1), axis=1)[:, : n_near + 1]
     pool = np.hstack([nearest, np.random.default_rng(0).integers(n_points, size=(n_points, n_far))])
-    pool = np.take_along_axis(pool, np.argsort(np.take_along_axis(distances, pool, 1), axis=1), 1)
-    reach = np.take_along_axis(distances, pool, 1)
-    alive = pool != np.arange(n_points)[:, None]
-    for place in range(pool.shape[1] - 1):
-        detours = distances[pool[:, place, None], pool[:, place + 1 :]]
-        alive[:, place + 1 :] &= ~alive[:, place, None] | (alpha * detours > reach[:, place + 1 :])
-    return np.nonzero(alive)[0], pool[alive]
+    pool = np.take_along_axis(pool, np.argsort(np.take_along_axis(squares, pool, 1), axis=1), 1)
+    # With a row per place in the pool, each step reads contiguous memory.
+    covered = np.take_along_axis(squares, pool, 1).T.copy() / alpha**2
+    pool = pool.T.copy()
+    alive = pool != np.arange(n_points)
+    for place in range(len(pool) - 1):
+        detours = squares.take(pool[place] * n_points + pool[place + 1 :])
+        alive[place + 1 :] &= ~alive[place] | (detours > covered[place + 1 :])
+    return np.nonzero(alive.T)[0], pool.T[alive.T]
 
 
 def medoid(points: np.ndarray) -> int:
@@ -47,55 +49,49 @@ def range_search(
 
     ``adjacency`` and ``entries`` are boolean, with a row per point and per query. The walk expands
     the most similar unexpanded point while that is among the ``beam`` best. Points within range do
-    not use up the beam, so it widens to hold all of them.
+    not use up the beam, so it widens to hold all of them. Pruning replaces an edge only by a short
+    detour, so a walk that has reached the range goes on only within twice its radius.
     """
+    outskirts, has_arrived = 1 - 4 * (1 - threshold), np.zeros(len(queries), bool)
     unseen, found = np.ones(entries.shape, bool), np.zeros(entries.shape, bool)
-    cosines = np.full((len(queries), beam), -np.inf, np.float32)
-    # The points behind those cosines, best first, with -1 for one that has been expanded.
-    waiting = np.full(cosines.shape, -1)
-    edges = adjacency.astype(np.float32)
+    # The cosines of the points out of range: those yet to be expanded, and the best that were.
+    waiting = np.full(entries.shape, -np.inf, np.float32)
+    expanded = np.full((len(queries), beam), -np.inf, np.float32)
+    edge_bits = np.packbits(adjacency, axis=1)
     active, reached = np.arange(len(queries)), entries
     while len(active):
-        rows, nodes = np.divmod(np.flatnonzero(reached & unseen[active]), len(points))
-        unseen[active] &= ~reached
-        dots = paired_dots(queries, points, active[rows], nodes)
-        is_inside = dots >= threshold
-        enters = ~is_inside & (dots > cosines[active, -1][rows])
-        arrivals = rows[enters], nodes[enters], dots[enters]
-        cosines[active], waiting[active] = _merged(cosines[active], waiting[active], *arrivals)
-
-        place = (waiting[active] >= 0).argmax(axis=1)
-        best, waiting[active, place] = waiting[active, place], -1
-        reached = adjacency[best] & (best >= 0)[:, None]
-        widening, row = np.unique_inverse(rows[is_inside])
-        inside = np.zeros((len(widening), len(points)), np.float32)
-        inside[row, nodes[is_inside]] = 1
-        found[active[widening]] |= inside > 0
-        reached[widening] |= inside @ edges > 0
+        reached = reached & unseen[active]
+        unseen[active] ^= reached
+        pairs = np.flatnonzero(reached)
+        rows = pairs // len(points)
+        walks, nodes = active[rows], pairs - rows * len(points)
+        dots = paired_dots(queries, points, walks, nodes)
+        inside = np.flatnonzero(dots >= threshold)
+        found[walks[inside], nodes[inside]] = has_arrived[walks[inside]] = True
+        dots[inside] = -np.inf
+        waiting.put(walks * len(points) + nodes, dots)
+
+        best, worst = waiting[active].argmax(axis=1), expanded[active].argmin(axis=1)
+        cosines, waiting[active, best] = waiting[active, best], -np.inf
+        strays = has_arrived[active] & (cosines < outskirts)
+        steps = (cosines > expanded[active, worst]) & ~strays
+        expanded[active[steps], worst[steps]] = cosines[steps]
+        reached = adjacency[best]
+        reached[~steps] = False
+        firsts = run_starts(rows[inside])
+        around = np.bitwise_or.reduceat(edge_bits[nodes[inside]], firsts)
+        reached[rows[inside[firsts]]] |= np.unpackbits(around, 1, len(points)).view(bool)
         goes_on = reached.any(axis=1)
         active, reached = active[goes_on], reached[goes_on]
     return found
 
 
-def _merged(
-    cosines: np.ndarray, waiting: np.ndarray, rows: np.ndarray, nodes: np.ndarray, dots: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The beams after some ``nodes`` have arrived for the ascending ``rows``."""
-    beam, counts = cosines.shape[1], np.bincount(rows, minlength=len(cosines))
-    room, places = ((0, 0), (0, counts.max())), ranges(beam, counts)
-    cosines = np.pad(cosines, room, constant_values=-np.inf)
-    waiting = np.pad(waiting, room, constant_values=-1)
-    cosines[rows, places], waiting[rows, places] = dots, nodes
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :beam]
-    return np.take_along_axis(cosines, best, 1), np.take_along_axis(waiting, best, 1)
-
-
 def paired_dots(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """The inner products of ``left[i]`` and ``right[j]``, gathered a bounded chunk at a time."""
     dots, step = np.empty(len(i), left.dtype), max(1, FLOATS_PER_CHUNK // left.shape[1])
     for first in range(0, len(i), step):
         chunk = slice(first, first + step)
-        dots[chunk] = np.einsum("ij,ij->i", left.take(i[chunk], 0), right.take(j[chunk], 0))
+        dots[chunk] = np.vecdot(left.take(i[chunk], 0), right.take(j[chunk], 0))
     return dots
 
 

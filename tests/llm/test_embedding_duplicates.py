@@ -1,10 +1,13 @@
 """Graph-based near-duplicate detection, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from halfstar.llm.embedding_duplicates import GraphSettings, embedding_duplicates
+from halfstar.llm.embedding_duplicates import embedding_duplicates
 from halfstar.llm.proximity_graph import medoid, pruned_neighbours, range_search, unit_rows
+from halfstar.llm.shard_graphs import GraphSettings, shard_graph, square_of_bits
+from halfstar.llm.vector_codes import decode, encode, largest_turn
 from tests.llm.support import components_of, in_order, with_clashing
 from tests.support import frame_of, rows_of
 
@@ -72,6 +75,36 @@ def test_odd_rows(spark, as_if_huge):
     assert rows_of(found) == in_order(expected)
 
 
+def test_pairs_closer_to_the_threshold_than_their_codes_can_tell(spark):
+    draw = np.random.default_rng(5)
+    bases = np.linalg.qr(draw.normal(size=(100, 32, 2))).Q
+    cosines = 0.98 + np.tile([1e-9, -1e-9], 50)[:, None]
+    turned = cosines * bases[..., 0] + np.sqrt(1 - cosines**2) * bases[..., 1]
+    found = run(spark, np.vstack([bases[..., 0] * 1e200, turned * 1e-200]), np.zeros(200, int))
+    assert found.n_links.tolist() == [1, 0] * 100
+
+
+@pytest.mark.parametrize("width", [1, 3, 64, 1_000])
+def test_codes_turn_no_vector_further_than_their_bound(width):
+    vectors = np.random.default_rng(width).standard_cauchy((200, width))
+    units = decode(encode(pa.array(vectors.tolist())), width)
+    assert np.linalg.norm(units - unit_rows(vectors), axis=1).max() <= largest_turn(units)
+
+
+def test_a_shard_lends_exactly_the_edges_that_lie_in_another():
+    vectors, _ = clumped(90, 0, 0)
+    homes = [[(0, 0, 1), (-7, n % 2, 2), (1 + n % 5, 0, 1)][: 1 + n % 3] for n in range(90)]
+    shard = {"cell": [0] * 90, "part": pa.array([0] * 90, pa.int32()), "n_parts": [1] * 90}
+    shard["shards"] = pa.array(homes, pa.list_(pa.struct(pa.table(shard).schema)))
+    shard |= {"point": range(90), "vec_id": range(90), "code": encode(pa.array(vectors.tolist()))}
+    own, *lent = shard_graph(pa.table(shard), 32, GraphSettings()).to_pylist()
+    edges = np.argwhere(square_of_bits(own["adjacency"], 90))
+    expected = {(*home[:2], a, b) for a, b in edges for home in homes[a][1:] if home in homes[b]}
+    pairs = ((row, np.reshape(row["lent_edges"], (-1, 2))) for row in lent)
+    assert {(row["cell"], row["part"], *edge) for row, ends in pairs for edge in ends} == expected
+    assert expected
+
+
 def test_an_empty_table(spark):
     assert embedding_duplicates(frame_of(spark, [], EMBEDDINGS)).isEmpty()
 
