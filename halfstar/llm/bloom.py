@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
@@ -24,6 +24,7 @@ BLOCK_SHIFT = PICK_BITS * WORDS_PER_BLOCK
 # This passes about one absent key in 750.
 BITS_PER_KEY = 16
 MAX_BYTES = 32 << 20
+STORED_ROW_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,20 @@ class BloomFilter:
 
         return F.arrow_udf(probe, "array<boolean>")(F.transform(keys, lambda key: F.xxhash64(key)))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The little-endian words in rows of ``start`` and ``bits``, for storing."""
+        packed = self.blocks.value.astype("<u4").tobytes()
+        starts = range(0, len(packed), STORED_ROW_BYTES)
+        runs = [packed[start : start + STORED_ROW_BYTES] for start in starts]
+        return spark.createDataFrame(pa.table({"start": starts, "bits": runs}))
+
+
+def filter_of_table(stored: DataFrame) -> BloomFilter:
+    """The filter whose :meth:`BloomFilter.as_table` was stored."""
+    packed = b"".join(stored.toArrow().sort_by("start")["bits"].to_pylist())
+    blocks = np.frombuffer(packed, "<u4").reshape(-1, WORDS_PER_BLOCK)
+    return BloomFilter(stored.sparkSession.sparkContext.broadcast(blocks))
+
 
 def build_filter(
     keys: DataFrame, n_keys: int, bits_per_key: float = BITS_PER_KEY, max_bytes: int = MAX_BYTES

@@ -56,6 +56,26 @@ class PrefixTrie:
         said = turns.selectExpr("conv_id", "start + i + 1 AS depth", "t.role", "t.text")
         return self.nodes.join(said, NODE, "left")
 
+    def reuse(self) -> DataFrame:
+        """Per conversation, what it can take over if all are read in the order of their ids.
+
+        Of its ``n_turns``, the first ``n_reused`` were read before, first in ``reuses_conv_id``,
+        which is null if there are none. Training on the other turns meets every node exactly once.
+        It ``is_covered`` if it is the start of a longer conversation or a copy of an earlier one,
+        so that dropping it loses no node.
+        """
+        first_own = "min(struct(depth, parent_conv_id)) FILTER (WHERE depth > 0)"
+        owners = self.nodes.groupBy(F.col("conv_id").alias("member")).agg(
+            *named(first_own=first_own, owns_leaf="any(n_children = 0)")
+        )
+        return self.ends.join(owners.hint("merge"), "member", "left").selectExpr(
+            "member AS conv_id",
+            "depth AS n_turns",
+            "coalesce(first_own.depth - 1, depth) AS n_reused",
+            "if(n_reused > 0, coalesce(first_own.parent_conv_id, conv_id), NULL) AS reuses_conv_id",
+            "owns_leaf IS NOT TRUE AS is_covered",
+        )
+
     def with_end_checksums(self) -> DataFrame:
         """The nodes with ``ends_sha256``, of the ascending, comma-joined ids that end there."""
         runs = self.ends.groupBy(*NODE, *named(run=f"shiftright(member, {RUN_BITS})")).agg(

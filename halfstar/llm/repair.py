@@ -92,6 +92,28 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     )
 
 
+def edit_log(conversations: DataFrame, repaired: DataFrame) -> DataFrame:
+    """A row for every edit that changed the gathered ``conversations``, to review or undo it.
+
+    ``step`` is the place of the ``edit`` in its segment's audit, from 0. The turn is shown
+    ``before`` and ``after``; the first is null for an insertion and the second for a deletion.
+    Conversations that were kept whole have no row, and other columns are ignored.
+    """
+
+    def turn_in(turns: str, missing_at: str) -> str:
+        place = f"length(replace(left(audit, step), '{missing_at}'))"
+        return f"if(edit = '{missing_at}', NULL, {turns}[{place}])"
+
+    row = struct(step="step", edit="edit", before=turn_in("old", "I"), after=turn_in("turns", "D"))
+    edits = f"transform(split(audit, ''), (edit, step) -> {row})"
+    changed = repaired.where("audit RLIKE '[^K]'").select(*SEGMENT, "turns", "audit")
+    return (
+        changed.join(conversations.selectExpr(*SEGMENT, "turns AS old").hint("merge"), SEGMENT)
+        .selectExpr(*SEGMENT, f"inline({edits})")
+        .where("edit <> 'K'")
+    )
+
+
 def _diagnosed(segments: DataFrame, before: str, seen_before: str) -> DataFrame:
     """Add the counts of faults, and the rows as ``terminals`` of the grammar.
 

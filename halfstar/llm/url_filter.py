@@ -8,15 +8,16 @@ the table, which removes the false positives.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, named, struct
-from halfstar.llm.bloom import BITS_PER_KEY, BloomFilter, build_filter
+from halfstar.llm.bloom import BITS_PER_KEY, BloomFilter, build_filter, filter_of_table
 from halfstar.llm.columns import wrapped
 from halfstar.llm.urls import canonical, host_of, path_of
 from halfstar.operators.skew import can_broadcast, lookup
-from halfstar.sources.scratch import Written, materialize, scratch_scope, scratch_table
+from halfstar.sources.scratch import Sized, materialize, scratch_scope, scratch_table
+from halfstar.sources.versions import new_version, require_version
 
 VERDICTS = ("allow", "block")
 ADDED = ("host", "path", "rule", "verdict", "listed")
@@ -31,7 +32,7 @@ class UrlFilter:
     A shape is the number of labels in a rule's host and of characters in its path.
     """
 
-    entries: Written
+    entries: Sized
     bloom: BloomFilter
     shapes: list[tuple[int, int]]
 
@@ -125,6 +126,21 @@ def build_url_filter(
     return UrlFilter(stored, bloom, sorted(map(tuple, stored.figures["shapes"])))
 
 
+def save_url_filter(spark: SparkSession, url_filter: UrlFilter, path: str) -> None:
+    """Replace the filter at ``path`` as a whole, so that later crawls need not read the lists."""
+    with new_version(spark, path) as version:
+        version.write(entries=url_filter.entries.frame, bloom=url_filter.bloom.as_table(spark))
+        version.note.update(n_bytes=url_filter.entries.n_bytes, shapes=url_filter.shapes)
+
+
+def load_url_filter(spark: SparkSession, path: str) -> UrlFilter:
+    """The newest complete filter stored at ``path``."""
+    version = require_version(spark, path)
+    entries = Sized(version.read("entries"), version.note["n_bytes"])
+    shapes = list(map(tuple, version.note["shapes"]))
+    return UrlFilter(entries, filter_of_table(version.read("bloom")), shapes)
+
+
 def _rule_entries(rules: DataFrame) -> DataFrame:
     given = rules.selectExpr("concat('://', host, coalesce(path, '')) AS url", "path", "verdict")
     unknown = f"raise_error(\"A rule's verdict must be one of {VERDICTS}\")"

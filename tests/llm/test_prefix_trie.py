@@ -65,6 +65,20 @@ def test_nodes_do_not_depend_on_segments_shards_or_join_plans(spark, request, se
     assert rows_of(trie.with_end_checksums()) == in_order(plain_nodes(by_conversation(rows)))
 
 
+def test_reuse_names_the_longest_opening_read_before(spark):
+    rows, readers, expected = branching_rows(), {}, []
+    said = {i: tuple(turn[1:] for turn in own) for i, own in by_conversation(rows).items()}
+    starts = {own[:depth] for own in said.values() for depth in range(len(own))}
+    for conv_id, own in sorted(said.items()):
+        openings = [own[:depth] for depth in range(1, len(own) + 1)]
+        n_reused = sum(opening in readers for opening in openings)
+        is_covered = own in starts or own in readers
+        expected.append((conv_id, len(own), n_reused, readers.get(own[:n_reused]), is_covered))
+        readers = dict.fromkeys(openings, conv_id) | readers
+    trie = build_trie(gather_conversations(frame_of(spark, rows, TURNS)))
+    assert rows_of(trie.reuse()) == expected
+
+
 def test_segments_may_be_empty_and_of_any_length(spark):
     a, b, c = ((0, "user", text) for text in ("a", "b b", "c c c"))
     cuts = {1: [[], [a], [b, c], []], 2: [[a, b], [], [c, a]], 3: [[]], 4: [[], []], 5: [[a, b, c]]}
@@ -90,7 +104,7 @@ def test_the_job_gives_each_node_its_last_turn(spark, small_dir):
 
 def test_an_empty_table_has_no_root(spark):
     trie = build_trie(gather_conversations(frame_of(spark, [], TURNS)))
-    assert trie.with_end_checksums().isEmpty()
+    assert trie.with_end_checksums().isEmpty() and trie.reuse().isEmpty()
 
 
 @pytest.mark.parametrize("n_digests", [0, 1, 2, 64, 50_000])

@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 
 from halfstar.llm import jobs
 from halfstar.llm.conversations import gather_conversations
-from halfstar.llm.repair import repair_conversations, repair_report
+from halfstar.llm.repair import edit_log, repair_conversations, repair_report
 from halfstar.llm.repair_grammar import Costs, RepairParser
+from halfstar.sources.scratch import scratch_table
 from tests.llm.support import TURNS, by_conversation, prose, with_clashing
 from tests.support import frame_of, rows_of
 
@@ -104,6 +105,25 @@ def test_reports_do_not_depend_on_where_conversations_are_cut(spark, costs, segm
     assert rows_of(repair_report(repaired)) == expected
 
 
+@pytest.mark.parametrize(("costs", "letters"), [(Costs(), "DR"), (CHEAP_INSERTS, "DI")])
+def test_the_edit_log_undoes_the_repair(spark, costs, letters):
+    conversations = gather_conversations(frame_of(spark, messy_rows(), TURNS), segment_turns=7)
+    repaired = scratch_table(repair_conversations(conversations, costs))
+    edits = edit_log(with_clashing(conversations, "old"), with_clashing(repaired, "step"))
+    log = {row[:3]: row for row in edits.collect()}
+    assert {row.edit for row in log.values()} >= set(letters)
+    restored = {}
+    for row in repaired.collect():
+        turns, restored[row[:2]] = iter(row.turns), []
+        for step, edit in enumerate(row.audit):
+            before = after = None if edit == "D" else next(turns)
+            if edit != "K":
+                *_, logged_edit, before, logged_after = log.pop((*row[:2], step))
+                assert (logged_edit, logged_after) == (edit, after)
+            restored[row[:2]] += [before] if before else []
+    assert not log and restored == {row[:2]: row.turns for row in conversations.collect()}
+
+
 def test_the_repaired_turns_are_returned(spark):
     rows = [(1, 0, "system", "Be brief."), (1, 1, "assistant", "Hello."), (1, 3, "user", "Why?")]
     conversations = gather_conversations(frame_of(spark, rows, TURNS))
@@ -122,6 +142,7 @@ def test_the_job_stores_what_it_reports(spark, small_dir, tmp_path):
 def test_an_empty_table(spark):
     conversations = gather_conversations(frame_of(spark, [], TURNS))
     assert repair_report(repair_conversations(conversations)).isEmpty()
+    assert edit_log(conversations, repair_conversations(conversations)).isEmpty()
 
 
 def test_free_insertions_are_refused():

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import jobs
 from halfstar.llm.bloom import build_filter
-from halfstar.llm.url_filter import build_url_filter
+from halfstar.llm.url_filter import build_url_filter, load_url_filter, save_url_filter
 from halfstar.llm.urls import canonical
+from halfstar.sources.scratch import scratch_scope
 from tests.llm.support import in_order, with_clashing
 from tests.support import frame_of, rows_of
 
@@ -73,6 +74,17 @@ def test_verdicts_are_exact_however_much_the_filter_passes(spark, request, bits_
     assert rows_of(url_filter.drop_blocked(pages)) == allowed
 
 
+def test_a_stored_filter_judges_without_its_lists(spark, tmp_path):
+    listed = frame_of(spark, [("test/y/1",)], "url STRING")
+    with scratch_scope(spark):
+        built = build_url_filter(listed, frame_of(spark, RULES, RULE_COLUMNS), bits_per_key=2e5)
+        save_url_filter(spark, built, str(tmp_path))
+    loaded = load_url_filter(spark, str(tmp_path))
+    assert (loaded.bloom.blocks.value == built.bloom.blocks.value).all()
+    expected = [(url, *plain_verdict(url, url == "https://test/y/1")) for url in URLS]
+    assert rows_of(loaded.judge(frame_of(spark, zip(URLS), "url STRING"))) == in_order(expected)
+
+
 def test_spellings_of_one_page_share_their_canonical_url(spark):
     expected = [(url, form) for form, urls in SPELLINGS.items() for url in urls]
     urls = frame_of(spark, [(url,) for url, _ in expected], "url STRING")
