@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import bucket
 from halfstar.models.bias import BiasModel
 from halfstar.models.recipes import Recipe
+from halfstar.models.sums import Sums
 from halfstar.session import together
-from halfstar.sources.scratch import Sized
+from halfstar.sources.scratch import Sized, Written
 from halfstar.sources.versions import Version, new_version, require_version, run_once
 
 RATINGS_PER_USER_FILE = 2_000_000
@@ -40,6 +41,29 @@ def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], BiasModel]) ->
     return _read(run_once(spark, path, lambda version: _write(fit(), version)))
 
 
+def write_sums(sums: Sums, version: Version) -> None:
+    """Add the sums to a version, for a model that makes its features from them."""
+    leading, settings = sums.leading, ("user_first", "leading_penalties", "n_ratings", "means")
+    version.write(leading=leading.frame)
+    version.note.update(
+        sums={name: getattr(sums, name) for name in settings},
+        leading=[leading.n_bytes, leading.rows, {"most_genres": sums.most_genres}],
+        trailing_bytes=version.write_measured("trailing", sums.trailing.frame).n_bytes,
+    )
+
+
+def read_sums(version: Version) -> Sums:
+    """The sums that :func:`write_sums` added to a version."""
+    note = version.note
+    return Sums(
+        **note["sums"],
+        leading=Written(version.read("leading"), *note["leading"], f"{version.path}/leading"),
+        trailing=Sized(version.read("trailing"), note["trailing_bytes"]),
+        hot_users=None,
+        hot_movies=None,
+    )
+
+
 def _write(model: BiasModel, version: Version) -> None:
     n_files = max(1, math.ceil(model.n_ratings / RATINGS_PER_USER_FILE))
     n_buckets = min(n_files, MAX_USER_BUCKETS) if model.users else 0
