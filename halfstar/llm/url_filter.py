@@ -1,12 +1,14 @@
 """Allowing and blocking pages by their URL, against lists that may be too long to broadcast.
 
-Listed URLs and rules are keys of one table, and of a blocked Bloom filter over it. A page probes
-the filter with its canonical URL and with each host suffix and path prefix that a rule could name.
-Pages without a possible hit are judged where they lie. The others' hits go to an exact join with
-the table, which removes the false positives.
+Listed URLs and rules are keys of one table, and of a blocked Bloom filter over it. The filter also
+holds the hosts that have rules. A page first asks it for its host's suffixes, and then for its
+canonical URL and the path prefixes under those that passed, so most pages cost a few probes however
+varied the rules are. Pages without a possible hit are judged where they lie. The others' hits go to
+an exact join with the table, which removes the false positives.
 """
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +23,21 @@ from halfstar.sources.versions import new_version, require_version
 
 VERDICTS = ("allow", "block")
 ADDED = ("host", "path", "rule", "verdict", "listed")
-# Marks the key of a listed URL. No host or path has this character.
+# These mark the key of a listed URL and of a host that has rules. No host or path has them.
 EXACT = "#"
+RULED = "?"
 
 
 @dataclass(frozen=True)
 class UrlFilter:
     """The ``key`` and ``verdict`` of every entry, their filter, and the rules' distinct shapes.
 
-    A shape is the number of labels in a rule's host and of characters in its path.
+    A shape is a number of labels in a host, with the path lengths of all rules for such hosts.
     """
 
     entries: Sized
     bloom: BloomFilter
-    shapes: list[tuple[int, int]]
+    shapes: list[tuple[int, list[int]]]
 
     def judge(self, pages: DataFrame, url_column: str = "url") -> DataFrame:
         """Every row with its ``host``, ``path``, ``rule``, ``verdict`` and ``listed``.
@@ -73,18 +76,35 @@ class UrlFilter:
         judged = self.judge(wrapped(pages, url=F.col(url_column)))
         return judged.where("verdict = 'allow'").select("row.*")
 
+    def with_rule_keys(self, rows: DataFrame) -> DataFrame:
+        """Add ``rule_keys``: each host suffix and path prefix of ``url`` that a rule may name."""
+        if not self.shapes:
+            return rows.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS rule_keys")
+        shapes = array(struct(n_labels=n, lengths=array(map(str, own))) for n, own in self.shapes)
+        suffix = "substring_index(host, '.', -shape.n_labels)"
+        # The shapes ascend, so those that a host is long enough for keep their indexes.
+        fitting = f"filter({shapes}, shape -> shape.n_labels <= size(split(host, '[.]')))"
+        hosts = f"transform({fitting}, shape -> concat('{RULED}', {suffix}))"
+        lengths = "filter(shape.lengths, n -> n <= length(path))"
+        keys = f"transform({lengths}, n -> concat({suffix}, left(path, n)))"
+        by_shape = f"zip_with({shapes}, is_ruled, (shape, passed) -> if(passed, {keys}, array()))"
+        # A generator of one row keeps the nested lambdas out of the next probe's argument, where
+        # Spark cannot evaluate them.
+        return (
+            rows.select("*", *named(host=host_of("url"), path=path_of("url"), hosts=hosts))
+            .withColumn("is_ruled", self.bloom.may_hold("hosts"))
+            .selectExpr(*rows.columns, f"explode_outer(array(flatten({by_shape}))) AS rule_keys")
+        )
+
     def _probed(self, rows: DataFrame) -> DataFrame:
         """Add ``possible``: those keys of the ``url`` that the Bloom filter lets through."""
-        keys = f"array(concat('{EXACT}', coalesce({canonical('url')}, '')))"
-        if self.shapes:
-            shapes = array(struct(n_labels=labels, n_chars=chars) for labels, chars in self.shapes)
-            key = "concat(substring_index(host, '.', -shape.n_labels), left(path, shape.n_chars))"
-            fits = "shape.n_labels <= size(split(host, '[.]')) AND shape.n_chars <= length(path)"
-            keys = f"concat({keys}, transform(filter({shapes}, shape -> {fits}), shape -> {key}))"
+        exact = f"array(concat('{EXACT}', coalesce({canonical('url')}, '')))"
+        possible = "array_compact(zip_with(keys, passes, (key, passed) -> if(passed, key, NULL)))"
         return (
-            rows.select("*", *named(host=host_of("url"), path=path_of("url"), keys=keys))
+            self.with_rule_keys(rows)
+            .selectExpr("*", f"concat({exact}, rule_keys) AS keys")
             .withColumn("passes", self.bloom.may_hold("keys"))
-            .select(*rows.columns, *named(possible="filter(keys, (key, i) -> passes[i])"))
+            .select(*rows.columns, *named(possible=possible))
         )
 
     def _true_hits(self, urls: DataFrame) -> DataFrame:
@@ -121,9 +141,13 @@ def build_url_filter(
         .agg(*named(verdict="max(verdict)", shape="max(shape)"))
         .where(f"key <> '{EXACT}'"),
         shapes="collect_set(shape)",
+        n_rules="count(shape)",
     )
-    bloom = build_filter(stored.frame, stored.rows, bits_per_key)
-    return UrlFilter(stored, bloom, sorted(map(tuple, stored.figures["shapes"])))
+    host = f"concat('{RULED}', substring_index(key, '/', 1))"
+    keys = stored.frame[["key"]].union(stored.frame.where("shape IS NOT NULL").selectExpr(host))
+    bloom = build_filter(keys, stored.rows + stored.figures["n_rules"], bits_per_key)
+    shapes = groupby(sorted(stored.figures["shapes"]), key=lambda shape: shape[0])
+    return UrlFilter(stored, bloom, [(n, [length for _, length in own]) for n, own in shapes])
 
 
 def save_url_filter(spark: SparkSession, url_filter: UrlFilter, path: str) -> None:

@@ -85,6 +85,17 @@ def test_a_stored_filter_judges_without_its_lists(spark, tmp_path):
     assert rows_of(loaded.judge(frame_of(spark, zip(URLS), "url STRING"))) == in_order(expected)
 
 
+def test_path_prefixes_are_tried_only_under_hosts_that_have_rules(spark):
+    rules = [("a.test", "/" + "x" * n, "allow" if n % 2 else "block") for n in range(200)]
+    tables = frame_of(spark, [], "url STRING"), frame_of(spark, rules, RULE_COLUMNS)
+    hosts = ["w.a.test", *(f"w.{n}.test" for n in range(300))]
+    pages = frame_of(spark, [(f"http://{host}/{'x' * 150}y",) for host in hosts], "url STRING")
+    url_filter = build_url_filter(*tables)
+    assert url_filter.with_rule_keys(pages).where("size(rule_keys) > 0").count() <= 4
+    blocked = url_filter.judge(pages).where("verdict = 'block'").select("host", "rule")
+    assert rows_of(blocked) == [("w.a.test", f"a.test/{'x' * 150}")]
+
+
 def test_spellings_of_one_page_share_their_canonical_url(spark):
     expected = [(url, form) for form, urls in SPELLINGS.items() for url in urls]
     urls = frame_of(spark, [(url,) for url, _ in expected], "url STRING")
