@@ -115,17 +115,19 @@ def choose_penalties(
     If no row at all can be tested, the first recipe is chosen, without an error.
     """
     fold_scores = cross_validate(ratings, genres, output_dir, recipes, seed=seed)
+    choose = functools.partial(write_choice, mean_fold_scores(fold_scores), recipes)
+    run_once(ratings.sparkSession, f"{output_dir}/choice", choose)
+    return load_choice(ratings.sparkSession, output_dir)
 
-    def write_choice(version: Version) -> None:
-        version.write(scores=mean_fold_scores(fold_scores))
-        recipe, rmse = recipes[0], None
-        if best := version.read("scores").where("is_best").first():
-            penalties = {name: best[name] for name in recipe.columns}
-            recipe, rmse = next(each for each in recipes if each.columns == penalties), best.rmse
-        version.note.update(recipe=recipe.as_keywords(), rmse=rmse)
 
-    run_once(ratings.sparkSession, f"{output_dir}/choice", write_choice)
-    return load_choice(ratings.sparkSession, output_dir)
+def write_choice(scores: DataFrame, recipes: Sequence[Recipe], version: Version) -> None:
+    """Store a grid's ``scores``, and note the recipe that ``is_best``, or else the first."""
+    version.write(scores=scores)
+    recipe, rmse = recipes[0], None
+    if best := version.read("scores").where("is_best").first():
+        penalties = {name: best[name] for name in recipe.columns}
+        recipe, rmse = next(each for each in recipes if each.columns == penalties), best.rmse
+    version.note.update(recipe=recipe.as_keywords(), rmse=rmse)
 
 
 def load_choice(spark: SparkSession, output_dir: str) -> Choice:

@@ -40,6 +40,11 @@ def recipe_errors(
     )
 
 
+def row_errors(sums: Sums | Layout, attached: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each row's ``error`` under one recipe: its rating less the prediction."""
+    return _scored(sums, attached, _settings(sums, {0: recipe})).select(*attached.columns, "error")
+
+
 def _scored(sums: Sums | Layout, attached: DataFrame, settings: str) -> DataFrame:
     """Each row with the ``error`` of each ``recipe``, looping over the leading penalties first."""
     genre_part = "genre_parts[recipe.index]" if "genre_parts" in attached.columns else "0D"

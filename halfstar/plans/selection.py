@@ -11,12 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import array, number, struct
 from halfstar.models import contest, cross_validation, search, tuning, variances
-from halfstar.models.recipes import FINAL, FINAL_GRID, TUNING_GRIDS, Grid, Recipe, with_ranges
+from halfstar.models.leave_one_out import predict_left_out, score_left_out
+from halfstar.models.recipes import (
+    FINAL,
+    FINAL_GRID,
+    TUNING_GRIDS,
+    Grid,
+    Penalties,
+    Recipe,
+    with_ranges,
+)
 from halfstar.models.store import save_model
 from halfstar.operators import splits
 from halfstar.plans import splitting
-from halfstar.plans.inputs import development, genres, held_out, history, split_rows
+from halfstar.plans.inputs import chosen_recipe, development, genres, held_out, history, split_rows
 from halfstar.sources.scratch import scratch_folder, scratch_scope, scratch_table
+from halfstar.sources.versions import new_version
 
 
 def tune_movie(
@@ -92,6 +102,33 @@ def estimated_penalties(
     return replace(result, model=stored).effects().withMetadata("penalty", report)
 
 
+def leave_one_out_penalties(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: Grid = None,
+    split_dir: str | None = None,
+) -> DataFrame:
+    """Choose all three penalties without folds or test set, by leaving out each pair in turn.
+
+    The winner is stored, for other jobs to take as their ``choice_dir``.
+    """
+    ratings, labels = development(spark, data_dir, split_dir), genres(spark, data_dir)
+    output_dir, recipes = output_dir or scratch_folder(spark), with_ranges(FINAL_GRID, grid)
+    with scratch_scope(spark), new_version(spark, f"{output_dir}/choice") as version:
+        scores = score_left_out(ratings, recipes, labels).drop("setting")
+        cross_validation.write_choice(tuning.mark_best(scores), recipes, version)
+    return version.read("scores")
+
+
+def leave_one_out_residuals(
+    spark: SparkSession, data_dir: str, penalties: Penalties = None, choice_dir: str | None = None
+) -> DataFrame:
+    """Predict every rating of the history from all other pairs, to find those that do not fit."""
+    recipe = chosen_recipe(spark, penalties, choice_dir)
+    return predict_left_out(history(spark, data_dir).drop("ts"), recipe, genres(spark, data_dir))
+
+
 def cross_validate_folds(
     spark: SparkSession,
     data_dir: str,

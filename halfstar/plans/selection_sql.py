@@ -2,7 +2,15 @@
 
 from collections.abc import Sequence
 
-from halfstar.plans.inputs_sql import EFFECTS, INPUTS, RMSE, bias_model, known_in
+from halfstar.plans.inputs_sql import (
+    EFFECTS,
+    FINAL_PENALTIES,
+    INPUTS,
+    RMSE,
+    bias_model,
+    clamped,
+    known_in,
+)
 
 FINAL_RANGES = {"movie": [3, 5, 7], "user": [6, 10, 14], "user_genre": [1, 3, 5]}
 
@@ -37,6 +45,30 @@ def fold_scores(folded: str) -> str:
     )
 
 
+def left_out(**penalties: Sequence[float]) -> str:
+    """Common table expressions up to ``left_out``: each rating predicted from the other pairs."""
+    others = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
+    return f"""{INPUTS}, {bias_model(**penalties)},
+apart AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, setting, user_id, movie_id, rating, residual, mu, l_g_u,
+           sum(rating - mu) OVER other_users / (count(rating) OVER other_users + l_i) AS of_movie,
+           sum(residual) OVER other_movies / (count(rating) OVER other_movies + l_u) AS of_user
+    FROM left_1
+    WINDOW other_users AS (PARTITION BY setting, movie_id ORDER BY user_id {others}),
+           other_movies AS (PARTITION BY setting, user_id ORDER BY movie_id {others})
+),
+tastes AS (
+    SELECT id, (sum(residual / k) OVER alike - of_user * sum(1 / k) OVER alike)
+               / (count(rating) OVER alike + l_g_u) AS taste
+    FROM apart JOIN bridge USING (movie_id)
+    WINDOW alike AS (PARTITION BY setting, user_id, genre ORDER BY movie_id {others})
+),
+left_out AS (
+    SELECT *, mu + of_movie + of_user + coalesce(of_genres, 0) AS score, {clamped("score")} AS pred
+    FROM apart LEFT JOIN (SELECT id, sum(taste) AS of_genres FROM tastes GROUP BY id) USING (id)
+)"""
+
+
 TUNE_MOVIE = grid_scores(movie=range(11), clamp=False)
 
 TUNE_USER = grid_scores(user=range(21), clamp=False)
@@ -56,3 +88,16 @@ blocks AS MATERIALIZED (
 )
 {fold_scores("blocks")}
 """
+
+LEAVE_ONE_OUT_PENALTIES = f"""
+WITH {left_out(**FINAL_RANGES)},
+errors AS (SELECT setting, count(pred) AS n, {RMSE} AS rmse FROM left_out GROUP BY setting)
+SELECT l_i, l_u, l_g_u, coalesce(n, 0) AS n_tested, rmse,
+       rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, l_g_u, l_u, l_i) = 1 AS is_best
+FROM settings LEFT JOIN errors USING (setting)
+"""
+
+LEAVE_ONE_OUT_RESIDUALS = f"""
+WITH {left_out(**FINAL_PENALTIES)}
+SELECT user_id, movie_id, rating, pred, rating - pred AS residual FROM left_out
+"""
