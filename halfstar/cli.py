@@ -62,9 +62,10 @@ OPTIONS = {
     "grid": {"type": grid, "help": "other penalties to try, such as movie=3/5/7,user=10"},
     "models": {"type": models, "help": "the models to try, such as 'genre movie_user:movie=3/5'"},
     "split_dir": {"help": "use the split that three_way_split stored here"},
-    "choice_dir": {"help": "use the penalties that cv_best_parameters stored here"},
+    "choice_dir": {"help": "use the penalties that an earlier job chose and stored here"},
     "model_dir": {"help": "use the model that an earlier job stored here"},
     "share": {"type": float, "help": "the share of the users that one movie may be suggested to"},
+    "coverage": {"type": float, "help": "the share of ratings that must lie in their range"},
     "max_edits": {"type": int, "help": "by how many edits two titles may differ"},
     "min_users": {"type": int, "help": "how many users must rate a movie on the same day"},
     "min_events": {"type": int, "help": "how many movies a user must rate in step with others"},
