@@ -218,3 +218,51 @@ SELECT user_id, group_id, n_users, n_events, density,
        count(*) AS n_shared, count(*) / max(n_own) AS share
 FROM members JOIN sizes USING (group_id) GROUP BY ALL
 """
+
+# Every pass allows one more cut, at any day, until that lowers the cost of none of a movie's days.
+MOVIE_RATING_CHANGE_POINTS = f"""
+WITH RECURSIVE {HISTORY},
+timed AS (
+    SELECT *, dense_rank() OVER (PARTITION BY movie_id ORDER BY rated_on) AS nth
+    FROM (SELECT *, {RATING_DATE} AS rated_on FROM history WHERE ts IS NOT NULL)
+),
+sizes AS (
+    SELECT movie_id, count(*) AS n, max(nth) AS n_days, var_pop(rating) AS spread
+    FROM timed GROUP BY movie_id
+),
+pooled AS (SELECT greatest(sum(n * spread) / nullif(sum(n - 1), 0), 1e-9) AS noise FROM sizes),
+series AS (
+    SELECT movie_id, nth, 3 * noise * ln(greatest(n, 100)) AS penalty,
+           sum(count(*)) OVER so_far AS n_through, sum(sum(rating)) OVER so_far AS total
+    FROM timed JOIN sizes USING (movie_id), pooled GROUP BY movie_id, nth, noise, n
+    WINDOW so_far AS (PARTITION BY movie_id ORDER BY nth)
+),
+best AS (
+    SELECT *, -pow(total, 2) / n_through AS loss, CAST([] AS BIGINT[]) AS cuts, true AS lowered
+    FROM series
+    UNION ALL
+    SELECT movie_id, nth, penalty, n_through, total, least(loss, cut_loss),
+           if(cut_loss < loss, more_cuts, cuts), bool_or(cut_loss < loss) OVER movie IS TRUE
+    FROM best LEFT JOIN (
+        SELECT movie_id, nth, min(tried) AS cut_loss,
+               list_append(arg_min(cuts, tried), arg_min(cut, tried)) AS more_cuts
+        FROM (
+            SELECT b.movie_id, b.nth, a.cuts, a.nth AS cut, a.loss + a.penalty
+                   - pow(b.total - a.total, 2) / (b.n_through - a.n_through) AS tried
+            FROM best a JOIN best b ON a.movie_id = b.movie_id AND a.nth < b.nth
+            WHERE a.lowered
+        ) GROUP BY ALL
+    ) USING (movie_id, nth)
+    WHERE lowered WINDOW movie AS (PARTITION BY movie_id)
+),
+chosen AS (
+    SELECT movie_id, unnest(list_prepend(0, cuts)) AS cut,
+           unnest(range(len(cuts) + 1)) + 1 AS period
+    FROM best JOIN sizes USING (movie_id) WHERE NOT lowered AND nth = n_days
+)
+SELECT t.movie_id, CAST(period AS INTEGER) AS period, min(rated_on) AS first_day,
+       max(rated_on) AS last_day, count(*) AS n_ratings, avg(rating) AS mean_rating,
+       avg(rating) - lag(avg(rating)) OVER (PARTITION BY t.movie_id ORDER BY c.period) AS shift
+FROM timed t ASOF JOIN chosen c ON t.movie_id = c.movie_id AND t.nth > c.cut
+GROUP BY t.movie_id, c.period
+"""

@@ -4,6 +4,7 @@ from halfstar.plans.inputs_sql import (
     BASELINE_MODEL,
     FINAL_MODEL,
     FINAL_PENALTIES,
+    HISTORY,
     INPUTS,
     RELEASE_YEAR,
     bias_model,
@@ -83,3 +84,35 @@ SELECT user_id, movie_id, rating, CAST(coalesce(n, 0) AS INTEGER) AS n_neighbour
        {clamped("score + coalesce(shift, 0)")} AS pred
 FROM predicted LEFT JOIN corrections USING (user_id, movie_id)
 """
+
+WALK_BASED_NEIGHBOURS = f"""
+WITH RECURSIVE {HISTORY},
+likes AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS n_fans,
+           count(*) OVER (PARTITION BY user_id) AS n_liked
+    FROM (SELECT DISTINCT user_id, movie_id FROM history WHERE rating >= 4.5)
+),
+visits AS (
+    SELECT DISTINCT movie_id AS origin, n_fans AS n_origin, movie_id, n_fans, 0 AS trip,
+           CAST(1 AS DOUBLE) AS chance
+    FROM likes
+    UNION ALL
+    SELECT origin, n_origin, movie_id, n_fans, trip + 1, sum(0.7 * at_fan / n_liked)
+    FROM (
+        SELECT origin, n_origin, user_id, trip, sum(0.7 * chance / n_fans) AS at_fan
+        FROM visits JOIN likes USING (movie_id, n_fans)
+        WHERE round(chance * n_origin / n_fans, 11) >= 0.01 GROUP BY ALL
+    ) JOIN likes USING (user_id)
+    WHERE round(at_fan * n_origin / n_liked, 11) >= 0.01 GROUP BY ALL
+),
+reached AS (
+    SELECT origin, movie_id AS neighbour_id, 0.3 * sum(chance) AS probability,
+           n_fans / n_origin AS ratio, max(max(trip)) OVER (PARTITION BY origin) AS n_trips
+    FROM visits GROUP BY origin, n_origin, movie_id, n_fans
+)
+SELECT origin AS movie_id, CAST(row_number() OVER nearest AS INTEGER) AS place, neighbour_id,
+       probability, 0.7 * 0.01 * (n_trips + 1 / 1.7) * ratio AS max_error, similarity
+FROM (SELECT *, probability / sqrt(ratio) AS similarity FROM reached) WHERE origin <> neighbour_id
+WINDOW nearest AS (PARTITION BY origin ORDER BY round(similarity, 9) DESC, neighbour_id)
+QUALIFY place <= 10
+"""

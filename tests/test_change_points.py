@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from halfstar.operators.change_points import best_cuts, rating_periods
 from halfstar.plans import exploration
+from halfstar.plans.exploration_sql import MOVIE_RATING_CHANGE_POINTS
 from halfstar.plans.inputs_sql import HISTORY, RATING_DATE
 from halfstar.sources.tables import RATING_SCHEMA
 from tests.support import assert_same_rows, frame_of, query, rows_of
@@ -42,6 +43,17 @@ def test_planted_shifts_are_found_and_steady_movies_are_left_whole(spark):
     assert len(periods[3:]) <= 199 + 4
 
 
+def test_histories_with_several_shifts_are_cut_as_in_the_statement(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    movies, days = draw.integers(6, size=3_000), draw.integers(100, size=3_000)
+    stars = draw.uniform(1.5, 4, (6, 5))[movies, days // 20] + draw.uniform(-1, 1, 3_000)
+    rows = zip(range(3_000), movies.tolist(), stars.tolist(), (86_400 * days).tolist(), strict=True)
+    ratings = frame_of(spark, rows, RATING_SCHEMA)
+    expected = query(tmp_path, MOVIE_RATING_CHANGE_POINTS, ratings=ratings)
+    assert max(expected["period"].to_pylist()) >= 4
+    assert_same_rows(rating_periods(ratings), expected)
+
+
 def test_the_periods_hold_every_timed_rating_once(spark, odd_dir):
     periods = exploration.movie_rating_change_points(spark, odd_dir).toArrow()
     counted = f"""WITH {HISTORY}
