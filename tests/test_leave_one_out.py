@@ -75,12 +75,12 @@ def test_a_grids_errors_are_those_of_separate_fits(spark, recipes):
         assert row.rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))))
 
 
-def test_the_stored_winner_is_a_choice_that_other_jobs_take(spark, odd_dir, tmp_path):
+def test_the_stored_winner_is_a_choice_that_other_jobs_take(spark, small_dir, tmp_path):
     grid = {"movie": [4], "user": [5, 500], "user_genre": [2]}
-    scores = selection.leave_one_out_penalties(spark, odd_dir, str(tmp_path), grid)
+    scores = selection.leave_one_out_penalties(spark, small_dir, str(tmp_path), grid)
     choice = load_choice(spark, str(tmp_path))
     assert scores.count() == 2 and choice.recipe.penalties == (4, 5, 2)
-    residuals = selection.leave_one_out_residuals(spark, odd_dir, choice_dir=str(tmp_path))
+    residuals = selection.leave_one_out_residuals(spark, small_dir, choice_dir=str(tmp_path))
     assert residuals.selectExpr("avg(pow(residual, 2))").first()[0] == pytest.approx(choice.rmse**2)
 
 
