@@ -3,12 +3,14 @@
 import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar import Recipe, fit, movie_genres
-from halfstar.models import recommend
-from halfstar.operators import cooccurrence, similar_users
+from halfstar.models import neighbours, recommend
+from halfstar.operators import cooccurrence, pair_blocks, similar_users
 from halfstar.plans import exploration, modelling, modelling_sql, serving, serving_sql
+from halfstar.plans.inputs import history
 from halfstar.plans.inputs_sql import HISTORY
 from halfstar.sources.scratch import materialize
 from tests.support import (
@@ -56,6 +58,34 @@ def test_sums_stay_exact_with_a_hit_movie_and_omnivorous_users(
     assert_same_rows(cooccurrence.common_rater_sums(values, 5), query(tmp_path, expected, v=values))
 
 
+def test_only_pairs_of_two_hits_are_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_TASK", 800)
+    monkeypatch.setattr(pair_blocks, "BLOCKS_PER_SLOT", 1)
+    monkeypatch.setattr(pair_blocks, "PRODUCTS_PER_STEP", 50)
+    co_ratings, shuffled = cooccurrence.co_ratings, set()
+
+    def recorded(rows, n_tasks):
+        pairs = co_ratings(rows, n_tasks)
+        shuffled.update(rows_of(pairs.select("movie_id", "other_id")))
+        return pairs
+
+    monkeypatch.setattr(cooccurrence, "co_ratings", recorded)
+    values = (
+        spark.range(200 * 80)
+        .selectExpr("id DIV 80 AS user_id", "id % 80 - 2 AS movie_id", "sin(id) AS value")
+        .where("movie_id < 0 OR pmod(hash(user_id, movie_id), 9) = 0")
+        .selectExpr("user_id", "if(movie_id > 40, movie_id << 40, movie_id) AS movie_id", "value")
+    )
+    expected = """
+        SELECT x.movie_id, y.movie_id AS other_id, count(*) AS n_common,
+               sum(x.value * y.value) AS xy, sum(x.value ^ 2) AS xx, sum(y.value ^ 2) AS yy
+        FROM v x JOIN v y ON x.user_id = y.user_id AND x.movie_id < y.movie_id
+        GROUP BY ALL HAVING n_common >= 3
+    """
+    assert_same_rows(cooccurrence.common_rater_sums(values, 3), query(tmp_path, expected, v=values))
+    assert shuffled == {(-2, -1)}
+
+
 def test_no_task_forms_all_pairs_of_a_heavy_user(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "RATINGS_PER_PACK", 20)
     columns = ["id % 10 AS user_id", "id DIV 10 AS movie_id", "1D AS value", "200 AS n_movies"]
