@@ -106,6 +106,15 @@ def test_a_user_with_many_look_alikes_is_checked_in_many_tasks(spark, as_if_huge
     assert sum(n for _, n in loads) == 999 and max(n for _, n in loads) < 200
 
 
+def test_a_fitted_model_keeps_its_lists_but_not_the_sums_of_all_pairs(spark, small_dir, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            model = neighbours.fit_neighbours(history(spark, small_dir))
+    stored = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "similarity" in stored and not stored & {"xy", "n_movies"}
+    assert_matches_sql(model.neighbours, modelling_sql.MOVIE_SIMILARITY, small_dir)
+
+
 def test_neighbour_predictions_without_broadcasts(spark, odd_dir, as_if_huge):
     result = modelling.similar_movie_predictions(spark, odd_dir)
     assert_matches_sql(result, modelling_sql.SIMILAR_MOVIE_PREDICTIONS, odd_dir)
