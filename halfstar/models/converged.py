@@ -83,7 +83,7 @@ def _descend(
         aimed = state.frame.selectExpr(
             *fixed, "b_i", "defect", f"defect / weight + {carried} * direction AS direction"
         )
-        probed = sweep.there_and_back(Sized(aimed, state.n_bytes), "direction", l_u)
+        probed = sweep.there_and_back(Sized(aimed, state.n_bytes), "direction", l_u, "direction")
         probed = materialize(
             probed.selectExpr("*", "weight * direction - echo AS response"),
             curvature="sum(direction * response)",

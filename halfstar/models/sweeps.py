@@ -11,7 +11,7 @@ from halfstar.models.bias import BiasModel, fit
 from halfstar.models.recipes import Recipe
 from halfstar.operators.skew import HotKeys, find_hot_keys, lookup, with_hot_users
 from halfstar.session import busy_partitions
-from halfstar.sources.scratch import Sized
+from halfstar.sources.scratch import Sized, numeric_part
 
 
 @dataclass(frozen=True)
@@ -22,21 +22,28 @@ class Sweep:
     hot_users: HotKeys
     hot_movies: HotKeys
     start: BiasModel
+    n_movies: int
 
     @property
     def residual(self) -> str:
         """SQL for what the mean and the movie effect leave of a rating."""
         return f"(rating - {number(self.start.mean)} - b_i)"
 
-    def to_users(self, movies: Sized, value: str, penalty: float) -> DataFrame:
-        """Each user's ``user_n`` and shrunken mean of ``value``, as ``b_u``."""
+    def to_users(self, movies: Sized, value: str, penalty: float, sent: str = "b_i") -> DataFrame:
+        """Each user's ``user_n`` and shrunken mean of ``value``, as ``b_u``.
+
+        Of all that a solver keeps in ``movies``, only the column ``sent`` goes to the ratings.
+        """
         b_u = f"sum({value}) / (count(*) + {number(penalty)})"
-        rows = lookup(self.rows, movies, ["movie_id"], hot=self.hot_movies)
+        needed = numeric_part(movies.frame, self.n_movies, "movie_id", "movie_n", sent)
+        rows = lookup(self.rows, needed, ["movie_id"], hot=self.hot_movies)
         return rows.groupBy("user_id").agg(*named(user_n="count(*)", b_u=b_u))
 
-    def there_and_back(self, movies: Sized, value: str, penalty: float, **sums: str) -> DataFrame:
+    def there_and_back(
+        self, movies: Sized, value: str, penalty: float, sent: str = "b_i", **sums: str
+    ) -> DataFrame:
         """The movies with ``echo``, those means summed over their ratings, and more ``sums``."""
-        users = self.to_users(movies, value, penalty)
+        users = self.to_users(movies, value, penalty, sent)
         by_movie = lookup(self.rows, users, ["user_id"], hot=self.hot_users).groupBy("movie_id")
         return by_movie.agg(*named(echo="sum(b_u)", **sums)).join(movies.frame, "movie_id")
 
@@ -51,6 +58,6 @@ def sweeping(ratings: DataFrame, movie_penalty: float) -> Iterator[Sweep]:
         rows = rows.sortWithinPartitions("user_id")
     hot_movies = find_hot_keys(start.movies.frame, ["movie_id"], "movie_n")
     try:
-        yield Sweep(rows.persist(), hot_users, hot_movies, start)
+        yield Sweep(rows.persist(), hot_users, hot_movies, start, start.movies.frame.count())
     finally:
         rows.unpersist()
