@@ -1,5 +1,6 @@
 """Ratings laid out for passing a value from the movies to their users and back, many times."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import named, number
 from halfstar.models.bias import BiasModel, fit
 from halfstar.models.recipes import Recipe
-from halfstar.operators.skew import HotKeys, find_hot_keys, lookup, with_hot_users
-from halfstar.session import busy_partitions
+from halfstar.operators.skew import HotKeys, find_hot_keys, lookup, lookup_popular, with_hot_users
+from halfstar.session import task_slots
 from halfstar.sources.scratch import Sized, numeric_part
 
+# Every task sends a sum for each of its movies in every sweep, so tasks are made large.
+RATINGS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Sweep:
@@ -36,7 +40,7 @@ class Sweep:
         """
         b_u = f"sum({value}) / (count(*) + {number(penalty)})"
         needed = numeric_part(movies.frame, self.n_movies, "movie_id", "movie_n", sent)
-        rows = lookup(self.rows, needed, ["movie_id"], hot=self.hot_movies)
+        rows = lookup_popular(self.rows, needed, "movie_id", "movie_n", self.hot_movies)
         return rows.groupBy("user_id").agg(*named(user_n="count(*)", b_u=b_u))
 
     def there_and_back(
@@ -54,8 +58,9 @@ def sweeping(ratings: DataFrame, movie_penalty: float) -> Iterator[Sweep]:
     rows = ratings.select("user_id", "movie_id", "rating")
     start, hot_users = with_hot_users(lambda: fit(rows, Recipe.of(movie=movie_penalty)), rows)
     if not hot_users:
-        rows = rows.repartition(busy_partitions(rows.sparkSession, start.n_ratings), "user_id")
-        rows = rows.sortWithinPartitions("user_id")
+        slots = task_slots(rows.sparkSession)
+        n_tasks = slots * max(1, math.ceil(start.n_ratings / (slots * RATINGS_PER_TASK)))
+        rows = rows.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
     hot_movies = find_hot_keys(start.movies.frame, ["movie_id"], "movie_n")
     try:
         yield Sweep(rows.persist(), hot_users, hot_movies, start, start.movies.frame.count())

@@ -2,8 +2,9 @@
 
 import pytest
 
-from halfstar.operators.skew import BROADCAST_BYTES, find_hot_keys, lookup
-from halfstar.sources.scratch import Sized
+from halfstar.operators import skew
+from halfstar.operators.skew import BROADCAST_BYTES, find_hot_keys, lookup, lookup_popular
+from halfstar.sources.scratch import Sized, measure
 from tests.support import assert_same_rows, physical_plan, settings
 
 
@@ -46,3 +47,16 @@ def test_no_task_gets_a_whole_hot_key(spark, as_if_huge, rows, table, identical)
 )
 def test_only_a_table_known_to_be_small_is_broadcast(rows, table, n_bytes, broadcast):
     assert ("Broadcast" in physical_plan(lookup(rows, Sized(table, n_bytes), ["key"]))) == broadcast
+
+
+def test_only_the_rows_of_rare_keys_are_joined_by_a_shuffle(rows, table, monkeypatch):
+    sized, carried = measure(table), set()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", sized.n_bytes - 1)
+
+    def move(some):
+        carried.update(key for (key,) in some.dropna().select("key").collect())
+        return some.repartition("row_id")
+
+    joined = lookup_popular(rows, sized, "key", "value", move=move)
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    assert 150 <= len(carried) < 170 and carried == set(range(len(carried)))

@@ -27,3 +27,11 @@ def test_a_solvers_history_is_not_sent_to_the_ratings(ratings, tmp_path, monkeyp
         users = sweep.to_users(movies, sweep.residual, 5)
         assert not skew.can_broadcast(movies) and "SortMergeJoin" not in physical_plan(users)
         assert_same_rows(users, query(tmp_path, USERS, r=ratings, m=movies.frame))
+
+
+def test_popular_movies_are_broadcast_when_all_are_too_many(ratings, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 2_000)
+    with sweeping(ratings, 4) as sweep:
+        users = sweep.to_users(sweep.start.movies, sweep.residual, 5)
+        assert "BroadcastHashJoin" in physical_plan(users)
+        assert_same_rows(users, query(tmp_path, USERS, r=ratings, m=sweep.start.movies.frame))
