@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, bucket, named, number
-from halfstar.operators.skew import find_hot_keys, lookup
-from halfstar.sources.scratch import Written, materialize, scratch_table
+from halfstar.operators.skew import HotKeys, find_hot_keys, lookup
+from halfstar.session import bounded_partitions
+from halfstar.sources.scratch import Written, materialize
 
 MIN_MOVIES = 20
 MIN_JACCARD = 0.5
@@ -41,14 +42,20 @@ def similar_users(
         raise ValueError(f"The least Jaccard ratio must lie between 0 and 1, not {min_jaccard}")
     rated = ratings.select("user_id", "movie_id")
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min_jaccard**HASHES_PER_BAND)))
-    users = scratch_table(_signatures(rated, n_bands, seed).where(f"size >= {min_movies}"))
-    members = users.selectExpr(*SUMMARY, "explode(buckets) AS bucket")
-    candidates = _plausible_pairs(members, min_jaccard)
+    # Most users have too few rows for a set of that size, and need no signature.
+    counts = rated.groupBy("user_id").agg(*named(n="count(*)")).where(f"n >= {min_movies}")
+    active = materialize(counts, n="coalesce(sum(n), 0)")
+    hot = find_hot_keys(active.frame, ["user_id"], "n")
+    theirs = lookup(rated, active, ["user_id"], "left_semi", hot)
+    signed = _signatures(theirs, active.figures["n"], hot, n_bands, seed)
+    users = materialize(signed.where(f"size >= {min_movies}"))
+    members = users.frame.selectExpr(*SUMMARY, "explode(buckets) AS bucket")
+    candidates = _plausible_pairs(members, users.rows * n_bands, min_jaccard)
     overlaps = _overlaps(materialize(candidates.distinct()), rated)
     return overlaps.where(f"jaccard >= {number(min_jaccard)}")
 
 
-def _signatures(rated: DataFrame, n_bands: int, seed: int) -> DataFrame:
+def _signatures(rated: DataFrame, n_rows: int, hot: HotKeys, n_bands: int, seed: int) -> DataFrame:
     """Per user, the ``size`` of their set, a bitmap of it and one bucket per band."""
     # Each movie is hashed once. Multiplying that token by an odd number gives a new order of them.
     odd = random.Random(seed).sample(range(1, TOKEN_MASK, 2), n_bands * HASHES_PER_BAND)
@@ -59,11 +66,12 @@ def _signatures(rated: DataFrame, n_bands: int, seed: int) -> DataFrame:
         for word, name in enumerate(BITMAP)
     }
     # Signatures are wider than ratings, so a user's rows are brought together before they are made.
-    if hot := find_hot_keys(rated, ["user_id"]):
+    n_tasks = bounded_partitions(rated.sparkSession, n_rows)
+    if hot:
         rows = rated.distinct().selectExpr("*", f"{bucket(hot.n_pieces, 'movie_id')} AS piece")
-        rows = rows.repartition("user_id", "piece")
+        rows = rows.repartition(n_tasks, "user_id", "piece")
     else:
-        rows = rated.repartition("user_id").distinct()
+        rows = rated.repartition(n_tasks, "user_id").distinct()
     return (
         rows.selectExpr("user_id", f"{bucket(TOKEN_MASK, number(seed), 'movie_id')} AS token")
         .groupBy("user_id")
@@ -71,9 +79,11 @@ def _signatures(rated: DataFrame, n_bands: int, seed: int) -> DataFrame:
     )
 
 
-def _plausible_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
+def _plausible_pairs(members: DataFrame, n_rows: int, min_jaccard: float) -> DataFrame:
     """The pairs in each ``bucket`` that cheap bounds on their set difference allow."""
-    sides = members.groupBy("bucket").agg(*named(side=f"int(ceil(count(*) / {USERS_PER_TILE}))"))
+    n_tasks = bounded_partitions(members.sparkSession, n_rows)
+    by_bucket = members.repartition(n_tasks, "bucket").groupBy("bucket")
+    sides = by_bucket.agg(*named(side=f"int(ceil(count(*) / {USERS_PER_TILE}))"))
     crowds = materialize(sides.where("side > 1"))
     tiled = lookup(members, crowds, ["bucket"]).selectExpr(
         *SUMMARY,
@@ -81,6 +91,7 @@ def _plausible_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
         f"{bucket('coalesce(side, 1)', 'user_id')} AS own",
         "explode(sequence(0, coalesce(side, 1) - 1)) AS other",
     )
+    mirrored = tiled.repartition(n_tasks, "bucket", "other", "own")
     differing_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in BITMAP)
     allowed = f"{number((1 - min_jaccard) / (1 + min_jaccard))} * (a.size + b.size) + 1E-6"
     condition = (
@@ -88,8 +99,9 @@ def _plausible_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
         f"AND greatest(abs(a.size - b.size), {differing_bits}) <= {allowed}"
     )
     return (
-        tiled.alias("a")
-        .join(tiled.alias("b").hint("merge"), F.expr(condition))
+        tiled.repartition(n_tasks, "bucket", "own", "other")
+        .alias("a")
+        .join(mirrored.alias("b").hint("merge"), F.expr(condition))
         .select(*named(user_a="a.user_id", user_b="b.user_id", size_a="a.size", size_b="b.size"))
     )
 
