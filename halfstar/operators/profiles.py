@@ -1,17 +1,20 @@
 """Descriptive tables of a rating history. Repeated rows count like any other.
 
-Every table is built from aggregates that combine before they shuffle, so a movie or user with a
-large share of the rows costs no more than any other.
+Every table is built from aggregates that combine before they shuffle or that cut a hot key into
+pieces, so a movie or user with a large share of the rows costs no more than any other.
 """
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
-from halfstar.functions.sql import named
+from halfstar.functions.sql import bucket, named
 from halfstar.functions.stars import is_half_star, on_scale
 from halfstar.functions.titles import release_year
-from halfstar.operators.catalogue import movie_genres, with_movie_details
+from halfstar.operators.catalogue import movie_genres
+from halfstar.operators.skew import lookup_popular, with_hot_users
+from halfstar.session import bounded_partitions
+from halfstar.sources.scratch import materialize
 
 # A user's day or sitting is bulk entry above the first size, and live rating below the second.
 BULK_ABOVE = 10
@@ -95,18 +98,21 @@ def movie_means_by_release_year(totals: DataFrame, movies: DataFrame) -> DataFra
 
 def genre_rating_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Volume, audience and mean of the usable ratings per genre; null for movies without one."""
-    usable, genres = ratings.where(on_scale()), movie_genres(movies)
-    volume = (
-        usable.groupBy("movie_id")
-        .agg(*named(n="count(*)", total="sum(rating)"))
-        .join(genres, "movie_id", "left")
-        .selectExpr("explode_outer(genre_set) AS genre", "n", "total")
-    )
-    audience = (
-        with_movie_details(usable, genres)
-        .selectExpr("explode_outer(genre_set) AS genre", "user_id")
-        .distinct()
-    )
+    usable = ratings.where(on_scale())
+    by_movie = usable.groupBy("movie_id").agg(*named(n="count(*)", total="sum(rating)"))
+    labelled = by_movie.join(movie_genres(movies), "movie_id", "left")
+    rated, hot = with_hot_users(lambda: materialize(labelled, n="coalesce(sum(n), 0)"), usable)
+    volume = rated.frame.selectExpr("explode_outer(genre_set) AS genre", "n", "total")
+    n_tasks = bounded_partitions(ratings.sparkSession, rated.figures["n"])
+
+    # A task holds each of its users' genres, so it gets a bounded number of ratings.
+    def by_user(rows: DataFrame) -> DataFrame:
+        pieces = [F.expr(bucket(hot.n_pieces, "movie_id", "origin"))] if hot else []
+        return rows.repartition(n_tasks, "user_id", *pieces)
+
+    pairs = usable.selectExpr("user_id", "movie_id", "spark_partition_id() AS origin")
+    spread = lookup_popular(pairs, rated, "movie_id", "n", move=by_user)
+    audience = spread.selectExpr("explode_outer(genre_set) AS genre", "user_id").distinct()
     figures = named(
         n_ratings="sum(n)",
         n_users="count(user_id)",

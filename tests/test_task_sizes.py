@@ -32,3 +32,12 @@ def test_signatures_and_buckets_are_sized_by_the_active_users(ratings, monkeypat
     assert rows_of(found) == [(user, user + 20, 25, 1.0) for user in range(20)]
     assert re.search(r"hashpartitioning\(user_id#\w+, 5\)", "".join(plans))
     assert set(re.findall(r"hashpartitioning\(bucket#[^)]*, (\d+)\)", "".join(plans))) == {"6"}
+
+
+def test_genre_audiences_are_counted_in_bounded_tasks(spark, ratings):
+    movies = frame_of(spark, [(0, "A|B"), (1, "A")], "movie_id BIGINT, genres STRING")
+    profile = profiles.genre_rating_profile(ratings, movies)
+    widths = re.findall(r"hashpartitioning\([^)]*user_id#\w+, (\d+)", physical_plan(profile))
+    assert widths == ["10"]
+    expected = {("A", 1004, 1002, 2, 3.0), ("B", 1002, 1002, 1, 3.0), (None, 996, 40, 498, 3.0)}
+    assert set(map(tuple, profile.collect())) == expected
