@@ -30,3 +30,9 @@ def test_folds_are_fitted_and_scored(spark, small_dir, splits):
     result = selection.cross_validate_time_blocks(spark, small_dir)
     assert_matches_sql(result, selection_sql.CROSS_VALIDATE_TIME_BLOCKS, small_dir)
     assert len(splits) == 2
+
+
+def test_requests_are_personalised(spark, odd_dir, splits):
+    result = serving.personalize_requests(spark, odd_dir)
+    assert_matches_sql(result, serving_sql.PERSONALIZE_REQUESTS, odd_dir)
+    assert sum("b_i" in columns for columns in splits) == 2
