@@ -32,6 +32,11 @@ def test_folds_are_fitted_and_scored(spark, small_dir, splits):
     assert len(splits) == 2
 
 
+def test_shared_genre_effects_are_fitted_and_scored(spark, odd_dir, splits):
+    assert_matches_sql(modelling.model_genre(spark, odd_dir), modelling_sql.MODEL_GENRE, odd_dir)
+    assert len(splits) == 3
+
+
 def test_requests_are_personalised(spark, odd_dir, splits):
     result = serving.personalize_requests(spark, odd_dir)
     assert_matches_sql(result, serving_sql.PERSONALIZE_REQUESTS, odd_dir)
