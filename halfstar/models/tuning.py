@@ -101,8 +101,9 @@ def _score_family(
     sums, hot_users = with_hot_users(
         lambda: gather_sums(train, recipes, genres, only_for=test), test
     )
-    if "genre" in recipes[0].effects:
+    if shares_genres := "genre" in recipes[0].effects:
         sums = sums.materialized()
-        test = lookup(test, shared_genre_parts(sums, train, recipes), ["movie_id"])
     attached = sums.attach(test, hot_users=hot_users).where(FITTED)
+    if shares_genres:
+        attached = lookup(attached, shared_genre_parts(sums, train, recipes), ["genre_set"])
     return recipe_errors(sums, attached, family).drop("trial")

@@ -1,11 +1,20 @@
 """Jobs shuffle and write no more than they need to. All ratings are made up for the tests."""
 
+import io
+import re
+from contextlib import redirect_stdout
+
 import numpy as np
 import pytest
 
-from halfstar.models import factors
+from halfstar.models import factors, sums
+from halfstar.models.bias import fit
+from halfstar.models.recipes import MODEL_SERIES
+from halfstar.models.store import save_model
 from halfstar.operators import skew
+from halfstar.operators.catalogue import movie_genres
 from halfstar.sources.scratch import scratch_table
+from tests.support import NO_BROADCASTS, assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +59,35 @@ def test_vectors_that_only_hits_need_stay_in_their_blocks(ratings, monkeypatch,
             ridge = factors.REGULARISATION * len(own) * np.eye(2)
             best = np.linalg.solve(fixed.T @ fixed + ridge, fixed.T @ (own.rating - own.score))
             np.testing.assert_allclose(found[key], best, atol=1e-4)
+
+
+@pytest.fixture(scope="module")
+def movies(spark):
+    genres = "element_at(array('Drama', 'Drama|War', 'Comedy|War'), int(id % 3) + 1) AS genres"
+    title = "concat('Film (', 1950 + id % 70, ')') AS title"
+    return scratch_table(spark.range(290).selectExpr("id AS movie_id", title, genres))
+
+
+def shuffles_of(frame, column):
+    """How many shuffles of a plan carry a column."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput.*", printed.getvalue())
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
+
+
+def test_a_stored_model_scores_without_a_shuffle_of_its_users(spark, ratings, movies, tmp_path):
+    model = fit(ratings, genres=movie_genres(movies))
+    stored = save_model(spark, model, f"{tmp_path}/a user's model")
+    with settings(spark, NO_BROADCASTS):
+        scored = stored.predict(ratings)
+        assert shuffles_of(scored, "rating") and not shuffles_of(scored, "tastes")
+        rows = scored.toArrow()
+    assert_same_rows(rows, model.predict(ratings).select(scored.columns))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_shared_genre_effects_are_added_up_once_per_set_of_genres(ratings, movies):
+    recipes = [MODEL_SERIES["genre"]]
+    gathered = sums.gather_sums(ratings, recipes, movie_genres(movies)).materialized()
+    assert sums.shared_genre_parts(gathered, ratings, recipes).frame.count() == 3
