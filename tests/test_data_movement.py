@@ -7,13 +7,14 @@ from contextlib import redirect_stdout
 import numpy as np
 import pytest
 
-from halfstar.models import factors, sums
+from halfstar.models import factors, learners, sums
 from halfstar.models.bias import fit
 from halfstar.models.recipes import MODEL_SERIES
-from halfstar.models.store import save_model
+from halfstar.models.store import read_sums, save_model, write_sums
 from halfstar.operators import skew
 from halfstar.operators.catalogue import movie_genres
 from halfstar.sources.scratch import scratch_table
+from halfstar.sources.versions import new_version, require_version
 from tests.support import NO_BROADCASTS, assert_same_rows, settings
 
 
@@ -91,3 +92,14 @@ def test_shared_genre_effects_are_added_up_once_per_set_of_genres(ratings, movie
     recipes = [MODEL_SERIES["genre"]]
     gathered = sums.gather_sums(ratings, recipes, movie_genres(movies)).materialized()
     assert sums.shared_genre_parts(gathered, ratings, recipes).frame.count() == 3
+
+
+def test_taste_sums_are_not_shuffled_before_or_after_storing(spark, ratings, movies, tmp_path):
+    fitted = learners.taste_sums(ratings, movies)
+    with new_version(spark, str(tmp_path)) as version:
+        write_sums(fitted, version)
+    reloaded = read_sums(require_version(spark, str(tmp_path)))
+    with settings(spark, NO_BROADCASTS):
+        both = [learners.with_features(each, ratings, False) for each in (fitted, reloaded)]
+        assert [shuffles_of(rows, "genre_sums") for rows in both] == [0, 0]
+        assert_same_rows(*(rows.select("ts", *learners.TASTE_FEATURES) for rows in both))
