@@ -11,7 +11,7 @@ from halfstar.functions.dates import utc_date
 from halfstar.functions.sql import array, named, number
 from halfstar.models.errors import Layout, recipe_errors
 from halfstar.models.recipes import BASELINE, FINAL_GRID, Recipe, penalty_columns
-from halfstar.models.sums import gather_sums
+from halfstar.models.sums import attach_in_place, gather_sums
 from halfstar.models.tuning import SETS_PER_PASS, attach_trials, mark_best, score_trials
 from halfstar.operators.splits import N_FOLDS, mark_known, mark_testable, random_folds
 from halfstar.session import together
@@ -52,8 +52,10 @@ def cross_validate(
     """Score every recipe on the same random, repaired folds, resuming any earlier run.
 
     Three kinds of stage are committed under ``output_dir``: ``folds``, each row with its fold;
-    ``sums``, the test rows with the sums that all folds gather in shared scans; and ``scores``, for
+    ``sums``, the rows with the sums that all folds gather in shared scans; and ``scores``, for
     each fold apart. A restart skips what is committed, and is refused if an input file has changed.
+    Personal genre sums outweigh the ratings behind them. Unless a user is hot, the ratings are
+    therefore stored by user, and each fold takes those sums itself.
 
     Returns ``fold``, the penalties, ``fold_rows``, ``n_tested`` and ``rmse``.
     """
@@ -71,12 +73,24 @@ def cross_validate(
 
     def write_sums(batch: Sequence[int], version: Version) -> None:
         sums, attached = attach_trials(*_fold_trials(stage.read("ratings"), batch), recipes, genres)
-        needed = sorted({"rating", "led", "trailed", "cells"}.intersection(attached.columns))
-        version.write_parts("tests", attached.select(*needed, "fold"), "fold", [])
+        if sums.by_user:
+            rows, n_buckets = sums.by_user
+            version.write_bucketed("by_user", rows, "user_id", n_buckets)
+            version.note["sets"] = dict(zip(map(str, batch), enumerate(sums.means), strict=True))
+        else:
+            needed = sorted({"rating", "led", "trailed", "cells"}.intersection(attached.columns))
+            version.write_parts("tests", attached.select(*needed, "fold"), "fold", [])
         version.note["layout"] = Layout(sums.leading_penalties, sums.most_genres)
 
+    def test_rows(shared: Version, fold: int) -> DataFrame:
+        note, is_test = shared.note, f"fold = {fold}"
+        if "sets" not in note:
+            return shared.read("tests").where(is_test)
+        rows = shared.read_bucketed("by_user")
+        return attach_in_place(rows, is_test, *note["sets"][str(fold)], *note["layout"])
+
     def write_scores(shared: Version, fold: int, version: Version) -> None:
-        tests = shared.read("tests").where(f"fold = {fold}").selectExpr("*", "0 AS trial")
+        tests = test_rows(shared, fold).selectExpr("*", "0 AS trial")
         errors = recipe_errors(Layout(*shared.note["layout"]), tests, dict(enumerate(recipes)))
         size = f"{number(stage.note['sizes'][fold - 1])} AS fold_rows"
         columns = (f"{fold} AS fold", *recipes[0].columns, size, "n_tested", "rmse")

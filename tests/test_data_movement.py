@@ -7,15 +7,16 @@ from contextlib import redirect_stdout
 import numpy as np
 import pytest
 
-from halfstar.models import factors, learners, sums
+from halfstar import session
+from halfstar.models import cross_validation, factors, learners, sums
 from halfstar.models.bias import fit
-from halfstar.models.recipes import MODEL_SERIES
+from halfstar.models.recipes import FINAL, MODEL_SERIES
 from halfstar.models.store import read_sums, save_model, write_sums
 from halfstar.operators import skew
 from halfstar.operators.catalogue import movie_genres
-from halfstar.sources.scratch import scratch_table
+from halfstar.sources.scratch import measure, scratch_table
 from halfstar.sources.versions import new_version, require_version
-from tests.support import NO_BROADCASTS, assert_same_rows, settings
+from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,26 @@ def test_taste_sums_are_not_shuffled_before_or_after_storing(spark, ratings, mov
         both = [learners.with_features(each, ratings, False) for each in (fitted, reloaded)]
         assert [shuffles_of(rows, "genre_sums") for rows in both] == [0, 0]
         assert_same_rows(*(rows.select("ts", *learners.TASTE_FEATURES) for rows in both))
+
+
+def test_sums_of_many_folds_move_narrow_rows_into_small_tasks(ratings, movies, monkeypatch):
+    monkeypatch.setattr(session, "MOST_ROWS_PER_TASK", 500)
+    lookups = spy(monkeypatch, sums, "lookup_popular")
+    folds = [f"ts DIV 20000 % 5 != {fold}" for fold in range(5)]
+    gathered = sums.gather_sums(ratings, [FINAL], movie_genres(movies), folds)
+    (((_, table, *_), _),) = lookups
+    assert measure(table.frame).n_bytes < 0.7 * measure(gathered.leading.frame).n_bytes
+    assert re.search(r"partitioning\(user_id#\d+L, 15\)", physical_plan(gathered.trailing.frame))
+
+
+@pytest.mark.parametrize("hot_user", [False, True])
+def test_folds_take_their_own_user_sums(spark, ratings, movies, tmp_path, monkeypatch, hot_user):
+    hot = skew.HotKeys("int(user_id = shiftleft(50L, 33))", {1: 2} if hot_user else {}, False)
+    monkeypatch.setattr(sums, "with_hot_users", lambda action, _: (action(), hot))
+    scorings, labels = spy(monkeypatch, cross_validation, "recipe_errors"), movie_genres(movies)
+    found = cross_validation.cross_validate(ratings, labels, str(tmp_path), [FINAL], n_folds=2)
+    assert [shuffles_of(tests, "user_id") for (_, tests, _), _ in scorings] == [0, 0]
+    assert bool(list(tmp_path.glob("sums/*/*/tests"))) == hot_user
+    folded = require_version(spark, f"{tmp_path}/folds").read("ratings")
+    expected = cross_validation.score_folds(folded, [1, 2], [FINAL], labels)
+    assert_same_rows(found.drop("fold_rows"), expected.drop("setting"))
