@@ -19,7 +19,12 @@ from halfstar.operators.ordering import (
     with_positions,
 )
 from halfstar.operators.sampling import RANDOM_KEY_BOUNDS, likely_keys, number_copies, random_key
-from halfstar.operators.skew import can_broadcast, lookup_movie_and_user, with_hot_users
+from halfstar.operators.skew import (
+    can_broadcast,
+    lookup_movie_and_user,
+    mark_possible,
+    with_hot_users,
+)
 from halfstar.session import together
 from halfstar.sources.scratch import WORD_BYTES, Sized, Written, materialize
 
@@ -109,9 +114,12 @@ def mark_testable(
 
     if can_broadcast(lone("movie")) and can_broadcast(lone("user")):
         return judged(rows)
-    # Rows that are not candidates are read again rather than shuffled.
-    others = rows.where(f"NOT ({candidate})").selectExpr("*", "false AS testable")
-    return judged(rows.where(candidate)).unionByName(others)
+    # Only candidates that may be confined are shuffled; all other rows are read again.
+    marked, in_doubt = rows, f"({candidate}) AND (_user OR _movie)"
+    for entity in ("user", "movie"):
+        marked = mark_possible(marked, lone(entity).frame, [f"{entity}_id"], f"_{entity}")
+    others = marked.where(f"NOT ({in_doubt})").selectExpr(*rows.columns, f"{candidate} AS testable")
+    return judged(marked.where(in_doubt)).unionByName(others)
 
 
 def random_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = 1) -> DataFrame:

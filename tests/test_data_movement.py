@@ -12,7 +12,7 @@ from halfstar.models import cross_validation, factors, learners, sums
 from halfstar.models.bias import fit
 from halfstar.models.recipes import FINAL, MODEL_SERIES
 from halfstar.models.store import read_sums, save_model, write_sums
-from halfstar.operators import skew
+from halfstar.operators import skew, splits
 from halfstar.operators.catalogue import movie_genres
 from halfstar.sources.scratch import measure, scratch_table
 from halfstar.sources.versions import new_version, require_version
@@ -127,3 +127,13 @@ def test_folds_take_their_own_user_sums(spark, ratings, movies, tmp_path, monkey
     folded = require_version(spark, f"{tmp_path}/folds").read("ratings")
     expected = cross_validation.score_folds(folded, [1, 2], [FINAL], labels)
     assert_same_rows(found.drop("fold_rows"), expected.drop("setting"))
+
+
+def test_repairing_folds_shuffles_only_the_rows_in_doubt(ratings, monkeypatch):
+    folded = ratings.selectExpr("*", "pmod(hash(ts), 5) AS fold")
+    expected = splits.mark_testable(folded, "fold").toArrow()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 30_000)
+    lookups = spy(monkeypatch, splits, "lookup_movie_and_user")
+    assert_same_rows(splits.mark_testable(folded, "fold"), expected)
+    (((shuffled, *_), _),) = lookups
+    assert shuffled.count() < expected["testable"].to_pylist().count(False) + 400
