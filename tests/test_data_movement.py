@@ -10,9 +10,10 @@ import pytest
 from halfstar import session
 from halfstar.models import cross_validation, factors, learners, sums
 from halfstar.models.bias import fit
-from halfstar.models.recipes import FINAL, MODEL_SERIES
+from halfstar.models.diagnosis import write_diagnosis
+from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES
 from halfstar.models.store import read_sums, save_model, write_sums
-from halfstar.operators import skew, splits
+from halfstar.operators import metrics, skew, splits
 from halfstar.operators.catalogue import movie_genres
 from halfstar.sources.scratch import measure, scratch_table
 from halfstar.sources.versions import new_version, require_version
@@ -137,3 +138,12 @@ def test_repairing_folds_shuffles_only_the_rows_in_doubt(ratings, monkeypatch):
     assert_same_rows(splits.mark_testable(folded, "fold"), expected)
     (((shuffled, *_), _),) = lookups
     assert shuffled.count() < expected["testable"].to_pylist().count(False) + 400
+
+
+def test_a_diagnosis_writes_its_predictions_once(spark, ratings, tmp_path, monkeypatch):
+    copies = spy(monkeypatch, metrics, "scratch_table")
+    with new_version(spark, str(tmp_path)) as version:
+        write_diagnosis(version, fit(ratings, BASELINE), {"train": ratings})
+    assert not copies
+    expected = metrics.ranking_quality(version.read("predictions"), [10]).drop("top_n", "n_users")
+    assert_same_rows(version.read("summary").select(expected.columns), expected)
