@@ -147,3 +147,15 @@ def test_a_diagnosis_writes_its_predictions_once(spark, ratings, tmp_path, monke
     assert not copies
     expected = metrics.ranking_quality(version.read("predictions"), [10]).drop("top_n", "n_users")
     assert_same_rows(version.read("summary").select(expected.columns), expected)
+
+
+def test_a_test_row_carries_only_its_own_training_set(ratings, monkeypatch):
+    periods = [f"ts < {1_440_000_000 + period * 5_000_000}" for period in range(4)]
+    gathered, trial = sums.gather_sums(ratings, [BASELINE], None, periods), "pmod(hash(ts), 4)"
+    columns = ("ts", "led.n", "led.excess", "trailed.excess_0")
+    expected = gathered.attach(ratings, trial).select(*columns).toArrow()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 30_000)
+    lookups = spy(monkeypatch, skew, "lookup")
+    assert_same_rows(gathered.attach(ratings, trial).select(*columns), expected)
+    (by_user,) = (rows for (rows, _, keys), _ in lookups if keys == ["user_id"])
+    assert dict(by_user.dtypes)["_rare_leading_sums"].startswith("struct")
