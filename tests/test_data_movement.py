@@ -13,11 +13,18 @@ from halfstar.models.bias import fit
 from halfstar.models.diagnosis import write_diagnosis
 from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES
 from halfstar.models.store import read_sums, save_model, write_sums
-from halfstar.operators import metrics, skew, splits
+from halfstar.operators import metrics, skew, splits, walks
 from halfstar.operators.catalogue import movie_genres
+from halfstar.plans import modelling_sql
 from halfstar.sources.scratch import measure, scratch_table
 from halfstar.sources.versions import new_version, require_version
-from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, settings
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +166,14 @@ def test_a_test_row_carries_only_its_own_training_set(ratings, monkeypatch):
     assert_same_rows(gathered.attach(ratings, trial).select(*columns), expected)
     (by_user,) = (rows for (rows, _, keys), _ in lookups if keys == ["user_id"])
     assert dict(by_user.dtypes)["_rare_leading_sums"].startswith("struct")
+
+
+def test_walks_store_only_heavy_loads_and_near_movies(ratings, tmp_path, monkeypatch):
+    regulars = ratings.where("user_id < shiftleft(40L, 33)")
+    rows = regulars.selectExpr("user_id", "movie_id", "5D AS rating", "ts")
+    rows.write.parquet(f"{tmp_path}/ratings.parquet")
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    tables = spy(monkeypatch, walks, "materialize")
+    found = walks.walk_neighbours(rows)
+    assert max(table.rows for _, table in tables) < 61 * 61
+    assert_matches_sql(found, modelling_sql.WALK_BASED_NEIGHBOURS, tmp_path)
