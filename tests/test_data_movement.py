@@ -3,6 +3,8 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -177,3 +179,10 @@ def test_walks_store_only_heavy_loads_and_near_movies(ratings, tmp_path, monkeyp
     found = walks.walk_neighbours(rows)
     assert max(table.rows for _, table in tables) < 61 * 61
     assert_matches_sql(found, modelling_sql.WALK_BASED_NEIGHBOURS, tmp_path)
+
+
+def test_ordered_times_and_positions_take_next_to_no_disk(spark):
+    rows = spark.range(100_000).selectExpr("1L user_id", "1L movie_id", "3D rating", "id * 61 ts")
+    folded = splits.time_folds(rows)
+    assert sum(Path(urlparse(name).path).stat().st_size for name in folded.inputFiles()) < 50_000
+    assert folded.where("position = ts / 61 + 1 AND fold = ts DIV 1220000 + 1").count() == 100_000
