@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import bucket
-from halfstar.operators.skew import can_broadcast, lookup
+from halfstar.operators.skew import can_broadcast, lookup, mark_possible
 from halfstar.sources.scratch import Sized, materialize
 from halfstar.sources.versions import current_version, new_version, require_version
 
@@ -64,10 +64,15 @@ class UpsertTable:
             return base
         changes = self._scan(note, newer)
         touched = Sized(changes.select(*self.keys), sum(note["parts"][name] for name in newer))
-        if not self.keys or not can_broadcast(touched):
+        if not self.keys:
             return self.merge(base.unionByName(changes))
-        changed = lookup(base, touched, self.keys, "left_semi")
-        unchanged = lookup(base, touched, self.keys, "left_anti")
+        if can_broadcast(touched):
+            changed = lookup(base, touched, self.keys, "left_semi")
+            unchanged = lookup(base, touched, self.keys, "left_anti")
+        else:
+            marked = mark_possible(base, changes, self.keys, "_touched")
+            changed = marked.where("_touched").drop("_touched")
+            unchanged = marked.where("NOT _touched").drop("_touched")
         return self.merge(changes.unionByName(changed)).unionByName(unchanged)
 
     def matching(self, batch: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from halfstar.models.bias import fit
 from halfstar.models.diagnosis import write_diagnosis
 from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES
 from halfstar.models.store import read_sums, save_model, write_sums
-from halfstar.operators import metrics, skew, splits, walks
+from halfstar.operators import feed, metrics, skew, splits, walks
 from halfstar.operators.catalogue import movie_genres
+from halfstar.operators.current import CurrentRatings
 from halfstar.plans import modelling_sql
 from halfstar.sources.scratch import measure, scratch_table
 from halfstar.sources.versions import new_version, require_version
@@ -186,3 +187,18 @@ def test_ordered_times_and_positions_take_next_to_no_disk(spark):
     folded = splits.time_folds(rows)
     assert sum(Path(urlparse(name).path).stat().st_size for name in folded.inputFiles()) < 50_000
     assert folded.where("position = ts / 61 + 1 AND fold = ts DIV 1220000 + 1").count() == 100_000
+
+
+def test_a_large_delivery_is_merged_with_few_of_the_stored_rows(
+    spark, ratings, tmp_path, monkeypatch
+):
+    merges = spy(monkeypatch, feed, "latest_changes")
+    current, is_changed = CurrentRatings(spark, str(tmp_path)), "ts % 200000 = 0"
+    current.start_from(ratings)
+    changes = ratings.where(is_changed)
+    current.apply(changes.selectExpr("ts event_id", "user_id", "movie_id", "1D rating", "ts"))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 5_000)
+    expected = ratings.selectExpr("user_id", "movie_id", f"if({is_changed}, 1, rating) AS rating")
+    assert_same_rows(current.read().select(expected.columns), expected)
+    (merged,), _ = merges[-1]
+    assert 600 <= merged.count() < 1000
