@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from halfstar import session
-from halfstar.models import cross_validation, factors, learners, sums
+from halfstar.models import cross_validation, factors, learners, ordinal, sums
 from halfstar.models.bias import fit
 from halfstar.models.diagnosis import write_diagnosis
 from halfstar.models.recipes import BASELINE, FINAL, MODEL_SERIES
@@ -202,3 +202,12 @@ def test_a_large_delivery_is_merged_with_few_of_the_stored_rows(
     assert_same_rows(current.read().select(expected.columns), expected)
     (merged,), _ = merges[-1]
     assert 600 <= merged.count() < 1000
+
+
+def test_the_star_model_brings_ratings_to_their_users_once(ratings, movies, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 20_000)
+    tables = spy(monkeypatch, ordinal, "materialize")
+    model = ordinal.fit_ordinal(ratings, movies)
+    (examples,), written = tables[-1]
+    assert written.rows == 3000
+    assert [shuffles_of(rows, "n_half") for rows in (examples, model.predict(ratings))] == [1, 1]
