@@ -211,3 +211,13 @@ def test_the_star_model_brings_ratings_to_their_users_once(ratings, movies, monk
     (examples,), written = tables[-1]
     assert written.rows == 3000
     assert [shuffles_of(rows, "n_half") for rows in (examples, model.predict(ratings))] == [1, 1]
+
+
+def test_leaving_out_untested_users_takes_no_shuffle_of_its_own(ratings, movies, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    everyone, some = (
+        sums.gather_sums(ratings, [FINAL], movie_genres(movies), only_for=rows).trailing.frame
+        for rows in (None, ratings.where("movie_id > 0"))
+    )
+    assert shuffles_of(some, "rating") == shuffles_of(everyone, "rating")
+    assert tuple(some.selectExpr("count(*)", "sum(trailing_sums[0].n)").first()) == (41, 1500)
