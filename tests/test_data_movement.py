@@ -8,8 +8,11 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 
 from halfstar import session
+from halfstar.functions.sql import array
 from halfstar.models import cross_validation, factors, learners, ordinal, sums
 from halfstar.models.bias import fit
 from halfstar.models.diagnosis import write_diagnosis
@@ -221,3 +224,15 @@ def test_leaving_out_untested_users_takes_no_shuffle_of_its_own(ratings, movies,
     )
     assert shuffles_of(some, "rating") == shuffles_of(everyone, "rating")
     assert tuple(some.selectExpr("count(*)", "sum(trailing_sums[0].n)").first()) == (41, 1500)
+
+
+def test_the_regressor_equals_spark_ml_without_storing_examples(ratings, movies, monkeypatch):
+    tables = spy(monkeypatch, learners, "scratch_table")
+    model = learners.fit_regressor(ratings, movies)
+    assert not tables
+    examples = learners.with_features(model.sums, ratings, leave_out=True)
+    rows = scratch_table(examples.selectExpr(f"{array(model.weights)} AS x", "rating AS label"))
+    estimator = LinearRegression(solver="normal", regParam=learners.RIDGE)
+    expected = estimator.fit(rows.withColumn("features", array_to_vector("x")))
+    found = [model.intercept, *model.weights.values()]
+    np.testing.assert_allclose(found, [expected.intercept, *expected.coefficients], atol=1e-9)
