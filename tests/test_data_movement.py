@@ -236,3 +236,18 @@ def test_the_regressor_equals_spark_ml_without_storing_examples(ratings, movies,
     expected = estimator.fit(rows.withColumn("features", array_to_vector("x")))
     found = [model.intercept, *model.weights.values()]
     np.testing.assert_allclose(found, [expected.intercept, *expected.coefficients], atol=1e-9)
+
+
+def test_shared_genre_effects_leave_the_busy_users_ratings_in_place(ratings, movies, monkeypatch):
+    recipes = [MODEL_SERIES["genre"]]
+    gathered = sums.gather_sums(ratings, recipes, movie_genres(movies)).materialized()
+
+    def parts():
+        table = sums.shared_genre_parts(gathered, ratings, recipes).frame
+        return table.selectExpr("genre_parts[0] AS part").toArrow()
+
+    expected = parts()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 20_000)
+    lookups = spy(monkeypatch, skew, "lookup")
+    assert_same_rows(parts(), expected)
+    assert [rows.count() for (rows, _, keys), _ in lookups if keys == ["user_id"]] == [1500]
